@@ -16,7 +16,9 @@ RECOMMENDED = {
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, spark-submit decides where it runs."""
+    """The running session as it is, or else a new one. Without ``master``, spark-submit decides where it runs."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("trailmill").config(map={**RECOMMENDED, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -38,7 +38,9 @@ class Warehouse:
         self.spark = spark
         self.folder = claim_folder(spark, folder)
         self.database = f"trailmill_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :folder", {"folder": self.folder})
+        # Dropping a database deletes its location, so that is kept apart from the tables.
+        location = folders.child(self.folder, "_database")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location", {"location": location})
 
     def create(self, table: Table) -> None:
         """Create a table unless it exists. Rows that an earlier session wrote stay in it."""
