@@ -15,6 +15,7 @@ DAYS = [datetime(2008, 3, 9, 1, 50), datetime(2008, 12, 31, 23, 50), datetime(19
 STEP_SECONDS = [1, 5, 20, 20, 30, 60, 60, 61, 0, -30, 299, 300, 301]
 BAD_POSITIONS = [(None, 116.4), (39.9, None), (90.001, 0.0), (0.0, -999.0), (math.nan, 1.0), (math.inf, -math.inf)]
 ALTITUDES = [100, 104, 90, 250, -20, -777, None, 2**31 - 1, -(2**31)]
+LABEL_MARGINS = [(0, 0), (0, 1), (-40, -90), (600, 600), (5e6, 30), (-9e4, 0)]
 
 GOOD = "39.9,116.4,0,100,39000.5,2008-03-09,02:30:00"
 ODD_NUMBERS = ["+1.", ".5", "-1e2", " 7\t", "\x0b7", "1E+1", "2147483647.9", "-2147483648.9", "2147483648", "1e999"]
@@ -126,7 +127,7 @@ def _label_lines(rng, activities):
     files = {user: [label(DAYS[0], DAYS[1], "header")] for user in USERS + ["idle"] if user not in (None, "😀")}
     for _, user, mode, start, end in activities:
         for _ in range(rng.choice([0, 1, 2, 4]) if user in files and start and end and start.year > 1 else 0):
-            early, late = rng.choices([(0, 0), (0, 1), (-40, -90), (600, 600), (5e6, 30), (-9e4, 0)], [6, 1, 2, 2, 1, 1])[0]
+            early, late = rng.choices(LABEL_MARGINS, [6, 1, 2, 2, 1, 1])[0]
             named = rng.choice([mode or "bus", mode or "bus", rng.choice(MODES) or "步行"])
             files[user].append(label(start - timedelta(seconds=early), end + timedelta(seconds=late), named))
     files["010"] += [

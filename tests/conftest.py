@@ -56,9 +56,11 @@ def tight_limits(spark):
         settings.MAX_GROUP_ROWS: 32,
         settings.MAX_CROWD_ROWS: 3,
         settings.MAX_TASK_EDGES: 4,
+        settings.MAX_BROADCAST_ROWS: 0,
         settings.MAX_BROADCAST_SITES: 0,
         settings.MAX_STATE_POINTS: 8,
         settings.MAX_WHOLE_FILE_BYTES: 400,
     }
-    with session_settings(spark, {limit.key: value for limit, value in limits.items()}):
+    values = {limit.key: value for limit, value in limits.items()}
+    with session_settings(spark, {**values, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

@@ -113,9 +113,8 @@ def test_speed_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
 
 def test_sketches_stay_close_beyond_their_exact_range_and_ignore_repeats(spark):
     activities = spark.range(60_000).selectExpr("id", "string(id div 2) AS user_id")
-    points = spark.range(60_000).selectExpr(
-        "id AS activity_id", "1d AS lat", "2d AS lon", "timestamp_ntz '2008-01-01' + make_dt_interval(id % 3) AS date_time"
-    )
+    time = "timestamp_ntz '2008-01-01' + make_dt_interval(id % 3) AS date_time"
+    points = spark.range(60_000).selectExpr("id AS activity_id", "1d AS lat", "2d AS lon", time)
     once, twice = (estimates.cell_visitors(activities, rows).first() for rows in (points, points.union(points)))
     assert once.approx_users == twice.approx_users == pytest.approx(30_000, rel=0.04)
     last_day = max(estimates.active_users(activities, points).collect())

@@ -5,6 +5,7 @@ import math
 import random
 import statistics
 from collections import Counter
+from operator import attrgetter
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.building import METERS_PER_DEGREE, Recordings, at, offset
-from tests.comparing import assert_same_rows, query, stated_sql
+from tests.comparing import assert_same_rows, rows_of, stated_sql
 from trailmill.jobs import JOBS
 from trailmill.learning import durations, modes, trip_ends
 from trailmill.plans import models
@@ -26,10 +27,6 @@ TRIPS = f"""WITH {LOCATED}, trips AS (
 )"""
 
 
-def rows_of(folder, sql):
-    return query(folder, sql).fetchall()
-
-
 def accuracy(rows):
     return statistics.mean(row.known_mode == row.predicted_mode for row in rows)
 
@@ -50,7 +47,8 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
 @pytest.mark.parametrize(
     "name, expected",
     {
-        "predict_missing_modes": f"{TRIPS} SELECT id, mode FROM trips WHERE timed_points >= 10 AND (mode IS NULL OR id % 5 = 0)",
+        "predict_missing_modes": f"""{TRIPS} SELECT id, mode
+            FROM trips WHERE timed_points >= 10 AND (mode IS NULL OR id % 5 = 0)""",
         "cross_validate_mode_model": f"""{TRIPS} SELECT id, (dense_rank() OVER (ORDER BY user_id) - 1) % 5, mode
             FROM trips WHERE timed_points >= 10 AND mode IS NOT NULL AND user_id IS NOT NULL""",
         "predict_point_modes": f"""WITH {LOCATED} SELECT point_id, p.activity_id, lower(label_mode)
@@ -142,7 +140,8 @@ def test_destinations_beat_the_last_point_seen_and_ignore_unseen_points(spark, s
     unseen = ",".join(str(point.id) for track in held_out for point in track[len(track) // 2 :])
     altered = replaced(store.points, "lat", F.expr(f"id IN ({unseen})"), 1.0)
     again = trip_ends.predict_destinations(store.activities, altered)[0].collect()
-    assert_same_rows(*([(row.activity_id, row.predicted_lat, row.predicted_lon) for row in run] for run in (again, rows)))
+    guess = attrgetter("activity_id", "predicted_lat", "predicted_lon")
+    assert_same_rows(map(guess, again), map(guess, rows))
 
 
 def test_user_segments_are_compact(spark, sample_dir, tmp_path):
@@ -153,7 +152,7 @@ def test_user_segments_are_compact(spark, sample_dir, tmp_path):
     distances = ((scores[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.97
     assert distances[np.arange(len(rows)), segment].sum() <= 0.3 * (scores**2).sum()
-    assert_same_rows(rows_of(tmp_path, "SELECT segment, users FROM segment_profiles"), Counter(segment.tolist()).items())
+    assert dict(rows_of(tmp_path, "SELECT segment, users FROM segment_profiles")) == Counter(segment.tolist())
 
 
 def drive(rng, corners, start, metres_per_second=10.0):

@@ -21,7 +21,7 @@ TRACKS = {
         record(39.93, 116.397, 400, "2008-06-01 08:05:09"),
         record(39.94, 116.397, 390, "2008-06-01 08:05:14"),
     ],
-    ("112", "20081231235800"): [record(40, 116, 0, "2008-12-31 23:58:00"), record(40, 116.01, 10, "2009-01-01 00:03:00")],
+    ("112", "20081231235800"): [record(40, 116, 0, "2008-12-31 23:58:0"), record(40, 116.01, 10, "2009-1-1 0:3:0")],
     ("112", "20090301100000"): [record(40.1, 116.1, 10, "2009-3-1 10:0:0"), record(40.2, 116.1, 20, "2009-3-1 10:1:0")],
     ("010", "20070501090000"): [
         record(39.9162, 116.3971, -10.9, "2007-05-01 09:00:00"),
@@ -29,8 +29,14 @@ TRACKS = {
     ],
     ("010", "20080502090000"): [record(39.8, 116.3, 50, "2008-5-2 9:0:0"), record(39.8, 116.3, 50, "2008-5-2 9:0:30")],
     ("010", "20080503090000"): [record(39.8, 116.3, 50, "2008-5-3 9:0:0"), record(39.81, 116.3, 40, "2008-5-3 9:1:0")],
-    ("020", "20080701120000"): [record(39.7, 116.2, 30, "2008-7-1 12:10:0"), record(39.7, 116.2, 20, "2008-7-1 12:0:0")],
-    ("020", "20080702120000"): [record("abc", 116.2, 30, "2008-7-2 12:0:0"), record(39.7, 116.2, 20, "2008-7-2 12:0:5")],
+    ("020", "20080701120000"): [
+        record(39.7, 116.2, 30, "2008-07-01 12:10:00"),
+        record(39.7, 116.2, 20, "2008-07-01 12:00:00"),
+    ],
+    ("020", "20080702120000"): [
+        record("abc", 116.2, 30, "2008-07-02 12:00:00"),
+        record(39.7, 116.2, 20, "2008-07-02 12:00:05"),
+    ],
     ("020", "20080703120000"): [record(39.7, 116.2, 30, "2008-7-3 25:0:0"), record(39.7, 116.2, 20, "2008-7-3 12:0:5")],
     ("150", "20090101000000"): ["1,2,3", record(39.6, 116.1, 5, "2009-01-01 00:00:00")],
     ("150", "20090102000000"): AT_THE_LIMIT,
@@ -137,7 +143,7 @@ def test_the_questions_take_parameters(spark, store):
     assert_same_rows(questions.users_by_mode(spark, store, mode="BUS").collect(), [("010",), ("112",)])
     assert_same_rows(questions.total_distance(spark, store, year=2009, mode="bus").collect(), [(11.12,)])
     assert_same_rows(questions.top_altitude_gain(spark, store, n=1).collect(), [("112", 21.34)])
-    assert_same_rows(questions.invalid_activity_counts(spark, store, gap_seconds=299).collect(), [("112", 2), ("010", 1)])
+    assert dict(questions.invalid_activity_counts(spark, store, gap_seconds=299).collect()) == {"112": 2, "010": 1}
 
 
 def test_a_second_load_replaces_the_first(spark, tree, store):
@@ -182,7 +188,11 @@ def test_odd_names_and_line_ends(spark, tmp_path, request, limits):
     write_text(tmp_path, "Data/007/Trajectory/4.PLT", HEADER + lines)
     assert_same_rows(
         loading.scan_trajectory_files(spark, str(tmp_path), max_lines=19).collect(),
-        [("é + 100%", "1 (copy) [2].plt", None, 20, True), ("_7", "2.plt", None, 20, True), ("007", "3.plt", 73, 0, False)],
+        [
+            ("é + 100%", "1 (copy) [2].plt", None, 20, True),
+            ("_7", "2.plt", None, 20, True),
+            ("007", "3.plt", 73, 0, False),
+        ],
     )
 
 

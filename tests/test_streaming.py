@@ -88,7 +88,11 @@ def test_track_files_are_loaded_once_as_they_arrive(spark, tmp_path, tight_limit
     run_until_crash(monkeypatch, 1, job)
     assert_same_rows(
         job().collect(),
-        [("010", "5.plt", 105, at(0), at(1), 2), ("10", "5.plt", 105, at(0), at(24), 25), ("10", "7.plt", 107, at(9), at(9), 0)],
+        [
+            ("010", "5.plt", 105, at(0), at(1), 2),
+            ("10", "5.plt", 105, at(0), at(24), 25),
+            ("10", "7.plt", 107, at(9), at(9), 0),
+        ],
     )
     assert query(target, "SELECT list(id ORDER BY id) FROM trackpoints").fetchone() == (list(range(1, 28)),)
     rejects = query(target, "SELECT file_name, reason FROM rejects ORDER BY 1").fetchall()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.building import write_table, write_tables
-from tests.comparing import assert_same_rows, query, stated_sql
+from tests.comparing import assert_same_rows, rows_of, stated_sql
 from trailmill.plans import labeling, maintenance, quality
 from trailmill.schemas import Table
 from trailmill.sources.batches import AppendTable, UpsertTable
@@ -18,10 +18,6 @@ def names(spark, *rows):
     return literal_table(spark, rows, NAMES.ddl)
 
 
-def rows_of(folder, sql):
-    return query(folder, sql).fetchall()
-
-
 def test_a_folder_with_foreign_files_is_never_written_to(spark, tmp_path):
     (tmp_path / "names.parquet").write_text("somebody else's")
     with pytest.raises(FileExistsError):
@@ -124,4 +120,4 @@ def test_cleaning_moves_points_to_quarantine_unchanged(spark, awkward_dir, tmp_p
     quality.remove_position_spikes(spark, awkward_dir, target=str(tmp_path))
     both = "FROM trackpoints UNION ALL SELECT * EXCLUDE (verdict) FROM quarantined_points"
     assert_same_rows(rows_of(tmp_path, both), rows_of(awkward_dir, "FROM trackpoints"))
-    assert rows_of(tmp_path, "SELECT DISTINCT verdict FROM quarantined_points ORDER BY 1") == [("bad_position",), ("spike",)]
+    assert set(rows_of(tmp_path, "SELECT verdict FROM quarantined_points")) == {("bad_position",), ("spike",)}

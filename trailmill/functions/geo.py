@@ -69,13 +69,10 @@ def offset(start: str, end: str) -> list[Column]:
     return [F.col(end)[axis] - F.col(start)[axis] for axis in AXES]
 
 
-def latitude_of(x: ColumnOrName, y: ColumnOrName, z: ColumnOrName) -> Column:
-    """Latitude of the place that a vector of any length points at."""
-    return F.degrees(F.atan2(z, F.hypot(x, y)))
-
-
-def longitude_of(x: ColumnOrName, y: ColumnOrName) -> Column:
-    return F.degrees(F.atan2(y, x))
+def position_of(components: Sequence[ColumnOrName], prefix: str = "") -> list[Column]:
+    """The ``<prefix>lat`` and ``<prefix>lon`` of the place that a vector of any length points at."""
+    x, y, z = components
+    return [F.degrees(F.atan2(z, F.hypot(x, y))).alias(f"{prefix}lat"), F.degrees(F.atan2(y, x)).alias(f"{prefix}lon")]
 
 
 def dot(first: Sequence[Column], second: Sequence[Column]) -> Column:

@@ -22,8 +22,9 @@ ASCII_SPACE = " \t\n\x0b\f\r"
 _NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d?:\d\d?:\d\d?"
-_RECORD_NUMBERS = rf"^{_NUMBER},{_NUMBER},[^,]*+,{_NUMBER},{_NUMBER},"
-_RECORD_TIME = rf"^(?:[^,]*+,){{5}}{_YEAR}-\d\d?-\d\d?\s*+,\s*+{_CLOCK}(?:,|\s*+\z)"
+_DATE_AND_TIME = rf"{_YEAR}-\d\d?-\d\d?\s*+,\s*+{_CLOCK}(?:,|\s*+\z)"
+_WELL_FORMED = rf"^{_NUMBER},{_NUMBER},[^,]*+,{_NUMBER},{_NUMBER},{_DATE_AND_TIME}"
+_WELL_TIMED = rf"^(?:[^,]*+,){{5}}{_DATE_AND_TIME}"
 _LABEL_TIME = rf"^{_YEAR}/\d\d?/\d\d?\s++{_CLOCK}\z"
 
 
@@ -33,7 +34,9 @@ def strip(text: ColumnOrName) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The lines of a text that uses LF, CRLF or CR. A final line end starts no further line."""
-    return F.split(F.regexp_replace(text, r"(?:\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
+    unified = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    parts = F.split(unified, "\n")
+    return F.slice(parts, 1, F.size(parts) - unified.endswith("\n").cast("int"))
 
 
 def is_track_file(file_name: ColumnOrName = "file_name") -> Column:
@@ -55,18 +58,26 @@ def record_number(fields: ColumnOrName, name: str) -> Column:
     return F.get(fields, RECORD_FIELDS[name]).try_cast("double")
 
 
-def has_decimal_numbers(line: ColumnOrName) -> Column:
-    """Whether the four numeric fields of a track line are plain decimal numbers."""
-    return column(line).rlike(_RECORD_NUMBERS)
+def is_well_formed(line: ColumnOrName) -> Column:
+    """Whether a track line has four plain decimal numbers and a time of the right shape."""
+    return column(line).rlike(_WELL_FORMED)
 
 
-def record_time(line: ColumnOrName, fields: ColumnOrName) -> Column:
-    """The moment that a track line names as ``year-month-day,hour:minute:second``."""
-    date, time = (strip(F.get(fields, RECORD_FIELDS[name])) for name in ("date", "time"))
-    return F.when(column(line).rlike(_RECORD_TIME), F.concat_ws(" ", date, time).try_cast("timestamp_ntz"))
+def record_time(line: ColumnOrName, fields: ColumnOrName, well_formed: ColumnOrName) -> Column:
+    """The moment that a track line names as ``year-month-day,hour:minute:second``.
+
+    Nearly all lines are well formed and unpadded, and so are spared the second pattern and the stripping.
+    """
+    date, time = (F.get(fields, RECORD_FIELDS[name]) for name in ("date", "time"))
+    moment = _first_moment(F.concat_ws(" ", date, time), F.concat_ws(" ", strip(date), strip(time)))
+    return F.when(column(well_formed) | column(line).rlike(_WELL_TIMED), moment)
 
 
 def label_time(text: Column) -> Column:
     """The moment that a label field names as ``year/month/day hour:minute:second``."""
-    dashed = F.regexp_replace(F.replace(text, F.lit("/"), F.lit("-")), r"\s+", " ")
-    return F.when(text.rlike(_LABEL_TIME), dashed.try_cast("timestamp_ntz"))
+    dashed = F.replace(text, F.lit("/"), F.lit("-"))
+    return F.when(text.rlike(_LABEL_TIME), _first_moment(dashed, F.regexp_replace(dashed, r"\s+", " ")))
+
+
+def _first_moment(*spellings: Column) -> Column:
+    return F.coalesce(*(text.try_cast("timestamp_ntz") for text in spellings))

@@ -7,7 +7,7 @@ A measure is null when either end lacks what it needs, so a bad point is never b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailmill.functions.clock import seconds_between
+from trailmill.functions.clock import SECONDS_PER_HOUR, seconds_between
 from trailmill.functions.columns import ColumnOrName, column
 from trailmill.functions.geo import distance_km, valid_position
 
@@ -16,6 +16,8 @@ UNKNOWN_ALTITUDE = -777
 METERS_PER_FOOT = 0.3048
 # A silence of this many seconds or more is a recording gap.
 GAP_SECONDS = 300
+# Slower than this is standing still; faster than this is a faulty position.
+STANDING_KMH, IMPOSSIBLE_KMH = 2.0, 1_200.0
 
 
 def folded_mode(mode: ColumnOrName = "transportation_mode") -> Column:
@@ -51,3 +53,7 @@ def step_rise_feet() -> Column:
 def has_speed() -> Column:
     """Whether a step has two valid positions and moves forward in time without a recording gap."""
     return valid_position("prev_lat", "prev_lon") & valid_position() & step_seconds().between(1, GAP_SECONDS - 1)
+
+
+def step_kmh() -> Column:
+    return F.when(has_speed(), distance_km("prev_lat", "prev_lon", "lat", "lon") / step_seconds() * SECONDS_PER_HOUR)

@@ -1,6 +1,6 @@
 """Estimating how long a trip takes from its two ends, its start time, its user and its mode."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions import geo
@@ -46,10 +46,9 @@ def predict_durations(activities: DataFrame, points: DataFrame) -> tuple[DataFra
         features += [f"{name}_trips", f"{name}_log_seconds"]
     described = materialize(described)
     training = described.filter(~is_held_out())
-    predictions = with_prediction(described.filter(is_held_out()), training, features, "log_seconds", "activity_id").select(
-        "activity_id", "actual_seconds", F.exp(F.col("prediction") / _LOG_UNITS).alias("predicted_seconds")
-    )
-    predictions = materialize(predictions)
+    predicted = with_prediction(described.filter(is_held_out()), training, features, "log_seconds", "activity_id")
+    seconds = F.exp(F.col("prediction") / _LOG_UNITS)
+    predictions = materialize(predicted.select("activity_id", "actual_seconds", seconds.alias("predicted_seconds")))
     median = training.agg(F.percentile_approx("actual_seconds", 0.5)).scalar()
     errors = predictions.withColumn("median_seconds", median).agg(
         F.count("*").alias("held_out"),
@@ -67,7 +66,7 @@ def _with_precedent(trips: DataFrame, training: DataFrame, name: str, columns: l
     kind = F.struct(*columns).alias("kind")
     pace = F.col("log_seconds") - F.col("log_km")
 
-    def outside(fold: int):
+    def outside(fold: int) -> Column:
         others = F.when(holdout_fold() != fold, pace)
         return F.struct(F.count(others).alias("trips"), F.avg(others).alias("pace"))
 

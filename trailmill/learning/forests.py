@@ -40,7 +40,9 @@ def with_predicted_mode(rows: DataFrame, training: DataFrame, features: Sequence
     index = F.pmod(F.array_position(F.lit(modes), F.col("known_mode")) - 1, F.lit(len(modes)))
     label = index.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(modes)}})
     model = _fit(RandomForestClassifier(**_FOREST), training, features, label, key, sum(row["count"] for row in counts))
-    return model.transform(assembled(rows, features)).select(
+    # Without raw scores, a caller that drops the confidence pays only for the plain prediction.
+    scored = model.setRawPredictionCol("").transform(assembled(rows, features))
+    return scored.select(
         *rows.columns,
         F.lit(modes)[F.col("prediction").cast("int")].alias("predicted_mode"),
         F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)).alias("confidence"),

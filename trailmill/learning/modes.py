@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailmill.functions import geo
 from trailmill.functions.clock import SECONDS_PER_HOUR, epoch_seconds
-from trailmill.functions.tracks import folded_mode, has_speed, known_altitude, step_km, step_seconds
+from trailmill.functions.tracks import IMPOSSIBLE_KMH, STANDING_KMH, folded_mode, known_altitude, step_kmh, step_seconds
 from trailmill.learning.forests import is_held_out, with_predicted_mode
 from trailmill.operators.label_intervals import with_covering_label
 from trailmill.operators.steps import POINT_VALUES, by_activity_id, recording_order, timed
@@ -24,8 +24,6 @@ from trailmill.scaling.sequences import Sequences
 # A recording with fewer valid, timed points says too little about its mode.
 MIN_POINTS = 10
 USER_FOLDS = 5
-# Slower than this is standing still; faster than this is a faulty position.
-STANDING_KMH, IMPOSSIBLE_KMH = 2.0, 1_200.0
 _SPEED_PERCENTILES = (10, 25, 50, 75, 90)
 # A point is described by the points up to this many before and after it.
 _NEAR_POINTS, _WIDE_POINTS = 2, 6
@@ -58,7 +56,8 @@ def cross_validate(activities: DataFrame, points: DataFrame, folds: int = USER_F
 
 
 def fold_accuracy(predictions: DataFrame) -> DataFrame:
-    return predictions.groupBy("fold").agg(F.count("*").alias("activities"), _hit_rate("predicted_mode").alias("accuracy"))
+    accuracy = _hit_rate("predicted_mode").alias("accuracy")
+    return predictions.groupBy("fold").agg(F.count("*").alias("activities"), accuracy)
 
 
 def confusion(predictions: DataFrame) -> DataFrame:
@@ -68,21 +67,20 @@ def confusion(predictions: DataFrame) -> DataFrame:
 def predict_point_modes(activities: DataFrame, points: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A prediction for every valid, timed point of a known activity, and the accuracy on held-out activities."""
     order = recording_order(points)
-    fixes = timed(points).join(by_activity_id(activities), "activity_id", "left_semi")
-    motion = _motion(order, fixes)
-    nearby, overall = _point_features(order), _activity_features()
-    overall = {f"trip_{name}": overall[name] for name in ("kmh_25", "kmh_50", "kmh_90", "standing", "turn", "jolt")}
-    described = (
-        order.pieces(motion, before=_WIDE_POINTS, after=_WIDE_POINTS)
-        .select("activity_id", "id", "is_own", *_finished(nearby))
+    features = _point_features(order)
+    fixes = (
+        with_covering_label(timed(points), activities, labels)
+        .withColumn("known_mode", folded_mode("label_mode"))
+        .join(by_activity_id(activities), "activity_id", "left_semi")
+    )
+    described = materialize(
+        order.pieces(_with_motion(order, fixes), before=_WIDE_POINTS, after=_WIDE_POINTS)
+        .select(F.col("id").alias("point_id"), "activity_id", "known_mode", "is_own", *_finished(features))
         .filter("is_own")
-        .join(motion.groupBy("activity_id").agg(*_finished(overall)), "activity_id")
     )
-    known = with_covering_label(timed(points), activities, labels).dropna(subset="label_mode")
-    described = materialize(described.join(known.select("id", folded_mode("label_mode").alias("known_mode")), "id", "left"))
     training = described.filter(F.col("known_mode").isNotNull() & ~is_held_out())
-    predicted = with_predicted_mode(described, training, [*nearby, *overall], "id")
-    predictions = materialize(predicted.select(F.col("id").alias("point_id"), "activity_id", "known_mode", "predicted_mode"))
+    predicted = with_predicted_mode(described, training, list(features), "point_id")
+    predictions = materialize(predicted.select("point_id", "activity_id", "known_mode", "predicted_mode"))
     return predictions, _accuracy(predictions, training)
 
 
@@ -90,31 +88,30 @@ def _described_activities(activities: DataFrame, points: DataFrame) -> tuple[Dat
     """The activities with enough points, with ``known_mode`` and features, and the features' names."""
     features = _activity_features()
     trips = (
-        _motion(recording_order(points), timed(points))
+        _with_motion(recording_order(points), timed(points))
         .groupBy("activity_id")
         .agg(*_finished(features))
         .filter(F.col("points") >= MIN_POINTS)
-        .join(by_activity_id(activities).select("activity_id", "user_id", folded_mode().alias("known_mode")), "activity_id")
+        .join(by_activity_id(activities), "activity_id")
+        .select("activity_id", "user_id", folded_mode().alias("known_mode"), *features)
     )
     return materialize(trips), list(features)
 
 
-def _motion(order: Sequences, fixes: DataFrame) -> DataFrame:
-    """Each point with the speed, turn and jolt (relative change of speed) of the step that leads to it."""
-    measured = order.with_previous(fixes, POINT_VALUES).select(
-        "activity_id",
-        "id",
-        "lat",
-        "lon",
-        epoch_seconds("date_time").alias("second"),
-        step_seconds().alias("seconds"),
-        F.when(has_speed(), step_km() / step_seconds() * SECONDS_PER_HOUR).alias("kmh"),
-        geo.bearing("prev_lat", "prev_lon", "lat", "lon").alias("heading"),
-        known_altitude().alias("feet"),
-        F.abs(known_altitude() - known_altitude("prev_altitude")).alias("feet_changed"),
+def _with_motion(order: Sequences, fixes: DataFrame) -> DataFrame:
+    """Add the speed, turn and jolt (relative change of speed) of the step that leads to each point."""
+    measured = order.with_previous(fixes, POINT_VALUES).withColumns(
+        {
+            "second": epoch_seconds("date_time"),
+            "seconds": step_seconds(),
+            "kmh": step_kmh(),
+            "heading": geo.bearing("prev_lat", "prev_lon", "lat", "lon"),
+            "feet": known_altitude(),
+            "feet_changed": F.abs(known_altitude() - known_altitude("prev_altitude")),
+        }
     )
     plausible = measured.withColumn("kmh", F.when(F.col("kmh") < IMPOSSIBLE_KMH, F.col("kmh")))
-    is_moving = F.least("kmh", "prev_kmh") >= STANDING_KMH
+    is_moving = (F.col("kmh") >= STANDING_KMH) & (F.col("prev_kmh") >= STANDING_KMH)
     return order.with_previous(plausible, ["kmh", "heading"]).withColumns(
         {
             "turn": F.when(is_moving, 1 - F.cos(F.col("heading") - F.col("prev_heading"))),
@@ -144,7 +141,9 @@ def _activity_features() -> dict[str, Column]:
 
 
 def _point_features(order: Sequences) -> dict[str, Column]:
-    along = Window.partitionBy(*order.piece_keys).orderBy("id")
+    trip = Window.partitionBy(*order.piece_keys)
+    along = trip.orderBy("id")
+    quartiles = F.percentile_approx("kmh", [0.25, 0.5, 0.75]).over(trip)
     near, wide = along.rowsBetween(-_NEAR_POINTS, _NEAR_POINTS), along.rowsBetween(-_WIDE_POINTS, _WIDE_POINTS)
     ends = [shift(axis, _NEAR_POINTS).over(along) for shift in (F.lag, F.lead) for axis in ("lat", "lon")]
     elapsed = F.lead("second", _NEAR_POINTS).over(along) - F.lag("second", _NEAR_POINTS).over(along)
@@ -160,6 +159,9 @@ def _point_features(order: Sequences) -> dict[str, Column]:
         "wide_jolt": F.avg("jolt").over(wide),
         "no_altitude": _share(F.col("feet").isNull()).over(near),
         "sampling_seconds": F.col("seconds"),
+        **{f"trip_kmh_{index}": quartiles[index] for index in range(3)},
+        "trip_standing": _share(F.col("kmh") < STANDING_KMH).over(trip),
+        "trip_jolt": F.avg("jolt").over(trip),
     }
 
 

@@ -30,9 +30,8 @@ def predict_destinations(activities: DataFrame, points: DataFrame) -> tuple[Data
     training, held_out = trips.filter(~is_held_out()), trips.filter(is_held_out())
     rough = materialize(_rough_ends(held_out.drop("end", "end_lat", "end_lon"), training))
     place = [F.coalesce(F.col("haunt")[axis], axis) for axis in geo.AXES]
-    guesses = rough.join(_likeliest_haunts(rough, training), "activity_id", "left").select(
-        "activity_id", geo.latitude_of(*place).alias("predicted_lat"), geo.longitude_of(*place[:2]).alias("predicted_lon")
-    )
+    with_haunts = rough.join(_likeliest_haunts(rough, training), "activity_id", "left")
+    guesses = with_haunts.select("activity_id", *geo.position_of(place, "predicted_"))
     scored = materialize(
         held_out.join(guesses, "activity_id").select(
             "activity_id",

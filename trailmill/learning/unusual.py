@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions import geo
-from trailmill.functions.clock import SECONDS_PER_HOUR
 from trailmill.functions.columns import sum_or_zero
 from trailmill.functions.grid import position_key
-from trailmill.functions.tracks import folded_mode, has_speed, step_km, step_seconds
+from trailmill.functions.tracks import folded_mode, step_km, step_kmh
 from trailmill.operators.cells import BLOCK_DIGITS, DISTRICT_DIGITS, cell_entries
 from trailmill.operators.cleaning import without_spikes
 from trailmill.operators.steps import by_activity_id, owners, recording_order
@@ -81,14 +80,11 @@ def _signals(activities: DataFrame, points: DataFrame) -> DataFrame:
 
 def _shape_signals(order: Sequences, waypoints: DataFrame) -> DataFrame:
     beeline_km = geo.distance_km(*(pick(axis, "id") for pick in (F.min_by, F.max_by) for axis in ("lat", "lon")))
-    kmh = F.when(has_speed(), step_km() / step_seconds() * SECONDS_PER_HOUR)
+    stretch = (sum_or_zero(step_km()) + _DETOUR_ALLOWANCE_KM) / (beeline_km + _DETOUR_ALLOWANCE_KM)
     return (
         order.with_previous(waypoints, ["lat", "lon", "date_time"])
         .groupBy("activity_id")
-        .agg(
-            F.log1p(F.percentile_approx(kmh, 0.5)).alias("speed"),
-            F.log((sum_or_zero(step_km()) + _DETOUR_ALLOWANCE_KM) / (beeline_km + _DETOUR_ALLOWANCE_KM)).alias("detour"),
-        )
+        .agg(F.log1p(F.percentile_approx(step_kmh(), 0.5)).alias("speed"), F.log(stretch).alias("detour"))
     )
 
 
@@ -106,8 +102,9 @@ def _route_signal(waypoints: DataFrame, activities: DataFrame) -> DataFrame:
 def _time_signal(trips: DataFrame) -> DataFrame:
     """Per user and hour, the surprise of a start: minus the logarithm of the share of their starts around it."""
     starts = trips.dropna(subset="hour").groupBy("user_id", "hour").count()
+    hours_around = F.array(*(F.pmod(F.col("hour") + shift, F.lit(24)) for shift in (-1, 0, 1)))
     return (
-        starts.withColumn("hour", F.explode(F.array(*(F.pmod(F.col("hour") + shift, F.lit(24)) for shift in (-1, 0, 1)))))
+        starts.withColumn("hour", F.explode(hours_around))
         .groupBy("user_id", "hour")
         .agg(F.sum("count").alias("around"))
         .join(starts.groupBy("user_id").agg(F.sum("count").alias("in_all")), "user_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailmill import schemas
 from trailmill.functions.clock import day_number
 from trailmill.operators.steps import by_activity_id
+from trailmill.scaling.joins import broadcast_if_small
 from trailmill.scaling.numbering import with_offset
 
 
@@ -51,9 +52,8 @@ def merge_activities(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 def merge_points(stored: DataFrame, delivered_activities: DataFrame, delivered_points: DataFrame) -> DataFrame:
     """Stored points without those of the delivered activities, plus the delivered points."""
-    untouched = stored.join(by_activity_id(delivered_activities), "activity_id", "left_anti")
-    columns = schemas.TRACKPOINTS.columns
-    return untouched.select(*columns).unionByName(delivered_points.select(*columns))
+    untouched = _without_points_of(delivered_activities, stored)
+    return untouched.unionByName(delivered_points.select(*stored.columns))
 
 
 def without_departed_users(tables: StoredTables, user_dirs: DataFrame) -> StoredTables:
@@ -63,9 +63,15 @@ def without_departed_users(tables: StoredTables, user_dirs: DataFrame) -> Stored
     """
     folders = user_dirs.select(F.col("user_id").alias("id"))
     departed = tables.users.join(folders, "id", "left_anti").select(F.col("id").alias("user_id"))
-    their_activities = by_activity_id(tables.activities).join(departed, "user_id", "left_semi")
+    their_activities = tables.activities.join(departed, "user_id", "left_semi")
     return StoredTables(
         tables.users.join(folders, "id", "left_semi"),
         tables.activities.join(departed, "user_id", "left_anti").select(*tables.activities.columns),
-        tables.points.join(their_activities, "activity_id", "left_anti").select(*tables.points.columns),
+        _without_points_of(their_activities, tables.points),
     )
+
+
+def _without_points_of(activities: DataFrame, points: DataFrame) -> DataFrame:
+    # A change usually touches few activities, and then the points are copied without a shuffle.
+    ids = broadcast_if_small(by_activity_id(activities).select("activity_id"))
+    return points.join(ids, "activity_id", "left_anti").select(*points.columns)

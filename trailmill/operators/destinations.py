@@ -106,7 +106,9 @@ def _links_of_full_cubes(spots: DataFrame, adjacent: DataFrame, side_m: float, r
     while not questions.isEmpty():
         parted = spots.withColumns({"parent": _part(side_m * 4), "part": _part(side_m)})
         parts = parted.groupBy("cube", "parent", "part").agg(
-            F.count("*").alias("spots"), bounding_box().alias("box"), *(F.min_by(c, "spot").alias(c) for c in ("lat", "lon"))
+            F.count("*").alias("spots"),
+            bounding_box().alias("box"),
+            *(F.min_by(axis, "spot").alias(axis) for axis in ("lat", "lon")),
         )
         tried = materialize(
             questions.join(parts, keys)
@@ -123,7 +125,9 @@ def _links_of_full_cubes(spots: DataFrame, adjacent: DataFrame, side_m: float, r
         linked = tried.filter("is_linked").select(*pair)
         unsettled = tried.join(linked, pair, "left_anti")
         compared = (
-            unsettled.filter("is_small").join(parted, ["cube", "part"]).join(_other(parted), ["other_cube", "other_part"])
+            unsettled.filter("is_small")
+            .join(parted, ["cube", "part"])
+            .join(_other(parted), ["other_cube", "other_part"])
         )
         links += [linked, compared.filter(_are_near(radius_m)).select(*pair)]
         questions = unsettled.filter(~F.col("is_small")).select(

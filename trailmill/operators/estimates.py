@@ -7,9 +7,8 @@ and the same whatever the order or repetition of their input.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.functions.clock import SECONDS_PER_HOUR
 from trailmill.functions.grid import CELL, map_cell
-from trailmill.functions.tracks import folded_mode, has_speed, step_km, step_seconds
+from trailmill.functions.tracks import folded_mode, has_speed, step_kmh
 from trailmill.operators.cells import DISTRICT_DIGITS
 from trailmill.operators.steps import by_activity_id, located, owners, steps
 
@@ -74,7 +73,7 @@ def speed_quantiles(activities: DataFrame, points: DataFrame) -> DataFrame:
     return (
         steps(points)
         .filter(has_speed())
-        .select("activity_id", (step_km() / step_seconds() * SECONDS_PER_HOUR).alias("kmh"))
+        .select("activity_id", step_kmh().alias("kmh"))
         .join(by_activity_id(activities).withColumn("transportation_mode", folded_mode()), "activity_id")
         .groupBy("transportation_mode")
         .agg(F.count("*").alias("step_count"), quantiles.alias("speeds"))

@@ -11,8 +11,6 @@ A file becomes an activity if it has a usable id, is not too long and names at l
 time. One unsound record casts doubt on the logger, so that file keeps none of its points.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from trailmill.functions import parsing
 from trailmill.functions.columns import first_known, is_finite, last_known
 from trailmill.scaling.numbering import with_offset
-from trailmill.scaling.scratch import cached, materialize
+from trailmill.scaling.scratch import materialize
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, Table
 
 # A track file with more data lines than this is skipped whole. Blank and bad lines count.
@@ -72,31 +70,31 @@ def parse_lines(track_lines: DataFrame) -> DataFrame:
     """
     is_data = F.col("line_no") > parsing.TRACK_HEADER_LINES
     typed = (
-        track_lines.filter(parsing.is_track_file())
+        _on_all_cores(track_lines.filter(parsing.is_track_file()))
         .withColumn("line", F.when(is_data, F.col("line")).otherwise(""))
-        .withColumn("fields", parsing.record_fields("line"))
+        .withColumns({"fields": parsing.record_fields("line"), "is_well_formed": parsing.is_well_formed("line")})
         .select(
             *FILE,
             "line_no",
+            "is_well_formed",
             is_data.alias("is_data"),
             (F.size("fields") >= len(parsing.RECORD_FIELDS)).alias("is_record"),
-            parsing.has_decimal_numbers("line").alias("is_decimal"),
             parsing.record_number("fields", "lat").alias("lat"),
             parsing.record_number("fields", "lon").alias("lon"),
             parsing.record_number("fields", "altitude").try_cast("int").alias("altitude"),
             parsing.record_number("fields", "date_days").alias("date_days"),
-            parsing.record_time("line", "fields").alias("date_time"),
+            parsing.record_time("line", "fields", "is_well_formed").alias("date_time"),
         )
     )
     is_sound = (
-        F.col("is_decimal")
+        F.col("is_well_formed")
         & is_finite("lat")
         & is_finite("lon")
         & is_finite("date_days")
         & F.col("altitude").isNotNull()
         & F.col("date_time").isNotNull()
     )
-    return typed.withColumn("is_sound", is_sound).drop("is_decimal")
+    return typed.withColumn("is_sound", is_sound).drop("is_well_formed")
 
 
 def judge_files(lines: DataFrame, max_lines: int = MAX_DATA_LINES, allow_shared_ids: bool = False) -> DataFrame:
@@ -205,13 +203,16 @@ class TrackScan:
         return file_rejects(self.files).unionByName(line_rejects(self.lines, self.files))
 
 
-@contextmanager
-def scanning(
-    track_lines: DataFrame, max_lines: int = MAX_DATA_LINES, allow_shared_ids: bool = False
-) -> Iterator[TrackScan]:
-    """Read and parse the text once for all the tables that are written inside the block."""
-    with cached(parse_lines(track_lines)) as lines:
-        yield TrackScan(lines, materialize(judge_files(lines, max_lines, allow_shared_ids)))
+def scan_tracks(track_lines: DataFrame, max_lines: int = MAX_DATA_LINES, allow_shared_ids: bool = False) -> TrackScan:
+    """Read and parse the text once, into a checkpoint that feeds all the tables of a load."""
+    lines = materialize(parse_lines(track_lines))
+    return TrackScan(lines, materialize(judge_files(lines, max_lines, allow_shared_ids)))
+
+
+def _on_all_cores(track_lines: DataFrame) -> DataFrame:
+    # Text packs tightly but is slow to parse, so a small delivery would leave most cores idle.
+    cores = track_lines.sparkSession.sparkContext.defaultParallelism
+    return track_lines.repartition(cores) if 2 * track_lines.rdd.getNumPartitions() <= cores else track_lines
 
 
 def _lines_in(lines: DataFrame, files: DataFrame) -> DataFrame:

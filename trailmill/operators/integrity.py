@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions.columns import sum_or_zero
+from trailmill.scaling.joins import broadcast_if_small
 
 
 class IntegrityError(Exception):
@@ -17,7 +18,7 @@ def check_keys(users: DataFrame, activities: DataFrame, points: DataFrame) -> Da
     primary = [
         primary_key("pk_users", users),
         primary_key("pk_activities", activities),
-        primary_key("pk_trackpoints", points),
+        serial_primary_key("pk_trackpoints", points),
     ]
     return reduce(DataFrame.unionByName, [*primary, check_foreign_keys(users, activities, points)])
 
@@ -33,6 +34,21 @@ def primary_key(name: str, rows: DataFrame) -> DataFrame:
     return _verdict(name, rows.groupBy("id").count(), F.col("id").isNull() | (F.col("count") > 1))
 
 
+def serial_primary_key(name: str, rows: DataFrame) -> DataFrame:
+    """``primary_key`` for generated ids, which mostly follow each other, with up to 64 times less shuffling.
+
+    Each run of 64 ids is reduced to a bitmap. Only runs with more rows than bits are looked into.
+    """
+    runs = rows.select("id", F.shiftright("id", 6).alias("run"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("id").bitwiseAND(63).cast("int"))
+    filled = runs.groupBy("run").agg((F.count("id") > F.bit_count(F.bit_or(bit))).alias("has_repeats"))
+    suspects = runs.join(broadcast_if_small(filled.filter("has_repeats").select("run")), "run", "left_semi")
+    shared = suspects.groupBy("id").count().filter(F.col("count") > 1).agg(sum_or_zero("count"))
+    return rows.agg(F.count("*").alias("rows_checked"), F.count_if(F.col("id").isNull()).alias("missing")).select(
+        F.lit(name).alias("constraint_name"), "rows_checked", (F.col("missing") + shared.scalar()).alias("violations")
+    )
+
+
 def foreign_key(name: str, children: DataFrame, parent_column: str, parents: DataFrame) -> DataFrame:
     """Count the children that name a missing parent. Naming none is legal."""
     named = children.groupBy(F.col(parent_column).alias("parent")).count()

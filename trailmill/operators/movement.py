@@ -115,7 +115,7 @@ def radius_of_gyration(activities: DataFrame, points: DataFrame) -> DataFrame:
         .join(owners(activities), "activity_id")
         .groupBy("user_id")
         .agg(*sums)
-        .select("user_id", geo.latitude_of(*geo.AXES).alias("centre_lat"), geo.longitude_of("x", "y").alias("centre_lon"))
+        .select("user_id", *geo.position_of(geo.AXES, "centre_"))
     )
     return (
         positions.join(owners(activities).join(centres, "user_id"), "activity_id")

@@ -9,6 +9,7 @@ from trailmill.functions.geo import bad_position
 from trailmill.functions.tracks import GAP_SECONDS, known_altitude, step_seconds
 from trailmill.operators.steps import by_activity_id, owners, recorded, recording_order, steps
 from trailmill.scaling.intervals import join_starting_inside
+from trailmill.scaling.joins import broadcast_if_small
 from trailmill.scaling.scratch import materialize
 
 # A day number may be this many seconds off its point's time before it counts as a mismatch.
@@ -87,7 +88,8 @@ def duplicate_recordings(points: DataFrame) -> DataFrame:
     checksums = values.groupBy("activity_id").agg(
         F.count("*").alias("point_count"), F.bit_xor(F.xxhash64("lat", "lon", "date_time")).alias("content")
     )
-    suspects = values.join(_with_copies(materialize(checksums)), "activity_id", "left_semi")
+    suspect_ids = broadcast_if_small(_with_copies(materialize(checksums)).select("activity_id"))
+    suspects = values.join(suspect_ids, "activity_id", "left_semi")
     digest = set_digest("position", "lat", "lon", F.col("date_time").cast("string").alias("time"))
     digests = (
         recording_order(points)

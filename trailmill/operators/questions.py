@@ -12,7 +12,7 @@ from trailmill.functions.clock import SECONDS_PER_HOUR, in_year
 from trailmill.functions.columns import ColumnOrName, column, rounded_ratio, sum_or_zero
 from trailmill.functions.grid import cell_index
 from trailmill.functions.tracks import GAP_SECONDS, METERS_PER_FOOT, duration_seconds, folded_mode, step_km
-from trailmill.operators.steps import by_activity_id, measured_activities, steps
+from trailmill.operators.steps import by_activity_id, measured_activities, points_of, steps
 from trailmill.scaling.scratch import materialize
 
 # What the standard questions ask about unless told otherwise.
@@ -91,10 +91,10 @@ def total_distance(
     mode: str = DISTANCE_MODE,
 ) -> DataFrame:
     """One row with the kilometres of a user's activities of one mode that start in one year."""
-    chosen = by_activity_id(activities).filter(
+    chosen = activities.filter(
         (F.col("user_id") == user_id) & in_year("start_date_time", year) & (folded_mode() == folded_mode(F.lit(mode)))
     )
-    their_steps = steps(points.join(chosen, "activity_id", "left_semi"), ["lat", "lon"])
+    their_steps = steps(points_of(chosen, points), ["lat", "lon"])
     return their_steps.agg(F.round(sum_or_zero(step_km()), 2).alias("total_km"))
 
 

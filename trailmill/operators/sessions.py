@@ -27,7 +27,9 @@ def bursts(points: DataFrame, gap_seconds: int) -> DataFrame:
 
 def within_reach(sessions: DataFrame, new_bursts: DataFrame, gap_seconds: int) -> DataFrame:
     """The sessions that lie within a gap of the time that their user's new bursts span."""
-    spans = new_bursts.groupBy("user_id").agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))
+    spans = new_bursts.groupBy("user_id").agg(
+        F.min("session_start").alias("since"), F.max("session_end").alias("until")
+    )
     silence = F.greatest(seconds_between("session_end", "since"), seconds_between("until", "session_start"))
     return sessions.join(spans, "user_id").filter(silence < gap_seconds).drop("since", "until")
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions import arrays, geo
@@ -12,6 +12,7 @@ from trailmill.functions.grid import CELL, SLACK_M, bounding_box, cell_key, map_
 from trailmill.operators.cells import BLOCK_DIGITS
 from trailmill.operators.steps import located
 from trailmill.scaling import crowds
+from trailmill.scaling.joins import having_key
 from trailmill.scaling.scratch import materialize
 
 NEAREST_COUNT = 20
@@ -50,7 +51,7 @@ def nearest_trajectories(points: DataFrame, k: int = NEAREST_COUNT, probe_id: in
     probe_bundles = materialize(bundles_of(positions.filter(F.col("activity_id") == probe.activity_id)))
 
     def measured(chosen: DataFrame) -> DataFrame:
-        return _hausdorff_m(bundles_of(positions.join(chosen, "activity_id", "left_semi")), probe_bundles)
+        return _hausdorff_m(bundles_of(having_key(positions, chosen, "activity_id")), probe_bundles)
 
     at_least = F.greatest(*(F.abs(F.col("box")[face] - value) for face, value in probe.box.asDict().items()))
     others = boxes.filter(F.col("activity_id") != probe.activity_id).select("activity_id", at_least.alias("at_least_m"))
@@ -112,12 +113,14 @@ def similar_routes(
     Only routes that still have no partner are then tried against all others in their buckets.
     """
     tile = cell_key(*(F.shiftright(index, _TILE_BITS) for index in CELL))
-    cells = located(points).withColumns(map_cell(digits)).select("activity_id", tile.alias("tile"), cell_key().alias("cell"))
     tiles = materialize(
-        cells.repartition("activity_id", "tile").groupBy("activity_id", "tile").agg(F.collect_set("cell").alias("cells"))
+        located(points)
+        .withColumns(map_cell(digits))
+        .groupBy("activity_id", tile.alias("tile"))
+        .agg(F.collect_set(cell_key()).alias("cells"))
     )
 
-    def band(number: int):
+    def band(number: int) -> Column:
         seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
         return F.xxhash64(*(F.min(F.xxhash64("cell", F.lit(seed))) for seed in seeds))
 
@@ -153,7 +156,7 @@ def similar_routes(
 
 def _best_partners(offers: DataFrame, tiles: DataFrame, min_similarity: float) -> DataFrame:
     """Each activity's most similar offer, if it is similar enough."""
-    theirs = tiles.select("activity_id", "tile", "cells", "size").toDF("similar_id", "tile", "their_cells", "their_size")
+    theirs = tiles.withColumnsRenamed({"activity_id": "similar_id", "cells": "their_cells", "size": "their_size"})
     shared = F.sum(F.size(F.array_intersect("cells", "their_cells")))
     return (
         offers.filter(F.col("activity_id") != F.col("similar_id"))

@@ -48,6 +48,7 @@ def _distance_to_arc(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> n
     from_start, from_end = point - start, point - end
     normal = np.cross(start, end - start)
     size = arrays.length(normal)
-    is_beside = (arrays.dot(np.cross(start, from_start), normal) > 0) & (arrays.dot(np.cross(from_end, end), normal) > 0)
+    is_past_start = arrays.dot(np.cross(start, from_start), normal) > 0
+    is_beside = is_past_start & (arrays.dot(np.cross(from_end, end), normal) > 0)
     to_plane = np.abs(arrays.dot(from_start, normal)) / np.where(is_beside, size, 1.0)
     return np.where(is_beside, to_plane, np.minimum(arrays.length(from_start), arrays.length(from_end)))

@@ -37,7 +37,7 @@ def stay_points(points: DataFrame, radius_m: float = STAY_RADIUS_M, min_seconds:
     pieces = order.pieces(fixes)
 
     def stays_within(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        runs = _runs(rows, starts, reach)
+        runs = _runs(rows, starts, reach, order.block_rows)
         candidates = np.flatnonzero(runs["last_second"] - runs["second"] >= min_seconds)
         return runs.iloc[candidates[_greedy(candidates, candidates + runs["point_count"].to_numpy()[candidates] - 1)]]
 
@@ -58,7 +58,7 @@ def stay_points(points: DataFrame, radius_m: float = STAY_RADIUS_M, min_seconds:
 def _candidates_across_pieces(order: Sequences, pieces: DataFrame, reach: float, min_seconds: int) -> DataFrame:
     """Find runs within all pieces at once, then send the open ones on, one piece further in each pass."""
     is_long = F.col("last_second") - F.col("second") >= min_seconds
-    runs = order.map_pieces(pieces, partial(_runs, reach=reach), _RUNS)
+    runs = order.map_pieces(pieces, partial(_runs, reach=reach, full_size=order.block_rows), _RUNS)
 
     def extend(open_runs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         return _extended(open_runs.drop(columns="ahead"), rows.sort_values("id"), reach)
@@ -95,17 +95,17 @@ def _choose_across_pieces(order: Sequences, candidates: DataFrame) -> DataFrame:
         covered = updated.select(*keys, "covered_to")
 
 
-def _runs(rows: pd.DataFrame, starts: np.ndarray, reach: float) -> pd.DataFrame:
-    """The run of every point, as far as its own piece shows."""
+def _runs(rows: pd.DataFrame, starts: np.ndarray, reach: float, full_size: int) -> pd.DataFrame:
+    """The run of every point, as far as its own piece shows. Only a full piece can have another after it."""
     track, index = _track(rows), np.arange(len(rows))
-    piece_ends = np.r_[starts[1:], len(rows)]
-    limit = np.repeat(piece_ends, piece_ends - starts)
+    sizes = np.diff(starts, append=len(rows))
+    limit = np.repeat(starts + sizes, sizes)
     beyond = _first_outside(track, track, index + 1, limit, reach)
     return rows[_ANCHOR].assign(
         last_id=rows["id"].to_numpy()[beyond - 1],
         last_second=rows["second"].to_numpy()[beyond - 1],
         point_count=beyond - index,
-        is_open=beyond == limit,
+        is_open=(beyond == limit) & np.repeat(sizes == full_size, sizes),
     )
 
 
@@ -144,7 +144,8 @@ def _first_outside(
 def _choose(candidates: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     first, last = candidates["id"].to_numpy(), candidates["last_id"].to_numpy()
     bounds = zip(starts, [*starts[1:], len(candidates)])
-    return candidates.iloc[np.concatenate([start + _greedy(first[start:end], last[start:end]) for start, end in bounds])]
+    chosen = [start + _greedy(first[start:end], last[start:end]) for start, end in bounds]
+    return candidates.iloc[np.concatenate(chosen)]
 
 
 def _greedy(first: np.ndarray, last: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmill.functions.geo import valid_position
 from trailmill.functions.tracks import step_km, step_rise_feet, step_seconds
+from trailmill.scaling.joins import having_key
 from trailmill.scaling.sequences import Sequences
 
 POINT_VALUES = ("lat", "lon", "altitude", "date_time")
@@ -37,6 +38,11 @@ def owners(activities: DataFrame) -> DataFrame:
     return by_activity_id(activities).select("activity_id", "user_id").filter(F.col("user_id").isNotNull())
 
 
+def points_of(activities: DataFrame, points: DataFrame) -> DataFrame:
+    """The points of a selection of activities, picked out before anything is shuffled if it is small."""
+    return having_key(points, by_activity_id(activities), "activity_id")
+
+
 def recording_order(points: DataFrame) -> Sequences:
     """The order of points within their activities, split up if an activity is very long."""
     return Sequences.measure(recorded(points), ["activity_id"], "id")

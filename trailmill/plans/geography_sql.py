@@ -79,7 +79,8 @@ inside AS (
     SELECT p.*, place_id FROM numbered p JOIN places c ON isfinite(radius_m) AND 1000 * {km("p", "c")} <= radius_m
 ),
 marked AS (
-    SELECT *, if(lag(seq) OVER (PARTITION BY place_id, activity_id ORDER BY id) = seq - 1, NULL, id) AS entry FROM inside
+    SELECT *, if(lag(seq) OVER (PARTITION BY place_id, activity_id ORDER BY id) = seq - 1, NULL, id) AS entry
+    FROM inside
 ),
 visits AS (SELECT *, max(entry) OVER (PARTITION BY place_id, activity_id ORDER BY id) AS first_point_id FROM marked)
 SELECT place_id, first_point_id, activity_id, user_id, count(*) AS point_count,

@@ -10,7 +10,7 @@ from trailmill.functions.columns import floor_div, sum_or_zero
 from trailmill.operators import changes, ingest, integrity, labels
 from trailmill.operators.ingest import MAX_DATA_LINES
 from trailmill.scaling.concurrent import run_together
-from trailmill.scaling.scratch import cached, materialize
+from trailmill.scaling.scratch import materialize
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, REJECTS, USERS
 from trailmill.sources.batches import AppendTable
 from trailmill.sources.delivery import open_delivery
@@ -27,22 +27,26 @@ def load_dataset(
     every user without one. Raises ``IntegrityError`` if the keys of the written tables do not hold.
     """
     delivery, warehouse = open_delivery(spark, data_dir), Warehouse(spark, target)
-    labeled_ids = delivery.labeled_ids
-    new_users = ingest.build_users(delivery.user_dirs, labeled_ids)
-    with ingest.scanning(delivery.track_lines, max_lines) as scan, cached(delivery.label_lines) as label_lines:
-        intervals = materialize(labels.mode_labels(label_lines, labeled_ids))
-        rejects = scan.rejects().unionByName(labels.label_rejects(label_lines, labeled_ids))
-        # The earlier tables are dropped only now that the whole delivery has proved readable.
-        warehouse.reset(USERS, ACTIVITIES, LOADED_TRACKPOINTS, REJECTS)
-        run_together(
-            lambda: warehouse.insert(USERS, new_users),
-            lambda: warehouse.insert(ACTIVITIES, labels.apply_labels(scan.activities(), new_users, intervals)),
-            lambda: warehouse.insert(LOADED_TRACKPOINTS, scan.trackpoints()),
-            lambda: warehouse.insert(REJECTS, rejects),
-        )
-        users, activities, points = (warehouse.read(table.name) for table in (USERS, ACTIVITIES, LOADED_TRACKPOINTS))
-        audit = labels.audit_tables(activities, users, intervals, labels.label_file_owners(label_lines, labeled_ids))
-        warehouse.replace_all({"key_checks": integrity.check_keys(users, activities, points), **audit})
+    labeled_ids, label_lines, track_lines = delivery.labeled_ids, delivery.label_lines, delivery.track_lines
+    scan, intervals, new_users = run_together(
+        lambda: ingest.scan_tracks(track_lines, max_lines),
+        lambda: materialize(labels.mode_labels(label_lines, labeled_ids)),
+        lambda: materialize(ingest.build_users(delivery.user_dirs, labeled_ids)),
+    )
+    rejects = scan.rejects().unionByName(labels.label_rejects(label_lines, labeled_ids))
+
+    # The earlier tables are dropped only now that the whole delivery has proved readable.
+    warehouse.reset(USERS, ACTIVITIES, LOADED_TRACKPOINTS, REJECTS)
+    run_together(
+        lambda: warehouse.insert(USERS, new_users),
+        lambda: warehouse.insert(ACTIVITIES, labels.apply_labels(scan.activities(), new_users, intervals)),
+        lambda: warehouse.insert(LOADED_TRACKPOINTS, scan.trackpoints()),
+        lambda: warehouse.insert(REJECTS, rejects),
+    )
+
+    users, activities, points = (warehouse.read(table.name) for table in (USERS, ACTIVITIES, LOADED_TRACKPOINTS))
+    audit = labels.audit_tables(activities, users, intervals, labels.label_file_owners(label_lines, labeled_ids))
+    warehouse.replace_all({"key_checks": integrity.check_keys(users, activities, points), **audit})
     integrity.require_keys(warehouse.read("key_checks"))
     return (
         users.withColumnRenamed("id", "user_id")
@@ -76,10 +80,10 @@ def load_trackpoints(
     Files that are skipped or lose their points go to ``rejected_files``.
     """
     warehouse = Warehouse(spark, target)
-    with ingest.scanning(open_delivery(spark, data_dir).track_lines, max_lines) as scan:
-        warehouse.replace_all(
-            {LOADED_TRACKPOINTS.name: scan.trackpoints(), "rejected_files": ingest.file_rejects(scan.files)}
-        )
+    scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
+    warehouse.replace_all(
+        {LOADED_TRACKPOINTS.name: scan.trackpoints(), "rejected_files": ingest.file_rejects(scan.files)}
+    )
     return warehouse.read(LOADED_TRACKPOINTS.name)
 
 
@@ -89,8 +93,8 @@ def ingest_rejects(
     """Write every file and line that a load would skip to ``rejects``, with the reason."""
     delivery = open_delivery(spark, data_dir)
     bad_labels = labels.label_rejects(delivery.label_lines, delivery.labeled_ids)
-    with ingest.scanning(delivery.track_lines, max_lines) as scan:
-        return Warehouse(spark, target).replace(REJECTS.name, scan.rejects().unionByName(bad_labels))
+    scan = ingest.scan_tracks(delivery.track_lines, max_lines)
+    return Warehouse(spark, target).replace(REJECTS.name, scan.rejects().unionByName(bad_labels))
 
 
 def load_in_batches(
@@ -114,17 +118,17 @@ def load_in_batches(
     done = len(activities.batches())
     remaining = max(batches - done, 1)
     after_id = changes.last_id(points.read(before=done))
-    with ingest.scanning(open_delivery(spark, data_dir).track_lines, max_lines) as scan:
-        loaded = activities.read().select(F.col("id").alias("activity_id"))
-        pending = ingest.accepted_files(scan.files).join(loaded, "activity_id", "left_anti")
-        pending = materialize(ingest.with_point_ids(pending, after_id))
-        file_count, point_count = pending.agg(F.count("*"), sum_or_zero("point_count")).first()
-        share = floor_div(F.col("id_base") - after_id, point_count // remaining + 1)
-        for step in range(remaining if file_count else 0)[:stop_after]:
-            files = pending.filter(share == step)
-            points.write(done, ingest.build_trackpoints(scan.lines, files))
-            activities.write(done, ingest.build_activities(files))
-            done += 1
+    scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
+    loaded = activities.read().select(F.col("id").alias("activity_id"))
+    pending = ingest.accepted_files(scan.files).join(loaded, "activity_id", "left_anti")
+    pending = materialize(ingest.with_point_ids(pending, after_id))
+    file_count, point_count = pending.agg(F.count("*"), sum_or_zero("point_count")).first()
+    share = floor_div(F.col("id_base") - after_id, point_count // remaining + 1)
+    for step in range(remaining if file_count else 0)[:stop_after]:
+        files = pending.filter(share == step)
+        points.write(done, ingest.build_trackpoints(scan.lines, files))
+        activities.write(done, ingest.build_activities(files))
+        done += 1
     return changes.with_point_counts(activities.read(), points.read(before=done)).drop("transportation_mode")
 
 
@@ -168,17 +172,17 @@ def build_activities(spark: SparkSession, data_dir: str, *, max_lines: int = MAX
 
 def parse_trackpoints(spark: SparkSession, data_dir: str, *, max_lines: int = MAX_DATA_LINES) -> DataFrame:
     """Type every record of the readable files, marking with ``is_sound`` false those that spoil their file."""
-    lines = _parsed_lines(spark, data_dir)
-    files = materialize(ingest.readable_files(ingest.judge_files(lines, max_lines)))
+    scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
+    records = ingest.numbered_records(scan.lines, ingest.readable_files(scan.files))
     values = (F.when(F.col("is_sound"), F.col(name)).alias(name) for name in ingest.RECORD_VALUES)
-    return ingest.numbered_records(lines, files).select("activity_id", "seq", "line_no", "is_sound", *values)
+    return records.select("activity_id", "seq", "line_no", "is_sound", *values)
 
 
 def drop_malformed_files(spark: SparkSession, data_dir: str, *, max_lines: int = MAX_DATA_LINES) -> DataFrame:
     """Preview the points that remain once every file with an unsound record has lost its own."""
-    lines = _parsed_lines(spark, data_dir)
-    files = materialize(ingest.sound_files(ingest.judge_files(lines, max_lines)))
-    return ingest.numbered_records(lines, files).select("activity_id", "seq", *ingest.RECORD_VALUES)
+    scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
+    records = ingest.numbered_records(scan.lines, ingest.sound_files(scan.files))
+    return records.select("activity_id", "seq", *ingest.RECORD_VALUES)
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,19 +97,19 @@ def merge_delivery(
     record what happened. The result lists every activity with its number of points and its action.
     """
     store, warehouse = Store(spark, data_dir), Warehouse(spark, target)
-    with ingest.scanning(open_delivery(spark, delivery_dir or data_dir).track_lines, max_lines) as scan:
-        merged, new_points = run_together(
-            lambda: materialize(changes.merge_activities(store.activities, scan.activities())),
-            lambda: scan.trackpoints(changes.last_id(store.points)),
-        )
-        warehouse.replace_all(
-            {
-                ACTIVITIES.name: merged.drop("action"),
-                TRACKPOINTS.name: changes.merge_points(store.points, scan.activities(), new_points),
-                REJECTS.name: scan.rejects(),
-                "merge_actions": merged.select("id", "action").filter(F.col("action") != "kept"),
-            }
-        )
+    scan = ingest.scan_tracks(open_delivery(spark, delivery_dir or data_dir).track_lines, max_lines)
+    merged, new_points = run_together(
+        lambda: materialize(changes.merge_activities(store.activities, scan.activities())),
+        lambda: scan.trackpoints(changes.last_id(store.points)),
+    )
+    warehouse.replace_all(
+        {
+            ACTIVITIES.name: merged.drop("action"),
+            TRACKPOINTS.name: changes.merge_points(store.points, scan.activities(), new_points),
+            REJECTS.name: scan.rejects(),
+            "merge_actions": merged.select("id", "action").filter(F.col("action") != "kept"),
+        }
+    )
     return (
         changes.with_point_counts(warehouse.read(ACTIVITIES.name), warehouse.read(TRACKPOINTS.name))
         .withColumnRenamed("activity_id", "id")

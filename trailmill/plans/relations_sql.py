@@ -37,7 +37,7 @@ NEAREST_TRAJECTORIES = f"""
 WITH {LOCATED},
 probe AS (
     SELECT * FROM located
-    WHERE activity_id = (SELECT min(activity_id) FROM (SELECT activity_id FROM located GROUP BY 1 HAVING count(*) >= 20))
+    WHERE activity_id = (SELECT activity_id FROM located GROUP BY 1 HAVING count(*) >= 20 ORDER BY 1 LIMIT 1)
 ),
 nearest AS (
     SELECT a.activity_id AS probe_id, b.activity_id, min({km("a", "b")}) AS km

@@ -52,7 +52,7 @@ numbered AS (
 ),
 steps AS (
     SELECT b.activity_id, a, b, {km("a", "b")} AS km, {seconds("a.date_time", "b.date_time")} AS seconds,
-        CASE WHEN a.altitude <> -777 AND b.altitude <> -777 THEN greatest(b.altitude::BIGINT - a.altitude, 0) END AS rise
+        if(a.altitude <> -777 AND b.altitude <> -777, greatest(b.altitude::BIGINT - a.altitude, 0), NULL) AS rise
     FROM numbered a JOIN numbered b ON a.activity_id = b.activity_id AND a.seq + 1 = b.seq
 )"""
 

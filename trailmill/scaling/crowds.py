@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmill.scaling.joins import broadcast_if_small
+from trailmill.session import working_partitions
 from trailmill.settings import MAX_CROWD_ROWS
 
 
 def in_shared_slots(rows: DataFrame, slot: Sequence[str], member: str) -> DataFrame:
     """The rows of slots that hold more than one ``member``. Most slots hold one, so few rows remain."""
     members = rows.groupBy(*slot).agg(F.min(member).alias("lowest"), F.max(member).alias("highest"))
-    return rows.join(members.filter(F.col("lowest") < F.col("highest")), list(slot), "left_semi")
+    shared = members.filter(F.col("lowest") < F.col("highest")).select(*slot)
+    return rows.join(broadcast_if_small(shared), list(slot), "left_semi")
 
 
 def bundled(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -45,7 +48,7 @@ def meetings(rows: DataFrame, slot: Sequence[str], member: str, weight: Column |
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are small but costly. Left alone, Spark would merge their partitions by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(working_partitions(rows.sparkSession), *keys)
 
 
 def _parts(rows: DataFrame, size: Column) -> Column:

@@ -30,4 +30,5 @@ def with_offset(rows: DataFrame, name: str, order: Sequence[ColumnOrName], weigh
         inside = F.col("slot") - F.col("first_slot")
     else:
         inside = F.sum(weight).over(Window.partitionBy("range_no").orderBy("slot")) - F.col(weight)
-    return ranged.join(F.broadcast(ranges), "range_no").select(*rows.columns, (F.col("range_start") + inside).alias(name))
+    offset = F.col("range_start") + inside
+    return ranged.join(F.broadcast(ranges), "range_no").select(*rows.columns, offset.alias(name))

@@ -56,8 +56,7 @@ def nearest_sites(positions: DataFrame, sites: DataFrame) -> DataFrame:
     limit = MAX_BROADCAST_SITES.of(sites.sparkSession)
     first_sites = sites.orderBy("site_id").limit(limit + 1).collect()
     if not first_sites:
-        nothing = F.lit(None)
-        return positions.select("id", nothing.cast("bigint").alias("site_id"), nothing.cast("double").alias("distance_m"))
+        return positions.selectExpr("id", "bigint(NULL) AS site_id", "double(NULL) AS distance_m")
     if len(first_sites) > limit:
         return _nearest_by_joins(positions, sites)
     return _nearest_by_broadcast(positions, pd.DataFrame(first_sites, columns=sites.columns))
@@ -116,6 +115,6 @@ def _cubes(rows: DataFrame, bits: int) -> DataFrame:
     return rows.groupBy(enclosing(bits + _NARROWING_BITS), enclosing(bits)).agg(bounding_box())
 
 
-def _packed(x, y, z):
+def _packed(x: Column | int, y: Column | int, z: Column | int) -> Column | int:
     width = 2 ** (_GLOBE_BITS - _LEAF_BITS)
     return (x * width + y) * width + z

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loads and iterative jobs generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression costs more than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -23,6 +27,11 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def working_partitions(spark: SparkSession) -> int:
+    """As many partitions as the session's shuffles have, and at least one for each core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a block and put the earlier ones back afterwards."""
@@ -37,3 +46,8 @@ def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, values: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Like ``session_settings``, but whatever the session has set already stays as it is."""
+    return session_settings(spark, {key: value for key, value in values.items() if spark.conf.get(key, None) is None})

@@ -12,8 +12,7 @@ Every job accepts both forms.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from trailmill import schemas
 from trailmill.functions.parsing import LABEL_FILE, TRACK_FOLDER, TRACK_SUFFIX
@@ -43,12 +42,12 @@ class FolderDelivery:
 
     @property
     def track_lines(self) -> DataFrame:
-        return track_lines_of(text_files.read_lines(self.spark, self._track_folders, f"*{TRACK_SUFFIX}"))
+        return track_lines_of(text_files.read_texts(self.spark, self._track_folders, f"*{TRACK_SUFFIX}"))
 
     @property
     def label_lines(self) -> DataFrame:
-        lines = text_files.read_lines(self.spark, self._pattern(USERS_FOLDER, "*", LABEL_FILE))
-        return lines.select(_path_part(-2).alias("user_id"), "line_no", "line")
+        texts = text_files.read_texts(self.spark, self._pattern(USERS_FOLDER, "*", LABEL_FILE))
+        return text_files.numbered_lines(texts, {"user_id": -2})
 
     def track_file_stream(self, **options) -> DataFrame:
         """The ``file_texts`` of track files as they appear. A file must appear whole, as by a rename."""
@@ -96,10 +95,6 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     return PackedDelivery(Store(spark, folder))
 
 
-def track_lines_of(lines: DataFrame) -> DataFrame:
-    """Give numbered lines of track files the user and file name that their path spells."""
-    return lines.select(_path_part(-3).alias("user_id"), _path_part(-1).alias("file_name"), "line_no", "line")
-
-
-def _path_part(from_end: int) -> Column:
-    return F.substring_index(F.substring_index("path", "/", from_end), "/", 1)
+def track_lines_of(texts: DataFrame) -> DataFrame:
+    """The lines of track files' ``file_texts``, with the user and file name that their path spells."""
+    return text_files.numbered_lines(texts, {"user_id": -3, "file_name": -1})

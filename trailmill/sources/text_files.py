@@ -5,24 +5,45 @@ file is therefore read whole and split, which needs no shuffle. A large one is r
 splits whose lines are numbered afterwards, so that no task ever holds it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmill.functions.parsing import split_lines
+from trailmill.scaling.scratch import materialize
+from trailmill.session import session_defaults, working_partitions
 from trailmill.settings import MAX_WHOLE_FILE_BYTES
 from trailmill.sources import folders
 from trailmill.sources.store import literal_table
 
 # The fixed schema of Spark's binaryFile source.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-LINE_SCHEMA = "path string, line_no bigint, line string"
 
 
-def read_lines(spark: SparkSession, pattern: str, file_pattern: str = "*") -> DataFrame:
-    """``(path, line_no, line)`` of the files at or directly inside a path pattern; empty if none match."""
-    if not folders.any_match(spark, pattern):
-        return literal_table(spark, [], LINE_SCHEMA)
-    return numbered_lines(file_texts(spark.read.load(pattern, "binaryFile", pathGlobFilter=file_pattern)))
+def small_file_settings(spark: SparkSession) -> dict[str, int]:
+    """Spark would start a task to list each folder and another to read every 32 files. These fill its tasks."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": working_partitions(spark),
+        "spark.sql.files.openCostInBytes": 4096,
+        "spark.sql.files.minPartitionNum": 2 * working_partitions(spark),
+    }
+
+
+def read_texts(spark: SparkSession, pattern: str, file_pattern: str = "*") -> DataFrame:
+    """The ``file_texts`` of the files at or directly inside a path pattern; empty if none match.
+
+    Opening many small files is the slow part, so that is done now and only once.
+    """
+    with session_defaults(spark, small_file_settings(spark)):
+        try:
+            files = spark.read.load(pattern, "binaryFile", pathGlobFilter=file_pattern)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return literal_table(spark, [], "path string, is_large boolean, text string")
+        return materialize(file_texts(files))
 
 
 def file_texts(files: DataFrame) -> DataFrame:
@@ -35,22 +56,30 @@ def file_texts(files: DataFrame) -> DataFrame:
     return small.unionByName(large, allowMissingColumns=True)
 
 
-def numbered_lines(texts: DataFrame) -> DataFrame:
-    """``(path, line_no, line)`` of a batch of ``file_texts``, counting from 1."""
+def numbered_lines(texts: DataFrame, path_parts: Mapping[str, int]) -> DataFrame:
+    """The ``line_no``, from 1, and ``line`` of a batch of ``file_texts``.
+
+    They come after a column for each of the ``path_parts``, where -1 is the file's own name.
+    """
+    parts = [_path_part(from_end).alias(name) for name, from_end in path_parts.items()]
     lines = (
         texts.filter(~F.col("is_large"))
-        .select("path", F.posexplode(split_lines(F.col("text"))).alias("index", "line"))
-        .select("path", (F.col("index") + 1).cast("bigint").alias("line_no"), "line")
+        .select(*parts, split_lines(F.col("text")).alias("lines"))
+        # Every text has a line. The outer form only stops Spark from splitting once more to check that.
+        .select(*path_parts, F.posexplode_outer("lines").alias("index", "line"))
+        .select(*path_parts, (F.col("index") + 1).cast("bigint").alias("line_no"), "line")
     )
     large_paths = [row.path for row in texts.filter("is_large").select("path").collect()]
-    return lines.unionByName(_lines_of_large_files(texts.sparkSession, large_paths)) if large_paths else lines
+    if not large_paths:
+        return lines
+    return lines.unionByName(_lines_of_large_files(texts.sparkSession, large_paths).select(*parts, "line_no", "line"))
 
 
 def _lines_of_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     # The path in the metadata is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     lines = spark.read.text([folders.glob_escape(path) for path in paths]).select(
-        path.alias("path"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
+        decoded.alias("path"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
     )
     earlier_splits = F.sum("count").over(Window.partitionBy("path").orderBy("split")) - F.col("count")
     splits = lines.groupBy("path", "split").count().select("path", "split", earlier_splits.alias("lines_before"))
@@ -60,3 +89,7 @@ def _lines_of_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         .join(splits, ["path", "split"])
         .select("path", (F.col("lines_before") + within_split).alias("line_no"), "line")
     )
+
+
+def _path_part(from_end: int) -> Column:
+    return F.substring_index(F.substring_index("path", "/", from_end), "/", 1)

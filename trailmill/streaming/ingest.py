@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from trailmill.functions.geo import bad_position
 from trailmill.operators import changes, ingest
 from trailmill.scaling.concurrent import run_together
-from trailmill.scaling.scratch import cached
+from trailmill.scaling.scratch import cached, materialize
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, POINT_FEED, REJECTS, Table
+from trailmill.session import session_defaults
 from trailmill.sources.batches import AppendTable
 from trailmill.sources.delivery import FolderDelivery, track_lines_of
 from trailmill.sources.store import Store
-from trailmill.sources.text_files import numbered_lines
+from trailmill.sources.text_files import small_file_settings
 from trailmill.streaming.runner import StreamRun
 
 # A stream cannot know of files yet to come, so two may share an id and rows name their file.
@@ -32,17 +33,15 @@ def stream_file_ingest(
     activities, points, rejects = map(run.append_table, (FILED_ACTIVITIES, FILED_TRACKPOINTS, REJECTS))
 
     def load(batch: int, arrived: DataFrame) -> None:
-        with cached(arrived) as texts:
-            track_lines = track_lines_of(numbered_lines(texts))
-            with ingest.scanning(track_lines, max_lines, allow_shared_ids=True) as scan:
-                after_id = _last_point_id(points, batch)
-                run_together(
-                    lambda: points.write(batch, scan.trackpoints(after_id, FILED_TRACKPOINTS)),
-                    lambda: rejects.write(batch, scan.rejects()),
-                )
-                activities.write(batch, scan.activities(FILED_ACTIVITIES))
-
-    run.drain(FolderDelivery(spark, str(data_dir)).track_file_stream(**run.source_options), load)
+        scan = ingest.scan_tracks(track_lines_of(materialize(arrived)), max_lines, allow_shared_ids=True)
+        run_together(
+            lambda: points.write(batch, scan.trackpoints(_last_point_id(points, batch), FILED_TRACKPOINTS)),
+            lambda: rejects.write(batch, scan.rejects()),
+        )
+        activities.write(batch, scan.activities(FILED_ACTIVITIES))
+
+    with session_defaults(spark, small_file_settings(spark)):
+        run.drain(FolderDelivery(spark, str(data_dir)).track_file_stream(**run.source_options), load)
     counts = points.read().groupBy(*ingest.FILE).agg(F.count("*").alias("point_count"))
     return (
         activities.read()

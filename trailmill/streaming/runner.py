@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.schemas import POINT_FEED, Table
-from trailmill.session import session_settings
+from trailmill.session import session_defaults
 from trailmill.sources import folders
 from trailmill.sources.batches import AppendTable, UpsertTable
 from trailmill.sources.warehouse import claim_folder
@@ -54,8 +54,7 @@ class StreamRun:
 
     def drain(self, changes: DataFrame, write: Callable[[int, DataFrame], None]) -> None:
         """Hand each batch of new or updated rows to ``write``, which must tolerate getting a batch twice."""
-        unset = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, unset):
+        with session_defaults(self.spark, _STATE_DEFAULTS):
             query = (
                 changes.writeStream.outputMode("update")
                 .foreachBatch(lambda rows, batch: write(batch, rows))
