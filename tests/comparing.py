@@ -29,9 +29,11 @@ def stated_sql(name):
 def query(folder, sql):
     """Run SQL in DuckDB over the tables of a folder."""
     connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
+    plain = {path.stem: path for path in Path(folder).glob("*.parquet")}
+    latest_versions = {path.parent.name: path for path in sorted(Path(folder).glob("*/v[0-9]-*"))}
+    for name, path in (plain | latest_versions).items():
         files = sorted(map(str, path.rglob("*.parquet"))) if path.is_dir() else [str(path)]
-        connection.read_parquet(files, hive_partitioning=False).create_view(path.stem)
+        connection.read_parquet(files, hive_partitioning=False).create_view(name)
     return connection.execute(sql)
 
 

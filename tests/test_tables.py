@@ -1,5 +1,7 @@
 """Written tables: the warehouse, batch tables, key checks and the jobs that change a store."""
 
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -8,8 +10,8 @@ from tests.comparing import assert_same_rows, rows_of, stated_sql
 from trailmill.plans import labeling, maintenance, quality
 from trailmill.schemas import Table
 from trailmill.sources.batches import AppendTable, UpsertTable
-from trailmill.sources.store import literal_table
-from trailmill.sources.warehouse import Warehouse
+from trailmill.sources.store import Store, literal_table
+from trailmill.sources.warehouse import NamedTables, Warehouse
 
 NAMES = Table("names", "id bigint, name string")
 
@@ -18,35 +20,45 @@ def names(spark, *rows):
     return literal_table(spark, rows, NAMES.ddl)
 
 
-def test_a_folder_with_foreign_files_is_never_written_to(spark, tmp_path):
-    (tmp_path / "names.parquet").write_text("somebody else's")
-    with pytest.raises(FileExistsError):
-        Warehouse(spark, str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["names.parquet"]
-
-
-def test_tables_are_found_again_when_the_catalog_has_forgotten_them(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "it's here"))
-    warehouse.create(NAMES)
-    warehouse.insert(NAMES, names(spark, (1, "a")).select("name", "id"))
-    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
-
-    warehouse = Warehouse(spark, warehouse.folder)
-    warehouse.create(NAMES)
-    assert_same_rows(warehouse.read("names").collect(), [(1, "a")])
-    warehouse.reset(NAMES)
-    assert warehouse.read("names").isEmpty()
-    warehouse.drop(NAMES)
-    warehouse.drop(NAMES)
-    assert warehouse.table_names() == []
+def test_replacing_a_table_removes_no_file_and_may_read_the_table_itself(spark, tmp_path):
+    write_table(tmp_path / "names.parquet", NAMES, [(1, "a")])
+    store, warehouse = Store(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
+    for expected in (2, 4):
+        files = set(tmp_path.rglob("*"))
+        warehouse.replace("names", store.read(NAMES).selectExpr("id * 2 AS id", "name"))
+        assert_same_rows(store.read(NAMES).collect(), [(expected, "a")])
+        assert files < set(tmp_path.rglob("*"))
+
+
+def test_a_failed_replacement_leaves_the_earlier_version_in_force(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = warehouse.replace("names", names(spark, (1, "a")))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace("names", rows.selectExpr("id", "string(raise_error('made-up failure')) AS name"))
+    assert_same_rows(Store(spark, str(tmp_path)).read(NAMES).collect(), [(1, "a")])
+
+
+def test_named_tables_are_created_filled_reset_and_dropped(spark, tmp_path):
+    folder = str(tmp_path / "it's here")
+    tables = NamedTables(Warehouse(spark, folder))
+    tables.create(NAMES)
+    tables.insert(NAMES, names(spark, (1, "a")).select("name", "id"))
+    tables.create(NAMES)
+    assert_same_rows(spark.sql(f"SELECT * FROM {tables.database}.names").collect(), [(1, "a")])
+    assert_same_rows(Store(spark, folder).read(NAMES).collect(), [(1, "a")])
+    tables.reset(NAMES)
+    assert tables.read(NAMES).isEmpty()
+    tables.drop(NAMES)
+    tables.drop(NAMES)
+    assert tables.names() == []
     with pytest.raises(AnalysisException):
-        warehouse.drop(NAMES, if_exists=False)
+        tables.drop(NAMES, if_exists=False)
 
 
 def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), NAMES)
     table.write(0, names(spark, (1, "a")))
-    write_table(tmp_path / "names.parquet/batch=1/part-0.parquet", NAMES, [(9, "half written")])
+    write_table(tmp_path / "names.parquet/batch=1/attempt=0/part-0.parquet", NAMES, [(9, "half written")])
     assert_same_rows(table.read().collect(), [(1, "a")])
     for _ in range(2):
         table.write(1, names(spark, (2, "b")))
@@ -110,6 +122,13 @@ def test_a_second_purge_deletes_nothing(spark, awkward_dir, tmp_path):
     assert all(row.rows_deleted for row in first) and not any(row.rows_deleted for row in second)
 
 
+def test_labelling_in_place_leaves_no_mismatch_and_is_repeatable(spark, awkward_dir, tmp_path):
+    store = str(shutil.copytree(awkward_dir, tmp_path / "store"))
+    once, twice = (labeling.update_transportation_modes(spark, store, target=store).collect() for _ in range(2))
+    assert_same_rows(twice, once)
+    assert labeling.label_mismatches(spark, store).isEmpty()
+
+
 def test_the_label_audit_writes_its_findings(spark, awkward_dir, tmp_path):
     labeling.verify_transportation_modes(spark, awkward_dir, target=str(tmp_path))
     for table in ("label_mismatches", "label_coverage_gaps"):

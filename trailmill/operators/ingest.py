@@ -20,7 +20,7 @@ from trailmill.functions import parsing
 from trailmill.functions.columns import first_known, is_finite, last_known
 from trailmill.scaling.numbering import with_offset
 from trailmill.scaling.scratch import materialize
-from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, Table
+from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS
 
 # A track file with more data lines than this is skipped whole. Blank and bad lines count.
 MAX_DATA_LINES = 2500
@@ -144,10 +144,22 @@ def sound_files(files: DataFrame) -> DataFrame:
     return readable_files(files).filter(F.col("point_count") > 0)
 
 
-def build_activities(files: DataFrame, table: Table = ACTIVITIES) -> DataFrame:
-    """Rows of the activity table, not yet labelled."""
+def pending_files(files: DataFrame, activities: DataFrame, points: DataFrame) -> DataFrame:
+    """The accepted files that are not yet among the activities. Those among the points have none left to load."""
+    with_points = points.select("activity_id", F.lit(0).alias("points_left")).distinct()
+    return (
+        accepted_files(files)
+        .join(activities.select(F.col("id").alias("activity_id")), "activity_id", "left_anti")
+        .join(with_points, "activity_id", "left")
+        .withColumn("point_count", F.coalesce("points_left", "point_count"))
+        .drop("points_left")
+    )
+
+
+def build_activities(files: DataFrame, *extra: str) -> DataFrame:
+    """Rows of the activity table, not yet labelled, with any ``extra`` columns of their files."""
     unlabelled = {"id": F.col("activity_id"), "transportation_mode": F.lit(None).cast("string")}
-    return accepted_files(files).withColumns(unlabelled).select(*table.columns)
+    return accepted_files(files).withColumns(unlabelled).select(*ACTIVITIES.columns, *extra)
 
 
 def numbered_records(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -162,10 +174,10 @@ def with_point_ids(files: DataFrame, after_id: int = 0) -> DataFrame:
     return placed.withColumn("id_base", F.col("id_base") + after_id)
 
 
-def build_trackpoints(lines: DataFrame, files_with_ids: DataFrame, table: Table = LOADED_TRACKPOINTS) -> DataFrame:
-    """Rows of the point table for files that went through ``with_point_ids``."""
+def build_trackpoints(lines: DataFrame, files_with_ids: DataFrame, *extra: str) -> DataFrame:
+    """Rows of the point table for files that went through ``with_point_ids``, with any ``extra`` columns of theirs."""
     records = numbered_records(lines, sound_files(files_with_ids))
-    return records.withColumn("id", F.col("id_base") + F.col("seq")).select(*table.columns)
+    return records.withColumn("id", F.col("id_base") + F.col("seq")).select(*LOADED_TRACKPOINTS.columns, *extra)
 
 
 def file_rejects(files: DataFrame) -> DataFrame:
@@ -193,11 +205,11 @@ class TrackScan:
     lines: DataFrame
     files: DataFrame
 
-    def activities(self, table: Table = ACTIVITIES) -> DataFrame:
-        return build_activities(self.files, table)
+    def activities(self, *extra: str) -> DataFrame:
+        return build_activities(self.files, *extra)
 
-    def trackpoints(self, after_id: int = 0, table: Table = LOADED_TRACKPOINTS) -> DataFrame:
-        return build_trackpoints(self.lines, with_point_ids(sound_files(self.files), after_id), table)
+    def trackpoints(self, *extra: str, after_id: int = 0) -> DataFrame:
+        return build_trackpoints(self.lines, with_point_ids(sound_files(self.files), after_id), *extra)
 
     def rejects(self) -> DataFrame:
         return file_rejects(self.files).unionByName(line_rejects(self.lines, self.files))

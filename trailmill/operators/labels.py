@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trailmill import schemas
 from trailmill.functions import parsing
 from trailmill.operators.ingest import listed_users
+from trailmill.operators.steps import by_activity_id
 
 
 def mode_labels(label_lines: DataFrame, labeled_ids: DataFrame) -> DataFrame:
@@ -44,19 +45,16 @@ def flagged_users(users: DataFrame) -> DataFrame:
     return users.filter("has_labels").select(F.col("id").alias("user_id"))
 
 
-def user_activities(activities: DataFrame, user_id: str) -> DataFrame:
-    """One user's activities with their times and stored mode."""
-    own = activities.filter(F.col("user_id") == user_id)
-    return own.select("id", "start_date_time", "end_date_time", "transportation_mode")
+def user_activities(activities: DataFrame, user_id: str | None = None) -> DataFrame:
+    """Every user's activities, or one user's, with their times and stored mode."""
+    is_wanted = F.col("user_id").isNotNull() if user_id is None else F.col("user_id") == user_id
+    own = by_activity_id(activities).filter(is_wanted)
+    return own.select("user_id", "activity_id", "start_date_time", "end_date_time", "transportation_mode")
 
 
 def flagged_user_activities(users: DataFrame, activities: DataFrame) -> DataFrame:
     """Every flagged user with each of their activities, or with nulls if they have none."""
-    return (
-        flagged_users(users)
-        .join(activities, "user_id", "left")
-        .select("user_id", F.col("id").alias("activity_id"), "start_date_time", "end_date_time", "transportation_mode")
-    )
+    return flagged_users(users).join(user_activities(activities), "user_id", "left")
 
 
 def with_matching_label(activities: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:

@@ -1,5 +1,7 @@
 """Graphs made of movement: users linked to the cells they visit, and cells linked by travel."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,16 +9,18 @@ from trailmill.functions.clock import epoch_seconds
 from trailmill.functions.grid import cell_key, cell_of_key, position_key
 from trailmill.operators.cells import DISTRICT_DIGITS, cell_entries
 from trailmill.operators.steps import located, owners, recording_order, timed
+from trailmill.scaling.crowds import spread
 from trailmill.scaling.paths import shortest_costs
-from trailmill.scaling.scratch import materialize
+from trailmill.scaling.scratch import cached, materialize
+from trailmill.settings import MAX_BROADCAST_ROWS
 
 RANK_ITERATIONS = 20
 SOURCE_CELL_LAT, SOURCE_CELL_LON = 3991, 11640
 # Scores are rescaled and checkpointed this often. An iteration multiplies their sum by at most
 # the number of links, so they stay far from overflowing in between.
 _ITERATIONS_PER_CHECKPOINT = 4
-# Cells are kept together in square regions of 2**6 cells a side.
-_REGION_BITS = 6
+# Cells are kept together in square regions of 2**5 cells a side, with at most a million edges inside.
+_REGION_BITS = 5
 
 
 def mutual_ranks(
@@ -30,26 +34,37 @@ def mutual_ranks(
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     visits = located(points).select("activity_id", position_key(digits).alias("cell")).distinct()
     links = materialize(visits.join(owners(activities), "activity_id").select("user_id", "cell").distinct())
+    cells = materialize(links.groupBy("cell").agg(F.count("*").cast("double").alias("score")))
+    if cells.count() <= MAX_BROADCAST_ROWS.of(links.sparkSession):
+        # The links can stay where they are, by user. No user has more of them than there are cells.
+        with cached(spread(links, "user_id").sortWithinPartitions("user_id")) as resident:
+            users, cells = _iterate(resident, cells, iterations, F.broadcast)
+    else:
+        users, cells = _iterate(links, cells, iterations, lambda scores: scores)
+    return (
+        users.withColumn("kind", F.lit("user"))
+        .unionByName(cells.select(F.lit("cell").alias("kind"), *cell_of_key("cell"), "score"), allowMissingColumns=True)
+        .select("kind", "user_id", "cell_lat", "cell_lon", "score")
+    )
+
 
-    def passed_on(scores: DataFrame, giver: str, taker: str) -> DataFrame:
-        return links.join(scores, giver).groupBy(taker).agg(F.sum("score").alias("score"))
+def _iterate(
+    links: DataFrame, cells: DataFrame, iterations: int, send: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The final scores of users and cells, from the cells' scores in the first iteration."""
+
+    def user_scores(cell_scores: DataFrame) -> DataFrame:
+        return links.join(send(cell_scores), "cell").groupBy("user_id").agg(F.sum("score").alias("score"))
 
     def scaled(scores: DataFrame) -> DataFrame:
         scores = materialize(scores)
         return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
-    cells = links.groupBy("cell").agg(F.count("*").cast("double").alias("score"))
     for done in range(1, iterations):
-        if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            cells = scaled(cells)
-        cells = passed_on(passed_on(cells, "cell", "user_id"), "user_id", "cell")
+        users = user_scores(scaled(cells) if done % _ITERATIONS_PER_CHECKPOINT == 0 else cells)
+        cells = links.join(users.hint("merge"), "user_id").groupBy("cell").agg(F.sum("score").alias("score"))
     cells = scaled(cells)
-    users = scaled(passed_on(cells, "cell", "user_id"))
-    return (
-        users.withColumn("kind", F.lit("user"))
-        .unionByName(cells.select(F.lit("cell").alias("kind"), *cell_of_key("cell"), "score"), allowMissingColumns=True)
-        .select("kind", "user_id", "cell_lat", "cell_lon", "score")
-    )
+    return scaled(user_scores(cells)), cells
 
 
 def travel_edges(points: DataFrame, digits: int = DISTRICT_DIGITS) -> DataFrame:

@@ -5,10 +5,9 @@ Label files are read from ``data_dir`` unless ``delivery_dir`` names another pla
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill import schemas
 from trailmill.operators import label_intervals, labels
-from trailmill.operators.questions import DISTANCE_USER
 from trailmill.scaling.scratch import materialize
+from trailmill.schemas import ACTIVITIES
 from trailmill.sources.delivery import Delivery, open_delivery
 from trailmill.sources.store import Store
 from trailmill.sources.warehouse import Warehouse
@@ -25,8 +24,8 @@ def labeled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.flagged_users(Store(spark, data_dir).users).toDF("id")
 
 
-def user_activities(spark: SparkSession, data_dir: str, *, user_id: str = DISTANCE_USER) -> DataFrame:
-    """Look up one user's activities with their times and stored modes."""
+def user_activities(spark: SparkSession, data_dir: str, *, user_id: str | None = None) -> DataFrame:
+    """List each user's activities with their times and stored modes, or look up one user's."""
     return labels.user_activities(Store(spark, data_dir).activities, user_id)
 
 
@@ -75,8 +74,11 @@ def update_transportation_modes(
     store, warehouse = Store(spark, data_dir), Warehouse(spark, target)
     intervals, owners = _labels_and_owners(open_delivery(spark, delivery_dir or data_dir))
     intervals = materialize(intervals)
-    warehouse.replace("label_coverage_gaps", labels.coverage_gaps(store.activities, store.users, intervals, owners))
-    return warehouse.replace(schemas.ACTIVITIES.name, labels.apply_labels(store.activities, store.users, intervals))
+    tables = {
+        ACTIVITIES.name: labels.apply_labels(store.activities, store.users, intervals),
+        "label_coverage_gaps": labels.coverage_gaps(store.activities, store.users, intervals, owners),
+    }
+    return warehouse.replace_all(tables)[ACTIVITIES.name]
 
 
 def verify_transportation_modes(
@@ -88,8 +90,8 @@ def verify_transportation_modes(
     """
     store, warehouse = Store(spark, data_dir), Warehouse(spark, target)
     intervals, owners = _labels_and_owners(open_delivery(spark, delivery_dir or data_dir))
-    warehouse.replace_all(labels.audit_tables(store.activities, store.users, materialize(intervals), owners))
-    return warehouse.read("label_audit")
+    audit = labels.audit_tables(store.activities, store.users, materialize(intervals), owners)
+    return warehouse.replace_all(audit)["label_audit"]
 
 
 def label_points_by_interval(spark: SparkSession, data_dir: str, *, delivery_dir: str | None = None) -> DataFrame:

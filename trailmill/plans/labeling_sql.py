@@ -18,7 +18,10 @@ SCAN_LABEL_FILES = f"WITH {LABELS} SELECT * FROM mode_labels"
 
 LABELED_USERS = "SELECT id FROM gps_users WHERE has_labels"
 
-USER_ACTIVITIES = "SELECT id, start_date_time, end_date_time, transportation_mode FROM activities WHERE user_id = '112'"
+USER_ACTIVITIES = """
+SELECT user_id, id AS activity_id, start_date_time, end_date_time, transportation_mode
+FROM activities WHERE user_id IS NOT NULL
+"""
 
 LABELED_USER_ACTIVITIES = """
 SELECT u.id AS user_id, t.id AS activity_id, start_date_time, end_date_time, transportation_mode

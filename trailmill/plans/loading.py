@@ -14,7 +14,7 @@ from trailmill.scaling.scratch import materialize
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, REJECTS, USERS
 from trailmill.sources.batches import AppendTable
 from trailmill.sources.delivery import open_delivery
-from trailmill.sources.warehouse import Warehouse, claim_folder
+from trailmill.sources.warehouse import NamedTables, Warehouse, target_folder
 
 
 def load_dataset(
@@ -35,19 +35,22 @@ def load_dataset(
     )
     rejects = scan.rejects().unionByName(labels.label_rejects(label_lines, labeled_ids))
 
-    # The earlier tables are dropped only now that the whole delivery has proved readable.
-    warehouse.reset(USERS, ACTIVITIES, LOADED_TRACKPOINTS, REJECTS)
+    tables = NamedTables(warehouse)
+    tables.reset(USERS, ACTIVITIES, LOADED_TRACKPOINTS)
     run_together(
-        lambda: warehouse.insert(USERS, new_users),
-        lambda: warehouse.insert(ACTIVITIES, labels.apply_labels(scan.activities(), new_users, intervals)),
-        lambda: warehouse.insert(LOADED_TRACKPOINTS, scan.trackpoints()),
-        lambda: warehouse.insert(REJECTS, rejects),
+        lambda: tables.insert(USERS, new_users),
+        lambda: tables.insert(ACTIVITIES, labels.apply_labels(scan.activities(), new_users, intervals)),
+        lambda: tables.insert(LOADED_TRACKPOINTS, scan.trackpoints()),
+        lambda: warehouse.replace(REJECTS.name, rejects),
     )
 
-    users, activities, points = (warehouse.read(table.name) for table in (USERS, ACTIVITIES, LOADED_TRACKPOINTS))
+    users, activities, points = map(tables.read, (USERS, ACTIVITIES, LOADED_TRACKPOINTS))
     audit = labels.audit_tables(activities, users, intervals, labels.label_file_owners(label_lines, labeled_ids))
-    warehouse.replace_all({"key_checks": integrity.check_keys(users, activities, points), **audit})
-    integrity.require_keys(warehouse.read("key_checks"))
+    key_checks, _ = run_together(
+        lambda: warehouse.replace("key_checks", integrity.check_keys(users, activities, points)),
+        lambda: warehouse.replace_all(audit),
+    )
+    integrity.require_keys(key_checks)
     return (
         users.withColumnRenamed("id", "user_id")
         .join(changes.with_point_counts(activities, points), "user_id", "left")
@@ -64,12 +67,9 @@ def load_activities(
     spark: SparkSession, data_dir: str, *, target: str | None = None, max_lines: int = MAX_DATA_LINES
 ) -> DataFrame:
     """Replace the activity table with one row per accepted track file; the others go to ``rejected_files``."""
-    warehouse = Warehouse(spark, target)
     files = materialize(ingest.judge_files(_parsed_lines(spark, data_dir), max_lines))
-    warehouse.replace_all(
-        {ACTIVITIES.name: ingest.build_activities(files), "rejected_files": ingest.file_rejects(files)}
-    )
-    return warehouse.read(ACTIVITIES.name)
+    tables = {ACTIVITIES.name: ingest.build_activities(files), "rejected_files": ingest.file_rejects(files)}
+    return Warehouse(spark, target).replace_all(tables)[ACTIVITIES.name]
 
 
 def load_trackpoints(
@@ -79,12 +79,9 @@ def load_trackpoints(
 
     Files that are skipped or lose their points go to ``rejected_files``.
     """
-    warehouse = Warehouse(spark, target)
     scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
-    warehouse.replace_all(
-        {LOADED_TRACKPOINTS.name: scan.trackpoints(), "rejected_files": ingest.file_rejects(scan.files)}
-    )
-    return warehouse.read(LOADED_TRACKPOINTS.name)
+    tables = {LOADED_TRACKPOINTS.name: scan.trackpoints(), "rejected_files": ingest.file_rejects(scan.files)}
+    return Warehouse(spark, target).replace_all(tables)[LOADED_TRACKPOINTS.name]
 
 
 def ingest_rejects(
@@ -108,33 +105,36 @@ def load_in_batches(
 ) -> DataFrame:
     """Load activities and points in several commits, carrying on from whatever ``target`` already holds.
 
-    A batch writes its points first and its activities last, and only the second write commits it.
-    After a crash the next run takes the same batch number again and so replaces any points left
-    over. ``stop_after`` ends a run early, for instance to fit a maintenance window. The result
-    lists the committed activities with their number of points.
+    A batch commits its points first and its activities last, so no activity is ever seen with points
+    missing. After a crash between the two, the next run keeps those points and adds their activities.
+    ``stop_after`` ends a run early, for instance to fit a maintenance window. The result lists the
+    committed activities with their number of points.
     """
-    folder = claim_folder(spark, target)
+    folder = target_folder(spark, target)
     activities, points = AppendTable(spark, folder, ACTIVITIES), AppendTable(spark, folder, LOADED_TRACKPOINTS)
-    done = len(activities.batches())
-    remaining = max(batches - done, 1)
-    after_id = changes.last_id(points.read(before=done))
+    begun, finished, after_id = points.batches(), activities.batches(), changes.last_id(points.read())
+    stranded = points.read_batches([batch for batch in begun if batch not in finished])
+
     scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
-    loaded = activities.read().select(F.col("id").alias("activity_id"))
-    pending = ingest.accepted_files(scan.files).join(loaded, "activity_id", "left_anti")
-    pending = materialize(ingest.with_point_ids(pending, after_id))
+    pending = materialize(ingest.with_point_ids(ingest.pending_files(scan.files, activities.read(), stranded), after_id))
     file_count, point_count = pending.agg(F.count("*"), sum_or_zero("point_count")).first()
-    share = floor_div(F.col("id_base") - after_id, point_count // remaining + 1)
-    for step in range(remaining if file_count else 0)[:stop_after]:
-        files = pending.filter(share == step)
-        points.write(done, ingest.build_trackpoints(scan.lines, files))
-        activities.write(done, ingest.build_activities(files))
-        done += 1
-    return changes.with_point_counts(activities.read(), points.read(before=done)).drop("transportation_mode")
+    remaining = max(batches - len(finished), 1)
+    due = range(len(begun), len(begun) + remaining)[: stop_after if file_count else 0]
+    batch_of_file = due.start + floor_div(F.col("id_base") - after_id, point_count // remaining + 1)
+    files = pending.withColumn("batch", batch_of_file).filter(F.col("batch") < due.stop)
+
+    new_points = ingest.build_trackpoints(scan.lines, files, "batch")
+    if len(due) > 1:
+        new_points = materialize(new_points)
+    for batch in due:
+        points.write(batch, new_points.filter(F.col("batch") == batch))
+        activities.write(batch, ingest.build_activities(files.filter(F.col("batch") == batch)))
+    return changes.with_point_counts(activities.read(), points.read()).drop("transportation_mode")
 
 
 def resume_load(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Stop a batched load halfway, restart it, and return what the finished tables hold."""
-    folder = claim_folder(spark, target)
+    folder = target_folder(spark, target)
     load_in_batches(spark, data_dir, target=folder, batches=2, stop_after=1)
     return load_in_batches(spark, data_dir, target=folder, batches=2)
 

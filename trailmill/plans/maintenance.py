@@ -1,4 +1,4 @@
-"""Jobs that copy, extend, prune and check a filled store. They write to ``target`` and leave their input alone."""
+"""Jobs that copy, extend, prune and check a filled store. To change a store in place, name it as ``target`` too."""
 
 from functools import partial
 
@@ -12,7 +12,7 @@ from trailmill.scaling.scratch import materialize
 from trailmill.schemas import ACTIVITIES, REJECTS, TRACKPOINTS, USERS
 from trailmill.sources.delivery import open_delivery
 from trailmill.sources.store import Store, literal_table
-from trailmill.sources.warehouse import Warehouse
+from trailmill.sources.warehouse import NamedTables, Warehouse
 
 # Parents first.
 STORED = (USERS, ACTIVITIES, TRACKPOINTS)
@@ -43,9 +43,8 @@ def write_tables(spark: SparkSession, data_dir: str, *, target: str | None = Non
         ACTIVITIES.name: (activities, ["user_id", "start_date_time", "id"]),
         TRACKPOINTS.name: (points, ["activity_id", "id"]),
     }
-    warehouse = Warehouse(spark, target)
-    warehouse.replace_all({name: rows.orderBy(*order) for name, (rows, order) in layouts.items()})
-    counts = [(name, warehouse.read(name).count()) for name in layouts]
+    clustered = {name: rows.orderBy(*order) for name, (rows, order) in layouts.items()}
+    counts = [(name, rows.count()) for name, rows in Warehouse(spark, target).replace_all(clustered).items()]
     return literal_table(spark, counts, "table_name string, row_count bigint")
 
 
@@ -54,23 +53,24 @@ def table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     After each stage the result records whether the catalog lists each table and how many rows it has.
     """
-    store, warehouse = Store(spark, data_dir), Warehouse(spark)
+    store, copies = Store(spark, data_dir), NamedTables(Warehouse(spark))
     observed = []
 
     def observe(stage: str) -> None:
-        listed = warehouse.table_names()
-        counts = dict(zip(listed, run_together(*(warehouse.read(name).count for name in listed))))
-        observed.extend((stage, table.name, table.name in listed, counts.get(table.name)) for table in STORED)
+        names = copies.names()
+        listed = [table for table in STORED if table.name in names]
+        counts = dict(zip(listed, run_together(*(copies.read(table).count for table in listed))))
+        observed.extend((stage, table.name, table in listed, counts.get(table)) for table in STORED)
 
-    warehouse.reset(*STORED)
+    copies.reset(*STORED)
     observe("created")
-    run_together(*(partial(warehouse.insert, table, store.read(table)) for table in STORED))
+    run_together(*(partial(copies.insert, table, store.read(table)) for table in STORED))
     observe("filled")
     for table in STORED:
-        warehouse.create(table)
+        copies.create(table)
     observe("created_again")
     for table in reversed(STORED):
-        warehouse.drop(table, if_exists=False)
+        copies.drop(table, if_exists=False)
     observe("dropped")
     return literal_table(spark, observed, "stage string, table_name string, is_listed boolean, row_count bigint")
 
@@ -79,8 +79,8 @@ def append_with_ids(spark: SparkSession, data_dir: str, *, target: str | None =
     """Append the uploaded points to a copy of the point table, continuing its ids, and return the new rows."""
     store, warehouse = Store(spark, data_dir), Warehouse(spark, target)
     after_id = changes.last_id(warehouse.replace(TRACKPOINTS.name, store.points))
-    warehouse.insert(TRACKPOINTS, changes.feed_as_trackpoints(store.feed, after_id))
-    return warehouse.read(TRACKPOINTS.name).filter(F.col("id") > after_id)
+    points = warehouse.append(TRACKPOINTS.name, changes.feed_as_trackpoints(store.feed, after_id))
+    return points.filter(F.col("id") > after_id)
 
 
 def merge_delivery(
@@ -100,9 +100,9 @@ def merge_delivery(
     scan = ingest.scan_tracks(open_delivery(spark, delivery_dir or data_dir).track_lines, max_lines)
     merged, new_points = run_together(
         lambda: materialize(changes.merge_activities(store.activities, scan.activities())),
-        lambda: scan.trackpoints(changes.last_id(store.points)),
+        lambda: scan.trackpoints(after_id=changes.last_id(store.points)),
     )
-    warehouse.replace_all(
+    written = warehouse.replace_all(
         {
             ACTIVITIES.name: merged.drop("action"),
             TRACKPOINTS.name: changes.merge_points(store.points, scan.activities(), new_points),
@@ -111,9 +111,9 @@ def merge_delivery(
         }
     )
     return (
-        changes.with_point_counts(warehouse.read(ACTIVITIES.name), warehouse.read(TRACKPOINTS.name))
+        changes.with_point_counts(written[ACTIVITIES.name], written[TRACKPOINTS.name])
         .withColumnRenamed("activity_id", "id")
-        .join(warehouse.read("merge_actions"), "id", "left")
+        .join(written["merge_actions"], "id", "left")
         .fillna({"action": "kept"})
     )
 
@@ -133,7 +133,7 @@ def purge_departed_users(
     # Children go first, so that stopping between two writes leaves no new orphans.
     for table, rows in reversed(list(zip(STORED, kept))):
         warehouse.replace(table.name, rows)
-    after = StoredTables(*(warehouse.read(table.name) for table in STORED))
+    after = _stored_tables(spark, warehouse.folder)
     _, *sizes_after = run_together(
         lambda: integrity.require_keys(integrity.check_foreign_keys(*after), orphans), *(rows.count for rows in after)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailmill.functions.tracks import GAP_SECONDS
 from trailmill.operators import cleaning, quality, simplify
-from trailmill.scaling.scratch import cached
+from trailmill.scaling.scratch import materialize
 from trailmill.schemas import TRACKPOINTS
 from trailmill.sources.store import Store
 from trailmill.sources.warehouse import Warehouse
@@ -45,10 +45,10 @@ def remove_position_spikes(
 
     The result gives every point's verdict as read back from the two tables.
     """
-    warehouse, is_kept = Warehouse(spark, target), F.col("verdict") == "kept"
-    with cached(cleaning.with_position_verdict(Store(spark, data_dir).points, jump_km)) as judged:
-        clean = warehouse.replace(TRACKPOINTS.name, judged.filter(is_kept).drop("verdict"))
-        quarantined = warehouse.replace("quarantined_points", judged.filter(~is_kept))
+    judged = materialize(cleaning.with_position_verdict(Store(spark, data_dir).points, jump_km))
+    is_kept = F.col("verdict") == "kept"
+    tables = {TRACKPOINTS.name: judged.filter(is_kept).drop("verdict"), "quarantined_points": judged.filter(~is_kept)}
+    clean, quarantined = Warehouse(spark, target).replace_all(tables).values()
     both = clean.withColumn("verdict", F.lit("kept")).unionByName(quarantined)
     return both.select(F.col("id").alias("point_id"), "activity_id", "verdict")
 

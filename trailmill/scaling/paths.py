@@ -19,7 +19,8 @@ def shortest_costs(edges: DataFrame, source: Column, region: Callable[[str], Col
     Relaxing one edge per Spark job would take as many jobs as the longest path has edges. Here
     each pass settles whole shards from the costs known at their borders, so the number of passes
     is the number of times that a path changes shard. ``region`` maps a node column to a value that
-    nearby nodes share, which keeps that number small.
+    nearby nodes share, which keeps that number small. Edges between shards are followed by a join,
+    so the size of a region bounds what a task holds even if all traffic starts there.
     """
     spark = edges.sparkSession
     edges = materialize(edges)
@@ -29,29 +30,33 @@ def shortest_costs(edges: DataFrame, source: Column, region: Callable[[str], Col
         return F.pmod(F.xxhash64(region(node)), F.lit(shards))
 
     edges = edges.withColumn("shard", shard_of("tail"))
+    inner, crossing = (edges.filter((F.col("shard") == shard_of("head")) == stays) for stays in (True, False))
     known = spark.range(0, 1, numPartitions=1).select(
-        source.alias("node"), F.lit(0).cast("bigint").alias("cost"), F.lit(True).alias("is_pending")
+        source.alias("node"), F.lit(0).cast("bigint").alias("total"), F.lit(True).alias("is_pending")
     )
     while True:
-        frontier = known.filter("is_pending").select(shard_of("node").alias("at_shard"), "node", "cost")
-        active = edges.join(frontier.select(F.col("at_shard").alias("shard")).distinct(), "shard", "left_semi")
-        reached = (
-            frontier.groupBy("at_shard")
-            .cogroup(active.groupBy("shard"))
-            .applyInPandas(_settle, "shard bigint, node bigint, cost bigint")
-            .select("node", "cost", (shard_of("node") != F.col("shard")).alias("is_pending"))
+        frontier = known.filter("is_pending").select(shard_of("node").alias("at_shard"), "node", "total")
+        active = inner.join(frontier.select(F.col("at_shard").alias("shard")).distinct(), "shard", "left_semi")
+        in_shards = frontier.groupBy("at_shard").cogroup(active.groupBy("shard"))
+        settled = materialize(in_shards.applyInPandas(_settle, "node bigint, total bigint"))
+        beyond = settled.join(crossing, F.col("node") == F.col("tail"))
+        offers = (
+            known.drop("is_pending")
+            .union(settled)
+            .withColumn("is_pending", F.lit(False))
+            .union(beyond.select("head", F.col("total") + F.col("cost"), F.lit(True)))
         )
-        best = known.withColumn("is_pending", F.lit(False)).unionByName(reached).groupBy("node")
-        known = materialize(best.agg(F.min(F.struct("cost", "is_pending")).alias("best")).select("node", "best.*"))
+        best = offers.groupBy("node").agg(F.min(F.struct("total", "is_pending")).alias("best"))
+        known = materialize(best.select("node", "best.*"))
         if known.filter("is_pending").isEmpty():
-            return known.drop("is_pending")
+            return known.select("node", F.col("total").alias("cost"))
 
 
-def _settle(key: tuple, frontier: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+def _settle(frontier: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
     """Dijkstra's algorithm over one shard's edges, from all its frontier nodes at once."""
     leaving = edges.groupby("tail").indices
     heads, costs = edges["head"].tolist(), edges["cost"].tolist()
-    queue = sorted(zip(frontier["cost"].tolist(), frontier["node"].tolist()))
+    queue = sorted(zip(frontier["total"].tolist(), frontier["node"].tolist()))
     settled = {}
     while queue:
         cost, node = heapq.heappop(queue)
@@ -60,4 +65,4 @@ def _settle(key: tuple, frontier: pd.DataFrame, edges: pd.DataFrame) -> pd.DataF
             for edge in leaving.get(node, ()):
                 heapq.heappush(queue, (cost + costs[edge], heads[edge]))
     nodes, totals = np.fromiter(settled, np.int64), np.fromiter(settled.values(), np.int64)
-    return pd.DataFrame({"shard": key[0], "node": nodes, "cost": totals})
+    return pd.DataFrame({"node": nodes, "total": totals})

@@ -1,10 +1,10 @@
 """Parquet tables that grow in numbered batches, for jobs that must survive being stopped.
 
 Each batch has a folder of its own and counts only once Spark has marked that folder complete.
-Writing a batch again replaces it, so a replay after a crash never stores a row twice.
+A complete batch is never written again, so a replay after a crash stores no row twice.
 """
 
-import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,25 +24,31 @@ class AppendTable:
         self.path = table_path(folder, table.name)
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        rows.select(*self.table.columns).write.parquet(folders.child(self.path, f"batch={batch}"), mode="overwrite")
+        writer = rows.select(*self.table.columns).write
+        if batch in self._locations():
+            # A stream's state advances only if the replayed batch is computed.
+            writer.save(format="noop", mode="append")
+        else:
+            writer.parquet(folders.child(self.path, f"batch={batch}", f"attempt={uuid.uuid4().hex}"))
 
     def batches(self, before: int | None = None) -> list[int]:
         """Numbers of the complete batches, ascending."""
-        markers = folders.matches(self.spark, folders.child(folders.glob_escape(self.path), "batch=*", "_SUCCESS"))
-        numbers = (int(re.search(r"batch=(-?\d+)/_SUCCESS$", marker).group(1)) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        return sorted(number for number in self._locations() if before is None or number < before)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or the table as it was before a given batch."""
-        return self.read_batches(self.batches(before)).drop("batch")
+    def read(self) -> DataFrame:
+        return self.read_batches(self.batches()).drop("batch")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, with their ``batch`` number."""
         ddl = f"{self.table.ddl}, batch bigint"
         if not batches:
             return literal_table(self.spark, [], ddl)
-        paths = [folders.child(folders.glob_escape(self.path), f"batch={batch}") for batch in batches]
-        return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*paths)
+        locations = self._locations()
+        reader = self.spark.read.schema(f"{ddl}, attempt string").option("basePath", self.path)
+        return reader.parquet(*(folders.glob_escape(locations[batch]) for batch in batches)).drop("attempt")
+
+    def _locations(self) -> dict[int, str]:
+        return folders.complete_writes(self.spark, self.path, "batch=*/attempt=*", r"/batch=(-?\d+)/attempt=\w+$")
 
 
 class UpsertTable:

@@ -19,14 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def complete_writes(spark: SparkSession, folder: str, pattern: str, number_regex: str) -> dict[int, str]:
+    """The subfolders that match a pattern and that Spark has finished writing, by the number in their path."""
+    file_system, markers = _locate(spark, child(glob_escape(folder), pattern, "_SUCCESS"))
+    paths = (status.getPath().getParent().toString() for status in file_system.globStatus(markers) or [])
+    return {int(found.group(1)): path for path in paths if (found := re.search(number_regex, path))}
 
 
 def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
@@ -40,11 +43,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

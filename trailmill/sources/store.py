@@ -1,5 +1,10 @@
-"""Read access to a folder of Parquet tables, each at ``<folder>/<name>.parquet``."""
+"""Read access to a folder of Parquet tables.
 
+A table is the latest complete version that a job wrote under ``<folder>/<name>/``. Without one it
+is ``<folder>/<name>.parquet``, a file or a folder of files from anywhere else.
+"""
+
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +21,22 @@ def table_path(folder: str, name: str) -> str:
     return folders.child(folder, f"{name}.parquet")
 
 
+def latest_version(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The location of a table's newest complete version, if it has any."""
+    versions = _versions(spark, folder, name)
+    return versions[max(versions)] if versions else None
+
+
+def next_version(spark: SparkSession, folder: str, name: str) -> str:
+    """An unused location for the version that follows. Its random ending avoids what a failed job left."""
+    number = max(_versions(spark, folder, name), default=0) + 1
+    return folders.child(folder, name, f"v{number}-{uuid.uuid4().hex[:12]}")
+
+
+def _versions(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
+    return folders.complete_writes(spark, folders.child(folder, name), "v*", r"/v(\d+)-\w+$")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few known rows as a DataFrame. Going through Arrow spares it a Python worker."""
     schema = StructType.fromDDL(ddl)
@@ -31,7 +52,8 @@ class Store:
     folder: str
 
     def read(self, table: schemas.Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(folders.glob_escape(table_path(self.folder, table.name)))
+        location = latest_version(self.spark, self.folder, table.name) or table_path(self.folder, table.name)
+        return self.spark.read.schema(table.ddl).parquet(folders.glob_escape(location)).select(*table.columns)
 
     @property
     def users(self) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Named Parquet tables that jobs write.
+"""Parquet tables that jobs write, laid out so that the target of one job is the ``data_dir`` of the next.
 
-A warehouse is a folder and a database of Spark's catalog. Its tables are laid out as a ``Store``
-expects, so the target of a load is the ``data_dir`` of the next job.
+A table is replaced by writing a new version beside the old one. Readers switch when it is complete,
+so a job may replace the table that it reads, and a failed job leaves the earlier version in force.
+No file is ever removed: superseded versions are left to the owner's retention rule.
 """
 
 import hashlib
@@ -14,48 +15,64 @@ from trailmill.scaling.concurrent import run_together
 from trailmill.scaling.scratch import scratch_folder
 from trailmill.schemas import Table
 from trailmill.sources import folders
-from trailmill.sources.store import table_path
+from trailmill.sources.store import latest_version, next_version
 
-MARKER = "_trailmill"
 
-
-def claim_folder(spark: SparkSession, folder: str | None) -> str:
-    """The folder that a job may write tables to: the given one, or a fresh scratch folder.
-
-    Jobs replace their own tables, so a folder that holds anybody else's files is refused.
-    """
-    folder = str(folder) if folder else scratch_folder(spark, "tables")
-    marker = folders.child(folder, MARKER)
-    if not folders.exists(spark, marker):
-        if folders.any_match(spark, folders.child(folders.glob_escape(folder), "*")):
-            raise FileExistsError(f"{folder} is not empty and was not written by this library")
-        folders.touch(spark, marker)
-    return folder
+def target_folder(spark: SparkSession, target: str | None) -> str:
+    """The folder that a job writes to: the given one, or else a fresh scratch folder."""
+    return str(target) if target else scratch_folder(spark, "tables")
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    """The tables in a target folder."""
+
+    def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
-        self.folder = claim_folder(spark, folder)
+        self.folder = target_folder(spark, target)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the given rows the whole content of a table, and read it back."""
+        location = next_version(self.spark, self.folder, name)
+        rows.write.parquet(location)
+        return self._read(location, rows)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side."""
+        return dict(zip(tables, run_together(*(partial(self.replace, name, rows) for name, rows in tables.items()))))
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table that was written earlier, and read it back."""
+        location = latest_version(self.spark, self.folder, name)
+        if location is None:
+            raise FileNotFoundError(f"{self.folder} has no table {name} to append to")
+        rows.write.parquet(location, mode="append")
+        return self._read(location, rows)
+
+    def _read(self, location: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(folders.glob_escape(location))
+
+
+class NamedTables:
+    """Tables of a warehouse that have a fixed schema and a name in Spark's catalog, where SQL can reach them."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.spark, self.folder = warehouse.spark, folders.qualified(warehouse.spark, warehouse.folder)
         self.database = f"trailmill_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
         # Dropping a database deletes its location, so that is kept apart from the tables.
         location = folders.child(self.folder, "_database")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location", {"location": location})
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, location])
 
     def create(self, table: Table) -> None:
-        """Create a table unless it exists. Rows that an earlier session wrote stay in it."""
-        location = table_path(self.folder, table.name)
-        folders.make_folder(self.spark, location)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._qualified(table.name)} ({table.ddl}) USING parquet LOCATION :location",
-            {"location": location},
-        )
+        """Create a table empty, unless the catalog has it. As a version it counts from its first insert."""
+        if table.name not in self.names():
+            location = next_version(self.spark, self.folder, table.name)
+            folders.make_folder(self.spark, location)
+            statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({table.ddl}) USING parquet LOCATION ?"
+            self.spark.sql(statement, [self._qualified(table), location])
 
     def drop(self, table: Table, if_exists: bool = True) -> None:
-        """Drop a table with its rows. Spark keeps the files of a table with a location, so it is emptied first."""
-        if folders.exists(self.spark, table_path(self.folder, table.name)) and (if_exists or self.lists(table)):
-            self.replace(table.name, self.spark.createDataFrame([], table.ddl).limit(0))
-        self.spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{self._qualified(table.name)}")
+        """Take a table out of the catalog. It has a location of its own, so its files stay."""
+        self.spark.sql(f"DROP TABLE {'IF EXISTS' if if_exists else ''} IDENTIFIER(?)", [self._qualified(table)])
 
     def reset(self, *tables: Table) -> None:
         """Drop tables and create them empty. Name parents first; children are dropped first."""
@@ -65,27 +82,15 @@ class Warehouse:
             self.create(table)
 
     def insert(self, table: Table, rows: DataFrame) -> None:
-        """Append rows to an existing table, matching columns by name."""
-        rows.select(*table.columns).write.insertInto(self._qualified(table.name))
+        """Append rows, matching columns by name."""
+        rows.select(*table.columns).write.insertInto(self._qualified(table))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the given rows the whole content of a table, and read it back."""
-        rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", path=table_path(self.folder, name))
-        return self.read(name)
+    def read(self, table: Table) -> DataFrame:
+        return self.spark.table(self._qualified(table))
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several tables side by side."""
-        run_together(*(partial(self.replace, name, rows) for name, rows in tables.items()))
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.table(self._qualified(name))
-
-    def table_names(self) -> list[str]:
-        listing = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
+    def names(self) -> list[str]:
+        listing = self.spark.sql("SHOW TABLES IN IDENTIFIER(?)", [self.database]).collect()
         return sorted(row.tableName for row in listing if not row.isTemporary)
 
-    def lists(self, table: Table) -> bool:
-        return table.name in self.table_names()
-
-    def _qualified(self, name: str) -> str:
-        return f"{self.database}.`{name}`"
+    def _qualified(self, table: Table) -> str:
+        return f"{self.database}.{table.name}"

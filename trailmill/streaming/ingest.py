@@ -35,10 +35,10 @@ def stream_file_ingest(
     def load(batch: int, arrived: DataFrame) -> None:
         scan = ingest.scan_tracks(track_lines_of(materialize(arrived)), max_lines, allow_shared_ids=True)
         run_together(
-            lambda: points.write(batch, scan.trackpoints(_last_point_id(points, batch), FILED_TRACKPOINTS)),
+            lambda: points.write(batch, scan.trackpoints(*ingest.FILE, after_id=_last_point_id(points, batch))),
             lambda: rejects.write(batch, scan.rejects()),
         )
-        activities.write(batch, scan.activities(FILED_ACTIVITIES))
+        activities.write(batch, scan.activities("file_name"))
 
     with session_defaults(spark, small_file_settings(spark)):
         run.drain(FolderDelivery(spark, str(data_dir)).track_file_stream(**run.source_options), load)

@@ -8,7 +8,7 @@ from trailmill.schemas import POINT_FEED, Table
 from trailmill.session import session_defaults
 from trailmill.sources import folders
 from trailmill.sources.batches import AppendTable, UpsertTable
-from trailmill.sources.warehouse import claim_folder
+from trailmill.sources.warehouse import target_folder
 
 FILES_PER_BATCH = 100_000
 
@@ -35,7 +35,7 @@ class StreamRun:
     ):
         self.spark = spark
         self.name = name
-        self.folder = claim_folder(spark, target)
+        self.folder = target_folder(spark, target)
         self.trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
         # Without a maximum age, Spark passes over files that are a week older than the newest one.
         self.source_options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
