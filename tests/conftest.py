@@ -19,8 +19,6 @@ def spark(tmp_path_factory):
             # A zone with clock changes, since no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Small batches, so that recordings reach Python in several parts.
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -61,6 +59,6 @@ def tight_limits(spark):
         settings.MAX_STATE_POINTS: 8,
         settings.MAX_WHOLE_FILE_BYTES: 400,
     }
-    values = {limit.key: value for limit, value in limits.items()}
-    with session_settings(spark, {**values, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    of_spark = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 97}
+    with session_settings(spark, {limit.key: value for limit, value in limits.items()} | of_spark):
         yield

@@ -16,6 +16,9 @@ SORTED = {
     "most_used_mode",
 }
 PLANNED_BY_SIZE = [
+    "trip_legs",
+    "label_quality_audit",
+    "check_keys",
     "total_distance",
     "consecutive_points",
     "activity_summaries",

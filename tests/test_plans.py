@@ -20,6 +20,7 @@ BUILT_IN_ONLY = [
     "place_visits",
     "user_encounters",
 ]
+ONE_PASS = ["top_altitude_gain", "activity_summaries", "split_at_gaps", "resample_trajectories", "smooth_altitude_gain"]
 
 
 @pytest.fixture
@@ -44,9 +45,7 @@ def test_no_python_and_no_nested_loops(plan_of, name):
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan_of(name))
 
 
-@pytest.mark.parametrize(
-    "name", ["top_altitude_gain", "activity_summaries", "split_at_gaps", "resample_trajectories", "smooth_altitude_gain"]
-)
+@pytest.mark.parametrize("name", ONE_PASS)
 def test_points_are_read_once_and_shuffled_once(plan_of, name):
     plan = plan_of(name)
     assert len(scans(plan, "trackpoints")) == 1

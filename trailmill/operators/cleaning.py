@@ -1,4 +1,4 @@
-"""Repairs to recordings: cutting at gaps, removing spikes, resampling and smoothing."""
+"""Repairs to recordings: cutting at gaps, removing spikes, resampling, and filling and smoothing altitudes."""
 
 import math
 
@@ -7,34 +7,23 @@ from pyspark.sql import functions as F
 
 from trailmill.functions import geo
 from trailmill.functions.clock import epoch_seconds, from_epoch_seconds
-from trailmill.functions.columns import first_known, floor_div, last_known, sum_or_zero
-from trailmill.functions.tracks import GAP_SECONDS, METERS_PER_FOOT, known_altitude, step_km, step_seconds
-from trailmill.operators.steps import located, recorded, recording_order, timed
+from trailmill.functions.columns import floor_div
+from trailmill.functions.grid import position_key
+from trailmill.functions.tracks import GAP_SECONDS, METERS_PER_FOOT, known_altitude, step_seconds
+from trailmill.operators.steps import POINT_VALUES, located, recorded, recording_order, segments, timed
 from trailmill.scaling.sequences import Sequences
 
 SPIKE_JUMP_KM = 0.5
 TICK_SECONDS = 60
 SMOOTHING_ALPHA = 0.25
+# Cell sizes of the terrain map, in decimals of a degree, finest first.
+TERRAIN_DIGITS = (3, 2, 1)
 
 
 def split_at_gaps(points: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Cut every recording wherever time jumps forward by a gap, and describe each segment."""
     order = recording_order(points)
-    cuts = order.with_previous(recorded(points), ["lat", "lon", "date_time"]).withColumn(
-        "is_cut", F.coalesce(step_seconds() >= gap_seconds, F.lit(False))
-    )
-    return (
-        order.with_running_sum(cuts, "cuts_so_far", F.col("is_cut").cast("int"))
-        .groupBy("activity_id", (F.col("cuts_so_far") + 1).cast("int").alias("segment_no"))
-        .agg(
-            F.min("id").alias("first_point_id"),
-            F.max("id").alias("last_point_id"),
-            F.count("*").alias("point_count"),
-            first_known("date_time", "id").alias("start_time"),
-            last_known("date_time", "id").alias("end_time"),
-            sum_or_zero(F.when(~F.col("is_cut"), step_km())).alias("distance_km"),
-        )
-    )
+    return segments(order, order.with_previous(recorded(points), POINT_VALUES), step_seconds() >= gap_seconds)
 
 
 def with_position_verdict(points: DataFrame, jump_km: float = SPIKE_JUMP_KM) -> DataFrame:
@@ -108,6 +97,27 @@ def resample(points: DataFrame, tick_seconds: int = TICK_SECONDS, gap_seconds: i
     )
 
 
+def estimate_altitudes(points: DataFrame) -> DataFrame:
+    """Each valid point without an altitude, with the median of those recorded in the finest cell that has any.
+
+    ``digits`` names that cell size; it and the estimate are null where nobody has recorded an altitude.
+    """
+    cells = (F.struct(F.lit(digits).alias("digits"), position_key(digits).alias("cell")) for digits in TERRAIN_DIGITS)
+    placed = points.filter(geo.valid_position()).select(
+        F.col("id").alias("point_id"), "activity_id", known_altitude().alias("feet"), F.inline(F.array(*cells))
+    )
+    # An exact median keeps one counter for each different altitude, however many points a cell has.
+    readings = placed.dropna(subset="feet").groupBy("digits", "cell", "feet").count()
+    terrain = readings.groupBy("digits", "cell").agg(F.percentile("feet", 0.5, F.col("count")).alias("median"))
+    fineness = F.when(F.col("median").isNotNull(), F.col("digits"))
+    return (
+        placed.filter(F.col("feet").isNull())
+        .join(terrain, ["digits", "cell"], "left")
+        .groupBy("point_id", "activity_id")
+        .agg(F.max_by("median", fineness).alias("estimated_feet"), F.max(fineness).alias("digits"))
+    )
+
+
 def smoothed_gain(points: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
     """Per recording, the metres climbed by the raw altitudes and by their exponential moving average.
 

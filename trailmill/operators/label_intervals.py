@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions.clock import epoch_seconds
+from trailmill.functions.tracks import folded_mode
 from trailmill.operators.labels import first_labels
-from trailmill.operators.steps import owners
+from trailmill.operators.steps import POINT_VALUES, owners, recorded, recording_order, segments
 from trailmill.scaling.intervals import NARROWEST_BITS, join_by_bucket, join_starting_inside, winning_stretches
 from trailmill.scaling.scratch import materialize
+from trailmill.scaling.sequences import Sequences
 
 
 def with_covering_label(points: DataFrame, activities: DataFrame, labels: DataFrame) -> DataFrame:
@@ -40,6 +42,15 @@ def with_covering_label(points: DataFrame, activities: DataFrame, labels: DataFr
     )
 
 
+def trip_legs(points: DataFrame, activities: DataFrame, labels: DataFrame) -> DataFrame:
+    """Cut each recording wherever the mode of its points' labels changes. An unlabelled stretch is a leg too."""
+    order = recording_order(points)
+    labelled = with_covering_label(recorded(points), activities, labels).withColumn("mode", folded_mode("label_mode"))
+    changes_mode = F.col("prev_id").isNotNull() & ~F.col("mode").eqNullSafe(F.col("prev_mode"))
+    legs = segments(order, order.with_previous(labelled, ["id", "mode", *POINT_VALUES]), changes_mode, "mode")
+    return legs.withColumnRenamed("segment_no", "leg_no")
+
+
 def best_overlap_labels(activities: DataFrame, labels: DataFrame) -> DataFrame:
     """For each activity that any of its user's labels overlaps, the longest overlap; ties go to the first line.
 
@@ -67,6 +78,53 @@ def best_overlap_labels(activities: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.groupBy("activity_id").agg(F.min(offer).alias("best")).select("activity_id", "best.*").drop("rank")
 
 
+def label_statuses(activities: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every label with the first ``status`` that applies, which says why exact matching does not use it.
+
+    ``reversed`` ends before it starts. ``repeated`` and ``conflicting`` have the times of an earlier
+    line, with the same or another mode. ``matched`` is in use. ``inexact`` touches an activity of
+    its user without matching one, and ``no_recording`` touches none.
+    """
+    labels, span = materialize(labels), ["user_id", "start_time", "end_time"]
+    trips = activities.select("user_id", "start_date_time", "end_date_time").toDF(*span)
+    trips = trips.dropna().filter(F.col("start_time") <= F.col("end_time"))
+    tallies = materialize(_trip_tallies(trips, labels))
+    status = (
+        F.when(F.col("end_time") < F.col("start_time"), "reversed")
+        .when((F.col("line_no") > F.col("first_line_no")) & (F.col("mode") == F.col("first_mode")), "repeated")
+        .when(F.col("line_no") > F.col("first_line_no"), "conflicting")
+        .when(F.col("is_trip"), "matched")
+        .when(F.col("begun") > F.col("over"), "inexact")
+        .otherwise("no_recording")
+    )
+    return (
+        labels.join(first_labels(labels).toDF(*span, "first_line_no", "first_mode"), span)
+        .join(trips.distinct().withColumn("is_trip", F.lit(True)), span, "left")
+        .join(tallies.select("user_id", F.col("time").alias("end_time"), "begun"), ["user_id", "end_time"])
+        .join(tallies.select("user_id", F.col("time").alias("start_time"), "over"), ["user_id", "start_time"])
+        .select(*labels.columns, status.alias("status"))
+    )
+
+
+def _trip_tallies(trips: DataFrame, labels: DataFrame) -> DataFrame:
+    """At each ``time`` that a label names, how many of the user's trips have ``begun`` and how many are ``over``.
+
+    Those begun by a label's end less those over at its start touch it, so no pairs are needed.
+    """
+
+    def bounds(spans: DataFrame, weight: int) -> DataFrame:
+        return spans.select("user_id", "start_time", F.lit(weight), F.lit(0)).union(
+            spans.select("user_id", "end_time", F.lit(0), F.lit(weight))
+        )
+
+    events = bounds(trips, 1).union(bounds(labels, 0)).toDF("user_id", "time", "begins", "ends")
+    moments = events.groupBy("user_id", "time").agg(F.sum("begins").alias("begins"), F.sum("ends").alias("ends"))
+    moments = moments.withColumn("second", epoch_seconds("time"))
+    order = Sequences.measure(events.withColumn("second", epoch_seconds("time")), ["user_id"], "second")
+    totals = order.with_running_sum(order.with_running_sum(moments, "begun", F.col("begins")), "ended", F.col("ends"))
+    return totals.select("user_id", "time", "begun", (F.col("ended") - F.col("ends")).alias("over"))
+
+
 def _spans(labels: DataFrame) -> DataFrame:
     return labels.select(
         "user_id",

@@ -1,24 +1,25 @@
 """Graphs made of movement: users linked to the cells they visit, and cells linked by travel."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.functions.clock import epoch_seconds
+from trailmill.functions.columns import sum_or_zero
 from trailmill.functions.grid import cell_key, cell_of_key, position_key
 from trailmill.operators.cells import DISTRICT_DIGITS, cell_entries
 from trailmill.operators.steps import located, owners, recording_order, timed
-from trailmill.scaling.crowds import spread
 from trailmill.scaling.paths import shortest_costs
 from trailmill.scaling.scratch import cached, materialize
-from trailmill.settings import MAX_BROADCAST_ROWS
+from trailmill.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 
 RANK_ITERATIONS = 20
 SOURCE_CELL_LAT, SOURCE_CELL_LON = 3991, 11640
 # Scores are rescaled and checkpointed this often. An iteration multiplies their sum by at most
 # the number of links, so they stay far from overflowing in between.
-_ITERATIONS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_CHECKPOINT = 3
 # Cells are kept together in square regions of 2**5 cells a side, with at most a million edges inside.
 _REGION_BITS = 5
 
@@ -35,12 +36,14 @@ def mutual_ranks(
     visits = located(points).select("activity_id", position_key(digits).alias("cell")).distinct()
     links = materialize(visits.join(owners(activities), "activity_id").select("user_id", "cell").distinct())
     cells = materialize(links.groupBy("cell").agg(F.count("*").cast("double").alias("score")))
-    if cells.count() <= MAX_BROADCAST_ROWS.of(links.sparkSession):
-        # The links can stay where they are, by user. No user has more of them than there are cells.
-        with cached(spread(links, "user_id").sortWithinPartitions("user_id")) as resident:
-            users, cells = _iterate(resident, cells, iterations, F.broadcast)
+    cell_count, link_count = cells.agg(F.count("*"), sum_or_zero("score")).first()
+    if cell_count <= MAX_BROADCAST_ROWS.of(links.sparkSession):
+        partitions = int(link_count // MAX_GROUP_ROWS.of(links.sparkSession)) + 1
+        with cached(links.repartition(partitions, "user_id").sortWithinPartitions("user_id")) as resident:
+            cells = _iterate(partial(_next_by_broadcast, resident), cells, iterations - 1)
     else:
-        users, cells = _iterate(links, cells, iterations, lambda scores: scores)
+        cells = _iterate(partial(_next_by_joins, links), cells, iterations - 1)
+    users = _scaled(_passed_on(links, cells, "cell", "user_id"))
     return (
         users.withColumn("kind", F.lit("user"))
         .unionByName(cells.select(F.lit("cell").alias("kind"), *cell_of_key("cell"), "score"), allowMissingColumns=True)
@@ -48,23 +51,30 @@ def mutual_ranks(
     )
 
 
-def _iterate(
-    links: DataFrame, cells: DataFrame, iterations: int, send: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The final scores of users and cells, from the cells' scores in the first iteration."""
+def _iterate(next_scores: Callable[[DataFrame], DataFrame], cells: DataFrame, times: int) -> DataFrame:
+    for done in range(times):
+        cells = next_scores(_scaled(cells) if done and done % _ITERATIONS_PER_CHECKPOINT == 0 else cells)
+    return _scaled(cells)
 
-    def user_scores(cell_scores: DataFrame) -> DataFrame:
-        return links.join(send(cell_scores), "cell").groupBy("user_id").agg(F.sum("score").alias("score"))
 
-    def scaled(scores: DataFrame) -> DataFrame:
-        scores = materialize(scores)
-        return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+def _next_by_broadcast(links_by_user: DataFrame, cells: DataFrame) -> DataFrame:
+    """With few cells the links never move. No user has more links than there are cells, which bounds the window."""
+    user_score = F.sum("score").over(Window.partitionBy("user_id"))
+    scored = links_by_user.join(F.broadcast(cells), "cell").withColumn("score", user_score)
+    return scored.groupBy("cell").agg(F.sum("score").alias("score"))
 
-    for done in range(1, iterations):
-        users = user_scores(scaled(cells) if done % _ITERATIONS_PER_CHECKPOINT == 0 else cells)
-        cells = links.join(users.hint("merge"), "user_id").groupBy("cell").agg(F.sum("score").alias("score"))
-    cells = scaled(cells)
-    return scaled(user_scores(cells)), cells
+
+def _next_by_joins(links: DataFrame, cells: DataFrame) -> DataFrame:
+    return _passed_on(links, _passed_on(links, cells, "cell", "user_id"), "user_id", "cell")
+
+
+def _passed_on(links: DataFrame, scores: DataFrame, giver: str, taker: str) -> DataFrame:
+    return links.join(scores, giver).groupBy(taker).agg(F.sum("score").alias("score"))
+
+
+def _scaled(scores: DataFrame) -> DataFrame:
+    scores = materialize(scores)
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
 
 
 def travel_edges(points: DataFrame, digits: int = DISTRICT_DIGITS) -> DataFrame:

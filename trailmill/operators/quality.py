@@ -14,6 +14,7 @@ from trailmill.scaling.scratch import materialize
 
 # A day number may be this many seconds off its point's time before it counts as a mismatch.
 DAY_NUMBER_TOLERANCE_SECONDS = 1.5
+LATE_SECONDS = 600
 
 
 def point_quality(activities: DataFrame, points: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
@@ -31,12 +32,8 @@ def point_quality(activities: DataFrame, points: DataFrame, gap_seconds: int = G
         "gap_steps": F.col("seconds") >= gap_seconds,
     }
     faults = [*point_faults, *step_faults]
-    flagged = points.withColumns(point_faults)
-    # Points without an activity take no steps, and must not meet in one window partition.
-    loose = flagged.filter(F.col("activity_id").isNull())
     return (
-        steps(flagged, ["date_time"])
-        .unionByName(loose, allowMissingColumns=True)
+        _steps_and_loose_points(points.withColumns(point_faults), "date_time")
         .withColumn("seconds", step_seconds())
         .withColumns(step_faults)
         .groupBy("activity_id")
@@ -47,6 +44,28 @@ def point_quality(activities: DataFrame, points: DataFrame, gap_seconds: int = G
     )
 
 
+def upload_quality(feed: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
+    """Per user, how their live points arrive: resent, late, before their own time, or before their predecessor."""
+    points = (
+        feed.groupBy(F.col("point_id").alias("id"), "user_id", "activity_id", "date_time", "received_at")
+        .agg(F.count("*").alias("uploads"))
+        .transform(materialize)
+    )
+    delay = seconds_between("date_time", "received_at")
+    return (
+        _steps_and_loose_points(points, "received_at")
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("point_count"),
+            F.sum(F.col("uploads") - 1).alias("resent_rows"),
+            F.count_if(delay > late_seconds).alias("late_points"),
+            F.count_if(delay < 0).alias("early_points"),
+            F.count_if(F.col("received_at") < F.col("prev_received_at")).alias("overtaking_points"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def activity_bounds(activities: DataFrame, points: DataFrame) -> DataFrame:
     """Activity ids on which the two tables disagree: ``no_activity``, ``no_points`` or ``times_differ``."""
     observed = (
@@ -118,6 +137,12 @@ def overlapping_activities(activities: DataFrame) -> DataFrame:
     )
 
 
+def _steps_and_loose_points(points: DataFrame, column: str) -> DataFrame:
+    # Points without an activity take no steps, and must not meet in one window partition.
+    loose = points.filter(F.col("activity_id").isNull())
+    return steps(points, [column]).unionByName(loose, allowMissingColumns=True)
+
+
 def _with_copies(recordings: DataFrame) -> DataFrame:
     groups = recordings.groupBy("point_count", "content").agg(
         F.min("activity_id").alias("first_activity_id"), F.count("*").alias("group_size")

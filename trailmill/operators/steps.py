@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmill.functions.columns import first_known, last_known, sum_or_zero
 from trailmill.functions.geo import valid_position
 from trailmill.functions.tracks import step_km, step_rise_feet, step_seconds
 from trailmill.scaling.joins import having_key
@@ -95,6 +96,26 @@ def measured_activities(activities: DataFrame, points: DataFrame) -> DataFrame:
     return by_activity_id(activities).join(measures, "activity_id", "left")
 
 
+def segments(order: Sequences, all_steps: DataFrame, is_cut: Column, *constant: str) -> DataFrame:
+    """Cut recordings at some steps, which then belong to neither side, and describe each segment.
+
+    The ``constant`` columns do not change within a segment and are kept.
+    """
+    cuts = all_steps.withColumn("is_cut", F.coalesce(is_cut, F.lit(False)))
+    return (
+        order.with_running_sum(cuts, "cuts_so_far", F.col("is_cut").cast("int"))
+        .groupBy("activity_id", (F.col("cuts_so_far") + 1).cast("int").alias("segment_no"), *constant)
+        .agg(
+            F.min("id").alias("first_point_id"),
+            F.max("id").alias("last_point_id"),
+            F.count("*").alias("point_count"),
+            first_known("date_time", "id").alias("start_time"),
+            last_known("date_time", "id").alias("end_time"),
+            sum_or_zero(F.when(~F.col("is_cut"), step_km())).alias("distance_km"),
+        )
+    )
+
+
 def trip_ends(points: DataFrame) -> DataFrame:
     """Each recording's ``valid_points`` and its first (``start_*``) and last (``end_*``) valid position."""
     return (

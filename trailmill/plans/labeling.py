@@ -107,6 +107,18 @@ def best_overlap_labels(spark: SparkSession, data_dir: str, *, delivery_dir: str
     return label_intervals.best_overlap_labels(Store(spark, data_dir).activities, intervals)
 
 
+def trip_legs(spark: SparkSession, data_dir: str, *, delivery_dir: str | None = None) -> DataFrame:
+    """Cut trips into legs of one labelled mode, so that walk, ride and walk each get their own time and distance."""
+    store, intervals = Store(spark, data_dir), scan_label_files(spark, delivery_dir or data_dir)
+    return label_intervals.trip_legs(store.points, store.activities, intervals)
+
+
+def label_quality_audit(spark: SparkSession, data_dir: str, *, delivery_dir: str | None = None) -> DataFrame:
+    """Say of every label whether it matches an activity and, if not, what is wrong with it."""
+    intervals = scan_label_files(spark, delivery_dir or data_dir)
+    return label_intervals.label_statuses(Store(spark, data_dir).activities, intervals)
+
+
 def _labels_and_owners(delivery: Delivery) -> tuple[DataFrame, DataFrame]:
     label_lines, labeled_ids = delivery.label_lines, delivery.labeled_ids
     return labels.mode_labels(label_lines, labeled_ids), labels.label_file_owners(label_lines, labeled_ids)

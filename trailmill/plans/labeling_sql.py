@@ -1,6 +1,6 @@
 """What the labelling jobs return, in DuckDB SQL."""
 
-from trailmill.plans.shared_sql import DURATION, LABELS, seconds
+from trailmill.plans.shared_sql import DURATION, LABELS, STEPS, seconds
 
 _MATCHES = f"""{LABELS},
 matches AS (
@@ -78,3 +78,36 @@ FROM activities JOIN mode_labels USING (user_id)
 WHERE {DURATION} IS NOT NULL AND overlap_seconds > 0
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY overlap_seconds DESC, line_no) = 1
 """
+
+TRIP_LEGS = f"""
+WITH {STEPS},
+modes AS (SELECT point_id AS id, lower(label_mode) AS mode FROM ({LABEL_POINTS_BY_INTERVAL})),
+changes AS (
+    SELECT p.*, m.mode, km, before.id IS NOT NULL AND before.mode IS DISTINCT FROM m.mode AS is_change
+    FROM numbered p JOIN modes m USING (id) LEFT JOIN steps ON b.id = p.id LEFT JOIN modes before ON before.id = a.id
+),
+assigned AS (SELECT *, 1 + count_if(is_change) OVER (PARTITION BY activity_id ORDER BY id) AS leg_no FROM changes)
+SELECT activity_id, leg_no::INTEGER AS leg_no, mode, min(id) AS first_point_id, max(id) AS last_point_id,
+    count(*) AS point_count, arg_min(date_time, id) AS start_time, arg_max(date_time, id) AS end_time,
+    coalesce(sum(km) FILTER (NOT is_change), 0) AS distance_km
+FROM assigned GROUP BY 1, 2, 3
+"""
+
+LABEL_QUALITY_AUDIT = f"""
+WITH {LABELS},
+compared AS (
+    SELECT *, first(line_no) OVER same AS first_line_no, first(mode) OVER same AS first_mode
+    FROM mode_labels WINDOW same AS (PARTITION BY user_id, start_time, end_time ORDER BY line_no)
+),
+touching AS (
+    SELECT user_id, line_no, bool_or(start_time = start_date_time AND end_time = end_date_time) AS is_exact
+    FROM mode_labels JOIN activities USING (user_id)
+    WHERE start_date_time <= least(end_time, end_date_time) AND start_time <= end_date_time GROUP BY ALL
+)
+SELECT user_id, line_no, start_time, end_time, mode,
+    CASE WHEN end_time < start_time THEN 'reversed'
+        WHEN line_no <> first_line_no THEN if(mode = first_mode, 'repeated', 'conflicting')
+        WHEN is_exact THEN 'matched' WHEN NOT is_exact THEN 'inexact' ELSE 'no_recording'
+    END AS status
+FROM compared LEFT JOIN touching USING (user_id, line_no)
+"""

@@ -116,8 +116,11 @@ def load_in_batches(
     stranded = points.read_batches([batch for batch in begun if batch not in finished])
 
     scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
-    pending = materialize(ingest.with_point_ids(ingest.pending_files(scan.files, activities.read(), stranded), after_id))
+    pending = ingest.pending_files(scan.files, activities.read(), stranded)
+    pending = materialize(ingest.with_point_ids(pending, after_id))
     file_count, point_count = pending.agg(F.count("*"), sum_or_zero("point_count")).first()
+
+    # The batches that remain share the pending points about equally.
     remaining = max(batches - len(finished), 1)
     due = range(len(begun), len(begun) + remaining)[: stop_after if file_count else 0]
     batch_of_file = due.start + floor_div(F.col("id_base") - after_id, point_count // remaining + 1)

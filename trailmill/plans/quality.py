@@ -17,6 +17,11 @@ def point_quality_audit(spark: SparkSession, data_dir: str, *, gap_seconds: int
     return quality.point_quality(store.activities, store.points, gap_seconds)
 
 
+def upload_quality_audit(spark: SparkSession, data_dir: str, *, late_seconds: int = quality.LATE_SECONDS) -> DataFrame:
+    """Count each user's resent, late and out-of-order uploads, to single out bad connections and clocks."""
+    return quality.upload_quality(Store(spark, data_dir).feed, late_seconds)
+
+
 def activity_bounds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the activity ids on which the activity table and the point table disagree."""
     store = Store(spark, data_dir)
@@ -67,6 +72,11 @@ def simplify_trajectories(
     return simplify.simplify(Store(spark, data_dir).points, tolerance_m)
 
 
+def estimate_unknown_altitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the altitudes that loggers missed from those that were recorded at the same spot."""
+    return cleaning.estimate_altitudes(Store(spark, data_dir).points)
+
+
 def smooth_altitude_gain(spark: SparkSession, data_dir: str, *, alpha: float = cleaning.SMOOTHING_ALPHA) -> DataFrame:
     """Compare each recording's raw climb with what is left once sensor jitter is smoothed away."""
     return cleaning.smoothed_gain(Store(spark, data_dir).points, alpha)

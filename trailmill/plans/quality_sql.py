@@ -1,6 +1,6 @@
 """What the audit and repair jobs return, in DuckDB SQL."""
 
-from trailmill.plans.shared_sql import LOCATED, STEPS, km, seconds, valid
+from trailmill.plans.shared_sql import LOCATED, STEPS, cell, km, seconds, valid
 
 POINT_QUALITY_AUDIT = f"""
 WITH {STEPS}
@@ -18,6 +18,19 @@ FROM trackpoints p LEFT JOIN steps ON b.id = p.id LEFT JOIN activities t ON t.id
 GROUP BY user_id
 """
 
+UPLOAD_QUALITY_AUDIT = f"""
+WITH points AS (
+    SELECT *, {seconds("date_time", "received_at")} AS delay,
+        lag(received_at) OVER (PARTITION BY activity_id ORDER BY point_id) AS predecessor_at
+    FROM (SELECT DISTINCT * FROM point_feed)
+)
+SELECT user_id, count(*) AS point_count,
+    (SELECT count(*) FROM point_feed f WHERE f.user_id = points.user_id) - count(*) AS resent_rows,
+    count(*) FILTER (delay > 600) AS late_points, count(*) FILTER (delay < 0) AS early_points,
+    count(activity_id) FILTER (received_at < predecessor_at) AS overtaking_points, max(delay) AS max_delay_seconds
+FROM points GROUP BY user_id
+"""
+
 ACTIVITY_BOUNDS_AUDIT = """
 WITH observed AS (
     SELECT activity_id, count(*) AS points, list(date_time ORDER BY id) FILTER (date_time IS NOT NULL) AS times
@@ -100,6 +113,18 @@ SELECT a.activity_id, tick, a.lat + part * (b.lat - a.lat), east - if(abs(east)
 FROM moved
 """
 
+ESTIMATE_UNKNOWN_ALTITUDES = f"""
+WITH medians AS (
+    SELECT *, median(nullif(altitude, -777)::DOUBLE) OVER (
+        PARTITION BY digits, {cell("lat", "pow(10, digits)")}, {cell("lon", "pow(10, digits)")}
+    ) AS feet
+    FROM (SELECT *, unnest([1, 2, 3]) AS digits FROM trackpoints) p WHERE {valid("p")}
+)
+SELECT id AS point_id, activity_id, arg_max(feet, digits) AS estimated_feet,
+    max(digits) FILTER (feet IS NOT NULL) AS digits
+FROM medians WHERE coalesce(altitude, -777) = -777 GROUP BY 1, 2
+"""
+
 SMOOTH_ALTITUDE_GAIN = """
 WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT activity_id, nullif(altitude, -777)::DOUBLE AS feet,
