@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql, query, stated_sql
@@ -43,20 +45,23 @@ def check(spark, name, folder):
     assert_matches_sql(JOBS[name](spark, folder), folder, stated_sql(name), ordered=name in SORTED)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def outcomes(request, spark):
+    """The selected comparisons on one data set. Small jobs mostly wait, so several run side by side."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    names = [params["name"] for params in selected if params["outcomes"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, name):
-    assert query(awkward_dir, stated_sql(name)).fetchone(), "the data must give this job something to find"
-    check(spark, name, awkward_dir)
+def test_result_equals_sql(outcomes, name):
+    outcomes[name].result()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_the_awkward_data_gives_every_job_something_to_find(awkward_dir):
+    assert [name for name in STATED if query(awkward_dir, stated_sql(name)).fetchone() is None] == []
 
 
 @pytest.mark.parametrize("name", PLANNED_BY_SIZE)

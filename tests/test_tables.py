@@ -8,9 +8,9 @@ from pyspark.errors import AnalysisException
 from tests.building import write_table, write_tables
 from tests.comparing import assert_same_rows, rows_of, stated_sql
 from trailmill.plans import labeling, maintenance, quality
-from trailmill.schemas import Table
+from trailmill.schemas import Table, literal_table
 from trailmill.sources.batches import AppendTable, UpsertTable
-from trailmill.sources.store import Store, literal_table
+from trailmill.sources.store import Store
 from trailmill.sources.warehouse import NamedTables, Warehouse
 
 NAMES = Table("names", "id bigint, name string")
@@ -62,7 +62,8 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark,
     assert_same_rows(table.read().collect(), [(1, "a")])
     for _ in range(2):
         table.write(1, names(spark, (2, "b")))
-    assert_same_rows(table.read().collect(), [(1, "a"), (2, "b")])
+    for rows in (table.read(), Store(spark, str(tmp_path)).read(NAMES)):
+        assert_same_rows(rows.collect(), [(1, "a"), (2, "b")])
 
 
 def test_upserts_and_deletions_hold_across_snapshots(spark, tmp_path):

@@ -4,8 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +59,7 @@ def with_prediction(rows: DataFrame, training: DataFrame, features: Sequence[str
 
 
 def assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    return rows.withColumn("features", array_to_vector(F.array(*features).cast("array<double>")))
 
 
 def in_fixed_layout(rows: DataFrame, key: str, size: int) -> DataFrame:

@@ -32,53 +32,70 @@ def destination_clusters(
     if side_m <= 0:
         raise ValueError(f"radius_m must exceed {SLACK_M}, not {radius_m}")
     ends = materialize(trip_ends(points).select("activity_id", "end_lat", "end_lon").toDF("activity_id", "lat", "lon"))
-    # A spot is all the ends at one position.
-    placed = (
+    spots, cubes = _spots_and_cubes(ends, side_m, min_ends)
+    adjacent = materialize(_adjacent(cubes, radius_m))
+
+    near = materialize(_near_sparse_spots(spots, adjacent, radius_m))
+    reached = near.groupBy("spot", "cube").agg(F.sum("other_ends").alias("ends")).filter(F.col("ends") >= min_ends)
+    cores = materialize(spots.filter("is_full").select("spot", "cube").unionByName(reached.drop("ends")))
+    near_core = near.join(_other(cores.select("spot")), "other_spot", "left_semi")
+
+    sparse_links = near_core.join(cores, "spot", "left_semi").select("cube", "other_cube")
+    full_links = _links_of_full_cubes(spots.filter("is_full"), adjacent.filter("are_full"), side_m, radius_m)
+    verdicts = _with_border_spots(_core_clusters(cores, sparse_links.unionByName(full_links)), near_core)
+    return (
+        ends.join(spots.join(verdicts, "spot"), ["lat", "lon"], "left")
+        .select("activity_id", "is_core", "cluster_id")
+        .fillna({"is_core": False})
+    )
+
+
+def _spots_and_cubes(ends: DataFrame, side_m: float, min_ends: int) -> tuple[DataFrame, DataFrame]:
+    """A spot is all the ends at one position. Spots and cubes go by their lowest activity id."""
+    spots = (
         ends.groupBy("lat", "lon")
         .agg(F.min("activity_id").alias("spot"), F.count("*").alias("ends"))
         .withColumns(geo.cartesian())
         .withColumns(home_cube(side_m))
     )
     cubes = materialize(
-        placed.groupBy(*CUBE).agg(
+        spots.groupBy(*CUBE).agg(
             F.min("spot").alias("cube"), (F.sum("ends") >= min_ends).alias("is_full"), bounding_box().alias("box")
         )
     )
-    spots = materialize(placed.join(cubes.drop("box"), list(CUBE)).drop(*CUBE))
-    adjacent = materialize(_adjacent(cubes, radius_m))
+    return materialize(spots.join(cubes.drop("box"), list(CUBE)).drop(*CUBE)), cubes
 
-    near = materialize(
+
+def _near_sparse_spots(spots: DataFrame, adjacent: DataFrame, radius_m: float) -> DataFrame:
+    """Each spot outside the full cubes beside every spot near it, itself included."""
+    return (
         spots.filter(~F.col("is_full"))
         .join(adjacent.select("cube", "other_cube"), "cube")
         .join(_other(spots), "other_cube")
         .filter(_are_near(radius_m))
         .select("spot", "cube", "other_spot", "other_cube", "other_ends")
     )
-    reached = near.groupBy("spot", "cube").agg(F.sum("other_ends").alias("ends")).filter(F.col("ends") >= min_ends)
-    cores = materialize(spots.filter("is_full").select("spot", "cube").unionByName(reached.drop("ends")))
-    near_core = near.join(_other(cores.select("spot")), "other_spot", "left_semi")
 
-    sparse_links = near_core.join(cores, "spot", "left_semi").select("cube", "other_cube")
-    full_links = _links_of_full_cubes(spots.filter("is_full"), adjacent.filter("are_full"), side_m, radius_m)
-    components = connected_components(sparse_links.unionByName(full_links).toDF("a", "b")).toDF("cube", "component")
+
+def _core_clusters(cores: DataFrame, cube_links: DataFrame) -> DataFrame:
+    """``(spot, cluster_id)`` of the core spots, from the links between their cubes."""
+    components = connected_components(cube_links.toDF("a", "b")).toDF("cube", "component")
     grouped = materialize(
         cores.join(components, "cube", "left").select("spot", F.coalesce("component", "cube").alias("component"))
     )
     names = grouped.groupBy("component").agg(F.min("spot").alias("cluster_id"))
-    core_clusters = grouped.join(names, "component").select("spot", "cluster_id")
+    return grouped.join(names, "component").select("spot", "cluster_id")
 
+
+def _with_border_spots(core_clusters: DataFrame, near_core: DataFrame) -> DataFrame:
+    """Add the other spots that are near a core spot, each in the lowest cluster that it touches."""
     borders = near_core.join(_other(core_clusters), "other_spot").select("spot", "other_cluster_id", F.lit(False))
-    verdicts = (
+    return (
         core_clusters.withColumn("is_core", F.lit(True))
         .union(borders)
         .groupBy("spot")
         .agg(F.bool_or("is_core").alias("is_core"), F.min("cluster_id").alias("cluster_id"))
     )
-    return (
-        ends.join(spots.join(verdicts, "spot"), ["lat", "lon"], "left")
-        .select("activity_id", "is_core", "cluster_id")
-        .fillna({"is_core": False})
-    )
 
 
 def _adjacent(cubes: DataFrame, radius_m: float) -> DataFrame:

@@ -119,8 +119,8 @@ def _trip_tallies(trips: DataFrame, labels: DataFrame) -> DataFrame:
 
     events = bounds(trips, 1).union(bounds(labels, 0)).toDF("user_id", "time", "begins", "ends")
     moments = events.groupBy("user_id", "time").agg(F.sum("begins").alias("begins"), F.sum("ends").alias("ends"))
-    moments = moments.withColumn("second", epoch_seconds("time"))
-    order = Sequences.measure(events.withColumn("second", epoch_seconds("time")), ["user_id"], "second")
+    moments = materialize(moments.withColumn("second", epoch_seconds("time")))
+    order = Sequences.measure(moments, ["user_id"], "second")
     totals = order.with_running_sum(order.with_running_sum(moments, "begun", F.col("begins")), "ended", F.col("ends"))
     return totals.select("user_id", "time", "begun", (F.col("ended") - F.col("ends")).alias("over"))
 

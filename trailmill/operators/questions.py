@@ -25,8 +25,8 @@ SITE_LAT, SITE_LON, SITE_DIGITS = 39.91, 116.397, 3
 def dataset_counts(users: DataFrame, activities: DataFrame, points: DataFrame) -> DataFrame:
     """One row with the size of each table."""
     tables = {"user_count": users, "activity_count": activities, "trackpoint_count": points}
-    counts = (rows.agg(F.count("*")).scalar().alias(name) for name, rows in tables.items())
-    return users.sparkSession.range(0, 1, numPartitions=1).select(*counts)
+    tagged = reduce(DataFrame.union, (rows.select(F.lit(name).alias("table")) for name, rows in tables.items()))
+    return tagged.agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
 
 
 def activities_per_user(activities: DataFrame) -> DataFrame:

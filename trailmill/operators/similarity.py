@@ -14,6 +14,7 @@ from trailmill.operators.steps import located
 from trailmill.scaling import crowds
 from trailmill.scaling.joins import having_key
 from trailmill.scaling.scratch import materialize
+from trailmill.schemas import literal_table
 
 NEAREST_COUNT = 20
 PROBE_MIN_POINTS = 20
@@ -43,7 +44,7 @@ def nearest_trajectories(points: DataFrame, k: int = NEAREST_COUNT, probe_id: in
     is_probe = F.col("size") >= PROBE_MIN_POINTS if probe_id is None else F.col("activity_id") == probe_id
     probe = boxes.filter(is_probe).orderBy("activity_id").first()
     if probe is None:
-        return points.sparkSession.createDataFrame([], "probe_id bigint, activity_id bigint, distance_km double")
+        return literal_table(points.sparkSession, [], "probe_id bigint, activity_id bigint, distance_km double")
 
     def bundles_of(chosen: DataFrame) -> DataFrame:
         return crowds.bundled(chosen.distinct(), ["activity_id"], ["lat", "lon"])

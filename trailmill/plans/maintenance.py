@@ -9,9 +9,9 @@ from trailmill.operators import changes, ingest, integrity
 from trailmill.operators.changes import StoredTables
 from trailmill.scaling.concurrent import run_together
 from trailmill.scaling.scratch import materialize
-from trailmill.schemas import ACTIVITIES, REJECTS, TRACKPOINTS, USERS
+from trailmill.schemas import ACTIVITIES, REJECTS, TRACKPOINTS, USERS, literal_table
 from trailmill.sources.delivery import open_delivery
-from trailmill.sources.store import Store, literal_table
+from trailmill.sources.store import Store
 from trailmill.sources.warehouse import NamedTables, Warehouse
 
 # Parents first.
@@ -76,9 +76,9 @@ def table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_with_ids(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
-    """Append the uploaded points to a copy of the point table, continuing its ids, and return the new rows."""
+    """Append the uploaded points to the target's copy of the point table, continuing its ids, and return them."""
     store, warehouse = Store(spark, data_dir), Warehouse(spark, target)
-    after_id = changes.last_id(warehouse.replace(TRACKPOINTS.name, store.points))
+    after_id = changes.last_id(warehouse.adopt(store, TRACKPOINTS))
     points = warehouse.append(TRACKPOINTS.name, changes.feed_as_trackpoints(store.feed, after_id))
     return points.filter(F.col("id") > after_id)
 

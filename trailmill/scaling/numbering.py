@@ -1,12 +1,14 @@
 """Consecutive numbers over a whole table, without sorting it in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.functions.columns import ColumnOrName
 from trailmill.scaling.scratch import materialize
+from trailmill.schemas import literal_table
 
 
 def with_offset(rows: DataFrame, name: str, order: Sequence[ColumnOrName], weight: str | None = None) -> DataFrame:
@@ -20,11 +22,13 @@ def with_offset(rows: DataFrame, name: str, order: Sequence[ColumnOrName], weigh
         .sortWithinPartitions(*order)
         .withColumns({"range_no": F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
     )
-    # One row per partition: small enough for a single window and for a broadcast.
-    ranges = (
-        ranged.groupBy("range_no")
-        .agg(F.sum(weight or F.lit(1)).alias("range_total"), F.min("slot").alias("first_slot"))
-        .withColumn("range_start", F.sum("range_total").over(Window.orderBy("range_no")) - F.col("range_total"))
+    # One row per partition, which is few enough to collect and to broadcast.
+    totals = sorted(ranged.groupBy("range_no").agg(F.min("slot"), F.sum(weight or F.lit(1))).collect())
+    starts = accumulate((total for _, _, total in totals), initial=0)
+    ranges = literal_table(
+        rows.sparkSession,
+        [(range_no, first_slot, start) for (range_no, first_slot, _), start in zip(totals, starts)],
+        "range_no int, first_slot bigint, range_start bigint",
     )
     if weight is None:
         inside = F.col("slot") - F.col("first_slot")

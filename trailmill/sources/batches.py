@@ -4,15 +4,14 @@ Each batch has a folder of its own and counts only once Spark has marked that fo
 A complete batch is never written again, so a replay after a crash stores no row twice.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailmill.schemas import Table
+from trailmill.schemas import Table, literal_table
 from trailmill.sources import folders
-from trailmill.sources.store import literal_table, table_path
+from trailmill.sources.store import complete_batches, next_attempt, table_path
 
 
 class AppendTable:
@@ -25,15 +24,15 @@ class AppendTable:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         writer = rows.select(*self.table.columns).write
-        if batch in self._locations():
+        if complete_batches(self.spark, self.path, only=batch):
             # A stream's state advances only if the replayed batch is computed.
             writer.save(format="noop", mode="append")
         else:
-            writer.parquet(folders.child(self.path, f"batch={batch}", f"attempt={uuid.uuid4().hex}"))
+            writer.parquet(next_attempt(self.path, batch))
 
     def batches(self, before: int | None = None) -> list[int]:
         """Numbers of the complete batches, ascending."""
-        return sorted(number for number in self._locations() if before is None or number < before)
+        return sorted(number for number in complete_batches(self.spark, self.path) if before is None or number < before)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop("batch")
@@ -43,13 +42,10 @@ class AppendTable:
         ddl = f"{self.table.ddl}, batch bigint"
         if not batches:
             return literal_table(self.spark, [], ddl)
-        locations = self._locations()
+        locations = complete_batches(self.spark, self.path, only=batches[0] if len(batches) == 1 else None)
         reader = self.spark.read.schema(f"{ddl}, attempt string").option("basePath", self.path)
         return reader.parquet(*(folders.glob_escape(locations[batch]) for batch in batches)).drop("attempt")
 
-    def _locations(self) -> dict[int, str]:
-        return folders.complete_writes(self.spark, self.path, "batch=*/attempt=*", r"/batch=(-?\d+)/attempt=\w+$")
-
 
 class UpsertTable:
     """A keyed table to which batches write only the rows that changed; a key's latest version counts.

@@ -13,11 +13,12 @@ Every job accepts both forms.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmill import schemas
 from trailmill.functions.parsing import LABEL_FILE, TRACK_FOLDER, TRACK_SUFFIX
 from trailmill.sources import folders, text_files
-from trailmill.sources.store import Store, literal_table
+from trailmill.sources.store import Store
 
 USERS_FOLDER = "dataset/Data"
 LABELED_IDS_FILE = "dataset/labeled_ids.txt"
@@ -34,7 +35,7 @@ class FolderDelivery:
     def user_dirs(self) -> DataFrame:
         # File sources cannot see a folder without files, so this one level is listed directly.
         names = folders.subfolder_names(self.spark, folders.child(self.folder, USERS_FOLDER))
-        return literal_table(self.spark, [(name,) for name in names], schemas.USER_DIRS.ddl)
+        return schemas.literal_table(self.spark, [(name,) for name in names], schemas.USER_DIRS.ddl)
 
     @property
     def labeled_ids(self) -> DataFrame:
@@ -78,7 +79,11 @@ class PackedDelivery:
 
     @property
     def track_lines(self) -> DataFrame:
-        return self.store.read(schemas.TRACK_LINES)
+        lines, cores = self.store.read(schemas.TRACK_LINES), self.store.spark.sparkContext.defaultParallelism
+        if 2 * lines.rdd.getNumPartitions() > cores:
+            return lines
+        # Text packs tightly but is slow to parse, so a small delivery would leave most cores idle.
+        return lines.repartition(cores, "user_id", "file_name", F.shiftright("line_no", 12))
 
     @property
     def label_lines(self) -> DataFrame:

@@ -1,17 +1,14 @@
 """Read access to a folder of Parquet tables.
 
 A table is the latest complete version that a job wrote under ``<folder>/<name>/``. Without one it
-is ``<folder>/<name>.parquet``, a file or a folder of files from anywhere else.
+is ``<folder>/<name>.parquet``: the complete batches that a job wrote there, or else any Parquet
+file or folder of files.
 """
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from trailmill import schemas
 from trailmill.sources import folders
@@ -33,15 +30,19 @@ def next_version(spark: SparkSession, folder: str, name: str) -> str:
     return folders.child(folder, name, f"v{number}-{uuid.uuid4().hex[:12]}")
 
 
-def _versions(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
-    return folders.complete_writes(spark, folders.child(folder, name), "v*", r"/v(\d+)-\w+$")
+def complete_batches(spark: SparkSession, path: str, only: int | None = None) -> dict[int, str]:
+    """The locations of a table's complete batches by number: all of them, or only one."""
+    pattern = f"batch={'*' if only is None else only}/attempt=*"
+    return folders.complete_writes(spark, path, pattern, r"/batch=(-?\d+)/attempt=\w+$")
+
 
+def next_attempt(path: str, batch: int) -> str:
+    """An unused location for a batch."""
+    return folders.child(path, f"batch={batch}", f"attempt={uuid.uuid4().hex}")
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
-    """A few known rows as a DataFrame. Going through Arrow spares it a Python worker."""
-    schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+def _versions(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
+    return folders.complete_writes(spark, folders.child(folder, name), "v*", r"/v(\d+)-\w+$")
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,9 @@ class Store:
     folder: str
 
     def read(self, table: schemas.Table) -> DataFrame:
-        location = latest_version(self.spark, self.folder, table.name) or table_path(self.folder, table.name)
-        return self.spark.read.schema(table.ddl).parquet(folders.glob_escape(location)).select(*table.columns)
+        version, path = latest_version(self.spark, self.folder, table.name), table_path(self.folder, table.name)
+        locations = [version] if version else complete_batches(self.spark, path).values() or [path]
+        return self.spark.read.schema(table.ddl).parquet(*map(folders.glob_escape, locations)).select(*table.columns)
 
     @property
     def users(self) -> DataFrame:

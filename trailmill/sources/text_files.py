@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from trailmill.functions.parsing import split_lines
 from trailmill.scaling.scratch import materialize
+from trailmill.schemas import literal_table
 from trailmill.session import session_defaults, working_partitions
 from trailmill.settings import MAX_WHOLE_FILE_BYTES
 from trailmill.sources import folders
-from trailmill.sources.store import literal_table
 
 # The fixed schema of Spark's binaryFile source.
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

@@ -1,7 +1,7 @@
 """Parquet tables that jobs write, laid out so that the target of one job is the ``data_dir`` of the next.
 
 A table is replaced by writing a new version beside the old one. Readers switch when it is complete,
-so a job may replace the table that it reads, and a failed job leaves the earlier version in force.
+so a job may replace the table that it reads, and a failed write leaves the earlier version in force.
 No file is ever removed: superseded versions are left to the owner's retention rule.
 """
 
@@ -15,7 +15,7 @@ from trailmill.scaling.concurrent import run_together
 from trailmill.scaling.scratch import scratch_folder
 from trailmill.schemas import Table
 from trailmill.sources import folders
-from trailmill.sources.store import latest_version, next_version
+from trailmill.sources.store import Store, latest_version, next_version
 
 
 def target_folder(spark: SparkSession, target: str | None) -> str:
@@ -40,6 +40,13 @@ class Warehouse:
         """Replace several tables side by side."""
         return dict(zip(tables, run_together(*(partial(self.replace, name, rows) for name, rows in tables.items()))))
 
+    def adopt(self, store: Store, table: Table) -> DataFrame:
+        """Copy a store's table here, unless it is the very version that is here already."""
+        own = latest_version(self.spark, self.folder, table.name)
+        if own and own == latest_version(self.spark, store.folder, table.name):
+            return store.read(table)
+        return self.replace(table.name, store.read(table))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that was written earlier, and read it back."""
         location = latest_version(self.spark, self.folder, name)

@@ -82,10 +82,13 @@ def stream_cell_traffic(
 
 
 def stream_place_presence(spark: SparkSession, data_dir: str, **stream_options) -> DataFrame:
-    """Keep a record of which users were inside which landmark's circle on which day."""
+    """Keep a record of which users were inside which landmark's circle on which day.
+
+    The places are read once, when a run starts.
+    """
     run = StreamRun(spark, "place_presence", **stream_options)
     presence = (
-        place_circles(Store(spark, data_dir).places)
+        place_circles(materialize(Store(spark, data_dir).places))
         .containing(_fixes(run, data_dir))
         # After the join, so that points outside every place never enter the state.
         .dropDuplicates(["point_id", "place_id"])
