@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.building import Recordings, at
 from tests.comparing import assert_matches_sql, query, stated_sql
 from trailmill.jobs import JOBS
 
@@ -18,6 +19,8 @@ SORTED = {
     "most_used_mode",
 }
 PLANNED_BY_SIZE = [
+    "best_overlap_labels",
+    "overlapping_activities",
     "trip_legs",
     "label_quality_audit",
     "check_keys",
@@ -67,3 +70,14 @@ def test_the_awkward_data_gives_every_job_something_to_find(awkward_dir):
 @pytest.mark.parametrize("name", PLANNED_BY_SIZE)
 def test_with_the_plan_for_very_large_groups(spark, awkward_dir, tight_limits, name):
     check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["companion_groups", "user_encounters"])
+def test_crowds_and_quiet_meetings_add_up(spark, tmp_path, tight_limits, name):
+    # Who is together in each minute. With these limits, four users make a crowd.
+    gatherings = ["abcde"] * 3 + ["ab", "ef", "ef", "ef"] + ["ghij"] * 2 + ["gh", "ik"] + ["klmn", "klmo", "klop"]
+    gatherings += ["aqrs", "aq", "aq", "ar"]
+    data = Recordings()
+    for activity_id, user in enumerate(sorted(set("".join(gatherings)))):
+        data.add(activity_id, user, [(1.0, 2.0, at(60 * n)) for n, users in enumerate(gatherings) if user in users])
+    check(spark, name, data.write(tmp_path))

@@ -18,10 +18,11 @@ from trailmill.scaling import crowds, intervals, scratch
 from trailmill.scaling.components import connected_components
 from trailmill.scaling.concurrent import run_together
 from trailmill.scaling.numbering import with_offset
+from trailmill.scaling.overlaps import longest_overlaps
 from trailmill.scaling.paths import shortest_costs
 from trailmill.scaling.sequences import Sequences
 from trailmill.session import session_settings
-from trailmill.settings import MAX_GROUP_ROWS
+from trailmill.settings import MAX_CROWD_ROWS, MAX_GROUP_ROWS
 
 positions = st.lists(st.tuples(st.floats(-90, 90), st.floats(-180, 180)), min_size=1, max_size=12)
 
@@ -93,13 +94,38 @@ def test_a_deep_pile_of_intervals_thins_out_but_keeps_every_winner(spark):
     rng = random.Random(4)
     piled = [("u", *sorted(rng.choices(range(-200, 200), k=2)), rank) for rank in range(3000)]
     table = spark.createDataFrame(piled, "key string, start bigint, end bigint, rank bigint")
-    stretches = intervals.winning_stretches(table, "start", "end", ["key"], "rank").collect()
+    stretches = intervals.winning_stretches(table, ["key"], "rank").collect()
     for instant in range(-201, 201):
         ranks = [row.rank for row in stretches if row.start <= instant <= row.end]
         assert min(ranks, default=None) == next((rank for _, a, b, rank in piled if a <= instant <= b), None)
         assert len(ranks) <= 12
 
 
+@pytest.mark.parametrize("crowd_limit", [10_000, 150, 3])
+def test_longest_overlaps_by_trying_all_and_by_sweeping(spark, crowd_limit):
+    rng = random.Random(9)
+
+    def spans(count):
+        starts = enumerate(rng.choices(range(-300, 300), k=count))
+        return [(rng.choice("aab"), n, start, start + rng.choice([1, 2, 7, 32, 45, 90])) for n, start in starts]
+
+    seekers, offers = [*spans(400), ("a", -1, -(2**35), 2**37)], spans(120)
+    tables = (spark.createDataFrame(rows, "key string, id int, start bigint, end bigint") for rows in (seekers, offers))
+    with session_settings(spark, {MAX_CROWD_ROWS.key: crowd_limit}):
+        found = longest_overlaps(*tables, ["key"]).select("id", "offer.id", "overlap").collect()
+    wanted = []
+    for key, seeker, start, end in seekers:
+        shortfall, offer = min((max(start, a) - min(end, b), n) for k, n, a, b in offers if k == key)
+        wanted += [(seeker, offer, -shortfall)] if shortfall < 0 else []
+    assert_same_rows(found, wanted)
+
+
+def test_a_sharded_join_equals_the_plain_one(spark, tight_limits):
+    left = spark.range(30).selectExpr("least(id % 9, 3) AS slot", "id div 2 AS left")
+    right = spark.range(20).selectExpr("greatest(id % 5, 2) AS slot", "id AS right")
+    assert_same_rows(crowds.crowd_join(left, right, ["slot"]).collect(), left.join(right, "slot").collect())
+
+
 @given(positions, positions)
 @settings(deadline=None, database=None, derandomize=True)
 def test_nearest_site_in_a_task(points, sites):

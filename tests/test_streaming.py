@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the batches, their order, and the stops and crashes in between."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,3 +107,22 @@ def test_every_live_point_is_either_accepted_or_quarantined_once(spark, awkward_
     assert_same_rows(stored.fetchall(), query(awkward_dir, "SELECT DISTINCT point_id FROM point_feed").fetchall())
     reasons = query(tmp_path, "SELECT DISTINCT reason FROM quarantined_live_points ORDER BY 1").fetchall()
     assert reasons == [("bad_position",), ("no_activity",), ("no_time",)]
+
+
+def test_a_stream_can_keep_running_with_its_state_in_rocksdb(spark, tmp_path):
+    upload(tmp_path, "first", [point(1, 50)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(presence.stream_last_position, spark, str(tmp_path), every_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            upload(tmp_path, "_arriving", [point(2, 90), point(3, 10)])
+            (tmp_path / "point_feed.parquet/_arriving.parquet").rename(tmp_path / "point_feed.parquet/second.parquet")
+            stream.processAllAvailable()
+            metrics = stream.recentProgress[0].stateOperators[0].customMetrics
+        finally:
+            stream.stop()
+    assert job.result().first().point_id == 2
+    assert any(name.startswith("rocksdb") for name in metrics)

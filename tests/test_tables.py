@@ -9,7 +9,9 @@ from tests.building import write_table, write_tables
 from tests.comparing import assert_same_rows, rows_of, stated_sql
 from trailmill.plans import labeling, maintenance, quality
 from trailmill.schemas import Table, literal_table
+from trailmill.session import session_settings
 from trailmill.sources.batches import AppendTable, UpsertTable
+from trailmill.sources.folders import MARK_SUCCESS
 from trailmill.sources.store import Store
 from trailmill.sources.warehouse import NamedTables, Warehouse
 
@@ -55,6 +57,18 @@ def test_named_tables_are_created_filled_reset_and_dropped(spark, tmp_path):
         tables.drop(NAMES, if_exists=False)
 
 
+def test_writes_are_found_where_success_files_are_off_by_default(spark, tmp_path):
+    replaced, named, batched = places = [str(tmp_path / name) for name in "abc"]
+    rows = names(spark, (1, "a"))
+    with session_settings(spark, {MARK_SUCCESS: False}):
+        Warehouse(spark, replaced).replace("names", rows)
+        AppendTable(spark, batched, NAMES).write(0, rows)
+        tables = NamedTables(Warehouse(spark, named))
+        tables.create(NAMES)
+        tables.insert(NAMES, rows)
+    assert [Store(spark, place).read(NAMES).count() for place in places] == [1, 1, 1]
+
+
 def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), NAMES)
     table.write(0, names(spark, (1, "a")))
@@ -106,6 +120,13 @@ def test_appending_keeps_the_stored_points(spark, awkward_dir, tmp_path):
     assert_same_rows(rows_of(tmp_path, "FROM trackpoints"), rows_of(awkward_dir, "FROM trackpoints") + added)
 
 
+def test_appending_in_place_continues_the_ids_without_copying_again(spark, awkward_dir, tmp_path):
+    store = shutil.copytree(awkward_dir, tmp_path / "store")
+    first, second = (maintenance.append_with_ids(spark, str(store), target=str(store)).collect() for _ in range(2))
+    assert min(second).id == max(first).id + 1
+    assert len(list((store / "trackpoints").iterdir())) == 1
+
+
 def test_merging_a_delivery_again_changes_nothing_but_point_ids(spark, awkward_dir, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     maintenance.merge_delivery(spark, awkward_dir, target=once)

@@ -1,4 +1,4 @@
-"""Who was where with whom."""
+"""Users who came close to each other in both space and time."""
 
 from functools import reduce
 from operator import and_
@@ -8,20 +8,15 @@ from pyspark.sql import functions as F
 
 from trailmill.functions import geo
 from trailmill.functions.clock import epoch_seconds, from_epoch_seconds
-from trailmill.functions.columns import floor_div, set_digest
-from trailmill.functions.grid import CUBE, position_key, slots_within, with_cubes_within
-from trailmill.operators.cells import BLOCK_DIGITS
+from trailmill.functions.grid import CUBE, slots_within, with_cubes_within
 from trailmill.operators.steps import owners, timed
 from trailmill.scaling import crowds
-from trailmill.scaling.components import connected_components
 from trailmill.scaling.scratch import materialize
 
 ENCOUNTER_METERS = 50.0
 ENCOUNTER_SECONDS = 60
-COMPANION_MINUTES = 3
 # Slots are this many times as wide as the reach. Wider ones copy fewer points but compare more.
 _SLOT_WIDTHS = 4
-_MINUTE_SLOT = ("minute", "cell")
 
 
 def user_encounters(
@@ -64,68 +59,3 @@ def user_encounters(
             F.min("distance_m").alias("min_distance_m"),
         )
     )
-
-
-def companion_groups(
-    activities: DataFrame, points: DataFrame, min_minutes: int = COMPANION_MINUTES, digits: int = BLOCK_DIGITS
-) -> DataFrame:
-    """Every user with their number of companions and the group that chains of companions put them in.
-
-    Companions were in the same cell in at least ``min_minutes`` different minutes. Users who were in
-    company in exactly the same cells and minutes, such as the holders of one copied recording, form
-    a party. One leader stands for it, so its members are never paired with each other.
-    """
-    slotted = timed(points).select(
-        "activity_id", floor_div(epoch_seconds("date_time"), 60).alias("minute"), position_key(digits).alias("cell")
-    )
-    shared = crowds.in_shared_slots(slotted, _MINUTE_SLOT, "activity_id").join(owners(activities), "activity_id")
-    presence = materialize(shared.select("user_id", *_MINUTE_SLOT).distinct())
-    members = materialize(_party_members(presence, min_minutes))
-    grouped = materialize(_grouped_members(members, materialize(_party_links(presence, members, min_minutes))))
-    sized = grouped.join(grouped.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
-    return (
-        owners(activities)
-        .select("user_id")
-        .distinct()
-        .join(sized, "user_id", "left")
-        .select("user_id", "companion_count", F.coalesce("group_id", "user_id").alias("group_id"), "group_size")
-        .fillna({"companion_count": 0, "group_size": 1})
-    )
-
-
-def _party_members(presence: DataFrame, min_minutes: int) -> DataFrame:
-    """``(user_id, leader, party_size)`` of the users who were in company often enough to have a companion."""
-    patterns = (
-        presence.groupBy("user_id")
-        .agg(set_digest(*_MINUTE_SLOT).alias("pattern"), F.count_distinct("minute").alias("minutes"))
-        .filter(F.col("minutes") >= min_minutes)
-    )
-    parties = patterns.groupBy("pattern").agg(F.min("user_id").alias("leader"), F.count("*").alias("party_size"))
-    return patterns.join(parties, "pattern").select("user_id", "leader", "party_size")
-
-
-def _party_links(presence: DataFrame, members: DataFrame, min_minutes: int) -> DataFrame:
-    """Each two leaders who are companions, as structs ``a`` and ``b`` of user and party size."""
-    leaders = members.filter(F.col("user_id") == F.col("leader")).drop("leader")
-    return (
-        crowds.meetings(presence.join(leaders, "user_id"), _MINUTE_SLOT, "user_id")
-        .groupBy("a", "b")
-        .agg(F.count_distinct("minute").alias("minutes"))
-        .filter(F.col("minutes") >= min_minutes)
-    )
-
-
-def _grouped_members(members: DataFrame, links: DataFrame) -> DataFrame:
-    """A member's companions are the rest of their party and all of the linked parties."""
-    both_ways = links.select("a.user_id", "b.party_size").union(links.select("b.user_id", "a.party_size"))
-    others = both_ways.groupBy(F.col("user_id").alias("leader")).agg(F.sum("party_size").alias("others"))
-    components = connected_components(links.select("a.user_id", "b.user_id").toDF("a", "b"))
-    return (
-        members.join(others, "leader", "left")
-        .join(components.withColumnRenamed("node", "leader"), "leader", "left")
-        .select(
-            "user_id",
-            (F.col("party_size") - 1 + F.coalesce("others", F.lit(0))).alias("companion_count"),
-            F.coalesce("component", "leader").alias("group_id"),
-        )
-    )

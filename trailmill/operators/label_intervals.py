@@ -1,13 +1,14 @@
 """Labels used as time intervals, for recordings that no label matches exactly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions.clock import epoch_seconds
 from trailmill.functions.tracks import folded_mode
 from trailmill.operators.labels import first_labels
-from trailmill.operators.steps import POINT_VALUES, owners, recorded, recording_order, segments
-from trailmill.scaling.intervals import NARROWEST_BITS, join_by_bucket, join_starting_inside, winning_stretches
+from trailmill.operators.steps import POINT_VALUES, by_activity_id, owners, recorded, recording_order, segments
+from trailmill.scaling.intervals import NARROWEST_BITS, join_by_bucket, winning_stretches
+from trailmill.scaling.overlaps import longest_overlaps
 from trailmill.scaling.scratch import materialize
 from trailmill.scaling.sequences import Sequences
 
@@ -18,8 +19,8 @@ def with_covering_label(points: DataFrame, activities: DataFrame, labels: DataFr
     Labels are looked up per activity and time bucket, which are far fewer than points. The points
     then pass through a single join and pick from the short list of their bucket.
     """
-    spans = _spans(labels).filter(F.col("label_start") <= F.col("label_end"))
-    stretches = materialize(winning_stretches(spans, "label_start", "label_end", ["user_id"], "label"))
+    spans = _spans(labels).filter(F.col("start") <= F.col("end"))
+    stretches = materialize(winning_stretches(spans, ["user_id"], "label"))
     slotted = points.withColumn("second", epoch_seconds("date_time")).withColumn(
         "slot", F.shiftright("second", NARROWEST_BITS)
     )
@@ -29,12 +30,12 @@ def with_covering_label(points: DataFrame, activities: DataFrame, labels: DataFr
         .join(owners(activities), "activity_id")
     )
     choices = (
-        join_by_bucket(slots, "earliest", stretches, "label_start", "label_end", ["user_id"])
-        .filter((F.col("label_start") <= F.col("latest")) & (F.col("earliest") <= F.col("label_end")))
+        join_by_bucket(slots, "earliest", stretches, ["user_id"])
+        .filter((F.col("start") <= F.col("latest")) & (F.col("earliest") <= F.col("end")))
         .groupBy("activity_id", "slot")
-        .agg(F.collect_list(F.struct("label", "label_start", "label_end")).alias("choices"))
+        .agg(F.collect_list(F.struct("label", "start", "end")).alias("choices"))
     )
-    covering = F.filter("choices", lambda choice: F.col("second").between(choice.label_start, choice.label_end))
+    covering = F.filter("choices", lambda choice: F.col("second").between(choice.start, choice.end))
     return (
         slotted.join(choices, ["activity_id", "slot"], "left")
         .withColumn("label", F.array_min(covering)["label"])
@@ -52,30 +53,17 @@ def trip_legs(points: DataFrame, activities: DataFrame, labels: DataFrame) -> Da
 
 
 def best_overlap_labels(activities: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each activity that any of its user's labels overlaps, the longest overlap; ties go to the first line.
-
-    Only pairs that really overlap are formed, and they are reduced where they arise.
-    """
-    spans = materialize(_spans(first_labels(labels)).filter(F.col("label_start") < F.col("label_end")))
-    trips = activities.filter(F.col("start_date_time") < F.col("end_date_time")).select(
-        "user_id",
-        F.col("id").alias("activity_id"),
-        epoch_seconds("start_date_time").alias("start"),
-        epoch_seconds("end_date_time").alias("end"),
-    )
-    pairs = join_starting_inside(trips, "start", spans, "label_start", "label_end", ["user_id"]).unionByName(
-        join_starting_inside(spans, "label_start", trips, "start", "end", ["user_id"])
-    )
-    overlap = F.least("end", "label_end") - F.greatest("start", "label_start")
-    offer = F.struct(
-        (-overlap).alias("rank"),
-        "label.line_no",
-        "label.label_mode",
-        overlap.alias("overlap_seconds"),
-        (overlap / (F.col("end") - F.col("start"))).alias("coverage"),
-        ((F.col("start") == F.col("label_start")) & (F.col("end") == F.col("label_end"))).alias("is_exact"),
+    """For each activity that any of its user's labels overlaps, the longest overlap; ties go to the first line."""
+    trips = by_activity_id(activities).select("user_id", "activity_id", *_span("start_date_time", "end_date_time"))
+    has_length = F.col("start") < F.col("end")
+    offers = materialize(_spans(first_labels(labels)).filter(has_length))
+    return longest_overlaps(trips.dropna().filter(has_length), offers, ["user_id"]).select(
+        "activity_id",
+        "offer.label.*",
+        F.col("overlap").alias("overlap_seconds"),
+        (F.col("overlap") / (F.col("end") - F.col("start"))).alias("coverage"),
+        ((F.col("start") == F.col("offer.start")) & (F.col("end") == F.col("offer.end"))).alias("is_exact"),
     )
-    return pairs.groupBy("activity_id").agg(F.min(offer).alias("best")).select("activity_id", "best.*").drop("rank")
 
 
 def label_statuses(activities: DataFrame, labels: DataFrame) -> DataFrame:
@@ -126,9 +114,9 @@ def _trip_tallies(trips: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _spans(labels: DataFrame) -> DataFrame:
-    return labels.select(
-        "user_id",
-        F.struct("line_no", F.col("mode").alias("label_mode")).alias("label"),
-        epoch_seconds("start_time").alias("label_start"),
-        epoch_seconds("end_time").alias("label_end"),
-    )
+    label = F.struct("line_no", F.col("mode").alias("label_mode"))
+    return labels.select("user_id", label.alias("label"), *_span("start_time", "end_time"))
+
+
+def _span(start: str, end: str) -> list[Column]:
+    return [epoch_seconds(start).alias("start"), epoch_seconds(end).alias("end")]

@@ -8,7 +8,8 @@ from trailmill.functions.columns import first_known, is_finite, last_known, set_
 from trailmill.functions.geo import bad_position
 from trailmill.functions.tracks import GAP_SECONDS, known_altitude, step_seconds
 from trailmill.operators.steps import by_activity_id, owners, recorded, recording_order, steps
-from trailmill.scaling.intervals import join_starting_inside
+from trailmill.scaling.crowds import crowd_join
+from trailmill.scaling.intervals import join_inside
 from trailmill.scaling.joins import broadcast_if_small
 from trailmill.scaling.scratch import materialize
 
@@ -126,7 +127,7 @@ def overlapping_activities(activities: DataFrame) -> DataFrame:
     )
     later = spans.toDF("user_id", "later_id", "later_start", "later_end")
     return (
-        join_starting_inside(later, "later_start", spans, "start", "end", ["user_id"])
+        join_inside(later, "later_start", spans, ["user_id"], crowd_join)
         .filter((F.col("start") < F.col("later_start")) | (F.col("id") < F.col("later_id")))
         .select(
             "user_id",

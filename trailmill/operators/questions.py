@@ -13,6 +13,7 @@ from trailmill.functions.columns import ColumnOrName, column, rounded_ratio, sum
 from trailmill.functions.grid import cell_index
 from trailmill.functions.tracks import GAP_SECONDS, METERS_PER_FOOT, duration_seconds, folded_mode, step_km
 from trailmill.operators.steps import by_activity_id, measured_activities, points_of, steps
+from trailmill.scaling.concurrent import run_together
 from trailmill.scaling.scratch import materialize
 
 # What the standard questions ask about unless told otherwise.
@@ -148,7 +149,9 @@ def mobility_report(users: DataFrame, activities: DataFrame, points: DataFrame)
 
     The two questions that need every step share one pass over the points.
     """
-    step_totals = materialize(user_step_totals(activities, points))
+    step_totals, distance = run_together(
+        lambda: materialize(user_step_totals(activities, points)), lambda: total_distance(activities, points)
+    )
     answers = [
         _answers(
             dataset_counts(users, activities, points),
@@ -166,7 +169,7 @@ def mobility_report(users: DataFrame, activities: DataFrame, points: DataFrame)
             _answer(F.lit("most_hours"), "hours_year", "total_hours"),
             _answer(F.lit("same_year"), "same_year"),
         ),
-        _answers(total_distance(activities, points), _answer(amount="total_km")),
+        _answers(distance, _answer(amount="total_km")),
         _answers(top_altitude_gain(step_totals), _answer("user_id", amount="total_meters_gained")),
         _answers(invalid_activity_counts(step_totals), _answer("user_id", amount="invalid_activity_count")),
         _answers(users_in_cell(activities, points), _answer("user_id")),

@@ -151,7 +151,7 @@ def similar_routes(
 
     different_routes = routes.groupBy("checksum", "buckets").agg(F.min("activity_id").alias("activity_id"))
     mates = filed(different_routes).withColumnRenamed("activity_id", "similar_id")
-    further_offers = filed(routes.join(settled, "activity_id", "left_anti")).join(mates, "bucket")
+    further_offers = crowds.crowd_join(filed(routes.join(settled, "activity_id", "left_anti")), mates, ["bucket"])
     return settled.unionByName(_best_partners(further_offers, sized_tiles, min_similarity))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.operators import encounters, similarity
+from trailmill.operators import companions, encounters, similarity
 from trailmill.sources.store import Store
 
 
@@ -19,11 +19,11 @@ def user_encounters(
 
 
 def companion_groups(
-    spark: SparkSession, data_dir: str, *, min_minutes: int = encounters.COMPANION_MINUTES
+    spark: SparkSession, data_dir: str, *, min_minutes: int = companions.COMPANION_MINUTES
 ) -> DataFrame:
     """Group the users who travelled together, directly or by way of others."""
     store = Store(spark, data_dir)
-    return encounters.companion_groups(store.activities, store.points, min_minutes)
+    return companions.companion_groups(store.activities, store.points, min_minutes)
 
 
 def nearest_trajectories(

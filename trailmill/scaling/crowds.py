@@ -1,4 +1,4 @@
-"""Comparing rows that share a small slot of space and time, also when a crowd gathers in one."""
+"""Comparing rows that share a slot, such as a small piece of space and time, also when a crowd gathers in one."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.scaling.joins import broadcast_if_small
+from trailmill.scaling.scratch import materialize
 from trailmill.session import working_partitions
 from trailmill.settings import MAX_CROWD_ROWS
 
@@ -17,6 +18,10 @@ def in_shared_slots(rows: DataFrame, slot: Sequence[str], member: str) -> DataFr
     return rows.join(broadcast_if_small(shared), list(slot), "left_semi")
 
 
+def crowded_slots(rows: DataFrame, slot: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*slot).count().filter(F.col("count") > MAX_CROWD_ROWS.of(rows.sparkSession)).drop("count")
+
+
 def bundled(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Pack each group's different rows into arrays ``items`` of about the crowd limit, numbered by ``bundle``."""
     counts = rows.groupBy(*keys).agg(_parts(rows, F.count("*")).alias("bundles"))
@@ -28,22 +33,27 @@ def bundled(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Data
 
 
 def meetings(rows: DataFrame, slot: Sequence[str], member: str, weight: Column | None = None) -> DataFrame:
-    """Rows of different members that meet in a slot, as structs ``a`` and ``b`` with the lower member in ``a``.
+    """Rows of different members that meet in a slot, as structs ``a`` and ``b`` with the lower member in ``a``."""
+    row = F.struct(*(name for name in rows.columns if name not in slot))
+    shards = _parts(rows, F.count("*") if weight is None else F.sum(weight))
+    sizes = rows.groupBy(*slot).agg(shards.alias("left_shards"), shards.alias("right_shards"))
+    pairs = _join_shards(rows.select(*slot, row.alias("a")), rows.select(*slot, row.alias("b")), slot, sizes)
+    return pairs.filter(F.col("a")[member] < F.col("b")[member])
+
 
-    A crowded slot is dealt into shards, and every two shards meet under a join key of their own.
+def crowd_join(left: DataFrame, right: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """An inner join that shards the slots in which rows crowd, if the right side has any.
+
+    Spark's own skew handling goes by bytes, and so misses a slot that is small but pairs many with many.
     """
-    others = [name for name in rows.columns if name not in slot]
-    size = F.count("*") if weight is None else F.sum(weight)
-    dealt = rows.join(rows.groupBy(*slot).agg(_parts(rows, size).alias("shards")), list(slot)).select(
-        *slot,
-        F.struct(*others).alias("row"),
-        F.pmod(F.xxhash64(*others), F.col("shards")).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("other"),
-    )
-    keys = [*slot, "shard_a", "shard_b"]
-    left = dealt.withColumnsRenamed({"row": "a", "own": "shard_a", "other": "shard_b"})
-    right = dealt.withColumnsRenamed({"row": "b", "own": "shard_b", "other": "shard_a"})
-    return spread(left, *keys).join(right, keys).filter(F.col("a")[member] < F.col("b")[member]).select(*slot, "a", "b")
+
+    def shards(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*slot).agg(_parts(rows, F.count("*")).alias(name))
+
+    if crowded_slots(right, slot).isEmpty():
+        return left.join(right, list(slot))
+    sizes = materialize(shards(left, "left_shards").join(shards(right, "right_shards"), list(slot)))
+    return _join_shards(left, right, slot, sizes)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -51,5 +61,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(working_partitions(rows.sparkSession), *keys)
 
 
+def _join_shards(left: DataFrame, right: DataFrame, slot: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """Deal each side of a slot into shards, and let every two shards meet under a join key of their own."""
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(sizes, list(slot)).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_shards")).alias(f"{own}_shard"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)).alias(f"{other}_shard"),
+        )
+
+    shard = ["left_shard", "right_shard"]
+    spread_left = spread(dealt(left, "left", "right"), *slot, *shard)
+    return spread_left.join(dealt(right, "right", "left"), [*slot, *shard]).drop(*shard)
+
+
 def _parts(rows: DataFrame, size: Column) -> Column:
     return F.ceil(size / MAX_CROWD_ROWS.of(rows.sparkSession))

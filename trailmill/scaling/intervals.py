@@ -3,46 +3,56 @@
 An interval is filed under buckets of a width that suits its length, at most 17 of them, so one
 that lasts for years costs no more than one that lasts an hour. An instant looks into one bucket
 of each width in use. A key that holds a large share of the rows is thereby spread over time.
-All times here are whole seconds.
+Intervals have the columns ``start`` and ``end``, and all times are whole seconds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmill.scaling.crowds import crowded_slots
+
 # The narrowest bucket lasts 2**10 seconds, and each further width is 2**4 times the one before.
 NARROWEST_BITS = 10
 WIDENING_BITS = 4
 # Makes the seconds of every date since year 1 positive and keeps their low bits.
 _TIME_SHIFT = 2**38
+_BUCKET = ("bucket_bits", "bucket")
+
+Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
+
+def plain_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return left.join(right, keys)
 
 
 def join_by_bucket(
-    instants: DataFrame, at: str, intervals: DataFrame, start: str, end: str, keys: Sequence[str]
+    instants: DataFrame, at: str, intervals: DataFrame, keys: Sequence[str], join: Join = plain_join
 ) -> DataFrame:
     """Candidate pairs, each once: they include every interval that touches the narrowest bucket of ``at``."""
-    doublings = F.greatest(F.log2(F.col(end) - F.col(start) + 1) - NARROWEST_BITS, F.lit(0.0))
-    bits = NARROWEST_BITS + WIDENING_BITS * F.floor(doublings / WIDENING_BITS).cast("int")
-    sized = intervals.withColumn("bucket_bits", bits)
-    filed = sized.withColumn("bucket", F.explode(F.sequence(_bucket(start), _bucket(end))))
     probes = (
-        instants.withColumn("bucket_bits", sized.agg(F.collect_set("bucket_bits")).scalar())
+        instants.withColumn("bucket_bits", intervals.agg(F.collect_set(_bucket_bits())).scalar())
         .withColumn("bucket_bits", F.explode("bucket_bits"))
         .withColumn("bucket", _bucket(at))
     )
-    return probes.join(filed, [*keys, "bucket_bits", "bucket"]).drop("bucket_bits", "bucket")
+    return join(probes, _filed(intervals), [*keys, *_BUCKET]).drop(*_BUCKET)
 
 
-def join_starting_inside(
-    later: DataFrame, later_start: str, earlier: DataFrame, start: str, end: str, keys: Sequence[str]
+def join_inside(
+    instants: DataFrame, at: str, intervals: DataFrame, keys: Sequence[str], join: Join = plain_join
 ) -> DataFrame:
-    """Pairs in which ``later_start`` lies in ``[start, end)``. Of two intervals that overlap, one starts so."""
-    pairs = join_by_bucket(later, later_start, earlier, start, end, keys)
-    return pairs.filter((F.col(start) <= F.col(later_start)) & (F.col(later_start) < F.col(end)))
+    """Pairs in which ``at`` lies in ``[start, end)``. Of two intervals that overlap, one starts so in the other."""
+    pairs = join_by_bucket(instants, at, intervals, keys, join)
+    return pairs.filter((F.col("start") <= F.col(at)) & (F.col(at) < F.col("end")))
+
 
+def piled_keys(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys under which some instant would meet a crowd of intervals."""
+    return crowded_slots(_filed(intervals), [*keys, *_BUCKET]).select(*keys).distinct()
 
-def winning_stretches(intervals: DataFrame, start: str, end: str, keys: Sequence[str], rank: str) -> DataFrame:
+
+def winning_stretches(intervals: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
     """Thin out closed intervals, keeping for every instant the lowest ``rank`` that covers it.
 
     However deeply the input is piled up, only a few dozen results can cover one instant. Each
@@ -50,25 +60,35 @@ def winning_stretches(intervals: DataFrame, start: str, end: str, keys: Sequence
     instant has at most one pivot per bit on either side. Halves that share a pivot and a side nest,
     so each is cut back to the stretch in which it outranks the others.
     """
-    first, last = F.col(start) + _TIME_SHIFT, F.col(end) + _TIME_SHIFT
+    first, last = F.col("start") + _TIME_SHIFT, F.col("end") + _TIME_SHIFT
     unit = F.pow(2.0, F.floor(F.log2(F.greatest(first.bitwiseXOR(last), F.lit(1))))).cast("bigint")
     sides = F.array(
-        F.struct(F.lit(-1).alias("side"), (F.col("pivot") - F.col(start)).alias("reach")),
-        F.struct(F.lit(1).alias("side"), (F.col(end) - F.col("pivot")).alias("reach")),
+        F.struct(F.lit(-1).alias("side"), (F.col("pivot") - F.col("start")).alias("reach")),
+        F.struct(F.lit(1).alias("side"), (F.col("end") - F.col("pivot")).alias("reach")),
     )
     inward = Window.partitionBy(*keys, "pivot", "side").orderBy(F.desc("reach"))
     ends = [F.col("pivot") + F.col("side") * F.col(reach) for reach in ("inner_reach", "reach")]
     return (
-        intervals.withColumn("pivot", F.col(end) - last % unit)
+        intervals.withColumn("pivot", F.col("end") - last % unit)
         .select(*keys, rank, "pivot", F.inline(sides))
         .groupBy(*keys, "pivot", "side", "reach")
         .agg(F.min(rank).alias(rank))
         .withColumn("best_so_far", F.min(rank).over(inward))
         .filter(F.col(rank) == F.col("best_so_far"))
         .withColumn("inner_reach", F.lead("reach", default=-1).over(inward) + 1)
-        .select(*keys, rank, F.least(*ends).alias(start), F.greatest(*ends).alias(end))
+        .select(*keys, rank, F.least(*ends).alias("start"), F.greatest(*ends).alias("end"))
     )
 
 
+def _filed(intervals: DataFrame) -> DataFrame:
+    buckets = F.sequence(_bucket("start"), _bucket("end"))
+    return intervals.withColumn("bucket_bits", _bucket_bits()).withColumn("bucket", F.explode(buckets))
+
+
+def _bucket_bits() -> Column:
+    doublings = F.greatest(F.log2(F.col("end") - F.col("start") + 1) - NARROWEST_BITS, F.lit(0.0))
+    return NARROWEST_BITS + WIDENING_BITS * F.floor(doublings / WIDENING_BITS).cast("int")
+
+
 def _bucket(seconds: str) -> Column:
     return F.call_function("shiftright", F.col(seconds), F.col("bucket_bits"))

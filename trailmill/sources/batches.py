@@ -28,7 +28,7 @@ class AppendTable:
             # A stream's state advances only if the replayed batch is computed.
             writer.save(format="noop", mode="append")
         else:
-            writer.parquet(next_attempt(self.path, batch))
+            writer.option(folders.MARK_SUCCESS, True).parquet(next_attempt(self.path, batch))
 
     def batches(self, before: int | None = None) -> list[int]:
         """Numbers of the complete batches, ascending."""

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# A write counts as complete by its _SUCCESS file, so writers ask for one even where the cluster's default is off.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])

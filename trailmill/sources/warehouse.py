@@ -33,7 +33,7 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the given rows the whole content of a table, and read it back."""
         location = next_version(self.spark, self.folder, name)
-        rows.write.parquet(location)
+        rows.write.option(folders.MARK_SUCCESS, True).parquet(location)
         return self._read(location, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -74,8 +74,11 @@ class NamedTables:
         if table.name not in self.names():
             location = next_version(self.spark, self.folder, table.name)
             folders.make_folder(self.spark, location)
-            statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({table.ddl}) USING parquet LOCATION ?"
-            self.spark.sql(statement, [self._qualified(table), location])
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({table.ddl})"
+                f" USING parquet OPTIONS ('{folders.MARK_SUCCESS}' = 'true') LOCATION ?",
+                [self._qualified(table), location],
+            )
 
     def drop(self, table: Table, if_exists: bool = True) -> None:
         """Take a table out of the catalog. It has a location of its own, so its files stay."""
