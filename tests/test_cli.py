@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import query
@@ -25,3 +28,9 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_the_job_list_in_the_docs_is_current():
+    listing = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", listing, re.MULTILINE))
+    assert documented == {name: job.__doc__.splitlines()[0].replace("``", "`") for name, job in JOBS.items()}

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -15,7 +16,8 @@ HOLDOUT_FOLDS = 5
 # Modes are free text. All rarer ones share the last class, which answers with its commonest mode.
 MAX_CLASSES = 16
 _FOREST = {"numTrees": 20, "maxDepth": 8, "minInstancesPerNode": 2, "seed": 7}
-_ROWS_PER_PARTITION = 25_000
+# Training rows fill up to 16 small partitions first, and then as many large ones as they need.
+_SMALL_PARTITIONS, _SMALL_ROWS, _LARGE_ROWS = 16, 10_000, 1_000_000
 
 
 def holdout_fold() -> Column:
@@ -64,10 +66,11 @@ def assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def in_fixed_layout(rows: DataFrame, key: str, size: int) -> DataFrame:
     """MLlib draws random numbers by partition and position, so both are derived from the rows' keys."""
-    return rows.repartition(math.ceil(size / _ROWS_PER_PARTITION), key).sortWithinPartitions(key)
+    partitions = math.ceil(max(min(size / _SMALL_ROWS, _SMALL_PARTITIONS), size / _LARGE_ROWS))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
-def _fit(forest, training: DataFrame, features: Sequence[str], label: Column, key: str, size: int):
+def _fit(forest: Estimator, training: DataFrame, features: Sequence[str], label: Column, key: str, size: int) -> Model:
     examples = assembled(in_fixed_layout(training.select(key, label, *features), key, size), features)
     with cached(examples.select("label", "features")) as examples:
         return forest.fit(examples)

@@ -13,6 +13,7 @@ from trailmill.operators.cells import DISTRICT_DIGITS, cell_entries
 from trailmill.operators.steps import located, owners, recording_order, timed
 from trailmill.scaling.paths import shortest_costs
 from trailmill.scaling.scratch import cached, materialize
+from trailmill.session import working_partitions
 from trailmill.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 
 RANK_ITERATIONS = 20
@@ -37,8 +38,9 @@ def mutual_ranks(
     links = materialize(visits.join(owners(activities), "activity_id").select("user_id", "cell").distinct())
     cells = materialize(links.groupBy("cell").agg(F.count("*").cast("double").alias("score")))
     cell_count, link_count = cells.agg(F.count("*"), sum_or_zero("score")).first()
-    if cell_count <= MAX_BROADCAST_ROWS.of(links.sparkSession):
-        partitions = int(link_count // MAX_GROUP_ROWS.of(links.sparkSession)) + 1
+    spark = links.sparkSession
+    if cell_count <= MAX_BROADCAST_ROWS.of(spark):
+        partitions = min(int(link_count) // MAX_GROUP_ROWS.of(spark) + 1, working_partitions(spark))
         with cached(links.repartition(partitions, "user_id").sortWithinPartitions("user_id")) as resident:
             cells = _iterate(partial(_next_by_broadcast, resident), cells, iterations - 1)
     else:

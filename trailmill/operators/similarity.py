@@ -120,39 +120,49 @@ def similar_routes(
         .groupBy("activity_id", tile.alias("tile"))
         .agg(F.collect_set(cell_key()).alias("cells"))
     )
+    routes = materialize(_signatures(tiles).filter(F.col("size") >= min_cells))
+    sized_tiles = tiles.join(routes.select("activity_id", "size"), "activity_id")
+    settled = materialize(_best_partners(_outermost_mates(routes), sized_tiles, min_similarity))
+    further_offers = _all_mates(routes.join(settled, "activity_id", "left_anti"), routes)
+    return settled.unionByName(_best_partners(further_offers, sized_tiles, min_similarity))
+
 
-    def band(number: int) -> Column:
-        seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
+def _signatures(tiles: DataFrame) -> DataFrame:
+    """Each route's number of cells, a checksum of them, and its MinHash bucket in every band."""
+
+    def bucket(band: int) -> Column:
+        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
         return F.xxhash64(*(F.min(F.xxhash64("cell", F.lit(seed))) for seed in seeds))
 
-    routes = materialize(
+    return (
         tiles.select("activity_id", F.explode("cells").alias("cell"))
         .groupBy("activity_id")
         .agg(
             F.count("*").alias("size"),
             F.bit_xor(F.xxhash64("cell")).alias("checksum"),
-            F.array(*map(band, range(_BANDS))).alias("buckets"),
+            F.array(*map(bucket, range(_BANDS))).alias("buckets"),
         )
-        .filter(F.col("size") >= min_cells)
     )
-    sized_tiles = tiles.join(routes.select("activity_id", "size"), "activity_id")
 
-    def filed(chosen: DataFrame) -> DataFrame:
-        return chosen.select("activity_id", F.explode("buckets").alias("bucket"))
 
+def _outermost_mates(routes: DataFrame) -> DataFrame:
     outermost = (
-        filed(routes)
+        _filed(routes)
         .groupBy("bucket")
         .agg(F.min("activity_id").alias("lowest"), F.max("activity_id").alias("highest"))
         .filter(F.col("lowest") < F.col("highest"))
     )
-    offers = filed(routes).join(outermost, "bucket").withColumn("similar_id", F.explode(F.array("lowest", "highest")))
-    settled = materialize(_best_partners(offers, sized_tiles, min_similarity))
+    return _filed(routes).join(outermost, "bucket").withColumn("similar_id", F.explode(F.array("lowest", "highest")))
+
 
+def _all_mates(seekers: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every route in the seekers' buckets, with one standing for each set of equal routes."""
     different_routes = routes.groupBy("checksum", "buckets").agg(F.min("activity_id").alias("activity_id"))
-    mates = filed(different_routes).withColumnRenamed("activity_id", "similar_id")
-    further_offers = crowds.crowd_join(filed(routes.join(settled, "activity_id", "left_anti")), mates, ["bucket"])
-    return settled.unionByName(_best_partners(further_offers, sized_tiles, min_similarity))
+    return crowds.crowd_join(_filed(seekers), _filed(different_routes).toDF("similar_id", "bucket"), ["bucket"])
+
+
+def _filed(routes: DataFrame) -> DataFrame:
+    return routes.select("activity_id", F.explode("buckets").alias("bucket"))
 
 
 def _best_partners(offers: DataFrame, tiles: DataFrame, min_similarity: float) -> DataFrame:

@@ -32,7 +32,10 @@ class CircleIndex:
         )
         # At most six sides lie between the smallest and the size of the globe.
         self.sides = [row.side_m for row in sized.select("side_m").distinct().collect()] or [_SMALLEST_SIDE_M]
-        self.filed = with_cubes_within(sized, reach, F.col("side_m")).drop(*geo.AXES)
+        side = F.col("side_m")
+        # Cubes high above or deep below the surface can hold no position.
+        height = geo.length([(F.col(index) + 0.5) * side for index in CUBE]) - geo.EARTH_RADIUS_M
+        self.filed = with_cubes_within(sized, reach, side).filter(F.abs(height) < side).drop(*geo.AXES)
 
     def containing(self, positions: DataFrame) -> DataFrame:
         """Each valid position ``(lat, lon, ...)`` beside every circle that it lies in."""
