@@ -93,6 +93,7 @@ def test_upserts_and_deletions_hold_across_snapshots(spark, tmp_path):
         table.write(batch, names(spark, *rows), replacing=names(spark, *((key, None) for key in replaced)))
         assert_same_rows(table.read().collect(), state.items())
     assert_same_rows(table.read(before=2).collect(), history[1][2].items())
+    assert_same_rows(table.read(among=spark.range(3)).collect(), [(2, "back")])
     assert all("batch=2" in path or "batch=3" in path for path in table.read().inputFiles())
 
 

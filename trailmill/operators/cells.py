@@ -9,7 +9,7 @@ from trailmill.functions.clock import SECONDS_PER_HOUR
 from trailmill.functions.geo import valid_position
 from trailmill.functions.grid import CELL, cell_of_key, map_cell, position_key
 from trailmill.functions.tracks import duration_seconds, folded_mode, has_speed, step_km, step_seconds
-from trailmill.operators.steps import by_activity_id, located, owners, points_of, recording_order, steps, trip_ends
+from trailmill.operators.steps import by_activity_id, located, owners, points_of, recording_order, trip_ends
 from trailmill.scaling.scratch import materialize
 from trailmill.scaling.sequences import Sequences
 
@@ -86,7 +86,8 @@ def road_speeds(
     """Mean speed of road traffic by the cell and hour in which a step begins."""
     on_road = activities.filter(folded_mode().isin(*modes))
     return (
-        steps(points_of(on_road, points))
+        recording_order(points)
+        .with_previous(points_of(on_road, points), ["lat", "lon", "date_time"])
         .filter(has_speed())
         .withColumns({**map_cell(digits, "prev_lat", "prev_lon"), "hour_of_day": F.hour("prev_date_time")})
         .groupBy(*CELL, "hour_of_day")

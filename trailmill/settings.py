@@ -28,7 +28,7 @@ MAX_GROUP_ROWS = Limit("spark.trailmill.maxGroupRows", 50_000, lowest=2)
 MAX_CROWD_ROWS = Limit("spark.trailmill.maxCrowdRows", 256)
 # Graph edges that one task holds in memory. Larger graphs are contracted or sharded.
 MAX_TASK_EDGES = Limit("spark.trailmill.maxTaskEdges", 250_000)
-# Rows of fixed-width join keys that may be broadcast, some tens of megabytes. More are shuffled.
+# Rows of join keys that may be broadcast, some tens of megabytes. More are shuffled.
 MAX_BROADCAST_ROWS = Limit("spark.trailmill.maxBroadcastRows", 500_000, lowest=0)
 # Positions that a nearest-neighbour search may broadcast. More are searched by joins.
 MAX_BROADCAST_SITES = Limit("spark.trailmill.maxBroadcastSites", 5_000, lowest=0)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailmill.scaling.joins import broadcast_if_small
 from trailmill.schemas import Table, literal_table
 from trailmill.sources import folders
 from trailmill.sources.store import complete_batches, next_attempt, table_path
@@ -69,23 +70,27 @@ class UpsertTable:
         return self.snapshots.read_batches([-1]).drop("batch")
 
     def write(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Upsert rows. Keys in ``replacing`` that are not among the new rows are deleted."""
+        """Upsert rows, and delete those of the stored rows in ``replacing`` whose key is not among them."""
         changes = rows.select(*self.table.columns, F.lit(False).alias("is_deleted"))
         if replacing is not None:
-            deletions = replacing.select(*self.key, F.lit(True).alias("is_deleted"))
-            changes = self._first(changes.unionByName(deletions, allowMissingColumns=True), F.asc("is_deleted"))
+            deletions = replacing.select(*self.table.columns, F.lit(True).alias("is_deleted"))
+            changes = self._first(changes.union(deletions), F.asc("is_deleted"))
         self.changes.write(batch, changes)
-        if (batch + 1) % self.snapshot_every == 0:
-            self.snapshots.write(batch, self._merged(self.snapshots.batches(batch), self.changes.batches(batch + 1)))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the table as it was before a given batch."""
-        return self._merged(self.snapshots.batches(before), self.changes.batches(before))
-
-    def _merged(self, snapshots: list[int], changes: list[int]) -> DataFrame:
-        base = self.snapshots.read_batches(snapshots[-1:]).drop("batch")
-        recent = [batch for batch in changes if not snapshots or batch > snapshots[-1]]
-        latest = self.changes.read_batches(recent)
+        if (batch + 1) % self.snapshot_every == 0 and batch not in self.snapshots.batches():
+            self.snapshots.write(batch, self.read(before=batch + 1))
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the table as it was before a given batch.
+
+        ``among`` selects rows by columns that never change for a key. It applies before the
+        versions are merged, so that looking up a few rows shuffles only those.
+        """
+        snapshot = self.snapshots.batches(before)[-1:]
+        recent = [batch for batch in self.changes.batches(before) if not snapshot or batch > snapshot[0]]
+        base, latest = self.snapshots.read_batches(snapshot).drop("batch"), self.changes.read_batches(recent)
+        if among is not None:
+            wanted = broadcast_if_small(among.distinct())
+            base, latest = (rows.join(wanted, among.columns, "left_semi") for rows in (base, latest))
         if len(recent) > 1:
             latest = self._first(latest, F.desc("batch"))
         unchanged = base.join(latest, self.key, "left_anti")

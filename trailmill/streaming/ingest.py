@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trailmill.functions.geo import bad_position
 from trailmill.operators import changes, ingest
 from trailmill.scaling.concurrent import run_together
+from trailmill.scaling.joins import having_key
 from trailmill.scaling.scratch import cached, materialize
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, POINT_FEED, REJECTS, Table
 from trailmill.session import session_defaults
@@ -92,8 +93,10 @@ def stream_upsert_activities(spark: SparkSession, data_dir: str, **stream_option
     )
 
     def upsert(batch: int, changed: DataFrame) -> None:
+        changed = materialize(changed)
+        extended = having_key(stored, changed, "id").withColumn("is_stored", F.lit(True))
         is_new = F.col("is_stored").isNull()
-        merged = changed.join(stored.withColumn("is_stored", F.lit(True)), "id", "left").withColumns(
+        merged = changed.join(extended, "id", "left").withColumns(
             {
                 "user_id": F.when(is_new, F.col("live_user_id")).otherwise(F.col("user_id")),
                 "start_date_time": F.when(is_new, F.col("live_start")).otherwise(F.col("start_date_time")),

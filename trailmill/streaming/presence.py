@@ -44,7 +44,8 @@ def stream_user_sessions(
 
     def absorb(batch: int, new_points: DataFrame) -> None:
         bursts = materialize(sessions.bursts(new_points, gap_seconds))
-        affected = materialize(sessions.within_reach(table.read(before=batch), bursts, gap_seconds))
+        earlier = table.read(before=batch, among=bursts.select("user_id"))
+        affected = materialize(sessions.within_reach(earlier, bursts, gap_seconds))
         table.write(batch, sessions.merge(affected.unionByName(bursts), gap_seconds), replacing=affected)
 
     timed_points = run.feed(data_dir).select("point_id", "user_id", "date_time").dropna()

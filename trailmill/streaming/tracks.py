@@ -64,7 +64,7 @@ def stream_gap_alerts(
 
     def revise(batch: int, blocks: DataFrame) -> None:
         still_open = blocks.select("activity_id", F.inline(F.array_compact(F.array_append("inner_alerts", alert))))
-        alerts.write(batch, still_open, replacing=alerts.read(before=batch).join(blocks, "activity_id", "left_semi"))
+        alerts.write(batch, still_open, replacing=alerts.read(before=batch, among=blocks.select("activity_id")))
 
     _follow_blocks(run, run.feed(data_dir), ["user_id", "date_time"], {"inner_alerts": F.collect_list(alert)}, revise)
     return alerts.read()
@@ -107,8 +107,8 @@ def _follow_blocks(
 
     def update(batch: int, changed: DataFrame) -> None:
         summaries.write(batch, summarize(changed))
-        touched = summaries.changes.read_batches([batch])
-        blocks = materialize(summaries.read(before=batch + 1).join(touched, "activity_id", "left_semi"))
+        touched = summaries.changes.read_batches([batch]).select("activity_id")
+        blocks = materialize(summaries.read(before=batch + 1, among=touched))
         linked = Sequences.measure(blocks, ["activity_id"], "block").with_previous(blocks, ["last"])
         on_change(batch, linked.select("activity_id", *measures, "first.*", *as_previous("prev_last")))
 
