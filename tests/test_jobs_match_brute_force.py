@@ -35,6 +35,20 @@ def test_stays_of_a_slow_drift_chain_from_piece_to_piece(spark, tmp_path, tight_
     assert_same_rows(stays, brute_force.stays(tmp_path, 200, 1200))
 
 
+def test_stays_of_parked_loggers_span_many_pieces(spark, tmp_path, tight_limits):
+    rng, data = random.Random(7), Recordings()
+
+    def parked(east_m, seconds):
+        return [(*offset(rng.gauss(0, 10), rng.gauss(east_m, 10)), at(second)) for second in seconds]
+
+    data.add(1, "a", parked(0, range(0, 3000, 10)) + parked(900, range(3000, 5120, 10)))
+    data.add(2, "stuck clock", parked(0, [0] * 200))
+    data.add(3, "clock set back", parked(0, [9000] * 70 + list(range(0, 2000, 10))))
+    stays = geography.stay_points(spark, data.write(tmp_path)).collect()
+    assert sorted((stay.activity_id, stay.point_count) for stay in stays) == [(1, 212), (1, 300), (3, 200)]
+    assert_same_rows(stays, brute_force.stays(tmp_path, 200, 1200))
+
+
 def test_simplified_recordings_keep_their_shape_with_few_points(spark, folder):
     kept = quality.simplify_trajectories(spark, folder).collect()
     kept_ids, tracks = {row.point_id for row in kept}, brute_force.recordings(folder)

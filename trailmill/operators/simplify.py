@@ -38,7 +38,9 @@ def _thin(rows: pd.DataFrame, starts: np.ndarray, tolerance: float) -> pd.DataFr
         stretch = np.cumsum(opens_stretch) - 1
         worst = np.maximum.reduceat(stray, np.flatnonzero(opens_stretch))[stretch]
         farthest = np.flatnonzero((stray == worst) & (worst > tolerance))
-        keep[undecided[farthest[np.unique(stretch[farthest], return_index=True)[1]]]] = True
+        # Of equally far points the middle one is taken, so that a track that flips between two fixes halves.
+        _, first_tie, ties = np.unique(stretch[farthest], return_index=True, return_counts=True)
+        keep[undecided[farthest[first_tie + ties // 2]]] = True
         undecided = undecided[(worst > tolerance) & ~keep[undecided]]
     return rows.loc[keep, ["id", "activity_id", "lat", "lon"]]
 

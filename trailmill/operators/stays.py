@@ -12,9 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmill.functions import arrays
+from trailmill.functions import arrays, geo
 from trailmill.functions.clock import epoch_seconds, from_epoch_seconds
-from trailmill.functions.grid import SLACK_M
+from trailmill.functions.grid import bounding_box
 from trailmill.operators.steps import recording_order, timed
 from trailmill.scaling.scratch import materialize
 from trailmill.scaling.sequences import Sequences
@@ -25,9 +25,10 @@ STAY_SECONDS = 1200
 # A run is open if it reached the end of the points seen so far and so may go on in the next piece.
 _RUNS = (
     "activity_id bigint, piece bigint, id bigint, second bigint, lat double, lon double,"
-    " last_id bigint, last_second bigint, point_count bigint, is_open boolean"
+    " last_id bigint, last_second bigint, point_count bigint, is_open boolean, next_piece bigint"
 )
 _ANCHOR = ["activity_id", "piece", "id", "second", "lat", "lon"]
+_FACES = [f"{side}_{axis}" for side in ("min", "max") for axis in geo.AXES]
 
 
 def stay_points(points: DataFrame, radius_m: float = STAY_RADIUS_M, min_seconds: int = STAY_SECONDS) -> DataFrame:
@@ -56,23 +57,53 @@ def stay_points(points: DataFrame, radius_m: float = STAY_RADIUS_M, min_seconds:
 
 
 def _candidates_across_pieces(order: Sequences, pieces: DataFrame, reach: float, min_seconds: int) -> DataFrame:
-    """Find runs within all pieces at once, then send the open ones on, one piece further in each pass."""
-    is_long = F.col("last_second") - F.col("second") >= min_seconds
+    """Find runs within all pieces at once, then follow the open ones of each piece through later pieces."""
+    keys, is_long = list(order.piece_keys), F.col("last_second") - F.col("second") >= min_seconds
+    piece_boxes = materialize(_boxes(pieces.filter(F.col("piece") > 0), *keys))
     runs = order.map_pieces(pieces, partial(_runs, reach=reach, full_size=order.block_rows), _RUNS)
 
     def extend(open_runs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        return _extended(open_runs.drop(columns="ahead"), rows.sort_values("id"), reach)
+        return _extended(open_runs, rows.sort_values("id"), reach)
 
     closed = []
     while True:
         runs = materialize(runs.filter(F.col("is_open") | is_long))
         closed.append(runs.filter(~F.col("is_open")))
-        moving = runs.filter("is_open").withColumn("ahead", F.col("piece") + len(closed))
-        if moving.isEmpty():
+        if runs.filter("is_open").isEmpty():
             return materialize(reduce(DataFrame.unionByName, closed))
-        wanted = moving.select("activity_id", "ahead").distinct().toDF(*order.piece_keys)
-        awaited = pieces.join(wanted, list(order.piece_keys), "left_semi").groupBy(*order.piece_keys)
-        runs = moving.groupBy("activity_id", "ahead").cogroup(awaited).applyInPandas(extend, _RUNS)
+        leaps = materialize(_leaps(runs.filter("is_open"), piece_boxes, reach))
+        skipped_points = (F.col("landing") - F.col("next_piece")) * order.block_rows
+        moved = (
+            runs.filter("is_open")
+            .join(leaps, keys)
+            .withColumns({"point_count": F.col("point_count") + skipped_points, "next_piece": F.col("landing")})
+            .drop("landing")
+        )
+        ahead = pieces.withColumnRenamed("piece", "landing").join(leaps, ["activity_id", "landing"])
+        runs = moved.groupBy(*keys).cogroup(ahead.groupBy(*keys)).applyInPandas(extend, _RUNS)
+
+
+def _leaps(open_runs: DataFrame, piece_boxes: DataFrame, reach: float) -> DataFrame:
+    """For each piece's open runs, the ``landing`` piece: the next, or the last of those that surely stay in reach.
+
+    This takes the runs of a parked logger to its last piece in one pass.
+    """
+
+    def leap(sources: pd.DataFrame, later: pd.DataFrame) -> pd.DataFrame:
+        # The first piece lies ahead of nothing and has no box, so box i belongs to piece i + 1.
+        begin, limit = sources["next_piece"].to_numpy() - 1, np.full(len(sources), len(later))
+        boxes = (frame[_FACES].to_numpy() for frame in (sources, later.sort_values("piece")))
+        landing = np.maximum(arrays.first_out_of_reach(*boxes, begin, limit, reach), begin + 1)
+        return sources[["activity_id", "piece"]].assign(landing=landing)
+
+    origins = _boxes(open_runs, "activity_id", "piece", "next_piece").groupBy("activity_id")
+    together = origins.cogroup(piece_boxes.groupBy("activity_id"))
+    return together.applyInPandas(leap, "activity_id bigint, piece bigint, landing bigint")
+
+
+def _boxes(positions: DataFrame, *keys: str) -> DataFrame:
+    boxes = positions.withColumns(geo.cartesian()).groupBy(*keys).agg(bounding_box().alias("box"))
+    return boxes.select(*keys, "box.*")
 
 
 def _choose_across_pieces(order: Sequences, candidates: DataFrame) -> DataFrame:
@@ -100,12 +131,13 @@ def _runs(rows: pd.DataFrame, starts: np.ndarray, reach: float, full_size: int)
     track, index = _track(rows), np.arange(len(rows))
     sizes = np.diff(starts, append=len(rows))
     limit = np.repeat(starts + sizes, sizes)
-    beyond = _first_outside(track, track, index + 1, limit, reach)
+    beyond = arrays.first_out_of_reach(track, track, index + 1, limit, reach)
     return rows[_ANCHOR].assign(
         last_id=rows["id"].to_numpy()[beyond - 1],
         last_second=rows["second"].to_numpy()[beyond - 1],
         point_count=beyond - index,
         is_open=(beyond == limit) & np.repeat(sizes == full_size, sizes),
+        next_piece=rows["piece"] + 1,
     )
 
 
@@ -113,34 +145,17 @@ def _extended(runs: pd.DataFrame, rows: pd.DataFrame, reach: float) -> pd.DataFr
     """Open runs continued over the next piece. Without one, the recording and so the runs end."""
     if rows.empty:
         return runs.assign(is_open=False)
-    taken = _first_outside(_track(runs), _track(rows), np.zeros(len(runs), int), np.full(len(runs), len(rows)), reach)
+    begin, limit = np.zeros(len(runs), dtype=np.int64), np.full(len(runs), len(rows))
+    taken = arrays.first_out_of_reach(_track(runs), _track(rows), begin, limit, reach)
     return runs.assign(
         last_id=np.where(taken > 0, rows["id"].to_numpy()[taken - 1], runs["last_id"]),
         last_second=np.where(taken > 0, rows["second"].to_numpy()[taken - 1], runs["last_second"]),
         point_count=runs["point_count"] + taken,
         is_open=taken == len(rows),
+        next_piece=runs["next_piece"] + 1,
     )
 
 
-def _first_outside(
-    anchors: np.ndarray, track: np.ndarray, begin: np.ndarray, limit: np.ndarray, reach: float
-) -> np.ndarray:
-    """For each anchor, the first index of the track from ``begin`` that is out of reach, or else ``limit``.
-
-    The track cannot leave the circle before it has travelled as far as the edge, so that part is skipped.
-    """
-    travelled = np.r_[0.0, np.cumsum(np.minimum(arrays.length(np.diff(track, axis=0)), reach + 1))]
-    at = begin.copy()
-    active = np.flatnonzero(at < limit)
-    while active.size:
-        room = reach - arrays.length(track[at[active]] - anchors[active])
-        active, room = active[room >= 0], room[room >= 0]
-        in_doubt = np.searchsorted(travelled, travelled[at[active]] + room - SLACK_M, side="right")
-        at[active] = np.clip(in_doubt, at[active] + 1, limit[active])
-        active = active[at[active] < limit[active]]
-    return at
-
-
 def _choose(candidates: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     first, last = candidates["id"].to_numpy(), candidates["last_id"].to_numpy()
     bounds = zip(starts, [*starts[1:], len(candidates)])
@@ -159,4 +174,5 @@ def _greedy(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def _track(rows: pd.DataFrame) -> np.ndarray:
-    return arrays.cartesian(rows["lat"].to_numpy(), rows["lon"].to_numpy())
+    """Positions as boxes without extent."""
+    return np.tile(arrays.cartesian(rows["lat"].to_numpy(), rows["lon"].to_numpy()), 2)

@@ -6,6 +6,7 @@ No file is ever removed: superseded versions are left to the owner's retention r
 """
 
 import hashlib
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -17,10 +18,14 @@ from trailmill.schemas import Table
 from trailmill.sources import folders
 from trailmill.sources.store import Store, latest_version, next_version
 
+log = logging.getLogger(__name__)
+
 
 def target_folder(spark: SparkSession, target: str | None) -> str:
     """The folder that a job writes to: the given one, or else a fresh scratch folder."""
-    return str(target) if target else scratch_folder(spark, "tables")
+    folder = str(target) if target else scratch_folder(spark, "tables")
+    log.info("Writing tables to %s", folder)
+    return folder
 
 
 class Warehouse:
