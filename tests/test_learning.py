@@ -71,6 +71,13 @@ def test_awkward_data_gives_exactly_the_eligible_rows(spark, awkward_dir, name,
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
 
+@pytest.mark.parametrize("name", ["predict_point_modes", "predict_destination", "detect_unusual_trips"])
+def test_splitting_long_recordings_gives_the_same_rows(spark, awkward_dir, request, name):
+    whole = JOBS[name](spark, awkward_dir).collect()
+    request.getfixturevalue("tight_limits")
+    assert_same_rows([row[:3] for row in JOBS[name](spark, awkward_dir).collect()], [row[:3] for row in whole])
+
+
 def test_without_training_data_nothing_is_made_up(spark, tmp_path):
     data = Recordings()
     data.add(5, "a", [(*offset(0, 50 * step - 400), at(30 * step)) for step in range(12)], "walk")

@@ -73,8 +73,9 @@ def predict_point_modes(activities: DataFrame, points: DataFrame, labels: DataFr
         .withColumn("known_mode", folded_mode("label_mode"))
         .join(by_activity_id(activities), "activity_id", "left_semi")
     )
+    motion = _with_motion(order, order.settle(fixes))
     described = materialize(
-        order.pieces(_with_motion(order, fixes), before=_WIDE_POINTS, after=_WIDE_POINTS)
+        order.pieces(order.settle(motion), before=_WIDE_POINTS, after=_WIDE_POINTS)
         .select(F.col("id").alias("point_id"), "activity_id", "known_mode", "is_own", *_finished(features))
         .filter("is_own")
     )
@@ -112,7 +113,7 @@ def _with_motion(order: Sequences, fixes: DataFrame) -> DataFrame:
     )
     plausible = measured.withColumn("kmh", F.when(F.col("kmh") < IMPOSSIBLE_KMH, F.col("kmh")))
     is_moving = (F.col("kmh") >= STANDING_KMH) & (F.col("prev_kmh") >= STANDING_KMH)
-    return order.with_previous(plausible, ["kmh", "heading"]).withColumns(
+    return order.with_previous(order.settle(plausible), ["kmh", "heading"]).withColumns(
         {
             "turn": F.when(is_moving, 1 - F.cos(F.col("heading") - F.col("prev_heading"))),
             "jolt": F.abs(F.col("kmh") - F.col("prev_kmh")) / (F.col("kmh") + F.col("prev_kmh") + 1),

@@ -1,5 +1,6 @@
 """Changes to a filled store: appending points, merging a delivery and purging users."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trailmill import schemas
 from trailmill.functions.clock import day_number
+from trailmill.functions.columns import ColumnOrName
 from trailmill.operators.steps import by_activity_id
 from trailmill.scaling.joins import broadcast_if_small
 from trailmill.scaling.numbering import with_offset
@@ -29,14 +31,16 @@ def with_point_counts(activities: DataFrame, points: DataFrame) -> DataFrame:
     return by_activity_id(activities).join(counts, "activity_id", "left").fillna({"point_count": 0})
 
 
+def with_new_ids(rows: DataFrame, order: Sequence[ColumnOrName], after_id: int) -> DataFrame:
+    """Give any rows an ``id``, counting on from ``after_id`` in the given order without gaps."""
+    return with_offset(rows, "id", order).withColumn("id", F.col("id") + after_id + 1)
+
+
 def feed_as_trackpoints(feed: DataFrame, after_id: int) -> DataFrame:
     """Each uploaded point once, with consecutive ids above ``after_id`` in recording order."""
     points = feed.select("point_id", "activity_id", "lat", "lon", "altitude", "date_time").dropDuplicates(["point_id"])
-    return (
-        with_offset(points, "earlier", [F.asc_nulls_last("activity_id"), "point_id"])
-        .withColumns({"id": F.col("earlier") + after_id + 1, "date_days": day_number("date_time")})
-        .select(*schemas.TRACKPOINTS.columns)
-    )
+    numbered = with_new_ids(points, [F.asc_nulls_last("activity_id"), "point_id"], after_id)
+    return numbered.withColumn("date_days", day_number("date_time")).select(*schemas.TRACKPOINTS.columns)
 
 
 def merge_activities(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trailmill.functions.clock import epoch_seconds
 from trailmill.functions.tracks import folded_mode
 from trailmill.operators.labels import first_labels
-from trailmill.operators.steps import POINT_VALUES, by_activity_id, owners, recorded, recording_order, segments
+from trailmill.operators.steps import by_activity_id, owners, recorded, recording_order, segments
 from trailmill.scaling.intervals import NARROWEST_BITS, join_by_bucket, winning_stretches
 from trailmill.scaling.overlaps import longest_overlaps
 from trailmill.scaling.scratch import materialize
@@ -48,8 +48,8 @@ def trip_legs(points: DataFrame, activities: DataFrame, labels: DataFrame) -> Da
     order = recording_order(points)
     labelled = with_covering_label(recorded(points), activities, labels).withColumn("mode", folded_mode("label_mode"))
     changes_mode = F.col("prev_id").isNotNull() & ~F.col("mode").eqNullSafe(F.col("prev_mode"))
-    legs = segments(order, order.with_previous(labelled, ["id", "mode", *POINT_VALUES]), changes_mode, "mode")
-    return legs.withColumnRenamed("segment_no", "leg_no")
+    steps = order.with_previous(order.settle(labelled), ["id", "mode", "lat", "lon"])
+    return segments(order, steps, changes_mode, "mode").withColumnRenamed("segment_no", "leg_no")
 
 
 def best_overlap_labels(activities: DataFrame, labels: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def merge(sessions: DataFrame, gap_seconds: int) -> DataFrame:
         .groupBy("user_id", "moment")
         .agg(F.sum("change").alias("change"), F.sum("point_count").alias("point_count"))
     )
-    counted = order.with_running_sum(moments, "open_now", F.col("change"))
+    counted = order.settle(order.with_running_sum(moments, "open_now", F.col("change")))
     return (
         order.with_running_sum(counted, "session_no", (F.col("open_now") == F.col("change")).cast("int"))
         .groupBy("user_id", "session_no")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmill.functions.columns import floor_div
+from trailmill.scaling.scratch import materialize
 from trailmill.settings import MAX_GROUP_ROWS
 
 # Takes sorted rows of whole pieces and the row number at which each piece starts.
@@ -58,6 +59,10 @@ class Sequences:
         """Shuffle early, so that an aggregate within groups and a later window share one exchange."""
         return rows if self.is_split else rows.repartition(*self.keys)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint rows that were costly to make, if the plan is split: it then reads its input twice."""
+        return materialize(rows) if self.is_split else rows
+
     def with_previous(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``prev_<column>`` from the row before; null on a group's first row."""
         return self._with_neighbour(rows, columns, "prev_", F.lag, F.max_by)

@@ -1,4 +1,4 @@
-"""Size limits at which a job changes its plan. They never change what a job computes.
+"""Size limits at which a job changes its plan. No exact result depends on them.
 
 Each is an ordinary Spark setting, for example ``--conf spark.trailmill.maxGroupRows=200000``.
 """
