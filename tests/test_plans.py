@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from tests.building import Recordings, at, label
 from trailmill.jobs import JOBS
+from trailmill.schemas import ACTIVITIES, LABEL_LINES
 from trailmill.session import session_settings
+from trailmill.sources.store import Store
+from trailmill.sources.warehouse import Warehouse
 
 BUILT_IN_ONLY = [
     "mobility_report",
@@ -21,6 +25,7 @@ BUILT_IN_ONLY = [
     "user_encounters",
 ]
 ONE_PASS = ["top_altitude_gain", "activity_summaries", "split_at_gaps", "resample_trajectories", "smooth_altitude_gain"]
+HOT_JOIN_KEYS = {"match_labels": "user_id", "radius_of_gyration": "user_id", "duplicate_trajectories": "point_count"}
 
 
 @pytest.fixture
@@ -74,6 +79,28 @@ def test_a_ranking_per_user_is_trimmed_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_user_destinations"))
 
 
+@pytest.mark.parametrize("name, key", HOT_JOIN_KEYS.items())
+def test_a_join_on_a_hot_key_is_split(spark, tmp_path, capsys, name, key):
+    data = Recordings()
+    for number in range(3000):
+        data.add(number, "112", [(1.0, 2.0, at(0))])
+    labels = [("112", number, label(at(number), at(2 * number), "walk")) for number in range(2, 3000)]
+    folder = data.write(tmp_path, label_lines=labels, labeled_ids=[("112",)])
+    for table in (ACTIVITIES, LABEL_LINES):
+        Warehouse(spark, folder).replace(table.name, Store(spark, folder).read(table).repartition(4))
+    skew_is_cheap = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 500,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 500,
+    }
+    with session_settings(spark, skew_is_cheap):
+        result = JOBS[name](spark, folder)
+        result.collect()
+        result.explain()
+    assert f"SortMergeJoin(skew=true) [{key}" in capsys.readouterr().out
+
+
 def test_taking_stock_does_not_read_the_text(plan_of):
     (scan,) = scans(plan_of("scan_trajectory_files"), "track_lines")
     assert "line:string" not in scan

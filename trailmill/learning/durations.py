@@ -9,6 +9,7 @@ from trailmill.functions.tracks import duration_seconds, folded_mode
 from trailmill.learning.forests import HOLDOUT_FOLDS, holdout_fold, is_held_out, with_prediction
 from trailmill.operators.cells import DISTRICT_DIGITS
 from trailmill.operators.steps import by_activity_id, trip_ends
+from trailmill.scaling.joins import splittable
 from trailmill.scaling.scratch import materialize
 
 # Kinds of earlier trips whose mean pace suggests a duration, and the columns that a trip shares with them.
@@ -74,7 +75,7 @@ def _with_precedent(trips: DataFrame, training: DataFrame, name: str, columns: l
     known = F.col("by_fold")[holdout_fold()]
     return (
         trips.select("*", kind)
-        .join(means, "kind", "left")
+        .join(splittable(means), "kind", "left")
         .select(
             *trips.columns,
             F.coalesce(known["trips"], F.lit(0)).alias(f"{name}_trips"),

@@ -13,6 +13,7 @@ from trailmill.functions.columns import floor_div
 from trailmill.functions.grid import CUBE, home_cube, with_cubes_within
 from trailmill.learning.forests import is_held_out
 from trailmill.operators.steps import by_activity_id, located, recording_order, trip_ends
+from trailmill.scaling.joins import splittable
 from trailmill.scaling.scratch import materialize
 
 MIN_POINTS = 10
@@ -106,7 +107,7 @@ def _likeliest_haunts(rough: DataFrame, training: DataFrame) -> DataFrame:
     weight = F.col("busiest.visits") * F.exp(-F.pow(misses, 2.0))
     return (
         with_cubes_within(rough, 2 * F.col("miss_m"), F.pow(2.0, F.col("scale")) / 2)
-        .join(haunts, ["user_id", "scale", *CUBE])
+        .join(splittable(haunts), ["user_id", "scale", *CUBE])
         # A haunt must outweigh the chance that the trip ends somewhere new.
         .filter((misses <= 2) & (weight >= 0.5))
         .groupBy("activity_id")

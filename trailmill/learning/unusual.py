@@ -23,6 +23,7 @@ from trailmill.functions.tracks import folded_mode, step_km, step_kmh
 from trailmill.operators.cells import BLOCK_DIGITS, DISTRICT_DIGITS, cell_entries
 from trailmill.operators.cleaning import without_spikes
 from trailmill.operators.steps import by_activity_id, owners, recording_order
+from trailmill.scaling.joins import splittable
 from trailmill.scaling.scratch import materialize
 from trailmill.scaling.sequences import Sequences
 
@@ -53,8 +54,8 @@ def score_trips(activities: DataFrame, points: DataFrame, threshold: float = UNU
     deviations = {f"{name}_deviation": deviation(name) for name in _LEAST_SPREAD}
     reasons = (F.struct(F.col(f"{name}_deviation").alias("size"), F.lit(name).alias("name")) for name in _LEAST_SPREAD)
     return (
-        signals.join(own, ["user_id", "mode"])
-        .join(common, "mode")
+        signals.join(splittable(own), ["user_id", "mode"])
+        .join(splittable(common), "mode")
         .withColumns(deviations)
         .select("activity_id", "user_id", *deviations, reduce(F.hypot, deviations).alias("score"))
         .withColumn("is_unusual", F.col("score") >= threshold)
@@ -93,7 +94,7 @@ def _route_signal(waypoints: DataFrame, activities: DataFrame) -> DataFrame:
     cells = waypoints.select("activity_id", position_key(DISTRICT_DIGITS).alias("cell")).distinct()
     visits = cells.join(owners(activities), "activity_id")
     return (
-        visits.join(visits.groupBy("user_id", "cell").count(), ["user_id", "cell"])
+        visits.join(splittable(visits.groupBy("user_id", "cell").count()), ["user_id", "cell"])
         .groupBy("activity_id")
         .agg(F.avg(1 / F.col("count")).alias("route"))
     )

@@ -66,7 +66,7 @@ def without_departed_users(tables: StoredTables, user_dirs: DataFrame) -> Stored
     Rows whose parent was missing already belong to no departed user, so they stay.
     """
     folders = user_dirs.select(F.col("user_id").alias("id"))
-    departed = tables.users.join(folders, "id", "left_anti").select(F.col("id").alias("user_id"))
+    departed = broadcast_if_small(tables.users.join(folders, "id", "left_anti").select(F.col("id").alias("user_id")))
     their_activities = tables.activities.join(departed, "user_id", "left_semi")
     return StoredTables(
         tables.users.join(folders, "id", "left_semi"),

@@ -11,6 +11,7 @@ from trailmill.functions.columns import floor_div
 from trailmill.functions.grid import position_key
 from trailmill.functions.tracks import GAP_SECONDS, METERS_PER_FOOT, known_altitude, step_seconds
 from trailmill.operators.steps import POINT_VALUES, located, recorded, recording_order, segments, timed
+from trailmill.scaling.joins import splittable
 from trailmill.scaling.sequences import Sequences
 
 SPIKE_JUMP_KM = 0.5
@@ -112,7 +113,7 @@ def estimate_altitudes(points: DataFrame) -> DataFrame:
     fineness = F.when(F.col("median").isNotNull(), F.col("digits"))
     return (
         placed.filter(F.col("feet").isNull())
-        .join(terrain, ["digits", "cell"], "left")
+        .join(splittable(terrain), ["digits", "cell"], "left")
         .groupBy("point_id", "activity_id")
         .agg(F.max_by("median", fineness).alias("estimated_feet"), F.max(fineness).alias("digits"))
     )

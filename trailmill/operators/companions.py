@@ -19,6 +19,7 @@ from trailmill.operators.cells import BLOCK_DIGITS
 from trailmill.operators.steps import owners, timed
 from trailmill.scaling import crowds
 from trailmill.scaling.components import connected_components
+from trailmill.scaling.joins import splittable
 from trailmill.scaling.scratch import materialize
 
 COMPANION_MINUTES = 3
@@ -38,20 +39,20 @@ def companion_groups(
     counts = ties.groupBy("user_id").agg(F.sum("companions").alias("companion_count"))
     components = connected_components(ties.select("user_id", "other").toDF("a", "b"))
     groups = materialize(components.toDF("user_id", "group_id"))
-    sized_groups = groups.join(groups.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
+    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
         owners(activities)
         .select("user_id")
         .distinct()
         .join(counts, "user_id", "left")
-        .join(sized_groups, "user_id", "left")
+        .join(groups.join(splittable(sizes), "group_id"), "user_id", "left")
         .select("user_id", "companion_count", F.coalesce("group_id", "user_id").alias("group_id"), "group_size")
         .fillna({"companion_count": 0, "group_size": 1})
     )
 
 
 def _ties(presence: DataFrame, min_minutes: int) -> DataFrame:
-    crowded = crowds.crowded_slots(presence, _SLOT)
+    crowded = materialize(crowds.crowded_slots(presence, _SLOT))
     if crowded.isEmpty():
         return _personal_ties(_companions(_shared_minutes(presence), min_minutes))
 
@@ -86,7 +87,7 @@ def _party_members(in_crowds: DataFrame) -> DataFrame:
     """``(user_id, leader)`` of everyone who was in a crowd."""
     patterns = in_crowds.groupBy("user_id").agg(set_digest(*_SLOT).alias("pattern"))
     leaders = patterns.groupBy("pattern").agg(F.min("user_id").alias("leader"))
-    return patterns.join(leaders, "pattern").drop("pattern")
+    return patterns.join(splittable(leaders), "pattern").drop("pattern")
 
 
 def _party_ties(members: DataFrame, party_links: DataFrame) -> DataFrame:
@@ -95,8 +96,8 @@ def _party_ties(members: DataFrame, party_links: DataFrame) -> DataFrame:
     companions = F.sum(F.col("count") - (F.col("leader") == F.col("other")).cast("int")).alias("companions")
     sizes = members.groupBy(F.col("leader").alias("other")).count()
     totals = links.join(sizes, "other").groupBy("leader").agg(companions)
-    to_leaders = members.join(totals, "leader").select("user_id", F.col("leader").alias("other"), "companions")
-    return to_leaders.union(links.withColumn("companions", F.lit(0)))
+    to_leaders = members.join(splittable(totals), "leader").select("user_id", "leader", "companions")
+    return to_leaders.union(links.withColumn("companions", F.lit(0))).withColumnRenamed("leader", "other")
 
 
 def _beyond_parties(

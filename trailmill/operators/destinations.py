@@ -15,6 +15,7 @@ from trailmill.functions import arrays, geo
 from trailmill.functions.grid import CUBE, SLACK_M, bounding_box, box_gap, home_cube, slots_within
 from trailmill.operators.steps import trip_ends
 from trailmill.scaling.components import connected_components
+from trailmill.scaling.joins import splittable
 from trailmill.scaling.scratch import materialize
 from trailmill.settings import MAX_CROWD_ROWS
 
@@ -84,7 +85,7 @@ def _core_clusters(cores: DataFrame, cube_links: DataFrame) -> DataFrame:
         cores.join(components, "cube", "left").select("spot", F.coalesce("component", "cube").alias("component"))
     )
     names = grouped.groupBy("component").agg(F.min("spot").alias("cluster_id"))
-    return grouped.join(names, "component").select("spot", "cluster_id")
+    return grouped.join(splittable(names), "component").select("spot", "cluster_id")
 
 
 def _with_border_spots(core_clusters: DataFrame, near_core: DataFrame) -> DataFrame:

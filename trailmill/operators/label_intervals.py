@@ -8,6 +8,7 @@ from trailmill.functions.tracks import folded_mode
 from trailmill.operators.labels import first_labels
 from trailmill.operators.steps import by_activity_id, owners, recorded, recording_order, segments
 from trailmill.scaling.intervals import NARROWEST_BITS, join_by_bucket, winning_stretches
+from trailmill.scaling.joins import splittable
 from trailmill.scaling.overlaps import longest_overlaps
 from trailmill.scaling.scratch import materialize
 from trailmill.scaling.sequences import Sequences
@@ -37,7 +38,7 @@ def with_covering_label(points: DataFrame, activities: DataFrame, labels: DataFr
     )
     covering = F.filter("choices", lambda choice: F.col("second").between(choice.start, choice.end))
     return (
-        slotted.join(choices, ["activity_id", "slot"], "left")
+        slotted.join(splittable(choices), ["activity_id", "slot"], "left")
         .withColumn("label", F.array_min(covering)["label"])
         .select(*points.columns, "label.line_no", "label.label_mode")
     )
@@ -86,8 +87,8 @@ def label_statuses(activities: DataFrame, labels: DataFrame) -> DataFrame:
         .otherwise("no_recording")
     )
     return (
-        labels.join(first_labels(labels).toDF(*span, "first_line_no", "first_mode"), span)
-        .join(trips.distinct().withColumn("is_trip", F.lit(True)), span, "left")
+        labels.join(splittable(first_labels(labels)).toDF(*span, "first_line_no", "first_mode"), span)
+        .join(splittable(trips.distinct()).withColumn("is_trip", F.lit(True)), span, "left")
         .join(tallies.select("user_id", F.col("time").alias("end_time"), "begun"), ["user_id", "end_time"])
         .join(tallies.select("user_id", F.col("time").alias("start_time"), "over"), ["user_id", "start_time"])
         .select(*labels.columns, status.alias("status"))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from trailmill import schemas
 from trailmill.functions import parsing
+from trailmill.functions.columns import sum_or_zero
 from trailmill.operators.ingest import listed_users
 from trailmill.operators.steps import by_activity_id
+from trailmill.scaling.joins import splittable
 
 
 def mode_labels(label_lines: DataFrame, labeled_ids: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def flagged_user_activities(users: DataFrame, activities: DataFrame) -> DataFram
 def with_matching_label(activities: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:
     """Activities beside the ``line_no`` and ``label_mode`` of their matching label."""
     renames = {"start_time": "start_date_time", "end_time": "end_date_time", "mode": "label_mode"}
-    candidates = first_labels(labels).withColumnsRenamed(renames)
+    candidates = splittable(first_labels(labels)).withColumnsRenamed(renames)
     return activities.join(candidates, ["user_id", "start_date_time", "end_date_time"], how)
 
 
@@ -92,13 +94,19 @@ def label_mismatches(activities: DataFrame, users: DataFrame, labels: DataFrame)
 
 def audit_summary(activities: DataFrame, users: DataFrame, labels: DataFrame, owners: DataFrame) -> DataFrame:
     """One row that counts correct, inconsistent and all activities of flagged label-file ``owners``."""
-    audited = activities.join(_of_flagged(owners, users), "user_id", "left_semi")
     matched = F.col("label_mode").isNotNull()
     agrees = F.col("transportation_mode").eqNullSafe(F.col("label_mode"))
-    return with_matching_label(audited, labels).agg(
-        F.count_if(matched & agrees).alias("correct_activities"),
-        F.count_if(matched & ~agrees).alias("inconsistent_activities"),
-        F.count("*").alias("total_activities"),
+    counts = {
+        "correct_activities": F.count_if(matched & agrees),
+        "inconsistent_activities": F.count_if(matched & ~agrees),
+        "total_activities": F.count("*"),
+    }
+    return (
+        with_matching_label(activities, labels)
+        .groupBy("user_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(_of_flagged(owners, users), "user_id")
+        .agg(*(sum_or_zero(name).alias(name) for name in counts))
     )
 
 
@@ -133,7 +141,7 @@ def _three_field_lines(label_lines: DataFrame, labeled_ids: DataFrame) -> DataFr
     )
     return (
         label_lines.filter(F.col("line_no") > parsing.LABEL_HEADER_LINES)
-        .join(listed_users(labeled_ids), "user_id", "left_semi")
+        .join(labeled_ids.select(F.col("line").alias("user_id")), "user_id", "left_semi")
         .withColumn("fields", F.split(parsing.strip("line"), "\t"))
         # Behind a generator, later filters on the times reuse them instead of parsing the line again.
         .select("user_id", "line_no", F.inline(F.when(F.size("fields") == len(parsing.LABEL_FIELDS), F.array(typed))))

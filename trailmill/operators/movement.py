@@ -9,6 +9,7 @@ from trailmill.functions.columns import sum_or_zero
 from trailmill.functions.tracks import GAP_SECONDS, METERS_PER_FOOT, duration_seconds, folded_mode
 from trailmill.operators.questions import most_used_mode
 from trailmill.operators.steps import located, measured_activities, owners
+from trailmill.scaling.joins import splittable
 
 
 def activity_summaries(activities: DataFrame, points: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
@@ -118,7 +119,7 @@ def radius_of_gyration(activities: DataFrame, points: DataFrame) -> DataFrame:
         .select("user_id", *geo.position_of(geo.AXES, "centre_"))
     )
     return (
-        positions.join(owners(activities).join(centres, "user_id"), "activity_id")
+        positions.join(owners(activities).join(splittable(centres), "user_id"), "activity_id")
         .withColumn("km", geo.distance_km("lat", "lon", "centre_lat", "centre_lon"))
         .groupBy("user_id")
         .agg(

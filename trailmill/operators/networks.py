@@ -11,6 +11,7 @@ from trailmill.functions.columns import sum_or_zero
 from trailmill.functions.grid import cell_key, cell_of_key, position_key
 from trailmill.operators.cells import DISTRICT_DIGITS, cell_entries
 from trailmill.operators.steps import located, owners, recording_order, timed
+from trailmill.scaling.joins import splittable
 from trailmill.scaling.paths import shortest_costs
 from trailmill.scaling.scratch import cached, materialize
 from trailmill.session import working_partitions
@@ -71,7 +72,7 @@ def _next_by_joins(links: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _passed_on(links: DataFrame, scores: DataFrame, giver: str, taker: str) -> DataFrame:
-    return links.join(scores, giver).groupBy(taker).agg(F.sum("score").alias("score"))
+    return links.join(splittable(scores), giver).groupBy(taker).agg(F.sum("score").alias("score"))
 
 
 def _scaled(scores: DataFrame) -> DataFrame:

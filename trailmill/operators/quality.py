@@ -10,7 +10,7 @@ from trailmill.functions.tracks import GAP_SECONDS, known_altitude, step_seconds
 from trailmill.operators.steps import by_activity_id, owners, recorded, recording_order, steps
 from trailmill.scaling.crowds import crowd_join
 from trailmill.scaling.intervals import join_inside
-from trailmill.scaling.joins import broadcast_if_small
+from trailmill.scaling.joins import broadcast_if_small, splittable
 from trailmill.scaling.scratch import materialize
 
 # A day number may be this many seconds off its point's time before it counts as a mismatch.
@@ -148,4 +148,4 @@ def _with_copies(recordings: DataFrame) -> DataFrame:
     groups = recordings.groupBy("point_count", "content").agg(
         F.min("activity_id").alias("first_activity_id"), F.count("*").alias("group_size")
     )
-    return recordings.join(groups.filter(F.col("group_size") > 1), ["point_count", "content"])
+    return recordings.join(splittable(groups.filter(F.col("group_size") > 1)), ["point_count", "content"])

@@ -12,7 +12,7 @@ from trailmill.functions.grid import CELL, SLACK_M, bounding_box, cell_key, map_
 from trailmill.operators.cells import BLOCK_DIGITS
 from trailmill.operators.steps import located
 from trailmill.scaling import crowds
-from trailmill.scaling.joins import having_key
+from trailmill.scaling.joins import having_key, splittable
 from trailmill.scaling.scratch import materialize
 from trailmill.schemas import literal_table
 
@@ -152,7 +152,8 @@ def _outermost_mates(routes: DataFrame) -> DataFrame:
         .agg(F.min("activity_id").alias("lowest"), F.max("activity_id").alias("highest"))
         .filter(F.col("lowest") < F.col("highest"))
     )
-    return _filed(routes).join(outermost, "bucket").withColumn("similar_id", F.explode(F.array("lowest", "highest")))
+    in_buckets = _filed(routes).join(splittable(outermost), "bucket")
+    return in_buckets.withColumn("similar_id", F.explode(F.array("lowest", "highest")))
 
 
 def _all_mates(seekers: DataFrame, routes: DataFrame) -> DataFrame:

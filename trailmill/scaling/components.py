@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmill.scaling.joins import splittable
 from trailmill.scaling.scratch import materialize
 from trailmill.settings import MAX_TASK_EDGES
 
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         traced = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = materialize(traced.select("node", F.coalesce("component", "leader").alias("component")))
     lowest = labels.groupBy("component").agg(F.min("node").alias("lowest"))
-    return labels.join(lowest, "component").select("node", F.col("lowest").alias("component"))
+    return labels.join(splittable(lowest), "component").select("node", F.col("lowest").alias("component"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:

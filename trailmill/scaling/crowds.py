@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.scaling.joins import broadcast_if_small
-from trailmill.scaling.scratch import materialize
 from trailmill.session import working_partitions
 from trailmill.settings import MAX_CROWD_ROWS
 
@@ -24,10 +23,9 @@ def crowded_slots(rows: DataFrame, slot: Sequence[str]) -> DataFrame:
 
 def bundled(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Pack each group's different rows into arrays ``items`` of about the crowd limit, numbered by ``bundle``."""
-    counts = rows.groupBy(*keys).agg(_parts(rows, F.count("*")).alias("bundles"))
     return (
-        rows.join(counts, list(keys))
-        .groupBy(*keys, F.pmod(F.xxhash64(*values), F.col("bundles")).alias("bundle"))
+        rows.join(_shard_counts(rows, keys), list(keys), "left")
+        .groupBy(*keys, _shard_of(values, "shards").alias("bundle"))
         .agg(F.sort_array(F.collect_list(F.struct(*values))).alias("items"))
     )
 
@@ -35,9 +33,8 @@ def bundled(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Data
 def meetings(rows: DataFrame, slot: Sequence[str], member: str, weight: Column | None = None) -> DataFrame:
     """Rows of different members that meet in a slot, as structs ``a`` and ``b`` with the lower member in ``a``."""
     row = F.struct(*(name for name in rows.columns if name not in slot))
-    shards = _parts(rows, F.count("*") if weight is None else F.sum(weight))
-    sizes = rows.groupBy(*slot).agg(shards.alias("left_shards"), shards.alias("right_shards"))
-    pairs = _join_shards(rows.select(*slot, row.alias("a")), rows.select(*slot, row.alias("b")), slot, sizes)
+    counts = _shard_counts(rows, slot, weight)
+    pairs = _join_shards(rows.select(*slot, row.alias("a")), rows.select(*slot, row.alias("b")), slot, counts, counts)
     return pairs.filter(F.col("a")[member] < F.col("b")[member])
 
 
@@ -46,14 +43,9 @@ def crowd_join(left: DataFrame, right: DataFrame, slot: Sequence[str]) -> DataFr
 
     Spark's own skew handling goes by bytes, and so misses a slot that is small but pairs many with many.
     """
-
-    def shards(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*slot).agg(_parts(rows, F.count("*")).alias(name))
-
     if crowded_slots(right, slot).isEmpty():
         return left.join(right, list(slot))
-    sizes = materialize(shards(left, "left_shards").join(shards(right, "right_shards"), list(slot)))
-    return _join_shards(left, right, slot, sizes)
+    return _join_shards(left, right, slot, _shard_counts(left, slot), _shard_counts(right, slot))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -61,20 +53,34 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(working_partitions(rows.sparkSession), *keys)
 
 
-def _join_shards(left: DataFrame, right: DataFrame, slot: Sequence[str], sizes: DataFrame) -> DataFrame:
+def _shard_counts(rows: DataFrame, slot: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """The number of ``shards`` for each slot that needs more than one."""
+    size = F.count("*") if weight is None else F.sum(weight)
+    counts = rows.groupBy(*slot).agg(F.ceil(size / MAX_CROWD_ROWS.of(rows.sparkSession)).alias("shards"))
+    return broadcast_if_small(counts.filter(F.col("shards") > 1))
+
+
+def _shard_of(columns: Sequence[str], count: str) -> Column:
+    return F.coalesce(F.pmod(F.xxhash64(*columns), F.col(count)), F.lit(0))
+
+
+def _join_shards(
+    left: DataFrame, right: DataFrame, slot: Sequence[str], left_counts: DataFrame, right_counts: DataFrame
+) -> DataFrame:
     """Deal each side of a slot into shards, and let every two shards meet under a join key of their own."""
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(sizes, list(slot)).select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_shards")).alias(f"{own}_shard"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)).alias(f"{other}_shard"),
+        last_of_other = F.coalesce(F.col(f"{other}_shards") - 1, F.lit(0))
+        return (
+            rows.join(left_counts.toDF(*slot, "left_shards"), list(slot), "left")
+            .join(right_counts.toDF(*slot, "right_shards"), list(slot), "left")
+            .select(
+                *rows.columns,
+                _shard_of(rows.columns, f"{own}_shards").alias(f"{own}_shard"),
+                F.explode(F.sequence(F.lit(0), last_of_other)).alias(f"{other}_shard"),
+            )
         )
 
     shard = ["left_shard", "right_shard"]
     spread_left = spread(dealt(left, "left", "right"), *slot, *shard)
     return spread_left.join(dealt(right, "right", "left"), [*slot, *shard]).drop(*shard)
-
-
-def _parts(rows: DataFrame, size: Column) -> Column:
-    return F.ceil(size / MAX_CROWD_ROWS.of(rows.sparkSession))

@@ -1,8 +1,4 @@
-"""Joins against a side that is often small, though Spark cannot know so beforehand.
-
-Spark learns the size of a filtered or aggregated side only when the large side is being shuffled
-already. Counting first saves that shuffle.
-"""
+"""Joins of many rows against a derived side with one row per key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +7,20 @@ from trailmill.scaling.scratch import materialize
 from trailmill.settings import MAX_BROADCAST_ROWS
 
 
+def splittable(side: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back on a key that may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate on the
+    join key needs none, and would so pin the hot key's rows to one task.
+    """
+    return side.hint("rebalance")
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Compute narrow rows once, and mark them for broadcast if they turn out to be few."""
+    """Compute narrow rows once, and mark them for broadcast if they turn out to be few.
+
+    Spark would learn their size only when the other side is being shuffled already.
+    """
     keys = materialize(keys)
     return _hinted(keys, keys.count())
 
