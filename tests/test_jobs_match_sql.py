@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.building import Recordings, at
+from tests.building import Recordings, at, offset
 from tests.comparing import assert_matches_sql, query, stated_sql
 from trailmill.jobs import JOBS
 
@@ -81,3 +81,15 @@ def test_crowds_and_quiet_meetings_add_up(spark, tmp_path, tight_limits, name):
     for activity_id, user in enumerate(sorted(set("".join(gatherings)))):
         data.add(activity_id, user, [(1.0, 2.0, at(60 * n)) for n, users in enumerate(gatherings) if user in users])
     check(spark, name, data.write(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["companion_groups", "user_encounters"])
+def test_recordings_copied_to_a_crowd(spark, tmp_path, tight_limits, name):
+    def walk(north_m):
+        return [(*offset(north_m, 30 * step), at(25 * step)) for step in [*range(-6, 6), 0]]
+
+    data = Recordings()
+    holders = [*zip("abcdeeg", [0] * 7), *zip("defgh", [20] * 5), ("a", 10), ("z", 45), ("y", 500)]
+    for activity_id, (user, north_m) in enumerate(holders):
+        data.add(activity_id, user, walk(north_m))
+    check(spark, name, data.write(tmp_path))

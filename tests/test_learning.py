@@ -187,9 +187,10 @@ def test_planted_unusual_trips_are_found_for_the_right_reason(spark, tmp_path):
     data.add(51, "a", drive(rng, commute, 51 * day + 65_000), "car")
     data.add(52, "a", drive(rng, commute, 52 * day, metres_per_second=1.5), "car")
     data.add(53, "a", drive(rng, [*commute, *commute], 53 * day), "car")
+    data.add(54, "a", drive(rng, [commute[0], (520, -1000), (-500, -500), (520, 0), commute[1]], 54 * day), "car")
     scored = models.detect_unusual_trips(spark, data.write(tmp_path)).collect()
     found = {row.activity_id: row.main_reason for row in scored if row.is_unusual}
-    assert found == {50: "route", 51: "time", 52: "speed", 53: "detour"}
+    assert found == {50: "route", 51: "time", 52: "speed", 53: "detour", 54: "detour"}
 
 
 def test_two_crossing_streets_are_recovered_and_snapped_to(spark, tmp_path):

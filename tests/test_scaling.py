@@ -6,6 +6,7 @@ from collections import defaultdict
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +59,23 @@ def test_pieces_are_full_and_overlap_as_asked(spark, tight_limits):
     assert_same_rows(outline, [(0, 0, 320, 32), (1, 300, 640, 32), (2, 620, 690, 6)])
 
 
+def test_pieces_reach_python_whole_when_a_join_before_them_turns_into_a_broadcast(spark):
+    rows = spark.range(0, 600, numPartitions=6).withColumn("key", F.col("id") % 3)
+    order = Sequences.measure(rows, ["key"], "id")
+    late_broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": 1000,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+
+    def sizes(frame, starts):
+        return pd.DataFrame({"size": np.diff(starts, append=len(frame))})
+
+    with session_settings(spark, late_broadcast):
+        joined = rows.join(spark.range(3).toDF("key"), "key")
+        assert_same_rows(order.map_pieces(joined, sizes, "size bigint").collect(), [(200,)] * 3)
+
+
 def test_offsets_continue_across_partitions(spark):
     rows = spark.range(500).select((499 - F.col("id")).alias("key"), (F.col("id") % 4).alias("weight"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):

@@ -7,11 +7,13 @@ Four signals describe a trip:
 * ``speed``: its median speed, which may be unusual in either direction;
 * ``detour``: how much longer it is than the straight line between its ends.
 
-Each is measured in robust standard deviations from what is usual for that user and mode. Someone
-with few trips has no clear habits yet, so their norm leans on that of everybody.
+Each is measured in robust standard deviations from what is usual for that user: in the same mode,
+or for a detour between the same two places. A few trips make no clear habit yet, so their norm
+leans on that of everybody who travels by the mode.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +29,23 @@ from trailmill.scaling.joins import splittable
 from trailmill.scaling.scratch import materialize
 from trailmill.scaling.sequences import Sequences
 
+
+class _Habit(NamedTuple):
+    """Which of a user's trips set the norm for a signal, and the least spread, below which changes are trifles."""
+
+    peers: str
+    least_spread: float
+
+
 UNUSUAL_SCORE = 4.0
-# The least spread assumed for each signal, so that a very regular user is not flagged for trifles.
-_LEAST_SPREAD = {"route": 0.15, "time": 0.5, "speed": 0.25, "detour": 0.15}
+_HABITS = {
+    "route": _Habit("mode", 0.15),
+    "time": _Habit("mode", 0.5),
+    "speed": _Habit("mode", 0.25),
+    "detour": _Habit("ends", 0.06),
+}
 # The norm of everybody weighs as much as this many of a user's own trips.
-_PRIOR_TRIPS = 5
+_PRIOR_TRIPS = 3
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 # Added to both lengths of a detour, so that a stroll around the block is none.
@@ -41,28 +55,37 @@ _DETOUR_ALLOWANCE_KM = 0.5
 def score_trips(activities: DataFrame, points: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """Every trip of a known user with a deviation per signal, their combined ``score`` and the ``main_reason``."""
     signals = materialize(_signals(activities, points))
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in _LEAST_SPREAD]
-    own = signals.groupBy("user_id", "mode").agg(F.count("*").alias("own_trips"), F.struct(*quartiles).alias("own"))
-    common = signals.groupBy("mode").agg(F.struct(*quartiles).alias("common"))
-
-    def deviation(name: str) -> Column:
-        trust = F.col("own_trips") / (F.col("own_trips") + _PRIOR_TRIPS)
-        low, middle, high = (trust * F.col("own")[name][q] + (1 - trust) * F.col("common")[name][q] for q in range(3))
-        signed = (F.col(name) - middle) / F.greatest((high - low) / _QUARTILE_SPAN, F.lit(_LEAST_SPREAD[name]))
-        return F.greatest(F.abs(signed) if name == "speed" else signed, F.lit(0.0))
-
-    deviations = {f"{name}_deviation": deviation(name) for name in _LEAST_SPREAD}
-    reasons = (F.struct(F.col(f"{name}_deviation").alias("size"), F.lit(name).alias("name")) for name in _LEAST_SPREAD)
+    common = signals.groupBy("mode").agg(F.struct(*(_quartiles(name).alias(name) for name in _HABITS)).alias("common"))
+    scored = signals.join(splittable(common), "mode")
+    for name in _HABITS:
+        scored = _with_deviation(scored, signals, name)
+    deviations = [f"{name}_deviation" for name in _HABITS]
+    reasons = (F.struct(F.col(f"{name}_deviation").alias("size"), F.lit(name).alias("name")) for name in _HABITS)
     return (
-        signals.join(splittable(own), ["user_id", "mode"])
-        .join(splittable(common), "mode")
-        .withColumns(deviations)
-        .select("activity_id", "user_id", *deviations, reduce(F.hypot, deviations).alias("score"))
+        scored.select("activity_id", "user_id", *deviations, reduce(F.hypot, deviations).alias("score"))
         .withColumn("is_unusual", F.col("score") >= threshold)
         .withColumn("main_reason", F.when(F.col("is_unusual"), F.greatest(*reasons)["name"]))
     )
 
 
+def _with_deviation(trips: DataFrame, signals: DataFrame, name: str) -> DataFrame:
+    """Add how far a signal lies above its norm, or for speed to either side; 0 if it is unknown."""
+    habit = _HABITS[name]
+    own = signals.groupBy("user_id", habit.peers).agg(F.count(name).alias("peers"), _quartiles(name).alias("own"))
+    trust = F.col("peers") / (F.col("peers") + _PRIOR_TRIPS)
+    low, middle, high = (trust * F.col("own")[q] + (1 - trust) * F.col("common")[name][q] for q in range(3))
+    signed = (F.col(name) - middle) / F.greatest((high - low) / _QUARTILE_SPAN, F.lit(habit.least_spread))
+    return (
+        trips.join(splittable(own), ["user_id", habit.peers])
+        .withColumn(f"{name}_deviation", F.greatest(F.abs(signed) if name == "speed" else signed, F.lit(0.0)))
+        .drop("peers", "own")
+    )
+
+
+def _quartiles(name: str) -> Column:
+    return F.percentile_approx(name, [0.25, 0.5, 0.75])
+
+
 def _signals(activities: DataFrame, points: DataFrame) -> DataFrame:
     order = recording_order(points)
     # One point per block that is entered: spikes and the jitter of standing still are no detours.
@@ -75,17 +98,22 @@ def _signals(activities: DataFrame, points: DataFrame) -> DataFrame:
         .join(trips, "activity_id")
         .join(_time_signal(trips), ["user_id", "hour"], "left")
         # In a struct, a missing mode joins like any other.
-        .select("activity_id", "user_id", F.struct(folded_mode()).alias("mode"), *_LEAST_SPREAD)
+        .select("activity_id", "user_id", F.struct(folded_mode()).alias("mode"), "ends", *_HABITS)
     )
 
 
 def _shape_signals(order: Sequences, waypoints: DataFrame) -> DataFrame:
-    beeline_km = geo.distance_km(*(pick(axis, "id") for pick in (F.min_by, F.max_by) for axis in ("lat", "lon")))
+    start, end = ([pick(axis, "id") for axis in ("lat", "lon")] for pick in (F.min_by, F.max_by))
+    beeline_km = geo.distance_km(*start, *end)
     stretch = (sum_or_zero(step_km()) + _DETOUR_ALLOWANCE_KM) / (beeline_km + _DETOUR_ALLOWANCE_KM)
     return (
         order.with_previous(waypoints, ["lat", "lon", "date_time"])
         .groupBy("activity_id")
-        .agg(F.log1p(F.percentile_approx(step_kmh(), 0.5)).alias("speed"), F.log(stretch).alias("detour"))
+        .agg(
+            F.log1p(F.percentile_approx(step_kmh(), 0.5)).alias("speed"),
+            F.log(stretch).alias("detour"),
+            F.array(position_key(DISTRICT_DIGITS, *start), position_key(DISTRICT_DIGITS, *end)).alias("ends"),
+        )
     )
 
 

@@ -1,5 +1,10 @@
-"""Users who came close to each other in both space and time."""
+"""Users who came close to each other in both space and time.
 
+A point is copied to the slots of space and time within half the reach. Two close points then both
+appear in the slot of their midpoint, and are counted only there.
+"""
+
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -8,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trailmill.functions import geo
 from trailmill.functions.clock import epoch_seconds, from_epoch_seconds
+from trailmill.functions.columns import set_digest
 from trailmill.functions.grid import CUBE, slots_within, with_cubes_within
 from trailmill.operators.steps import owners, timed
 from trailmill.scaling import crowds
@@ -17,45 +23,115 @@ ENCOUNTER_METERS = 50.0
 ENCOUNTER_SECONDS = 60
 # Slots are this many times as wide as the reach. Wider ones copy fewer points but compare more.
 _SLOT_WIDTHS = 4
+_SLOT = [*CUBE, "time_slot"]
+_FIX = [*_SLOT, "second", "lat", "lon"]
+
+
+@dataclass(frozen=True)
+class _Reach:
+    meters: float
+    seconds: int
+
+    @property
+    def slot_meters(self) -> float:
+        return _SLOT_WIDTHS * max(self.meters, 1.0)
+
+    @property
+    def slot_seconds(self) -> int:
+        return _SLOT_WIDTHS * max(self.seconds, 1)
 
 
 def user_encounters(
     activities: DataFrame, points: DataFrame, meters: float = ENCOUNTER_METERS, seconds: int = ENCOUNTER_SECONDS
 ) -> DataFrame:
-    """Each two users with points that are close in both space and time, and how often, when and how close.
-
-    A point is copied to the slots of space and time within half the reach. Two close points then
-    both appear in the slot of their midpoint, and are counted only there.
-    """
-    side_m, span = _SLOT_WIDTHS * max(meters, 1.0), _SLOT_WIDTHS * max(seconds, 1)
-    slot = [*CUBE, "time_slot"]
+    """Each two users with close points, and how often, when and how close."""
+    reach = _Reach(meters, seconds)
     fixes = timed(points).select("activity_id", "lat", "lon", epoch_seconds("date_time").alias("second"))
-    slotted = with_cubes_within(fixes.withColumns(geo.cartesian()), meters / 2, side_m).withColumn(
-        "time_slot", F.explode(slots_within("second", seconds / 2, span))
+    slotted = with_cubes_within(fixes.withColumns(geo.cartesian()), meters / 2, reach.slot_meters).withColumn(
+        "time_slot", F.explode(slots_within("second", seconds / 2, reach.slot_seconds))
     )
     in_company = materialize(
-        crowds.in_shared_slots(slotted, slot, "activity_id")
+        crowds.in_shared_slots(slotted, _SLOT, "activity_id")
         .join(owners(activities), "activity_id")
-        .groupBy(*slot, "user_id", "second", "lat", "lon")
+        .groupBy(*_FIX, F.col("user_id").alias("holder"))
         .agg(F.count("*").alias("copies"))
-        .withColumns(geo.cartesian())
     )
-    bundles = materialize(crowds.bundled(in_company, [*slot, "user_id"], ["second", "lat", "lon", *geo.AXES, "copies"]))
+    widespread = materialize(crowds.crowded_slots(in_company, _FIX))
+    pairs = _close_pairs(in_company, reach) if widespread.isEmpty() else _by_parties(in_company, widespread, reach)
+    return pairs.select(
+        F.col("a").alias("user_a"),
+        F.col("b").alias("user_b"),
+        "close_pairs",
+        from_epoch_seconds("first_second").alias("first_time"),
+        from_epoch_seconds("last_second").alias("last_time"),
+        "min_distance_m",
+    )
+
 
-    widths = zip(slot, [*geo.AXES, "second"], [side_m, side_m, side_m, span])
+def _close_pairs(fixes: DataFrame, reach: _Reach) -> DataFrame:
+    """What the close points of each two holders ``a`` and ``b`` add up to."""
+    values = ["second", "lat", "lon", *geo.AXES, "copies"]
+    bundles = materialize(crowds.bundled(fixes.withColumns(geo.cartesian()), [*_SLOT, "holder"], values))
+    widths = zip(_SLOT, [*geo.AXES, "second"], [reach.slot_meters] * 3 + [reach.slot_seconds])
     at_midpoint = (F.floor((F.col(f"p.{v}") + F.col(f"q.{v}")) / 2 / width) == F.col(key) for key, v, width in widths)
     return (
-        crowds.meetings(bundles, slot, "user_id", weight=F.size("items"))
+        crowds.meetings(bundles, _SLOT, "holder", weight=F.size("items"))
         .withColumn("p", F.explode("a.items"))
         .withColumn("q", F.explode("b.items"))
-        .filter((F.abs(F.col("p.second") - F.col("q.second")) <= seconds) & reduce(and_, at_midpoint))
+        .filter((F.abs(F.col("p.second") - F.col("q.second")) <= reach.seconds) & reduce(and_, at_midpoint))
         .withColumn("distance_m", geo.distance_m("p.lat", "p.lon", "q.lat", "q.lon"))
-        .filter(F.col("distance_m") <= meters)
-        .groupBy(F.col("a.user_id").alias("user_a"), F.col("b.user_id").alias("user_b"))
+        .filter(F.col("distance_m") <= reach.meters)
+        .groupBy(F.col("a.holder").alias("a"), F.col("b.holder").alias("b"))
         .agg(
             F.sum(F.col("p.copies") * F.col("q.copies")).alias("close_pairs"),
-            from_epoch_seconds(F.min(F.least("p.second", "q.second"))).alias("first_time"),
-            from_epoch_seconds(F.max(F.greatest("p.second", "q.second"))).alias("last_time"),
+            F.min(F.least("p.second", "q.second")).alias("first_second"),
+            F.max(F.greatest("p.second", "q.second")).alias("last_second"),
             F.min("distance_m").alias("min_distance_m"),
         )
     )
+
+
+def _by_parties(fixes: DataFrame, widespread: DataFrame, reach: _Reach) -> DataFrame:
+    """``_close_pairs`` where a recording was copied to a crowd of users.
+
+    All who hold the same widespread fixes form a party, whose points are compared once for them
+    all. A party takes part twice, so that meeting its twin gives what holds between its members.
+    """
+    shared = fixes.join(widespread, _FIX, "left_semi")
+    party_fixes = materialize(shared.groupBy(*_FIX).agg(set_digest("holder", "copies").alias("party")))
+    members = materialize(shared.join(party_fixes, _FIX).select("party", "holder", "copies").distinct())
+
+    twins = party_fixes.withColumn("is_twin", F.explode(F.lit([False, True]))).withColumn("copies", F.lit(1))
+    everyone = fixes.join(widespread, _FIX, "left_anti").unionByName(twins, allowMissingColumns=True)
+    holder = F.struct(F.col("holder").alias("user_id"), "party", F.coalesce("is_twin", F.lit(False)).alias("is_twin"))
+    pairs = (
+        _close_pairs(everyone.withColumn("holder", holder), reach)
+        .withColumn("is_within", F.coalesce(F.col("a.party") == F.col("b.party"), F.lit(False)))
+        .filter(F.col("is_within") | ~(F.col("a.is_twin") | F.col("b.is_twin")))
+    )
+    return _between_members(pairs, materialize(crowds.bundled(members, ["party"], ["holder", "copies"])))
+
+
+def _between_members(pairs: DataFrame, member_bundles: DataFrame) -> DataFrame:
+    """Hand the totals of parties to each of their members."""
+    for side in "ab":
+        named = member_bundles.toDF(f"{side}_party", f"{side}_bundle", f"{side}_members")
+        pairs = pairs.withColumn(f"{side}_party", F.col(f"{side}.party")).join(named, f"{side}_party", "left")
+    pairs = crowds.spread(pairs, "a", "b", "a_bundle", "b_bundle")
+    for side in "ab":
+        pairs = pairs.withColumn("member", F.explode_outer(f"{side}_members")).withColumns(
+            {
+                side: F.coalesce(f"{side}.user_id", "member.holder"),
+                "close_pairs": F.col("close_pairs") * F.coalesce("member.copies", F.lit(1)),
+            }
+        )
+    return (
+        pairs.filter(F.when(F.col("is_within"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b")))
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(
+            F.sum("close_pairs").alias("close_pairs"),
+            F.min("first_second").alias("first_second"),
+            F.max("last_second").alias("last_second"),
+            F.min("min_distance_m").alias("min_distance_m"),
+        )
+    )

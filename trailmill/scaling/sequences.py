@@ -122,12 +122,15 @@ class Sequences:
 
         Recordings are short and many, so one Python call for each would cost more than the work.
         """
-        keys = list(self.piece_keys)
 
         def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            return (function(frame, starts) for frame, starts in _whole_groups(frames, keys))
+            return (function(frame, starts) for frame, starts in _whole_pieces(frames))
 
-        return pieces.repartition(*keys).sortWithinPartitions(*keys, self.order).mapInPandas(apply, schema)
+        # A window guarantees that a piece lies in one partition. A repartition does not: Spark drops
+        # it after a join on the same keys, and may then turn that join into a broadcast.
+        opens_piece = F.row_number().over(Window.partitionBy(*self.piece_keys).orderBy(self.order)) == 1
+        marked = pieces.withColumn("opens_piece", opens_piece).sortWithinPartitions(*self.piece_keys, self.order)
+        return marked.mapInPandas(apply, schema)
 
     @property
     def _partition(self) -> list[str]:
@@ -160,13 +163,12 @@ class Sequences:
         )
 
 
-def _whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """Cut sorted batches anew so that none ends inside a group."""
+def _whole_pieces(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Cut sorted batches anew so that none ends inside a piece."""
     unfinished = None
     for frame in frames:
         frame = pd.concat([unfinished, frame], ignore_index=True)
-        values = frame[keys].to_numpy()
-        starts = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]).any(axis=1)])
+        starts = np.flatnonzero(frame["opens_piece"])
         unfinished = frame.iloc[starts[-1] :].reset_index(drop=True)
         if len(starts) > 1:
             yield frame.iloc[: starts[-1]], starts[:-1]
