@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmill.session import session_defaults
+from trailmill.sources.folders import child, glob_escape, locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once rows are written, the shuffles that led to them only take up disk.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +41,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, of which later steps read only the columns that they need."""
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """A function like ``stored`` whose tables are removed when the block ends. Materialize what must outlast it."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield lambda rows: _written(rows, child(folder, uuid.uuid4().hex))
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the actions in a block. What an executor loses is computed again."""
@@ -42,3 +65,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with session_defaults(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(glob_escape(path))

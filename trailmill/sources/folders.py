@@ -18,34 +18,35 @@ def glob_escape(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in full, with its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def complete_writes(spark: SparkSession, folder: str, pattern: str, number_regex: str) -> dict[int, str]:
     """The subfolders that match a pattern and that Spark has finished writing, by the number in their path."""
-    file_system, markers = _locate(spark, child(glob_escape(folder), pattern, "_SUCCESS"))
+    file_system, markers = locate(spark, child(glob_escape(folder), pattern, "_SUCCESS"))
     paths = (status.getPath().getParent().toString() for status in file_system.globStatus(markers) or [])
     return {int(found.group(1)): path for path in paths if (found := re.search(number_regex, path))}
 
 
 def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside a folder, empty ones too."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return [status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory()]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
