@@ -20,6 +20,8 @@ from trailmill.scaling.numbering import with_offset
 from trailmill.scaling.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# The gap at the end of a sample is less than one document. Documents with this many times its words are tried for it.
+_GAP_CHOICE = 16
 
 
 def favour_longer(size: Column) -> Column:
@@ -51,8 +53,8 @@ def with_size(docs: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``source_size``, ``target``, ``copies`` and ``taken`` (copies times size) to ``(doc_id, source, size)``.
 
-    A source's sample ends before the document that would exceed its target. Of the documents left, the one that best
-    fills the gap is then added, if any narrows it. Ranks are summed in ranges, so a large source is spread over tasks.
+    A source's sample ends before the document that would exceed its target. The gap is then filled with the next in
+    rank that fit, or with that document if it comes nearer. Ranks are summed in ranges, which spreads a large source.
     Random numbers are hashes of the seed, id and size, so reruns agree whatever the partitioning.
 
     Null is a source like any other. A document whose size is null or 0 gets no copies; a long one is taken whole or
@@ -65,7 +67,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     fitted = F.col(name)
     mixture = broadcast_if_small(mixture.select(F.struct("*").alias(name)))
     rank = _rank(size, fitted["scale"], recipe)
-    drawn = (rank < fitted["first_left_out"]) | rank.eqNullSafe(fitted["gap_filler"])
+    drawn = (rank < fitted["first_left_out"]) | F.array_contains(fitted["gap_fillers"], rank)
     copies = F.when(size > 0, fitted["whole_copies"] + F.coalesce(drawn, F.lit(False)).cast("int")).otherwise(0)
     added = {"source_size": fitted["source_size"], "target": fitted["target"], "copies": copies, "taken": copies * size}
     joined = docs.join(mixture, F.col("source").eqNullSafe(fitted["source"]))
@@ -88,23 +90,50 @@ def _fit(docs: DataFrame, recipe: Recipe) -> DataFrame:
     wanted = F.col("target") - whole_copies * F.col("source_size")
     scale = F.when(wanted > 0, F.try_divide(wanted, "mass"))
     sources = sources.withColumns({"whole_copies": whole_copies, "wanted": wanted, "scale": scale})
-    sources = broadcast_if_small(sources)
-
-    sampled = sources.filter(F.col("scale").isNotNull()).withColumnRenamed("source", "name")
+    sampled = broadcast_if_small(sources.filter(F.col("scale").isNotNull()).withColumnRenamed("source", "name"))
     ranked = docs.filter("size > 0").join(sampled, F.col("source").eqNullSafe(F.col("name")))
-    ranked = ranked.groupBy("source_no", _rank(F.col("size"), F.col("scale"), recipe).alias("rank"))
-    ranked = with_offset(ranked.agg(F.sum("size").alias("words")), "before", ["source_no", "rank"], "words")
-    ends = ranked.groupBy("source_no").agg(F.min("before").alias("start")).join(sources, "source_no")
-    ends = broadcast_if_small(ends.select("source_no", "start", "wanted"))
-    gap = F.col("wanted") - (F.col("before") - F.col("start"))
-    left_out = ranked.join(ends, "source_no").filter(F.col("words") > gap)
-    cuts = left_out.groupBy("source_no").agg(F.min("rank").alias("first_left_out"), F.max(gap).alias("gap"))
-    cuts = broadcast_if_small(cuts)
-
-    miss = F.abs(F.col("words") - F.col("gap"))
-    fillers = left_out.join(cuts, "source_no").filter(miss < F.col("gap")).groupBy("source_no")
-    fillers = fillers.agg(F.min(F.struct(miss, "rank"))["rank"].alias("gap_filler"))
-    return materialize(sources).join(cuts, "source_no", "left").join(fillers, "source_no", "left")
+    ranked = ranked.groupBy("source_no", "wanted", _rank(F.col("size"), F.col("scale"), recipe).alias("rank"))
+    return sources.join(_sample_ends(ranked.agg(F.sum("size").alias("words"))), "source_no", "left")
+
+
+def _sample_ends(ranked: DataFrame) -> DataFrame:
+    """For each source, the rank ``first_left_out`` and the later ranks that are its ``gap_fillers``."""
+    gap = F.col("wanted") - F.col("before")
+    left_out = _with_words_before(ranked).filter(F.col("words") > gap)
+    cuts = left_out.groupBy("source_no").agg(
+        F.min("rank").alias("first_left_out"), F.min_by("words", "rank").alias("too_many"), F.max(gap).alias("gap")
+    )
+    fitting = left_out.join(broadcast_if_small(cuts), "source_no").filter("words <= gap OR rank = first_left_out")
+    return (
+        _with_words_before(fitting.drop("before"))
+        .filter(F.col("before") <= F.col("too_many") + _GAP_CHOICE * F.col("gap"))
+        .groupBy("source_no", "first_left_out", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "words"))).alias("queue"))
+        .select("source_no", "first_left_out", _gap_fillers(F.col("queue"), F.col("gap")))
+    )
+
+
+def _with_words_before(ranked: DataFrame) -> DataFrame:
+    """Add ``before``, the words of lower rank in the same source."""
+    placed = with_offset(ranked, "before", ["source_no", "rank"], "words")
+    starts = broadcast_if_small(placed.groupBy("source_no").agg(F.min("before").alias("start")))
+    return placed.join(starts, "source_no").withColumn("before", F.col("before") - F.col("start")).drop("start")
+
+
+def _gap_fillers(queue: Column, gap: Column) -> Column:
+    """The ranks in a queue that fit the gap one after another, or else its first, which is too long but nearer."""
+
+    def state(left: Column, ranks: Column) -> Column:
+        return F.struct(left.alias("left"), ranks.alias("ranks"))
+
+    def offer(before: Column, doc: Column) -> Column:
+        after = state(before["left"] - doc["words"], F.array_append(before["ranks"], doc["rank"]))
+        return F.when(doc["words"] <= before["left"], after).otherwise(before)
+
+    def nearer(filled: Column) -> Column:
+        return F.when(filled["left"] <= queue[0]["words"] - gap, filled["ranks"]).otherwise(F.array(queue[0]["rank"]))
+
+    return F.aggregate(queue, state(gap, F.array().cast("array<double>")), offer, nearer).alias("gap_fillers")
 
 
 def _rank(size: Column, scale: Column, recipe: Recipe) -> Column:
