@@ -103,7 +103,9 @@ def _link_shards(pair: pa.Table, threshold: float, audit: RecallAudit) -> pa.Tab
     """The links between two shards, or within one, and a last row without a node that holds the audited recall."""
     pair = pair.sort_by([("shard", "ascending"), ("slot", "ascending")])
     n_low = pc.sum(pc.equal(pair["shard"], pair["low"])).as_py()
-    alone = n_low == len(pair)
+    alone = pair["low"][0] == pair["high"][0]
+    if not alone and n_low in (0, len(pair)):
+        return summarise_links(pair, []).append_column("recall", pa.array([], pa.float64()))
     high_start = 0 if alone else n_low
     low, high = _read_graph(pair[:n_low]), _read_graph(pair[high_start:])
     exact = _matrix(pair)
