@@ -132,6 +132,10 @@ class _BlockReader(HTMLParser):
             self.link_chars += len(data.strip()) if self.current.in_link else 0
             self.after_break &= data.isspace()
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, where the base class fails on words that it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
@@ -177,7 +181,7 @@ def _find_body_text(elements: list[Element], blocks: list[Block]) -> None:
     for block in blocks:
         if not block.element.furniture:
             holder = block.element.parent or block.element
-            if block.element.tag in ("article", "main"):
+            if block.element.tag in ("article", "main") or block.element.prose > block.prose:
                 holder = block.element
             elif block.element.tag == "h1":
                 headed.add(holder)
