@@ -54,11 +54,11 @@ def with_measures(
     return with_fields(rows, measured(F.struct(*inputs)))
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``SLICE_BYTES`` in their column ``text``."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``size`` bytes in their column ``text``."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 

@@ -1,27 +1,30 @@
 """Token ids for whole documents, cut into pieces that fit a window."""
 
-import re
-from array import array
+import string
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trailmill.llm.texts import Words, flat_bytes, ranges, slices, whole_text
+from trailmill.llm.texts import Words, ranges, slices, whole_text
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 ID_BYTES = 4
-_CACHED_WORDS = 1_000_000
-# A word of Latin letters, and the marks that close it.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+# Each different word is encoded once per slice, so slices are larger than usual.
+_SLICE_BYTES = 16 << 20
+_ID_LISTS = pa.list_(pa.uint32())
+# A plain word is Latin letters and then any closing marks.
+_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = f"^[{_LETTERS}A-ZÀ-ÖØ-Þ]+[{_MARKS}]*$"
 # A tokenizer that gives this text the same ids word by word ignores case and white space and splits at marks.
-_PROBE = " The THE the\tcat's,  Éclair.\n\nend!! x1 (a) b?"
+_PROBE = f" The THE the\tcat's,  Éclair.\n\nend!! x1 (a) {_LETTERS}{_MARKS}"
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2_048, end_id: int = 1) -> DataFrame:
@@ -39,10 +42,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, window: int = 2_048, e
 
 
 def _cut(batches: Iterator[pa.RecordBatch], definition: str, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(Tokenizer.from_str(definition))
-    for batch in slices(batches):
-        ids, bounds = encoder.encode(batch["text"])
-        ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
+    tokenizer, probe = Tokenizer.from_str(definition), pa.array([_PROBE])
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = _by_words if np.array_equal(_by_words(tokenizer, probe)[0], _by_texts(tokenizer, probe)[0]) else _by_texts
+    for batch in slices(batches, _SLICE_BYTES):
+        ids, bounds = encode(tokenizer, batch["text"])
+        ids, totals = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
         n_pieces = -(-totals // window)
         owners = np.repeat(np.arange(len(batch)), n_pieces)
         starts = window * ranges(np.zeros_like(n_pieces), n_pieces)
@@ -53,41 +59,29 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, window: int, end_id
         yield pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "token_ids"])
 
 
-class _Encoder:
-    """Encodes each different word once if the tokenizer allows that, and whole texts otherwise."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.tokenizer, self.known = tokenizer, {}
-        probe = pa.array([_PROBE])
-        by_words_agrees = np.array_equal(self._by_words(probe)[0], self._by_texts(probe)[0])
-        self.encode = self._by_words if by_words_agrees else self._by_texts
-
-    def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds between texts."""
-        data, bounds = flat_bytes(pa.array(self._packed_ids(texts.to_pylist()), pa.large_binary()))
-        return data.view(np.uint32), bounds // ID_BYTES
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        known = self.known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        words = Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = {word: _parts(word) for word in vocabulary if word not in known}
-        unknown = list({part for parts in new.values() for part in parts if part not in known})
-        known.update(zip(unknown, self._packed_ids(unknown)))
-        known.update((word, known[letters] + known[marks]) for word, (letters, marks) in new.items())
-        data, bounds = flat_bytes(pa.array([known[word] for word in vocabulary], pa.large_binary()).take(words.ids))
-        return data.view(np.uint32), bounds[words.bounds] // ID_BYTES
-
-    def _packed_ids(self, texts: list[str]) -> Iterator[bytes]:
-        for some in batched(texts, 256):
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
-
-
-def _parts(word: str) -> tuple[str, str]:
-    plain = _PLAIN_WORD.fullmatch(word)
-    return (plain[1].lower(), plain[2]) if plain else (word, "")
+def _by_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, and the bounds between texts."""
+    ids = _encoded(tokenizer, texts)
+    return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
+
+
+def _by_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``_by_texts`` from the ids of each different word. The letters of plain words skip the costly normaliser."""
+    words = Words.of(texts)
+    is_plain = pc.match_substring_regex(words.vocabulary, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, _MARKS)), "").dictionary_encode()
+    closing = pc.utf8_ltrim(words.vocabulary, _LETTERS + _LETTERS.upper())
+    rests = pc.if_else(is_plain, closing, words.vocabulary).dictionary_encode()
+
+    split, tokenize = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    spelling = {ord(letter): split.pre_tokenize_str(letter)[0][0] for letter in _LETTERS} if split else {}
+    stem_ids = ([token.id for token in tokenize(stem.translate(spelling))] for stem in stems.dictionary.to_pylist())
+    known = pa.concat_arrays([pa.array(stem_ids, _ID_LISTS), _encoded(tokenizer, rests.dictionary)])
+    halves = np.column_stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)])
+    halves = known.take(halves.ravel())
+    ids = pa.ListArray.from_arrays(halves.offsets[::2], halves.values).take(words.ids)
+    return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array((tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()), _ID_LISTS)
