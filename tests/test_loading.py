@@ -1,16 +1,19 @@
 """Loading a small tree of files whose results were worked out by hand. Its faulty lines are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pytest
 
 from tests.building import HEADER, at, label, record, write_tables, write_text, write_track
 from tests.comparing import assert_matches_sql, assert_same_rows, query, stated_sql
+from trailmill.operators import ingest
 from trailmill.operators.integrity import IntegrityError
 from trailmill.plans import labeling, loading, questions
-from trailmill.session import session_settings
 from trailmill.sources.batches import AppendTable
 from trailmill.sources.delivery import open_delivery
+from trailmill.sources.warehouse import NamedTables, Warehouse
+from trailmill.streaming.ingest import stream_file_ingest
 
 AT_THE_LIMIT = [record(39.6, 116.1, -777, at(second, "2009-01-02")) for second in range(2500)]
 TRACKS = {
@@ -163,18 +166,76 @@ def test_an_unreadable_delivery_leaves_the_store_alone(spark, store, tmp_path):
     assert len(rows_of(store, "activities")) == 11
 
 
-def test_a_load_fails_when_an_activity_has_no_user(spark, tmp_path):
-    folder = write_tables(tmp_path, track_lines=[("1", "1.plt", 7, AT_THE_LIMIT[0])])
+def test_a_load_whose_keys_do_not_hold_leaves_readers_on_the_earlier_store(spark, tree, tmp_path):
+    target = str(tmp_path / "store")
+    loading.load_dataset(spark, tree, target=target)
+    without_user = write_tables(tmp_path, track_lines=[("1", "1.plt", 7, AT_THE_LIMIT[0])])
     with pytest.raises(IntegrityError, match="fk_activities_user"):
-        loading.load_dataset(spark, folder)
+        loading.load_dataset(spark, without_user, target=target)
+    assert questions.dataset_counts(spark, target).first() == (5, 11, 2518)
+    assert spark.table(f"{NamedTables(Warehouse(spark, target)).database}.trackpoints").count() == 2518
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_large_files_are_read_in_splits_with_the_same_line_numbers(spark, tmp_path, tight_limits, line_end):
+    lines = ["x" * 399, *("é" * (number % 23) for number in range(900)), "y" * 1500, "last"]
+    write_text(tmp_path, "Data/1/labels.txt", lines, line_end)
+    write_track(tmp_path, "1", "2", lines, line_end)
+    delivery = open_delivery(spark, str(tmp_path))
+    assert_same_rows(delivery.label_lines.collect(), [("1", number, line) for number, line in enumerate(lines, 1)])
+    assert_same_rows(delivery.track_lengths.collect(), [("1", "2.plt", len(lines))])
+
+
+def test_hidden_empty_and_awkwardly_named_files_are_all_accounted_for(spark, tmp_path):
+    tree, odd_stems = str(tmp_path / "tree"), ["._2", "_3", "", "2008-06-01 08:00:00"]
+    for stem in ["1", *odd_stems]:
+        write_track(tree, "a" if stem == "" else "7", stem, AT_THE_LIMIT[:2])
+    write_track(tree, "8", "", AT_THE_LIMIT[:2])
+    write_text(tree, "Data/7/Trajectory/4.plt", [])
+    write_text(tree, "labeled_ids.txt", [])
+    unusable = [("a" if stem == "" else "7", f"{stem}.plt") for stem in odd_stems]
+
+    stock = [("7", "1.plt", 71, 2, False), ("8", ".plt", 8, 2, False), ("7", "4.plt", 74, 0, False)]
+    stock += [(*name, None, 2, False) for name in unusable]
+    assert_same_rows(loading.scan_trajectory_files(spark, tree).collect(), stock)
+    rejects = [("7", "4.plt", None, "no_valid_time"), *((*name, None, "bad_activity_id") for name in unusable)]
+    assert_same_rows(loading.ingest_rejects(spark, tree).collect(), rejects)
+    for job in (loading.load_dataset, stream_file_ingest):
+        target = tmp_path / job.__name__
+        loaded = job(spark, tree, target=str(target)).dropna(subset="activity_id")
+        assert_same_rows(loaded.select("activity_id", "point_count").collect(), [(71, 2), (8, 2)])
+        assert_same_rows(rows_of(target, "rejects"), rejects)
+
+
+def test_a_file_that_cannot_be_read_or_named_becomes_a_reject(spark, tmp_path):
+    vanishing = write_track(tmp_path, "7", "1", AT_THE_LIMIT[:2])
+    write_track(tmp_path, "7", os.fsdecode(b"\xff"), AT_THE_LIMIT[:2])
+    delivery = open_delivery(spark, str(tmp_path))
+    listed = ingest.judge_names(delivery.track_files).checkpoint()
+    vanishing.unlink()
+    rejects = ingest.file_rejects(ingest.judge_files(ingest.parse_lines(delivery, named_files=listed)))
+    assert {row.file_name: row.reason for row in rejects.collect()} == {
+        "1.plt": "unreadable",
+        "\\xff.plt": "bad_activity_id",
+    }
+
+
+def test_headers_and_oversized_files_are_never_parsed(spark, tree):
+    parsed = ingest.parse_lines(open_delivery(spark, tree)).filter("line_no IS NOT NULL")
+    assert parsed.count() == sum(len(lines) for lines in TRACKS.values() if len(lines) <= 2500)
+
+
+def test_a_restart_parses_only_the_pending_files(spark, sample_dir, tmp_path, monkeypatch):
+    first = loading.load_in_batches(spark, sample_dir, target=str(tmp_path), batches=2, stop_after=1)
+    committed, parsed, judge_files = {row.activity_id for row in first.collect()}, set(), ingest.judge_files
 
+    def noting(lines):
+        parsed.update(row.activity_id for row in judge_files(lines.filter("line_no IS NOT NULL")).collect())
+        return judge_files(lines)
 
-def test_large_files_are_read_in_splits_with_the_same_line_numbers(spark, tree, request):
-    whole = open_delivery(spark, tree).track_lines.collect()
-    request.getfixturevalue("tight_limits")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
-        assert_same_rows(open_delivery(spark, tree).track_lines.collect(), whole)
-    assert len(whole) == sum(len(HEADER + lines) for lines in TRACKS.values())
+    monkeypatch.setattr(ingest, "judge_files", noting)
+    loading.load_in_batches(spark, sample_dir, target=str(tmp_path), batches=2)
+    assert committed and parsed and committed.isdisjoint(parsed)
 
 
 @pytest.mark.parametrize("limits", ["usual", "tight_limits"])

@@ -72,6 +72,22 @@ def test_a_late_point_withdraws_an_alert_and_joins_two_sessions(spark, tmp_path)
     assert state() == ([5001], [(at(0), at(598), 3), (at(898), at(898), 1)])
 
 
+def test_a_point_that_is_years_late_rewrites_only_the_sessions_next_to_it(spark, tmp_path):
+    week, target = 7 * 86_400, tmp_path / "sessions"
+    upload(tmp_path, "early", [point(number, number * week) for number in range(150)])
+    presence.stream_user_sessions(spark, str(tmp_path), target=str(target))
+    upload(tmp_path, "late", [point(1000, 299), point(1001, 150 * week)])
+    assert presence.stream_user_sessions(spark, str(tmp_path), target=str(target)).count() == 151
+    rewritten = StreamRun(spark, "", target=str(target)).upsert_table(presence.SESSIONS).changes.read(1)
+    assert sorted(row[1:4] for row in rewritten.collect()) == [(at(0), at(299), 2), (*[at(150 * week)] * 2, 1)]
+
+
+def test_batch_jobs_read_the_table_that_a_stream_upserts(spark, awkward_dir, tmp_path):
+    current = ingest.stream_upsert_activities(spark, awkward_dir, target=str(tmp_path)).collect()
+    assert_same_rows(JOBS["scan_table"](spark, str(tmp_path)).collect(), current)
+    assert_matches_sql(JOBS["mode_counts"](spark, str(tmp_path)), awkward_dir, stated_sql("mode_counts"))
+
+
 def test_track_files_are_loaded_once_as_they_arrive(spark, tmp_path, tight_limits, monkeypatch):
     tree, target = tmp_path / "delivery", tmp_path / "target"
     lines = [record(1, 2, 3, at(second)) for second in range(30)]
@@ -88,15 +104,17 @@ def test_track_files_are_loaded_once_as_they_arrive(spark, tmp_path, tight_limit
     # The corrupt latitude is made up for the test.
     write_track(tree, "10", "7", [record("?", 2, 3, at(9))])
     run_until_crash(monkeypatch, 1, job)
+    write_track(tree, "10", "8", lines[:1])
     assert_same_rows(
         job().collect(),
         [
             ("010", "5.plt", 105, at(0), at(1), 2),
             ("10", "5.plt", 105, at(0), at(24), 25),
             ("10", "7.plt", 107, at(9), at(9), 0),
+            ("10", "8.plt", 108, at(0), at(0), 1),
         ],
     )
-    assert query(target, "SELECT list(id ORDER BY id) FROM trackpoints").fetchone() == (list(range(1, 28)),)
+    assert query(target, "SELECT list(id ORDER BY id) FROM trackpoints").fetchone() == (list(range(1, 29)),)
     rejects = query(target, "SELECT file_name, reason FROM rejects ORDER BY 1").fetchall()
     assert rejects == [("6.plt", "too_many_lines"), ("7.plt", "points_discarded")]
 

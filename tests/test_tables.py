@@ -1,5 +1,7 @@
 """Written tables: the warehouse, batch tables, key checks and the jobs that change a store."""
 
+import random
+import re
 import shutil
 
 import pytest
@@ -7,7 +9,8 @@ from pyspark.errors import AnalysisException
 
 from tests.building import write_table, write_tables
 from tests.comparing import assert_same_rows, rows_of, stated_sql
-from trailmill.plans import labeling, maintenance, quality
+from trailmill.operators.integrity import IntegrityError, violation_counts
+from trailmill.plans import labeling, maintenance, quality, questions
 from trailmill.schemas import Table, literal_table
 from trailmill.session import session_settings
 from trailmill.sources.batches import AppendTable, UpsertTable
@@ -15,7 +18,7 @@ from trailmill.sources.folders import MARK_SUCCESS
 from trailmill.sources.store import Store
 from trailmill.sources.warehouse import NamedTables, Warehouse
 
-NAMES = Table("names", "id bigint, name string")
+NAMES = Table("names", "id bigint, name string", key=("id",))
 
 
 def names(spark, *rows):
@@ -81,7 +84,7 @@ def test_an_unfinished_batch_is_invisible_and_a_repeated_one_counts_once(spark,
 
 
 def test_upserts_and_deletions_hold_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), NAMES, ["id"], snapshot_every=3)
+    table = UpsertTable(spark, str(tmp_path), NAMES, buckets=2)
     table.seed(names(spark, (1, "a"), (2, "b"), (3, "c")))
     history = [
         ([(1, "A"), (4, "d")], [1, 2], {1: "A", 3: "c", 4: "d"}),
@@ -97,6 +100,82 @@ def test_upserts_and_deletions_hold_across_snapshots(spark, tmp_path):
     assert all("batch=2" in path or "batch=3" in path for path in table.read().inputFiles())
 
 
+def test_a_lookup_of_one_key_reads_only_its_bucket_and_recent_changes(spark, tmp_path):
+    table, draw = UpsertTable(spark, str(tmp_path), NAMES, buckets=4), random.Random(1)
+    state = dict.fromkeys(range(80), "seed")
+    table.seed(names(spark, *state.items()))
+    for batch in range(10):
+        changed = dict.fromkeys(draw.sample(range(100), 9), f"batch {batch}")
+        table.write(batch, names(spark, *changed.items()))
+        state |= changed
+    assert_same_rows(table.read().collect(), state.items())
+
+    found = table.read(before=10, among=spark.range(5, 6))
+    assert_same_rows(found.collect(), [(5, state[5])])
+    opened = {re.search(r"/names_(\w+)\.parquet/batch=(-?\d+)", path).groups() for path in found.inputFiles()}
+    (snapshot,) = (int(batch) for part, batch in opened if part == "snapshots")
+    assert table.snapshots.read(snapshot).count() < len(state) / 2
+    assert all(int(batch) >= snapshot >= 6 for _, batch in opened)
+
+
+def test_the_tables_of_a_draft_appear_together_or_not_at_all(spark, tmp_path):
+    folder, tables = str(tmp_path), (NAMES, Table("others", NAMES.ddl))
+
+    def seen(store):
+        return [store.read(table).first().name for table in tables]
+
+    Warehouse(spark, folder).replace_all({table.name: names(spark, (1, "old")) for table in tables})
+    with pytest.raises(ConnectionError), Warehouse(spark, folder).draft() as draft:
+        draft.replace("names", names(spark, (1, "lost")))
+        raise ConnectionError("made-up crash")
+    with Warehouse(spark, folder).draft() as draft:
+        draft.replace_all({table.name: names(spark, (1, "new")) for table in tables})
+        early_reader = Store(spark, folder)
+        assert seen(early_reader) == ["old", "old"]
+    assert (seen(early_reader), seen(Store(spark, folder))) == (["old", "old"], ["new", "new"])
+
+
+@pytest.mark.parametrize("job", ["purge_departed_users", "merge_delivery", "publish_checked_store"])
+def test_a_crash_between_two_writes_leaves_readers_on_the_earlier_store(spark, awkward_dir, tmp_path, monkeypatch, job):
+    store, replace = str(shutil.copytree(awkward_dir, tmp_path / "store")), Warehouse.replace
+
+    def crash_at_activities(warehouse, name, rows):
+        if name == "activities":
+            raise ConnectionError("made-up crash")
+        return replace(warehouse, name, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", crash_at_activities)
+    with pytest.raises(ConnectionError):
+        getattr(maintenance, job)(spark, store, target=store)
+    assert list((tmp_path / "store/trackpoints").iterdir())
+    assert questions.dataset_counts(spark, store).first() == questions.dataset_counts(spark, awkward_dir).first()
+
+
+def test_a_published_store_has_no_orphans_and_loses_no_row(spark, awkward_dir, tmp_path):
+    maintenance.publish_checked_store(spark, awkward_dir, target=str(tmp_path))
+    assert not any(violation_counts(maintenance.check_keys(spark, str(tmp_path))).values())
+    for table in ("activities", "trackpoints"):
+        both = f"FROM {table} UNION ALL SELECT * EXCLUDE (verdict) FROM quarantined_{table}"
+        assert_same_rows(rows_of(tmp_path, both), rows_of(awkward_dir, f"FROM {table}"))
+
+
+def test_a_store_with_a_repeated_id_is_not_published(spark, tmp_path):
+    source, target = write_tables(tmp_path / "a", gps_users=[("1",), ("1",)]), write_tables(tmp_path / "b")
+    with pytest.raises(IntegrityError, match="pk_users"):
+        maintenance.publish_checked_store(spark, source, target=target)
+    assert Store(spark, target).users.isEmpty()
+
+
+def test_merging_users_and_then_a_delivery_makes_no_new_orphan(spark, sample_dir, tmp_path):
+    target = str(tmp_path)
+    first = maintenance.merge_users(spark, sample_dir, target=target).collect()
+    maintenance.merge_delivery(spark, sample_dir, target=target)
+    before, after = (violation_counts(maintenance.check_keys(spark, folder)) for folder in (sample_dir, target))
+    assert all(after[name] <= before[name] for name in before) and "inserted" in {row.action for row in first}
+    again = maintenance.merge_users(spark, target, delivery_dir=sample_dir, target=target).collect()
+    assert_same_rows(again, [(*row[:2], "kept") for row in first])
+
+
 def test_key_checks_count_null_and_shared_ids_and_missing_parents(spark, tmp_path):
     folder = write_tables(
         tmp_path,

@@ -49,6 +49,11 @@ def activity_id(user_id: ColumnOrName = "user_id", file_name: ColumnOrName = "fi
     return F.when(digits.rlike(r"^\d++\z"), digits.try_cast("bigint"))
 
 
+def is_record(line: ColumnOrName) -> Column:
+    """Whether a track line has all fields, whatever they hold."""
+    return column(line).rlike(rf"^(?:[^,]*+,){{{len(RECORD_FIELDS) - 1}}}")
+
+
 def record_fields(line: ColumnOrName) -> Column:
     """The fields of a track line. Whatever follows the last meaningful one stays unsplit."""
     return F.split(line, ",", len(RECORD_FIELDS) + 1)

@@ -43,6 +43,15 @@ def feed_as_trackpoints(feed: DataFrame, after_id: int) -> DataFrame:
     return numbered.withColumn("date_days", day_number("date_time")).select(*schemas.TRACKPOINTS.columns)
 
 
+def merge_users(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Upsert users by id. A delivered flag replaces the stored one; ``action`` says what happened."""
+    old, new = stored.withColumn("is_stored", F.lit(True)), delivered.withColumnRenamed("has_labels", "is_listed")
+    flag = F.coalesce("is_listed", "has_labels")
+    action = F.when(F.col("is_stored").isNull(), "inserted").when(flag.eqNullSafe(F.col("has_labels")), "kept")
+    merged = old.join(new, "id", "full")
+    return merged.select("id", flag.alias("has_labels"), action.otherwise("updated").alias("action"))
+
+
 def merge_activities(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Upsert activities by id. A resent one keeps only its stored mode; ``action`` says what happened."""
     old, new = stored.alias("old"), delivered.alias("new")

@@ -11,6 +11,8 @@ A file becomes an activity if it has a usable id, is not too long and names at l
 time. One unsound record casts doubt on the logger, so that file keeps none of its points.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -19,12 +21,12 @@ from pyspark.sql import functions as F
 from trailmill.functions import parsing
 from trailmill.functions.columns import first_known, is_finite, last_known
 from trailmill.scaling.numbering import with_offset
-from trailmill.scaling.scratch import materialize
+from trailmill.scaling.scratch import materialize, scratch_tables
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS
+from trailmill.sources.delivery import FILE, Delivery
 
 # A track file with more data lines than this is skipped whole. Blank and bad lines count.
 MAX_DATA_LINES = 2500
-FILE = ["file_name", "user_id"]
 RECORD_VALUES = ["lat", "lon", "altitude", "date_days", "date_time"]
 
 
@@ -47,38 +49,44 @@ def build_users(user_dirs: DataFrame, labeled_ids: DataFrame) -> DataFrame:
     )
 
 
-def inventory(track_lines: DataFrame, max_lines: int = MAX_DATA_LINES) -> DataFrame:
+def inventory(track_lengths: DataFrame, max_lines: int = MAX_DATA_LINES) -> DataFrame:
     """One row per track file with its ``activity_id``, ``n_lines`` and whether it is ``oversized``."""
-    return (
-        track_lines.filter(parsing.is_track_file())
-        .groupBy(*FILE)
-        .agg(F.count_if(F.col("line_no") > parsing.TRACK_HEADER_LINES).alias("n_lines"))
-        .select(
-            "user_id",
-            "file_name",
-            parsing.activity_id().alias("activity_id"),
-            "n_lines",
-            (F.col("n_lines") > max_lines).alias("oversized"),
-        )
-    )
+    oversized = (F.col("n_lines") > max_lines).alias("oversized")
+    return track_lengths.select(*FILE, parsing.activity_id().alias("activity_id"), "n_lines", oversized)
+
+
+def judge_names(track_files: DataFrame, allow_shared_ids: bool = False) -> DataFrame:
+    """Add each file's ``activity_id``, and a ``refusal`` if that is not usable."""
+    is_bad = F.col("activity_id").isNull()
+    if not allow_shared_ids:
+        # Files without an id are spread by name, or they would all meet in one partition.
+        is_bad |= F.count("activity_id").over(Window.partitionBy(F.coalesce("activity_id", F.xxhash64(*FILE)))) > 1
+    named = track_files.withColumn("activity_id", parsing.activity_id())
+    return named.withColumn("refusal", F.when(is_bad, "bad_activity_id"))
+
+
+def refuse_loaded(named_files: DataFrame, activities: DataFrame) -> DataFrame:
+    """Refuse the files that are among the activities already, so that they are not read again."""
+    loaded = activities.select(F.col("id").alias("activity_id"), F.lit("already_loaded").alias("verdict"))
+    marked = named_files.join(loaded, "activity_id", "left")
+    return marked.withColumn("refusal", F.coalesce("refusal", "verdict")).drop("verdict")
 
 
-def parse_lines(track_lines: DataFrame) -> DataFrame:
-    """Every line of the track files with its typed values and ``is_data``, ``is_record`` and ``is_sound``.
+def parse_lines(delivery: Delivery, max_lines: int = MAX_DATA_LINES, named_files: DataFrame | None = None) -> DataFrame:
+    """A delivery's ``track_data`` with typed values and ``is_sound`` in place of the text.
 
-    Header lines stay, since they are all that shows of a file without data.
+    ``named_files`` come from ``judge_names`` and are by default all. Headers and refused files are never parsed.
     """
-    is_data = F.col("line_no") > parsing.TRACK_HEADER_LINES
+    named_files = judge_names(delivery.track_files) if named_files is None else named_files
     typed = (
-        track_lines.filter(parsing.is_track_file())
-        .withColumn("line", F.when(is_data, F.col("line")).otherwise(""))
+        delivery.track_data(named_files, max_lines)
         .withColumns({"fields": parsing.record_fields("line"), "is_well_formed": parsing.is_well_formed("line")})
         .select(
             *FILE,
+            "refusal",
             "line_no",
+            "seq",
             "is_well_formed",
-            is_data.alias("is_data"),
-            (F.size("fields") >= len(parsing.RECORD_FIELDS)).alias("is_record"),
             parsing.record_number("fields", "lat").alias("lat"),
             parsing.record_number("fields", "lon").alias("lon"),
             parsing.record_number("fields", "altitude").try_cast("int").alias("altitude"),
@@ -97,63 +105,48 @@ def parse_lines(track_lines: DataFrame) -> DataFrame:
     return typed.withColumn("is_sound", is_sound).drop("is_well_formed")
 
 
-def judge_files(lines: DataFrame, max_lines: int = MAX_DATA_LINES, allow_shared_ids: bool = False) -> DataFrame:
+def records(lines: DataFrame) -> DataFrame:
+    """The parsed lines that are records."""
+    return lines.filter(F.col("seq").isNotNull())
+
+
+def records_of_sound_files(lines: DataFrame) -> DataFrame:
+    """The records of the files in which every record is sound."""
+    is_sound_file = F.bool_and("is_sound").over(Window.partitionBy(*FILE))
+    return records(lines).withColumn("is_sound", is_sound_file).filter("is_sound")
+
+
+def judge_files(lines: DataFrame) -> DataFrame:
     """One row per file of ``parse_lines``, with everything that decides its fate.
 
     ``refusal`` says why a file is not read at all. Start and end are the first and last valid
     times in line order, which need not be the earliest and latest.
     """
-    files = (
-        lines.groupBy(*FILE)
-        .agg(
-            F.count_if("is_data").alias("n_lines"),
-            F.max("line_no").alias("last_line_no"),
-            F.count_if("is_record").alias("record_count"),
-            F.bool_or(F.col("is_record") & ~F.col("is_sound")).alias("is_malformed"),
-            first_known("date_time", "line_no").alias("start_date_time"),
-            last_known("date_time", "line_no").alias("end_date_time"),
-        )
-        .withColumn("activity_id", parsing.activity_id())
-    )
-    if allow_shared_ids:
-        bad_id = F.col("activity_id").isNull()
-    else:
-        # Files without an id are spread by name, or they would all meet in one partition.
-        same_id = Window.partitionBy(F.coalesce("activity_id", F.xxhash64(*FILE)))
-        bad_id = F.col("activity_id").isNull() | (F.count("activity_id").over(same_id) > 1)
-    return files.withColumns(
-        {
-            "refusal": F.when(bad_id, "bad_activity_id").when(F.col("n_lines") > max_lines, "too_many_lines"),
-            "point_count": F.when(F.col("is_malformed"), 0).otherwise(F.col("record_count")),
-        }
+    is_malformed = F.count_if(F.col("seq").isNotNull() & ~F.col("is_sound")) > 0
+    return lines.groupBy(*FILE, "refusal").agg(
+        parsing.activity_id().alias("activity_id"),
+        is_malformed.alias("is_malformed"),
+        F.when(is_malformed, 0).otherwise(F.count("seq")).alias("point_count"),
+        first_known("date_time", "line_no").alias("start_date_time"),
+        last_known("date_time", "line_no").alias("end_date_time"),
     )
 
 
-def readable_files(files: DataFrame) -> DataFrame:
-    """The judged files that have a usable id and are not too long."""
-    return files.filter(F.col("refusal").isNull())
-
-
 def accepted_files(files: DataFrame) -> DataFrame:
     """The judged files that become activities."""
-    return readable_files(files).filter(F.col("start_date_time").isNotNull())
+    return files.filter(F.col("start_date_time").isNotNull())
 
 
 def sound_files(files: DataFrame) -> DataFrame:
     """The judged files whose records become points."""
-    return readable_files(files).filter(F.col("point_count") > 0)
+    return files.filter(F.col("point_count") > 0)
 
 
-def pending_files(files: DataFrame, activities: DataFrame, points: DataFrame) -> DataFrame:
-    """The accepted files that are not yet among the activities. Those among the points have none left to load."""
+def pending_files(files: DataFrame, points: DataFrame) -> DataFrame:
+    """The accepted files, of which those among the points have none left to load."""
     with_points = points.select("activity_id", F.lit(0).alias("points_left")).distinct()
-    return (
-        accepted_files(files)
-        .join(activities.select(F.col("id").alias("activity_id")), "activity_id", "left_anti")
-        .join(with_points, "activity_id", "left")
-        .withColumn("point_count", F.coalesce("points_left", "point_count"))
-        .drop("points_left")
-    )
+    pending = accepted_files(files).join(with_points, "activity_id", "left")
+    return pending.withColumn("point_count", F.coalesce("points_left", "point_count")).drop("points_left")
 
 
 def build_activities(files: DataFrame, *extra: str) -> DataFrame:
@@ -162,12 +155,6 @@ def build_activities(files: DataFrame, *extra: str) -> DataFrame:
     return accepted_files(files).withColumns(unlabelled).select(*ACTIVITIES.columns, *extra)
 
 
-def numbered_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of the given readable files beside their file's columns; ``seq`` counts them from 1."""
-    in_file = Window.partitionBy(*FILE).orderBy("line_no")
-    return _lines_in(lines.filter("is_record"), files).withColumn("seq", F.row_number().over(in_file))
-
-
 def with_point_ids(files: DataFrame, after_id: int = 0) -> DataFrame:
     """Reserve a run of point ids above ``after_id`` for each file; ``id_base`` is the id just before it."""
     placed = with_offset(files, "id_base", ["activity_id", *FILE], weight="point_count")
@@ -176,8 +163,8 @@ def with_point_ids(files: DataFrame, after_id: int = 0) -> DataFrame:
 
 def build_trackpoints(lines: DataFrame, files_with_ids: DataFrame, *extra: str) -> DataFrame:
     """Rows of the point table for files that went through ``with_point_ids``, with any ``extra`` columns of theirs."""
-    records = numbered_records(lines, sound_files(files_with_ids))
-    return records.withColumn("id", F.col("id_base") + F.col("seq")).select(*LOADED_TRACKPOINTS.columns, *extra)
+    points = records(lines).join(sound_files(files_with_ids), FILE)
+    return points.withColumn("id", F.col("id_base") + F.col("seq")).select(*LOADED_TRACKPOINTS.columns, *extra)
 
 
 def file_rejects(files: DataFrame) -> DataFrame:
@@ -191,11 +178,10 @@ def file_rejects(files: DataFrame) -> DataFrame:
     )
 
 
-def line_rejects(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows of the rejects table for data lines of readable files that give no time."""
-    skipped = _lines_in(lines.filter(F.col("is_data") & F.col("date_time").isNull()), readable_files(files))
-    reason = F.when(F.col("is_record"), "bad_timestamp").otherwise("short_line")
-    return skipped.select("user_id", "file_name", "line_no", reason.alias("reason"))
+def line_rejects(lines: DataFrame) -> DataFrame:
+    """Rows of the rejects table for data lines that give no time."""
+    reason = F.when(F.col("seq").isNotNull(), "bad_timestamp").otherwise("short_line")
+    return lines.filter("line_no IS NOT NULL AND date_time IS NULL").select(*FILE, "line_no", reason.alias("reason"))
 
 
 @dataclass(frozen=True)
@@ -212,17 +198,12 @@ class TrackScan:
         return build_trackpoints(self.lines, with_point_ids(sound_files(self.files), after_id), *extra)
 
     def rejects(self) -> DataFrame:
-        return file_rejects(self.files).unionByName(line_rejects(self.lines, self.files))
-
-
-def scan_tracks(track_lines: DataFrame, max_lines: int = MAX_DATA_LINES, allow_shared_ids: bool = False) -> TrackScan:
-    """Read and parse the text once, into a checkpoint that feeds all the tables of a load."""
-    lines = materialize(parse_lines(track_lines))
-    return TrackScan(lines, materialize(judge_files(lines, max_lines, allow_shared_ids)))
+        return file_rejects(self.files).unionByName(line_rejects(self.lines))
 
 
-def _lines_in(lines: DataFrame, files: DataFrame) -> DataFrame:
-    # No wanted line lies beyond the longest wanted file. Saying so before the join keeps the
-    # bulk of a huge, refused file out of the shuffle.
-    longest = files.agg(F.max("last_line_no")).scalar()
-    return lines.filter(F.col("line_no") <= longest).join(files, FILE)
+@contextmanager
+def scan_tracks(lines: DataFrame) -> Iterator[TrackScan]:
+    """Store the result of ``parse_lines`` once, for the length of a block, to feed all the tables of a load."""
+    with scratch_tables(lines.sparkSession, "lines") as keep:
+        lines = keep(lines)
+        yield TrackScan(lines, materialize(judge_files(lines)))

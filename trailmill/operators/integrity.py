@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from trailmill.functions.columns import sum_or_zero
 from trailmill.scaling.joins import broadcast_if_small
+from trailmill.scaling.scratch import materialize
 
 
 class IntegrityError(Exception):
-    """A job wrote tables whose keys do not hold."""
+    """A job made tables whose keys do not hold, and so did not publish them."""
 
 
 def check_keys(users: DataFrame, activities: DataFrame, points: DataFrame) -> DataFrame:
@@ -56,6 +57,20 @@ def foreign_key(name: str, children: DataFrame, parent_column: str, parents: Dat
     return _verdict(name, looked_up, F.col("parent").isNotNull() & F.col("id").isNull())
 
 
+def with_parent_verdicts(users: DataFrame, activities: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Activities and points with a ``verdict``: null, ``no_user``, ``no_activity`` or ``activity_quarantined``.
+
+    Orphans are usually few, and then the points are judged without a shuffle.
+    """
+    owned = activities.join(users.select(F.col("id").alias("owner")), F.col("user_id") == F.col("owner"), "left")
+    no_user = F.when(F.col("user_id").isNotNull() & F.col("owner").isNull(), "no_user")
+    judged = materialize(owned.select(*activities.columns, no_user.alias("verdict")))
+    parents = points.select("activity_id").dropna().distinct().join(judged, F.col("activity_id") == F.col("id"), "left")
+    fault = F.when(F.col("id").isNull(), "no_activity").when(F.col("verdict").isNotNull(), "activity_quarantined")
+    faults = broadcast_if_small(parents.select("activity_id", fault.alias("verdict")).dropna().distinct())
+    return judged, points.join(faults, "activity_id", "left").select(*points.columns, "verdict")
+
+
 def violation_counts(checks: DataFrame) -> dict[str, int]:
     """The handful of rows of a key check as a dictionary."""
     return {row.constraint_name: row.violations for row in checks.collect()}

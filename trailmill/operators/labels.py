@@ -12,7 +12,7 @@ from trailmill.functions import parsing
 from trailmill.functions.columns import sum_or_zero
 from trailmill.operators.ingest import listed_users
 from trailmill.operators.steps import by_activity_id
-from trailmill.scaling.joins import splittable
+from trailmill.scaling.joins import splittable, with_children
 
 
 def mode_labels(label_lines: DataFrame, labeled_ids: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def user_activities(activities: DataFrame, user_id: str | None = None) -> DataFr
 
 def flagged_user_activities(users: DataFrame, activities: DataFrame) -> DataFrame:
     """Every flagged user with each of their activities, or with nulls if they have none."""
-    return flagged_users(users).join(user_activities(activities), "user_id", "left")
+    return with_children(flagged_users(users), user_activities(activities), "user_id")
 
 
 def with_matching_label(activities: DataFrame, labels: DataFrame, how: str = "left") -> DataFrame:

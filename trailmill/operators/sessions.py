@@ -11,6 +11,8 @@ from trailmill.functions.clock import epoch_seconds, from_epoch_seconds, seconds
 from trailmill.functions.columns import floor_div
 from trailmill.scaling.sequences import Sequences
 
+_GAPS_PER_STRETCH = 8
+
 
 def bursts(points: DataFrame, gap_seconds: int) -> DataFrame:
     """Unfinished sessions: a user's points in one slot as long as the gap, which surely belong together."""
@@ -26,12 +28,20 @@ def bursts(points: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def within_reach(sessions: DataFrame, new_bursts: DataFrame, gap_seconds: int) -> DataFrame:
-    """The sessions that lie within a gap of the time that their user's new bursts span."""
-    spans = new_bursts.groupBy("user_id").agg(
-        F.min("session_start").alias("since"), F.max("session_end").alias("until")
-    )
+    """The sessions that lie within a gap of one of their user's new bursts.
+
+    They are matched by user and stretch of time, which spreads a busy user over many tasks.
+    """
+
+    def by_stretch(spans: DataFrame, margin: int) -> DataFrame:
+        ends = epoch_seconds("session_start") - margin, epoch_seconds("session_end") + margin
+        stretches = F.sequence(*(floor_div(end, _GAPS_PER_STRETCH * gap_seconds) for end in ends))
+        return spans.withColumn("stretch", F.explode(stretches))
+
+    near = by_stretch(new_bursts, gap_seconds).withColumnsRenamed({"session_start": "since", "session_end": "until"})
     silence = F.greatest(seconds_between("session_end", "since"), seconds_between("until", "session_start"))
-    return sessions.join(spans, "user_id").filter(silence < gap_seconds).drop("since", "until")
+    paired = by_stretch(sessions, 0).join(near.drop("point_count"), ["user_id", "stretch"])
+    return paired.filter(silence < gap_seconds).select(*sessions.columns).distinct()
 
 
 def merge(sessions: DataFrame, gap_seconds: int) -> DataFrame:
@@ -49,15 +59,16 @@ def merge(sessions: DataFrame, gap_seconds: int) -> DataFrame:
         F.lit(0).alias("point_count"),
     )
     events = sessions.select("user_id", F.inline(F.array(opens, closes)))
-    order = Sequences.measure(events, ["user_id"], "moment")
-    moments = (
-        order.colocate(events)
-        .groupBy("user_id", "moment")
-        .agg(F.sum("change").alias("change"), F.sum("point_count").alias("point_count"))
-    )
-    counted = order.settle(order.with_running_sum(moments, "open_now", F.col("change")))
+
+    def numbered(order: Sequences, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("change", "point_count"))
+        moments = order.colocate(rows).groupBy("user_id", "moment").agg(*sums)
+        counted = order.settle(order.with_running_sum(moments, "open_now", F.col("change")))
+        return order.with_running_sum(counted, "session_no", (F.col("open_now") == F.col("change")).cast("int"))
+
     return (
-        order.with_running_sum(counted, "session_no", (F.col("open_now") == F.col("change")).cast("int"))
+        Sequences.measure(events, ["user_id"], "moment")
+        .apart(events, numbered)
         .groupBy("user_id", "session_no")
         .agg(
             from_epoch_seconds(floor_div(F.min("moment"), 2)).alias("session_start"),

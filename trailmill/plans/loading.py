@@ -3,13 +3,17 @@
 ``data_dir`` holds the delivery, as a folder tree or packed into line tables.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmill.functions import parsing
 from trailmill.functions.columns import floor_div, sum_or_zero
 from trailmill.operators import changes, ingest, integrity, labels
 from trailmill.operators.ingest import MAX_DATA_LINES
 from trailmill.scaling.concurrent import run_together
+from trailmill.scaling.joins import with_children
 from trailmill.scaling.scratch import materialize
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, REJECTS, USERS
 from trailmill.sources.batches import AppendTable
@@ -24,38 +28,34 @@ def load_dataset(
 
     Beside the three tables, ``target`` receives ``rejects``, ``key_checks`` and the tables of the
     label audit. The result lists every stored activity with its user and number of points, and
-    every user without one. Raises ``IntegrityError`` if the keys of the written tables do not hold.
+    every user without one. Readers get all tables together, and only if their keys hold; otherwise
+    ``IntegrityError`` is raised and the earlier store stays in force.
     """
     delivery, warehouse = open_delivery(spark, data_dir), Warehouse(spark, target)
-    labeled_ids, label_lines, track_lines = delivery.labeled_ids, delivery.label_lines, delivery.track_lines
-    scan, intervals, new_users = run_together(
-        lambda: ingest.scan_tracks(track_lines, max_lines),
-        lambda: materialize(labels.mode_labels(label_lines, labeled_ids)),
-        lambda: materialize(ingest.build_users(delivery.user_dirs, labeled_ids)),
-    )
-    rejects = scan.rejects().unionByName(labels.label_rejects(label_lines, labeled_ids))
-
-    tables = NamedTables(warehouse)
-    tables.reset(USERS, ACTIVITIES, LOADED_TRACKPOINTS)
-    run_together(
-        lambda: tables.insert(USERS, new_users),
-        lambda: tables.insert(ACTIVITIES, labels.apply_labels(scan.activities(), new_users, intervals)),
-        lambda: tables.insert(LOADED_TRACKPOINTS, scan.trackpoints()),
-        lambda: warehouse.replace(REJECTS.name, rejects),
-    )
-
-    users, activities, points = map(tables.read, (USERS, ACTIVITIES, LOADED_TRACKPOINTS))
-    audit = labels.audit_tables(activities, users, intervals, labels.label_file_owners(label_lines, labeled_ids))
-    key_checks, _ = run_together(
-        lambda: warehouse.replace("key_checks", integrity.check_keys(users, activities, points)),
-        lambda: warehouse.replace_all(audit),
-    )
-    integrity.require_keys(key_checks)
-    return (
-        users.withColumnRenamed("id", "user_id")
-        .join(changes.with_point_counts(activities, points), "user_id", "left")
-        .fillna({"point_count": 0})
-    )
+    labeled_ids, user_dirs = delivery.labeled_ids, delivery.user_dirs
+    with warehouse.draft() as draft, ExitStack() as scratch:
+        scan, label_lines, users = run_together(
+            lambda: scratch.enter_context(ingest.scan_tracks(ingest.parse_lines(delivery, max_lines))),
+            lambda: materialize(delivery.label_lines),
+            lambda: draft.replace(USERS.name, ingest.build_users(user_dirs, labeled_ids)),
+        )
+
+        def write_and_audit_activities() -> DataFrame:
+            intervals = materialize(labels.mode_labels(label_lines, labeled_ids))
+            owners = labels.label_file_owners(label_lines, labeled_ids)
+            written = draft.replace(ACTIVITIES.name, labels.apply_labels(scan.activities(), users, intervals))
+            draft.replace_all(labels.audit_tables(written, users, intervals, owners))
+            return written
+
+        activities, points, _ = run_together(
+            write_and_audit_activities,
+            lambda: draft.replace(LOADED_TRACKPOINTS.name, scan.trackpoints()),
+            lambda: draft.replace(REJECTS.name, scan.rejects().union(labels.label_rejects(label_lines, labeled_ids))),
+        )
+        integrity.require_keys(draft.replace("key_checks", integrity.check_keys(users, activities, points)))
+    NamedTables(warehouse).recreate(USERS, ACTIVITIES, LOADED_TRACKPOINTS)
+    counted = changes.with_point_counts(activities, points)
+    return with_children(users.withColumnRenamed("id", "user_id"), counted, "user_id").fillna({"point_count": 0})
 
 
 def load_users(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def load_activities(
     spark: SparkSession, data_dir: str, *, target: str | None = None, max_lines: int = MAX_DATA_LINES
 ) -> DataFrame:
     """Replace the activity table with one row per accepted track file; the others go to ``rejected_files``."""
-    files = materialize(ingest.judge_files(_parsed_lines(spark, data_dir), max_lines))
+    files = materialize(ingest.judge_files(_parsed_lines(spark, data_dir, max_lines)))
     tables = {ACTIVITIES.name: ingest.build_activities(files), "rejected_files": ingest.file_rejects(files)}
     return Warehouse(spark, target).replace_all(tables)[ACTIVITIES.name]
 
@@ -79,9 +79,9 @@ def load_trackpoints(
 
     Files that are skipped or lose their points go to ``rejected_files``.
     """
-    scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
-    tables = {LOADED_TRACKPOINTS.name: scan.trackpoints(), "rejected_files": ingest.file_rejects(scan.files)}
-    return Warehouse(spark, target).replace_all(tables)[LOADED_TRACKPOINTS.name]
+    with ingest.scan_tracks(_parsed_lines(spark, data_dir, max_lines)) as scan:
+        tables = {LOADED_TRACKPOINTS.name: scan.trackpoints(), "rejected_files": ingest.file_rejects(scan.files)}
+        return Warehouse(spark, target).replace_all(tables)[LOADED_TRACKPOINTS.name]
 
 
 def ingest_rejects(
@@ -90,8 +90,8 @@ def ingest_rejects(
     """Write every file and line that a load would skip to ``rejects``, with the reason."""
     delivery = open_delivery(spark, data_dir)
     bad_labels = labels.label_rejects(delivery.label_lines, delivery.labeled_ids)
-    scan = ingest.scan_tracks(delivery.track_lines, max_lines)
-    return Warehouse(spark, target).replace(REJECTS.name, scan.rejects().unionByName(bad_labels))
+    with ingest.scan_tracks(ingest.parse_lines(delivery, max_lines)) as scan:
+        return Warehouse(spark, target).replace(REJECTS.name, scan.rejects().unionByName(bad_labels))
 
 
 def load_in_batches(
@@ -107,31 +107,32 @@ def load_in_batches(
 
     A batch commits its points first and its activities last, so no activity is ever seen with points
     missing. After a crash between the two, the next run keeps those points and adds their activities.
-    ``stop_after`` ends a run early, for instance to fit a maintenance window. The result lists the
-    committed activities with their number of points.
+    Committed files are not read again. ``stop_after`` ends a run early, for instance to fit a
+    maintenance window. The result lists the committed activities with their number of points.
     """
     folder = target_folder(spark, target)
     activities, points = AppendTable(spark, folder, ACTIVITIES), AppendTable(spark, folder, LOADED_TRACKPOINTS)
     begun, finished, after_id = points.batches(), activities.batches(), changes.last_id(points.read())
-    stranded = points.read_batches([batch for batch in begun if batch not in finished])
-
-    scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
-    pending = ingest.pending_files(scan.files, activities.read(), stranded)
-    pending = materialize(ingest.with_point_ids(pending, after_id))
-    file_count, point_count = pending.agg(F.count("*"), sum_or_zero("point_count")).first()
-
-    # The batches that remain share the pending points about equally.
-    remaining = max(batches - len(finished), 1)
-    due = range(len(begun), len(begun) + remaining)[: stop_after if file_count else 0]
-    batch_of_file = due.start + floor_div(F.col("id_base") - after_id, point_count // remaining + 1)
-    files = pending.withColumn("batch", batch_of_file).filter(F.col("batch") < due.stop)
-
-    new_points = ingest.build_trackpoints(scan.lines, files, "batch")
-    if len(due) > 1:
-        new_points = materialize(new_points)
-    for batch in due:
-        points.write(batch, new_points.filter(F.col("batch") == batch))
-        activities.write(batch, ingest.build_activities(files.filter(F.col("batch") == batch)))
+    stranded = points.read_locations([location for batch, location in begun.items() if batch not in finished])
+
+    delivery = open_delivery(spark, data_dir)
+    unloaded = ingest.refuse_loaded(ingest.judge_names(delivery.track_files), activities.read())
+    with ingest.scan_tracks(ingest.parse_lines(delivery, max_lines, unloaded)) as scan:
+        pending = materialize(ingest.with_point_ids(ingest.pending_files(scan.files, stranded), after_id))
+        file_count, point_count = pending.agg(F.count("*"), sum_or_zero("point_count")).first()
+
+        # The batches that remain share the pending points about equally.
+        remaining = max(batches - len(finished), 1)
+        due = range(len(begun), len(begun) + remaining)[: stop_after if file_count else 0]
+        batch_of_file = due.start + floor_div(F.col("id_base") - after_id, point_count // remaining + 1)
+        files = pending.withColumn("batch", batch_of_file).filter(F.col("batch") < due.stop)
+
+        new_points = ingest.build_trackpoints(scan.lines, files, "batch")
+        if len(due) > 1:
+            new_points = materialize(new_points)
+        for batch in due:
+            points.write(batch, new_points.filter(F.col("batch") == batch))
+            activities.write(batch, ingest.build_activities(files.filter(F.col("batch") == batch)))
     return changes.with_point_counts(activities.read(), points.read()).drop("transportation_mode")
 
 
@@ -160,7 +161,7 @@ def flag_labeled_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_trajectory_files(spark: SparkSession, data_dir: str, *, max_lines: int = MAX_DATA_LINES) -> DataFrame:
     """Take stock of the track files: the id that each path gives, its length and whether that is too long."""
-    return ingest.inventory(open_delivery(spark, data_dir).track_lines, max_lines)
+    return ingest.inventory(open_delivery(spark, data_dir).track_lengths, max_lines)
 
 
 def drop_oversized_files(spark: SparkSession, data_dir: str, *, max_lines: int = MAX_DATA_LINES) -> DataFrame:
@@ -170,23 +171,21 @@ def drop_oversized_files(spark: SparkSession, data_dir: str, *, max_lines: int =
 
 def build_activities(spark: SparkSession, data_dir: str, *, max_lines: int = MAX_DATA_LINES) -> DataFrame:
     """Preview the activity table that a delivery gives."""
-    return ingest.build_activities(ingest.judge_files(_parsed_lines(spark, data_dir), max_lines))
+    return ingest.build_activities(ingest.judge_files(_parsed_lines(spark, data_dir, max_lines)))
 
 
 def parse_trackpoints(spark: SparkSession, data_dir: str, *, max_lines: int = MAX_DATA_LINES) -> DataFrame:
     """Type every record of the readable files, marking with ``is_sound`` false those that spoil their file."""
-    scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
-    records = ingest.numbered_records(scan.lines, ingest.readable_files(scan.files))
+    records = ingest.records(_parsed_lines(spark, data_dir, max_lines))
     values = (F.when(F.col("is_sound"), F.col(name)).alias(name) for name in ingest.RECORD_VALUES)
-    return records.select("activity_id", "seq", "line_no", "is_sound", *values)
+    return records.select(parsing.activity_id().alias("activity_id"), "seq", "line_no", "is_sound", *values)
 
 
 def drop_malformed_files(spark: SparkSession, data_dir: str, *, max_lines: int = MAX_DATA_LINES) -> DataFrame:
     """Preview the points that remain once every file with an unsound record has lost its own."""
-    scan = ingest.scan_tracks(open_delivery(spark, data_dir).track_lines, max_lines)
-    records = ingest.numbered_records(scan.lines, ingest.sound_files(scan.files))
-    return records.select("activity_id", "seq", *ingest.RECORD_VALUES)
+    records = ingest.records_of_sound_files(_parsed_lines(spark, data_dir, max_lines))
+    return records.select(parsing.activity_id().alias("activity_id"), "seq", *ingest.RECORD_VALUES)
 
 
-def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.parse_lines(open_delivery(spark, data_dir).track_lines)
+def _parsed_lines(spark: SparkSession, data_dir: str, max_lines: int) -> DataFrame:
+    return ingest.parse_lines(open_delivery(spark, data_dir), max_lines)

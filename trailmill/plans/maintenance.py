@@ -1,6 +1,7 @@
 """Jobs that copy, extend, prune and check a filled store. To change a store in place, name it as ``target`` too."""
 
-from functools import partial
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,22 @@ def append_with_ids(spark: SparkSession, data_dir: str, *, target: str | None =
     return points.filter(F.col("id") > after_id)
 
 
+def merge_users(
+    spark: SparkSession, data_dir: str, *, delivery_dir: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Add a delivery's new users to the stored ones and renew their flags, so that merged activities find their owner.
+
+    Nobody is deleted, and the other tables stay as they are. ``user_actions`` records what changed.
+    """
+    delivery = open_delivery(spark, delivery_dir or data_dir)
+    delivered = ingest.build_users(delivery.user_dirs, delivery.labeled_ids)
+    merged = materialize(changes.merge_users(Store(spark, data_dir).users, delivered))
+    tables = {USERS.name: merged.drop("action"), "user_actions": merged.drop("has_labels").filter("action != 'kept'")}
+    with Warehouse(spark, target).draft() as draft:
+        users, actions = draft.replace_all(tables).values()
+    return users.join(actions, "id", "left").fillna({"action": "kept"})
+
+
 def merge_delivery(
     spark: SparkSession,
     data_dir: str,
@@ -97,19 +114,20 @@ def merge_delivery(
     record what happened. The result lists every activity with its number of points and its action.
     """
     store, warehouse = Store(spark, data_dir), Warehouse(spark, target)
-    scan = ingest.scan_tracks(open_delivery(spark, delivery_dir or data_dir).track_lines, max_lines)
-    merged, new_points = run_together(
-        lambda: materialize(changes.merge_activities(store.activities, scan.activities())),
-        lambda: scan.trackpoints(after_id=changes.last_id(store.points)),
-    )
-    written = warehouse.replace_all(
-        {
-            ACTIVITIES.name: merged.drop("action"),
-            TRACKPOINTS.name: changes.merge_points(store.points, scan.activities(), new_points),
-            REJECTS.name: scan.rejects(),
-            "merge_actions": merged.select("id", "action").filter(F.col("action") != "kept"),
-        }
-    )
+    lines = ingest.parse_lines(open_delivery(spark, delivery_dir or data_dir), max_lines)
+    with ingest.scan_tracks(lines) as scan, warehouse.draft() as draft:
+        merged, new_points = run_together(
+            lambda: materialize(changes.merge_activities(store.activities, scan.activities())),
+            lambda: scan.trackpoints(after_id=changes.last_id(store.points)),
+        )
+        written = draft.replace_all(
+            {
+                ACTIVITIES.name: merged.drop("action"),
+                TRACKPOINTS.name: changes.merge_points(store.points, scan.activities(), new_points),
+                REJECTS.name: scan.rejects(),
+                "merge_actions": merged.select("id", "action").filter(F.col("action") != "kept"),
+            }
+        )
     return (
         changes.with_point_counts(written[ACTIVITIES.name], written[TRACKPOINTS.name])
         .withColumnRenamed("activity_id", "id")
@@ -123,23 +141,44 @@ def purge_departed_users(
 ) -> DataFrame:
     """Write the store without the users who have left the delivery, and count what each table lost.
 
-    Raises ``IntegrityError`` if more rows lack their parent afterwards than before.
+    Readers get the three tables together. If more rows would lack their parent than before,
+    ``IntegrityError`` is raised and the earlier store stays in force.
     """
     warehouse, before = Warehouse(spark, target), _stored_tables(spark, data_dir)
     kept = changes.without_departed_users(before, open_delivery(spark, delivery_dir or data_dir).user_dirs)
     orphans, *sizes_before = run_together(
         lambda: integrity.violation_counts(integrity.check_foreign_keys(*before)), *(rows.count for rows in before)
     )
-    # Children go first, so that stopping between two writes leaves no new orphans.
-    for table, rows in reversed(list(zip(STORED, kept))):
-        warehouse.replace(table.name, rows)
-    after = _stored_tables(spark, warehouse.folder)
-    _, *sizes_after = run_together(
-        lambda: integrity.require_keys(integrity.check_foreign_keys(*after), orphans), *(rows.count for rows in after)
-    )
+    with warehouse.draft() as draft:
+        after = list(draft.replace_all({table.name: rows for table, rows in zip(STORED, kept)}).values())
+        checks = integrity.check_foreign_keys(*after)
+        _, *sizes_after = run_together(lambda: integrity.require_keys(checks, orphans), *(rows.count for rows in after))
     counts = [(table.name, old, old - new, new) for table, old, new in zip(STORED, sizes_before, sizes_after)]
     return literal_table(spark, counts, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint")
 
 
+def publish_checked_store(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Publish the three tables together once their keys hold, and quarantine the rows without a parent.
+
+    Those go whole to ``quarantined_activities`` and ``quarantined_trackpoints``. If an id is null or repeated,
+    ``IntegrityError`` is raised and the earlier store stays in force. The result has every row's verdict.
+    """
+    users, activities, points = _stored_tables(spark, data_dir)
+    tables = {USERS.name: users}
+    for table, judged in zip(STORED[1:], integrity.with_parent_verdicts(users, activities, points)):
+        tables[table.name] = judged.filter("verdict IS NULL").drop("verdict")
+        tables[f"quarantined_{table.name}"] = judged.filter("verdict IS NOT NULL")
+    with Warehouse(spark, target).draft() as draft:
+        written = draft.replace_all(tables)
+        integrity.require_keys(integrity.check_keys(*(written[table.name] for table in STORED)))
+
+    def verdicts(name: str, rows: DataFrame) -> DataFrame:
+        source = name.removeprefix("quarantined_")
+        verdict = F.lit("published") if source == name else F.col("verdict")
+        return rows.select(F.lit(source), F.col("id").cast("string"), verdict)
+
+    return reduce(DataFrame.union, starmap(verdicts, written.items())).toDF("table_name", "row_id", "verdict")
+
+
 def _stored_tables(spark: SparkSession, data_dir: str) -> StoredTables:
-    return StoredTables(*(Store(spark, data_dir).read(table) for table in STORED))
+    return StoredTables(*map(Store(spark, data_dir).read, STORED))

@@ -64,3 +64,24 @@ deleted AS (
 SELECT table_name, row_count AS rows_before, rows_deleted, row_count - rows_deleted AS rows_after
 FROM ({WRITE_TABLES}) JOIN deleted USING (table_name)
 """
+
+MERGE_USERS = """
+WITH delivered AS (
+    SELECT user_id AS id, user_id IN (SELECT line FROM labeled_ids) AS has_labels FROM user_dirs
+    WHERE user_id <> 'Trajectory'
+)
+SELECT d.*,
+    CASE WHEN s.id IS NULL THEN 'inserted' WHEN s.has_labels = d.has_labels THEN 'kept' ELSE 'updated' END AS action
+FROM delivered d LEFT JOIN gps_users s ON s.id = d.id
+UNION ALL SELECT *, 'kept' FROM gps_users WHERE id NOT IN (SELECT id FROM delivered)
+"""
+
+PUBLISH_CHECKED_STORE = """
+WITH ownerless AS (SELECT id FROM activities WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM gps_users))
+SELECT 'gps_users' AS table_name, id AS row_id, 'published' AS verdict FROM gps_users
+UNION ALL SELECT 'activities', id::VARCHAR, if(id IN (FROM ownerless), 'no_user', 'published') FROM activities
+UNION ALL SELECT 'trackpoints', id::VARCHAR, CASE
+    WHEN activity_id IS NOT NULL AND activity_id NOT IN (SELECT id FROM activities) THEN 'no_activity'
+    WHEN activity_id IN (FROM ownerless) THEN 'activity_quarantined' ELSE 'published' END
+FROM trackpoints
+"""

@@ -16,20 +16,31 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.hint("rebalance")
 
 
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """``parents.join(children, key, "left")`` for a parent that may have a large share of all children.
+
+    Spark cannot split the right side of a left join, but it can split either side of an inner one.
+    """
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Compute narrow rows once, and mark them for broadcast if they turn out to be few.
 
     Spark would learn their size only when the other side is being shuffled already.
     """
-    keys = materialize(keys)
-    return _hinted(keys, keys.count())
+    return broadcast_if_few(materialize(keys))
+
+
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few. They are counted here unless their ``count`` is known."""
+    count = keys.count() if count is None else count
+    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS.of(keys.sparkSession) else keys
 
 
 def having_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is among the wanted ones. The keys' range goes to the scan, which may then skip files."""
     count, lowest, highest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
-    return rows.filter(F.col(key).between(lowest, highest)).join(_hinted(wanted.select(key), count), key, "left_semi")
-
-
-def _hinted(keys: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS.of(keys.sparkSession) else keys
+    in_range = rows.filter(F.col(key).between(lowest, highest))
+    return in_range.join(broadcast_if_few(wanted.select(key), count), key, "left_semi")

@@ -2,14 +2,14 @@
 
 A Spark window sends a whole group to one task. That suits recordings of ordinary length, but not
 a logger that never closed its file. ``Sequences.measure`` counts the groups once. If all are
-short, every method is a plain window. Otherwise groups are cut into blocks of neighbouring order
-values, the window runs within each block, and one summary row per block carries what the next
-block needs. The summaries form sequences themselves and are cut again if they are too many.
+short, every method is a plain window. Otherwise the long groups, and only those, are cut into blocks
+of neighbouring order values. The window runs within each block, and one summary row per block carries
+what the next block needs. The summaries form sequences themselves and are cut again if they are too many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailmill.functions.columns import floor_div
+from trailmill.scaling.joins import broadcast_if_small
 from trailmill.scaling.scratch import materialize
-from trailmill.settings import MAX_GROUP_ROWS
+from trailmill.schemas import Table, literal_table
+from trailmill.settings import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 
 # Takes sorted rows of whole pieces and the row number at which each piece starts.
 PieceFunction = Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]
@@ -29,28 +31,51 @@ PieceFunction = Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]
 class Sequences:
     """Rows grouped by non-null ``keys`` and ordered by an integer that is unique within a group.
 
-    An instance applies to the rows that it was measured on and to any subset of them.
+    An instance applies to the rows that it was measured on and to any subset of them. With ``blocks``,
+    it cuts the groups in ``long_keys``, or all groups if that is None.
     """
 
     keys: tuple[str, ...]
     order: str
     block_rows: int
     blocks: Sequences | None = None
+    long_keys: DataFrame | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Sequences:
         """Choose the plan from the group sizes. This runs a job that reads only the key columns."""
-        block_rows = MAX_GROUP_ROWS.of(rows.sparkSession)
-        if rows.groupBy(*keys).count().filter(F.col("count") > block_rows).isEmpty():
+        spark = rows.sparkSession
+        block_rows, most_keys = MAX_GROUP_ROWS.of(spark), MAX_BROADCAST_ROWS.of(spark)
+        long_keys = rows.groupBy(*keys).count().filter(F.col("count") > block_rows).select(*keys)
+        first_keys = long_keys.take(most_keys + 1)
+        if not first_keys:
             return cls(tuple(keys), order, block_rows)
+        if len(first_keys) <= most_keys:
+            long_keys = F.broadcast(literal_table(spark, first_keys, Table.like("long_keys", long_keys).ddl))
+        else:
+            long_keys = materialize(long_keys)
         block = f"{order}_block"
         blocks = rows.select(*keys, floor_div(order, block_rows).alias(block)).distinct()
-        return cls(tuple(keys), order, block_rows, cls.measure(blocks, keys, block))
+        blocks = materialize(blocks.join(long_keys, list(keys), "left_semi"))
+        return cls(tuple(keys), order, block_rows, replace(cls.measure(blocks, keys, block), long_keys=None), long_keys)
 
     @property
     def is_split(self) -> bool:
         return self.blocks is not None
 
+    def apart(self, rows: DataFrame, compute: Callable[[Sequences, DataFrame], DataFrame]) -> DataFrame:
+        """``compute(order, rows)`` for the ordinary groups, joined by the same for the long ones, if there are any.
+
+        The methods below do this on their own. Doing it once around several lets the ordinary rows share one shuffle.
+        """
+        if self.long_keys is None:
+            return compute(self, rows)
+        ordinary, long = (
+            rows.join(self.long_keys, self.long_keys.columns, how).select(*rows.columns) for how in ("anti", "semi")
+        )
+        whole, cut = Sequences(self.keys, self.order, self.block_rows), replace(self, long_keys=None)
+        return compute(whole, ordinary).unionByName(compute(cut, materialize(long)))
+
     def within(self, *keys: str) -> Sequences:
         """The same order inside finer groups."""
         return replace(self, keys=(*self.keys, *keys), blocks=self.blocks and self.blocks.within(*keys))
@@ -79,6 +104,8 @@ class Sequences:
 
     def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a non-null value over the group's rows up to and including this one."""
+        if self.long_keys is not None:
+            return self.apart(rows, lambda order, part: order.with_running_sum(part, name, value))
         running = F.sum(value).over(self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         if not self.is_split:
             return rows.withColumn(name, running)
@@ -96,6 +123,14 @@ class Sequences:
             .drop(self.blocks.order, carried)
         )
 
+    def with_totals(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+        """Add aggregates over each row's whole group."""
+        if not self.is_split:
+            group = Window.partitionBy(*self.keys)
+            return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        totals = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return rows.join(broadcast_if_small(totals), list(self.keys))
+
     @property
     def piece_keys(self) -> tuple[str, ...]:
         """The columns that tell the results of ``pieces`` apart."""
@@ -146,6 +181,8 @@ class Sequences:
     def _with_neighbour(
         self, rows: DataFrame, columns: Sequence[str], prefix: str, shift: Callable, edge_row: Callable
     ) -> DataFrame:
+        if self.long_keys is not None:
+            return self.apart(rows, lambda order, part: order._with_neighbour(part, columns, prefix, shift, edge_row))
         window = self._window
         if not self.is_split:
             return rows.withColumns({prefix + name: shift(name).over(window) for name in columns})

@@ -12,13 +12,16 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Table:
+    """A table's name and schema. One that streams upsert also names its ``key``."""
+
     name: str
     ddl: str
+    key: tuple[str, ...] = ()
 
     @classmethod
-    def like(cls, name: str, rows: DataFrame) -> "Table":
+    def like(cls, name: str, rows: DataFrame, key: Sequence[str] = ()) -> "Table":
         """A table with the schema of the given rows."""
-        return cls(name, ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes))
+        return cls(name, ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes), tuple(key))
 
     @cached_property
     def columns(self) -> list[str]:
@@ -30,6 +33,7 @@ USERS = Table("gps_users", "id string, has_labels boolean")
 ACTIVITIES = Table(
     "activities",
     "id bigint, user_id string, transportation_mode string, start_date_time timestamp_ntz, end_date_time timestamp_ntz",
+    key=("id",),
 )
 TRACKPOINTS = Table(
     "trackpoints",

@@ -34,5 +34,5 @@ MAX_BROADCAST_ROWS = Limit("spark.trailmill.maxBroadcastRows", 500_000, lowest=0
 MAX_BROADCAST_SITES = Limit("spark.trailmill.maxBroadcastSites", 5_000, lowest=0)
 # Points of one recording in one row of a stream's state. It must not change between runs of a stream.
 MAX_STATE_POINTS = Limit("spark.trailmill.maxStatePoints", 1_024)
-# Bytes of a text file that one task reads whole. Larger files are read in parallel splits.
+# Bytes of a text file that one task counts or numbers the lines of. Larger files are read in parallel splits.
 MAX_WHOLE_FILE_BYTES = Limit("spark.trailmill.maxWholeFileBytes", 8 * 1024 * 1024)

@@ -4,15 +4,18 @@ Each batch has a folder of its own and counts only once Spark has marked that fo
 A complete batch is never written again, so a replay after a crash stores no row twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailmill.scaling.joins import broadcast_if_small
+from trailmill.scaling.joins import broadcast_if_few
+from trailmill.scaling.scratch import materialize
 from trailmill.schemas import Table, literal_table
 from trailmill.sources import folders
-from trailmill.sources.store import complete_batches, next_attempt, table_path
+from trailmill.sources.layout import complete_batches, next_attempt, table_path
+
+_SEED = -1
 
 
 class AppendTable:
@@ -25,49 +28,56 @@ class AppendTable:
 
     def write(self, batch: int, rows: DataFrame) -> None:
         writer = rows.select(*self.table.columns).write
-        if complete_batches(self.spark, self.path, only=batch):
+        if self.has(batch):
             # A stream's state advances only if the replayed batch is computed.
             writer.save(format="noop", mode="append")
         else:
             writer.option(folders.MARK_SUCCESS, True).parquet(next_attempt(self.path, batch))
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """Numbers of the complete batches, ascending."""
-        return sorted(number for number in complete_batches(self.spark, self.path) if before is None or number < before)
+    def has(self, batch: int) -> bool:
+        return bool(self.batches(range(batch, batch + 1)))
+
+    def batches(self, among: range | None = None) -> dict[int, str]:
+        """The locations of the complete batches by number."""
+        return complete_batches(self.spark, self.path, among)
 
-    def read(self) -> DataFrame:
-        return self.read_batches(self.batches()).drop("batch")
+    def read(self, batch: int | None = None) -> DataFrame:
+        """All rows, or those of one batch."""
+        among = None if batch is None else range(batch, batch + 1)
+        return self.read_locations(self.batches(among).values()).drop("batch")
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of some batches, with their ``batch`` number."""
+    def read_locations(self, locations: Collection[str]) -> DataFrame:
+        """The rows of some ``batches``, with their ``batch`` number."""
         ddl = f"{self.table.ddl}, batch bigint"
-        if not batches:
+        if not locations:
             return literal_table(self.spark, [], ddl)
-        locations = complete_batches(self.spark, self.path, only=batches[0] if len(batches) == 1 else None)
         reader = self.spark.read.schema(f"{ddl}, attempt string").option("basePath", self.path)
-        return reader.parquet(*(folders.glob_escape(locations[batch]) for batch in batches)).drop("attempt")
+        return reader.parquet(*map(folders.glob_escape, locations)).drop("attempt")
 
 
 class UpsertTable:
-    """A keyed table to which batches write only the rows that changed; a key's latest version counts.
+    """A keyed table to which each batch, from 0 on, writes only the rows that changed; a key's latest version counts.
 
-    Every ``snapshot_every`` batches the current rows are also written out whole, so that a read
-    never merges more than that many batches of changes. Older batches, the seed aside, are then no
-    longer read and can be left to a retention rule.
+    Rows fall into buckets by the first column of their key. Once there are as many batches as buckets, each batch also
+    writes a snapshot of one bucket, in turn. So no batch rewrites the table, a lookup opens the snapshots of its own
+    buckets only, and no read goes back more than two turns. Older batches, the seed aside, can be left to a retention
+    rule. The number of buckets must not change between runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table, key: Sequence[str], snapshot_every: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, table: Table, buckets: int = 32):
         self.table = table
-        self.key = list(key)
-        self.snapshot_every = snapshot_every
+        self.buckets = buckets
         self.changes = AppendTable(spark, folder, Table(f"{table.name}_changes", f"{table.ddl}, is_deleted boolean"))
         self.snapshots = AppendTable(spark, folder, Table(f"{table.name}_snapshots", table.ddl))
 
+    def exists(self) -> bool:
+        return any(folders.exists(part.spark, part.path) and part.batches() for part in (self.snapshots, self.changes))
+
     def seed(self, rows: DataFrame) -> DataFrame:
-        """Give a new table its starting rows, as batch -1, and return the ones that the table started from."""
-        if not self.snapshots.batches():
-            self.snapshots.write(-1, rows)
-        return self.snapshots.read_batches([-1]).drop("batch")
+        """Give a new table its starting rows, and return the ones that the table started from."""
+        if not self.snapshots.has(_SEED):
+            self.snapshots.write(_SEED, rows)
+        return self.snapshots.read(_SEED)
 
     def write(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Upsert rows, and delete those of the stored rows in ``replacing`` whose key is not among them."""
@@ -76,26 +86,46 @@ class UpsertTable:
             deletions = replacing.select(*self.table.columns, F.lit(True).alias("is_deleted"))
             changes = self._first(changes.union(deletions), F.asc("is_deleted"))
         self.changes.write(batch, changes)
-        if (batch + 1) % self.snapshot_every == 0 and batch not in self.snapshots.batches():
-            self.snapshots.write(batch, self.read(before=batch + 1))
+        if batch >= self.buckets and not self.snapshots.has(batch):
+            self.snapshots.write(batch, self._merged(batch + 1, [batch % self.buckets]))
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the table as it was before a given batch.
 
-        ``among`` selects rows by columns that never change for a key. It applies before the
-        versions are merged, so that looking up a few rows shuffles only those.
+        ``among`` holds the wanted values of the key's first column. It applies before the versions are
+        merged, so that looking up a few rows shuffles only those.
         """
-        snapshot = self.snapshots.batches(before)[-1:]
-        recent = [batch for batch in self.changes.batches(before) if not snapshot or batch > snapshot[0]]
-        base, latest = self.snapshots.read_batches(snapshot).drop("batch"), self.changes.read_batches(recent)
-        if among is not None:
-            wanted = broadcast_if_small(among.distinct())
-            base, latest = (rows.join(wanted, among.columns, "left_semi") for rows in (base, latest))
-        if len(recent) > 1:
+        before = max(self.changes.batches(), default=_SEED) + 1 if before is None else before
+        if among is None:
+            return self._merged(before, list(range(self.buckets)))
+        wanted = materialize(among.distinct())
+        buckets, count = wanted.agg(F.collect_set(self._bucket), F.count("*")).first()
+        return self._merged(before, buckets, broadcast_if_few(wanted, count))
+
+    def _merged(self, before: int, buckets: list[int], wanted: DataFrame | None = None) -> DataFrame:
+        recent = range(max(before - 2 * self.buckets, self.buckets), before)
+        snapshots = self.snapshots.batches(range(_SEED, 0)) | self.snapshots.batches(recent)
+        as_of = [_SEED] * self.buckets
+        for batch in sorted(snapshots.keys() - {_SEED}):
+            as_of[batch % self.buckets] = batch
+        needed = {as_of[bucket] for bucket in buckets}
+        later = self.changes.batches(range(min(needed, default=before) + 1, before))
+
+        age, is_wanted = F.col("batch") - F.lit(as_of)[self._bucket], self._bucket.isin(buckets)
+        base = self.snapshots.read_locations([snapshots[batch] for batch in needed & snapshots.keys()])
+        base = base.filter(is_wanted & (age == 0)).drop("batch")
+        latest = self.changes.read_locations(later.values()).filter(is_wanted & (age > 0))
+        if wanted is not None:
+            base, latest = (rows.join(wanted, self.table.key[0], "left_semi") for rows in (base, latest))
+        if len(later) > 1:
             latest = self._first(latest, F.desc("batch"))
-        unchanged = base.join(latest, self.key, "left_anti")
+        unchanged = base.join(latest, list(self.table.key), "left_anti")
         return latest.filter(~F.col("is_deleted")).select(*self.table.columns).unionByName(unchanged)
 
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.table.key[0]), F.lit(self.buckets)).cast("int")
+
     def _first(self, versions: DataFrame, order: Column) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(order))
+        rank = F.row_number().over(Window.partitionBy(*self.table.key).orderBy(order))
         return versions.withColumn("version_rank", rank).filter(F.col("version_rank") == 1).drop("version_rank")

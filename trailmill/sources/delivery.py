@@ -1,4 +1,4 @@
-"""A delivery of raw GPS logs, as four DataFrames of folder names and text lines.
+"""A delivery of raw GPS logs, as DataFrames of folder names, file names and text lines.
 
 Loggers deliver a folder tree::
 
@@ -6,61 +6,106 @@ Loggers deliver a folder tree::
     dataset/Data/<user>/labels.txt                transportation labels, optional
     dataset/Data/<user>/Trajectory/<start>.plt    one recording
 
-A delivery with too many files to list comes packed as four Parquet tables of the same lines.
-Every job accepts both forms.
+A delivery may also come packed as four Parquet tables of the same lines. Every batch job accepts both forms.
+
+Both list their ``track_files`` first, so that a load can refuse files by name. ``track_data`` then gives
+``(user_id, file_name, refusal, line_no, seq, line)``: the data lines of the other files, where ``seq`` counts a file's
+records from 1 and is null on a line that is none. A file that is refused, too long or without data gives one row
+without a line.
 """
 
+import time
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from trailmill import schemas
-from trailmill.functions.parsing import LABEL_FILE, TRACK_FOLDER, TRACK_SUFFIX
+from trailmill.functions import parsing
+from trailmill.functions.parsing import LABEL_FILE, TRACK_FOLDER, TRACK_HEADER_LINES, TRACK_SUFFIX
+from trailmill.scaling.joins import broadcast_if_few
+from trailmill.scaling.scratch import materialize
+from trailmill.session import working_partitions
 from trailmill.sources import folders, text_files
 from trailmill.sources.store import Store
+from trailmill.sources.text_files import SharedFolder
 
 USERS_FOLDER = "dataset/Data"
 LABELED_IDS_FILE = "dataset/labeled_ids.txt"
+FILE = ["user_id", "file_name"]
+_NAME = "user_id string, file_name string"
+_LISTING = f"{_NAME}, size bigint"
 
 
 @dataclass(frozen=True)
 class FolderDelivery:
-    """A delivery as its tree of text files. Spark sees no empty files and none named ``_*`` or ``.*``."""
+    """A delivery as its tree of text files, which tasks list and read whatever their names."""
 
     spark: SparkSession
     folder: str
 
-    @property
+    @cached_property
     def user_dirs(self) -> DataFrame:
-        # File sources cannot see a folder without files, so this one level is listed directly.
-        names = folders.subfolder_names(self.spark, folders.child(self.folder, USERS_FOLDER))
-        return schemas.literal_table(self.spark, [(name,) for name in names], schemas.USER_DIRS.ddl)
+        one_task = self.spark.range(1, numPartitions=1)
+        names = self._root.flat_map(one_task, lambda tree, _: zip(_user_ids(tree)), schemas.USER_DIRS.ddl)
+        return materialize(text_files.spread(names))
 
     @property
     def labeled_ids(self) -> DataFrame:
-        return self.spark.read.text(self._pattern(LABELED_IDS_FILE)).toDF("line")
+        return self.spark.read.text(folders.child(folders.glob_escape(self.folder), LABELED_IDS_FILE)).toDF("line")
 
     @property
-    def track_lines(self) -> DataFrame:
-        return track_lines_of(text_files.read_texts(self.spark, self._track_folders, f"*{TRACK_SUFFIX}"))
+    def track_files(self) -> DataFrame:
+        return self._root.flat_map(self.user_dirs, _track_files, _LISTING)
 
     @property
-    def label_lines(self) -> DataFrame:
-        texts = text_files.read_texts(self.spark, self._pattern(USERS_FOLDER, "*", LABEL_FILE))
-        return text_files.numbered_lines(texts, {"user_id": -2})
-
-    def track_file_stream(self, **options) -> DataFrame:
-        """The ``file_texts`` of track files as they appear. A file must appear whole, as by a rename."""
-        reader = self.spark.readStream.options(pathGlobFilter=f"*{TRACK_SUFFIX}", **options)
-        return text_files.file_texts(reader.load(self._track_folders, "binaryFile", text_files.FILE_SCHEMA))
+    def track_lengths(self) -> DataFrame:
+        """Each track file's ``n_lines`` of data; null if it cannot be read. No text leaves the tasks."""
+        counts = self._root.flat_map(text_files.in_splits(self.track_files), _count_lines, f"{_NAME}, lines bigint")
+        n_lines = F.when(F.count("lines") == F.count("*"), F.greatest(F.sum("lines") - TRACK_HEADER_LINES, F.lit(0)))
+        return counts.groupBy(*FILE).agg(n_lines.alias("n_lines"))
+
+    def track_data(self, files: DataFrame, max_lines: int) -> DataFrame:
+        """A file is given up at its first line too many, and no text is shuffled."""
+        wanted, read = text_files.spread(files.select(*FILE, "refusal")), partial(_read_track, max_lines=max_lines)
+        texts = self._root.flat_map(wanted, read, f"{_NAME}, refusal string, text binary", at_once=32)
+
+        def described(line: Column, index: Column) -> Column:
+            line_no = (index + 1).cast("bigint").alias("line_no")
+            return F.struct((~parsing.is_record(line)).alias("is_short"), line_no, line.alias("line"))
+
+        lines = F.transform(parsing.split_lines(F.col("text").cast("string")), described)
+        records_first = F.sort_array(F.filter(lines, lambda line: line["line_no"] > TRACK_HEADER_LINES))
+        seq = F.when(~F.col("data.is_short"), F.col("index") + 1).alias("seq")
+        data = texts.select(*FILE, "refusal", F.posexplode_outer(records_first).alias("index", "data"))
+        return data.select(*FILE, "refusal", "data.line_no", seq, "data.line")
 
     @property
-    def _track_folders(self) -> str:
-        return self._pattern(USERS_FOLDER, "*", TRACK_FOLDER)
-
-    def _pattern(self, *names: str) -> str:
-        return folders.child(folders.glob_escape(self.folder), *names)
+    def label_lines(self) -> DataFrame:
+        files = self._root.flat_map(self.user_dirs, _label_file, "user_id string, size bigint")
+        ddl = "user_id string, start bigint, lines bigint, text binary"
+        splits = materialize(self._root.flat_map(text_files.in_splits(files), _read_labels, ddl, at_once=8))
+        earlier = F.sum("lines").over(Window.partitionBy("user_id").orderBy("start")) - F.col("lines")
+        return (
+            splits.join(splits.select("user_id", "start", earlier.alias("earlier")), ["user_id", "start"])
+            .select("user_id", "earlier", F.posexplode(parsing.split_lines(F.col("text").cast("string"))))
+            .select("user_id", (F.col("earlier") + F.col("pos") + 1).alias("line_no"), F.col("col").alias("line"))
+        )
+
+    def track_file_stream(self) -> DataFrame:
+        """A stream whose every batch is the ``track_files`` that are there by then."""
+        self.spark.dataSource.register(_TrackListings)
+        options = {"location": self._root.location, "shards": working_partitions(self.spark)}
+        return self.spark.readStream.format(_TrackListings.name()).options(**options).load()
+
+    @cached_property
+    def _root(self) -> SharedFolder:
+        return SharedFolder.of(self.spark, self.folder)
 
 
 @dataclass(frozen=True)
@@ -78,17 +123,38 @@ class PackedDelivery:
         return self.store.read(schemas.LABELED_IDS)
 
     @property
-    def track_lines(self) -> DataFrame:
-        lines, cores = self.store.read(schemas.TRACK_LINES), self.store.spark.sparkContext.defaultParallelism
-        if 2 * lines.rdd.getNumPartitions() > cores:
-            return lines
-        # Text packs tightly but is slow to parse, so a small delivery would leave most cores idle.
-        return lines.repartition(cores, "user_id", "file_name", F.shiftright("line_no", 12))
+    def track_files(self) -> DataFrame:
+        return self.track_lengths
+
+    @property
+    def track_lengths(self) -> DataFrame:
+        """Each track file's ``n_lines`` of data. The text is not read."""
+        return self._track_lines.groupBy(*FILE).agg(F.count_if(F.col("line_no") > TRACK_HEADER_LINES).alias("n_lines"))
+
+    def track_data(self, files: DataFrame, max_lines: int) -> DataFrame:
+        """Refused files go before the lines are put in order, so ``max_lines`` bounds every group."""
+        too_long = F.when(F.col("n_lines") > max_lines, "too_many_lines")
+        files = files.withColumn("refusal", F.coalesce("refusal", too_long))
+        unread = materialize(files.filter("refusal IS NOT NULL OR n_lines = 0").select(*FILE, "refusal"))
+        lines = self._track_lines.filter(F.col("line_no") > TRACK_HEADER_LINES)
+        cores, partitions = self.store.spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions()
+        lines = lines.join(broadcast_if_few(unread.select(*FILE)), FILE, "left_anti")
+        if 2 * partitions <= cores:
+            # Text packs tightly but is slow to parse, so a small delivery would leave most cores idle.
+            lines = lines.repartition(cores, *FILE)
+        so_far = Window.partitionBy(*FILE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        lines = lines.withColumn("is_record", parsing.is_record("line"))
+        lines = lines.withColumn("seq", F.when(F.col("is_record"), F.count_if("is_record").over(so_far).cast("int")))
+        return lines.drop("is_record").unionByName(unread, allowMissingColumns=True)
 
     @property
     def label_lines(self) -> DataFrame:
         return self.store.read(schemas.LABEL_LINES)
 
+    @property
+    def _track_lines(self) -> DataFrame:
+        return self.store.read(schemas.TRACK_LINES).filter(parsing.is_track_file())
+
 
 Delivery = FolderDelivery | PackedDelivery
 
@@ -100,6 +166,77 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     return PackedDelivery(Store(spark, folder))
 
 
-def track_lines_of(texts: DataFrame) -> DataFrame:
-    """The lines of track files' ``file_texts``, with the user and file name that their path spells."""
-    return text_files.numbered_lines(texts, {"user_id": -3, "file_name": -1})
+class _TrackListings(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "trailmill_track_listings"
+
+    def schema(self) -> str:
+        return _LISTING
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _ListingReader(SharedFolder(self.options["location"]), int(self.options["shards"]))
+
+
+@dataclass
+class _ListingReader(DataSourceStreamReader):
+    """Each trigger lists the tree anew, with the users dealt to ``shards`` tasks."""
+
+    root: SharedFolder
+    shards: int
+
+    def initialOffset(self) -> dict:
+        return {"listed_at": 0}
+
+    def latestOffset(self) -> dict:
+        return {"listed_at": time.time_ns()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(shard) for shard in range(self.shards)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        tree = self.root.connect()
+        for user_id in _user_ids(tree):
+            if zlib.crc32(user_id.encode()) % self.shards == partition.value:
+                yield from _track_files(tree, user_id)
+
+
+def _user_ids(tree: fs.FileSystem) -> Iterator[str]:
+    return (name for name, entry in text_files.entries(tree, USERS_FOLDER) if entry.type == fs.FileType.Directory)
+
+
+def _track_files(tree: fs.FileSystem, user_id: str) -> Iterator[tuple]:
+    for name, entry in text_files.entries(tree, folders.child(USERS_FOLDER, user_id, TRACK_FOLDER)):
+        if entry.is_file and name.endswith(TRACK_SUFFIX):
+            yield user_id, name, entry.size
+
+
+def _count_lines(tree: fs.FileSystem, user_id: str, name: str, start: int, stop: int) -> Iterator[tuple]:
+    try:
+        text = text_files.split_text(tree, folders.child(USERS_FOLDER, user_id, TRACK_FOLDER, name), start, stop)
+    except OSError:
+        yield user_id, name, None
+    else:
+        yield user_id, name, text_files.line_count(text)
+
+
+def _read_track(tree: fs.FileSystem, user_id: str, name: str, refusal: str | None, max_lines: int) -> Iterator[tuple]:
+    path, text = folders.child(USERS_FOLDER, user_id, TRACK_FOLDER, name), None
+    if refusal is None:
+        try:
+            text = text_files.short_text(tree, path, TRACK_HEADER_LINES + max_lines)
+            refusal = "too_many_lines" if text is None else None
+        except OSError:
+            refusal = "unreadable"
+    yield user_id, name, refusal, text
+
+
+def _label_file(tree: fs.FileSystem, user_id: str) -> Iterator[tuple]:
+    entry = tree.get_file_info(folders.child(USERS_FOLDER, user_id, LABEL_FILE))
+    if entry.is_file:
+        yield user_id, entry.size
+
+
+def _read_labels(tree: fs.FileSystem, user_id: str, start: int, stop: int) -> Iterator[tuple]:
+    if text := text_files.split_text(tree, folders.child(USERS_FOLDER, user_id, LABEL_FILE), start, stop):
+        yield user_id, start, text_files.line_count(text), text

@@ -35,10 +35,10 @@ def complete_writes(spark: SparkSession, folder: str, pattern: str, number_regex
     return {int(found.group(1)): path for path in paths if (found := re.search(number_regex, path))}
 
 
-def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders directly inside a folder, empty ones too."""
-    file_system, location = locate(spark, folder)
-    return [status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory()]
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly inside a folder that match a pattern; none if the folder is missing."""
+    file_system, location = locate(spark, child(glob_escape(folder), pattern))
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,62 +1,45 @@
 """Read access to a folder of Parquet tables.
 
 A table is the latest complete version that a job wrote under ``<folder>/<name>/``. Without one it
-is ``<folder>/<name>.parquet``: the complete batches that a job wrote there, or else any Parquet
-file or folder of files.
+is what a stream has upserted, and failing that ``<folder>/<name>.parquet``: the complete batches
+that a job wrote there, or else any Parquet file or folder of files.
 """
 
-import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill import schemas
-from trailmill.sources import folders
-
-
-def table_path(folder: str, name: str) -> str:
-    return folders.child(folder, f"{name}.parquet")
-
-
-def latest_version(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The location of a table's newest complete version, if it has any."""
-    versions = _versions(spark, folder, name)
-    return versions[max(versions)] if versions else None
-
-
-def next_version(spark: SparkSession, folder: str, name: str) -> str:
-    """An unused location for the version that follows. Its random ending avoids what a failed job left."""
-    number = max(_versions(spark, folder, name), default=0) + 1
-    return folders.child(folder, name, f"v{number}-{uuid.uuid4().hex[:12]}")
-
-
-def complete_batches(spark: SparkSession, path: str, only: int | None = None) -> dict[int, str]:
-    """The locations of a table's complete batches by number: all of them, or only one."""
-    pattern = f"batch={'*' if only is None else only}/attempt=*"
-    return folders.complete_writes(spark, path, pattern, r"/batch=(-?\d+)/attempt=\w+$")
-
-
-def next_attempt(path: str, batch: int) -> str:
-    """An unused location for a batch."""
-    return folders.child(path, f"batch={batch}", f"attempt={uuid.uuid4().hex}")
-
-
-def _versions(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
-    return folders.complete_writes(spark, folders.child(folder, name), "v*", r"/v(\d+)-\w+$")
+from trailmill.sources import folders, layout
+from trailmill.sources.batches import UpsertTable
 
 
 @dataclass(frozen=True)
 class Store:
-    """The tables in a folder, read lazily with their fixed schemas."""
+    """The tables in a folder, read lazily with their fixed schemas.
+
+    Of tables that were published together, one instance sees all or none, as things stood at its first read.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, table: schemas.Table) -> DataFrame:
-        version, path = latest_version(self.spark, self.folder, table.name), table_path(self.folder, table.name)
-        locations = [version] if version else complete_batches(self.spark, path).values() or [path]
+        version, path = self.version(table.name), layout.table_path(self.folder, table.name)
+        if not version and table.key and (upserted := UpsertTable(self.spark, self.folder, table)).exists():
+            return upserted.read()
+        locations = [version] if version else layout.complete_batches(self.spark, path).values() or [path]
         return self.spark.read.schema(table.ddl).parquet(*map(folders.glob_escape, locations)).select(*table.columns)
 
+    def version(self, name: str) -> str | None:
+        """The location of the table's version that is in force, if it has any."""
+        return layout.latest_version(self.spark, self.folder, name, self._published)
+
+    @cached_property
+    def _published(self) -> set[str]:
+        return layout.published(self.spark, self.folder)
+
     @property
     def users(self) -> DataFrame:
         return self.read(schemas.USERS)

@@ -1,95 +1,112 @@
-"""Text files as numbered lines.
+"""Listing and reading text files inside tasks.
 
-The position of a line decides what it means, and Spark's line reader does not report it. A small
-file is therefore read whole and split, which needs no shuffle. A large one is read in parallel
-splits whose lines are numbered afterwards, so that no task ever holds it.
+Spark's file sources list every file in one process, pass over empty files and names that start with ``_`` or ``.``,
+and fail on some other names. So tasks use Arrow's file systems instead, to which a name is only a name.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from trailmill.functions.parsing import split_lines
-from trailmill.scaling.scratch import materialize
-from trailmill.schemas import literal_table
-from trailmill.session import session_defaults, working_partitions
+from trailmill.session import working_partitions
 from trailmill.settings import MAX_WHOLE_FILE_BYTES
 from trailmill.sources import folders
 
-# The fixed schema of Spark's binaryFile source.
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def small_file_settings(spark: SparkSession) -> dict[str, int]:
-    """Spark would start a task to list each folder and another to read every 32 files. These fill its tasks."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": working_partitions(spark),
-        "spark.sql.files.openCostInBytes": 4096,
-        "spark.sql.files.minPartitionNum": 2 * working_partitions(spark),
-    }
-
-
-def read_texts(spark: SparkSession, pattern: str, file_pattern: str = "*") -> DataFrame:
-    """The ``file_texts`` of the files at or directly inside a path pattern; empty if none match.
-
-    Opening many small files is the slow part, so that is done now and only once.
-    """
-    with session_defaults(spark, small_file_settings(spark)):
-        try:
-            files = spark.read.load(pattern, "binaryFile", pathGlobFilter=file_pattern)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return literal_table(spark, [], "path string, is_large boolean, text string")
-        return materialize(file_texts(files))
-
-
-def file_texts(files: DataFrame) -> DataFrame:
-    """``(path, is_large, text)`` of a batch or stream of binary files. Large ones are not opened."""
-    is_large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES.of(files.sparkSession)
-    small = files.filter(~is_large).select(
-        "path", F.lit(False).alias("is_large"), F.col("content").cast("string").alias("text")
-    )
-    large = files.filter(is_large).select("path", F.lit(True).alias("is_large"))
-    return small.unionByName(large, allowMissingColumns=True)
-
-
-def numbered_lines(texts: DataFrame, path_parts: Mapping[str, int]) -> DataFrame:
-    """The ``line_no``, from 1, and ``line`` of a batch of ``file_texts``.
-
-    They come after a column for each of the ``path_parts``, where -1 is the file's own name.
-    """
-    parts = [_path_part(from_end).alias(name) for name, from_end in path_parts.items()]
-    lines = (
-        texts.filter(~F.col("is_large"))
-        .select(*parts, split_lines(F.col("text")).alias("lines"))
-        # Every text has a line. The outer form only stops Spark from splitting once more to check that.
-        .select(*path_parts, F.posexplode_outer("lines").alias("index", "line"))
-        .select(*path_parts, (F.col("index") + 1).cast("bigint").alias("line_no"), "line")
-    )
-    large_paths = [row.path for row in texts.filter("is_large").select("path").collect()]
-    if not large_paths:
-        return lines
-    return lines.unionByName(_lines_of_large_files(texts.sparkSession, large_paths).select(*parts, "line_no", "line"))
-
-
-def _lines_of_large_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # The path in the metadata is a URI, in which a plus sign stands for itself.
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text([folders.glob_escape(path) for path in paths]).select(
-        decoded.alias("path"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
-    )
-    earlier_splits = F.sum("count").over(Window.partitionBy("path").orderBy("split")) - F.col("count")
-    splits = lines.groupBy("path", "split").count().select("path", "split", earlier_splits.alias("lines_before"))
-    within_split = F.row_number().over(Window.partitionBy("path", "split").orderBy("read_order"))
-    return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .join(splits, ["path", "split"])
-        .select("path", (F.col("lines_before") + within_split).alias("line_no"), "line")
-    )
-
-
-def _path_part(from_end: int) -> Column:
-    return F.substring_index(F.substring_index("path", "/", from_end), "/", 1)
+# Hadoop's names for the file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_LINE_END = re.compile(rb"\r\n|\r|\n")
+_READ_BYTES = 1 << 18
+
+
+@dataclass(frozen=True)
+class SharedFolder:
+    """A folder on a mounted disk, HDFS or an object store, in a form that can be sent to tasks."""
+
+    location: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> "SharedFolder":
+        return cls(folders.qualified(spark, folder))
+
+    def connect(self) -> fs.FileSystem:
+        """A file system whose paths start at the folder."""
+        scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", self.location, re.DOTALL).groups()
+        if scheme == "file":
+            return fs.SubTreeFileSystem(path, fs.LocalFileSystem())
+        service, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/")
+        return fs.SubTreeFileSystem(root.rstrip("/") + path, service)
+
+    def flat_map(self, rows: DataFrame, work: Callable[..., Iterable], ddl: str, at_once: int = 1024) -> DataFrame:
+        """The rows that ``work(file_system, *row)`` gives for each row. A task holds ``at_once`` of them."""
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system = self.connect()
+            given = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+            for results in batched((result for row in given for result in work(file_system, *row)), at_once):
+                yield pa.record_batch([list(values) for values in zip(*results)], schema=schema)
+
+        return rows.mapInArrow(apply, ddl)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows to all cores. They are few bytes but stand for much reading, so Spark would coalesce them."""
+    return rows.repartition(working_partitions(rows.sparkSession), *rows.columns)
+
+
+def entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+    """The name and details of everything directly inside a folder; nothing if there is no such folder."""
+    if file_system.get_file_info(folder).type == fs.FileType.Directory:
+        for entry in file_system.get_file_info(fs.FileSelector(folder)):
+            try:
+                yield entry.base_name, entry
+            except UnicodeDecodeError as error:
+                yield error.object.decode(errors="backslashreplace"), entry
+
+
+def short_text(file_system: fs.FileSystem, path: str, most_lines: int) -> bytes | None:
+    """A file's content, or None as soon as it turns out to have more than ``most_lines`` lines."""
+    parts, at_least = [], 0
+    with file_system.open_input_stream(path, compression=None) as file:
+        while at_least <= most_lines and (part := file.read(_READ_BYTES)):
+            parts.append(part)
+            at_least += line_count(part) - 1
+    text = b"".join(parts)
+    return text if line_count(text) <= most_lines else None
+
+
+def line_count(text: bytes) -> int:
+    """The lines of a text that uses LF, CRLF or CR. A final line end starts no further line."""
+    return text.count(b"\n") + text.count(b"\r") - text.count(b"\r\n") + (text[-1:] not in (b"", b"\n", b"\r"))
+
+
+def in_splits(files: DataFrame) -> DataFrame:
+    """Replace each file's ``size`` by the byte ranges ``(start, stop)`` that tasks read side by side."""
+    step = MAX_WHOLE_FILE_BYTES.of(files.sparkSession)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(step))
+    return spread(files.withColumn("start", F.explode(starts)).withColumn("stop", F.col("start") + step).drop("size"))
+
+
+def split_text(file_system: fs.FileSystem, path: str, start: int, stop: int) -> bytes:
+    """The whole lines that begin in a range of bytes."""
+    with file_system.open_input_file(path) as file:
+        start, stop = _next_line_start(file, start), _next_line_start(file, stop)
+        return file.read_at(stop - start, start)
+
+
+def _next_line_start(file: pa.NativeFile, offset: int) -> int:
+    if offset == 0:
+        return 0
+    for before in range(offset - 1, file.size(), _READ_BYTES):
+        found = _LINE_END.search(file.read_at(_READ_BYTES + 1, before))
+        if found and found.start() < _READ_BYTES:
+            return before + found.end()
+    return file.size()

@@ -2,12 +2,14 @@
 
 A table is replaced by writing a new version beside the old one. Readers switch when it is complete,
 so a job may replace the table that it reads, and a failed write leaves the earlier version in force.
+Tables that belong together are written as a draft, which readers see whole or not at all.
 No file is ever removed: superseded versions are left to the owner's retention rule.
 """
 
 import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmill.scaling.concurrent import run_together
 from trailmill.scaling.scratch import scratch_folder
 from trailmill.schemas import Table
-from trailmill.sources import folders
-from trailmill.sources.store import Store, latest_version, next_version
+from trailmill.sources import folders, layout
+from trailmill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +33,23 @@ def target_folder(spark: SparkSession, target: str | None) -> str:
 class Warehouse:
     """The tables in a target folder."""
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
+    def __init__(self, spark: SparkSession, target: str | None = None, joint_suffix: str | None = None):
         self.spark = spark
         self.folder = target_folder(spark, target)
+        self.joint_suffix = joint_suffix
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    @contextmanager
+    def draft(self) -> Iterator["Warehouse"]:
+        """A warehouse whose replacements readers see together, and only if the block ends without an error."""
+        draft = Warehouse(self.spark, self.folder, layout.new_suffix(joint=True))
+        yield draft
+        layout.publish(self.spark, self.folder, draft.joint_suffix)
+
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make the given rows the whole content of a table, and read it back."""
-        location = next_version(self.spark, self.folder, name)
-        rows.write.option(folders.MARK_SUCCESS, True).parquet(location)
-        return self._read(location, rows)
+        location = layout.next_version(self.spark, self.folder, name, self.joint_suffix or layout.new_suffix())
+        rows.write.option(folders.MARK_SUCCESS, True).save(location, file_format)
+        return self._read(location, rows, file_format)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side."""
@@ -47,21 +57,21 @@ class Warehouse:
 
     def adopt(self, store: Store, table: Table) -> DataFrame:
         """Copy a store's table here, unless it is the very version that is here already."""
-        own = latest_version(self.spark, self.folder, table.name)
-        if own and own == latest_version(self.spark, store.folder, table.name):
+        own = Store(self.spark, self.folder).version(table.name)
+        if own and own == store.version(table.name):
             return store.read(table)
         return self.replace(table.name, store.read(table))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that was written earlier, and read it back."""
-        location = latest_version(self.spark, self.folder, name)
+        location = Store(self.spark, self.folder).version(name)
         if location is None:
             raise FileNotFoundError(f"{self.folder} has no table {name} to append to")
         rows.write.parquet(location, mode="append")
         return self._read(location, rows)
 
-    def _read(self, location: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(folders.glob_escape(location))
+    def _read(self, location: str, like: DataFrame, file_format: str = "parquet") -> DataFrame:
+        return self.spark.read.load(folders.glob_escape(location), file_format, like.schema)
 
 
 class NamedTables:
@@ -77,13 +87,16 @@ class NamedTables:
     def create(self, table: Table) -> None:
         """Create a table empty, unless the catalog has it. As a version it counts from its first insert."""
         if table.name not in self.names():
-            location = next_version(self.spark, self.folder, table.name)
+            location = layout.next_version(self.spark, self.folder, table.name, layout.new_suffix())
             folders.make_folder(self.spark, location)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({table.ddl})"
-                f" USING parquet OPTIONS ('{folders.MARK_SUCCESS}' = 'true') LOCATION ?",
-                [self._qualified(table), location],
-            )
+            self._create_at(table, location)
+
+    def recreate(self, *tables: Table) -> None:
+        """Drop tables and create them again over the versions that are now in force."""
+        store = Store(self.spark, self.folder)
+        for table in tables:
+            self.drop(table)
+            self._create_at(table, store.version(table.name))
 
     def drop(self, table: Table, if_exists: bool = True) -> None:
         """Take a table out of the catalog. It has a location of its own, so its files stay."""
@@ -107,5 +120,12 @@ class NamedTables:
         listing = self.spark.sql("SHOW TABLES IN IDENTIFIER(?)", [self.database]).collect()
         return sorted(row.tableName for row in listing if not row.isTemporary)
 
+    def _create_at(self, table: Table, location: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({table.ddl})"
+            f" USING parquet OPTIONS ('{folders.MARK_SUCCESS}' = 'true') LOCATION ?",
+            [self._qualified(table), location],
+        )
+
     def _qualified(self, table: Table) -> str:
         return f"{self.database}.{table.name}"

@@ -9,16 +9,15 @@ from trailmill.scaling.concurrent import run_together
 from trailmill.scaling.joins import having_key
 from trailmill.scaling.scratch import cached, materialize
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, POINT_FEED, REJECTS, Table
-from trailmill.session import session_defaults
 from trailmill.sources.batches import AppendTable
-from trailmill.sources.delivery import FolderDelivery, track_lines_of
+from trailmill.sources.delivery import FolderDelivery
 from trailmill.sources.store import Store
-from trailmill.sources.text_files import small_file_settings
 from trailmill.streaming.runner import StreamRun
 
 # A stream cannot know of files yet to come, so two may share an id and rows name their file.
 FILED_ACTIVITIES = Table(ACTIVITIES.name, f"{ACTIVITIES.ddl}, file_name string")
 FILED_TRACKPOINTS = Table(LOADED_TRACKPOINTS.name, f"{LOADED_TRACKPOINTS.ddl}, user_id string, file_name string")
+ARRIVED_FILES = Table("arrived_files", "user_id string, file_name string")
 LIVE_POINTS = Table("live_points", POINT_FEED.ddl)
 QUARANTINED_POINTS = Table("quarantined_live_points", f"{POINT_FEED.ddl}, reason string")
 
@@ -28,21 +27,34 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Load each track file that lands in a delivery tree exactly once, judging every file on its own.
 
-    Refused files and lines go to ``rejects``. The result lists the loaded files with their points.
+    A file must appear whole, as by a rename. A batch takes all new files and first notes them in
+    ``arrived_files``, so that a replay loads the same ones. Refused files and lines go to ``rejects``.
+    The result lists the loaded files with their points.
     """
-    run = StreamRun(spark, "file_ingest", **stream_options)
-    activities, points, rejects = map(run.append_table, (FILED_ACTIVITIES, FILED_TRACKPOINTS, REJECTS))
-
-    def load(batch: int, arrived: DataFrame) -> None:
-        scan = ingest.scan_tracks(track_lines_of(materialize(arrived)), max_lines, allow_shared_ids=True)
-        run_together(
-            lambda: points.write(batch, scan.trackpoints(*ingest.FILE, after_id=_last_point_id(points, batch))),
-            lambda: rejects.write(batch, scan.rejects()),
-        )
-        activities.write(batch, scan.activities("file_name"))
-
-    with session_defaults(spark, small_file_settings(spark)):
-        run.drain(FolderDelivery(spark, str(data_dir)).track_file_stream(**run.source_options), load)
+    run, delivery = StreamRun(spark, "file_ingest", **stream_options), FolderDelivery(spark, str(data_dir))
+    tables = ARRIVED_FILES, FILED_ACTIVITIES, FILED_TRACKPOINTS, REJECTS
+    arrivals, activities, points, rejects = map(run.append_table, tables)
+    is_behind = True
+
+    def load(batch: int, listed: DataFrame) -> None:
+        nonlocal is_behind
+        if not (is_behind := arrivals.has(batch)):
+            new = materialize(listed.join(arrivals.read(), ingest.FILE, "left_anti"))
+            if new.isEmpty():
+                return
+            arrivals.write(batch, new)
+        files = ingest.judge_names(arrivals.read(batch), allow_shared_ids=True)
+        with ingest.scan_tracks(ingest.parse_lines(delivery, max_lines, files)) as scan:
+            run_together(
+                lambda: points.write(batch, scan.trackpoints(*ingest.FILE, after_id=_last_point_id(points, batch))),
+                lambda: rejects.write(batch, scan.rejects()),
+            )
+            activities.write(batch, scan.activities("file_name"))
+
+    # A run that only finished an interrupted batch has yet to look at what arrived since.
+    while is_behind:
+        is_behind = False
+        run.drain(delivery.track_file_stream(), load)
     counts = points.read().groupBy(*ingest.FILE).agg(F.count("*").alias("point_count"))
     return (
         activities.read()
@@ -78,7 +90,7 @@ def stream_append_points(spark: SparkSession, data_dir: str, **stream_options) -
 def stream_upsert_activities(spark: SparkSession, data_dir: str, **stream_options) -> DataFrame:
     """Keep a copy of the activity table current: live points start new activities and move the end of stored ones."""
     run = StreamRun(spark, "upsert_activities", **stream_options)
-    activities = run.upsert_table(ACTIVITIES, ["id"])
+    activities = run.upsert_table(ACTIVITIES)
     stored = activities.seed(Store(spark, data_dir).activities)
     # Taking the first and last point gives the same however often a point is resent.
     live = (
@@ -111,5 +123,6 @@ def stream_upsert_activities(spark: SparkSession, data_dir: str, **stream_option
 
 def _last_point_id(points: AppendTable, batch: int) -> int:
     """Ids rise from batch to batch, so only the newest batch with points is read."""
-    last_ids = (changes.last_id(points.read_batches([earlier])) for earlier in reversed(points.batches(before=batch)))
+    earlier = sorted((number for number in points.batches() if number < batch), reverse=True)
+    last_ids = (changes.last_id(points.read(number)) for number in earlier)
     return next(filter(None, last_ids), 0)

@@ -17,19 +17,25 @@ from trailmill.sources.store import Store
 from trailmill.streaming.runner import StreamRun
 
 SESSIONS = Table(
-    "user_sessions", "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, point_count bigint"
+    "user_sessions",
+    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, point_count bigint",
+    key=("user_id", "session_start"),
 )
 TRAFFIC = Table(
-    "cell_traffic", "window_start timestamp_ntz, cell_lat int, cell_lon int, point_count bigint, user_count bigint"
+    "cell_traffic",
+    "window_start timestamp_ntz, cell_lat int, cell_lon int, point_count bigint, user_count bigint",
+    key=("window_start", *CELL),
 )
 PRESENCE = Table(
     "place_presence",
     "place_id bigint, user_id string, visit_date date, first_seen timestamp_ntz, last_seen timestamp_ntz,"
     " point_count bigint",
+    key=("place_id", "user_id", "visit_date"),
 )
 LAST_POSITIONS = Table(
     "last_positions",
     "user_id string, point_id bigint, activity_id bigint, lat double, lon double, date_time timestamp_ntz",
+    key=("user_id",),
 )
 # Traffic windows start every quarter of an hour and last four quarters.
 SLIDE_SECONDS, SLIDES_PER_WINDOW = 900, 4
@@ -40,7 +46,7 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Keep each user's tracking sessions current. A silence ends a session, and a late point may join two."""
     run = StreamRun(spark, "user_sessions", **stream_options)
-    table = run.upsert_table(SESSIONS, ["user_id", "session_start"])
+    table = run.upsert_table(SESSIONS)
 
     def absorb(batch: int, new_points: DataFrame) -> None:
         bursts = materialize(sessions.bursts(new_points, gap_seconds))
@@ -79,7 +85,7 @@ def stream_cell_traffic(
         .groupBy(from_epoch_seconds(F.col("window") * SLIDE_SECONDS).alias("window_start"), *CELL)
         .agg(F.count("point_id").alias("point_count"), F.count("user_id").alias("user_count"))
     )
-    return run.keep_current(counts, TRAFFIC, ["window_start", *CELL])
+    return run.keep_current(counts, TRAFFIC)
 
 
 def stream_place_presence(spark: SparkSession, data_dir: str, **stream_options) -> DataFrame:
@@ -100,7 +106,7 @@ def stream_place_presence(spark: SparkSession, data_dir: str, **stream_options)
             F.count("*").alias("point_count"),
         )
     )
-    return run.keep_current(presence, PRESENCE, ["place_id", "user_id", "visit_date"])
+    return run.keep_current(presence, PRESENCE)
 
 
 def stream_last_position(spark: SparkSession, data_dir: str, **stream_options) -> DataFrame:
@@ -108,7 +114,7 @@ def stream_last_position(spark: SparkSession, data_dir: str, **stream_options) -
     run = StreamRun(spark, "last_position", **stream_options)
     latest = F.max(F.struct("date_time", "point_id", "activity_id", "lat", "lon"))
     positions = _fixes(run, data_dir).groupBy("user_id").agg(latest.alias("latest")).select("user_id", "latest.*")
-    return run.keep_current(positions, LAST_POSITIONS, ["user_id"])
+    return run.keep_current(positions, LAST_POSITIONS)
 
 
 def _fixes(run: StreamRun, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What all streaming jobs share: the feed as a source, the checkpoint and the trigger."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +49,8 @@ class StreamRun:
     def append_table(self, table: Table) -> AppendTable:
         return AppendTable(self.spark, self.folder, table)
 
-    def upsert_table(self, table: Table, key: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.spark, self.folder, table, key)
+    def upsert_table(self, table: Table) -> UpsertTable:
+        return UpsertTable(self.spark, self.folder, table)
 
     def drain(self, changes: DataFrame, write: Callable[[int, DataFrame], None]) -> None:
         """Hand each batch of new or updated rows to ``write``, which must tolerate getting a batch twice."""
@@ -67,8 +67,8 @@ class StreamRun:
         finally:
             query.stop()
 
-    def keep_current(self, changes: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
+    def keep_current(self, changes: DataFrame, table: Table) -> DataFrame:
         """Upsert a stream's changes into a table and read that table back."""
-        current = self.upsert_table(table, key)
+        current = self.upsert_table(table)
         self.drain(changes, current.write)
         return current.read()

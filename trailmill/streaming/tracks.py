@@ -19,11 +19,16 @@ from trailmill.schemas import Table
 from trailmill.settings import MAX_STATE_POINTS
 from trailmill.streaming.runner import StreamRun
 
-TOTALS = Table("activity_totals", "activity_id bigint, point_count bigint, distance_km double, meters_gained double")
+TOTALS = Table(
+    "activity_totals",
+    "activity_id bigint, point_count bigint, distance_km double, meters_gained double",
+    key=("activity_id",),
+)
 ALERTS = Table(
     "gap_alerts",
     "point_id bigint, activity_id bigint, user_id string, prev_point_id bigint, gap_start timestamp_ntz,"
     " gap_seconds bigint",
+    key=("activity_id", "point_id"),
 )
 _BLOCK = ["activity_id", "block"]
 
@@ -31,7 +36,7 @@ _BLOCK = ["activity_id", "block"]
 def stream_activity_totals(spark: SparkSession, data_dir: str, **stream_options) -> DataFrame:
     """Keep every live activity's points, kilometres and metres climbed current."""
     run = StreamRun(spark, "activity_totals", **stream_options)
-    totals = run.upsert_table(TOTALS, ["activity_id"])
+    totals = run.upsert_table(TOTALS)
 
     def add_up(batch: int, blocks: DataFrame) -> None:
         feet = sum_or_zero("inner_feet") + sum_or_zero(step_rise_feet())
@@ -52,7 +57,7 @@ def stream_gap_alerts(
 ) -> DataFrame:
     """Keep a table of open recording gaps, withdrawing an alert when a late point closes its gap."""
     run = StreamRun(spark, "gap_alerts", **stream_options)
-    alerts = run.upsert_table(ALERTS, ["point_id"])
+    alerts = run.upsert_table(ALERTS)
     gap = F.struct(
         "point_id",
         "user_id",
@@ -103,11 +108,11 @@ def _follow_blocks(
         .groupBy("activity_id", floor_div("point_id", MAX_STATE_POINTS.of(run.spark)).alias("block"))
         .agg(F.sort_array(F.collect_set(F.struct(*columns))).alias("point"))
     )
-    summaries = run.upsert_table(Table.like(f"{run.name}_blocks", summarize(state)), _BLOCK)
+    summaries = run.upsert_table(Table.like(f"{run.name}_blocks", summarize(state), _BLOCK))
 
     def update(batch: int, changed: DataFrame) -> None:
         summaries.write(batch, summarize(changed))
-        touched = summaries.changes.read_batches([batch]).select("activity_id")
+        touched = summaries.changes.read(batch).select("activity_id")
         blocks = materialize(summaries.read(before=batch + 1, among=touched))
         linked = Sequences.measure(blocks, ["activity_id"], "block").with_previous(blocks, ["last"])
         on_change(batch, linked.select("activity_id", *measures, "first.*", *as_previous("prev_last")))
