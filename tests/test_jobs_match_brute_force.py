@@ -60,6 +60,24 @@ def test_simplified_recordings_keep_their_shape_with_few_points(spark, folder):
     assert len(kept) <= 1.05 * sum(brute_force.douglas_peucker_size(track, 20) for track in tracks.values())
 
 
+def test_a_very_long_straight_recording_keeps_two_points(spark, tmp_path):
+    data = Recordings()
+    data.add(1, "a", [(step * 1e-5, 7.0, at(step)) for step in range(150_001)])
+    kept = quality.simplify_trajectories(spark, data.write(tmp_path)).collect()
+    assert sorted(row.point_id for row in kept) == [1, 150_001]
+
+
+def test_splitting_a_recording_does_not_change_the_points_kept(spark, tmp_path, request):
+    rng, data = random.Random(2), Recordings()
+    drift = itertools.accumulate(rng.gauss(0, 12) for _ in range(250))
+    data.add(1, "a", [(*offset(north, 10 * step - 900), at(step)) for step, north in enumerate(drift)])
+    data.add(2, "a", [(*offset(0, 90 * (step % 2)), at(step)) for step in range(101)])
+    folder = data.write(tmp_path)
+    whole = quality.simplify_trajectories(spark, folder).collect()
+    request.getfixturevalue("tight_limits")
+    assert_same_rows(quality.simplify_trajectories(spark, folder).collect(), whole)
+
+
 def test_destination_clusters(spark, folder):
     clusters = geography.destination_clusters(spark, folder).collect()
     assert_same_rows(clusters, brute_force.density_clusters(folder, 100, 5))

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.building import Recordings, at, label
+from tests.building import Recordings, at, label, record
 from trailmill.jobs import JOBS
 from trailmill.schemas import ACTIVITIES, LABEL_LINES
 from trailmill.session import session_settings
+from trailmill.settings import MAX_GROUP_ROWS
 from trailmill.sources.store import Store
 from trailmill.sources.warehouse import Warehouse
 
@@ -24,18 +25,25 @@ BUILT_IN_ONLY = [
     "place_visits",
     "user_encounters",
 ]
-ONE_PASS = ["top_altitude_gain", "activity_summaries", "split_at_gaps", "resample_trajectories", "smooth_altitude_gain"]
-HOT_JOIN_KEYS = {"match_labels": "user_id", "radius_of_gyration": "user_id", "duplicate_trajectories": "point_count"}
+STEP_SUMS = ["top_altitude_gain", "invalid_activity_counts", "activity_summaries"]
+ONE_PASS = ["consecutive_points", "split_at_gaps", "resample_trajectories", "smooth_altitude_gain"]
+HOT_JOIN_KEYS = {
+    "match_labels": "user_id",
+    "labeled_user_activities": "user_id",
+    "load_dataset": "user_id",
+    "radius_of_gyration": "user_id",
+    "duplicate_trajectories": "point_count",
+}
 
 
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
     """A job's plan as it is when no table is small enough to broadcast."""
 
-    def explain(name):
+    def explain(name, folder=sample_dir):
         large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
         with session_settings(spark, large):
-            JOBS[name](spark, sample_dir).explain()
+            JOBS[name](spark, folder).explain()
         return capsys.readouterr().out
 
     return explain
@@ -57,6 +65,30 @@ def test_points_are_read_once_and_shuffled_once(plan_of, name):
     assert plan.count("Exchange hashpartitioning(activity_id") == 1 + len(scans(plan, "activities"))
 
 
+@pytest.mark.parametrize("name", STEP_SUMS)
+def test_sums_of_steps_count_nothing_first_and_shuffle_points_once(spark, plan_of, name):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", f"plan {name}")
+    plan = plan_of(name)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup(f"plan {name}") == []
+    (scan,) = scans(plan, "trackpoints")
+    before_any_sum = plan[: plan.index(scan)].rpartition("Aggregate")[2]
+    assert before_any_sum.count("Exchange") == 1 and re.search(r"activity_id#\w+, block#", before_any_sum)
+
+
+@pytest.mark.parametrize("name", [*ONE_PASS, "stay_points", "simplify_trajectories"])
+def test_one_long_recording_leaves_the_others_on_their_single_shuffle(spark, plan_of, tmp_path, name):
+    data = Recordings()
+    for activity_id, length in enumerate([5, 5, 300]):
+        data.add(activity_id, "a", [(1.0, 2.0, at(second)) for second in range(length)])
+    with session_settings(spark, {MAX_GROUP_ROWS.key: 100}):
+        plan = plan_of(name, data.write(tmp_path))
+    (scan,) = scans(plan, "trackpoints")
+    ordinary_branch = plan[plan.index("Union") : plan.index(scan)]
+    assert ordinary_branch.count("Exchange hashpartitioning") == 1
+
+
 def test_unused_measures_are_pruned_down_to_the_scan(plan_of):
     plan = plan_of("top_altitude_gain")
     assert scans(plan, "trackpoints")[0].endswith("struct<id:bigint,activity_id:bigint,altitude:int>")
@@ -85,7 +117,9 @@ def test_a_join_on_a_hot_key_is_split(spark, tmp_path, capsys, name, key):
     for number in range(3000):
         data.add(number, "112", [(1.0, 2.0, at(0))])
     labels = [("112", number, label(at(number), at(2 * number), "walk")) for number in range(2, 3000)]
-    folder = data.write(tmp_path, label_lines=labels, labeled_ids=[("112",)])
+    files = [("112", f"{number}.plt", 7, record(1, 2, 3, at(number))) for number in range(3000)]
+    user = {"gps_users": [("112", True)], "user_dirs": [("112",)], "labeled_ids": [("112",)]}
+    folder = data.write(tmp_path, label_lines=labels, track_lines=files, **user)
     for table in (ACTIVITIES, LABEL_LINES):
         Warehouse(spark, folder).replace(table.name, Store(spark, folder).read(table).repartition(4))
     skew_is_cheap = {

@@ -127,9 +127,13 @@ def frequent_corridors(
 
     The map limits how many sequences there are, so partial counts stay small and can be exact.
     """
-    order = recording_order(points)
+
+    def passages(order: Sequences, rows: DataFrame) -> DataFrame:
+        return order.with_previous(cell_entries(order, rows, digits), ["prev_cell"])
+
     counts = materialize(
-        order.with_previous(cell_entries(order, located(points), digits), ["prev_cell"])
+        recording_order(points)
+        .apart(located(points), passages)
         .filter(F.col("prev_prev_cell").isNotNull())
         .groupBy("prev_prev_cell", "prev_cell", "cell")
         .agg(F.count("*").alias("approx_passages"))

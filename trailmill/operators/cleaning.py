@@ -23,8 +23,11 @@ TERRAIN_DIGITS = (3, 2, 1)
 
 def split_at_gaps(points: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Cut every recording wherever time jumps forward by a gap, and describe each segment."""
-    order = recording_order(points)
-    return segments(order, order.with_previous(recorded(points), POINT_VALUES), step_seconds() >= gap_seconds)
+
+    def cut(order: Sequences, rows: DataFrame) -> DataFrame:
+        return segments(order, order.with_previous(rows, POINT_VALUES), step_seconds() >= gap_seconds)
+
+    return recording_order(points).apart(recorded(points), cut)
 
 
 def with_position_verdict(points: DataFrame, jump_km: float = SPIKE_JUMP_KM) -> DataFrame:
@@ -56,7 +59,8 @@ def _judged(order: Sequences, points: DataFrame, jump_km: float) -> DataFrame:
 
 
 def _with_neighbours(order: Sequences, points: DataFrame) -> DataFrame:
-    return order.with_next(order.with_previous(located(points), ["lat", "lon"]), ["lat", "lon"])
+    position = ["lat", "lon"]
+    return order.apart(located(points), lambda part, rows: part.with_next(part.with_previous(rows, position), position))
 
 
 def _ways_km() -> tuple[Column, Column, Column]:
@@ -71,12 +75,12 @@ def resample(points: DataFrame, tick_seconds: int = TICK_SECONDS, gap_seconds: i
     Here points are ordered by time. Of several at one time, the first recorded counts.
     """
     fixes = timed(points).select("activity_id", "id", "lat", "lon", epoch_seconds("date_time").alias("second"))
-    order = Sequences.measure(fixes, ["activity_id"], "second")
-    distinct_fixes = (
-        order.colocate(fixes)
-        .groupBy("activity_id", "second")
-        .agg(F.min_by("lat", "id").alias("lat"), F.min_by("lon", "id").alias("lon"))
-    )
+
+    def paired(order: Sequences, rows: DataFrame) -> DataFrame:
+        firsts = (F.min_by(axis, "id").alias(axis) for axis in ("lat", "lon"))
+        distinct_fixes = order.colocate(rows).groupBy("activity_id", "second").agg(*firsts)
+        return order.with_previous(distinct_fixes, ["second", "lat", "lon"])
+
     second, previous = F.col("second"), F.col("prev_second")
     # A fix answers for the ticks after the fix before it, or after a gap for its own second only.
     first_tick = floor_div(F.when(second - previous < gap_seconds, previous).otherwise(second - 1), tick_seconds) + 1
@@ -86,7 +90,8 @@ def resample(points: DataFrame, tick_seconds: int = TICK_SECONDS, gap_seconds: i
     lat = F.col("prev_lat") + (F.col("lat") - F.col("prev_lat")) * progress
     lon = geo.wrap_longitude(F.col("prev_lon") + geo.wrap_longitude(F.col("lon") - F.col("prev_lon")) * progress)
     return (
-        order.with_previous(distinct_fixes, ["second", "lat", "lon"])
+        Sequences.measure(fixes, ["activity_id"], "second")
+        .apart(fixes, paired)
         .withColumn("tick_no", F.explode(F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick))))
         .select(
             "activity_id",
@@ -129,7 +134,6 @@ def smoothed_gain(points: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFram
     if not 0 < alpha <= 1:
         raise ValueError(f"alpha must be above 0 and at most 1, not {alpha}")
     memory = 1 if alpha == 1 else math.ceil(math.log(2.0**-80) / math.log(1 - alpha))
-    order = recording_order(points)
     altitudes = recorded(points).select("activity_id", "id", known_altitude().cast("double").alias("feet"))
 
     def state(feet: Column, level: Column, raw: Column, smoothed: Column) -> Column:
@@ -143,15 +147,18 @@ def smoothed_gain(points: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFram
         level = F.coalesce(before.level + pull, point.feet)
         return state(point.feet, level, before.raw + rise(point.feet - before.feet), before.smoothed + rise(pull))
 
-    unknown, zero = F.lit(None).cast("double"), F.lit(0.0)
-    series = F.sort_array(F.collect_list(F.struct("id", "feet", "is_own")))
-    return (
-        order.pieces(order.colocate(altitudes), before=memory)
-        .groupBy(*order.piece_keys)
-        .agg(
+    def gain_by_piece(order: Sequences, rows: DataFrame) -> DataFrame:
+        unknown, zero = F.lit(None).cast("double"), F.lit(0.0)
+        series = F.sort_array(F.collect_list(F.struct("id", "feet", "is_own")))
+        pieces = order.pieces(order.colocate(rows), before=memory).groupBy(*order.piece_keys)
+        return pieces.agg(
             F.count(F.when(F.col("is_own"), F.col("feet"))).alias("known_points"),
             F.aggregate(series, state(unknown, unknown, zero, zero), advance).alias("gain"),
-        )
+        ).drop("piece")
+
+    return (
+        recording_order(points)
+        .apart(altitudes, gain_by_piece)
         .groupBy("activity_id")
         .agg(
             F.sum("known_points").alias("known_points"),

@@ -46,11 +46,14 @@ def with_covering_label(points: DataFrame, activities: DataFrame, labels: DataFr
 
 def trip_legs(points: DataFrame, activities: DataFrame, labels: DataFrame) -> DataFrame:
     """Cut each recording wherever the mode of its points' labels changes. An unlabelled stretch is a leg too."""
-    order = recording_order(points)
     labelled = with_covering_label(recorded(points), activities, labels).withColumn("mode", folded_mode("label_mode"))
     changes_mode = F.col("prev_id").isNotNull() & ~F.col("mode").eqNullSafe(F.col("prev_mode"))
-    steps = order.with_previous(order.settle(labelled), ["id", "mode", "lat", "lon"])
-    return segments(order, steps, changes_mode, "mode").withColumnRenamed("segment_no", "leg_no")
+
+    def legs(order: Sequences, rows: DataFrame) -> DataFrame:
+        return segments(order, order.with_previous(rows, ["id", "mode", "lat", "lon"]), changes_mode, "mode")
+
+    recordings = recording_order(points)
+    return recordings.apart(recordings.settle(labelled), legs).withColumnRenamed("segment_no", "leg_no")
 
 
 def best_overlap_labels(activities: DataFrame, labels: DataFrame) -> DataFrame:

@@ -85,11 +85,11 @@ def travel_edges(points: DataFrame, digits: int = DISTRICT_DIGITS) -> DataFrame:
 
     Moves are counted by duration first, so the exact median of a busy edge needs few rows.
     """
-    order = recording_order(points)
-    entries = cell_entries(order, timed(points).withColumn("second", epoch_seconds("date_time")), digits)
+    fixes = timed(points).withColumn("second", epoch_seconds("date_time"))
     edge = Window.partitionBy("tail", "head")
     return (
-        order.with_previous(entries, ["second"])
+        recording_order(points)
+        .apart(fixes, lambda order, rows: order.with_previous(cell_entries(order, rows, digits), ["second"]))
         .groupBy(
             F.col("prev_cell").alias("tail"),
             F.col("cell").alias("head"),

@@ -7,23 +7,31 @@ from trailmill.functions.columns import first_known, is_finite, last_known
 from trailmill.functions.geo import valid_position
 from trailmill.operators.steps import by_activity_id, located, recording_order
 from trailmill.scaling.proximity import CircleIndex, nearest_sites
+from trailmill.scaling.sequences import Sequences
+
+
+def usable_places(places: DataFrame) -> DataFrame:
+    """The places that have a valid centre and a finite radius."""
+    return places.filter(valid_position() & is_finite("radius_m"))
 
 
 def place_circles(places: DataFrame) -> CircleIndex:
-    """An index of the places that have a valid centre and a finite radius."""
-    usable = places.filter(valid_position() & is_finite("radius_m"))
-    return CircleIndex(
-        usable.select("place_id", F.col("lat").alias("centre_lat"), F.col("lon").alias("centre_lon"), "radius_m")
-    )
+    """An index of the usable places."""
+    centre = F.col("lat").alias("centre_lat"), F.col("lon").alias("centre_lon")
+    return CircleIndex(usable_places(places).select("place_id", *centre, "radius_m"))
 
 
 def place_visits(activities: DataFrame, points: DataFrame, places: DataFrame) -> DataFrame:
     """One row per unbroken run of an activity's valid points inside a place."""
-    order = recording_order(points)
-    inside = place_circles(places).containing(order.with_position(located(points), "position"))
+    circles = place_circles(places)
+
+    def numbered(order: Sequences, rows: DataFrame) -> DataFrame:
+        inside = circles.containing(order.with_position(rows, "position"))
+        return order.within("place_id").with_position(inside, "position_inside")
+
     return (
-        order.within("place_id")
-        .with_position(inside, "position_inside")
+        recording_order(points)
+        .apart(located(points), numbered)
         # The two positions advance together for as long as the recording stays inside.
         .groupBy("activity_id", "place_id", (F.col("position") - F.col("position_inside")).alias("visit"))
         .agg(

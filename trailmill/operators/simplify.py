@@ -1,46 +1,91 @@
 """Thinning recordings by the Douglas-Peucker rule, measured on the sphere."""
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailmill.functions import arrays
 from trailmill.operators.steps import located, recording_order
+from trailmill.scaling.joins import broadcast_if_small
+from trailmill.scaling.scratch import materialize
+from trailmill.scaling.sequences import Sequences
 
 TOLERANCE_M = 20.0
+_FIX = ("id", "lat", "lon")
+_STRETCH = ["activity_id", "first", "last"]
+_HALVES = (("first", "cut"), ("cut", "last"))
 
 
 def simplify(points: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
     """The valid points that keep each recording's shape: no dropped point strays further from the kept line.
 
-    The ends of a recording always stay. So do the ends of each piece if a very long one is split.
+    The ends of a recording always stay. A very long recording keeps the same points as it would in one task.
     """
-    order = recording_order(points)
-    pieces = order.pieces(located(points).select("id", "activity_id", "lat", "lon"))
-    thin = partial(_thin, tolerance=arrays.chord_m(tolerance_m))
-    kept = order.map_pieces(pieces, thin, "id bigint, activity_id bigint, lat double, lon double")
-    return kept.withColumnRenamed("id", "point_id")
+    tolerance = arrays.chord_m(tolerance_m)
+    thin, schema = partial(_thin, tolerance=tolerance), "id bigint, activity_id bigint, lat double, lon double"
+
+    def kept(order: Sequences, fixes: DataFrame) -> DataFrame:
+        if not order.is_split:
+            return order.map_pieces(fixes, thin, schema)
+        return order.map_pieces(_short_stretches(fixes, tolerance, order.block_rows), thin, schema).distinct()
+
+    fixes = located(points).select("activity_id", *_FIX)
+    return recording_order(points).apart(fixes, kept).withColumnRenamed("id", "point_id")
+
+
+def _short_stretches(fixes: DataFrame, tolerance: float, most_rows: int) -> DataFrame:
+    """Split long recordings at their farthest points, found by an aggregate, until each stretch fits one task.
+
+    Each stretch becomes a ``piece`` with both its ends. One that does not stray keeps nothing else.
+    """
+
+    @F.pandas_udf("double")
+    def stray(fix: pd.DataFrame, first: pd.DataFrame, last: pd.DataFrame) -> pd.Series:
+        positions = (arrays.cartesian(rows["lat"].to_numpy(), rows["lon"].to_numpy()) for rows in (fix, first, last))
+        return pd.Series(_distance_to_arc(*positions))
+
+    rows = fixes.select("activity_id", F.struct(*_FIX).alias("fix"))
+    ends = rows.groupBy("activity_id").agg(F.min("fix").alias("first"), F.max("fix").alias("last"))
+    rows, finished = rows.join(broadcast_if_small(ends), "activity_id"), []
+    is_inner = (F.col("fix.id") > F.col("first.id")) & (F.col("fix.id") < F.col("last.id"))
+    off_centre = F.abs(F.shiftright("fix.id", 2) - F.shiftright("first.id", 3) - F.shiftright("last.id", 3))
+    farthest = F.min(F.when(is_inner & (F.col("stray") > tolerance), F.struct(-F.col("stray"), off_centre, "fix")))
+    halves = F.array(*(F.struct(F.col(a).alias("first"), F.col(b).alias("last")) for a, b in _HALVES))
+    while True:
+        rows = materialize(rows.withColumn("stray", stray("fix", "first", "last")))
+        verdicts = rows.groupBy(*_STRETCH).agg(farthest["fix"].alias("cut"), (F.count("*") > most_rows).alias("long"))
+        verdicts, is_split = broadcast_if_small(verdicts), F.col("cut").isNotNull() & F.col("long")
+        judged = rows.join(verdicts, _STRETCH)
+        done = judged.filter(~is_split & (F.col("cut").isNotNull() | ~is_inner))
+        finished.append(done.select("activity_id", F.col("first.id").alias("piece"), "fix.*"))
+        if verdicts.filter(is_split).isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        rows = judged.filter(is_split).select("activity_id", "fix", F.inline(halves))
+        rows = rows.filter(F.col("fix.id").between(F.col("first.id"), F.col("last.id")))
 
 
 def _thin(rows: pd.DataFrame, starts: np.ndarray, tolerance: float) -> pd.DataFrame:
     """Split every stretch of every recording at its farthest point, all at once, until none strays."""
-    track = arrays.cartesian(rows["lat"].to_numpy(), rows["lon"].to_numpy())
+    track, ids = arrays.cartesian(rows["lat"].to_numpy(), rows["lon"].to_numpy()), rows["id"].to_numpy()
     keep = np.zeros(len(rows), dtype=bool)
     keep[starts] = keep[starts - 1] = True
     undecided = np.flatnonzero(~keep)
     while undecided.size:
         kept = np.flatnonzero(keep)
         after = np.searchsorted(kept, undecided)
-        stray = _distance_to_arc(track[undecided], track[kept[after - 1]], track[kept[after]])
+        first, last = kept[after - 1], kept[after]
+        stray = _distance_to_arc(track[undecided], track[first], track[last])
         opens_stretch = np.r_[True, after[1:] != after[:-1]]
         stretch = np.cumsum(opens_stretch) - 1
         worst = np.maximum.reduceat(stray, np.flatnonzero(opens_stretch))[stretch]
         farthest = np.flatnonzero((stray == worst) & (worst > tolerance))
-        # Of equally far points the middle one is taken, so that a track that flips between two fixes halves.
-        _, first_tie, ties = np.unique(stretch[farthest], return_index=True, return_counts=True)
-        keep[undecided[farthest[first_tie + ties // 2]]] = True
+        # Of equally far points the most central one is taken, so that a track that flips between two fixes halves.
+        off_centre = np.abs((ids[undecided[farthest]] >> 2) - (ids[first[farthest]] >> 3) - (ids[last[farthest]] >> 3))
+        farthest = farthest[np.argsort(off_centre, kind="stable")]
+        keep[undecided[farthest[np.unique(stretch[farthest], return_index=True)[1]]]] = True
         undecided = undecided[(worst > tolerance) & ~keep[undecided]]
     return rows.loc[keep, ["id", "activity_id", "lat", "lon"]]
 

@@ -33,27 +33,32 @@ _FACES = [f"{side}_{axis}" for side in ("min", "max") for axis in geo.AXES]
 
 def stay_points(points: DataFrame, radius_m: float = STAY_RADIUS_M, min_seconds: int = STAY_SECONDS) -> DataFrame:
     """One row per stay, with its first and last point. Stays never share points."""
-    order, reach = recording_order(points), arrays.chord_m(radius_m)
     fixes = timed(points).select("activity_id", "id", "lat", "lon", epoch_seconds("date_time").alias("second"))
+
+    def described(order: Sequences, rows: DataFrame) -> DataFrame:
+        return _stays(order, rows, arrays.chord_m(radius_m), min_seconds).select(
+            "activity_id",
+            F.col("id").alias("first_point_id"),
+            F.col("last_id").alias("last_point_id"),
+            "point_count",
+            from_epoch_seconds("second").alias("arrived_at"),
+            from_epoch_seconds("last_second").alias("left_at"),
+        )
+
+    return recording_order(points).apart(fixes, described)
+
+
+def _stays(order: Sequences, fixes: DataFrame, reach: float, min_seconds: int) -> DataFrame:
     pieces = order.pieces(fixes)
+    if order.is_split:
+        return _choose_across_pieces(order, _candidates_across_pieces(order, materialize(pieces), reach, min_seconds))
 
     def stays_within(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         runs = _runs(rows, starts, reach, order.block_rows)
         candidates = np.flatnonzero(runs["last_second"] - runs["second"] >= min_seconds)
         return runs.iloc[candidates[_greedy(candidates, candidates + runs["point_count"].to_numpy()[candidates] - 1)]]
 
-    if order.is_split:
-        stays = _choose_across_pieces(order, _candidates_across_pieces(order, materialize(pieces), reach, min_seconds))
-    else:
-        stays = order.map_pieces(pieces, stays_within, _RUNS)
-    return stays.select(
-        "activity_id",
-        F.col("id").alias("first_point_id"),
-        F.col("last_id").alias("last_point_id"),
-        "point_count",
-        from_epoch_seconds("second").alias("arrived_at"),
-        from_epoch_seconds("last_second").alias("left_at"),
-    )
+    return order.map_pieces(pieces, stays_within, _RUNS)
 
 
 def _candidates_across_pieces(order: Sequences, pieces: DataFrame, reach: float, min_seconds: int) -> DataFrame:

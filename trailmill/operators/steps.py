@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmill.functions.columns import first_known, last_known, sum_or_zero
+from trailmill.functions.columns import first_known, floor_div, last_known, sum_or_zero
 from trailmill.functions.geo import valid_position
 from trailmill.functions.tracks import step_km, step_rise_feet, step_seconds
 from trailmill.scaling.joins import having_key
 from trailmill.scaling.sequences import Sequences
+from trailmill.settings import MAX_GROUP_ROWS
 
 POINT_VALUES = ("lat", "lon", "altitude", "date_time")
 
@@ -56,18 +57,13 @@ def steps(points: DataFrame, columns: Sequence[str] = POINT_VALUES) -> DataFrame
 
 def consecutive_points(points: DataFrame) -> DataFrame:
     """Each point but an activity's first, with its position ``seq`` and its predecessor's values."""
-    order = recording_order(points)
-    return (
-        order.with_previous(order.with_position(recorded(points), "seq"), POINT_VALUES)
-        .filter(F.col("seq") > 1)
-        .select(
-            F.col("id").alias("point_id"),
-            "activity_id",
-            F.col("seq").cast("int"),
-            *POINT_VALUES,
-            *(f"prev_{name}" for name in POINT_VALUES),
-        )
-    )
+
+    def paired(order: Sequences, rows: DataFrame) -> DataFrame:
+        return order.with_previous(order.with_position(rows, "seq"), POINT_VALUES).filter(F.col("seq") > 1)
+
+    pairs = recording_order(points).apart(recorded(points), paired)
+    values = [*POINT_VALUES, *(f"prev_{name}" for name in POINT_VALUES)]
+    return pairs.select(F.col("id").alias("point_id"), "activity_id", F.col("seq").cast("int"), *values)
 
 
 def points_with_activity(activities: DataFrame, points: DataFrame) -> DataFrame:
@@ -80,17 +76,36 @@ def points_with_activity(activities: DataFrame, points: DataFrame) -> DataFrame:
 def measured_activities(activities: DataFrame, points: DataFrame) -> DataFrame:
     """All activities with what their steps add up to; a measure is null if no step has it.
 
-    Points are reduced before the join and shuffled once. Spark prunes the measures that a caller
-    does not use, down to the columns that it reads.
+    Points are shuffled once, in blocks of neighbouring ids, so a recording of any length is spread out
+    without being counted first. The steps from block to block come from one row for each block. Spark
+    prunes the measures that a caller does not use, down to the columns that it reads.
     """
+    in_block = Window.partitionBy("activity_id", "block").orderBy("id")
+    in_activity = Window.partitionBy("activity_id").orderBy("block")
+
+    def with_inner(name: str, step: Column) -> Column:
+        return F.sum(F.coalesce(F.col(name) + step, F.col(name), step)).alias(name)
+
     measures = (
-        steps(points)
-        .groupBy("activity_id")
+        recorded(points)
+        .withColumn("block", floor_div("id", MAX_GROUP_ROWS.of(points.sparkSession)))
+        .withColumns({f"prev_{name}": F.lag(name).over(in_block) for name in POINT_VALUES})
+        .groupBy("activity_id", "block")
         .agg(
             F.count("*").alias("point_count"),
             F.sum(step_km()).alias("distance_km"),
             F.sum(step_rise_feet()).alias("rise_feet"),
             F.max(step_seconds()).alias("max_step_seconds"),
+            *(F.min_by(name, "id").alias(name) for name in POINT_VALUES),
+            *(F.max_by(name, "id").alias(f"last_{name}") for name in POINT_VALUES),
+        )
+        .withColumns({f"prev_{name}": F.lag(f"last_{name}").over(in_activity) for name in POINT_VALUES})
+        .groupBy("activity_id")
+        .agg(
+            F.sum("point_count").alias("point_count"),
+            with_inner("distance_km", step_km()),
+            with_inner("rise_feet", step_rise_feet()),
+            F.max(F.greatest("max_step_seconds", step_seconds())).alias("max_step_seconds"),
         )
     )
     return by_activity_id(activities).join(measures, "activity_id", "left")
