@@ -10,12 +10,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.scaling.scratch import cached
+from trailmill.scaling.scratch import cached, materialize
 
 HOLDOUT_FOLDS = 5
-# Modes are free text. All rarer ones share the last class, which answers with its commonest mode.
-MAX_CLASSES = 16
+# Modes are free text. One forest tells this many apart and hands what looks like a rarer one to the next forest.
+MODES_PER_FOREST = 64
 _FOREST = {"numTrees": 20, "maxDepth": 8, "minInstancesPerNode": 2, "seed": 7}
+_FEWEST_BINS, _MOST_BINS = 32, 256
 # Training rows fill up to 16 small partitions first, and then as many large ones as they need.
 _SMALL_PARTITIONS, _SMALL_ROWS, _LARGE_ROWS = 16, 10_000, 1_000_000
 
@@ -30,24 +31,40 @@ def is_held_out() -> Column:
 
 
 def with_predicted_mode(rows: DataFrame, training: DataFrame, features: Sequence[str], key: str) -> DataFrame:
-    """Add ``predicted_mode`` and ``confidence``, learnt from ``known_mode``; both are null without training rows."""
-    counts = training.groupBy("known_mode").count().orderBy(F.desc("count"), "known_mode").take(MAX_CLASSES)
-    modes = [row["known_mode"] for row in counts]
-    if len(modes) < 2:
+    """Add ``predicted_mode`` and ``confidence``, learnt from ``known_mode``; both are null without training rows.
+
+    Every training mode can be predicted, however many there are.
+    """
+    counts = training.groupBy("known_mode").count().orderBy(F.desc("count"), "known_mode").take(MODES_PER_FOREST + 1)
+    modes, classes = [row["known_mode"] for row in counts[:MODES_PER_FOREST]], len(counts)
+    if classes < 2:
         mode, confidence = (modes[0], 1.0) if modes else (None, None)
         return rows.withColumns(
             {"predicted_mode": F.lit(mode).cast("string"), "confidence": F.lit(confidence).cast("double")}
         )
-    index = F.pmod(F.array_position(F.lit(modes), F.col("known_mode")) - 1, F.lit(len(modes)))
-    label = index.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(modes)}})
-    model = _fit(RandomForestClassifier(**_FOREST), training, features, label, key, sum(row["count"] for row in counts))
+    has_rarer = classes > len(modes)
+    index = F.pmod(F.array_position(F.lit(modes), F.col("known_mode")) - 1, F.lit(classes))
+    label = index.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+    named_rows = sum(row["count"] for row in counts[:MODES_PER_FOREST])
+    size = training.count() if has_rarer else named_rows
+    # Features are cut at quantiles. This leaves about two bins for each mode, whatever share the rarer ones take.
+    bins = min(max(2 * classes * size // named_rows, _FEWEST_BINS), _MOST_BINS)
+    forest = RandomForestClassifier(**_FOREST, impurity="entropy", maxBins=bins)
     # Without raw scores, a caller that drops the confidence pays only for the plain prediction.
-    scored = model.setRawPredictionCol("").transform(assembled(rows, features))
-    return scored.select(
+    model = _fit(forest, training, features, label, key, size).setRawPredictionCol("")
+    scored = model.transform(assembled(rows, features)).select(
         *rows.columns,
-        F.lit(modes)[F.col("prediction").cast("int")].alias("predicted_mode"),
+        F.get(F.lit(modes), F.col("prediction").cast("int")).alias("predicted_mode"),
         F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0)).alias("confidence"),
     )
+    if not has_rarer:
+        return scored
+    scored, so_far = materialize(scored), f"confidence_{len(rows.columns)}"
+    handed_on = scored.filter("predicted_mode IS NULL").select(*rows.columns, F.col("confidence").alias(so_far))
+    rarer_training = materialize(training.filter(~F.col("known_mode").isin(modes)))
+    rarer = with_predicted_mode(handed_on, rarer_training, features, key)
+    rarer = rarer.withColumn("confidence", F.col("confidence") * F.col(so_far)).drop(so_far)
+    return scored.filter("predicted_mode IS NOT NULL").unionByName(rarer)
 
 
 def with_prediction(rows: DataFrame, training: DataFrame, features: Sequence[str], target: str, key: str) -> DataFrame:

@@ -67,20 +67,14 @@ def confusion(predictions: DataFrame) -> DataFrame:
 def predict_point_modes(activities: DataFrame, points: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A prediction for every valid, timed point of a known activity, and the accuracy on held-out activities."""
     order = recording_order(points)
-    features = _point_features(order)
     fixes = (
         with_covering_label(timed(points), activities, labels)
         .withColumn("known_mode", folded_mode("label_mode"))
         .join(by_activity_id(activities), "activity_id", "left_semi")
     )
-    motion = _with_motion(order, order.settle(fixes))
-    described = materialize(
-        order.pieces(order.settle(motion), before=_WIDE_POINTS, after=_WIDE_POINTS)
-        .select(F.col("id").alias("point_id"), "activity_id", "known_mode", "is_own", *_finished(features))
-        .filter("is_own")
-    )
+    described = materialize(order.apart(order.settle(fixes), _described_points))
     training = described.filter(F.col("known_mode").isNotNull() & ~is_held_out())
-    predicted = with_predicted_mode(described, training, list(features), "point_id")
+    predicted = with_predicted_mode(described, training, list(_point_features(order)), "point_id")
     predictions = materialize(predicted.select("point_id", "activity_id", "known_mode", "predicted_mode"))
     return predictions, _accuracy(predictions, training)
 
@@ -89,7 +83,8 @@ def _described_activities(activities: DataFrame, points: DataFrame) -> tuple[Dat
     """The activities with enough points, with ``known_mode`` and features, and the features' names."""
     features = _activity_features()
     trips = (
-        _with_motion(recording_order(points), timed(points))
+        recording_order(points)
+        .apart(timed(points), _with_motion)
         .groupBy("activity_id")
         .agg(*_finished(features))
         .filter(F.col("points") >= MIN_POINTS)
@@ -99,6 +94,23 @@ def _described_activities(activities: DataFrame, points: DataFrame) -> tuple[Dat
     return materialize(trips), list(features)
 
 
+def _described_points(order: Sequences, fixes: DataFrame) -> DataFrame:
+    """Each point with its features. Those of its trip cover the whole recording, however long that is."""
+    trip_totals = {
+        # To a tenth of a km/h, exact quartiles have few different values to count.
+        "trip_quartiles": F.percentile(F.rint(F.col("kmh") * 10) / 10, [0.25, 0.5, 0.75]),
+        "trip_standing": _share(F.col("kmh") < STANDING_KMH),
+        "trip_jolt": F.avg("jolt"),
+    }
+    motion = order.with_totals(order.settle(_with_motion(order, fixes)), trip_totals)
+    return (
+        order.pieces(motion, before=_WIDE_POINTS, after=_WIDE_POINTS)
+        .select("id", "activity_id", "known_mode", "is_own", *_finished(_point_features(order)))
+        .filter("is_own")
+        .withColumnRenamed("id", "point_id")
+    )
+
+
 def _with_motion(order: Sequences, fixes: DataFrame) -> DataFrame:
     """Add the speed, turn and jolt (relative change of speed) of the step that leads to each point."""
     measured = order.with_previous(fixes, POINT_VALUES).withColumns(
@@ -142,9 +154,7 @@ def _activity_features() -> dict[str, Column]:
 
 
 def _point_features(order: Sequences) -> dict[str, Column]:
-    trip = Window.partitionBy(*order.piece_keys)
-    along = trip.orderBy("id")
-    quartiles = F.percentile_approx("kmh", [0.25, 0.5, 0.75]).over(trip)
+    along = Window.partitionBy(*order.piece_keys).orderBy("id")
     near, wide = along.rowsBetween(-_NEAR_POINTS, _NEAR_POINTS), along.rowsBetween(-_WIDE_POINTS, _WIDE_POINTS)
     ends = [shift(axis, _NEAR_POINTS).over(along) for shift in (F.lag, F.lead) for axis in ("lat", "lon")]
     elapsed = F.lead("second", _NEAR_POINTS).over(along) - F.lag("second", _NEAR_POINTS).over(along)
@@ -160,9 +170,9 @@ def _point_features(order: Sequences) -> dict[str, Column]:
         "wide_jolt": F.avg("jolt").over(wide),
         "no_altitude": _share(F.col("feet").isNull()).over(near),
         "sampling_seconds": F.col("seconds"),
-        **{f"trip_kmh_{index}": quartiles[index] for index in range(3)},
-        "trip_standing": _share(F.col("kmh") < STANDING_KMH).over(trip),
-        "trip_jolt": F.avg("jolt").over(trip),
+        **{f"trip_kmh_{index}": F.get("trip_quartiles", index) for index in range(3)},
+        "trip_standing": F.col("trip_standing"),
+        "trip_jolt": F.col("trip_jolt"),
     }
 
 

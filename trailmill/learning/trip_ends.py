@@ -88,8 +88,8 @@ def _rough_ends(trips: DataFrame, training: DataFrame) -> DataFrame:
 def _likeliest_haunts(rough: DataFrame, training: DataFrame) -> DataFrame:
     """For each rough end, the user's haunt around it that weighs most by visits and nearness.
 
-    Per scale only the busiest haunt of each cube competes, so a lookup meets a bounded number of
-    haunts however many a user has.
+    Per scale the haunts of each cube merge into one, which has the visits of all and lies at their
+    likeliest spot. So a lookup meets a bounded number of haunts however many a user has.
     """
     cube = home_cube(F.pow(2.0, F.col("scale")) / 2)
     haunts = (
@@ -101,17 +101,17 @@ def _likeliest_haunts(rough: DataFrame, training: DataFrame) -> DataFrame:
         .select("user_id", "visits", "haunt", "haunt.*", F.explode(F.lit(list(_SCALES))).alias("scale"))
         .withColumns(cube)
         .groupBy("user_id", "scale", *CUBE)
-        .agg(F.max(F.struct("visits", "haunt")).alias("busiest"))
+        .agg(F.sum("visits").alias("all_visits"), F.max(F.struct("visits", "haunt"))["haunt"].alias("spot"))
     )
-    misses = geo.length([F.col("busiest.haunt")[axis] - F.col(axis) for axis in geo.AXES]) / F.col("miss_m")
-    weight = F.col("busiest.visits") * F.exp(-F.pow(misses, 2.0))
+    misses = geo.length([F.col("spot")[axis] - F.col(axis) for axis in geo.AXES]) / F.col("miss_m")
+    weight = F.col("all_visits") * F.exp(-F.pow(misses, 2.0))
     return (
         with_cubes_within(rough, 2 * F.col("miss_m"), F.pow(2.0, F.col("scale")) / 2)
         .join(splittable(haunts), ["user_id", "scale", *CUBE])
         # A haunt must outweigh the chance that the trip ends somewhere new.
         .filter((misses <= 2) & (weight >= 0.5))
         .groupBy("activity_id")
-        .agg(F.max(F.struct(weight, "busiest.haunt"))["haunt"].alias("haunt"))
+        .agg(F.max(F.struct(weight, "spot"))["spot"].alias("haunt"))
     )
 
 
