@@ -4,7 +4,7 @@ import itertools
 import math
 import random
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from operator import attrgetter
 
 import numpy as np
@@ -15,9 +15,9 @@ from tests import brute_force
 from tests.building import METERS_PER_DEGREE, Recordings, at, offset
 from tests.comparing import assert_same_rows, rows_of, stated_sql
 from trailmill.jobs import JOBS
-from trailmill.learning import durations, modes, trip_ends
+from trailmill.learning import demand, durations, forests, modes, owners, recommendations, trip_ends
 from trailmill.plans import models
-from trailmill.plans.shared_sql import LOCATED, MEASURED
+from trailmill.plans.shared_sql import LOCATED, MEASURED, OWNED, cell, km
 from trailmill.sources.store import Store
 
 MODEL_JOBS = [name for name, job in JOBS.items() if job.__module__ == models.__name__]
@@ -60,6 +60,7 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
             FROM trips t JOIN located p ON activity_id = t.id WHERE points >= 10 AND t.id % 5 = 0 GROUP BY 1""",
         "cluster_users": f"""WITH {MEASURED} SELECT user_id, count(*), sum(greatest(duration, 0)) / 3600, sum(km)
             FROM measured WHERE user_id IS NOT NULL GROUP BY 1""",
+        "predict_trip_owner": f"{TRIPS} SELECT id, user_id FROM trips WHERE user_id IS NULL OR id % 5 = 0",
         "detect_unusual_trips": f"{TRIPS} SELECT id, user_id FROM trips WHERE user_id IS NOT NULL",
         "infer_road_network": f"WITH {LOCATED} SELECT id, activity_id FROM located",
     }.items(),
@@ -75,7 +76,7 @@ def test_awkward_data_gives_exactly_the_eligible_rows(spark, awkward_dir, name,
 def test_splitting_long_recordings_gives_the_same_rows(spark, awkward_dir, request, name):
     whole = JOBS[name](spark, awkward_dir).collect()
     request.getfixturevalue("tight_limits")
-    assert_same_rows([row[:3] for row in JOBS[name](spark, awkward_dir).collect()], [row[:3] for row in whole])
+    assert_same_rows(JOBS[name](spark, awkward_dir).collect(), whole)
 
 
 def test_without_training_data_nothing_is_made_up(spark, tmp_path):
@@ -85,6 +86,7 @@ def test_without_training_data_nothing_is_made_up(spark, tmp_path):
     assert_same_rows(models.predict_missing_modes(spark, folder).collect(), [(5, "walk", None, None)])
     assert_same_rows(models.cross_validate_mode_model(spark, folder).collect(), [(5, 0, "walk", None)])
     assert_same_rows(models.predict_trip_duration(spark, folder).collect(), [(5, 330, None)])
+    assert_same_rows(models.predict_trip_owner(spark, folder).collect(), [(5, "a", None, None)])
     assert models.predict_destination(spark, folder).first().error_km == pytest.approx(0.05, abs=0.001)
 
 
@@ -97,6 +99,17 @@ def test_activity_modes_beat_the_commonest_mode(spark, large_dir, tmp_path):
     assert_same_rows(reported, [(len(held_out), accuracy(held_out), commonest_share(held_out))])
 
 
+@pytest.mark.parametrize("modes_per_forest", [forests.MODES_PER_FOREST, 15])
+def test_each_of_many_modes_is_predicted_under_its_own_name(spark, tmp_path, monkeypatch, modes_per_forest):
+    monkeypatch.setattr(forests, "MODES_PER_FOREST", modes_per_forest)
+    data = Recordings()
+    for number in range(400):
+        metres = 10 * 1.12 ** (number // 10)
+        data.add(number, "a", [(*offset(metres * step, 9), at(10 * step)) for step in range(12)], f"m{number // 10}")
+    rows = models.predict_missing_modes(spark, data.write(tmp_path)).collect()
+    assert len(rows) == 80 and accuracy(rows) >= 0.95 and all(0 < row.confidence <= 1 for row in rows)
+
+
 def test_held_out_modes_do_not_influence_predictions(spark, sample_dir):
     store = Store(spark, sample_dir)
     altered = replaced(store.activities, "transportation_mode", F.col("id") % 5 == 0, "rocket").repartition(2)
@@ -151,6 +164,67 @@ def test_destinations_beat_the_last_point_seen_and_ignore_unseen_points(spark, s
     assert_same_rows(map(guess, again), map(guess, rows))
 
 
+def test_owners_beat_the_commonest_user_and_ignore_held_out_owners(spark, sample_dir):
+    store = Store(spark, sample_dir)
+    predictions, report = owners.predict_owners(store.activities, store.points)
+    held_out = predictions.dropna(subset="known_user_id").collect()
+    hit_rate = statistics.mean(row.known_user_id == row.predicted_user_id for row in held_out)
+    assert report.first()[:2] == (len(held_out), pytest.approx(hit_rate))
+    assert hit_rate >= report.first().baseline_accuracy + 0.4 and all(0 <= row.confidence <= 1 for row in held_out)
+
+    altered = replaced(store.activities, "user_id", F.col("id") % 5 == 0, "somebody else")
+    again = owners.predict_owners(altered, store.points.repartition(2))[0]
+    assert_same_rows(again.drop("known_user_id").collect(), predictions.drop("known_user_id").collect())
+
+
+def test_recommendations_are_new_places_and_beat_the_most_visited_ones(spark, large_dir):
+    store, known, later = Store(spark, large_dir), defaultdict(set), set()
+    visits = f"""WITH {OWNED} SELECT DISTINCT user_id, place_id, activity_id % 5 = 0 FROM owned p JOIN places c
+        ON c.lat BETWEEN p.lat - 0.03 AND p.lat + 0.03 WHERE isfinite(radius_m) AND 1000 * {km("p", "c")} <= radius_m"""
+    for user, place, is_held_out in rows_of(large_dir, visits):
+        if is_held_out:
+            later.add((user, place))
+        else:
+            known[user].add(place)
+    recommended, report = recommendations.recommend(store.activities, store.points, store.places)
+    rows = recommended.collect()
+    assert sorted(row[:2] for row in rows) == sorted(itertools.product(known, range(1, 11)))
+    assert all(row.place_id not in known[row.user_id] and row.is_hit == (row[0:3:2] in later) for row in rows)
+
+    visitors = Counter(place for own in known.values() for place in own)
+    popular = sorted(visitors, key=lambda place: (-visitors[place], place))
+    baseline = [(user, place) for user, own in known.items() for place in [p for p in popular if p not in own][:10]]
+    hits, baseline_hits = sum(row.is_hit for row in rows), len(later.intersection(baseline))
+    assert report.first() == (hits, baseline_hits) and hits >= 1.3 * baseline_hits
+
+
+def test_recommendations_ignore_held_out_trips_and_end_with_the_places(spark, tmp_path):
+    data, places = Recordings(), [(place, "", float(place), 0.0, 100.0) for place in range(1, 6)]
+    for activity_id, user, seen in [(1, "a", [1]), (2, "b", [1, 3]), (3, "c", [2]), (4, "d", [2]), (5, "a", [1, 5])]:
+        data.add(activity_id, user, [(float(place), 0.0, at(0)) for place in seen])
+    rows = models.recommend_places(spark, data.write(tmp_path, places=[*places, (6, "", None, 0.0, 9.0)])).collect()
+    expected = [(1, 3, False), (2, 2, False), (3, 4, False), (4, 5, True)]
+    assert sorted(row[1:] for row in rows if row.user_id == "a") == expected
+
+
+def test_demand_beats_a_flat_rate_and_ignores_trips_after_the_cutoff(spark, large_dir):
+    store = Store(spark, large_dir)
+    forecasts, errors = demand.forecast_demand(store.activities, store.points)
+    starts = f"""WITH {LOCATED} SELECT {cell("arg_min(lat, p.id)", 10)}, {cell("arg_min(lon, p.id)", 10)},
+        date_trunc('hour', min(start_date_time)) FROM activities t JOIN located p ON activity_id = t.id
+        WHERE start_date_time IS NOT NULL GROUP BY t.id"""
+    trips, hours = Counter(rows_of(large_dir, starts)), [at(3600 * hour, demand.CUTOFF) for hour in range(92 * 24)]
+    areas = {start[:2] for start in trips if start[2] < hours[0]}
+    rows = forecasts.collect()
+    assert {row[:3]: row.actual_trips for row in rows} == {(*a, h): trips[*a, h] for a in areas for h in hours}
+    assert all(0 < row.predicted_trips < math.inf for row in rows)
+    assert errors.first().deviance <= 0.94 * errors.first().baseline_deviance
+
+    earlier = store.activities.filter(F.col("start_date_time") < demand.CUTOFF)
+    again = demand.forecast_demand(earlier, store.points)[0]
+    assert_same_rows(again.drop("actual_trips").collect(), forecasts.drop("actual_trips").collect())
+
+
 def test_user_segments_are_compact(spark, sample_dir, tmp_path):
     rows = models.cluster_users(spark, sample_dir, target=str(tmp_path)).collect()
     logs, segment = np.log1p([row[1:4] for row in rows]), np.array([row.segment for row in rows])
@@ -206,15 +280,38 @@ def test_two_crossing_streets_are_recovered_and_snapped_to(spark, tmp_path):
     def north_and_east(lat, lon):
         return abs(lat) * METERS_PER_DEGREE, (180 - abs(lon)) * METERS_PER_DEGREE
 
-    nodes = {node: north_and_east(lat, lon) for node, lat, lon in rows_of(target, "FROM road_nodes")}
-    assert [place for place in nodes.values() if min(place) >= 15 or max(place) >= 620] == []
-    edges = rows_of(target, "SELECT from_node, to_node, length_m FROM road_edges")
-    assert 2200 < sum(length for _, _, length in edges) < 3000
-    neighbours = {node: [a + b - node for a, b, _ in edges if node in (a, b)] for node in nodes}
-    assert len(set(brute_force.components(nodes, neighbours).values())) == 1
-
-    misjudged = [row.point_id for row in snapped if (row.from_node is None) != (row.activity_id >= 100)]
-    assert [north_and_east(*data.points[point_id - 1][2:4]) for point_id in misjudged] == []
+    edges = rows_of(target, "SELECT from_node, to_node, length_m FROM road_edges WHERE is_confirmed")
+    linked = {node for edge in edges for node in edge[:2]}
+    places = [north_and_east(lat, lon) for node, lat, lon in rows_of(target, "FROM road_nodes") if node in linked]
+    assert [place for place in places if min(place) >= 15 or max(place) >= 620] == []
+    assert 2200 < sum(length for _, _, length in edges) < 3000 and pieces_of(edges) == 1
+    ((driven_once_m,),) = rows_of(target, "SELECT sum(length_m) FROM road_edges WHERE NOT is_confirmed")
+    assert 450 < driven_once_m < 750
+
+    by_train = [100 <= row.activity_id < 200 for row in snapped]
+    assert [row.is_off_road for row in snapped] == by_train
+    assert all((row.from_node is None) == row.is_off_road for row in snapped if row.activity_id < 200)
     on_streets = [row for row in snapped if row.activity_id < 100]
     errors = [north_and_east(row.snapped_lat, row.snapped_lon)[1 - row.activity_id % 2] for row in on_streets]
     assert statistics.mean(errors) < 1.2
+
+
+def test_a_grid_driven_by_slow_loggers_comes_back_in_one_piece(spark, tmp_path):
+    rng, data = random.Random(9), Recordings()
+    for number, (street, is_northward) in enumerate(itertools.product(range(0, 4001, 1000), [True, False] * 3)):
+        along = itertools.accumulate((rng.uniform(300, 600) for _ in range(20)), initial=-300)
+        spots = [(metres, street + rng.gauss(0, 3))[:: 1 if is_northward else -1] for metres in along if metres < 4700]
+        data.add(number, "a", [(*offset(*spot), at(40 * step)) for step, spot in enumerate(spots)], "car")
+    target = tmp_path / "roads"
+    snapped = models.infer_road_network(spark, data.write(tmp_path / "data"), target=str(target)).collect()
+    edges = rows_of(target, "SELECT from_node, to_node, length_m FROM road_edges")
+    assert pieces_of(edges) == 1 and 44_000 < sum(length for _, _, length in edges) < 54_000
+    assert statistics.mean(row.from_node is not None for row in snapped) >= 0.98
+
+
+def pieces_of(edges):
+    neighbours = defaultdict(list)
+    for a, b, _ in edges:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    return len(set(brute_force.components(list(neighbours), neighbours).values()))
