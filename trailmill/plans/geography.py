@@ -1,10 +1,15 @@
 """Jobs that describe where users go: map cells, landmarks, stops and destinations."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.operators import cells, destinations, estimates, networks, places, stays
+from trailmill.operators import cells, destinations, estimates, networks, places, regions, stays
 from trailmill.operators.cells import BLOCK_DIGITS, DISTRICT_DIGITS
 from trailmill.sources.store import Store
+from trailmill.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def cell_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +104,16 @@ def destination_clusters(
 ) -> DataFrame:
     """Discover popular destinations of any shape as dense clusters of trip ends."""
     return destinations.destination_clusters(Store(spark, data_dir).points, radius_m, min_ends)
+
+
+def mobility_regions(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, digits: int = DISTRICT_DIGITS
+) -> DataFrame:
+    """Divide the map into connected regions within which people mostly stay.
+
+    ``region_profiles`` gets each region's size and its share of the modularity, whose sum is logged.
+    """
+    divided, profiles = regions.find_regions(Store(spark, data_dir).points, digits)
+    profiles = Warehouse(spark, target).replace("region_profiles", profiles)
+    log.info("Modularity of the regions: %s", profiles.groupBy().sum("modularity").first()[0])
+    return divided

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.operators import companions, encounters, similarity
+from trailmill.operators import companions, contacts, encounters, similarity
 from trailmill.sources.store import Store
 
 
@@ -38,3 +38,9 @@ def approx_similar_routes(
 ) -> DataFrame:
     """Pair each recording with one that covers much the same ground, as commutes and shared rides do."""
     return similarity.similar_routes(Store(spark, data_dir).points, min_similarity)
+
+
+def trace_contacts(spark: SparkSession, data_dir: str, *, source: str = contacts.SOURCE_USER) -> DataFrame:
+    """Trace whom something that is passed on at meetings could reach from one user, how early and through whom."""
+    store = Store(spark, data_dir)
+    return contacts.trace(store.activities, store.points, source)
