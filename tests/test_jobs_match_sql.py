@@ -41,6 +41,8 @@ PLANNED_BY_SIZE = [
     "user_encounters",
     "companion_groups",
     "nearest_trajectories",
+    "export_geojson",
+    "load_trackpoints",
 ]
 
 

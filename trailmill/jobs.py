@@ -5,10 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from trailmill.plans import geography, labeling, loading, maintenance, models, movement, quality, questions, relations
+from trailmill.plans import (
+    geography,
+    labeling,
+    loading,
+    maintenance,
+    models,
+    movement,
+    quality,
+    questions,
+    relations,
+    sharing,
+)
 from trailmill.streaming import ingest, presence, tracks
 
-_MODULES = (loading, maintenance, labeling, questions, movement, quality, geography, relations, models)
+_MODULES = (loading, maintenance, labeling, questions, movement, quality, geography, relations, sharing, models)
 _STREAM_MODULES = (ingest, tracks, presence)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
