@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, lowest_reachable, prose, table_rows, texts_table
+from trailmill.llm import jaccard_join as join_module
 from trailmill.llm import jobs
 from trailmill.llm.count_tree import CountTree, count_points
 from trailmill.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -63,6 +64,27 @@ def test_small_tiles_and_plans_for_large_data_give_the_same(spark):
     assert by_id(result) == all_pairs_join(dict(enumerate(texts)), 3, 0.9)
 
 
+@pytest.mark.parametrize("width, threshold", [(3, 0.9), (5, 0.8)])
+def test_skipping_the_links_inside_a_core_gives_the_same_components(spark, width, threshold):
+    texts = awkward_texts()
+    result = jaccard_join(texts_table(spark, texts), width, threshold, count_links=False, tile_shingles=5_000)
+    expected = all_pairs_join(dict(enumerate(texts)), width, threshold)
+    assert by_id(result) == {doc_id: (*row[:2], *row[3:]) for doc_id, row in expected.items()}
+
+
+def test_a_crowd_of_near_copies_is_deduplicated_in_linear_work(spark, monkeypatch):
+    seats, tile_pairs = join_module._seats, []
+
+    def counting(placed, pairs):
+        tile_pairs.append(pairs.count())
+        return seats(placed, pairs)
+
+    monkeypatch.setattr(join_module, "_seats", counting)
+    crowd = texts_table(spark, [f"{prose(0, 200)} own{number}" for number in range(1_000)])
+    assert jaccard_join(crowd, count_links=False, tile_shingles=12_000).filter("kept").count() == 1
+    assert 100 < sum(tile_pairs) <= 200
+
+
 def test_the_sample_equals_all_pairs(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample_dir, "documents")}
     assert by_id(jobs.shingle_duplicates(spark, sample_dir)) == all_pairs_join(texts, 3, 0.9)

@@ -9,6 +9,10 @@ that cannot part two similar sets:
 3. Sets that share one of their rarest shingles form a neighbourhood.
 4. Neighbourhoods are laid out in tiles of bounded size. Small ones share a tile; a large one spans several, and those
    of its tiles whose set sizes are close enough probe each other.
+
+Counting every link in a crowd of near copies takes work in the square of its size, spread over many tasks. If only
+components are wanted, adjacent tiles are joined first, and the largest component that this finds in a neighbourhood,
+its core, is not compared with itself again.
 """
 
 from collections.abc import Iterator
@@ -23,7 +27,14 @@ from pyspark.sql import functions as F
 
 from trailmill.functions.columns import floor_div
 from trailmill.llm.count_tree import CountTree, count_points, reaches
-from trailmill.llm.links import LINK_SUMMARY, collapse_copies, components_of, summarise_links, with_components
+from trailmill.llm.links import (
+    LINK_SUMMARY,
+    collapse_copies,
+    components_of,
+    linked_components,
+    summarise_links,
+    with_components,
+)
 from trailmill.llm.shingles import shingle_sets
 from trailmill.llm.texts import ranges, whole_text, with_measures
 from trailmill.scaling.components import connected_components
@@ -36,13 +47,16 @@ _SET_OVERHEAD = 1_000
 _PREFIX_SCHEMA = "size bigint, prefix array<bigint>, most_own bigint"
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = 1_000_000) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True, tile_shingles: int = 1_000_000
+) -> DataFrame:
     """``(doc_id, n_shingles, n_links, component_id, kept)`` for each document of ``(doc_id, text)``.
 
     A document's set is its different runs of ``width`` words between ASCII white space, with A to Z in lower case;
     fewer words form one shingle. Two documents link if intersection over union is at least ``threshold``, ties
-    included. ``n_links`` counts the others linked directly, ``component_id`` is the lowest id that links lead to,
-    and that document is the one ``kept``. ``tile_shingles`` bounds a task's memory and does not change the result.
+    included. ``n_links`` counts the others linked directly, and is left out without ``count_links``. ``component_id``
+    is the lowest id that links lead to, and that document is the one ``kept``. ``tile_shingles`` bounds a task's
+    memory and does not change the result.
 
     A null text or one without words has an empty set and no links. Long texts are compared whole. Rows that repeat
     an id are one document with one result row; should their texts differ, it reports the largest set and the links
@@ -60,18 +74,28 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_s
         hopeful = with_measures(hopeful, partial(_sets, width=width), "value array<bigint>", F.col("text"))
         members, sets = collapse_copies(hopeful, keep)
 
-        tasks = _tile_pairs(_neighbourhoods(sets, similarity, keep), similarity, tile_shingles, keep)
-        by_task = sets.join(tasks, "node").groupBy("indexed_tile", "probing_tile")
-        summaries = keep(by_task.applyInArrow(lambda rows: _join_tiles(rows, similarity), LINK_SUMMARY))
+        def links_of(placed: DataFrame, pairs: DataFrame) -> DataFrame:
+            by_pair = sets.join(_seats(placed, pairs), "node").groupBy("indexed_tile", "probing_tile")
+            return keep(by_pair.applyInArrow(lambda rows: _join_tiles(rows, similarity), LINK_SUMMARY))
+
+        neighbourhoods = _neighbourhoods(sets, similarity, keep)
+        placed = keep(_in_tiles(neighbourhoods.withColumn("is_core", F.lit(False)), tile_shingles))
+        if count_links:
+            summaries = links_of(placed, _open_pairs(placed, similarity))
+        else:
+            summaries = links_of(placed, _adjacent_pairs(placed))
+            if not (crowds := _crowds(placed)).isEmpty():
+                placed = keep(_in_tiles(_with_cores(crowds, summaries, keep), tile_shingles))
+                summaries = summaries.union(links_of(placed, _open_pairs(placed, similarity)))
 
         everyone = prefixes.groupBy("id").agg(F.max("size").alias("n_shingles"))
-        result = with_components(everyone, components_of(members, summaries))
-        return materialize(result.withColumnRenamed("id", "doc_id"))
+        result = with_components(everyone, components_of(members, summaries)).withColumnRenamed("id", "doc_id")
+        return materialize(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of the documents that ``jaccard_join`` keeps, one for each id, and all rows with a null id."""
-    kept = jaccard_join(docs, width, threshold).filter("kept").select("doc_id")
+    kept = jaccard_join(docs, width, threshold, count_links=False).filter("kept").select("doc_id")
     named = docs.filter(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
     return docs.filter(F.col("doc_id").isNull()).unionByName(named.join(kept, "doc_id", "left_semi"))
 
@@ -140,20 +164,49 @@ def _is_share(part: str, whole: str, share: Fraction) -> Column:
     return F.col(part).cast("bigint") * share.denominator >= F.col(whole) * share.numerator
 
 
-def _tile_pairs(neighbourhoods: DataFrame, threshold: Fraction, tile_shingles: int, keep: Keep) -> DataFrame:
-    """Each set with its neighbourhood and tile, once for each ``(indexed_tile, probing_tile)`` that needs it."""
-    weighed = neighbourhoods.withColumn("room", F.col("size") + _SET_OVERHEAD)
-    placed = with_offset(weighed, "offset", ["neighbourhood", "size", "node"], "room")
-    placed = keep(placed.select("node", "size", "neighbourhood", floor_div("offset", tile_shingles).alias("tile")))
-    spans = placed.groupBy("neighbourhood", "tile").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    indexed = spans.select("neighbourhood", F.col("tile").alias("indexed_tile"), "most")
-    probing = spans.select("neighbourhood", F.col("tile").alias("probing_tile"), "least")
-    pairs = indexed.join(probing, "neighbourhood").filter("indexed_tile <= probing_tile")
-    pairs = pairs.filter(_is_share("most", "least", threshold))
+def _in_tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """Give ``(node, size, neighbourhood, is_core)`` a ``tile``. A neighbourhood's core comes after its other sets."""
+    order = ["neighbourhood", "is_core", "size", "node"]
+    placed = with_offset(sets.withColumn("room", F.col("size") + _SET_OVERHEAD), "offset", order, "room")
+    return placed.select(*order, floor_div("offset", tile_shingles).alias("tile"))
+
+
+def _open_pairs(placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each neighbourhood's pairs of tiles whose set sizes allow a link, unless both hold only its core."""
+    spans = placed.groupBy("neighbourhood", "tile").agg(F.min("size"), F.max("size"), F.bool_and("is_core"))
+    indexed = spans.toDF("neighbourhood", "indexed_tile", "least", "most", "is_core").filter("NOT is_core")
+    probing = spans.toDF("neighbourhood", "probing_tile", "other_least", "other_most", "other_is_core")
+    sizes_allow = _is_share("most", "other_least", threshold) & _is_share("other_most", "least", threshold)
+    return indexed.join(probing, "neighbourhood").filter("indexed_tile <= probing_tile").filter(sizes_allow)
+
+
+def _adjacent_pairs(placed: DataFrame) -> DataFrame:
+    """Each of a neighbourhood's tiles with itself and with the next."""
+    tiles = placed.select("neighbourhood", F.col("tile").alias("probing_tile")).distinct()
+    pairs = tiles.withColumn("indexed_tile", F.explode(F.sequence(F.col("probing_tile") - 1, "probing_tile")))
+    return pairs.join(tiles.toDF("neighbourhood", "indexed_tile"), ["neighbourhood", "indexed_tile"])
+
+
+def _seats(placed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each set with its neighbourhood and tile, once for each pair of tiles that needs it."""
     sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("indexed_tile", "probing_tile"))))
-    return placed.join(sides, ["neighbourhood", "tile"]).select(
-        "node", "neighbourhood", "tile", "indexed_tile", "probing_tile"
-    )
+    seats = placed.join(sides, ["neighbourhood", "tile"])
+    return seats.select("node", "neighbourhood", "tile", "indexed_tile", "probing_tile")
+
+
+def _crowds(placed: DataFrame) -> DataFrame:
+    """The sets of the neighbourhoods that have tiles which are not adjacent."""
+    reach = placed.groupBy("neighbourhood").agg((F.max("tile") - F.min("tile")).alias("reach"))
+    return placed.join(splittable(reach.filter("reach > 1")), "neighbourhood", "left_semi")
+
+
+def _with_cores(crowds: DataFrame, summaries: DataFrame, keep: Keep) -> DataFrame:
+    """Mark with ``is_core`` the largest component that each neighbourhood has so far."""
+    labelled = crowds.join(linked_components(summaries), "node", "left")
+    labelled = keep(labelled.withColumn("component", F.coalesce("component", "node")))
+    cores = labelled.groupBy("neighbourhood", "component").count().groupBy("neighbourhood")
+    cores = splittable(cores.agg(F.max(F.struct("count", "component"))["component"].alias("core")))
+    return labelled.join(cores, "neighbourhood").withColumn("is_core", F.col("component") == F.col("core"))
 
 
 def _join_tiles(rows: pa.Table, threshold: Fraction) -> pa.Table:

@@ -48,10 +48,14 @@ def summarise_links(rows: pa.Table, links: Iterable[tuple[np.ndarray, np.ndarray
     return pa.table({"node": nodes[linked], "links": counts[linked], "root": nodes[root[linked]]})
 
 
+def linked_components(summaries: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes that have a link."""
+    return connected_components(summaries.select(F.col("node").alias("a"), F.col("root").alias("b")))
+
+
 def components_of(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """``(id, n_links, component_id)`` for each member. Copies are linked with each other."""
-    components = connected_components(summaries.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    linked = summaries.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
+    linked = summaries.groupBy("node").agg(F.sum("links").alias("links")).join(linked_components(summaries), "node")
     return members.join(splittable(linked), "node", "left").select(
         "id",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
