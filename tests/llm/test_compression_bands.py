@@ -8,7 +8,7 @@ import zstandard
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table_rows, texts_table
 from trailmill.llm import jobs
-from trailmill.llm.compression_bands import QualityRules, apply_quality_rules
+from trailmill.llm.compression_bands import QualityRules, apply_quality_rules, fit_floors
 
 
 def base_measures(text):
@@ -81,3 +81,20 @@ def test_the_same_ratio_is_judged_by_length(spark):
     rules = QualityRules(bands=((1_000, 0.0, 1.0), (100_000, 0.9, 1.0)))
     result = by_id(apply_quality_rules(texts_table(spark, [prose(0, 200), prose(0, 20_000)]), rules))
     assert (result[0].reason, result[1].reason) == (None, "repetitive")
+
+
+def test_fitted_floors_catch_milder_junk_and_a_mass_of_copies_does_not_set_them(spark):
+    clean = [prose(seed, round(100 * 1.005**seed)) for seed in range(800)]
+    padded = " ".join(f"{word} | | |" if at % 3 == 0 else word for at, word in enumerate(prose(1, 500).split()))
+    dense = " ".join(f"{word}{at}" if at % 4 == 0 else word for at, word in enumerate(prose(2, 600).split()))
+    docs = texts_table(spark, [padded, *clean, *[dense] * 2_000, None])
+    given = QualityRules(max_repeat_percent=100, bands=((64, 0.3, 1.0),))
+    fitted = fit_floors(docs, given)
+    before, after = (by_id(apply_quality_rules(docs, rules).drop("text")) for rules in (given, fitted))
+    assert (before[0].reason, after[0].reason) == (None, "repetitive")
+    assert all(after[doc_id].kept for doc_id in range(1, 2_801))
+    assert fit_floors(docs.repartition(7), given) == fitted
+
+
+def test_floors_stay_without_documents(spark):
+    assert fit_floors(texts_table(spark, [])) == fit_floors(texts_table(spark, ODD_TEXTS)) == QualityRules()

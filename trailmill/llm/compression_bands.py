@@ -2,9 +2,10 @@
 
 A ratio is compressed bytes over UTF-8 bytes. Repetitive text falls below the band of prose, and
 encoded or random text lies above it. Longer texts compress better, so the band depends on length.
+The default bands are wide enough for any prose; ``fit_floors`` narrows them to a corpus.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailmill.llm.texts import Words, chain_hashes, hash_strings, whole_text, with_measures
 
@@ -29,6 +31,10 @@ PROSE_BANDS = (
 )
 # Latin scripts take up to this many bytes per character. The band widens in proportion for other scripts.
 _LATIN_WIDTH = 1.25
+# Floors are fitted to two classes of length per doubling. The given floor weighs as much as this many documents.
+_CLASSES_PER_DOUBLING, _PRIOR_DOCUMENTS = 2, 20
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_SPAN = 1.349
 
 _SCHEMA = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
     base_failed boolean, ratio double, n_chunks bigint, n_odd_chunks bigint, reason string, kept boolean"""
@@ -46,6 +52,38 @@ class QualityRules:
     chunk_band: tuple[float, float] = (0.30, 0.74)
     max_odd_chunk_share: float = 0.25
 
+    def band_at(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest ratio for texts of so many bytes."""
+        lengths, lowest, highest = np.transpose(self.bands)
+        limit = partial(np.interp, np.log(sizes.clip(1)), np.log(lengths))
+        return limit(lowest), limit(highest)
+
+
+def fit_floors(docs: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 3.5) -> QualityRules:
+    """The rules with their lowest ratios raised to ``deviations`` below the median for each length in a corpus.
+
+    Medians and quartiles are exact, over every ``text`` that the given rules keep, and one row for each class of
+    length is collected. A class moves its floor the less, the fewer documents it has. It then takes the middle move of
+    the five classes around it, so that a mass of copies, which fills one class, sets no limit. Floors never fall, and
+    an empty table leaves the rules as they are.
+    """
+    length_class = F.round(_CLASSES_PER_DOUBLING * F.log2(F.octet_length("text")))
+    measured = apply_quality_rules(docs.select("text"), rules).filter("kept AND ratio IS NOT NULL")
+    quartiles = F.percentile(F.round(F.log("ratio"), 3), [0.25, 0.5, 0.75])
+    classes = sorted(measured.groupBy(length_class).agg(F.count("*"), quartiles).collect())
+    if not classes:
+        return rules
+    numbers, counts, quartiles = (np.array(values) for values in zip(*classes))
+    sizes, (lower, median, upper) = 2 ** (numbers / _CLASSES_PER_DOUBLING), quartiles.T
+    wanted = median - deviations * (upper - lower) / _QUARTILE_SPAN
+    moves = (np.exp(wanted) - rules.band_at(sizes)[0]).clip(0) * counts / (counts + _PRIOR_DOCUMENTS)
+    moves = np.median(np.lib.stride_tricks.sliding_window_view(np.pad(moves, 2), 5), axis=1)
+
+    lengths = np.union1d(sizes.round(), [length for length, _, _ in rules.bands])
+    lowest, highest = rules.band_at(lengths)
+    lowest += np.interp(np.log(lengths), np.log(sizes), moves, left=0, right=0)
+    return replace(rules, bands=tuple(zip(lengths.astype(int).tolist(), lowest.tolist(), highest.tolist())))
+
 
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add to each row the measures of its ``text`` and the verdict, without a shuffle.
@@ -79,8 +117,7 @@ def _judge(batch: pa.RecordBatch, rules: QualityRules) -> dict:
     sizes = pc.binary_length(texts).to_numpy()
     slack = np.maximum(sizes / pc.utf8_length(texts).to_numpy().clip(1) / _LATIN_WIDTH, 1)
     ratios = np.array([len(compress(text)) for text in raw]) / sizes.clip(1)
-    lengths, lowest, highest = np.transpose(rules.bands)
-    limit_at = partial(np.interp, np.log(sizes.clip(1)), np.log(lengths))
+    lowest, highest = rules.band_at(sizes)
 
     chunk_sizes = [[len(compress(chunk)) for chunk in _chunks(text, rules.chunk_bytes)] for text in raw]
     n_chunks = np.array([len(own) for own in chunk_sizes])
@@ -92,8 +129,8 @@ def _judge(batch: pa.RecordBatch, rules: QualityRules) -> dict:
     faults = {
         "too_short": too_short,
         "repeated_words": repeats_too_much,
-        "repetitive": ratios < limit_at(lowest) / slack,
-        "incompressible": ratios > limit_at(highest) * slack,
+        "repetitive": ratios < lowest / slack,
+        "incompressible": ratios > highest * slack,
         "odd_chunks": n_odd_chunks > rules.max_odd_chunk_share * n_chunks,
     }
     return {
