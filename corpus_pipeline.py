@@ -7,7 +7,7 @@ return the columns that they were given. An empty table passes through every sta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmill.llm.compression_bands import apply_quality_rules
+from trailmill.llm.compression_bands import apply_quality_rules, fit_floors
 from trailmill.llm.jaccard_join import drop_near_duplicates
 from trailmill.llm.jobs import RECIPE, default_tokenizer
 from trailmill.llm.mixing import mix_sources, repeat_copies, with_size
@@ -21,7 +21,7 @@ from trailmill.sources.folders import child, glob_escape
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows stay."""
-    return apply_quality_rules(_beside_original(docs, "text")).filter("kept").select("original.*")
+    return apply_quality_rules(_beside_original(docs, "text"), fit_floors(docs)).filter("kept").select("original.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
