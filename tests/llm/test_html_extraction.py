@@ -30,6 +30,9 @@ LAYOUTS = {
         <div class=sidebar><p>{OTHER}</p></div></div><div class=footer>{OTHER}</div>""",
     "nameless divs": f"""<div>{MENU}</div><div>{OTHER}</div><div><h1>Title</h1><div><div>{FIRST}</div><div>Yes</div>
         <div>{SECOND}</div></div></div><div>{f"<div><b>reader</b><p>{OTHER}</p></div>" * 3}</div><div>© 2020</div>""",
+    "site name as heading": f"""<title>Title|Us</title><div><div><h1>Us</h1><p>{OTHER}</p></div>
+        <div>{STORY.replace("h1", "h2")}</div><div>{f"<p>{OTHER}</p>" * 12}</div></div>""",
+    "nameless comments": f"<div>{STORY}<div><h3>2 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div></div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{OTHER}<tr><td>© 2020</table>",
     "page in a form": f"<body><form><div>{MENU}</div><div>{STORY}</div><div class=legal>{OTHER}</div></form>",
     "teasers": f"<article><h2>More</h2><p>{OTHER}</p></article><article>{STORY}</article>",

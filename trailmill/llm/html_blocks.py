@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import islice
+from os.path import commonprefix
 
 # Elements that start a block, that have no end tag, and whose content a reader does not see as text.
 BLOCK_TAGS = frozenset(
@@ -35,6 +36,14 @@ FURNITURE_WORDS = frozenset(
     "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
     "sponsored subscribe tags toolbar topbar trending widget".split()
 )
+HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# What the heading of a box of furniture says.
+_FURNITURE_HEADING = re.compile(
+    r"[\d\s]*(?:(?:reader |user )?comments?|responses?|replies|leave a (?:comment|reply)|related(?: \w+)?"
+    r"|(?:most )?popular(?: \w+)?|most read|read (?:more|next)|newsletter|advertisement|sponsored"
+    r"|kommentare|commentaires|comentarios)[\d\s():]*",
+    re.IGNORECASE,
+)
 
 _WHOLE_PAGE = ("", "html", "body")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -86,8 +95,9 @@ def page_blocks(html: str) -> list[Block]:
     reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_block()
-    _find_furniture(reader.elements, reader.blocks)
-    _find_body_text(reader.elements, reader.blocks)
+    headlines, is_certain = _find_headlines(reader.blocks, " ".join(reader.title.split()))
+    _find_furniture(reader.elements, reader.blocks, headlines)
+    _find_body_text(reader.elements, reader.blocks, {headline.parent: 1 + is_certain for headline in headlines})
     return reader.blocks
 
 
@@ -97,7 +107,7 @@ class _BlockReader(HTMLParser):
         self.current = Element("", None)
         self.current.box = self.current
         self.elements, self.blocks = [self.current], []
-        self.open_tags = Counter()
+        self.open_tags, self.title = Counter(), ""
         self.pieces, self.link_chars, self.after_break = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -127,7 +137,9 @@ class _BlockReader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.current.unseen:
+        if self.current.tag == "title" and not self.current.parent.unseen:
+            self.title += data
+        elif not self.current.unseen:
             self.pieces.append(data)
             self.link_chars += len(data.strip()) if self.current.in_link else 0
             self.after_break &= data.isspace()
@@ -146,7 +158,7 @@ class _BlockReader(HTMLParser):
 def _child(parent: Element, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
     element = Element(tag, parent, tag in FURNITURE_TAGS or tag == "form", parent.unseen or tag in UNSEEN_TAGS)
     element.box = element if tag in BLOCK_TAGS else parent.box
-    element.in_link, element.holds_main, element.holds_headline = parent.in_link, tag == "main", tag == "h1"
+    element.in_link, element.holds_main = parent.in_link, tag == "main"
     for name, value in attrs:
         if name == "href":
             element.in_link = True
@@ -159,14 +171,33 @@ def _child(parent: Element, tag: str, attrs: list[tuple[str, str | None]]) -> El
     return element
 
 
-def _find_furniture(elements: list[Element], blocks: list[Block]) -> None:
+def _find_headlines(blocks: list[Block], title: str) -> tuple[list[Element], bool]:
+    """The headings that most resemble the page's title, and true; or without any, those of the first rank."""
+
+    def likeness(block: Block) -> int:
+        return len(block.text) if block.text in title else len(commonprefix([block.text, title]))
+
+    headings = {block.element: likeness(block) for block in blocks if block.element.tag in HEADING_TAGS}
+    best = max(headings.values(), default=0)
+    if 2 * best > len(title):
+        return [heading for heading, own in headings.items() if own == best], True
+    return [heading for heading in headings if heading.tag == "h1"], False
+
+
+def _find_furniture(elements: list[Element], blocks: list[Block], headlines: list[Element]) -> None:
     """Pass marks down the tree, except from wrappers around the article and from the article's own header."""
+    for headline in headlines:
+        headline.holds_headline = True
     for block in blocks:
         block.element.prose += block.prose
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
         element.parent.holds_main |= element.holds_main
         element.parent.holds_headline |= element.holds_headline
+    for block in blocks:
+        if block.element.tag in HEADING_TAGS and _FURNITURE_HEADING.fullmatch(block.text):
+            box = block.element.parent
+            box.marked |= not box.holds_headline and box.tag not in ("article", *_WHOLE_PAGE)
     for element in elements[1:]:
         element.furniture = element.parent.furniture
         if element.marked and not element.holds_main:
@@ -175,21 +206,23 @@ def _find_furniture(elements: list[Element], blocks: list[Block]) -> None:
             element.furniture |= not (element.holds_headline and (wraps_page or heads_article))
 
 
-def _find_body_text(elements: list[Element], blocks: list[Block]) -> None:
-    """Mark the element in which prose is densest, widened to its article or to take in its headline."""
-    votes, headed = Counter(), set()
+def _find_body_text(elements: list[Element], blocks: list[Block], headed: dict[Element, int]) -> None:
+    """Mark the element in which prose is densest, widened to its article or to take in its headline.
+
+    Prose counts several times over in an article, and in an element that is ``headed`` by the headline.
+    """
+    votes = Counter()
     for block in blocks:
         if not block.element.furniture:
             holder = block.element.parent or block.element
             if block.element.tag in ("article", "main") or block.element.prose > block.prose:
                 holder = block.element
-            elif block.element.tag == "h1":
-                headed.add(holder)
+            weight = 0.01 if block.element.tag in HEADING_TAGS else block.prose + 1
             for height, ancestor in enumerate(islice(holder.lineage(), 2), start=1):
-                votes[ancestor] += (block.prose + 1) / height
+                votes[ancestor] += weight / height
     if not votes:
         return
-    densest = max(votes, key=lambda element: votes[element] * 4 ** ((element in headed) + 2 * element.in_article))
+    densest = max(votes, key=lambda element: votes[element] * 4 ** (headed.get(element, 0) + 2 * element.in_article))
     lineage = list(densest.lineage())
     articles = [element for element in lineage if element.tag == "article"]
     with_headline = [element for element in lineage[:4] if element.holds_headline and element.tag not in _WHOLE_PAGE]

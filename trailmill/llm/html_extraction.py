@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.html_blocks import Block, Element, page_blocks
+from trailmill.llm.html_blocks import HEADING_TAGS, Block, Element, page_blocks
 from trailmill.llm.min_cut import source_side
 from trailmill.llm.sampling import bounded_sample
 from trailmill.llm.texts import whole_text, with_measures
@@ -31,7 +31,6 @@ _FURNITURE, _LINK_LIST, _OUTSIDE_BODY_TEXT, _IN_BODY_TEXT, _IN_ARTICLE, _SHAPE_L
 # The cost of parting two blocks that follow each other, and what being siblings in the tree adds to it.
 _ADJACENCY, _PROXIMITY = 0.25, 1.0
 _CAPACITY_PER_NAT = 1_000
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 def train_block_classifier(pages: DataFrame, max_training_pages: int = 1_000, ridge: float = 0.05) -> tuple[float, ...]:
@@ -95,14 +94,14 @@ def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _shape(block: Block) -> tuple[int, ...]:
     doublings = min((block.text.count(" ") + 1).bit_length(), 8)
     ends_sentence = block.text[-1] in ".!?\N{IDEOGRAPHIC FULL STOP}"
-    return 1, doublings, round(4 * block.link_share), int(ends_sentence), int(block.element.tag in _HEADINGS)
+    return 1, doublings, round(4 * block.link_share), int(ends_sentence), int(block.element.tag in HEADING_TAGS)
 
 
 def _log_odds(block: Block, weights: Sequence[float]) -> float:
     element = block.element
     shape = max(-_SHAPE_LIMIT, min(sum(w * x for w, x in zip(weights, _shape(block))), _SHAPE_LIMIT))
     place = _IN_BODY_TEXT + _IN_ARTICLE * element.in_article if element.in_body_text else _OUTSIDE_BODY_TEXT
-    is_link_list = block.link_share > 0.6 and element.tag != "h1"
+    is_link_list = block.link_share > 0.6 and not (element.holds_headline and element.tag in HEADING_TAGS)
     return shape + place + _FURNITURE * element.furniture + _LINK_LIST * is_link_list
 
 
