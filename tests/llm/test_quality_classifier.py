@@ -58,6 +58,13 @@ def test_junk_is_recognised_in_an_unseen_language_and_at_the_end_of_a_very_long_
     assert scores[7].score == scores[8].score
 
 
+def test_a_label_that_hangs_on_the_order_of_two_words_is_learnt(spark):
+    texts = [f"{prose(seed, 60)} {['rare gem', 'gem rare'][seed % 2]} {prose(-seed, 60)}" for seed in range(400)]
+    docs, labels = texts_table(spark, texts), literal_table(spark, [(seed, seed % 2) for seed in range(300)], LABELS)
+    scores = by_id(score_quality(docs, train_quality_classifier(docs, labels)))
+    assert all(round(scores[seed].score) == seed % 2 for seed in range(300, 400))
+
+
 def test_training_ignores_partitioning_repeats_and_unusable_labels(spark, training):
     docs, labels = training
     unusable = literal_table(spark, [(None, 1), (1, None), (2, 7), (999, 0)], LABELS)

@@ -1,7 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal (McMahan et al., 2013).
 
 Each word stands for three tokens: its lower-cased spelling, its shape, and whether it repeats what came before.
-N-grams of the last two recognise junk that is made of words which training never saw.
+N-grams of spellings count once per text, so a few telling words can decide. N-grams of the other two count by their
+share of the text, and recognise junk that is made of words which training never saw.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.llm.sampling import bounded_sample
-from trailmill.llm.texts import Words, chain_hashes, flat_bytes, hash_strings, slices, whole_text, with_measures
+from trailmill.llm.texts import Words, chain_hashes, flat_bytes, hash_strings, ranges, slices, whole_text, with_measures
 from trailmill.scaling.scratch import materialize
 
 HASH_BITS = 20
@@ -28,9 +29,9 @@ HASH_BITS = 20
 class Ftrl:
     """The learner's settings. ``alpha`` and ``beta`` shape each weight's learning rate; ``l1`` zeroes weak weights."""
 
-    alpha: float = 0.7
-    beta: float = 0.02
-    l1: float = 0.002
+    alpha: float = 4.0
+    beta: float = 0.1
+    l1: float = 0.1
     l2: float = 0.002
     epochs: int = 5
 
@@ -113,15 +114,22 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     """For each family of features: the text and the weight slot of every occurrence, and its value in each text."""
     words = Words.of(texts)
     spellings = hash_strings(pc.utf8_lower(words.vocabulary))[words.ids]
-    per_word = 1 / words.counts.clip(1)
-    for kind, tokens in enumerate([spellings, _shapes(words.vocabulary)[words.ids], _repetitions(words, spellings)]):
+    repetitions = np.zeros_like(spellings)
+    for width in (1, 2):
+        starts, hashes = words.windows(spellings, width)
+        is_repeat = pd.Index(chain_hashes(hashes, words.owners[starts].astype(np.uint64))).duplicated()
+        owners = words.owners[starts[~is_repeat]]
+        yield owners, _slots(hashes[~is_repeat], width), np.bincount(owners, minlength=len(texts)).clip(1) ** -0.5
+        if width == 2:
+            repetitions[starts + 1] = is_repeat + 2 * (spellings[starts] == spellings[starts + 1])
+    for kind, tokens in enumerate([_shapes(words.vocabulary)[words.ids], repetitions], start=1):
         for width in (1, 2):
             starts, hashes = words.windows(tokens, width)
-            yield words.owners[starts], _slots(hashes, 2 * kind + width), per_word
-    everyone = np.arange(len(texts))
-    length_class = np.log2(words.counts + 1).astype(np.uint64)
-    for token in (np.zeros_like(length_class), length_class + 1):
-        yield everyone, _slots(token, 0), np.full(len(texts), 0.5)
+            yield words.owners[starts], _slots(hashes, 2 * kind + width), 1 / words.counts.clip(1)
+    # A text has every length class up to its own, so the lowest class is the bias.
+    classes = (2 * np.log2(words.counts + 1)).astype(np.int64) + 1
+    tokens = ranges(np.ones_like(classes), classes).astype(np.uint64)
+    yield np.repeat(np.arange(len(texts)), classes), _slots(tokens, 0), np.full(len(texts), 0.25)
 
 
 def _slots(hashes: np.ndarray, family: int) -> np.ndarray:
@@ -139,14 +147,5 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     return kinds[padded[bounds[:-1]]] << 9 | kinds[padded[bounds[1:] - 1]] << 1 | (np.diff(bounds) < 5)
 
 
-def _repetitions(words: Words, spellings: np.ndarray) -> np.ndarray:
-    """For each word, 1 if it ends a pair that its text had before, plus 2 if it equals the word before it."""
-    starts, pairs = words.windows(spellings, 2)
-    seen_before = pd.Index(chain_hashes(pairs, words.owners[starts].astype(np.uint64))).duplicated()
-    tokens = np.zeros_like(spellings)
-    tokens[starts + 1] = seen_before + 2 * (spellings[starts] == spellings[starts + 1])
-    return tokens
-
-
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
