@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.scaling.joins import broadcast_if_small
+from trailmill.scaling.joins import broadcast_if_few, broadcast_if_small
+from trailmill.scaling.scratch import materialize
 from trailmill.session import working_partitions
 from trailmill.settings import MAX_CROWD_ROWS
 
@@ -24,7 +25,7 @@ def crowded_slots(rows: DataFrame, slot: Sequence[str]) -> DataFrame:
 def bundled(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Pack each group's different rows into arrays ``items`` of about the crowd limit, numbered by ``bundle``."""
     return (
-        rows.join(_shard_counts(rows, keys), list(keys), "left")
+        _with_shards(rows, _shard_counts(rows, keys), "shards")
         .groupBy(*keys, _shard_of(values, "shards").alias("bundle"))
         .agg(F.sort_array(F.collect_list(F.struct(*values))).alias("items"))
     )
@@ -53,11 +54,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(working_partitions(rows.sparkSession), *keys)
 
 
-def _shard_counts(rows: DataFrame, slot: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """The number of ``shards`` for each slot that needs more than one."""
+def _shard_counts(rows: DataFrame, slot: Sequence[str], weight: Column | None = None) -> DataFrame | None:
+    """The number of ``shards`` for each slot that needs more than one, or None if no slot does."""
     size = F.count("*") if weight is None else F.sum(weight)
     counts = rows.groupBy(*slot).agg(F.ceil(size / MAX_CROWD_ROWS.of(rows.sparkSession)).alias("shards"))
-    return broadcast_if_small(counts.filter(F.col("shards") > 1))
+    crowded = materialize(counts.filter(F.col("shards") > 1))
+    return broadcast_if_few(crowded, count) if (count := crowded.count()) else None
+
+
+def _with_shards(rows: DataFrame, counts: DataFrame | None, name: str) -> DataFrame:
+    if counts is None:
+        return rows.withColumn(name, F.lit(1))
+    return rows.join(counts.withColumnRenamed("shards", name), counts.columns[:-1], "left")
 
 
 def _shard_of(columns: Sequence[str], count: str) -> Column:
@@ -65,20 +73,22 @@ def _shard_of(columns: Sequence[str], count: str) -> Column:
 
 
 def _join_shards(
-    left: DataFrame, right: DataFrame, slot: Sequence[str], left_counts: DataFrame, right_counts: DataFrame
+    left: DataFrame,
+    right: DataFrame,
+    slot: Sequence[str],
+    left_counts: DataFrame | None,
+    right_counts: DataFrame | None,
 ) -> DataFrame:
     """Deal each side of a slot into shards, and let every two shards meet under a join key of their own."""
+    if left_counts is None and right_counts is None:
+        return spread(left, *slot).join(right, list(slot))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         last_of_other = F.coalesce(F.col(f"{other}_shards") - 1, F.lit(0))
-        return (
-            rows.join(left_counts.toDF(*slot, "left_shards"), list(slot), "left")
-            .join(right_counts.toDF(*slot, "right_shards"), list(slot), "left")
-            .select(
-                *rows.columns,
-                _shard_of(rows.columns, f"{own}_shards").alias(f"{own}_shard"),
-                F.explode(F.sequence(F.lit(0), last_of_other)).alias(f"{other}_shard"),
-            )
+        return _with_shards(_with_shards(rows, left_counts, "left_shards"), right_counts, "right_shards").select(
+            *rows.columns,
+            _shard_of(rows.columns, f"{own}_shards").alias(f"{own}_shard"),
+            F.explode(F.sequence(F.lit(0), last_of_other)).alias(f"{other}_shard"),
         )
 
     shard = ["left_shard", "right_shard"]
