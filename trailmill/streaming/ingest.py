@@ -34,11 +34,11 @@ def stream_file_ingest(
     run, delivery = StreamRun(spark, "file_ingest", **stream_options), FolderDelivery(spark, str(data_dir))
     tables = ARRIVED_FILES, FILED_ACTIVITIES, FILED_TRACKPOINTS, REJECTS
     arrivals, activities, points, rejects = map(run.append_table, tables)
-    is_behind = True
+    was_replay = False
 
     def load(batch: int, listed: DataFrame) -> None:
-        nonlocal is_behind
-        if not (is_behind := arrivals.has(batch)):
+        nonlocal was_replay
+        if not (was_replay := arrivals.has(batch)):
             new = materialize(listed.join(arrivals.read(), ingest.FILE, "left_anti"))
             if new.isEmpty():
                 return
@@ -51,9 +51,9 @@ def stream_file_ingest(
             )
             activities.write(batch, scan.activities("file_name"))
 
-    # A run that only finished an interrupted batch has yet to look at what arrived since.
-    while is_behind:
-        is_behind = False
+    run.drain(delivery.track_file_stream(), load)
+    if was_replay and not stream_options.get("every_seconds"):
+        # That run only finished an interrupted batch, and has yet to look at what arrived since.
         run.drain(delivery.track_file_stream(), load)
     counts = points.read().groupBy(*ingest.FILE).agg(F.count("*").alias("point_count"))
     return (
