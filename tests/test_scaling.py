@@ -24,6 +24,7 @@ from trailmill.scaling.paths import shortest_costs
 from trailmill.scaling.sequences import Sequences
 from trailmill.session import session_settings
 from trailmill.settings import MAX_CROWD_ROWS, MAX_GROUP_ROWS
+from trailmill.sources import folders
 
 positions = st.lists(st.tuples(st.floats(-90, 90), st.floats(-180, 180)), min_size=1, max_size=12)
 
@@ -174,3 +175,12 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_stub(master, {}))
+
+
+def test_scratch_tables_go_when_their_block_ends_and_nothing_else_does(spark):
+    lasting = scratch.stored(spark.range(3), "lasting")
+    with pytest.raises(ConnectionError), scratch.scratch_tables(spark, "passing") as keep:
+        passing_files = keep(spark.range(5)).inputFiles()
+        raise ConnectionError("made-up crash")
+    assert passing_files and not any(folders.exists(spark, path) for path in passing_files)
+    assert lasting.count() == 3

@@ -28,6 +28,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from trailmill import schemas
 from trailmill.functions import parsing
 from trailmill.functions.parsing import LABEL_FILE, TRACK_FOLDER, TRACK_HEADER_LINES, TRACK_SUFFIX
+from trailmill.scaling.crowds import spread
 from trailmill.scaling.joins import broadcast_if_few
 from trailmill.scaling.scratch import materialize
 from trailmill.session import working_partitions
@@ -53,7 +54,7 @@ class FolderDelivery:
     def user_dirs(self) -> DataFrame:
         one_task = self.spark.range(1, numPartitions=1)
         names = self._root.flat_map(one_task, lambda tree, _: zip(_user_ids(tree)), schemas.USER_DIRS.ddl)
-        return materialize(text_files.spread(names))
+        return materialize(spread(names, "user_id"))
 
     @property
     def labeled_ids(self) -> DataFrame:
@@ -72,7 +73,7 @@ class FolderDelivery:
 
     def track_data(self, files: DataFrame, max_lines: int) -> DataFrame:
         """A file is given up at its first line too many, and no text is shuffled."""
-        wanted, read = text_files.spread(files.select(*FILE, "refusal")), partial(_read_track, max_lines=max_lines)
+        wanted, read = spread(files.select(*FILE, "refusal"), *FILE), partial(_read_track, max_lines=max_lines)
         texts = self._root.flat_map(wanted, read, f"{_NAME}, refusal string, text binary", at_once=32)
 
         def described(line: Column, index: Column) -> Column:

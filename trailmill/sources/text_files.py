@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trailmill.session import working_partitions
+from trailmill.scaling.crowds import spread
 from trailmill.settings import MAX_WHOLE_FILE_BYTES
 from trailmill.sources import folders
 
@@ -57,11 +57,6 @@ class SharedFolder:
         return rows.mapInArrow(apply, ddl)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows to all cores. They are few bytes but stand for much reading, so Spark would coalesce them."""
-    return rows.repartition(working_partitions(rows.sparkSession), *rows.columns)
-
-
 def entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
     """The name and details of everything directly inside a folder; nothing if there is no such folder."""
     if file_system.get_file_info(folder).type == fs.FileType.Directory:
@@ -92,7 +87,8 @@ def in_splits(files: DataFrame) -> DataFrame:
     """Replace each file's ``size`` by the byte ranges ``(start, stop)`` that tasks read side by side."""
     step = MAX_WHOLE_FILE_BYTES.of(files.sparkSession)
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(step))
-    return spread(files.withColumn("start", F.explode(starts)).withColumn("stop", F.col("start") + step).drop("size"))
+    splits = files.withColumn("start", F.explode(starts)).withColumn("stop", F.col("start") + step).drop("size")
+    return spread(splits, *splits.columns)
 
 
 def split_text(file_system: fs.FileSystem, path: str, start: int, stop: int) -> bytes:
