@@ -36,9 +36,9 @@ from trailmill.llm.links import (
     with_components,
 )
 from trailmill.llm.shingles import shingle_sets
-from trailmill.llm.texts import ranges, whole_text, with_measures
+from trailmill.llm.texts import private_name, ranges, whole_text, with_measures
 from trailmill.scaling.components import connected_components
-from trailmill.scaling.joins import broadcast_if_small, splittable
+from trailmill.scaling.joins import broadcast_if_few, splittable
 from trailmill.scaling.numbering import with_offset
 from trailmill.scaling.scratch import Keep, materialize, scratch_tables
 
@@ -68,9 +68,8 @@ def jaccard_join(
     similarity = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), whole_text())
     with scratch_tables(docs.sparkSession, "jaccard") as keep:
-        measure = partial(_prefixes, width=width, threshold=similarity)
-        prefixes = keep(with_measures(texts, measure, _PREFIX_SCHEMA, F.col("text")).drop("text"))
-        hopeful = texts.join(broadcast_if_small(_hopeful_ids(prefixes, keep)), "id", "left_semi")
+        screened = _screen(texts, width, similarity, keep)
+        hopeful = texts.join(broadcast_if_few(screened.filter("is_hopeful").select("id")), "id", "left_semi")
         hopeful = with_measures(hopeful, partial(_sets, width=width), "value array<bigint>", F.col("text"))
         members, sets = collapse_copies(hopeful, keep)
 
@@ -88,16 +87,19 @@ def jaccard_join(
                 placed = keep(_in_tiles(_with_cores(crowds, summaries, keep), tile_shingles))
                 summaries = summaries.union(links_of(placed, _open_pairs(placed, similarity)))
 
-        everyone = prefixes.groupBy("id").agg(F.max("size").alias("n_shingles"))
+        everyone = screened.select("id", "n_shingles")
         result = with_components(everyone, components_of(members, summaries)).withColumnRenamed("id", "doc_id")
         return materialize(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of the documents that ``jaccard_join`` keeps, one for each id, and all rows with a null id."""
-    kept = jaccard_join(docs, width, threshold, count_links=False).filter("kept").select("doc_id")
-    named = docs.filter(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    return docs.filter(F.col("doc_id").isNull()).unionByName(named.join(kept, "doc_id", "left_semi"))
+    name, groups = private_name(), jaccard_join(docs, width, threshold, count_links=False)
+    dropped = broadcast_if_few(groups.filter("NOT kept").select(F.col("doc_id").alias(name)))
+    kept = docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
+    if docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").isEmpty():
+        return kept
+    return kept.filter("doc_id IS NULL").union(kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
 
 
 def _prefixes(batch: pa.RecordBatch, width: int, threshold: Fraction) -> dict:
@@ -108,7 +110,7 @@ def _prefixes(batch: pa.RecordBatch, width: int, threshold: Fraction) -> dict:
     """
 
     def margin(size: np.ndarray) -> np.ndarray:
-        return 1 + size // 16
+        return 1 + size // 10
 
     sets = shingle_sets(batch["text"], width)
     sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
@@ -123,14 +125,17 @@ def _sets(batch: pa.RecordBatch, width: int) -> dict:
     return {"value": shingle_sets(batch["text"], width)}
 
 
-def _hopeful_ids(prefixes: DataFrame, keep: Keep) -> DataFrame:
-    """The documents that share enough of their prefix with the prefixes of others to have a partner."""
-    named = prefixes.filter(F.col("id").isNotNull())
-    holders = named.select("id", F.explode("prefix").alias("shingle")).groupBy("shingle")
-    unshared = holders.agg(F.min("id").alias("id"), F.count("*").alias("holders")).filter("holders = 1")
-    own = unshared.groupBy("id").agg(F.count("*").alias("own"))
-    allowed = named.groupBy("id").agg(F.max("most_own").alias("most_own"))
-    return keep(allowed.join(own, "id", "left").filter(F.zeroifnull("own") <= F.col("most_own")).select("id"))
+def _screen(texts: DataFrame, width: int, threshold: Fraction, keep: Keep) -> DataFrame:
+    """``(id, n_shingles, is_hopeful)``: whether a document shares enough of its prefix to have a partner."""
+    measure = partial(_prefixes, width=width, threshold=threshold)
+    with scratch_tables(texts.sparkSession, "prefixes") as keep_for_now:
+        prefixes = keep_for_now(with_measures(texts, measure, _PREFIX_SCHEMA, F.col("text")).drop("text"))
+        holders = prefixes.select("id", F.explode("prefix").alias("shingle")).groupBy("shingle")
+        unshared = holders.agg(F.min("id").alias("id"), F.count("*").alias("holders")).filter("holders = 1")
+        own = unshared.groupBy("id").agg(F.count("*").alias("own"))
+        allowed = prefixes.groupBy("id").agg(F.max("size").alias("n_shingles"), F.max("most_own").alias("most_own"))
+        is_hopeful = (F.zeroifnull("own") <= F.col("most_own")).alias("is_hopeful")
+        return keep(allowed.join(own, "id", "left").select("id", "n_shingles", is_hopeful))
 
 
 def _neighbourhoods(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:

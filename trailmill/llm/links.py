@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailmill.scaling.components import connected_components
 from trailmill.scaling.joins import splittable
-from trailmill.scaling.scratch import Keep
+from trailmill.scaling.scratch import Keep, scratch_tables
 
 LINK_SUMMARY = "node bigint, links bigint, root bigint"
 
@@ -25,11 +25,12 @@ def collapse_copies(rows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
     values keeps one of them, always the same.
     """
     halves = (F.hex(F.xxhash64(F.lit(seed), "value")) for seed in (1, 2))
-    keyed = keep(rows.select("id", "value", F.concat_ws("-", *halves).alias("digest")))
-    chosen = keyed.groupBy("id").agg(F.max("digest").alias("digest"))
-    classes = keep(chosen.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-    values = keyed.select("digest", "value").dropDuplicates(["digest"]).join(classes, "digest")
-    return chosen.join(classes, "digest").drop("digest"), keep(values.select("node", "copies", "value"))
+    with scratch_tables(rows.sparkSession, "copies") as keep_for_now:
+        keyed = keep_for_now(rows.select("id", "value", F.concat_ws("-", *halves).alias("digest")))
+        chosen = keyed.groupBy("id").agg(F.max("digest").alias("digest"))
+        classes = keep_for_now(chosen.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+        values = keyed.select("digest", "value").dropDuplicates(["digest"]).join(classes, "digest")
+        return keep(chosen.join(classes, "digest").drop("digest")), keep(values.select("node", "copies", "value"))
 
 
 def summarise_links(rows: pa.Table, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
