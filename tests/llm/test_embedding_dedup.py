@@ -49,7 +49,7 @@ def test_the_audit_widens_a_beam_that_is_too_narrow(spark, planted):
     lax, strict = (search(spark, vectors, audit=RecallAudit(goal, first_beam=1)) for goal in (0, 0.97))
     pairs = linked.sum(axis=1) == 1
     assert lax.audit_recall[0] < 0.9 and strict.audit_recall[0] >= 0.97
-    assert lax.n_links[pairs].mean() < 0.9 and strict.n_links[pairs].mean() >= 0.97
+    assert lax.n_links[pairs].mean() < 0.997 <= strict.n_links[pairs].mean()
 
 
 def test_a_beam_as_wide_as_the_graph_misses_nothing(planted):
