@@ -25,6 +25,13 @@ def scanned(spark, texts, forest):
     return [result[doc_id] for doc_id in sorted(result)]
 
 
+def assert_masked(spark, forest, lines):
+    """Exactly the value that is put into each line is found and masked."""
+    rows = scanned(spark, [line.format(value) for line, value in lines.items()], forest)
+    assert [row.redacted for row in rows] == [line.format("[SECRET]") for line in lines]
+    assert [row.text[span.start : span.end] for row in rows for span in row.secrets] == list(lines.values())
+
+
 def test_credentials_are_found_and_masked(spark, forest):
     lines = {
         'é 😀 token = "{}" and on': made_up(40, HEX),
@@ -37,9 +44,37 @@ def test_credentials_are_found_and_masked(spark, forest):
         "mysql://root:{}@db.example.com/shop": made_up(14),
         "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----": f"{made_up(64)}\n{made_up(40)}==",
     }
-    rows = scanned(spark, [line.format(value) for line, value in lines.items()], forest)
-    assert [row.redacted for row in rows] == [line.format("[SECRET]") for line in lines]
-    assert [row.text[span.start : span.end] for row in rows for span in row.secrets] == list(lines.values())
+    assert_masked(spark, forest, lines)
+
+
+def test_credentials_inside_other_values_and_in_other_syntaxes_are_masked(spark, forest):
+    lines = {
+        "DATABASE_URL=postgres://app:{}@db.example.com/shop": made_up(12),
+        "https://example.com/list?user=someone&page=2&access_token={}&lang=en": made_up(32),
+        '<a href="/list?sort=newest&amp;api_key={}">': made_up(30),
+        "url: https://example.com/?k={}": "AKIA" + made_up(16, string.ascii_uppercase),
+        'connection = "Server=warehouse;Password={};Pooling=true"': made_up(13),
+        "Cookie: token={}; theme=dark": made_up(15),
+        "S3_BACKUP_PASSWORD={}": made_up(11),
+        'password = "{}"': f"{made_up(7)};{made_up(6)},x",
+        "'password' => '{}'": made_up(12, seed=1),
+        "<password>{}</password>": made_up(12, seed=2),
+        "mysql --password {} shop": made_up(12, seed=3),
+    }
+    assert_masked(spark, forest, lines)
+
+
+def test_no_line_of_a_key_block_is_left(spark, forest):
+    body = [made_up(64, seed=1), made_up(64, seed=2), made_up(10) + "=="]
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{made_up(32, HEX)}"
+    lines = {
+        f'"private_key": "{begin}\\n{{}}\\n{end}\\n"': "\\n".join(body),
+        f"{begin}\n{headers}\n\n{{}}\n{end}": "\n".join(body),
+        "-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n{}\n-----END PGP": "\n".join([*body, "=" + made_up(4)]),
+        f"{begin}\n{{}}\nand the prose after a key that was cut off": "\n".join(body[:2]),
+    }
+    assert_masked(spark, forest, lines)
 
 
 def test_look_alikes_are_candidates_that_the_forest_removes(spark, forest):
@@ -82,6 +117,7 @@ def test_training_needs_both_kinds(spark, rows):
 
 def test_odd_texts_stay_as_they_are_and_very_long_ones_are_scanned_whole(spark, forest):
     harmless = [*ODD_TEXTS, "1 " + "a" * 500_000, "1 " + "a/" * 200_000, "=" * 500_000, "://a" * 100_000]
+    harmless += [">" * 500_000, "-" * 500_000, "a=" * 200_000, "=a" + "." * 500_000, "PRIVATE KEY-----\na: " * 20_000]
     assert [row.redacted for row in scanned(spark, harmless, forest)] == harmless
     long_text = prose(0, 500_000) + " password={} {}"
     (row,) = scanned(spark, [long_text.format(made_up(20), "ghp_" + made_up(36))], forest)

@@ -39,13 +39,30 @@ DICTIONARY = frozenset(
 
 KINDS = ("private_key", "url_password", "assigned", "token")
 # Every candidate has one of these, so a text without any needs no closer look.
-CANDIDATE_SIGN = r"[:=0-9]|PRIVATE KEY|" + "|".join(ISSUER_PREFIXES)
+CANDIDATE_SIGN = r"[:=0-9]|</|--|" + "|".join(ISSUER_PREFIXES)
+# White space in a key block, which is escaped where the block stands in a string.
+_GAP = r"(?:\s|\\[rn])"
+_KEY_LINE = r"[A-Za-z0-9+/]{30,}+=*+"
+# A value ends before the next field of a query or connection string, and before an end tag.
+_SAME_FIELD = r"(?![?&;](?:amp;)?[A-Za-z_][\w-]{0,40}=|</)"
+# An address, a further assignment or a key block is no value, for it would hide the candidates inside it.
+_NOT_NESTED = r"""(?![\w+:]{1,30}://|[A-Za-z_.-]{1,40}=["']?\w|-----)"""
 _CANDIDATE = re.compile(
     rf"""
-      PRIVATE\ KEY-----\s*(?P<private_key>[A-Za-z0-9+/][A-Za-z0-9+/=\s]{{30,}}[A-Za-z0-9+/=])
+      PRIVATE\ KEY(?:\ BLOCK)?-----{_GAP}*+(?:[\w-]{{1,20}}:\ [^\n\\]{{1,100}}{_GAP}++){{0,4}}
+      (?P<private_key>
+          {_KEY_LINE}(?:{_GAP}++{_KEY_LINE})*+
+          (?:(?:{_GAP}++[A-Za-z0-9+/=]++){{1,2}}(?={_GAP}*+-----END))?
+      )
     | ://[^\s:/@]*:(?P<url_password>[^\s/@]{{4,}})@
-    | [:=](?!//)[ \t]*["']?(?:(?:Bearer|Basic)\ )?(?P<assigned>[^\s"'`,;=][^\s"'`,;]{{4,}}[^\s"'`,;.)])
-    | (?<![\w+.-])(?={"|".join(ISSUER_PREFIXES)}|[\w+.-]*\d)(?P<token>\w[\w+/.-]{{14,}}[\w+/]={{0,2}})
+    | (?:=>|[:=](?!//|>)|>(?=[^\s<>]+</)|--[a-z][a-z-]{{1,40}}\ )[ \t]*["']?(?:(?:Bearer|Basic)\ )?{_NOT_NESTED}
+      (?P<assigned>
+          (?<=")(?:{_SAME_FIELD}[^\s"]){{6,}}+(?=")
+        | (?<=')(?:{_SAME_FIELD}[^\s']){{6,}}+(?=')
+        | {_SAME_FIELD}[^\s"'`,;=](?:[.)]*+{_SAME_FIELD}[^\s"'`,;.)]){{5,}}+
+      )
+    | (?<![\w+.-])(?={"|".join(ISSUER_PREFIXES)}|[\w+.-]*\d)
+      (?P<token>\w[\w+/.-]{{14,}}[\w+/](?:={{1,2}}+(?!["']?\w))?)
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -63,7 +80,10 @@ class Candidate:
 
 
 def find_candidates(text: str) -> Iterator[Candidate]:
-    """Key blocks, passwords in addresses, assigned values and long tokens, in order and without overlap."""
+    """Key blocks, passwords in addresses, assigned values and long tokens, in order and without overlap.
+
+    A value is assigned by a sign, as the content of an element, or as the argument of a command's option.
+    """
     for found in _CANDIDATE.finditer(text):
         yield Candidate(*found.span(found.lastgroup), found.lastgroup)
 

@@ -16,7 +16,18 @@ FINDINGS = "path string, text string, value string, is_secret boolean"
 _HEX = "0123456789abcdef"
 _CAPITALS = string.ascii_uppercase + string.digits
 _BASE62 = string.ascii_letters + string.digits
-_ASSIGNMENTS = ("{}={}", '{} = "{}"', "{}: {}", '"{}": "{}",', "export {}='{}'")
+_ASSIGNMENTS = (
+    "{}={}",
+    '{} = "{}"',
+    "{}: {}",
+    '"{}": "{}",',
+    "export {}='{}'",
+    "'{}' => '{}'",
+    "<{0}>{1}</{0}>",
+    "--{} {}",
+    "/list?user=me&{}={}&page=2",
+    "Host=db;{}={};User=me",
+)
 _WORDS = sorted(DICTIONARY)
 _NEUTRAL_WORDS = sorted(DICTIONARY.difference(SECRET_WORDS, HARMLESS_WORDS))
 
