@@ -37,6 +37,15 @@ LAYOUTS = {
     "page in a form": f"<body><form><div>{MENU}</div><div>{STORY}</div><div class=legal>{OTHER}</div></form>",
     "teasers": f"<article><h2>More</h2><p>{OTHER}</p></article><article>{STORY}</article>",
     "line breaks": f"<nav>{MENU}</nav><div><h1>Title</h1>{FIRST}<br><br>Yes<br/> <br/>{SECOND}</div><div>© 2020</div>",
+    "adverts within lines": f"""<article><h1>Title</h1><p>{FIRST} <span class=ad><b>Buy</b> now</span></p>
+        <ins class=adsbygoogle>Buy</ins><p>Yes</p><cookie-banner>{OTHER}</cookie-banner>
+        <div aria-label=Advertisement>{OTHER}</div><p>{SECOND}</p></article>""",
+    "topics as classes": f"""<title>Us</title><article class="post category-social tag-search">
+        {STORY.replace("h1", "h2")}</article><footer>{OTHER}</footer>""",
+    "wrapper without a headline": f"""<div class=content-sidebar-wrap><article>{STORY.replace("h1", "p")}</article>
+        <aside>{OTHER}</aside></div>""",
+    "comments without a box": f"<article>{STORY}<h3>3 Comments</h3><p>{OTHER}</p><div><p>{OTHER}</div></article>",
+    "comments in the article": f"<article>{STORY}<ol class=commentlist><li>{OTHER}</ol><div id=disqus_thread>{OTHER}",
     "unclosed": f"</div></p><NAV>{MENU}</NAV><Article><H1>Title</H1><p><b>{FIRST}<br><p>Yes<p><i>{SECOND}",
 }
 
@@ -57,6 +66,23 @@ def test_the_article_is_found_in_every_layout_before_and_after_training(spark, s
         assert {name: text for name, text in texts.items() if text.split("\n\n") != ARTICLE} == {}
 
 
+def test_parts_of_an_article_that_resemble_furniture_stay(spark):
+    parts = {
+        "Setting up": "<h2><a href=#setting-up>{}</a></h2>",
+        "All of this sentence is a link.": "<p><a href=/more>{}</a></p>",
+        "In a header": "<section><header><h2>{}</h2></header></section>",
+        "Styled": "<h2 class=section-header>{}</h2>",
+        "Column": "<table><tr class=header><th>{}</table>",
+        "Binary search": "<section id=binary-search><h2>{}</h2></section>",
+        "Cookies": "<h2><span id=Cookies>{}</span></h2>",
+        "Related work": "<section><h2>{}</h2></section>",
+        "# remark": "<pre><span class=comment>{}</span></pre>",
+        "Comments\n\nLoops": "<h2>Comments</h2><h2>Loops</h2>",
+    }
+    pages = {text: f"<article>{STORY.replace('<p>Yes</p>', part.format(text))}" for text, part in parts.items()}
+    assert extracted(spark, pages) == {text: "\n\n".join(["Title", FIRST, text, SECOND]) for text in parts}
+
+
 def test_references_white_space_and_odd_pages(spark):
     expected = {
         None: "",

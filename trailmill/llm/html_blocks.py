@@ -29,24 +29,30 @@ IMPLIED_ENDS = {
 }
 # Elements, and words in a class, id or role, that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header "
-    "legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popular popup promo "
-    "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe tags toolbar topbar trending widget".split()
+# Those for adverts and consent notices leave so little doubt that they also count in a label or within a line.
+INTRUSION_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts consent cookie cookies gdpr promo sponsored".split()
+)
+FURNITURE_WORDS = INTRUSION_WORDS | frozenset(
+    "adv alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary contentinfo copyright "
+    "dialog disclaimer discussion disqus foot footer header legal login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popular popup recommended related replies reply respond responses search "
+    "share sharing side sidebar signup social sponsor subscribe tags toolbar topbar trending widget".split()
 )
 HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-# What the heading of a box of furniture says.
+# What the heading above readers' comments says, and that of any box of furniture.
+_COMMENTS = r"(?:reader |user )?comments?|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
+_COMMENTS_HEADING = re.compile(rf"[\d\s]*(?:{_COMMENTS})[\d\s():]*", re.IGNORECASE)
 _FURNITURE_HEADING = re.compile(
-    r"[\d\s]*(?:(?:reader |user )?comments?|responses?|replies|leave a (?:comment|reply)|related(?: \w+)?"
-    r"|(?:most )?popular(?: \w+)?|most read|read (?:more|next)|newsletter|advertisement|sponsored"
-    r"|kommentare|commentaires|comentarios)[\d\s():]*",
+    rf"[\d\s]*(?:{_COMMENTS}|responses?|replies|most read|read (?:more|next)|newsletter|advertisement|sponsored"
+    r"|(?:related|(?:most )?popular)(?: (?:articles|content|links|news|pages|posts|stories|topics))?)[\d\s():]*",
     re.IGNORECASE,
 )
 
 _WHOLE_PAGE = ("", "html", "body")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-sidebar" or "category-social" says what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits, and no character has such a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -54,11 +60,16 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A node of the tree. ``marked`` is what its own markup says, and ``box`` is the nearest block around its text."""
+    """A node of the tree. ``marked`` is what its own markup says, and ``box`` is the nearest block around its text.
+
+    An element ``intrudes`` if it lies in an advert or notice that stands within a line of that block.
+    """
 
     tag: str
     parent: "Element | None"
+    id: str = ""
     marked: bool = False
+    intrudes: bool = False
     unseen: bool = False
     in_link: bool = False
     in_article: bool = False
@@ -88,6 +99,10 @@ class Block:
         """The characters outside links."""
         return round(len(self.text) * (1 - self.link_share))
 
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text[-1] in ".!?\N{IDEOGRAPHIC FULL STOP}"
+
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed. Broken markup is tolerated."""
@@ -139,7 +154,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.current.tag == "title" and not self.current.parent.unseen:
             self.title += data
-        elif not self.current.unseen:
+        elif not (self.current.unseen or self.current.intrudes):
             self.pieces.append(data)
             self.link_chars += len(data.strip()) if self.current.in_link else 0
             self.after_break &= data.isspace()
@@ -156,21 +171,34 @@ class _BlockReader(HTMLParser):
 
 
 def _child(parent: Element, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
-    element = Element(tag, parent, tag in FURNITURE_TAGS or tag == "form", parent.unseen or tag in UNSEEN_TAGS)
+    element = Element(tag, parent, unseen=parent.unseen or tag in UNSEEN_TAGS)
     element.box = element if tag in BLOCK_TAGS else parent.box
     element.in_link, element.holds_main = parent.in_link, tag == "main"
+    names = set(tag.split("-"))
     for name, value in attrs:
         if name == "href":
-            element.in_link = True
+            element.in_link = not (parent.box.tag in HEADING_TAGS and (value or "").startswith("#"))
         elif name in ("class", "id", "role") and value and tag not in _WHOLE_PAGE:
-            element.marked |= not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(value)))
+            names.update(_name_words(_MODIFIER.sub("", value)))
             element.holds_main |= (name, value) == ("role", "main")
+            element.id = value if name == "id" else element.id
+        elif name == "aria-label" and (value or "").lower() in INTRUSION_WORDS:
+            names.add(value.lower())
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             element.unseen = tag not in _WHOLE_PAGE
+    if parent.in_article and (tag in (*HEADING_TAGS, "thead", "tr", "th") or parent.tag == "section"):
+        names.discard("header")
+    element.marked = tag == "form" or not FURNITURE_WORDS.isdisjoint(names)
+    if element.box is not element and element.box.tag not in HEADING_TAGS:
+        element.intrudes = parent.intrudes or not INTRUSION_WORDS.isdisjoint(names)
     element.in_article = parent.in_article or tag == "article" or element.holds_main
     return element
 
 
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 def _find_headlines(blocks: list[Block], title: str) -> tuple[list[Element], bool]:
     """The headings that most resemble the page's title, and true; or without any, those of the first rank."""
 
@@ -185,8 +213,12 @@ def _find_headlines(blocks: list[Block], title: str) -> tuple[list[Element], boo
 
 
 def _find_furniture(elements: list[Element], blocks: list[Block], headlines: list[Element]) -> None:
-    """Pass marks down the tree, except from wrappers around the article and from the article's own header."""
-    for headline in headlines:
+    """Pass marks down the tree, except from wrappers around the article and from the article's own header.
+
+    On a page without a headline, an article that is the only one stands in for it.
+    """
+    articles = [element for element in elements if element.tag == "article"]
+    for headline in headlines or [article for article in articles if len(articles) == 1 and not article.marked]:
         headline.holds_headline = True
     for block in blocks:
         block.element.prose += block.prose
@@ -194,10 +226,7 @@ def _find_furniture(elements: list[Element], blocks: list[Block], headlines: lis
         element.parent.prose += element.prose
         element.parent.holds_main |= element.holds_main
         element.parent.holds_headline |= element.holds_headline
-    for block in blocks:
-        if block.element.tag in HEADING_TAGS and _FURNITURE_HEADING.fullmatch(block.text):
-            box = block.element.parent
-            box.marked |= not box.holds_headline and box.tag not in ("article", *_WHOLE_PAGE)
+    _mark_by_headings(elements, {block.element: block.text for block in blocks if block.element.tag in HEADING_TAGS})
     for element in elements[1:]:
         element.furniture = element.parent.furniture
         if element.marked and not element.holds_main:
@@ -206,6 +235,28 @@ def _find_furniture(elements: list[Element], blocks: list[Block], headlines: lis
             element.furniture |= not (element.holds_headline and (wraps_page or heads_article))
 
 
+def _mark_by_headings(elements: list[Element], headings: dict[Element, str]) -> None:
+    """Mark the boxes that are headed as furniture, and comments that close an article without a box of their own.
+
+    An article's section loses its mark if its id only spells its heading, as "binary-search" does.
+    """
+    last_heading = {}
+    for heading, text in headings.items():
+        box = heading.parent
+        last_heading[box] = heading
+        if _FURNITURE_HEADING.fullmatch(text):
+            box.marked |= not box.holds_headline and box.tag not in ("article", *_WHOLE_PAGE)
+        elif heading.in_article and not FURNITURE_WORDS.issuperset(words := _name_words(text)):
+            for named in (heading, box) if box.tag == "section" else (heading,):
+                named.marked &= _name_words(named.id) != words
+    closed = set()
+    for element in elements[1:]:
+        if last_heading.get(element.parent) is element and not element.holds_headline:
+            if _COMMENTS_HEADING.fullmatch(headings[element]):
+                closed.add(element.parent)
+        element.marked |= element.parent in closed
+
+
 def _find_body_text(elements: list[Element], blocks: list[Block], headed: dict[Element, int]) -> None:
     """Mark the element in which prose is densest, widened to its article or to take in its headline.
 

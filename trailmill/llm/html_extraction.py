@@ -93,15 +93,15 @@ def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _shape(block: Block) -> tuple[int, ...]:
     doublings = min((block.text.count(" ") + 1).bit_length(), 8)
-    ends_sentence = block.text[-1] in ".!?\N{IDEOGRAPHIC FULL STOP}"
-    return 1, doublings, round(4 * block.link_share), int(ends_sentence), int(block.element.tag in HEADING_TAGS)
+    return 1, doublings, round(4 * block.link_share), int(block.ends_sentence), int(block.element.tag in HEADING_TAGS)
 
 
 def _log_odds(block: Block, weights: Sequence[float]) -> float:
     element = block.element
     shape = max(-_SHAPE_LIMIT, min(sum(w * x for w, x in zip(weights, _shape(block))), _SHAPE_LIMIT))
     place = _IN_BODY_TEXT + _IN_ARTICLE * element.in_article if element.in_body_text else _OUTSIDE_BODY_TEXT
-    is_link_list = block.link_share > 0.6 and not (element.holds_headline and element.tag in HEADING_TAGS)
+    is_headline = element.holds_headline and element.tag in HEADING_TAGS
+    is_link_list = block.link_share > 0.6 and not (is_headline or (element.tag == "p" and block.ends_sentence))
     return shape + place + _FURNITURE * element.furniture + _LINK_LIST * is_link_list
 
 
