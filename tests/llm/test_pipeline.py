@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, edited, prose
 from tests.llm.test_packing import plain_ids, sequence_sizes
+from tests.outages import losing_shuffles, retried_stages
 from trailmill.llm.jobs import default_tokenizer
 from trailmill.schemas import literal_table
 
@@ -95,6 +96,13 @@ def test_a_whole_run_equals_its_stages(spark, folder, after):
     assert Counter(corpus_pipeline.run(spark, str(folder)).collect()) == Counter(after["packing"])
 
 
+def test_a_run_that_keeps_losing_shuffle_output_gives_the_same_rows(spark, folder, after):
+    with losing_shuffles(spark) as struck:
+        pieces = corpus_pipeline.run(spark, str(folder)).collect()
+    assert retried_stages(spark, struck)
+    assert Counter(pieces) == Counter(after["packing"])
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     literal_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
