@@ -36,6 +36,7 @@ def test_credentials_are_found_and_masked(spark, forest):
     lines = {
         'é 😀 token = "{}" and on': made_up(40, HEX),
         "so password={}. Then": made_up(18, HEX),
+        "only digits in password={} here": made_up(18, string.digits),
         "of {} to": "AKIA" + made_up(16, string.ascii_uppercase + "234567"),
         "all letters {}, too": "AKIA" + made_up(16, string.ascii_uppercase),
         "push with {}": "ghp_" + made_up(36),

@@ -16,6 +16,7 @@ FINDINGS = "path string, text string, value string, is_secret boolean"
 _HEX = "0123456789abcdef"
 _CAPITALS = string.ascii_uppercase + string.digits
 _BASE62 = string.ascii_letters + string.digits
+_ALPHABETS = (string.digits, _HEX, _HEX, _HEX.upper(), _CAPITALS, _BASE62, _BASE62 + "+/", _BASE62 + "-_")
 _ASSIGNMENTS = (
     "{}={}",
     '{} = "{}"',
@@ -107,8 +108,7 @@ def _assigned(draw: random.Random, names: tuple[str, ...], value: str) -> str:
 
 
 def _random_string(draw: random.Random) -> str:
-    alphabet = draw.choice([_HEX, _HEX, _HEX.upper(), _CAPITALS, _BASE62, _BASE62 + "+/", _BASE62 + "-_"])
-    return _chars(draw, alphabet, 12, draw.choice([24, 64]))
+    return _chars(draw, draw.choice(_ALPHABETS), 12, draw.choice([24, 64]))
 
 
 def _chars(draw: random.Random, alphabet: str, fewest: int, most: int) -> str:
