@@ -75,3 +75,19 @@ def test_a_template_needs_a_key_phrase():
 def test_the_scan_runs_no_python(spark, sample_dir, capsys):
     jobs.license_labels(spark, sample_dir).explain()
     assert not re.search("Python|Pandas|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_file_headers_get_their_own_label_and_a_figure_of_speech_gets_none(spark):
+    published = "as published by\n * the Free Software Foundation; either version {} of the License, or any later one"
+    expected = {
+        f"under the terms of the GNU General Public License {published.format(2)}": {"gpl", "gpl-2.0"},
+        f"under the terms of the GNU General Public License {published.format(3)}": {"gpl", "gpl-3.0"},
+        f"under the terms of the GNU Library General Public License {published.format(2)}": {"gpl", "lgpl"},
+        "modify this document under the terms of the GNU Free Documentation License, Version 1.3": {"gfdl"},
+        "The contents of this file are subject to the Mozilla Public License Version 1.1": {"mpl-1.1"},
+        "// Distributed under the Boost Software License, Version 1.0.": {"bsl-1.0"},
+        "You may redistribute it under the terms of the Artistic License.": {"artistic"},
+        "In terms of the plot, the artistic license taken here is large.": set(),
+    }
+    rows = scan_licenses(texts_table(spark, list(expected))).collect()
+    assert {row.text: {match.label for match in row.licenses} for row in rows} == expected

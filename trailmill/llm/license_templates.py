@@ -45,10 +45,24 @@ NOTICES = (
     Template("apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
     Template("gpl-2.0", "under the {GNU General Public License}, {version 2}"),
     Template("gpl-3.0", "under the {GNU General Public License}, {version 3}"),
+    *(
+        Template(
+            f"gpl-{version}.0",
+            "under the terms of the {GNU General Public License} as published by the Free Software Foundation, "
+            f"either {{version {version}}} of the License",
+        )
+        for version in (2, 3)
+    ),
     Template("lgpl", "under the terms of the {GNU Lesser General Public License}"),
+    Template("lgpl", "under the terms of the {GNU Library General Public License}"),
+    Template("gfdl", "under the terms of the {GNU Free Documentation License}"),
     Template("agpl", "under the terms of the {GNU Affero General Public License}"),
+    Template("mpl-1.1", "subject to the {Mozilla Public License Version 1.1}"),
     Template("mpl-2.0", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
     Template("epl", "under the terms of the {Eclipse Public License}"),
+    Template("bsl-1.0", "Distributed under the {Boost Software License, Version 1.0}"),
+    Template("artistic", "{under the terms of the Artistic License}"),
+    Template("artistic", "the Copyright Holder maintains some {semblance of artistic control} over the development"),
     Template(
         "mit",
         "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and "
