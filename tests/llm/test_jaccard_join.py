@@ -129,3 +129,11 @@ def test_the_tree_gives_exactly_the_pairs_whose_bound_suffices():
     for probes, indexed in CountTree.load(points).candidates(points, Fraction(4, 5)):
         np.add.at(found, (probes, indexed), 1)
     assert np.array_equal(found, expected) and len(sets) < expected.sum() < 0.02 * expected.size
+
+
+def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_row_order(spark):
+    rows = [(1, prose(seed, 30), "own") for seed in range(5)] + [(2, prose(5, 30), None), *[(None, "a", "own")] * 2]
+    tables = (literal_table(spark, given, "doc_id bigint, text string, row string") for given in (rows, rows[::-1]))
+    forward, backward = (sorted(drop_near_duplicates(docs).collect(), key=str) for docs in tables)
+    assert forward == backward and set(map(tuple, forward)) < set(rows)
+    assert [row.doc_id for row in forward] == [1, 2, None, None]

@@ -93,13 +93,26 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of the documents that ``jaccard_join`` keeps, one for each id, and all rows with a null id."""
+    """The rows of the documents that ``jaccard_join`` keeps, one for each id, and all rows with a null id.
+
+    Of different rows that repeat an id, always the same one stays.
+    """
     name, groups = private_name(), jaccard_join(docs, width, threshold, count_links=False)
     dropped = broadcast_if_few(groups.filter("NOT kept").select(F.col("doc_id").alias(name)))
     kept = docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
-    if docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").isEmpty():
-        return kept
-    return kept.filter("doc_id IS NULL").union(kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL")
+    return _one_row_each(kept, materialize(repeated.select("doc_id")))
+
+
+def _one_row_each(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Reduce the rows of each of the given ids to the one with the lowest hash. No other rows are grouped."""
+    if not (count := ids.count()):
+        return docs
+    name = private_name()
+    ids, is_given = broadcast_if_few(ids.toDF(name), count), F.col("doc_id") == F.col(name)
+    rivals = docs.join(ids, is_given, "left_semi").select(F.struct("*").alias("row"))
+    chosen = rivals.groupBy("row.doc_id").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return docs.join(ids, is_given, "left_anti").union(chosen.select("row.*"))
 
 
 def _prefixes(batch: pa.RecordBatch, width: int, threshold: Fraction) -> dict:
