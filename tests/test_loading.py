@@ -7,6 +7,7 @@ import pytest
 
 from tests.building import HEADER, at, label, record, write_tables, write_text, write_track
 from tests.comparing import assert_matches_sql, assert_same_rows, query, stated_sql
+from tests.outages import losing_shuffles
 from trailmill.operators import ingest
 from trailmill.operators.integrity import IntegrityError
 from trailmill.plans import labeling, loading, questions
@@ -284,3 +285,10 @@ def test_a_load_that_crashes_between_points_and_activities_resumes_cleanly(spark
         result = loading.load_in_batches(spark, sample_dir, target=str(tmp_path), batches=2)
         assert_matches_sql(result, sample_dir, stated_sql("load_in_batches"))
     assert_same_rows(rows_of(tmp_path, "trackpoints"), query(sample_dir, stated_sql("load_trackpoints")).fetchall())
+
+
+def test_points_keep_their_ids_when_shuffle_output_is_lost(spark, sample_dir):
+    with losing_shuffles(spark) as struck:
+        points = loading.load_trackpoints(spark, sample_dir).collect()
+    assert struck
+    assert_same_rows(points, loading.load_trackpoints(spark, sample_dir).collect())
