@@ -61,10 +61,16 @@ def test_credentials_inside_other_values_and_in_other_syntaxes_are_masked(spark,
         "'password' => '{}'": made_up(12, seed=1),
         "<password>{}</password>": made_up(12, seed=2),
         "mysql --password {} shop": made_up(12, seed=3),
+        "deploy --DB_PASSWORD {}": made_up(12, seed=4),
     }
     assert_masked(spark, forest, lines)
 
 
+def test_issued_keys_need_no_digit(spark, forest):
+    keys = ["AKIA" + made_up(16, string.ascii_uppercase, seed) for seed in range(100)]
+    assert {row.redacted for row in scanned(spark, keys, forest)} == {"[SECRET]"}
+
+
 def test_no_line_of_a_key_block_is_left(spark, forest):
     body = [made_up(64, seed=1), made_up(64, seed=2), made_up(10) + "=="]
     begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"

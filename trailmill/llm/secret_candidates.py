@@ -55,7 +55,8 @@ _CANDIDATE = re.compile(
           (?:(?:{_GAP}++[A-Za-z0-9+/=]++){{1,2}}(?={_GAP}*+-----END))?
       )
     | ://[^\s:/@]*:(?P<url_password>[^\s/@]{{4,}})@
-    | (?:=>|[:=](?!//|>)|>(?=[^\s<>]+</)|--[a-z][a-z-]{{1,40}}\ )[ \t]*["']?(?:(?:Bearer|Basic)\ )?{_NOT_NESTED}
+    | (?:=>|[:=](?!//|>)|>(?=[^\s<>]+</)|(?<!-)--[A-Za-z][\w-]{{1,40}}\ )
+      [ \t]*["']?(?:(?:Bearer|Basic)\ )?{_NOT_NESTED}
       (?P<assigned>
           (?<=")(?:{_SAME_FIELD}[^\s"]){{6,}}+(?=")
         | (?<=')(?:{_SAME_FIELD}[^\s']){{6,}}+(?=')

@@ -50,7 +50,9 @@ def _secret(draw: random.Random) -> tuple[str, str]:
     form = draw.random()
     if form < 0.3:
         prefix = draw.choice(ISSUER_PREFIXES)
-        value = prefix + (_chars(draw, _CAPITALS, 16, 16) if prefix.isupper() else _chars(draw, _BASE62, 20, 60))
+        alphabet, lengths = (_CAPITALS, (16, 16)) if prefix.isupper() else (_BASE62, (20, 60))
+        # Keys that happen to have no digit are too rare to be learnt unless they are drawn on purpose.
+        value = prefix + _chars(draw, alphabet.rstrip(string.digits) if draw.random() < 0.3 else alphabet, *lengths)
         return (value if draw.random() < 0.7 else _assigned(draw, SECRET_WORDS + HARMLESS_WORDS, value)), value
     if form < 0.35:
         value = "\n".join(_chars(draw, _BASE62 + "+/", 64, 64) for _ in range(draw.randint(1, 8)))
