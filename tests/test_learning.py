@@ -177,6 +177,40 @@ def test_owners_beat_the_commonest_user_and_ignore_held_out_owners(spark, sample
     assert_same_rows(again.drop("known_user_id").collect(), predictions.drop("known_user_id").collect())
 
 
+def test_a_user_who_comes_second_in_every_cell_can_own_the_whole_trip(spark, tmp_path):
+    data, route = Recordings(), [(10 + step / 10, 20.0, at(600 * step)) for step in range(8)]
+    trips = [("a", route[:4])] * 5 + [("b", route[4:])] * 5 + [("c", route)] * 4
+    for number, (user, fixes) in enumerate(trips):
+        data.add(5 * number + 1, user, fixes)
+    data.add(100, None, route)
+    (row,) = models.predict_trip_owner(spark, data.write(tmp_path)).collect()
+    assert tuple(row) == (100, None, "c", pytest.approx(7 * 0.4**2 / (7 * (0.4**2 + 0.5**2) + 1)))
+
+
+def test_owners_equal_a_count_of_every_vote_of_every_user(spark, tmp_path):
+    rng, data, clues, seen = random.Random(1), Recordings(), {}, defaultdict(Counter)
+    spots = [(10 + rng.random() / 10, 20 + rng.random() / 10) for _ in range(150)]
+    for number in range(600):
+        user = rng.randrange(40)
+        way = rng.choices(spots[3 * user : 3 * user + 30], k=5)
+        data.add(number, str(user), [(*spot, at(0)) for spot in way])
+        places = {400: way} | dict.fromkeys((1000, 500, 250, 125, 60, 15), (way[0], way[-1]))
+        clues[number] = [{(k, round(lat * k), round(lon * k)) for lat, lon in own} for k, own in places.items()]
+        if number % 5:
+            for clue in itertools.chain(*clues[number]):
+                seen[clue][str(user)] += 1
+    rows = models.predict_trip_owner(spark, data.write(tmp_path)).collect()
+    assert len(rows) == 120
+    for row in rows:
+        votes = Counter()
+        for sharers in clues[row.activity_id]:
+            for clue in sharers:
+                for user, count in seen[clue].items():
+                    votes[user] += (count / (seen[clue].total() + 1)) ** 2 / len(sharers)
+        assert votes[row.predicted_user_id] == pytest.approx(max(votes.values()))
+        assert row.confidence == pytest.approx(max(votes.values()) / (votes.total() + 1))
+
+
 def test_recommendations_are_new_places_and_beat_the_most_visited_ones(spark, large_dir):
     store, known, later = Store(spark, large_dir), defaultdict(set), set()
     visits = f"""WITH {OWNED} SELECT DISTINCT user_id, place_id, activity_id % 5 = 0 FROM owned p JOIN places c

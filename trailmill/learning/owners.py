@@ -1,11 +1,11 @@
 """Telling who recorded a trip from where it went.
 
 A trip leaves clues: the map cells of its two ends at several scales, and the cells along its way. Each clue learns
-whom it points to and how reliably, and a trip's clues vote. The model is a table that is joined, so it takes any
-number of users, and a clue that everybody leaves is still one row.
+a weight for every user who left it, and the user with the most votes over all of a trip's clues wins. The model is a
+table that is joined, so it takes any number of users.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.functions.grid import cell_key
@@ -17,8 +17,8 @@ from trailmill.scaling.scratch import materialize
 # Cells per degree for a trip's ends, from about 110 metres to 7 kilometres, and for its way.
 _END_SCALES, _WAY_SCALE = (1000, 500, 250, 125, 60, 15), 400
 _CLUE = ["scale", "cell"]
-# Votes are counted in whole millionths, which add up the same in any order.
-_FULL_VOTE = 1_000_000
+# Votes are counted in whole parts, which add up the same in any order. They are rounded up, so none is lost.
+_FULL_VOTE = 10**15
 
 
 def predict_owners(activities: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,18 +29,7 @@ def predict_owners(activities: DataFrame, points: DataFrame) -> tuple[DataFrame,
     clues = trips.select("activity_id", F.inline(F.array(*ends)))
     clues = clues.union(located(points).select("activity_id", F.inline(F.array(_clue(_WAY_SCALE, "lat", "lon")))))
     clues = materialize(clues.distinct().join(trips.select("activity_id", "user_id"), "activity_id"))
-
-    lessons = clues.filter(trains).groupBy(*_CLUE, "user_id").count().groupBy(*_CLUE)
-    reliability = F.pow(F.max("count") / (F.sum("count") + 1), 2.0)
-    lessons = lessons.agg(_leader("count").alias("user_id"), reliability.alias("reliability"))
-    asked = clues.filter(~trains).drop("user_id")
-    # The clues of one scale share one vote.
-    sharers = splittable(asked.groupBy("activity_id", "scale").count())
-    votes = asked.join(sharers, ["activity_id", "scale"]).join(splittable(lessons), _CLUE)
-    vote = (_FULL_VOTE * F.col("reliability") / F.col("count")).cast("bigint")
-    tallies = votes.groupBy("activity_id", "user_id").agg(F.sum(vote).alias("votes")).groupBy("activity_id")
-    lead = F.max("votes") / (F.sum("votes") + _FULL_VOTE)
-    winners = tallies.agg(_leader("votes").alias("winner"), lead.alias("lead"))
+    winners = _winners(clues.filter(~trains).drop("user_id"), _weights(clues.filter(trains)))
 
     (commonest,) = trips.filter(trains).groupBy("user_id").count().agg(_leader("count")).first()
     predicted = F.coalesce("winner", F.lit(commonest))
@@ -61,6 +50,66 @@ def predict_owners(activities: DataFrame, points: DataFrame) -> tuple[DataFrame,
     return predictions, accuracy
 
 
+def _weights(clues: DataFrame) -> DataFrame:
+    """A ``weight`` for each clue and each user who left it: the square of the user's share of its trips."""
+    counts = clues.groupBy(*_CLUE, "user_id").count()
+    totals = splittable(counts.groupBy(*_CLUE).agg(F.sum("count").alias("total")))
+    weight = F.ceil(_FULL_VOTE * F.pow(F.col("count") / (F.col("total") + 1), 2.0))
+    return materialize(counts.join(totals, _CLUE).select(*_CLUE, "user_id", weight.alias("weight")))
+
+
+def _winners(asked: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each trip's ``winner`` over all its clues and all users, and the winner's ``lead`` as a share of the votes.
+
+    A trip is paired with all users of its quieter clues. Its crowded clues are then looked up for those who can still
+    win, which gives the same winner as pairing it with everybody in town.
+    """
+    crowds = weights.groupBy(*_CLUE).agg(
+        F.count("*").alias("users"),
+        _leader("weight").alias("leader"),
+        F.max("weight").alias("top_weight"),
+        F.sum("weight").alias("all_weight"),
+    )
+    sharers = asked.groupBy("activity_id", "scale").agg(F.count("*").alias("sharers"))
+    asked = materialize(asked.join(splittable(sharers), ["activity_id", "scale"]).join(splittable(crowds), _CLUE))
+    asked = materialize(asked.join(splittable(_bounds(asked)), "activity_id"))
+    is_quiet = F.col("users") <= F.col("most_quiet_users")
+
+    hopefuls = asked.filter(is_quiet).join(weights, _CLUE).groupBy("activity_id", "user_id", "needed")
+    hopefuls = hopefuls.agg(F.sum(_vote("weight")).alias("votes")).filter(F.col("votes") >= F.col("needed"))
+    hopefuls = materialize(hopefuls.drop("needed"))
+    rest = hopefuls.join(asked.filter(~is_quiet), "activity_id").join(weights, [*_CLUE, "user_id"])
+    votes = hopefuls.unionByName(rest.select("activity_id", "user_id", _vote("weight").alias("votes")))
+    tallies = votes.groupBy("activity_id", "user_id").agg(F.sum("votes").alias("votes"))
+    winners = tallies.groupBy("activity_id").agg(_leader("votes").alias("winner"), F.max("votes").alias("votes"))
+    turnouts = asked.groupBy("activity_id").agg(F.sum(_vote("all_weight")).alias("turnout"))
+    lead = F.col("votes") / (F.col("turnout") + _FULL_VOTE)
+    return winners.join(turnouts, "activity_id").select("activity_id", "winner", lead.alias("lead"))
+
+
+def _bounds(asked: DataFrame) -> DataFrame:
+    """For each trip, the votes that a winner has ``needed`` from the clues with up to ``most_quiet_users`` users.
+
+    The winner has at least the votes that any user gets from the clues that they lead. The most crowded clues are set
+    aside for as long as even their top weights together fall short of that.
+    """
+    led = asked.groupBy("activity_id", "leader").agg(F.sum(_vote("top_weight")).alias("votes"))
+    assured = led.groupBy("activity_id").agg(F.max("votes").alias("assured"))
+    by_crowd = asked.groupBy("activity_id", "users").agg(F.sum(_vote("top_weight")).alias("votes"))
+    reach = F.sum("votes").over(Window.partitionBy("activity_id").orderBy(F.desc("users")))
+    reaches = by_crowd.withColumn("reach", reach).join(assured, "activity_id")
+    falls_short = F.col("reach") < F.col("assured")
+    return reaches.groupBy("activity_id").agg(
+        F.max(F.when(~falls_short, F.col("users"))).alias("most_quiet_users"),
+        F.min(F.col("assured") - F.when(falls_short, F.col("reach")).otherwise(0)).alias("needed"),
+    )
+
+
+def _vote(weight: str) -> Column:
+    """What a weight counts for in a trip, whose clues of one scale share one vote."""
+    return F.ceil(F.col(weight) / F.col("sharers"))
+
+
 def _clue(scale: int, lat: str, lon: str) -> Column:
     cell = cell_key(*(F.rint(F.col(degrees) * scale).cast("int") for degrees in (lat, lon)))
     return F.struct(F.lit(scale).alias("scale"), cell.alias("cell"))
