@@ -95,3 +95,19 @@ def test_planted_districts_are_matched_even_if_no_task_holds_the_map(spark, tmp_
         found = checked_regions(spark, folder, tmp_path)
     planted = {(lat, lon): (lat // 5, lon // 5) for lat, lon in found}
     assert modularity(moves_in(folder), found) >= 0.95 * modularity(moves_in(folder), planted)
+
+
+@pytest.mark.parametrize("task_edges", [MAX_TASK_EDGES.default, 60])
+def test_no_cell_is_better_off_in_a_neighbouring_region(spark, tmp_path, task_edges):
+    rng, data = random.Random(2), Recordings()
+    for number in range(150):
+        north, east = 3 * rng.randrange(3), 3 * rng.randrange(2)
+        cells = [(north + rng.randrange(4), east + rng.randrange(4)) for _ in range(3)]
+        data.add(number, "a", [(lat / 100, lon / 100, at(0)) for lat, lon in cells])
+    folder = data.write(tmp_path / "data")
+    with session_settings(spark, {MAX_TASK_EDGES.key: task_edges}):
+        found = checked_regions(spark, folder, tmp_path)
+    moves = moves_in(folder)
+    changes = {(own, found[other]) for move in moves for own, other in itertools.permutations(move)}
+    best_change = max(modularity(moves, found | {own: region}) for own, region in changes)
+    assert best_change <= modularity(moves, found) + 1e-12
