@@ -66,6 +66,27 @@ def test_the_article_is_found_in_every_layout_before_and_after_training(spark, s
         assert {name: text for name, text in texts.items() if text.split("\n\n") != ARTICLE} == {}
 
 
+def test_a_text_in_several_containers_is_returned_whole(spark, sample_dir):
+    parts = [[FIRST, SECOND], [OTHER], [SECOND, "Yes", FIRST, OTHER, SECOND, FIRST]]
+
+    def wrapped(part):
+        return "".join(part.format("".join(f"<p>{text}</p>" for text in texts)) for texts in parts)
+
+    sections, whole = wrapped("<section><div>{}</div></section>"), [text for texts in parts for text in texts]
+    bodies = {
+        "sections": (f"<h1>Title</h1><div>{sections}<section><p>End</p></section></div>", [*whole, "End"]),
+        "deep divs": (f"<h1>Title</h1><div>{wrapped('<div>' * 6 + '{}' + '</div>' * 6)}</div>", whole),
+        "lead by the headline": (f"<div><h1>Title</h1><p>{FIRST * 2}</div><div>{sections}</div>", [FIRST * 2, *whole]),
+        "headline in a section": (f"<section><h1>Title</h1><p>{FIRST * 9}</section>{sections}", [FIRST * 9, *whole]),
+    }
+    frame = f"<body><div>{MENU}</div>{{}}<div class=sidebar><p>{OTHER}</p></div><div>© 2020</div>"
+    pages = {name: frame.format(body) for name, (body, _) in bodies.items()}
+    expected = {name: "\n\n".join(["Title", *texts]) for name, (_, texts) in bodies.items()}
+    trained = train_block_classifier(spark.read.parquet(f"{sample_dir}/pages.parquet"), max_training_pages=100)
+    for weights in (PRIOR_WEIGHTS, trained):
+        assert extracted(spark, pages, weights) == expected
+
+
 def test_parts_of_an_article_that_resemble_furniture_stay(spark):
     parts = {
         "Setting up": "<h2><a href=#setting-up>{}</a></h2>",

@@ -1,7 +1,7 @@
 """A page as blocks of visible text, each with its place in the element tree and what the markup says about it."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -62,7 +62,8 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Element:
     """A node of the tree. ``marked`` is what its own markup says, and ``box`` is the nearest block around its text.
 
-    An element ``intrudes`` if it lies in an advert or notice that stands within a line of that block.
+    An element ``intrudes`` if it lies in an advert or notice that stands within a line of that block. It is
+    ``ruled_out`` if an article or a headline shows that the body text lies elsewhere.
     """
 
     tag: str
@@ -77,6 +78,7 @@ class Element:
     holds_headline: bool = False
     furniture: bool = False
     in_body_text: bool = False
+    ruled_out: bool = False
     prose: int = 0
     box: "Element | None" = None
 
@@ -258,9 +260,10 @@ def _mark_by_headings(elements: list[Element], headings: dict[Element, str]) ->
 
 
 def _find_body_text(elements: list[Element], blocks: list[Block], headed: dict[Element, int]) -> None:
-    """Mark the element in which prose is densest, widened to its article or to take in its headline.
+    """Mark the element in which prose is densest, widened to its article or headline, and the other parts of its text.
 
-    Prose counts several times over in an article, and in an element that is ``headed`` by the headline.
+    Prose counts several times over in an article, and in an element that is ``headed`` by the headline. Where neither
+    bounds the text, density is only a hint, and nothing on the page is ruled out.
     """
     votes = Counter()
     for block in blocks:
@@ -278,6 +281,36 @@ def _find_body_text(elements: list[Element], blocks: list[Block], headed: dict[E
     articles = [element for element in lineage if element.tag == "article"]
     with_headline = [element for element in lineage[:4] if element.holds_headline and element.tag not in _WHOLE_PAGE]
     mains = [element for element in lineage if element.in_article]
-    (articles[-1:] or with_headline or mains[-1:] or lineage)[0].in_body_text = True
-    for element in elements[1:]:
-        element.in_body_text |= element.parent.in_body_text
+    bounds = articles[-1:] or with_headline or mains[-1:]
+    body = (bounds or lineage)[0]
+    parts = [body] if articles else [body, *_sections_of_text(elements, body)]
+    if not bounds:
+        parts += _comparable_branches(elements, body)
+        parts += [element for element in elements if element.holds_headline and element.tag in HEADING_TAGS]
+    for part in parts:
+        part.in_body_text = True
+    for element in elements:
+        element.in_body_text |= bool(element.parent and element.parent.in_body_text)
+        element.ruled_out = bool(bounds) and not element.in_body_text
+
+
+def _sections_of_text(elements: list[Element], body: Element) -> Iterator[Element]:
+    """Sibling sections of which one holds ``body``, or which together have more prose than it."""
+    siblings, lineage = defaultdict(list), set(body.lineage())
+    for element in elements:
+        if element.tag == "section" and not element.furniture and element.in_article == body.in_article:
+            siblings[element.parent].append(element)
+    for sections in siblings.values():
+        outweigh = len(sections) > 1 and sum(section.prose for section in sections) > body.prose
+        if outweigh or not lineage.isdisjoint(sections):
+            yield from sections
+
+
+def _comparable_branches(elements: list[Element], body: Element) -> Iterator[Element]:
+    """At any height above ``body``, its branch and the siblings of the same tag with at least a third of its prose."""
+    branches = {element.parent: element for element in body.lineage()}
+    for element in elements:
+        branch = branches.get(element.parent, element)
+        if branch is not element and branch.tag == element.tag and not element.furniture:
+            if 3 * element.prose >= branch.prose:
+                yield from (branch, element)

@@ -28,6 +28,8 @@ from trailmill.llm.texts import whole_text, with_measures
 PRIOR_WEIGHTS = (-1.5, 0.4, -1.0, 0.7, 1.0)
 # Log-odds from the markup, and the most that shape may add or take.
 _FURNITURE, _LINK_LIST, _OUTSIDE_BODY_TEXT, _IN_BODY_TEXT, _IN_ARTICLE, _SHAPE_LIMIT = -12.0, -6.0, -3.0, 2.0, 2.0, 2.5
+# Log-odds outside the densest text where no markup rules a block out. The shape of prose outweighs them.
+_BESIDE_BODY_TEXT = -1.0
 # The cost of parting two blocks that follow each other, and what being siblings in the tree adds to it.
 _ADJACENCY, _PROXIMITY = 0.25, 1.0
 _CAPACITY_PER_NAT = 1_000
@@ -99,7 +101,8 @@ def _shape(block: Block) -> tuple[int, ...]:
 def _log_odds(block: Block, weights: Sequence[float]) -> float:
     element = block.element
     shape = max(-_SHAPE_LIMIT, min(sum(w * x for w, x in zip(weights, _shape(block))), _SHAPE_LIMIT))
-    place = _IN_BODY_TEXT + _IN_ARTICLE * element.in_article if element.in_body_text else _OUTSIDE_BODY_TEXT
+    outside = _OUTSIDE_BODY_TEXT if element.ruled_out else _BESIDE_BODY_TEXT
+    place = _IN_BODY_TEXT + _IN_ARTICLE * element.in_article if element.in_body_text else outside
     is_headline = element.holds_headline and element.tag in HEADING_TAGS
     is_link_list = block.link_share > 0.6 and not (is_headline or (element.tag == "p" and block.ends_sentence))
     return shape + place + _FURNITURE * element.furniture + _LINK_LIST * is_link_list
