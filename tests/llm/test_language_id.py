@@ -61,6 +61,19 @@ def test_pruned_trees_are_bounded_and_their_probabilities_sum_to_one(spark, max_
         assert [np.exp2(-tree.code_lengths(grams)).sum() for tree in trees.values()] == pytest.approx([1, 1, 1])
 
 
+def test_rare_grams_are_kept_while_the_trees_have_room(spark):
+    training = ["ab" * 5_000, "quiz"]
+    trees = train(spark, [("aa", text) for text in training], max_entries=100)
+    row = identify_language(texts_table(spark, ["quiz abab"]), trees).first()
+    assert row.bits == pytest.approx(ppm_bits(training, "quiz abab", 3))
+
+
+def test_pruned_counts_go_to_the_escape(spark):
+    (tree,) = train(spark, [("aa", "aaaaabbbcd")], order=0, max_entries=2).values()
+    shares = np.exp2(-tree.code_lengths(np.array(list(b"abc"))))
+    assert shares == pytest.approx([5 / 14, 3 / 14, 6 / 14 / 254])
+
+
 def test_a_very_long_text_is_coded_whole(spark):
     opening, passage = prose(5, 2_000, "aa"), " " + prose(6, 1_000, "bb")
     texts = [opening + passage * times for times in (1, 2, 1_000)]

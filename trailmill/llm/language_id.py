@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.llm.texts import SLICE_BYTES, flat_bytes, slices, whole_text, with_measures
@@ -49,18 +49,23 @@ class ContextTree:
 
     @classmethod
     def from_counts(cls, counts: pd.DataFrame, order: int) -> "ContextTree":
-        """Build a tree from ``(depth, gram, count)``, in which each gram's suffixes are present too."""
+        """Build a tree from ``(depth, gram, count, total)``, in which each gram's suffixes are present too.
+
+        ``total`` is the sum of all counts in the gram's context and of their number, before any pruning. What the
+        given grams leave of it is the context's escape.
+        """
         levels = []
         # Below the empty context, all bytes are equally likely.
         shorter_grams, shorter_shares = np.arange(256), np.full(256, 1 / 256)
         for depth in range(order + 1):
-            grams, seen = counts.loc[counts["depth"] == depth, ["gram", "count"]].sort_values("gram").to_numpy().T
-            contexts, owners, kinds = np.unique(grams >> 8, return_inverse=True, return_counts=True)
-            totals = np.bincount(owners, seen) + kinds
+            own = counts.loc[counts["depth"] == depth, ["gram", "count", "total"]]
+            grams, seen, totals = own.sort_values("gram").to_numpy().T
+            contexts, firsts, owners = np.unique(grams >> 8, return_index=True, return_inverse=True)
+            escapes = (totals[firsts] - np.bincount(owners, seen)) / totals[firsts]
             in_shorter = np.searchsorted(shorter_grams, _latest(grams, max(depth, 1)))
             excluded = np.bincount(owners, shorter_shares[in_shorter])
-            shorter_grams, shorter_shares = grams, seen / totals[owners]
-            levels.append(Level(grams, -np.log2(shorter_shares), contexts, -np.log2(kinds / totals / (1 - excluded))))
+            shorter_grams, shorter_shares = grams, seen / totals
+            levels.append(Level(grams, -np.log2(shorter_shares), contexts, -np.log2(escapes / (1 - excluded))))
         return cls(tuple(levels))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
@@ -81,8 +86,8 @@ def train_language_trees(docs: DataFrame, order: int = 3, max_entries: int = 2_0
     """One tree for each ``lang``, with contexts of up to ``order`` bytes counted over every byte of every ``text``.
 
     Tasks count their own texts, so only counts are shuffled. The trees hold ``max_entries`` grams at most, which
-    bounds what is sent to each task: those that are rarest within their language, and any rarer than one in
-    ``max_entries`` bytes, are pruned and then coded through escapes.
+    bounds what is sent to each task. Only if there are more are the rarest within their language pruned; their counts
+    then go to their context's escape, and all other grams keep their probabilities.
 
     Rows with a null lang, or a null or empty text, teach nothing. Repeated rows count each time. An empty table
     gives no trees.
@@ -98,7 +103,9 @@ def train_language_trees(docs: DataFrame, order: int = 3, max_entries: int = 2_0
     counts = longest.select("lang", "count", F.posexplode(suffixes).alias("depth", "gram"))
     counts = counts.groupBy("lang", "depth", "gram").agg(F.sum("count").alias("count")).join(sizes, "lang")
     share = F.col("count") / F.col("size")
-    kept = counts.filter(share * max_entries >= 1).orderBy(share.desc(), "depth", "lang", "gram").limit(max_entries)
+    context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
+    counts = counts.withColumn("total", F.sum(F.col("count") + 1).over(context))
+    kept = counts.orderBy(share.desc(), "depth", "lang", "gram").limit(max_entries)
     return {lang: ContextTree.from_counts(own, order) for lang, own in kept.toArrow().to_pandas().groupby("lang")}
 
 
