@@ -71,6 +71,32 @@ def test_issued_keys_need_no_digit(spark, forest):
     assert {row.redacted for row in scanned(spark, keys, forest)} == {"[SECRET]"}
 
 
+def test_tokens_in_prose_are_masked_whole_wherever_their_digits_and_slashes_are(spark, forest):
+    # All values are made up for the test.
+    lines = {
+        "the token is {}": made_up(20, string.ascii_letters),
+        "Your API key is now {}. Keep it safe": made_up(40, string.ascii_letters),
+        "the secret is {} for now": f"{made_up(6, string.ascii_letters)}/{made_up(33)}",
+        "my key is {}": f"{made_up(30, string.ascii_letters)}/7{made_up(8)}",
+        "with password {} we log in": f"/{made_up(39)}",
+        "use token {}": f"+{made_up(41)}==",
+        "see https://example.com/v2/keys/{}": "AKIA" + made_up(16, string.ascii_uppercase),
+        "secret DATABASE_PASSWORD= {}": made_up(14),
+    }
+    assert_masked(spark, forest, lines)
+
+
+def test_long_words_names_and_paths_near_a_secret_word_stay(spark, forest):
+    lines = [
+        "the key is internationalization",
+        "the token comes from AbstractSessionFactoryBuilder",
+        "a password is case-insensitively compared",
+        "the key is in /usr/local/share/certificates",
+        "for a token see https://example.com/docs/v2/getting-started",
+    ]
+    assert [(row.n_candidates, row.redacted) for row in scanned(spark, lines, forest)] == [(1, line) for line in lines]
+
+
 def test_no_line_of_a_key_block_is_left(spark, forest):
     body = [made_up(64, seed=1), made_up(64, seed=2), made_up(10) + "=="]
     begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"

@@ -39,7 +39,7 @@ DICTIONARY = frozenset(
 
 KINDS = ("private_key", "url_password", "assigned", "token")
 # Every candidate has one of these, so a text without any needs no closer look.
-CANDIDATE_SIGN = r"[:=0-9]|</|--|" + "|".join(ISSUER_PREFIXES)
+CANDIDATE_SIGN = r"[:=]|</|--|[\w+/.-]{16}"
 # White space in a key block, which is escaped where the block stands in a string.
 _GAP = r"(?:\s|\\[rn])"
 _KEY_LINE = r"[A-Za-z0-9+/]{30,}+=*+"
@@ -47,6 +47,11 @@ _KEY_LINE = r"[A-Za-z0-9+/]{30,}+=*+"
 _SAME_FIELD = r"(?![?&;](?:amp;)?[A-Za-z_][\w-]{0,40}=|</)"
 # An address, a further assignment or a key block is no value, for it would hide the candidates inside it.
 _NOT_NESTED = r"""(?![\w+:]{1,30}://|[A-Za-z_.-]{1,40}=["']?\w|-----)"""
+_ISSUED = "|".join(ISSUER_PREFIXES)
+# A token runs through slashes, as base64 does, except that an issued key in a path is a token of its own.
+_SLASH = rf"/(?!(?={_ISSUED})[\w+/.-]{{16}})"
+_TOKEN = rf"""(?![.-])(?:[\w+.-]|{_SLASH}){{15,}}(?:[\w+]|{_SLASH})(?:={{1,2}}+(?!["']?\w))?"""
+_LONG_TOKEN = re.compile(rf"(?<![\w+])(?=[\w+/.-]{{16}}){_TOKEN}", re.ASCII)
 _CANDIDATE = re.compile(
     rf"""
       PRIVATE\ KEY(?:\ BLOCK)?-----{_GAP}*+(?:[\w-]{{1,20}}:\ [^\n\\]{{1,100}}{_GAP}++){{0,4}}
@@ -62,8 +67,8 @@ _CANDIDATE = re.compile(
         | (?<=')(?:{_SAME_FIELD}[^\s']){{6,}}+(?=')
         | {_SAME_FIELD}[^\s"'`,;=](?:[.)]*+{_SAME_FIELD}[^\s"'`,;.)]){{5,}}+
       )
-    | (?<![\w+.-])(?={"|".join(ISSUER_PREFIXES)}|[\w+.-]*\d)
-      (?P<token>\w[\w+/.-]{{14,}}[\w+/](?:={{1,2}}+(?!["']?\w))?)
+    | (?<![\w+.-])(?=[\w+/.-]{{16}})(?={_ISSUED}|[\w+.-]*\d|(?<!/)[\w+/.-]*\d)
+      (?P<token>{_TOKEN})
     """,
     re.VERBOSE | re.ASCII,
 )
@@ -84,9 +89,15 @@ def find_candidates(text: str) -> Iterator[Candidate]:
     """Key blocks, passwords in addresses, assigned values and long tokens, in order and without overlap.
 
     A value is assigned by a sign, as the content of an element, or as the argument of a command's option.
+    A long token needs an issuer's prefix, a digit, or a word nearby that announces a credential.
     """
+    done = 0
     for found in _CANDIDATE.finditer(text):
-        yield Candidate(*found.span(found.lastgroup), found.lastgroup)
+        start, end = found.span(found.lastgroup)
+        yield from _announced_tokens(text, done, start)
+        yield Candidate(start, end, found.lastgroup)
+        done = end
+    yield from _announced_tokens(text, done, len(text))
 
 
 def candidate_features(text: str, candidate: Candidate, path: str, dictionary: frozenset[str]) -> list[float]:
@@ -95,8 +106,7 @@ def candidate_features(text: str, candidate: Candidate, path: str, dictionary: f
     size = len(value)
     classes = ["9" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else "." for char in value]
     steps = Counter(a + b for a, b in pairwise(classes))
-    before = _words(text[max(candidate.start - _CONTEXT_CHARS, 0) : candidate.start])[::-1][:_CONTEXT_WORDS]
-    after = _words(text[candidate.end : candidate.end + _CONTEXT_CHARS])[:_CONTEXT_WORDS]
+    before, after = _neighbours(text, candidate)
     in_path = set(_words(path))
     features = [
         size,
@@ -116,6 +126,21 @@ def candidate_features(text: str, candidate: Candidate, path: str, dictionary: f
     return [float(feature) for feature in features]
 
 
+def _announced_tokens(text: str, start: int, end: int) -> Iterator[Candidate]:
+    """Long tokens near a secret word. They are sought between other candidates, so that no name hides its value."""
+    for found in _LONG_TOKEN.finditer(text, start, end):
+        candidate = Candidate(*found.span(), "token")
+        if any(word in SECRET_WORDS for near in _neighbours(text, candidate) for word in near):
+            yield candidate
+
+
+def _neighbours(text: str, candidate: Candidate) -> tuple[list[str], list[str]]:
+    """The words before a candidate and those after it, nearest first."""
+    before = _words(text[max(candidate.start - _CONTEXT_CHARS, 0) : candidate.start])[::-1]
+    after = _words(text[candidate.end : candidate.end + _CONTEXT_CHARS])
+    return before[:_CONTEXT_WORDS], after[:_CONTEXT_WORDS]
+
+
 def _words(text: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(text)]
 

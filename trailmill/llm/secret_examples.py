@@ -63,6 +63,13 @@ def _secret(draw: random.Random) -> tuple[str, str]:
     if form < 0.55:
         value = _chars(draw, _BASE62 + "!#$%&*@", 8, 20)
         return _assigned(draw, SECRET_WORDS, value), value
+    if form < 0.67:
+        value = _chars(draw, draw.choice([string.ascii_letters, _BASE62 + "+/"]), 16, draw.choice([24, 64]))
+        return _in_prose(draw, SECRET_WORDS, value), value
+    if form < 0.73:
+        # Short hexadecimal passwords can resemble numbers and counting sequences, so they are drawn on purpose.
+        value = _chars(draw, _HEX + string.digits * draw.randrange(4), 12, 24)
+        return _assigned(draw, SECRET_WORDS, value), value
     value = _random_string(draw)
     return _announced(draw, SECRET_WORDS, value), value
 
@@ -73,7 +80,7 @@ def _look_alike(draw: random.Random) -> tuple[str, str]:
         value = _random_string(draw) if draw.random() < 0.85 else str(uuid.UUID(int=draw.getrandbits(128)))
         return (value if draw.random() < 0.3 else _announced(draw, HARMLESS_WORDS, value)), value
     words = draw.choices(_WORDS, k=draw.randint(2, 4))
-    if form < 0.7:
+    if form < 0.6:
         value = draw.choice(
             [
                 draw.choice(["_", "-", ".", ""]).join(words),
@@ -86,6 +93,12 @@ def _look_alike(draw: random.Random) -> tuple[str, str]:
         )
         in_address = f"postgres://user:{value}@localhost"
         return (in_address if draw.random() < 0.1 else _assigned(draw, SECRET_WORDS, value)), value
+    if form < 0.7:
+        # Prose about credentials has long words, names and paths too, and the dictionary knows only some of them.
+        words = [draw.choice([word, _spoken(draw)]) for word in [*words, draw.choice(_WORDS)]]
+        path = draw.choice(["", "/", "https://example.com/"]) + "/".join(words) + draw.choice(["", "/v2", "2.html"])
+        value = draw.choice([draw.choice(["_", "-", ".", ""]).join(words), "".join(map(str.title, words)), path])
+        return _in_prose(draw, SECRET_WORDS, value), value
     value = draw.choice(
         [
             _chars(draw, string.digits, 13, 19),
@@ -100,8 +113,11 @@ def _look_alike(draw: random.Random) -> tuple[str, str]:
 
 
 def _announced(draw: random.Random, names: tuple[str, ...], value: str) -> str:
-    in_prose = f"{draw.choice(names)} {draw.choice(['', 'is '])}{value}"
-    return in_prose if draw.random() < 0.2 else _assigned(draw, names, value)
+    return (_in_prose if draw.random() < 0.2 else _assigned)(draw, names, value)
+
+
+def _in_prose(draw: random.Random, names: tuple[str, ...], value: str) -> str:
+    return f"{draw.choice(names)} {draw.choice(['', '', 'is ', 'is ', 'is now ', 'for it is '])}{value}"
 
 
 def _assigned(draw: random.Random, names: tuple[str, ...], value: str) -> str:
@@ -113,5 +129,9 @@ def _random_string(draw: random.Random) -> str:
     return _chars(draw, draw.choice(_ALPHABETS), 12, draw.choice([24, 64]))
 
 
+def _spoken(draw: random.Random) -> str:
+    return "".join(_chars(draw, "bcdfghlmnprst", 1, 2) + draw.choice("aeiou") for _ in range(draw.randint(2, 4)))
+
+
 def _chars(draw: random.Random, alphabet: str, fewest: int, most: int) -> str:
     return "".join(draw.choices(alphabet, k=draw.randint(fewest, most)))
