@@ -64,6 +64,7 @@ def tight_limits(spark):
         settings.MAX_BROADCAST_SITES: 0,
         settings.MAX_STATE_POINTS: 8,
         settings.MAX_WHOLE_FILE_BYTES: 400,
+        settings.MAX_PAGE_NAMES: 2,
     }
     of_spark = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 97}
     with session_settings(spark, {limit.key: value for limit, value in limits.items()} | of_spark):

@@ -30,13 +30,13 @@ def run_until_crash(monkeypatch, crashing_batch, job):
     """Run a job that dies after it has written a batch but before the stream has noted that."""
     drain = StreamRun.drain
 
-    def crashing_drain(run, changes, write):
+    def crashing_drain(run, changes, write, **options):
         def write_and_crash(batch, rows):
             write(batch, rows)
             if batch == crashing_batch:
                 raise ConnectionError("made-up crash")
 
-        drain(run, changes, write_and_crash)
+        drain(run, changes, write_and_crash, **options)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(StreamRun, "drain", crashing_drain)

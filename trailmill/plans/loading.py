@@ -16,6 +16,7 @@ from trailmill.scaling.concurrent import run_together
 from trailmill.scaling.joins import with_children
 from trailmill.scaling.scratch import materialize
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, REJECTS, USERS
+from trailmill.sources import listing
 from trailmill.sources.batches import AppendTable
 from trailmill.sources.delivery import open_delivery
 from trailmill.sources.warehouse import NamedTables, Warehouse, target_folder
@@ -143,6 +144,21 @@ def resume_load(spark: SparkSession, data_dir: str, *, target: str | None = None
     return load_in_batches(spark, data_dir, target=folder, batches=2)
 
 
+def write_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the folders and track files that a delivery's manifest lacks, so that loads need not walk the tree.
+
+    The manifest is written into the delivery, and is started if there is none. The result lists the added paths.
+    """
+    added = materialize(audit_manifest(spark, data_dir).filter(F.col("status") == "unlisted").select("path"))
+    listing.Manifest(spark, str(data_dir)).extend(added)
+    return added
+
+
+def audit_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a delivery's manifest with its tree, to find files that never came and files that no load will see."""
+    return listing.compare(listing.WalkedTree(spark, str(data_dir)), listing.Manifest(spark, str(data_dir)))
+
+
 def scan_user_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users that a delivery has a folder for, empty folders included."""
     return ingest.folder_users(open_delivery(spark, data_dir).user_dirs)

@@ -5,6 +5,7 @@ Loggers deliver a folder tree::
     dataset/labeled_ids.txt                       users who have labels, one per line
     dataset/Data/<user>/labels.txt                transportation labels, optional
     dataset/Data/<user>/Trajectory/<start>.plt    one recording
+    dataset/manifest/                             the paths of all these, optional (see ``listing``)
 
 A delivery may also come packed as four Parquet tables of the same lines. Every batch job accepts both forms.
 
@@ -14,8 +15,6 @@ records from 1 and is null on a line that is none. A file that is refused, too l
 without a line.
 """
 
-import time
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -23,24 +22,20 @@ from functools import cached_property, partial
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from trailmill import schemas
 from trailmill.functions import parsing
-from trailmill.functions.parsing import LABEL_FILE, TRACK_FOLDER, TRACK_HEADER_LINES, TRACK_SUFFIX
+from trailmill.functions.parsing import LABEL_FILE, TRACK_FOLDER, TRACK_HEADER_LINES
 from trailmill.scaling.crowds import spread
 from trailmill.scaling.joins import broadcast_if_few
 from trailmill.scaling.scratch import materialize
-from trailmill.session import working_partitions
 from trailmill.sources import folders, text_files
+from trailmill.sources.listing import FILE_NAMES, USERS_FOLDER, Listing, open_listing
 from trailmill.sources.store import Store
 from trailmill.sources.text_files import SharedFolder
 
-USERS_FOLDER = "dataset/Data"
 LABELED_IDS_FILE = "dataset/labeled_ids.txt"
 FILE = ["user_id", "file_name"]
-_NAME = "user_id string, file_name string"
-_LISTING = f"{_NAME}, size bigint"
 
 
 @dataclass(frozen=True)
@@ -50,11 +45,9 @@ class FolderDelivery:
     spark: SparkSession
     folder: str
 
-    @cached_property
+    @property
     def user_dirs(self) -> DataFrame:
-        one_task = self.spark.range(1, numPartitions=1)
-        names = self._root.flat_map(one_task, lambda tree, _: zip(_user_ids(tree)), schemas.USER_DIRS.ddl)
-        return materialize(spread(names, "user_id"))
+        return self._listing.user_dirs
 
     @property
     def labeled_ids(self) -> DataFrame:
@@ -62,19 +55,20 @@ class FolderDelivery:
 
     @property
     def track_files(self) -> DataFrame:
-        return self._root.flat_map(self.user_dirs, _track_files, _LISTING)
+        return self._listing.track_files
 
     @property
     def track_lengths(self) -> DataFrame:
         """Each track file's ``n_lines`` of data; null if it cannot be read. No text leaves the tasks."""
-        counts = self._root.flat_map(text_files.in_splits(self.track_files), _count_lines, f"{_NAME}, lines bigint")
+        files = self._root.flat_map(spread(self.track_files, *FILE), _track_size, f"{FILE_NAMES}, size bigint")
+        counts = self._root.flat_map(text_files.in_splits(files), _count_lines, f"{FILE_NAMES}, lines bigint")
         n_lines = F.when(F.count("lines") == F.count("*"), F.greatest(F.sum("lines") - TRACK_HEADER_LINES, F.lit(0)))
         return counts.groupBy(*FILE).agg(n_lines.alias("n_lines"))
 
     def track_data(self, files: DataFrame, max_lines: int) -> DataFrame:
         """A file is given up at its first line too many, and no text is shuffled."""
         wanted, read = spread(files.select(*FILE, "refusal"), *FILE), partial(_read_track, max_lines=max_lines)
-        texts = self._root.flat_map(wanted, read, f"{_NAME}, refusal string, text binary", at_once=32)
+        texts = self._root.flat_map(wanted, read, f"{FILE_NAMES}, refusal string, text binary", at_once=32)
 
         def described(line: Column, index: Column) -> Column:
             line_no = (index + 1).cast("bigint").alias("line_no")
@@ -98,11 +92,9 @@ class FolderDelivery:
             .select("user_id", (F.col("earlier") + F.col("pos") + 1).alias("line_no"), F.col("col").alias("line"))
         )
 
-    def track_file_stream(self) -> DataFrame:
-        """A stream whose every batch is the ``track_files`` that are there by then."""
-        self.spark.dataSource.register(_TrackListings)
-        options = {"location": self._root.location, "shards": working_partitions(self.spark)}
-        return self.spark.readStream.format(_TrackListings.name()).options(**options).load()
+    @cached_property
+    def _listing(self) -> Listing:
+        return open_listing(self.spark, self.folder)
 
     @cached_property
     def _root(self) -> SharedFolder:
@@ -167,49 +159,13 @@ def open_delivery(spark: SparkSession, folder: str) -> Delivery:
     return PackedDelivery(Store(spark, folder))
 
 
-class _TrackListings(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "trailmill_track_listings"
-
-    def schema(self) -> str:
-        return _LISTING
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ListingReader(SharedFolder(self.options["location"]), int(self.options["shards"]))
-
-
-@dataclass
-class _ListingReader(DataSourceStreamReader):
-    """Each trigger lists the tree anew, with the users dealt to ``shards`` tasks."""
-
-    root: SharedFolder
-    shards: int
-
-    def initialOffset(self) -> dict:
-        return {"listed_at": 0}
-
-    def latestOffset(self) -> dict:
-        return {"listed_at": time.time_ns()}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(shard) for shard in range(self.shards)]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        tree = self.root.connect()
-        for user_id in _user_ids(tree):
-            if zlib.crc32(user_id.encode()) % self.shards == partition.value:
-                yield from _track_files(tree, user_id)
-
-
-def _user_ids(tree: fs.FileSystem) -> Iterator[str]:
-    return (name for name, entry in text_files.entries(tree, USERS_FOLDER) if entry.type == fs.FileType.Directory)
-
-
-def _track_files(tree: fs.FileSystem, user_id: str) -> Iterator[tuple]:
-    for name, entry in text_files.entries(tree, folders.child(USERS_FOLDER, user_id, TRACK_FOLDER)):
-        if entry.is_file and name.endswith(TRACK_SUFFIX):
-            yield user_id, name, entry.size
+def _track_size(tree: fs.FileSystem, user_id: str, name: str) -> Iterator[tuple]:
+    """A file that cannot be looked at is empty here, and turns out unreadable when its lines are counted."""
+    try:
+        size = tree.get_file_info(folders.child(USERS_FOLDER, user_id, TRACK_FOLDER, name)).size
+    except OSError:
+        size = None
+    yield user_id, name, size or 0
 
 
 def _count_lines(tree: fs.FileSystem, user_id: str, name: str, start: int, stop: int) -> Iterator[tuple]:

@@ -57,16 +57,6 @@ class SharedFolder:
         return rows.mapInArrow(apply, ddl)
 
 
-def entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
-    """The name and details of everything directly inside a folder; nothing if there is no such folder."""
-    if file_system.get_file_info(folder).type == fs.FileType.Directory:
-        for entry in file_system.get_file_info(fs.FileSelector(folder)):
-            try:
-                yield entry.base_name, entry
-            except UnicodeDecodeError as error:
-                yield error.object.decode(errors="backslashreplace"), entry
-
-
 def short_text(file_system: fs.FileSystem, path: str, most_lines: int) -> bytes | None:
     """A file's content, or None as soon as it turns out to have more than ``most_lines`` lines."""
     parts, at_least = [], 0

@@ -7,17 +7,18 @@ from trailmill.functions.geo import bad_position
 from trailmill.operators import changes, ingest
 from trailmill.scaling.concurrent import run_together
 from trailmill.scaling.joins import having_key
-from trailmill.scaling.scratch import cached, materialize
+from trailmill.scaling.scratch import cached, materialize, scratch_tables
 from trailmill.schemas import ACTIVITIES, LOADED_TRACKPOINTS, POINT_FEED, REJECTS, Table
 from trailmill.sources.batches import AppendTable
 from trailmill.sources.delivery import FolderDelivery
+from trailmill.sources.listing import FILE_NAMES, Manifest, WalkedTree
 from trailmill.sources.store import Store
 from trailmill.streaming.runner import StreamRun
 
 # A stream cannot know of files yet to come, so two may share an id and rows name their file.
 FILED_ACTIVITIES = Table(ACTIVITIES.name, f"{ACTIVITIES.ddl}, file_name string")
 FILED_TRACKPOINTS = Table(LOADED_TRACKPOINTS.name, f"{LOADED_TRACKPOINTS.ddl}, user_id string, file_name string")
-ARRIVED_FILES = Table("arrived_files", "user_id string, file_name string")
+ARRIVED_FILES = Table("arrived_files", FILE_NAMES, key=("file_name", "user_id"))
 LIVE_POINTS = Table("live_points", POINT_FEED.ddl)
 QUARANTINED_POINTS = Table("quarantined_live_points", f"{POINT_FEED.ddl}, reason string")
 
@@ -27,34 +28,43 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Load each track file that lands in a delivery tree exactly once, judging every file on its own.
 
-    A file must appear whole, as by a rename. A batch takes all new files and first notes them in
-    ``arrived_files``, so that a replay loads the same ones. Refused files and lines go to ``rejects``.
+    A file must appear whole, as by a rename. If the delivery has a manifest, a file lands when a new part of the
+    manifest names it, and no folder is listed; otherwise each trigger walks the tree. A load first notes its files in
+    ``arrived_files``, so that after a crash the same ones are loaded. Refused files and lines go to ``rejects``.
     The result lists the loaded files with their points.
     """
-    run, delivery = StreamRun(spark, "file_ingest", **stream_options), FolderDelivery(spark, str(data_dir))
-    tables = ARRIVED_FILES, FILED_ACTIVITIES, FILED_TRACKPOINTS, REJECTS
-    arrivals, activities, points, rejects = map(run.append_table, tables)
-    was_replay = False
-
-    def load(batch: int, listed: DataFrame) -> None:
-        nonlocal was_replay
-        if not (was_replay := arrivals.has(batch)):
-            new = materialize(listed.join(arrivals.read(), ingest.FILE, "left_anti"))
-            if new.isEmpty():
-                return
-            arrivals.write(batch, new)
-        files = ingest.judge_names(arrivals.read(batch), allow_shared_ids=True)
+    delivery, manifest = FolderDelivery(spark, str(data_dir)), Manifest(spark, str(data_dir))
+    is_announced = manifest.exists()
+    run = StreamRun(spark, "announced_files" if is_announced else "walked_files", **stream_options)
+    arrived = run.upsert_table(ARRIVED_FILES)
+    activities, points, rejects = map(run.append_table, (FILED_ACTIVITIES, FILED_TRACKPOINTS, REJECTS))
+    # Loads have numbers of their own, because most triggers bring nothing.
+    latest = max(arrived.changes.batches(), default=-1)
+
+    def finish(load: int) -> None:
+        files = ingest.judge_names(arrived.changes.read(load), allow_shared_ids=True)
         with ingest.scan_tracks(ingest.parse_lines(delivery, max_lines, files)) as scan:
             run_together(
-                lambda: points.write(batch, scan.trackpoints(*ingest.FILE, after_id=_last_point_id(points, batch))),
-                lambda: rejects.write(batch, scan.rejects()),
+                lambda: points.write(load, scan.trackpoints(*ingest.FILE, after_id=_last_point_id(points, load))),
+                lambda: rejects.write(load, scan.rejects()),
             )
-            activities.write(batch, scan.activities("file_name"))
-
-    run.drain(delivery.track_file_stream(), load)
-    if was_replay and not stream_options.get("every_seconds"):
-        # That run only finished an interrupted batch, and has yet to look at what arrived since.
-        run.drain(delivery.track_file_stream(), load)
+            activities.write(load, scan.activities("file_name"))
+
+    def admit(_: int, announced: DataFrame) -> None:
+        nonlocal latest
+        with scratch_tables(spark, "arrivals") as keep:
+            new = keep(announced.distinct() if is_announced else WalkedTree(spark, str(data_dir)).track_files)
+            if latest >= 0:
+                known = arrived.read(before=latest + 1, among=new.select("file_name") if is_announced else None)
+                new = keep(new.join(known, ingest.FILE, "left_anti"))
+            if not new.isEmpty():
+                latest += 1
+                arrived.write(latest, new)
+                finish(latest)
+
+    if latest >= 0 and not activities.has(latest):
+        finish(latest)
+    run.drain(manifest.track_file_stream(**run.source_options) if is_announced else run.ticks(), admit)
     counts = points.read().groupBy(*ingest.FILE).agg(F.count("*").alias("point_count"))
     return (
         activities.read()
@@ -121,8 +131,7 @@ def stream_upsert_activities(spark: SparkSession, data_dir: str, **stream_option
     return activities.read()
 
 
-def _last_point_id(points: AppendTable, batch: int) -> int:
-    """Ids rise from batch to batch, so only the newest batch with points is read."""
-    earlier = sorted((number for number in points.batches() if number < batch), reverse=True)
-    last_ids = (changes.last_id(points.read(number)) for number in earlier)
+def _last_point_id(points: AppendTable, load: int) -> int:
+    """Ids rise from load to load, so only the newest one with points is read."""
+    last_ids = (changes.last_id(points.read(earlier)) for earlier in reversed(range(load)))
     return next(filter(None, last_ids), 0)

@@ -46,17 +46,21 @@ class StreamRun:
         pattern = folders.child(folders.glob_escape(str(data_dir)), f"{{{POINT_FEED.name}.parquet}}")
         return self.spark.readStream.schema(POINT_FEED.ddl).options(**self.source_options).parquet(pattern)
 
+    def ticks(self) -> DataFrame:
+        """A stream of one row for each trigger, for a job that looks for its input itself."""
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
     def append_table(self, table: Table) -> AppendTable:
         return AppendTable(self.spark, self.folder, table)
 
     def upsert_table(self, table: Table) -> UpsertTable:
         return UpsertTable(self.spark, self.folder, table)
 
-    def drain(self, changes: DataFrame, write: Callable[[int, DataFrame], None]) -> None:
+    def drain(self, changes: DataFrame, write: Callable[[int, DataFrame], None], mode: str = "update") -> None:
         """Hand each batch of new or updated rows to ``write``, which must tolerate getting a batch twice."""
         with session_defaults(self.spark, _STATE_DEFAULTS):
             query = (
-                changes.writeStream.outputMode("update")
+                changes.writeStream.outputMode(mode)
                 .foreachBatch(lambda rows, batch: write(batch, rows))
                 .option("checkpointLocation", folders.child(self.folder, "_checkpoints", self.name))
                 .trigger(**self.trigger)
