@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.scaling.scratch import materialize
-from trailmill.settings import MAX_BROADCAST_ROWS
+from trailmill.session import working_partitions
+from trailmill.settings import MAX_BROADCAST_ROWS, MAX_CROWD_ROWS
 
 
 def splittable(side: DataFrame) -> DataFrame:
@@ -16,6 +17,23 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.hint("rebalance")
 
 
+def join_salted(members: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
+    """Join rows to the one row of their group, whose column ``size`` tells how many they are.
+
+    The members of the largest groups are dealt over many tasks, each with a copy of the group's row. Only the keys of
+    those groups are broadcast, ten for each partition at most, so any other group fills a tenth of a partition at most.
+    """
+    spark = members.sparkSession
+    partitions, crowd = working_partitions(spark), MAX_CROWD_ROWS.of(spark)
+    largest = groups.filter(F.col(size) > crowd).orderBy(F.desc(size), key)
+    largest = largest.limit(min(10 * partitions, MAX_BROADCAST_ROWS.of(spark)))
+    salts = F.broadcast(largest.select(key, F.least(F.ceil(F.col(size) / crowd), F.lit(partitions)).alias("salts")))
+    count = F.coalesce("salts", F.lit(1))
+    dealt = members.join(salts, key, "left").withColumn("salt", F.pmod(F.xxhash64(*members.columns), count))
+    copied = groups.join(salts, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"], how).drop("salt")
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """``parents.join(children, key, "left")`` for a parent that may have a large share of all children.
 
