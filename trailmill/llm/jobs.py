@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmill.llm.compression_bands import apply_quality_rules, fit_floors
 from trailmill.llm.embedding_dedup import embedding_near_duplicates
+from trailmill.llm.exact_dedup import exact_duplicates
 from trailmill.llm.html_extraction import extract_main_text, train_block_classifier
 from trailmill.llm.jaccard_join import jaccard_join
 from trailmill.llm.language_id import identify_language, train_language_trees
@@ -17,6 +18,7 @@ from trailmill.llm.packing import pack_pieces
 from trailmill.llm.quality_classifier import score_quality, train_quality_classifier
 from trailmill.llm.secret_examples import starter_findings
 from trailmill.llm.secret_scan import scan_secrets, train_secret_forest
+from trailmill.llm.tokenizer_alignment import GROUP_DIGESTS, align_tokenizers
 from trailmill.llm.tokenizing import cut_into_pieces
 from trailmill.scaling.scratch import materialize
 from trailmill.sources.folders import child, glob_escape
@@ -24,9 +26,9 @@ from trailmill.sources.folders import child, glob_escape
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_copies=3)
 
 
-def default_tokenizer() -> str:
-    """The path of the production tokenizer, in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """The path of a production tokenizer, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +117,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document how the tokens of a byte-level and a SentencePiece tokenizer line up."""
+    paths = map(default_tokenizer, ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+    return align_tokenizers(_table(spark, data_dir, "documents"), *paths, view=GROUP_DIGESTS).documents
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are equal but for white space, and keep the longest of each group."""
+    return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(glob_escape(child(data_dir, f"{name}.parquet")))
 
