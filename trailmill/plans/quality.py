@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmill.functions.tracks import GAP_SECONDS
-from trailmill.operators import cleaning, quality, simplify
+from trailmill.operators import cleaning, quality, simplify, smoothing
 from trailmill.scaling.scratch import materialize
 from trailmill.schemas import TRACKPOINTS
 from trailmill.sources.store import Store
@@ -80,3 +80,18 @@ def estimate_unknown_altitudes(spark: SparkSession, data_dir: str) -> DataFrame:
 def smooth_altitude_gain(spark: SparkSession, data_dir: str, *, alpha: float = cleaning.SMOOTHING_ALPHA) -> DataFrame:
     """Compare each recording's raw climb with what is left once sensor jitter is smoothed away."""
     return cleaning.smoothed_gain(Store(spark, data_dir).points, alpha)
+
+
+def smooth_positions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    noise_m: float = smoothing.Motion.noise_m,
+    drift: float = smoothing.Motion.drift,
+    gap_seconds: int = GAP_SECONDS,
+) -> DataFrame:
+    """Estimate the true position behind each noisy point, and its uncertainty, from the points before and after it.
+
+    ``noise_m`` is the standard deviation of a fix, and ``drift`` how fast the velocity changes at random, in m²/s³.
+    """
+    return smoothing.smooth_positions(Store(spark, data_dir).points, smoothing.Motion(noise_m, drift), gap_seconds)
