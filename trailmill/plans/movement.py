@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.functions.tracks import GAP_SECONDS
-from trailmill.operators import estimates, movement, steps
+from trailmill.operators import estimates, fleet, movement, rhythm, steps
 from trailmill.sources.store import Store
 
 
@@ -57,3 +57,16 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of step speeds for each mode."""
     store = Store(spark, data_dir)
     return estimates.speed_quantiles(store.activities, store.points)
+
+
+def travel_rhythms(spark: SparkSession, data_dir: str, *, harmonics: int = rhythm.HARMONICS) -> DataFrame:
+    """Find the daily, weekly or other cycle in which each user sets out, and how likely it is to be chance."""
+    return rhythm.travel_rhythms(Store(spark, data_dir).activities, harmonics)
+
+
+def minimum_taxi_fleet(
+    spark: SparkSession, data_dir: str, *, kmh: float = fleet.EMPTY_RUN_KMH, trips_per_task: int = fleet.TRIPS_PER_TASK
+) -> DataFrame:
+    """Find the fewest taxis that could have served all trips of each day, and give every taxi its schedule."""
+    store = Store(spark, data_dir)
+    return fleet.plan_fleet(store.activities, store.points, kmh, trips_per_task)
