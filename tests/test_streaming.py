@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.building import at, record, write_table, write_track
+from tests.building import at, offset, record, write_table, write_track
 from tests.comparing import assert_matches_sql, assert_same_rows, query, stated_sql
 from trailmill import schemas
 from trailmill.jobs import JOBS
-from trailmill.streaming import ingest, presence, tracks
+from trailmill.streaming import ingest, presence, tracks, watch
 from trailmill.streaming.runner import StreamRun
 
 FEED_JOBS = [name for name in JOBS if name.startswith("stream_") and stated_sql(name)]
@@ -33,7 +33,7 @@ def run_until_crash(monkeypatch, crashing_batch, job):
     def crashing_drain(run, changes, write, **options):
         def write_and_crash(batch, rows):
             write(batch, rows)
-            if batch == crashing_batch:
+            if batch >= crashing_batch:
                 raise ConnectionError("made-up crash")
 
         drain(run, changes, write_and_crash, **options)
@@ -144,3 +144,28 @@ def test_a_stream_can_keep_running_with_its_state_in_rocksdb(spark, tmp_path):
             stream.stop()
     assert job.result().first().point_id == 2
     assert any(name.startswith("rocksdb") for name in metrics)
+
+
+def test_a_late_point_joins_two_meetings_across_longitude_180(spark, tmp_path):
+    def fix(point_id, user, east_m, seconds):
+        return point_id, user, None, *offset(0, east_m), 0, at(seconds), at(0)
+
+    def meetings():
+        return sorted(watch.stream_meetings(spark, str(tmp_path), target=str(tmp_path / "meetings")).collect())
+
+    waiting = [fix(number, "b", -20, seconds) for number, seconds in enumerate([0, 150, 360])]
+    upload(tmp_path, "early", [*waiting, fix(7, "a", 29, 60), fix(8, "a", 29, 300), fix(9, "c", 80, 60)])
+    assert meetings() == [("a", "b", at(60), at(60), 1), ("a", "b", at(360), at(360), 1)]
+    upload(tmp_path, "late", [fix(10, "a", 0, 150), fix(11, "a", 0, 421), waiting[0]])
+    assert meetings() == [("a", "b", at(60), at(360), 3)]
+
+
+def test_an_account_is_flagged_by_the_uploads_of_others_and_cleared_by_its_own(spark, tmp_path):
+    def silent_after(name, *uploads):
+        upload(tmp_path, name, [(seconds, user, *[None] * 5, at(seconds)) for user, seconds in uploads])
+        accounts = watch.stream_silent_accounts(spark, str(tmp_path), target=str(tmp_path / "out"), silence_seconds=100)
+        return {row.user_id for row in accounts.collect() if row.is_silent}
+
+    assert silent_after("first", ("a", 0), ("b", 100)) == set()
+    assert silent_after("second", ("b", 101), ("overdue", -500)) == {"a", "overdue"}
+    assert silent_after("third", ("a", 150)) == {"overdue"}

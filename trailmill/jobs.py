@@ -17,10 +17,10 @@ from trailmill.plans import (
     relations,
     sharing,
 )
-from trailmill.streaming import ingest, presence, tracks
+from trailmill.streaming import ingest, presence, tracks, watch
 
 _MODULES = (loading, maintenance, labeling, questions, movement, quality, geography, relations, sharing, models)
-_STREAM_MODULES = (ingest, tracks, presence)
+_STREAM_MODULES = (ingest, tracks, presence, watch)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions import geo
@@ -40,6 +40,17 @@ class _Reach:
     def slot_seconds(self) -> int:
         return _SLOT_WIDTHS * max(self.seconds, 1)
 
+    def slotted(self, fixes: DataFrame) -> DataFrame:
+        """Each fix ``(lat, lon, second, ...)`` in every slot within half the reach."""
+        in_cubes = with_cubes_within(fixes.withColumns(geo.cartesian()), self.meters / 2, self.slot_meters)
+        return in_cubes.withColumn("time_slot", F.explode(slots_within("second", self.seconds / 2, self.slot_seconds)))
+
+    def counts_here(self) -> Column:
+        """Whether the fixes ``p`` and ``q`` are close in time, and have their midpoint in the row's slot."""
+        widths = zip(_SLOT, [*geo.AXES, "second"], [self.slot_meters] * 3 + [self.slot_seconds])
+        in_slot = (F.floor((F.col(f"p.{v}") + F.col(f"q.{v}")) / 2 / width) == F.col(key) for key, v, width in widths)
+        return (F.abs(F.col("p.second") - F.col("q.second")) <= self.seconds) & reduce(and_, in_slot)
+
 
 def user_encounters(
     activities: DataFrame, points: DataFrame, meters: float = ENCOUNTER_METERS, seconds: int = ENCOUNTER_SECONDS
@@ -47,11 +58,8 @@ def user_encounters(
     """Each two users with close points, and how often, when and how close."""
     reach = _Reach(meters, seconds)
     fixes = timed(points).select("activity_id", "lat", "lon", epoch_seconds("date_time").alias("second"))
-    slotted = with_cubes_within(fixes.withColumns(geo.cartesian()), meters / 2, reach.slot_meters).withColumn(
-        "time_slot", F.explode(slots_within("second", seconds / 2, reach.slot_seconds))
-    )
     in_company = materialize(
-        crowds.in_shared_slots(slotted, _SLOT, "activity_id")
+        crowds.in_shared_slots(reach.slotted(fixes), _SLOT, "activity_id")
         .join(owners(activities), "activity_id")
         .groupBy(*_FIX, F.col("user_id").alias("holder"))
         .agg(F.count("*").alias("copies"))
@@ -68,17 +76,42 @@ def user_encounters(
     )
 
 
+def live_contacts(points: DataFrame, meters: float, seconds: int, shards: int) -> DataFrame:
+    """``(user_a, user_b, date_time)`` for each two close points ``(point_id, user_id, lat, lon, date_time)``.
+
+    The time is the later one. Nothing is counted first, so the points may be a stream. Instead every slot's points are
+    dealt into ``shards``, and each two shards meet under a key of their own.
+    """
+    reach, key = _Reach(meters, seconds), [*_SLOT, "p_shard", "q_shard"]
+    slotted = reach.slotted(points.withColumn("second", epoch_seconds("date_time")))
+
+    def side(own: str, other: str) -> DataFrame:
+        return slotted.select(
+            *_SLOT,
+            F.struct("user_id", "second", "lat", "lon", *geo.AXES).alias(own),
+            F.pmod(F.hash("point_id"), F.lit(shards)).alias(f"{own}_shard"),
+            F.explode(F.lit(list(range(shards)))).alias(f"{other}_shard"),
+        )
+
+    return (
+        side("p", "q")
+        .join(side("q", "p"), key)
+        .filter((F.col("p.user_id") < F.col("q.user_id")) & reach.counts_here())
+        .filter(geo.distance_m("p.lat", "p.lon", "q.lat", "q.lon") <= meters)
+        .select("p.user_id", "q.user_id", from_epoch_seconds(F.greatest("p.second", "q.second")))
+        .toDF("user_a", "user_b", "date_time")
+    )
+
+
 def _close_pairs(fixes: DataFrame, reach: _Reach) -> DataFrame:
     """What the close points of each two holders ``a`` and ``b`` add up to."""
     values = ["second", "lat", "lon", *geo.AXES, "copies"]
     bundles = materialize(crowds.bundled(fixes.withColumns(geo.cartesian()), [*_SLOT, "holder"], values))
-    widths = zip(_SLOT, [*geo.AXES, "second"], [reach.slot_meters] * 3 + [reach.slot_seconds])
-    at_midpoint = (F.floor((F.col(f"p.{v}") + F.col(f"q.{v}")) / 2 / width) == F.col(key) for key, v, width in widths)
     return (
         crowds.meetings(bundles, _SLOT, "holder", weight=F.size("items"))
         .withColumn("p", F.explode("a.items"))
         .withColumn("q", F.explode("b.items"))
-        .filter((F.abs(F.col("p.second") - F.col("q.second")) <= reach.seconds) & reduce(and_, at_midpoint))
+        .filter(reach.counts_here())
         .withColumn("distance_m", geo.distance_m("p.lat", "p.lon", "q.lat", "q.lon"))
         .filter(F.col("distance_m") <= reach.meters)
         .groupBy(F.col("a.holder").alias("a"), F.col("b.holder").alias("b"))

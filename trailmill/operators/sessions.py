@@ -1,9 +1,11 @@
 """Tracking sessions ``(user_id, session_start, session_end, point_count)`` that can absorb further points.
 
 Spark's ``session_window`` does not fit: it joins points exactly one gap apart, and on a stream it
-needs a watermark.
+needs a watermark. Other ``keys`` may stand in for the user, such as the two users of a meeting.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from trailmill.functions.clock import epoch_seconds, from_epoch_seconds, seconds
 from trailmill.functions.columns import floor_div
 from trailmill.scaling.sequences import Sequences
 
+USER = ("user_id",)
 _GAPS_PER_STRETCH = 8
 
 
-def bursts(points: DataFrame, gap_seconds: int) -> DataFrame:
+def bursts(points: DataFrame, gap_seconds: int, keys: Sequence[str] = USER) -> DataFrame:
     """Unfinished sessions: a user's points in one slot as long as the gap, which surely belong together."""
     return (
-        points.groupBy("user_id", floor_div(epoch_seconds("date_time"), gap_seconds).alias("slot"))
+        points.groupBy(*keys, floor_div(epoch_seconds("date_time"), gap_seconds).alias("slot"))
         .agg(
             F.min("date_time").alias("session_start"),
             F.max("date_time").alias("session_end"),
@@ -27,7 +30,7 @@ def bursts(points: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def within_reach(sessions: DataFrame, new_bursts: DataFrame, gap_seconds: int) -> DataFrame:
+def within_reach(sessions: DataFrame, new_bursts: DataFrame, gap_seconds: int, keys: Sequence[str] = USER) -> DataFrame:
     """The sessions that lie within a gap of one of their user's new bursts.
 
     They are matched by user and stretch of time, which spreads a busy user over many tasks.
@@ -40,11 +43,11 @@ def within_reach(sessions: DataFrame, new_bursts: DataFrame, gap_seconds: int) -
 
     near = by_stretch(new_bursts, gap_seconds).withColumnsRenamed({"session_start": "since", "session_end": "until"})
     silence = F.greatest(seconds_between("session_end", "since"), seconds_between("until", "session_start"))
-    paired = by_stretch(sessions, 0).join(near.drop("point_count"), ["user_id", "stretch"])
+    paired = by_stretch(sessions, 0).join(near.drop("point_count"), [*keys, "stretch"])
     return paired.filter(silence < gap_seconds).select(*sessions.columns).distinct()
 
 
-def merge(sessions: DataFrame, gap_seconds: int) -> DataFrame:
+def merge(sessions: DataFrame, gap_seconds: int, keys: Sequence[str] = USER) -> DataFrame:
     """Join a user's sessions wherever they overlap or lie less than a gap apart.
 
     Each one opens at its start and closes a gap after its end, and a merged session lasts while
@@ -58,18 +61,18 @@ def merge(sessions: DataFrame, gap_seconds: int) -> DataFrame:
         F.lit(-1).alias("change"),
         F.lit(0).alias("point_count"),
     )
-    events = sessions.select("user_id", F.inline(F.array(opens, closes)))
+    events = sessions.select(*keys, F.inline(F.array(opens, closes)))
 
     def numbered(order: Sequences, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("change", "point_count"))
-        moments = order.colocate(rows).groupBy("user_id", "moment").agg(*sums)
+        moments = order.colocate(rows).groupBy(*keys, "moment").agg(*sums)
         counted = order.settle(order.with_running_sum(moments, "open_now", F.col("change")))
         return order.with_running_sum(counted, "session_no", (F.col("open_now") == F.col("change")).cast("int"))
 
     return (
-        Sequences.measure(events, ["user_id"], "moment")
+        Sequences.measure(events, keys, "moment")
         .apart(events, numbered)
-        .groupBy("user_id", "session_no")
+        .groupBy(*keys, "session_no")
         .agg(
             from_epoch_seconds(floor_div(F.min("moment"), 2)).alias("session_start"),
             from_epoch_seconds(floor_div(F.max("moment"), 2) - gap_seconds).alias("session_end"),
