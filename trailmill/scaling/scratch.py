@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from trailmill.sources.folders import child, glob_escape, locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once rows are written, the shuffles that led to them only take up disk.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -32,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/trailmill-{purpose}-{uuid.uuid4().hex}"
+    return child(_enclosing_folder.get() or shared_folder(spark), f"trailmill-{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,20 +45,38 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, of which later steps read only the columns that they need."""
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    return written_to(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """A function like ``stored`` whose tables are removed when the block ends. Materialize what must outlast it."""
+    with passing_folder(spark, purpose) as folder:
+        yield lambda rows: written_to(rows, child(folder, uuid.uuid4().hex))
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends."""
     folder = scratch_folder(spark, purpose)
     try:
-        yield lambda rows: _written(rows, child(folder, uuid.uuid4().hex))
+        yield folder
     finally:
         file_system, location = locate(spark, folder)
         file_system.delete(location, True)
 
 
+@contextmanager
+def leaving_no_tables(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Remove all scratch folders that this thread makes in the block, also those of ``stored``, when it ends."""
+    with passing_folder(spark, purpose) as folder:
+        earlier = _enclosing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(earlier)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the actions in a block. What an executor loses is computed again."""
@@ -67,7 +87,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def written_to(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet table and read them back."""
     spark = rows.sparkSession
     with session_defaults(spark, _FREE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
