@@ -42,6 +42,7 @@ def awkward_tables(seed=1):
         "label_lines": _label_lines(rng, activities),
         "point_feed": _feed(rng, points),
         "places": _places(rng),
+        "district_outlines": _outlines(random.Random(seed)),
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
@@ -160,3 +161,27 @@ def _places(rng):
     for lat, lon in TOWNS[:2] * 8:
         circles.append((lat + rng.gauss(0, 0.004), lon + rng.gauss(0, 0.004), rng.choice([50.0, 200.0, 2500.0])))
     return [(number, "place", *circle) for number, circle in enumerate(circles)]
+
+
+def _outlines(rng):
+    def square(lat, lon, reach):
+        return [(lat + north * reach, lon + east * reach) for north, east in [(-1, -1), (-1, 1), (1, 1), (1, -1)]]
+
+    lat, lon = TOWNS[0]
+    star = [(rng.uniform(0.0002, 0.01), math.tau * step / 90) for step in range(90)]
+    districts = [
+        [square(lat, lon, 0.003), square(lat, lon, 0.0005), square(0.0, 0.0, 0.001)],
+        [[(lat + reach * math.sin(angle), lon + reach * math.cos(angle)) for reach, angle in star]],
+        [[(rng.gauss(lat, 0.004), rng.gauss(lon, 0.004)) for _ in range(12)]],
+        [[(-90.0, -180.0), (-90.0, 180.0), (None, 1.0), (90.0, 180.0), (math.nan, 1.0), (90.0, -180.0)]],
+        [[(0.0, 1.0)]],
+        [[(0.0, 0.5), (0.0, 0.5), (0.0, 2.0)]],
+        [square(-50.0, -50.0, 1.0)],
+        [[(None, None)]],
+    ]
+    return [
+        (number % 2, number // 2, ring_no, 3 * vertex_no, *vertex)
+        for number, rings in enumerate(districts)
+        for ring_no, ring in enumerate(rings)
+        for vertex_no, vertex in enumerate(ring)
+    ]

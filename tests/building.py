@@ -20,6 +20,7 @@ TABLES = (
     schemas.LABEL_LINES,
     schemas.POINT_FEED,
     schemas.PLACES,
+    schemas.DISTRICT_OUTLINES,
 )
 HEADER = [f"header line {number}" for number in range(1, 7)]
 METERS_PER_DEGREE = 111_195.08

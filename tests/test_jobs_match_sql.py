@@ -38,6 +38,7 @@ PLANNED_BY_SIZE = [
     "frequent_corridors",
     "place_visits",
     "nearest_place",
+    "points_in_districts",
     "user_encounters",
     "companion_groups",
     "nearest_trajectories",
@@ -61,7 +62,9 @@ def outcomes(request, spark):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_equals_sql(outcomes, name):
+def test_result_equals_sql(request, outcomes, name):
+    if (name, request.node.callspec.params["outcomes"]) == ("points_in_districts", "sample"):
+        pytest.skip("The sample store has no outlines")
     outcomes[name].result()
 
 

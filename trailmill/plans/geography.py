@@ -1,16 +1,26 @@
 """Jobs that describe where users go: map cells, landmarks, stops and destinations."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.operators import cells, destinations, estimates, networks, places, regions, stays
+from trailmill.operators import cells, destinations, districts, estimates, networks, places, regions, stays
 from trailmill.operators.cells import BLOCK_DIGITS, DISTRICT_DIGITS
+from trailmill.schemas import DISTRICT_OUTLINES
+from trailmill.sources.point_index import LOOKUP_COSTS, ROWS_PER_FILE, Lookup, PointIndex, write_index
 from trailmill.sources.store import Store
 from trailmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A few streets for a year, a strip across longitude 180 for five years, and the whole map for a week.
+STANDARD_LOOKUPS = (
+    Lookup(39.905, 39.92, 116.39, 116.405, "2008-01-01", "2009-01-01"),
+    Lookup(-17, -16, 179.99, -179.99, "2007-01-01", "2012-01-01"),
+    Lookup(-90, 90, -180, 180, "2008-12-25", "2009-01-01"),
+)
+
 
 def cell_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count points, activities and users per map cell of about 10 km, 1 km and 100 m."""
@@ -117,3 +127,42 @@ def mobility_regions(
     profiles = Warehouse(spark, target).replace("region_profiles", profiles)
     log.info("Modularity of the regions: %s", profiles.groupBy().sum("modularity").first()[0])
     return divided
+
+
+def points_in_districts(
+    spark: SparkSession, data_dir: str, outlines: DataFrame | None = None, *, target: str | None = None
+) -> DataFrame:
+    """Count the points, activities and users within each district's outline.
+
+    The outlines are the store's ``district_outlines`` unless others are given. ``point_districts`` gets every point
+    with each district that it lies in.
+    """
+    store = Store(spark, data_dir)
+    outlines = store.read(DISTRICT_OUTLINES) if outlines is None else outlines
+    placed = Warehouse(spark, target).replace("point_districts", districts.point_districts(store.points, outlines))
+    return districts.district_counts(store.activities, placed, outlines)
+
+
+def arrange_points(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Write or refresh the copy of the points that searches by box and period read, and list each file's bounds."""
+    return write_index(Warehouse(spark, target), Store(spark, data_dir).points, rows_per_file)
+
+
+def lookup_box_and_period(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, lookups: str | Sequence = STANDARD_LOOKUPS
+) -> DataFrame:
+    """Find the points in some map boxes and periods, reading only a small part of an arranged copy.
+
+    The copy in ``target`` is used as it is, and is written only if there is none. As text, lookups are
+    "south,north,west,east,since,until" with semicolons between them. ``lookup_costs`` gets what each had to read.
+    """
+    warehouse = Warehouse(spark, target)
+    if not PointIndex(Store(spark, warehouse.folder)).exists():
+        arrange_points(spark, data_dir, target=warehouse.folder)
+    wanted = map(Lookup.parse, lookups.split(";")) if isinstance(lookups, str) else map(Lookup._make, lookups)
+    found, costs = PointIndex(Store(spark, warehouse.folder)).search(list(wanted))
+    for cost in warehouse.replace(LOOKUP_COSTS.name, costs).collect():
+        log.info("Lookup %d reads %d of %d files and %d points, a share of %.3f", *cost)
+    return found

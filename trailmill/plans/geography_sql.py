@@ -95,3 +95,40 @@ FROM (
     FROM trackpoints p LEFT JOIN places c ON {valid("c")} WHERE {valid("p")} GROUP BY 1
 )
 """
+
+POINTS_IN_DISTRICTS = f"""
+WITH edges AS (
+    SELECT layer, district_id, lat AS y, lon AS x,
+        coalesce(lead(lat) OVER ring, first_value(lat) OVER ring) AS next_y,
+        coalesce(lead(lon) OVER ring, first_value(lon) OVER ring) AS next_x
+    FROM district_outlines WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND isfinite(lat + lon + ring_no + vertex_no)
+    WINDOW ring AS (PARTITION BY layer, district_id, ring_no ORDER BY vertex_no)
+),
+beside AS (
+    SELECT *, next_y - y AS dy, next_x - x AS dx,
+        least(greatest(((lat - y) * dy + (lon - x) * dx) / nullif(dy * dy + dx * dx, 0), 0), 1) AS foot
+    FROM trackpoints p JOIN edges ON lat BETWEEN least(y, next_y) - 1e-8 AND greatest(y, next_y) + 1e-8
+    WHERE {valid("p")}
+),
+inside AS (
+    SELECT layer, district_id, id AS point_id, activity_id FROM beside GROUP BY ALL
+    HAVING count(*) FILTER ((y > lat) <> (next_y > lat) AND lon < x + (lat - y) * dx / dy) % 2 = 1
+        OR min(sqrt(pow(lat - y - foot * dy, 2) + pow(lon - x - foot * dx, 2))) <= 1e-9
+)
+SELECT layer, district_id, count(point_id) AS point_count, count(DISTINCT activity_id) AS activity_count,
+    count(DISTINCT user_id) AS user_count
+FROM (SELECT DISTINCT layer, district_id FROM district_outlines WHERE layer + district_id IS NOT NULL)
+    LEFT JOIN inside USING (layer, district_id) LEFT JOIN activities ON id = activity_id
+GROUP BY 1, 2
+"""
+
+LOOKUP_BOX_AND_PERIOD = f"""
+SELECT lookup_no, id AS point_id, activity_id, lat, lon, altitude, date_days, date_time
+FROM trackpoints p JOIN (VALUES
+    (1, 39.905, 39.92, 116.39, 116.405, DATE '2008-01-01', DATE '2009-01-01'),
+    (2, -17, -16, 179.99, -179.99, DATE '2007-01-01', DATE '2012-01-01'),
+    (3, -90, 90, -180, 180, DATE '2008-12-25', DATE '2009-01-01')
+) AS lookups (lookup_no, south, north, west, east, since, until) ON date_time >= since AND date_time < until
+WHERE {valid("p")} AND lat BETWEEN south AND north
+    AND if(west <= east, lon BETWEEN west AND east, lon >= west OR lon <= east)
+"""

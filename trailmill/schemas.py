@@ -59,6 +59,10 @@ POINT_FEED = Table(
     " date_time timestamp_ntz, received_at timestamp_ntz",
 )
 PLACES = Table("places", "place_id bigint, place_name string, lat double, lon double, radius_m double")
+# The vertices of district borders. A layer is one way of dividing the map, such as into wards or postcodes.
+DISTRICT_OUTLINES = Table(
+    "district_outlines", "layer int, district_id bigint, ring_no int, vertex_no int, lat double, lon double"
+)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
