@@ -1,7 +1,9 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
+from pydoc_data.topics import topics
 
 import pytest
 import zstandard
@@ -98,3 +100,29 @@ def test_fitted_floors_catch_milder_junk_and_a_mass_of_copies_does_not_set_them(
 
 def test_floors_stay_without_documents(spark):
     assert fit_floors(texts_table(spark, [])) == fit_floors(texts_table(spark, ODD_TEXTS)) == QualityRules()
+
+
+def test_real_prose_is_kept_whatever_else_the_corpus_holds(spark, sample_dir, tmp_path):
+    english = [" ".join(text.split()) for text in topics.values()]
+    others = [doc["text"] for doc in table_rows(sample_dir, "documents")]
+    texts_table(spark, english + others).write.parquet(str(tmp_path / "documents.parquet"))
+    alone = by_id(apply_quality_rules(texts_table(spark, english)).drop("text"))
+    assert alone.items() <= by_id(jobs.quality_rules(spark, str(tmp_path))).items()
+    assert sum(row.kept for row in alone.values()) >= 0.95 * sum(not row.base_failed for row in alone.values())
+
+
+def test_random_words_are_incompressible(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(10_000)]
+    texts = [" ".join(words[:count]) for count in (180, 250, 400, 700, 2_000, 10_000)]
+    assert {row.reason for row in apply_quality_rules(texts_table(spark, texts)).collect()} == {"incompressible"}
+
+
+def test_chunks_equal_those_cut_and_compressed_one_by_one(spark):
+    texts = [prose(seed, 60 * seed) + "ab" * 150 * (seed % 9) for seed in range(30)]
+    rules = QualityRules(min_words=0, bands=((1, 0.0, 9.0),))
+    for row in apply_quality_rules(texts_table(spark, texts), rules).collect():
+        data = row.text.encode()
+        chunks = [data[: start + 1_024][-1_024:] for start in range(0, len(data), 1_024) if len(data) >= 1_024]
+        odd = sum(not 0.30 <= len(zstandard.compress(chunk, 3)) / 1_024 <= 0.74 for chunk in chunks)
+        assert (row.n_chunks, row.n_odd_chunks, row.kept) == (len(chunks), odd, 4 * odd <= len(chunks))

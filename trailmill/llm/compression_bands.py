@@ -2,7 +2,8 @@
 
 A ratio is compressed bytes over UTF-8 bytes. Repetitive text falls below the band of prose, and
 encoded or random text lies above it. Longer texts compress better, so the band depends on length.
-The default bands are wide enough for any prose; ``fit_floors`` narrows them to a corpus.
+The limits are fixed, so a verdict depends on nothing but its text. The default ones are wide enough
+for any prose; ``fit_floors`` derives narrower ones from a reference set of the texts that are wanted.
 """
 
 from dataclasses import dataclass, replace
@@ -42,7 +43,11 @@ _SCHEMA = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bi
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. Between the lengths of ``bands`` they are interpolated on a logarithmic scale."""
+    """The limits. Between the lengths of ``bands`` they are interpolated on a logarithmic scale.
+
+    Random letters compress about as well as dense prose, but no better than when they are shuffled. So from one chunk
+    on, a text may also take at most ``max_share_of_shuffled`` of what its shuffled bytes take.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -51,6 +56,7 @@ class QualityRules:
     chunk_bytes: int = 1_024
     chunk_band: tuple[float, float] = (0.30, 0.74)
     max_odd_chunk_share: float = 0.25
+    max_share_of_shuffled: float = 0.98
 
     def band_at(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest ratio for texts of so many bytes."""
@@ -60,7 +66,7 @@ class QualityRules:
 
 
 def fit_floors(docs: DataFrame, rules: QualityRules = QualityRules(), deviations: float = 3.5) -> QualityRules:
-    """The rules with their lowest ratios raised to ``deviations`` below the median for each length in a corpus.
+    """The rules with their lowest ratios raised to ``deviations`` below the median for each length in a reference set.
 
     Medians and quartiles are exact, over every ``text`` that the given rules keep, and one row for each class of
     length is collected. A class moves its floor the less, the fewer documents it has. It then takes the middle move of
@@ -118,6 +124,8 @@ def _judge(batch: pa.RecordBatch, rules: QualityRules) -> dict:
     slack = np.maximum(sizes / pc.utf8_length(texts).to_numpy().clip(1) / _LATIN_WIDTH, 1)
     ratios = np.array([len(compress(text)) for text in raw]) / sizes.clip(1)
     lowest, highest = rules.band_at(sizes)
+    shuffled = np.array([len(compress(_shuffled(text))) if len(text) >= rules.chunk_bytes else np.inf for text in raw])
+    highest = np.minimum(highest * slack, rules.max_share_of_shuffled * shuffled / sizes.clip(1))
 
     chunk_sizes = [[len(compress(chunk)) for chunk in _chunks(text, rules.chunk_bytes)] for text in raw]
     n_chunks = np.array([len(own) for own in chunk_sizes])
@@ -130,7 +138,7 @@ def _judge(batch: pa.RecordBatch, rules: QualityRules) -> dict:
         "too_short": too_short,
         "repeated_words": repeats_too_much,
         "repetitive": ratios < lowest / slack,
-        "incompressible": ratios > highest * slack,
+        "incompressible": ratios > highest,
         "odd_chunks": n_odd_chunks > rules.max_odd_chunk_share * n_chunks,
     }
     return {
@@ -154,6 +162,10 @@ def _chunks(text: bytes, size: int) -> list[memoryview]:
     return [memoryview(text)[start : start + size] for start in starts]
 
 
+def _shuffled(text: bytes) -> np.ndarray:
+    return np.random.default_rng(0).permutation(np.frombuffer(text, np.uint8))
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

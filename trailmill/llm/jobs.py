@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmill.llm.compression_bands import apply_quality_rules, fit_floors
+from trailmill.llm.compression_bands import apply_quality_rules
 from trailmill.llm.embedding_dedup import embedding_near_duplicates
 from trailmill.llm.exact_dedup import exact_duplicates
 from trailmill.llm.html_extraction import extract_main_text, train_block_classifier
@@ -43,7 +43,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and say whether its word counts and compression ratios are those of prose."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return apply_quality_rules(docs, fit_floors(docs)).drop("text")
+    return apply_quality_rules(docs).drop("text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
