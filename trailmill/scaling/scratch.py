@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,7 @@ from trailmill.sources.folders import child, glob_escape, locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once rows are written, the shuffles that led to them only take up disk.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+_ENCLOSING_FOLDER = "trailmill.enclosingFolder"
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -34,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return child(_enclosing_folder.get() or shared_folder(spark), f"trailmill-{purpose}-{uuid.uuid4().hex}")
+    parent = spark.sparkContext.getLocalProperty(_ENCLOSING_FOLDER) or shared_folder(spark)
+    return child(parent, f"trailmill-{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,11 +70,12 @@ def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def leaving_no_tables(spark: SparkSession, purpose: str) -> Iterator[None]:
     """Remove all scratch folders that this thread makes in the block, also those of ``stored``, when it ends."""
     with passing_folder(spark, purpose) as folder:
-        earlier = _enclosing_folder.set(folder)
+        earlier = spark.sparkContext.getLocalProperty(_ENCLOSING_FOLDER)
+        spark.sparkContext.setLocalProperty(_ENCLOSING_FOLDER, folder)
         try:
             yield
         finally:
-            _enclosing_folder.reset(earlier)
+            spark.sparkContext.setLocalProperty(_ENCLOSING_FOLDER, earlier)
 
 
 @contextmanager
