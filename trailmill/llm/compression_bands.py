@@ -25,9 +25,9 @@ PROSE_BANDS = (
     (64, 0.60, 1.30),
     (256, 0.48, 0.92),
     (1_024, 0.40, 0.70),
-    (4_096, 0.34, 0.59),
-    (16_384, 0.30, 0.54),
-    (65_536, 0.26, 0.52),
+    (4_096, 0.30, 0.59),
+    (16_384, 0.27, 0.54),
+    (65_536, 0.24, 0.52),
     (1_048_576, 0.20, 0.50),
 )
 # Latin scripts take up to this many bytes per character. The band widens in proportion for other scripts.
