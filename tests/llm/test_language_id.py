@@ -52,26 +52,28 @@ def test_code_lengths_equal_plain_ppm(spark, order):
         assert result[doc_id][2:] == (best, pytest.approx(score), pytest.approx(bits[best]))
 
 
-@pytest.mark.parametrize("max_entries", [60, 500, 1_000_000])
-def test_pruned_trees_are_bounded_and_their_probabilities_sum_to_one(spark, max_entries):
-    trees = train(spark, EXAMPLES, max_entries=max_entries)
-    assert sum(len(level.grams) for tree in trees.values() for level in tree.levels) <= max_entries
+def test_the_probabilities_in_every_context_sum_to_one(spark):
+    trees = train(spark, EXAMPLES)
     for context in (b"\0\0\0", b" th", b"sch", b"zzq", b"qqe"):
         grams = int.from_bytes(context) * 256 + np.arange(256)
         assert [np.exp2(-tree.code_lengths(grams)).sum() for tree in trees.values()] == pytest.approx([1, 1, 1])
 
 
-def test_rare_grams_are_kept_while_the_trees_have_room(spark):
+def test_rare_grams_are_kept(spark):
     training = ["ab" * 5_000, "quiz"]
-    trees = train(spark, [("aa", text) for text in training], max_entries=100)
+    trees = train(spark, [("aa", text) for text in training])
     row = identify_language(texts_table(spark, ["quiz abab"]), trees).first()
     assert row.bits == pytest.approx(ppm_bits(training, "quiz abab", 3))
 
 
-def test_pruned_counts_go_to_the_escape(spark):
-    (tree,) = train(spark, [("aa", "aaaaabbbcd")], order=0, max_entries=2).values()
-    shares = np.exp2(-tree.code_lengths(np.array(list(b"abc"))))
-    assert shares == pytest.approx([5 / 14, 3 / 14, 6 / 14 / 254])
+def test_each_language_learns_from_a_bounded_number_of_texts_and_keeps_all_their_grams(spark):
+    letters = [("aa", chr(code)) for code in range(1, 128)]
+    trees = train(spark, letters * 3 + [("bb", "rare")], order=0, max_training_texts=5)
+    assert [len(tree.levels[0].grams) for tree in trees.values()] == [5, 3]
+    chosen = [chr(gram) for gram in trees["aa"].levels[0].grams]
+    assert trees["aa"].code_lengths(np.arange(128)).sum() == pytest.approx(
+        ppm_bits(chosen * 3, "".join(map(chr, range(128))), 0)
+    )
 
 
 def test_a_very_long_text_is_coded_whole(spark):

@@ -15,12 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmill.llm.sampling import sample_of_each
 from trailmill.llm.texts import SLICE_BYTES, flat_bytes, slices, whole_text, with_measures
-from trailmill.scaling.joins import broadcast_if_small
-from trailmill.scaling.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -49,22 +48,18 @@ class ContextTree:
 
     @classmethod
     def from_counts(cls, counts: pd.DataFrame, order: int) -> "ContextTree":
-        """Build a tree from ``(depth, gram, count, total)``, in which each gram's suffixes are present too.
-
-        ``total`` is the sum of all counts in the gram's context and of their number, before any pruning. What the
-        given grams leave of it is the context's escape.
-        """
+        """Build a tree from ``(depth, gram, count)``, in which each gram's suffixes are present too."""
         levels = []
         # Below the empty context, all bytes are equally likely.
         shorter_grams, shorter_shares = np.arange(256), np.full(256, 1 / 256)
         for depth in range(order + 1):
-            own = counts.loc[counts["depth"] == depth, ["gram", "count", "total"]]
-            grams, seen, totals = own.sort_values("gram").to_numpy().T
-            contexts, firsts, owners = np.unique(grams >> 8, return_index=True, return_inverse=True)
-            escapes = (totals[firsts] - np.bincount(owners, seen)) / totals[firsts]
+            grams, seen = counts.loc[counts["depth"] == depth, ["gram", "count"]].sort_values("gram").to_numpy().T
+            contexts, owners, kinds = np.unique(grams >> 8, return_inverse=True, return_counts=True)
+            totals = np.bincount(owners, seen) + kinds
+            escapes = kinds / totals
             in_shorter = np.searchsorted(shorter_grams, _latest(grams, max(depth, 1)))
             excluded = np.bincount(owners, shorter_shares[in_shorter])
-            shorter_grams, shorter_shares = grams, seen / totals
+            shorter_grams, shorter_shares = grams, seen / totals[owners]
             levels.append(Level(grams, -np.log2(shorter_shares), contexts, -np.log2(escapes / (1 - excluded))))
         return cls(tuple(levels))
 
@@ -82,31 +77,26 @@ class ContextTree:
         return bits
 
 
-def train_language_trees(docs: DataFrame, order: int = 3, max_entries: int = 2_000_000) -> dict[str, ContextTree]:
-    """One tree for each ``lang``, with contexts of up to ``order`` bytes counted over every byte of every ``text``.
+def train_language_trees(docs: DataFrame, order: int = 3, max_training_texts: int = 5_000) -> dict[str, ContextTree]:
+    """One tree for each ``lang``, with contexts of up to ``order`` bytes counted over every byte of its training texts.
 
-    Tasks count their own texts, so only counts are shuffled. The trees hold ``max_entries`` grams at most, which
-    bounds what is sent to each task. Only if there are more are the rarest within their language pruned; their counts
-    then go to their context's escape, and all other grams keep their probabilities.
+    Those are at most ``max_training_texts`` different texts of each language, chosen by their hash. Every gram of them
+    is kept, so code lengths are exact. Tasks count their own texts, and only counts are shuffled.
 
-    Rows with a null lang, or a null or empty text, teach nothing. Repeated rows count each time. An empty table
-    gives no trees.
+    Rows with a null lang, or a null or empty text, teach nothing. Long texts count whole, and repeated rows each time.
+    An empty table gives no trees.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}, not {order}")
-    labelled = docs.filter(F.col("lang").isNotNull()).select("lang", whole_text())
-    partial_counts = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, count bigint")
-    longest = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    sizes = broadcast_if_small(longest.groupBy("lang").agg(F.sum("count").alias("size")))
+    labelled = docs.filter(F.col("lang").isNotNull() & (F.col("text") != "")).select("lang", "text")
+    training = sample_of_each(labelled, "lang", max_training_texts).select("lang", whole_text())
+    partial_counts = training.mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, count bigint")
+    longest = partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
     suffixes = F.array(*(F.col("gram") % (1 << 8 * (depth + 1)) for depth in range(order + 1)))
     counts = longest.select("lang", "count", F.posexplode(suffixes).alias("depth", "gram"))
-    counts = counts.groupBy("lang", "depth", "gram").agg(F.sum("count").alias("count")).join(sizes, "lang")
-    share = F.col("count") / F.col("size")
-    context = Window.partitionBy("lang", "depth", F.shiftright("gram", 8))
-    counts = counts.withColumn("total", F.sum(F.col("count") + 1).over(context))
-    kept = counts.orderBy(share.desc(), "depth", "lang", "gram").limit(max_entries)
-    return {lang: ContextTree.from_counts(own, order) for lang, own in kept.toArrow().to_pandas().groupby("lang")}
+    counts = counts.groupBy("lang", "depth", "gram").agg(F.sum("count").alias("count"))
+    return {lang: ContextTree.from_counts(own, order) for lang, own in counts.toArrow().to_pandas().groupby("lang")}
 
 
 def identify_language(docs: DataFrame, trees: Mapping[str, ContextTree]) -> DataFrame:

@@ -1,8 +1,10 @@
 """Training samples of a bounded size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmill.scaling.joins import broadcast_if_small
+
 _HASH_RANGE = 1 << 62
 
 
@@ -14,3 +16,14 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(_HASH_RANGE))
     cut = _HASH_RANGE * 2 * limit // max(rows.count(), 2 * limit)
     return rows.filter(draw < cut).distinct().orderBy(draw).limit(limit)
+
+
+def sample_of_each(rows: DataFrame, label: str, limit: int) -> DataFrame:
+    """For each non-null label, its ``limit`` different rows of lowest hash with their repeats. Only hashes move."""
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(*rows.columns), F.lit(_HASH_RANGE)))
+    draws = drawn.select(label, "draw").distinct()
+    sizes = broadcast_if_small(drawn.groupBy(label).agg(F.approx_count_distinct("draw").alias("size")))
+    lowest = draws.join(sizes, label).filter(F.col("draw") / _HASH_RANGE * F.col("size") < 2 * limit + 100)
+    chosen = lowest.withColumn("rank", F.row_number().over(Window.partitionBy(label).orderBy("draw")))
+    cuts = chosen.filter(F.col("rank") <= limit).groupBy(label).agg(F.max("draw").alias("cut"))
+    return drawn.join(broadcast_if_small(cuts), label).filter(F.col("draw") <= F.col("cut")).select(*rows.columns)
