@@ -88,6 +88,11 @@ def test_file_headers_get_their_own_label_and_a_figure_of_speech_gets_none(spark
         "// Distributed under the Boost Software License, Version 1.0.": {"bsl-1.0"},
         "You may redistribute it under the terms of the Artistic License.": {"artistic"},
         "In terms of the plot, the artistic license taken here is large.": set(),
+        "Licensed under the GPLv3": {"gpl-3.0"},
+        "CC BY-NC 3.0": {"cc-by-nc-3.0"},
+        "Creative Commons Attribution-ShareAlike 3.0": {"cc-by-sa-3.0"},
+        "SPDX-License-Identifier: MIT OR GPL-3.0-only": {"mit", "gpl-3.0"},
+        "means either the GNU General Public License, Version 2.0, or the GNU Affero General Public License": {"gpl"},
     }
     rows = scan_licenses(texts_table(spark, list(expected))).collect()
     assert {row.text: {match.label for match in row.licenses} for row in rows} == expected

@@ -72,4 +72,4 @@ def test_there_is_no_shuffle_and_a_filter_does_not_repeat_the_work(spark, sample
     result = operator(rows)
     result.filter(F.col(result.columns[-1]).isNotNull()).explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") + plan.count("regexp_extract_all") == 1
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") + plan.count("regexp_extract_all(lower") == 1

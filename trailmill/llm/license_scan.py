@@ -4,24 +4,30 @@ The index maps the licence words of highest inverse document frequency (IDF) to
 position in it. Every such word in a text votes for the places where its templates would start. Postings intersect
 where two votes agree, and only those places are compared with the template and its key phrases.
 
-Both indexed words of a template come from one key phrase, which any match has word for word, so none is lost.
+Both indexed words of a template come from one key phrase, which any match has word for word, so none is lost. A text
+is split into words only if it has both indexed words of some template, which few have.
 """
 
+import json
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.license_templates import TEMPLATES, WORD, Template
+from trailmill.llm.license_templates import TEMPLATES, WORD, WORD_CHARACTER, Template
 from trailmill.llm.texts import whole_text, with_fields
 
+_CATALOGUE = """array<struct<
+    label: string, words: array<string>, weights: array<double>, key_phrases: array<string>, drift: int>>"""
+
 
 def license_word_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict[str, float]:
     """The IDF of each of the templates' words over every ``text``. Only one count for each such word is collected."""
     vocabulary = sorted({word for template in templates for word in template.words})
-    present = docs.select(F.explode(F.array_intersect(_words(), _strings(vocabulary))).alias("word"))
+    present = docs.select(F.explode(_words_among(vocabulary)).alias("word"))
     counts, total = dict(present.groupBy("word").count().collect()), docs.count()
     return {word: math.log((total + 2) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
@@ -47,18 +53,38 @@ def scan_licenses(
     """
     idf = idf or license_word_idf(docs, templates)
     postings = _postings(templates, idf)
-    catalogue = F.array(*(_described(template, idf, drift) for template in templates))
+    catalogue = _constant([_described(template, idf, drift) for template in templates], _CATALOGUE)
 
     def scan(words: Column) -> Column:
         verified = F.transform(
             _agreed_places(words, postings), lambda place: _compare(words, place, catalogue[place["template"]])
         )
-        matches = F.filter(verified, lambda match: match["score"] >= min_score)
-        has_rare_word = F.arrays_overlap(words, _strings(list(postings)))
-        licenses = F.when(has_rare_word, matches).otherwise(F.array())
-        return F.struct(F.size(words).cast("bigint").alias("n_words"), licenses.alias("licenses"))
+        return F.filter(verified, lambda match: match["score"] >= min_score)
+
+    def has_a_pair(present: Column) -> Column:
+        return (F.size(present) > 0) & F.exists(pairs, lambda pair: F.size(F.array_except(pair, present)) == 0)
+
+    indexed = defaultdict(list)
+    for word, own in postings.items():
+        for number, _ in own:
+            indexed[number].append(word)
+    pairs = _constant(sorted(set(map(tuple, indexed.values()))), "array<array<string>>")
+    licenses = F.when(_let(_words_among(postings), has_a_pair), _let(_words(), scan)).otherwise(F.array())
+    n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
+    return with_fields(docs, F.struct(n_words.alias("n_words"), licenses.alias("licenses")))
+
+
+def _words_among(vocabulary: Iterable[str]) -> Column:
+    """The different words of the text that are in a vocabulary. Only those are cut out and put in lower case."""
+    pattern = f"(?<!{WORD_CHARACTER})(?i:{_any_of(sorted(vocabulary))})(?!{WORD_CHARACTER})"
+    as_written = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(pattern), 0))
+    return F.array_distinct(F.transform(as_written, lambda word: F.lower(word)))
 
-    return with_fields(docs, _let(_words(), scan))
+
+def _any_of(words: Sequence[str]) -> str:
+    """A pattern for any of the sorted words, which tests their common beginnings once."""
+    branches = groupby(words, lambda word: word[:1])
+    return f"(?:{'|'.join(first and first + _any_of([word[1:] for word in own]) for first, own in branches)})"
 
 
 def _words() -> Column:
@@ -81,11 +107,8 @@ def _postings(templates: Sequence[Template], idf: Mapping[str, float]) -> dict[s
 
 def _agreed_places(words: Column, postings: Mapping[str, list[tuple[int, int]]]) -> Column:
     """The ``(template, start)`` for which both of the template's indexed words vote."""
-    lists = [
-        F.array(*(F.struct(F.lit(number).alias("template"), F.lit(at).alias("position")) for number, at in own))
-        for own in postings.values()
-    ]
-    index = F.map_from_arrays(_strings(list(postings)), F.array(*lists))
+    lists = {word: [{"template": number, "position": at} for number, at in own] for word, own in postings.items()}
+    index = _constant(lists, "map<string, array<struct<template: int, position: int>>>")
 
     def votes_of(word: Column, at: Column) -> Column:
         def vote(posting: Column) -> Column:
@@ -119,21 +142,21 @@ def _compare(words: Column, place: Column, template: Column) -> Column:
     )
 
 
-def _described(template: Template, idf: Mapping[str, float], drift: int) -> Column:
+def _described(template: Template, idf: Mapping[str, float], drift: int) -> dict:
     words, phrases = template.words, template.key_phrases
     total = sum(idf[word] for word in words)
-    return F.struct(
-        F.lit(template.label).alias("label"),
-        _strings(words).alias("words"),
-        _strings([repr(idf[word] / total) for word in words]).cast("array<double>").alias("weights"),
-        _strings([f" {' '.join(words[at] for at in phrase)} " for phrase in phrases]).alias("key_phrases"),
-        F.lit(0 if len(phrases[0]) == len(words) else drift).alias("drift"),
-    )
-
-
-def _strings(values: Sequence[str]) -> Column:
-    """A constant array, built from one literal because each literal is a call into the JVM."""
-    return F.split(F.lit(",".join(values)), ",")
+    return {
+        "label": template.label,
+        "words": words,
+        "weights": [idf[word] / total for word in words],
+        "key_phrases": [f" {' '.join(words[at] for at in phrase)} " for phrase in phrases],
+        "drift": 0 if len(phrases[0]) == len(words) else drift,
+    }
+
+
+def _constant(value: object, ddl: str) -> Column:
+    """A nested constant, built from one literal because each literal is a call into the JVM. Spark folds it."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -2,9 +2,11 @@
 
 import re
 from dataclasses import dataclass
+from itertools import product
 
-# A word of a lower-cased text: ASCII digits and letters, and anything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What words consist of: ASCII digits and letters, and anything outside ASCII.
+WORD_CHARACTER = "[a-zA-Z0-9\x80-\U0010ffff]"
+WORD = f"{WORD_CHARACTER}+"
 
 
 @dataclass(frozen=True)
@@ -40,11 +42,22 @@ FAMILY_NAMES = (
     Template("gpl", "{General Public License}"),
 )
 
-# The wording by which the licences themselves ask to be named, or with which they open.
+# The wording by which the licences themselves ask to be named, or with which they open. Licences also mention
+# each other, so a name alone counts only after "under".
 NOTICES = (
     Template("apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
-    Template("gpl-2.0", "under the {GNU General Public License}, {version 2}"),
-    Template("gpl-3.0", "under the {GNU General Public License}, {version 3}"),
+    Template(
+        "apache-2.0",
+        "{Apache License Version 2.0, January 2004} http://www.apache.org/licenses/ Terms and conditions for use, "
+        "reproduction, and distribution",
+    ),
+    Template("gpl-2.0", "{under} the {GNU General Public License}, {version 2}"),
+    Template("gpl-3.0", "{under} the {GNU General Public License}, {version 3}"),
+    Template("gpl-2.0", "{GNU General Public License Version 2, June 1991}"),
+    Template("gpl-3.0", "{GNU General Public License Version 3, 29 June 2007}"),
+    Template("lgpl", "{GNU Lesser General Public License Version 2.1, February 1999}"),
+    Template("lgpl", "{GNU Lesser General Public License Version 3, 29 June 2007}"),
+    Template("agpl", "{GNU Affero General Public License Version 3, 19 November 2007}"),
     *(
         Template(
             f"gpl-{version}.0",
@@ -53,10 +66,10 @@ NOTICES = (
         )
         for version in (2, 3)
     ),
-    Template("lgpl", "under the terms of the {GNU Lesser General Public License}"),
-    Template("lgpl", "under the terms of the {GNU Library General Public License}"),
+    Template("lgpl", "{under} the terms of the {GNU Lesser General Public License}"),
+    Template("lgpl", "{under} the terms of the {GNU Library General Public License}"),
     Template("gfdl", "under the terms of the {GNU Free Documentation License}"),
-    Template("agpl", "under the terms of the {GNU Affero General Public License}"),
+    Template("agpl", "{under} the terms of the {GNU Affero General Public License}"),
     Template("mpl-1.1", "subject to the {Mozilla Public License Version 1.1}"),
     Template("mpl-2.0", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
     Template("epl", "under the terms of the {Eclipse Public License}"),
@@ -66,7 +79,8 @@ NOTICES = (
     Template(
         "mit",
         "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software {without restriction}',
+        'associated documentation files (the "Software"), to deal in the Software {without restriction}, '
+        "including without limitation the rights to use, copy, modify, merge, publish, distribute",
     ),
     Template(
         "bsd",
@@ -94,11 +108,35 @@ _CREATIVE_COMMONS = {
 }
 # Identifiers in the SPDX licence list, or their first part.
 _SPDX_IDS = ("mit", "apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl", "agpl", "mpl-2.0", "epl", "bsd", "isc", "unlicense")
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# The short names that people write, and the words in which they grant a licence by such a name.
+_SHORT_NAMES = {
+    "GPLv2": "gpl-2.0",
+    "GPL v2": "gpl-2.0",
+    "GPL-2.0": "gpl-2.0",
+    "GPLv3": "gpl-3.0",
+    "GPL v3": "gpl-3.0",
+    "GPL-3.0": "gpl-3.0",
+    "LGPL": "lgpl",
+    "LGPLv2": "lgpl",
+    "LGPLv3": "lgpl",
+    "AGPL": "agpl",
+    "AGPLv3": "agpl",
+    "Apache 2.0": "apache-2.0",
+    "MPL 2.0": "mpl-2.0",
+    "BSD": "bsd",
+}
+_GRANTS = ("under {}", "under the {}", "License: {}", "{} license")
 
 TEMPLATES = (
     *FAMILY_NAMES,
     *NOTICES,
-    *(Template(f"cc-{short}-4.0", f"{{CC {short} 4.0}}") for short in _CREATIVE_COMMONS),
-    *(Template(f"cc-{short}-4.0", f"{{Creative Commons}} {{{name} 4.0}}") for short, name in _CREATIVE_COMMONS.items()),
-    *(Template(label, f"{{SPDX-License-Identifier: {label}}}") for label in _SPDX_IDS),
+    *(
+        Template(f"cc-{short}-{version}", text)
+        for (short, name), version in product(_CREATIVE_COMMONS.items(), _CREATIVE_COMMONS_VERSIONS)
+        for text in (f"{{CC {short} {version}}}", f"{{Creative Commons}} {{{name} {version}}}")
+    ),
+    # Two key phrases, because an expression such as "MIT OR GPL-3.0-only" puts other words between them.
+    *(Template(label, f"{{SPDX-License-Identifier}}: {{{label}}}") for label in _SPDX_IDS),
+    *(Template(label, f"{{{grant.format(name)}}}") for name, label in _SHORT_NAMES.items() for grant in _GRANTS),
 )
