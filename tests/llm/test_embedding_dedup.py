@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, lowest_reachable, table_rows
-from trailmill.llm import jobs
+from trailmill.llm import embedding_dedup, jobs
 from trailmill.llm.embedding_dedup import RecallAudit, embedding_near_duplicates
 from trailmill.llm.small_world import SmallWorld
 from trailmill.schemas import literal_table
@@ -44,6 +44,20 @@ def test_nearly_all_links_are_found_and_none_is_false(spark, planted):
     assert (result.kept == (result.vec_id == result.component_id)).all()
 
 
+def test_wide_vectors_get_smaller_shards_and_keep_their_recall(spark, monkeypatch):
+    def build_within_limit(shard):
+        assert shard["value"].nbytes < 1.3 * limit
+        return build(shard)
+
+    limit, build, draw = 2 << 20, embedding_dedup._build_graph, np.random.default_rng(0)
+    monkeypatch.setattr(embedding_dedup, "_build_graph", build_within_limit)
+    base = unit(draw.standard_normal((1_200, 1_024)))
+    vectors = np.vstack([base, base[:300] + 0.3 * unit(draw.standard_normal((300, 1_024)))])
+    degrees = (unit(vectors) @ unit(vectors).T >= 0.95).sum(axis=1) - 1
+    found = search(spark, vectors, shard_bytes=limit).n_links
+    assert (found <= degrees).all() and found.sum() >= 0.97 * degrees.sum() > 500
+
+
 def test_the_audit_widens_a_beam_that_is_too_narrow(spark, planted):
     vectors, linked = planted
     lax, strict = (search(spark, vectors, audit=RecallAudit(goal, first_beam=1)) for goal in (0, 0.97))

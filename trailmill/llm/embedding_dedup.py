@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.functions.columns import is_finite
+from trailmill.functions.columns import is_finite, sum_or_zero
 from trailmill.llm.links import LINK_SUMMARY, collapse_copies, components_of, summarise_links, with_components
 from trailmill.llm.small_world import SmallWorld
 from trailmill.scaling.scratch import materialize, scratch_tables
@@ -45,12 +45,14 @@ def embedding_near_duplicates(
     shard_rows: int = 40_000,
     min_shards: int = 3,
     audit: RecallAudit = RecallAudit(),
+    shard_bytes: int = 32 << 20,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept, audit_recall)`` for each vector of ``(vec_id, embedding)``.
 
     Two vectors link if a search finds them and their cosine, in double precision, is at least ``threshold``. Equal
     vectors always link. ``component_id`` is the lowest id that links lead to, and that vector is the one ``kept``.
-    ``audit_recall`` is the lowest recall that any audit accepted. A task holds two shards of about ``shard_rows``.
+    ``audit_recall`` is the lowest recall that any audit accepted. A task holds two shards, in up to four copies. A
+    shard has about ``shard_rows`` vectors, or as many fewer as keep their doubles within ``shard_bytes``.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing; nor do vectors of
     different lengths link. Rows that repeat an id are one vector with one result row; should their values differ,
@@ -62,7 +64,8 @@ def embedding_near_duplicates(
     usable = F.col("id").isNotNull() & F.forall("value", is_finite) & F.exists("value", lambda value: value != 0)
     with scratch_tables(spark, "embeddings") as keep:
         members, vectors = collapse_copies(rows.filter(usable), keep)
-        shards = max(math.ceil(vectors.count() / shard_rows), min_shards)
+        count, doubles = vectors.agg(F.count("*"), sum_or_zero(F.size("value"))).first()
+        shards = max(math.ceil(count / shard_rows), math.ceil(8 * doubles / shard_bytes), min_shards)
         shard = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
         dealt = vectors.withColumns({"width": F.size("value"), "shard": shard, "draw": F.xxhash64("node", F.lit(1))})
         # The work is heavy for its bytes, so the number of partitions is fixed and not left to coalescing.
