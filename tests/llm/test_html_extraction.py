@@ -104,6 +104,45 @@ def test_parts_of_an_article_that_resemble_furniture_stay(spark):
     assert extracted(spark, pages) == {text: "\n\n".join(["Title", FIRST, text, SECOND]) for text in parts}
 
 
+def generated_pages():
+    """Every combination of a frame, a head, a box for the text, something inside the text and something beside it."""
+    frames = ["{}", "<main>{}</main>", "<div id=page><div>{}</div></div>"]
+    heads = {
+        "<h1>Title</h1>": ["Title"],
+        f"<div class=intro><h1>Title</h1><p>{OTHER}</p></div>": ["Title", OTHER],
+        f"<div><h1><a href=/self>Title</a></h1></div><div><p>{OTHER}</p></div>": ["Title", OTHER],
+    }
+    boxes = [
+        "{}<div class=article-body>{}</div>",
+        "{}<div>{}</div>",
+        "{}<article>{}</article>",
+        "<div>{}{}</div>",
+        '<article>{}<div class="entry-content social-science">{}</div></article>',
+        '<article>{}<div class="legal-history">{}</div></article>',
+    ]
+    inserts = {
+        "": [],
+        f"<section><h2>Response</h2><p>{OTHER}</p></section>": ["Response", OTHER],
+        f"<h2><a href=/x>Linked</a></h2><p>{OTHER}</p>": ["Linked", OTHER],
+        "<ul><li>Plain item<li><a href=/x>Linked item</a></ul>": ["Plain item", "Linked item"],
+        "<table><tr><td><a href=/fr>France</a><td>68</table>": ["France", "68"],
+        f"<div class=share-buttons>{MENU}</div><div class=ad>{OTHER}</div>": [],
+    }
+    beside = ["", "<article><p>Read also how another story ended.</p></article>", f"<aside><p>{OTHER * 20}</p></aside>"]
+    for title, frame, head, box, insert, other, after in product("TU", frames, heads, boxes, inserts, beside, (0, 3)):
+        text = f"<p>{FIRST}</p>" * 4 + insert + f"<p>{SECOND}</p>" * after
+        page = f"<title>{title}itle</title><div>{MENU}</div>{frame.format(box.format(head, text) + other)}"
+        yield f"{page}<footer>© 2020</footer>", [*heads[head], *[FIRST] * 4, *inserts[insert], *[SECOND] * after]
+
+
+def test_generated_layouts_give_the_whole_article_and_nothing_else(spark, sample_dir):
+    expected = {page: "\n\n".join(texts) for page, texts in generated_pages()}
+    trained = train_block_classifier(spark.read.parquet(f"{sample_dir}/pages.parquet"), max_training_pages=100)
+    for weights in (PRIOR_WEIGHTS, trained):
+        texts = extracted(spark, {page: page for page in expected}, weights)
+        assert [page for page, text in texts.items() if text != expected[page]] == []
+
+
 def test_references_white_space_and_odd_pages(spark):
     expected = {
         None: "",

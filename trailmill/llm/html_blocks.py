@@ -39,6 +39,20 @@ FURNITURE_WORDS = INTRUSION_WORDS | frozenset(
     "newsletter notice pager pagination popular popup recommended related replies reply respond responses search "
     "share sharing side sidebar signup social sponsor subscribe tags toolbar topbar trending widget".split()
 )
+# Those that name subjects too. Beside an unknown word, as in "social-science", they are a mere hint.
+SUBJECT_WORDS = frozenset(
+    "alert copyright dialog discussion foot legal popular recommended replies reply respond responses search share "
+    "sharing side social sponsor tags trending".split()
+)
+# Words that name the box of an article's text, as in "entry-content", and words that may name any box.
+TEXT_WORDS = frozenset("article body content entry post story text".split())
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box btn button buttons col column container form icons inner left links list main media "
+    "panel posts right site top wrap wrapper".split()
+)
+# How far a hint marks an element as furniture, where 1 is certainty.
+HINT = 0.15
+ITEM_TAGS = ("dd", "dt", "li", "td", "th")
 HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # What the heading above readers' comments says, and that of any box of furniture.
 _COMMENTS = r"(?:reader |user )?comments?|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
@@ -49,6 +63,10 @@ _FURNITURE_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+# Those of the latter that an article's own section may bear.
+_PLAIN_HEADINGS = ("popular", "related", "replies", "response", "responses")
+
+_KNOWN_WORDS = FURNITURE_WORDS | TEXT_WORDS | LAYOUT_WORDS
 _WHOLE_PAGE = ("", "html", "body")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class such as "has-sidebar" or "category-social" says what an element has or is about, not what it is.
@@ -60,26 +78,30 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """A node of the tree. ``marked`` is what its own markup says, and ``box`` is the nearest block around its text.
+    """A node of the tree. ``box`` is the nearest block around its text, and ``article`` the outermost article.
 
-    An element ``intrudes`` if it lies in an advert or notice that stands within a line of that block. It is
-    ``ruled_out`` if an article or a headline shows that the body text lies elsewhere.
+    ``marked`` is how surely, from 0 to 1, its own markup makes it furniture, and ``furniture`` includes its ancestors.
+    An element ``intrudes`` if it lies in an advert or notice that stands within a line of its block. It ``is_apart``
+    if an article or a headline suggests that the body text lies elsewhere.
     """
 
     tag: str
     parent: "Element | None"
     id: str = ""
-    marked: bool = False
+    marked: float = 0.0
+    names_text: bool = False
     intrudes: bool = False
     unseen: bool = False
     in_link: bool = False
     in_article: bool = False
     holds_main: bool = False
     holds_headline: bool = False
-    furniture: bool = False
+    furniture: float = 0.0
     in_body_text: bool = False
-    ruled_out: bool = False
+    is_apart: bool = False
     prose: int = 0
+    passages: int = 0
+    article: "Element | None" = None
     box: "Element | None" = None
 
     def lineage(self) -> Iterator["Element"]:
@@ -92,9 +114,16 @@ class Element:
 
 @dataclass
 class Block:
+    """A block ``is_woven_in`` if it is part of running text, where a link is no sign of a menu."""
+
     text: str
     link_share: float
     element: Element
+    is_woven_in: bool = False
+
+    @property
+    def is_passage(self) -> bool:
+        return self.ends_sentence and self.link_share < 0.5 and self.element.tag not in HEADING_TAGS
 
     @property
     def prose(self) -> int:
@@ -115,6 +144,7 @@ def page_blocks(html: str) -> list[Block]:
     headlines, is_certain = _find_headlines(reader.blocks, " ".join(reader.title.split()))
     _find_furniture(reader.elements, reader.blocks, headlines)
     _find_body_text(reader.elements, reader.blocks, {headline.parent: 1 + is_certain for headline in headlines})
+    _find_running_text(reader.blocks)
     return reader.blocks
 
 
@@ -176,27 +206,36 @@ def _child(parent: Element, tag: str, attrs: list[tuple[str, str | None]]) -> El
     element = Element(tag, parent, unseen=parent.unseen or tag in UNSEEN_TAGS)
     element.box = element if tag in BLOCK_TAGS else parent.box
     element.in_link, element.holds_main = parent.in_link, tag == "main"
-    names = set(tag.split("-"))
+    element.article = parent.article or (element if tag == "article" else None)
+    names = [set(tag.split("-"))]
     for name, value in attrs:
         if name == "href":
             element.in_link = not (parent.box.tag in HEADING_TAGS and (value or "").startswith("#"))
-        elif name in ("class", "id", "role") and value and tag not in _WHOLE_PAGE:
-            names.update(_name_words(_MODIFIER.sub("", value)))
+        elif name in ("class", "id", "itemprop", "role") and value and tag not in _WHOLE_PAGE:
+            names += (set(_name_words(own)) for own in _MODIFIER.sub("", value).split())
             element.holds_main |= (name, value) == ("role", "main")
             element.id = value if name == "id" else element.id
         elif name == "aria-label" and (value or "").lower() in INTRUSION_WORDS:
-            names.add(value.lower())
+            names.append({value.lower()})
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             element.unseen = tag not in _WHOLE_PAGE
     if parent.in_article and (tag in (*HEADING_TAGS, "thead", "tr", "th") or parent.tag == "section"):
-        names.discard("header")
-    element.marked = tag == "form" or not FURNITURE_WORDS.isdisjoint(names)
+        names = [words - {"header"} for words in names]
+    element.names_text = any(len(words) > 1 and words <= TEXT_WORDS for words in names)
+    element.marked = 1.0 if tag == "form" else max(map(_mark_of, names)) * (HINT if element.names_text else 1)
     if element.box is not element and element.box.tag not in HEADING_TAGS:
-        element.intrudes = parent.intrudes or not INTRUSION_WORDS.isdisjoint(names)
+        element.intrudes = parent.intrudes or any(words & INTRUSION_WORDS for words in names)
     element.in_article = parent.in_article or tag == "article" or element.holds_main
     return element
 
 
+def _mark_of(words: set[str]) -> float:
+    """How surely one name makes an element furniture."""
+    if not (telling := words & FURNITURE_WORDS):
+        return 0.0
+    return HINT if telling <= SUBJECT_WORDS and not words <= _KNOWN_WORDS else 1.0
+
+
 def _name_words(name: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(name)]
 
@@ -224,8 +263,10 @@ def _find_furniture(elements: list[Element], blocks: list[Block], headlines: lis
         headline.holds_headline = True
     for block in blocks:
         block.element.prose += block.prose
+        block.element.passages += block.is_passage
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
+        element.parent.passages += element.passages
         element.parent.holds_main |= element.holds_main
         element.parent.holds_headline |= element.holds_headline
     _mark_by_headings(elements, {block.element: block.text for block in blocks if block.element.tag in HEADING_TAGS})
@@ -234,7 +275,8 @@ def _find_furniture(elements: list[Element], blocks: list[Block], headlines: lis
         if element.marked and not element.holds_main:
             wraps_page = element.tag not in FURNITURE_TAGS and 2 * element.prose > elements[0].prose
             heads_article = element.in_article and element.tag in ("article", "header", "div")
-            element.furniture |= not (element.holds_headline and (wraps_page or heads_article))
+            if not (element.holds_headline and (wraps_page or heads_article)):
+                element.furniture = max(element.furniture, element.marked)
 
 
 def _mark_by_headings(elements: list[Element], headings: dict[Element, str]) -> None:
@@ -247,27 +289,28 @@ def _mark_by_headings(elements: list[Element], headings: dict[Element, str]) ->
         box = heading.parent
         last_heading[box] = heading
         if _FURNITURE_HEADING.fullmatch(text):
-            box.marked |= not box.holds_headline and box.tag not in ("article", *_WHOLE_PAGE)
+            if not box.holds_headline and box.tag not in ("article", *_WHOLE_PAGE):
+                box.marked = max(box.marked, HINT if text.lower() in _PLAIN_HEADINGS and box.passages else 1.0)
         elif heading.in_article and not FURNITURE_WORDS.issuperset(words := _name_words(text)):
             for named in (heading, box) if box.tag == "section" else (heading,):
-                named.marked &= _name_words(named.id) != words
+                named.marked *= _name_words(named.id) != words
     closed = set()
     for element in elements[1:]:
         if last_heading.get(element.parent) is element and not element.holds_headline:
             if _COMMENTS_HEADING.fullmatch(headings[element]):
                 closed.add(element.parent)
-        element.marked |= element.parent in closed
+        element.marked = 1.0 if element.parent in closed else element.marked
 
 
 def _find_body_text(elements: list[Element], blocks: list[Block], headed: dict[Element, int]) -> None:
     """Mark the element in which prose is densest, widened to its article or headline, and the other parts of its text.
 
-    Prose counts several times over in an article, and in an element that is ``headed`` by the headline. Where neither
-    bounds the text, density is only a hint, and nothing on the page is ruled out.
+    Prose counts several times over in an article, in a box that is named as text, and in one that is ``headed`` by the
+    headline and has more than a lead. Where no article or headline bounds the text, nothing is set apart from it.
     """
     votes = Counter()
     for block in blocks:
-        if not block.element.furniture:
+        if block.element.furniture < 1:
             holder = block.element.parent or block.element
             if block.element.tag in ("article", "main") or block.element.prose > block.prose:
                 holder = block.element
@@ -276,29 +319,69 @@ def _find_body_text(elements: list[Element], blocks: list[Block], headed: dict[E
                 votes[ancestor] += weight / height
     if not votes:
         return
-    densest = max(votes, key=lambda element: votes[element] * 4 ** (headed.get(element, 0) + 2 * element.in_article))
-    lineage = list(densest.lineage())
-    articles = [element for element in lineage if element.tag == "article"]
+
+    def promise(element: Element) -> float:
+        signs = element.in_article + element.names_text + headed.get(element, 0) * (element.passages > 1)
+        return votes[element] * 3**signs
+
+    lineage = list(max(votes, key=promise).lineage())
+    article = lineage[0].article
     with_headline = [element for element in lineage[:4] if element.holds_headline and element.tag not in _WHOLE_PAGE]
     mains = [element for element in lineage if element.in_article]
-    bounds = articles[-1:] or with_headline or mains[-1:]
+    bounds = [article] if article else [element for element in with_headline if element.passages > 1] or mains[-1:]
     body = (bounds or lineage)[0]
-    parts = [body] if articles else [body, *_sections_of_text(elements, body)]
+    parts = [body, *_leads(elements, body), *(element for element in elements if element.names_text)]
+    if not article:
+        parts += _sections_of_text(elements, body)
     if not bounds:
         parts += _comparable_branches(elements, body)
+    if not (bounds and body.holds_headline):
         parts += [element for element in elements if element.holds_headline and element.tag in HEADING_TAGS]
     for part in parts:
         part.in_body_text = True
-    for element in elements:
-        element.in_body_text |= bool(element.parent and element.parent.in_body_text)
-        element.ruled_out = bool(bounds) and not element.in_body_text
+
+    def is_teaser(other: Element | None) -> bool:
+        if other in (None, article) or other.holds_headline:
+            return False
+        return not other.parent.in_body_text or 3 * other.prose < votes[lineage[0]]
+
+    for element in elements[1:]:
+        element.in_body_text = (element.in_body_text or element.parent.in_body_text) and not is_teaser(element.article)
+        element.is_apart = is_teaser(element.article) or (bool(bounds) and not element.in_body_text)
+
+
+def _leads(elements: list[Element], body: Element) -> list[Element]:
+    """The passages between a headline that stands outside the body and that body."""
+    leads = []
+    for element in reversed(elements[: 0 if body.holds_headline else elements.index(body)]):
+        if element.holds_headline and element.tag in HEADING_TAGS:
+            return leads
+        if element.passages and element.tag == "p":
+            leads.append(element)
+    return []
+
+
+def _find_running_text(blocks: list[Block]) -> None:
+    """Mark what stands between passages of the body text, heads one, or is an item beside others that are no links."""
+    own = [block for block in blocks if block.element.in_body_text and block.element.furniture < 1]
+    headline = next((number for number, block in enumerate(own) if block.element.holds_headline), 0)
+    passages = [number for number, block in enumerate(own) if block.is_passage and number >= headline] or [0]
+    mixed = {block.element.parent for block in own if block.link_share < 0.5 and block.element.tag in ITEM_TAGS}
+    for number, (block, following) in enumerate(zip(own, own[1:] + own[-1:])):
+        element = block.element
+        block.is_woven_in = (
+            passages[0] < number < passages[-1]
+            or (element.tag in HEADING_TAGS and (element.holds_headline or following.link_share < 0.5))
+            or (element.tag in ITEM_TAGS and element.parent in mixed)
+            or (element.tag == "p" and block.ends_sentence)
+        )
 
 
 def _sections_of_text(elements: list[Element], body: Element) -> Iterator[Element]:
     """Sibling sections of which one holds ``body``, or which together have more prose than it."""
     siblings, lineage = defaultdict(list), set(body.lineage())
     for element in elements:
-        if element.tag == "section" and not element.furniture and element.in_article == body.in_article:
+        if element.tag == "section" and element.furniture < 1 and element.in_article == body.in_article:
             siblings[element.parent].append(element)
     for sections in siblings.values():
         outweigh = len(sections) > 1 and sum(section.prose for section in sections) > body.prose
@@ -311,6 +394,6 @@ def _comparable_branches(elements: list[Element], body: Element) -> Iterator[Ele
     branches = {element.parent: element for element in body.lineage()}
     for element in elements:
         branch = branches.get(element.parent, element)
-        if branch is not element and branch.tag == element.tag and not element.furniture:
+        if branch is not element and branch.tag == element.tag and element.furniture < 1:
             if 3 * element.prose >= branch.prose:
                 yield from (branch, element)

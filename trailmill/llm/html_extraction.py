@@ -4,10 +4,11 @@ A classifier gives each block the log-odds of being content. They become its cap
 if negative. Blocks that follow each other or lie close in the element tree are tied by edges, so a block with weak
 evidence takes the label of its surroundings. The cut is the labelling of least total cost.
 
-The classifier adds what the markup says to a logistic model of the text's shape, which is learnt from the blocks
-whose markup leaves no doubt and decides where the markup says little.
+The classifier is one linear model, in which no sign settles a block alone. The weights of the text's shape are learnt
+from the blocks whose markup leaves no doubt. Those of the markup are given, since it supplies the labels.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -26,10 +27,9 @@ from trailmill.llm.texts import whole_text, with_measures
 # Weights before training, for: a constant, doublings of the word count, quarters of link text, a closing
 # sentence mark, and being a heading.
 PRIOR_WEIGHTS = (-1.5, 0.4, -1.0, 0.7, 1.0)
-# Log-odds from the markup, and the most that shape may add or take.
-_FURNITURE, _LINK_LIST, _OUTSIDE_BODY_TEXT, _IN_BODY_TEXT, _IN_ARTICLE, _SHAPE_LIMIT = -12.0, -6.0, -3.0, 2.0, 2.0, 2.5
-# Log-odds outside the densest text where no markup rules a block out. The shape of prose outweighs them.
-_BESIDE_BODY_TEXT = -1.0
+# Weights for: a constant, being furniture, the share of links outside running text, and lying in the body text, in
+# its article, or apart from it.
+MARKUP_WEIGHTS = (-1.0, -12.0, -4.0, 3.0, 2.0, -2.5)
 # The cost of parting two blocks that follow each other, and what being siblings in the tree adds to it.
 _ADJACENCY, _PROXIMITY = 0.25, 1.0
 _CAPACITY_PER_NAT = 1_000
@@ -86,8 +86,8 @@ def _extract(batch: pa.RecordBatch, weights: Sequence[float]) -> dict:
 
 def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = (block for batch in batches for html in batch["text"].to_pylist() for block in page_blocks(html))
-    certain = (block for block in blocks if block.element.furniture or block.element.in_article)
-    counts = Counter((_shape(block), not block.element.furniture) for block in certain)
+    certain = (block for block in blocks if block.element.furniture == 1 or block.element.in_article)
+    counts = Counter((_shape(block), block.element.furniture < 1) for block in certain)
     rows = [{"shape": shape, "is_content": label, "blocks": count} for (shape, label), count in counts.items()]
     if rows:
         yield pa.RecordBatch.from_pylist(rows)
@@ -95,17 +95,22 @@ def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _shape(block: Block) -> tuple[int, ...]:
     doublings = min((block.text.count(" ") + 1).bit_length(), 8)
-    return 1, doublings, round(4 * block.link_share), int(block.ends_sentence), int(block.element.tag in HEADING_TAGS)
+    return 1, doublings, round(4 * _menu_share(block)), int(block.ends_sentence), int(block.element.tag in HEADING_TAGS)
 
 
-def _log_odds(block: Block, weights: Sequence[float]) -> float:
+def _markup(block: Block) -> tuple[float, ...]:
     element = block.element
-    shape = max(-_SHAPE_LIMIT, min(sum(w * x for w, x in zip(weights, _shape(block))), _SHAPE_LIMIT))
-    outside = _OUTSIDE_BODY_TEXT if element.ruled_out else _BESIDE_BODY_TEXT
-    place = _IN_BODY_TEXT + _IN_ARTICLE * element.in_article if element.in_body_text else outside
-    is_headline = element.holds_headline and element.tag in HEADING_TAGS
-    is_link_list = block.link_share > 0.6 and not (is_headline or (element.tag == "p" and block.ends_sentence))
-    return shape + place + _FURNITURE * element.furniture + _LINK_LIST * is_link_list
+    in_own_article = element.in_body_text and element.in_article
+    return 1, element.furniture, _menu_share(block), element.in_body_text, in_own_article, element.is_apart
+
+
+def _menu_share(block: Block) -> float:
+    """From 0 where half of a block is links to 1 where all of it is."""
+    return 0.0 if block.is_woven_in else max(2 * block.link_share - 1, 0.0)
+
+
+def _log_odds(block: Block, weights: Sequence[float]) -> float:
+    return math.sumprod(weights, _shape(block)) + math.sumprod(MARKUP_WEIGHTS, _markup(block))
 
 
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
@@ -123,7 +128,7 @@ def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
 
 def _closeness(a: Element, b: Element) -> float:
     """1 for siblings, halved for each further step through the tree, and 0 across the edge of furniture."""
-    if a.furniture != b.furniture:
+    if abs(a.furniture - b.furniture) > 0.5:
         return 0.0
     if a.parent is b.parent:
         return 1.0
