@@ -4,13 +4,18 @@ import random
 import re
 import statistics
 import string
+import sysconfig
+from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table_rows, texts_table
 from trailmill.llm import jobs
 from trailmill.llm.secret_examples import FINDINGS, starter_findings
-from trailmill.llm.secret_scan import scan_secrets, train_secret_forest
+from trailmill.llm.secret_scan import forest_of, scan_secrets, train_secret_forest
 from trailmill.schemas import literal_table
 
 HEX, BASE62 = "0123456789abcdef", string.ascii_letters + string.digits
@@ -66,6 +71,37 @@ def test_credentials_inside_other_values_and_in_other_syntaxes_are_masked(spark,
     assert_masked(spark, forest, lines)
 
 
+def test_short_passwords_and_those_that_people_choose_are_masked(spark, forest):
+    lines = {
+        "the password is {}": "xK9#mQ2vLp",
+        "pwd={}": "a8F3k",
+        "password={}": "Xk3;9fjQ2mZp81",
+        'password = "{}"': "Summer2019!",
+        "password = '{}'": "iloveyou123",
+        "secret: {}": "dragonmonkey77",
+        "postgres://app:{}@db/x": "Tiger2020",
+        'passphrase = "{}"': "correct horse battery staple",
+        "mysql://root:{}@db.example.com/shop": "p@ssW0rd9",
+    }
+    assert_masked(spark, forest, lines)
+
+
+def test_real_code_that_the_forest_has_not_seen_is_left_alone(spark, forest):
+    modules = [path.read_text("utf-8") for path in sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))]
+    rows = scanned(spark, modules, forest)
+    masked = [row.text[max(span.start - 20, 0) : span.end] for row in rows for span in row.secrets]
+    assert sum(row.n_candidates for row in rows) > 5_000 and len(masked) <= 10, masked
+
+
+def test_the_arrays_give_the_probabilities_of_the_trained_model(spark):
+    features = np.random.default_rng(0).integers(0, 9, (400, 5)).astype(float)
+    rows = [(own.tolist(), float((own[0] + own[1] * own[2]) % 7 > 3)) for own in features]
+    table = literal_table(spark, rows, "own array<double>, label double").withColumn("features", array_to_vector("own"))
+    model = RandomForestClassifier(numTrees=5, maxDepth=4, seed=1).fit(table)
+    expected = [row.probability[1] for row in model.transform(table).collect()]
+    assert forest_of(spark, model, frozenset()).probabilities(features) == pytest.approx(expected)
+
+
 def test_issued_keys_need_no_digit(spark, forest):
     keys = ["AKIA" + made_up(16, string.ascii_uppercase, seed) for seed in range(100)]
     assert {row.redacted for row in scanned(spark, keys, forest)} == {"[SECRET]"}

@@ -7,11 +7,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
-# Words that announce a credential, and words that announce a harmless string of the same look.
+# Words that announce a credential, one that a person made up, and a harmless string of the same look.
 SECRET_WORDS = tuple(
     "apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret "
     "token".split()
 )
+PASSWORD_WORDS = ("pass", "passphrase", "passwd", "password", "pwd", "secret")
 HARMLESS_WORDS = tuple(
     "build checksum color commit date digest etag file hash host id image integrity md name order path phone ref "
     "revision sha time url user uuid version".split()
@@ -27,7 +28,7 @@ ISSUER_PREFIXES = tuple(
     "AKIA ASIA AIza eyJ ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp-".split()
 )
 # Common words of placeholders, identifiers and prose about accounts.
-DICTIONARY = frozenset(
+PLACEHOLDER_WORDS = frozenset(
     "access account admin api application auth before cache change changed class client code config connection context "
     "create current data database default demo dummy empty enter env environ error example expired factory fake false "
     "field file form from get handler hash header here hidden index input insert invalid item key label length list "
@@ -36,10 +37,12 @@ DICTIONARY = frozenset(
     "request required reset response result sample secret self server service session settings should store string "
     "system test text this todo token true type undefined unknown update user valid value variable with your".split()
 )
+# Words that hold a sentence together, and so tell a message from a passphrase.
+LINKING_WORDS = frozenset("a an and are as at be by for if in is it must no not of on or please that the to".split())
 
-KINDS = ("private_key", "url_password", "assigned", "token")
+KINDS = ("private_key", "url_password", "named", "assigned", "token")
 # Every candidate has one of these, so a text without any needs no closer look.
-CANDIDATE_SIGN = r"[:=]|</|--|[\w+/.-]{16}"
+CANDIDATE_SIGN = rf"[:=]|</|--|[\w+/.-]{{16}}|(?i:{'|'.join(SECRET_WORDS)}) (?:is|was) "
 # White space in a key block, which is escaped where the block stands in a string.
 _GAP = r"(?:\s|\\[rn])"
 _KEY_LINE = r"[A-Za-z0-9+/]{30,}+=*+"
@@ -47,6 +50,9 @@ _KEY_LINE = r"[A-Za-z0-9+/]{30,}+=*+"
 _SAME_FIELD = r"(?![?&;](?:amp;)?[A-Za-z_][\w-]{0,40}=|</)"
 # An address, a further assignment or a key block is no value, for it would hide the candidates inside it.
 _NOT_NESTED = r"""(?![\w+:]{1,30}://|[A-Za-z_.-]{1,40}=["']?\w|-----)"""
+_AFTER_SECRET_WORD = f"(?i:{'|'.join(f'(?<={word})' for word in SECRET_WORDS)})"
+_NAMING = rf"""(?:["']?[ \t]{{0,20}}(?:=>|:=|[:=](?!=|//))[ \t]*+
+    | \ (?:is|was)(?:\ now)?+:?\ (?!(?:{"|".join(sorted(LINKING_WORDS))})\s) | (?<=--password)\ )"""
 _ISSUED = "|".join(ISSUER_PREFIXES)
 # A token runs through slashes, as base64 does, except that an issued key in a path is a token of its own.
 _SLASH = rf"/(?!(?={_ISSUED})[\w+/.-]{{16}})"
@@ -59,7 +65,13 @@ _CANDIDATE = re.compile(
           {_KEY_LINE}(?:{_GAP}++{_KEY_LINE})*+
           (?:(?:{_GAP}++[A-Za-z0-9+/=]++){{1,2}}(?={_GAP}*+-----END))?
       )
-    | ://[^\s:/@]*:(?P<url_password>[^\s/@]{{4,}})@
+    | ://[^\s:/@]*:(?P<url_password>[^\s/]+)@
+    | (?={_NAMING}){_AFTER_SECRET_WORD}{_NAMING}["']?(?:(?:Bearer|Basic)\ )?{_NOT_NESTED}
+      (?P<named>
+          (?<=")(?:{_SAME_FIELD}[^\n"])++(?=")
+        | (?<=')(?:{_SAME_FIELD}[^\n'])++(?=')
+        | (?:{_SAME_FIELD}[.,;)]*+{_SAME_FIELD}[^\s"'`,;.)])++
+      )
     | (?:=>|[:=](?!//|>)|>(?=[^\s<>]+</)|(?<!-)--[A-Za-z][\w-]{{1,40}}\ )
       [ \t]*["']?(?:(?:Bearer|Basic)\ )?{_NOT_NESTED}
       (?P<assigned>
@@ -73,6 +85,8 @@ _CANDIDATE = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The digits and marks that people add to a word to make a password of it.
+_ENDING = re.compile(r"[0-9!?#$*@]*\Z")
 _CONTEXT_CHARS, _CONTEXT_WORDS = 60, 4
 
 
@@ -89,6 +103,7 @@ def find_candidates(text: str) -> Iterator[Candidate]:
     """Key blocks, passwords in addresses, assigned values and long tokens, in order and without overlap.
 
     A value is assigned by a sign, as the content of an element, or as the argument of a command's option.
+    After a secret word it is *named*, and may have any length, follow "is", or hold spaces between quotes.
     A long token needs an issuer's prefix, a digit, or a word nearby that announces a credential.
     """
     done = 0
@@ -114,12 +129,18 @@ def candidate_features(text: str, candidate: Candidate, path: str, dictionary: f
         value.startswith(ISSUER_PREFIXES),
         -sum(count / size * math.log2(count / size) for count in Counter(value).values()),
         *(classes.count(kind) / size for kind in "9Aa."),
-        *(sum(map(value.count, marks)) for marks in (".", "-", "/", "<{[(")),
+        *(sum(map(value.count, marks)) for marks in (".", "-", "/", "<{[(", "_", " ", "\\%:")),
+        *(kind in classes for kind in "9Aa"),
+        *("9Aa.".index(classes[end]) for end in (0, -1)),
+        len(_ENDING.search(value[-8:])[0]),
+        sum(word in LINKING_WORDS or word in SECRET_WORDS for word in value.lower().split()),
+        *(mark in text[max(candidate.start - 1, 0) : candidate.start].replace("'", '"') for mark in '" '),
         sum(count for (a, b), count in steps.items() if a != b) / size,
         (steps["9a"] + steps["a9"] + steps["9A"] + steps["A9"]) / size,
         steps["aA"] / size,
         sum(0 <= ord(b) - ord(a) <= 1 for a, b in pairwise(value)) / size,
-        _coverage(value.lower(), dictionary),
+        *(_coverage(value.lower(), words) for words in (dictionary, PLACEHOLDER_WORDS)),
+        _distance(before, PASSWORD_WORDS),
         *(not in_path.isdisjoint(words) for words in PATH_WORDS),
         *(_distance(near, words) for near in (before, after) for words in (SECRET_WORDS, HARMLESS_WORDS)),
     ]

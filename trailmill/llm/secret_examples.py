@@ -1,17 +1,37 @@
 """Labelled findings to start from, for teams that have not yet reviewed findings of their own.
 
-All values are drawn at random in the formats that credentials and their look-alikes have. None is a real credential.
+The secrets are drawn at random in the forms that machines and people give them. None is a real credential. Some of
+the false positives are drawn likewise, and the others are what the patterns find in real code and documentation: some
+packages of Python's standard library, which every installation has.
 """
 
 import random
+import re
 import string
+import sysconfig
 import uuid
+from collections import Counter
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmill.llm.secret_candidates import DICTIONARY, HARMLESS_WORDS, ISSUER_PREFIXES, PATH_WORDS, SECRET_WORDS
+from trailmill.llm.secret_candidates import (
+    HARMLESS_WORDS,
+    ISSUER_PREFIXES,
+    LINKING_WORDS,
+    PASSWORD_WORDS,
+    PATH_WORDS,
+    PLACEHOLDER_WORDS,
+    SECRET_WORDS,
+    find_candidates,
+)
 from trailmill.schemas import literal_table
 
+HARMLESS_PACKAGES = (
+    "asyncio collections ctypes email http importlib json logging multiprocessing pydoc_data re tomllib unittest "
+    "urllib xml xmlrpc zipfile zoneinfo"
+).split()
 FINDINGS = "path string, text string, value string, is_secret boolean"
 _HEX = "0123456789abcdef"
 _CAPITALS = string.ascii_uppercase + string.digits
@@ -28,24 +48,91 @@ _ASSIGNMENTS = (
     "--{} {}",
     "/list?user=me&{}={}&page=2",
     "Host=db;{}={};User=me",
+    "connect({}='{}', port=80)",
 )
-_WORDS = sorted(DICTIONARY)
-_NEUTRAL_WORDS = sorted(DICTIONARY.difference(SECRET_WORDS, HARMLESS_WORDS))
+_WORDS = sorted(PLACEHOLDER_WORDS)
+_NEUTRAL_WORDS = sorted(PLACEHOLDER_WORDS.difference(SECRET_WORDS, HARMLESS_WORDS))
 
 
-def starter_findings(spark: SparkSession, count: int = 4_000, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``FINDINGS``, half of them secrets; ``text`` is a line that holds the ``value``."""
+def starter_findings(spark: SparkSession, count: int = 9_000, seed: int = 0) -> DataFrame:
+    """``count`` rows of ``FINDINGS``, two in five of them secrets; ``text`` is a passage that holds the ``value``."""
     draw = random.Random(seed)
+    makers = (_secret, _secret, _password) * 2 + (_look_alike,) * 3 + (_harmless_value, *(_real_text,) * 5)
     rows = []
     for number in range(count):
-        is_secret = number % 2 == 0
-        phrase, value = _secret(draw) if is_secret else _look_alike(draw)
+        maker = makers[number % len(makers)]
+        (phrase, value), is_secret = maker(draw), maker in (_secret, _password)
         folders = draw.choices([*PATH_WORDS, _NEUTRAL_WORDS], [1, 0.2, 3, 8] if is_secret else [2, 1, 1, 8])[0]
         before, after = (" ".join(draw.choices(_NEUTRAL_WORDS, k=draw.randrange(4))) for _ in range(2))
-        rows.append(("/".join(draw.choices(folders, k=2)), f"{before} {phrase} {after}", value, is_secret))
+        rows.append(("/".join(draw.choices(folders, k=2)), f"{before} {phrase} {after}".strip(), value, is_secret))
     return literal_table(spark, rows, FINDINGS)
 
 
+@cache
+def common_words() -> tuple[str, ...]:
+    """The words that the harmless packages use three times or more."""
+    counts = Counter(re.findall(r"\b[a-z]{3,12}\b", _harmless_text().lower()))
+    return tuple(sorted(word for word, count in counts.items() if count >= 3))
+
+
+@cache
+def _harmless_text() -> str:
+    library = Path(sysconfig.get_path("stdlib"))
+    files = sorted(path for package in HARMLESS_PACKAGES for path in (library / package).rglob("*.py"))
+    return "\n".join(path.read_text("utf-8", "replace") for path in files if not path.name.startswith("test"))
+
+
+@cache
+def _harmless_findings() -> tuple[list[tuple[str, str]], ...]:
+    """The passages and values of all candidates, and of those that most resemble secrets."""
+    text, everything, with_digit, named = _harmless_text(), {}, {}, {}
+    for found in find_candidates(text):
+        value = text[found.start : found.end]
+        everything[value] = finding = text[max(found.start - 60, 0) : found.end + 60], value
+        if re.search(r"\d", value):
+            with_digit[value] = finding
+        if found.kind == "named":
+            named[value] = finding
+    return tuple(list(own.values()) for own in (everything, with_digit, named) if own)
+
+
+def _real_text(draw: random.Random) -> tuple[str, str]:
+    return draw.choice(draw.choice(_harmless_findings())) if _harmless_findings() else _look_alike(draw)
+
+
+def _harmless_value(draw: random.Random) -> tuple[str, str]:
+    """An expression, a word, a small number or a message where a secret might stand."""
+    word, form = draw.choice(common_words() or _WORDS), draw.random()
+    if form < 0.2:
+        words = [word, *draw.choices(_WORDS, k=2), *draw.sample(sorted(LINKING_WORDS), draw.randint(1, 2))]
+        value = " ".join(draw.sample(words, len(words))).capitalize() + draw.choice(["", ".", ":"])
+        return f'{draw.choice(SECRET_WORDS)}: "{value}"', value
+    expression = draw.choice(["{}.{}", "{}_{}", "{}({})", "{}[{}]", "self.{}", "${}"]).format(word, draw.choice(_WORDS))
+    value = draw.choice([expression, expression, word, word.title(), _spoken(draw), str(draw.randrange(300))])
+    return (f"{draw.choice(SECRET_WORDS)} is {value}" if form < 0.4 else _assigned(draw, SECRET_WORDS, value)), value
+
+
+def _password(draw: random.Random) -> tuple[str, str]:
+    """What a person would choose: words with digits or marks, a few random characters, or a passphrase."""
+    known = draw.choices(common_words() or _WORDS, k=6)
+    words = [draw.choice([word, _spoken(draw)[: draw.randint(4, 8)]]) for word in known]
+    name, form = draw.choice(PASSWORD_WORDS), draw.random()
+    if form < 0.12:
+        value = " ".join(words[: draw.randint(3, 6)]) + draw.choice(["", "", f" {draw.randrange(100)}"])
+        return draw.choice(['{} = "{}"', "{}: '{}'", '{}="{}"']).format(name, value), value
+    if form < 0.35:
+        marks = draw.choice(["", "", *"!#$%&*@;^"])
+        chars = _chars(draw, _BASE62, 1, 11) + _chars(draw, string.digits, 1, 1) + words[0][:2].title() + marks
+        value = chars[0] + "".join(draw.sample(chars[1:], len(chars) - 1))
+    else:
+        stem = "".join(map(draw.choice([str.lower, str.title]), words[: draw.choice([1, 1, 2, 3])]))
+        stem = stem.translate(str.maketrans("aeios", "@310$")) if draw.random() < 0.2 else stem
+        number = draw.choice([draw.randrange(100), draw.randrange(1_000), draw.randint(1950, 2030), 123, 1234])
+        value = f"{stem}{draw.choice([*[''] * 8, '@', '#'])}{number}{draw.choice(['', '', '', '!', '!', '$', '?'])}"
+    in_address = f"{draw.choice(['amqp', 'https', 'mysql'])}://{words[5]}:{value}@{words[4]}/{words[3]}"
+    return draw.choices([_assigned(draw, (name,), value), f"{name} is {value}", in_address], [4, 1, 1])[0], value
+
+
 def _secret(draw: random.Random) -> tuple[str, str]:
     form = draw.random()
     if form < 0.3:
@@ -84,7 +171,7 @@ def _look_alike(draw: random.Random) -> tuple[str, str]:
         value = draw.choice(
             [
                 draw.choice(["_", "-", ".", ""]).join(words),
-                "".join(map(str.title, words)) + draw.choice(["", "2", "123"]),
+                "".join(map(str.title, words)) + draw.choice(["", "", "2"]),
                 draw.choice(["{}", "<{}>", "${{{}}}"]).format("_".join(words).upper()),
                 draw.choice(["", *ISSUER_PREFIXES]) + draw.choice("xX*0") * draw.randint(8, 36),
                 draw.choice([string.ascii_lowercase, string.digits * 3, _HEX * 2])[: draw.randint(8, 26)],

@@ -11,16 +11,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmill.functions.columns import ColumnOrName, column
 from trailmill.llm.sampling import bounded_sample
-from trailmill.llm.secret_candidates import CANDIDATE_SIGN, DICTIONARY, candidate_features, find_candidates
+from trailmill.llm.secret_candidates import CANDIDATE_SIGN, candidate_features, find_candidates
+from trailmill.llm.secret_examples import common_words
 from trailmill.llm.texts import whole_text, with_measures
-from trailmill.scaling.scratch import materialize, scratch_folder
+from trailmill.scaling.scratch import materialize, passing_folder
 from trailmill.sources.folders import child
 
 _SCHEMA = """n_candidates bigint, secrets array<struct<start: bigint, end: bigint, kind: string, probability: double>>,
@@ -50,42 +51,41 @@ class SecretForest:
 
 def train_secret_forest(
     findings: DataFrame,
-    dictionary: frozenset[str] = DICTIONARY,
+    dictionary: frozenset[str] | None = None,
     max_training_rows: int = 100_000,
     trees: int = 40,
-    depth: int = 10,
+    depth: int = 12,
 ) -> SecretForest:
     """Learn from at most ``max_training_rows`` reviewed findings ``(path, text, value, is_secret)``.
 
     ``text`` is the line or passage around the ``value``. A finding is ignored if its text, value or label is null, or
     if no candidate overlaps its value. A null path is empty, and repeated rows count once. Without both a secret and
-    a false positive there is nothing to learn, and ValueError is raised.
+    a false positive there is nothing to learn, and ValueError is raised. The ``dictionary`` is by default
+    ``common_words``.
     """
-    spark = findings.sparkSession
+    dictionary = frozenset(common_words()) if dictionary is None else dictionary
     complete = findings.select("path", "text", "value", "is_secret").dropna(subset=["text", "value", "is_secret"])
     describe = partial(_describe_findings, dictionary=dictionary)
     examples = bounded_sample(complete, max_training_rows).mapInArrow(describe, "features array<double>, label double")
     examples = materialize(examples.withColumn("features", array_to_vector("features")))
     if examples.agg(F.min("label"), F.max("label")).first() != (0, 1):
         raise ValueError("Training needs findings of both kinds, secrets and false positives")
-    folder = scratch_folder(spark, "secret-forest")
     learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=0)
-    learner.fit(examples).save(folder)
-
-    saved = spark.read.parquet(child(folder, "data")).select("treeID", "nodeData.*")
-    nodes = saved.select(
-        "treeID",
-        "id",
-        "leftChild",
-        "rightChild",
-        F.col("split.featureIndex").alias("feature"),
-        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        (F.get("impurityStats", 1) / (F.get("impurityStats", 0) + F.get("impurityStats", 1))).alias("share"),
-    )
-    nodes = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    return forest_of(findings.sparkSession, learner.fit(examples), dictionary)
+
+
+def forest_of(spark: SparkSession, model: RandomForestClassificationModel, words: frozenset[str]) -> SecretForest:
+    """Spark ML shows the nodes of a model only in its saved form."""
+    counts = [F.get("impurityStats", label) for label in (0, 1)]
+    split = "split.featureIndex", F.get("split.leftCategoriesOrThreshold", 0)
+    with passing_folder(spark, "secret-forest") as folder:
+        model.save(folder)
+        saved = spark.read.parquet(child(folder, "data")).select("treeID", "nodeData.*")
+        nodes = saved.select("treeID", "id", "leftChild", "rightChild", *split, counts[1] / sum(counts)).toArrow()
+    nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
     _, ids, left, right, feature, threshold, share = (values.to_numpy() for values in nodes.columns)
     root = np.arange(len(ids)) - ids
-    return SecretForest(dictionary, np.unique(root), feature, threshold, root + left, root + right, share)
+    return SecretForest(words, np.unique(root), feature, threshold, root + left, root + right, share)
 
 
 def scan_secrets(
@@ -98,8 +98,8 @@ def scan_secrets(
     the column that tells where a text came from.
 
     A null text has no candidates and stays null, and a text without secrets stays as it is. A null path is empty.
-    Repeated rows get equal results. Other columns pass through, null or not, unless they bear one of the three names;
-    then they are replaced. An empty table stays empty.
+    Long texts are scanned whole, and repeated rows get equal results. Other columns pass through, null or not, unless
+    they bear one of the three names; then they are replaced. An empty table stays empty.
     """
     scan = partial(_scan, forest=forest, threshold=threshold, mask=mask)
     origin = F.coalesce(column(path).cast("string"), F.lit("")).alias("path")
@@ -133,11 +133,10 @@ def _describe_findings(batches: Iterator[pa.RecordBatch], dictionary: frozenset[
     for batch in batches:
         rows = []
         for path, text, value, is_secret in zip(*batch.to_pydict().values()):
-            start = text.find(value)
             rows += [
                 {"features": candidate_features(text, candidate, path or "", dictionary), "label": float(is_secret)}
                 for candidate in find_candidates(text)
-                if 0 <= start < candidate.end and candidate.start < start + len(value)
+                if value and value in text[max(candidate.start + 1 - len(value), 0) : candidate.end - 1 + len(value)]
             ]
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
