@@ -87,7 +87,8 @@ def test_a_crowd_of_near_copies_is_deduplicated_in_linear_work(spark, monkeypatc
 
 def test_the_sample_equals_all_pairs(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample_dir, "documents")}
-    assert by_id(jobs.shingle_duplicates(spark, sample_dir)) == all_pairs_join(texts, 3, 0.9)
+    without_counts = {doc_id: row[:2] + row[3:] for doc_id, row in all_pairs_join(texts, 3, 0.9).items()}
+    assert by_id(jobs.shingle_duplicates(spark, sample_dir)) == without_counts
 
 
 def test_very_long_texts_are_compared_whole(spark):

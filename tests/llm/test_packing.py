@@ -64,22 +64,42 @@ def test_sequences_are_padded_to_the_window_except_at_a_power_of_two(spark):
 
 def test_the_sample_is_packed_whole_with_little_padding(spark, sample_dir):
     docs, pieces = table_rows(sample_dir, "documents"), jobs.packed_pieces(spark, sample_dir).collect()
-    expected = [
-        (doc["doc_id"], start, len(ids[start : start + 2048]), zlib.crc32(ids[start : start + 2048]), len(ids))
-        for doc, ids in zip(docs, plain_ids([doc["text"] for doc in docs], jobs.default_tokenizer()))
-        for start in range(0, len(ids), 2048)
-    ]
-    assert sorted(piece[:5] for piece in pieces) == sorted(expected)
+    ids = dict(zip([doc["doc_id"] for doc in docs], plain_ids([doc["text"] for doc in docs], jobs.default_tokenizer())))
+    placed = Counter()
+    for doc_id, start, length, checksum, doc_tokens, *_ in sorted(pieces):
+        assert (start, doc_tokens) == (placed[doc_id], len(ids[doc_id]))
+        assert checksum == zlib.crc32(ids[doc_id][start : start + length])
+        placed[doc_id] += length
+    assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
     assert np.mean(sequence_sizes(pieces, 2048)) >= 0.985 * 2048
 
 
+@pytest.mark.parametrize("shortest, longest", [(1_100, 1_100), (1_030, 1_500), (700, 1_000), (10, 60), (1, 1)])
+def test_any_mix_of_lengths_needs_hardly_more_than_the_fewest_sequences(spark, shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, 5_000).tolist()
+    pieces = pack_pieces(literal_table(spark, [(n, 0, length) for n, length in enumerate(lengths)], LENGTHS)).collect()
+    placed = Counter()
+    for piece in sorted(pieces):
+        assert piece.start == placed[piece.doc_id]
+        placed[piece.doc_id] += piece.length
+    assert list(placed.values()) == lengths
+    assert len(sequence_sizes(pieces, 2048)) <= 1.01 * np.ceil(sum(lengths) / 2048)
+
+
+def test_pieces_that_the_plan_fits_together_are_not_cut(spark):
+    lengths = [1_000, 648, 395] * 200 + [1_500] * 40
+    pieces = pack_pieces(literal_table(spark, [(n, 0, length) for n, length in enumerate(lengths)], LENGTHS)).collect()
+    assert sum(piece.length == lengths[piece.doc_id] for piece in pieces) >= 0.95 * len(lengths)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns_in_any_partitioning(spark):
     docs = literal_table(spark, [(1, "a b"), (1, "a b"), (None, "a b c"), (None, None)] * 5, "doc_id long, text string")
     pieces = cut_into_pieces(docs.withColumn("length", F.lit("own")), jobs.default_tokenizer(), window=8)
     pieces = pieces.withColumns(dict.fromkeys(["offset", "piece", "piece_no", "rank", "units"], F.lit("own")))
     first, second = (pack_pieces(pieces.repartition(parts), window=8).collect() for parts in (1, 5))
     assert Counter(first) == Counter(second) and sum(sequence_sizes(first, 8)) == 55
-    assert Counter(row[:3] for row in first if row.rank == "own") == {(1, 0, 3): 10, (None, 0, 4): 5, (None, 0, 1): 5}
+    tokens = Counter((row.doc_id, row.start + at) for row in first if row.rank == "own" for at in range(row.length))
+    assert tokens == {(1, 0): 10, (1, 1): 10, (1, 2): 10, (None, 0): 10, (None, 1): 5, (None, 2): 5, (None, 3): 5}
 
 
 def test_a_window_that_is_no_multiple_of_the_unit_is_never_exceeded(spark):

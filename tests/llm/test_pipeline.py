@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from tests.llm.corpus import DOCUMENTS, edited, prose
 from tests.llm.test_packing import plain_ids, sequence_sizes
 from tests.outages import losing_shuffles, retried_stages
 from trailmill.llm.jobs import default_tokenizer
+from trailmill.scaling.scratch import shared_folder
 from trailmill.schemas import literal_table
 
 # A credential that is made up for the test.
@@ -84,16 +86,19 @@ def test_the_mix_repeats_and_drops_unchanged_rows(after):
 def test_every_mixed_row_is_packed(after):
     mixed = after["source_mix"]
     expected = Counter(
-        (row.doc_id, start, own[start : start + 2048].tobytes())
+        (row.doc_id, *token)
         for row, own in zip(mixed, plain_ids([row.text for row in mixed], default_tokenizer()))
-        for start in range(0, len(own), 2048)
+        for token in enumerate(own)
     )
-    assert Counter((piece.doc_id, piece.start, bytes(piece.token_ids)) for piece in after["packing"]) == expected
+    pieces = ((piece.doc_id, piece.start, np.frombuffer(piece.token_ids, "<u4")) for piece in after["packing"])
+    assert Counter((doc_id, *token) for doc_id, start, own in pieces for token in enumerate(own, start)) == expected
     assert np.mean(sequence_sizes(after["packing"], 2048)) >= 0.95 * 2048
 
 
-def test_a_whole_run_equals_its_stages(spark, folder, after):
+def test_a_whole_run_equals_its_stages_and_leaves_only_its_result(spark, folder, after):
+    earlier = set(Path(shared_folder(spark).removeprefix("file:")).glob("trailmill-*"))
     assert Counter(corpus_pipeline.run(spark, str(folder)).collect()) == Counter(after["packing"])
+    assert len(set(Path(shared_folder(spark).removeprefix("file:")).glob("trailmill-*")) - earlier) == 1
 
 
 def test_a_run_that_keeps_losing_shuffle_output_gives_the_same_rows(spark, folder, after):

@@ -48,7 +48,7 @@ _PREFIX_SCHEMA = "size bigint, prefix array<bigint>, most_own bigint"
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True, tile_shingles: int = 1_000_000
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True, tile_shingles: int = 250_000
 ) -> DataFrame:
     """``(doc_id, n_shingles, n_links, component_id, kept)`` for each document of ``(doc_id, text)``.
 

@@ -89,8 +89,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece's place with a checksum of its ids."""
     pieces = cut_into_pieces(_table(spark, data_dir, "documents"), default_tokenizer(), window=2_048, end_id=1)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digests, window=2_048)
+    packed, checksum = pack_pieces(pieces, window=2_048), F.crc32("token_ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
-    return jaccard_join(_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    return jaccard_join(_table(spark, data_dir, "documents"), width=3, threshold=0.9, count_links=False)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,26 +4,32 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmill.functions.columns import floor_div
+from trailmill.functions.columns import floor_div, sum_or_zero
 from trailmill.llm.packing_plan import Pattern, plan_packing
 from trailmill.llm.tokenizing import ID_BYTES
 from trailmill.scaling.numbering import with_offset
-from trailmill.scaling.scratch import stored
+from trailmill.scaling.scratch import materialize, scratch_tables, stored
 from trailmill.schemas import literal_table
 
 _SEATS = "units int, first_rank bigint, repeats bigint, first_sequence bigint, seat int"
 
 
-def pack_pieces(pieces: DataFrame, window: int = 2_048, depth: int = 3, max_units: int = 256) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, window: int = 2_048, depth: int = 3, max_units: int = 256, max_padding: float = 0.01
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces ``(doc_id, start, length)``, such as those of ``cut_into_pieces``.
 
     Lengths are rounded up to units, of which a window has ``max_units`` at most. Their histogram is all that is
     collected, and the plan made from it (``plan_packing``) is all that is broadcast. The pieces of each length are
-    then numbered, in an order given by a hash, and take the plan's seats by that number. Sequences count from 0, hold
-    ``window`` tokens at most and have no gaps. Payload columns are shuffled once, after the seats are known.
+    then numbered, in an order given by a hash, and take the plan's seats by that number.
+
+    A sequence that lacks at most ``max_padding`` of the window, in true tokens, is finished. Of the others, the
+    emptiest are given up, and their pieces are cut to fill the rest. So at most one sequence lacks more, whatever the
+    lengths. The parts of a piece get their own ``start``, ``length`` and, if there are any, ``token_ids``. Sequences
+    count from 0, hold ``window`` tokens at most and have no gaps. Payload is shuffled once, after all places are known.
 
     Every row is placed once, even if it repeats another or its id is null; equal rows may trade places between runs.
     A length that is null or outside 1 to ``window`` raises ValueError. Other columns pass through, but earlier ones
@@ -49,8 +55,16 @@ def pack_pieces(pieces: DataFrame, window: int = 2_048, depth: int = 3, max_unit
     seated = seated.filter(turn.between(0, F.col("repeats") - 1))
     seated = seated.withColumn("sequence_id", F.col("first_sequence") + turn)
     offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("seat")) - F.col("length")
-    places = seated.select("piece_no", "sequence_id", offset.alias("offset"))
-    return table.join(places.hint("shuffle_hash"), "piece_no").select("piece.*", "sequence_id", "offset")
+    with scratch_tables(pieces.sparkSession, "packing") as keep:
+        planned = keep(seated.select("piece_no", "sequence_id", offset.alias("offset"), "length"))
+        places = materialize(_filled(planned, window, math.floor(max_padding * window)))
+
+    part = {"start": F.col("piece.start") + F.col("skipped"), "length": F.col("length")}
+    if "token_ids" in pieces.columns:
+        span = (ID_BYTES * F.col("skipped") + 1).cast("int"), (ID_BYTES * F.col("length")).cast("int")
+        part["token_ids"] = F.substring("piece.token_ids", *span)
+    own = (part.get(name, F.col("piece")[name]).alias(name) for name in table.schema["piece"].dataType.names)
+    return table.join(places.hint("shuffle_hash"), "piece_no").select(*own, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, window: int = 2_048, pad_id: int = 0) -> DataFrame:
@@ -58,6 +72,9 @@ def assemble_sequences(packed: DataFrame, window: int = 2_048, pad_id: int = 0)
 
     The ids are padded to the window, unless their number is a power of two already. ``lengths`` tells where attention
     must stop. A group is one sequence, so it holds ``window`` ids at most.
+
+    A null ``doc_id`` stays in the list, and a sequence with a piece whose ids are null has null ids. Other columns are
+    ignored. An empty table gives no sequences.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
@@ -72,6 +89,36 @@ def assemble_sequences(packed: DataFrame, window: int = 2_048, pad_id: int = 0)
     )
 
 
+def _filled(planned: DataFrame, window: int, slack: int) -> DataFrame:
+    """``(piece_no, skipped, length, sequence_id, offset)`` once the emptiest sequences have filled the other open ones.
+
+    The pieces that are given up form one stream of tokens, and the free room another. Parts are where the two overlap.
+    """
+    used, first, room = F.col("used"), F.col("first"), F.col("room")
+    sizes = planned.groupBy("sequence_id").agg(F.sum("length").alias("used"))
+    sizes = with_offset(sizes, "rank", [used.desc(), "sequence_id"])
+    is_open = used < window - slack
+    finished, open_tokens = sizes.agg(F.count_if(~is_open), sum_or_zero(F.when(is_open, used))).first()
+    stays = F.col("rank") < finished - (-open_tokens // window)
+    ranked = planned.join(sizes, "sequence_id")
+
+    def by_stretch(rows: DataFrame, start: Column, size: Column) -> DataFrame:
+        stretches = F.sequence(floor_div(start, window), floor_div(start + size - 1, window))
+        return rows.withColumn("stretch", F.explode(stretches))
+
+    loose = with_offset(ranked.filter(~stays), "first", ["rank", "offset"], "length")
+    rooms = with_offset(sizes.filter(stays & is_open).withColumn("room", window - used), "room_start", ["rank"], "room")
+    start, stop = F.greatest(first, "room_start"), F.least(first + F.col("length"), F.col("room_start") + room)
+    parts = (
+        by_stretch(loose.select("piece_no", first, "length"), first, F.col("length"))
+        .join(by_stretch(rooms, F.col("room_start"), room), "stretch")
+        .filter((start < stop) & (floor_div(start, window) == F.col("stretch")))
+        .select("piece_no", start - first, stop - start, "rank", used + start - F.col("room_start"))
+    )
+    whole = ranked.filter(stays).select("piece_no", F.lit(0), "length", "rank", "offset")
+    return whole.union(parts).toDF("piece_no", "skipped", "length", "sequence_id", "offset")
+
+
 def _seats(plan: dict[Pattern, int], histogram: np.ndarray) -> Iterator[tuple[int, ...]]:
     """For each seat of each pattern, the run of piece ranks that takes it in a run of sequences."""
     next_rank = (np.cumsum(histogram) - histogram).tolist()
