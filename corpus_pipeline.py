@@ -1,13 +1,14 @@
 """From raw documents to packed training data: filter, deduplicate, redact, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
-return the columns that they were given. An empty table passes through every stage as an empty table.
+return the columns that they were given. An empty table passes through every stage as an empty table. Every stage
+reads a very long text whole. Other columns are never replaced, whatever their names, and packing ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmill.llm.compression_bands import apply_quality_rules, fit_floors
+from trailmill.llm.compression_bands import apply_quality_rules
 from trailmill.llm.jaccard_join import drop_near_duplicates
 from trailmill.llm.jobs import RECIPE, default_tokenizer
 from trailmill.llm.mixing import mix_sources, repeat_copies, with_size
@@ -15,13 +16,16 @@ from trailmill.llm.packing import pack_pieces
 from trailmill.llm.secret_examples import starter_findings
 from trailmill.llm.secret_scan import scan_secrets, train_secret_forest
 from trailmill.llm.tokenizing import cut_into_pieces
-from trailmill.scaling.scratch import scratch_tables, stored
+from trailmill.scaling.scratch import leaving_no_tables, scratch_folder, stored, written_to
 from trailmill.sources.folders import child, glob_escape
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them. Repeated rows stay."""
-    return apply_quality_rules(_beside_original(docs, "text"), fit_floors(docs)).filter("kept").select("original.*")
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Each text is judged alone, and one that is exactly at a limit stays. Repeated rows stay or go together.
+    """
+    return apply_quality_rules(_beside_original(docs, "text")).filter("kept").select("original.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +50,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row up to three times, with its id, so that the sources' words come near their weights.
 
-    Null is a source of its own, rows without words go, and repeated rows are drawn together.
+    Null is a source of its own, rows without words go, and repeated rows are drawn together. Rows that tie in the
+    draw are taken or left together.
     """
     sized = with_size(_beside_original(docs, "doc_id", "source", "text"))
     return repeat_copies(mix_sources(sized, RECIPE)).select("original.*")
@@ -56,6 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row for each piece, with its token ids and its place in a sequence of 2,048 tokens.
 
     Every row is packed, so a document that was mixed in twice is packed twice. A null text is the end id alone.
+    Pieces of equal length take their places in the order of a hash of their id and start.
     """
     pieces = cut_into_pieces(docs, default_tokenizer(), window=2_048, end_id=1)
     return pack_pieces(pieces, window=2_048).withColumn("ids_crc32", F.crc32("token_ids"))
@@ -71,13 +77,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet``. Each result is written to the shared folder and read again."""
+    """Apply the stages to ``documents.parquet``.
+
+    Each result is written to the shared folder and read again. Only the last of these tables remains.
+    """
     docs = spark.read.parquet(glob_escape(child(sf_dir, "documents.parquet")))
     *earlier, (last_name, last_stage) = STAGES
-    with scratch_tables(spark, "corpus") as keep:
-        for _, stage in earlier:
-            docs = keep(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+    result_folder = scratch_folder(spark, last_name)
+    with leaving_no_tables(spark, "corpus"):
+        for name, stage in earlier:
+            docs = stored(stage(spark, docs, sf_dir), name)
+        return written_to(last_stage(spark, docs, sf_dir), result_folder)
 
 
 def _beside_original(docs: DataFrame, *needed: str) -> DataFrame:
