@@ -75,6 +75,7 @@ def test_short_passwords_and_those_that_people_choose_are_masked(spark, forest):
     lines = {
         "the password is {}": "xK9#mQ2vLp",
         "pwd={}": "a8F3k",
+        "PGPASSWORD={} psql": "s9Dk2hx7",
         "password={}": "Xk3;9fjQ2mZp81",
         'password = "{}"': "Summer2019!",
         "password = '{}'": "iloveyou123",

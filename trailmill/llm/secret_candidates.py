@@ -85,6 +85,7 @@ _CANDIDATE = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_BEFORE_SECRET_ENDING = re.compile(rf"\A.+(?=(?:{'|'.join(word for word in SECRET_WORDS if len(word) > 4)})\Z)")
 # The digits and marks that people add to a word to make a password of it.
 _ENDING = re.compile(r"[0-9!?#$*@]*\Z")
 _CONTEXT_CHARS, _CONTEXT_WORDS = 60, 4
@@ -163,7 +164,8 @@ def _neighbours(text: str, candidate: Candidate) -> tuple[list[str], list[str]]:
 
 
 def _words(text: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(text)]
+    """The words of names in any style. One that ends in a long secret word, as PGPASSWORD does, counts as that."""
+    return [_BEFORE_SECRET_ENDING.sub("", word.lower()) for word in _NAME_WORD.findall(text)]
 
 
 def _distance(neighbours: list[str], words: tuple[str, ...]) -> int:
