@@ -83,31 +83,41 @@ def test_regions_are_connected_and_repeatable(spark, request, tmp_path, data):
         assert checked_regions(spark, folder, tmp_path) == first
 
 
-@pytest.mark.parametrize("task_edges", [MAX_TASK_EDGES.default, 300])
-def test_planted_districts_are_matched_even_if_no_task_holds_the_map(spark, tmp_path, task_edges):
+def test_planted_districts_are_matched_alike_whatever_a_task_may_hold(spark, tmp_path):
     rng, data = random.Random(4), Recordings()
     for number in range(900):
         north, east, size = 5 * rng.randrange(4), 5 * rng.randrange(3), 7 if number % 30 == 0 else 5
         cells = [(north + rng.randrange(size), east + rng.randrange(size)) for _ in range(4)]
         data.add(number, "a", [(lat / 100, lon / 100, at(0)) for lat, lon in cells])
     folder = data.write(tmp_path / "data")
-    with session_settings(spark, {MAX_TASK_EDGES.key: task_edges}):
-        found = checked_regions(spark, folder, tmp_path)
+    found = checked_regions(spark, folder, tmp_path)
+    with session_settings(spark, {MAX_TASK_EDGES.key: 60}):
+        assert checked_regions(spark, folder, tmp_path) == found
     planted = {(lat, lon): (lat // 5, lon // 5) for lat, lon in found}
     assert modularity(moves_in(folder), found) >= 0.95 * modularity(moves_in(folder), planted)
 
 
-@pytest.mark.parametrize("task_edges", [MAX_TASK_EDGES.default, 60])
-def test_no_cell_is_better_off_in_a_neighbouring_region(spark, tmp_path, task_edges):
+def test_no_cell_is_better_off_in_a_neighbouring_region(spark, tmp_path):
     rng, data = random.Random(2), Recordings()
     for number in range(150):
         north, east = 3 * rng.randrange(3), 3 * rng.randrange(2)
         cells = [(north + rng.randrange(4), east + rng.randrange(4)) for _ in range(3)]
         data.add(number, "a", [(lat / 100, lon / 100, at(0)) for lat, lon in cells])
     folder = data.write(tmp_path / "data")
-    with session_settings(spark, {MAX_TASK_EDGES.key: task_edges}):
-        found = checked_regions(spark, folder, tmp_path)
+    found = checked_regions(spark, folder, tmp_path)
     moves = moves_in(folder)
     changes = {(own, found[other]) for move in moves for own, other in itertools.permutations(move)}
     best_change = max(modularity(moves, found | {own: region}) for own, region in changes)
     assert best_change <= modularity(moves, found) + 1e-12
+
+
+def test_a_small_map_comes_close_to_the_best_of_all_its_divisions(spark, tmp_path):
+    rng, data = random.Random(0), Recordings()
+    for number in range(40):
+        start = rng.randrange(9)
+        data.add(number, "a", [(0.0, cell % 9 / 100, at(0)) for cell in (start, start + rng.choice([1, 1, 2, 4]))])
+    folder = data.write(tmp_path / "data")
+    found, moves, divisions = checked_regions(spark, folder, tmp_path), moves_in(folder), [()]
+    for _ in found:
+        divisions = [(*own, region) for own in divisions for region in range(max(own, default=-1) + 2)]
+    assert modularity(moves, found) >= 0.9 * max(modularity(moves, dict(zip(found, own))) for own in divisions)
