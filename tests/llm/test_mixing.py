@@ -94,3 +94,17 @@ def test_a_document_far_longer_than_its_target_is_passed_over(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert mix_sources(literal_table(spark, [], SIZES), jobs.RECIPE).collect() == []
+
+
+def test_the_documents_of_lowest_pareto_rank_are_the_ones_taken(spark):
+    sizes = np.random.default_rng(0).integers(1, 400, 500)
+    docs = literal_table(spark, [(doc_id, "web", int(size)) for doc_id, size in enumerate(sizes)], SIZES)
+    draw = F.xxhash64(F.lit(0), "doc_id", "size")
+    mixed = mix_sources(docs, Recipe([1], budget=1.4)).select("doc_id", "copies", draw)
+    _, copies, hashes = np.array(sorted(mixed.collect())).T
+    uniform, wanted = hashes.astype(np.uint64) / 2.0**64, 0.4 * sizes.sum()
+    inclusion = wanted * np.log1p(sizes) / (sizes * np.log1p(sizes)).sum()
+    by_rank = np.argsort(uniform / (1 - uniform) / (inclusion / (1 - inclusion)))
+    fits = np.cumsum(sizes[by_rank]) <= wanted
+    inside, outside = by_rank[fits], by_rank[~fits]
+    assert set(copies[inside]) == {2} and (copies[outside] - 1) @ sizes[outside] <= sizes[outside[0]]

@@ -1,5 +1,4 @@
 from collections import Counter
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,8 +9,9 @@ from tests.llm.corpus import DOCUMENTS, edited, prose
 from tests.llm.test_packing import plain_ids, sequence_sizes
 from tests.outages import losing_shuffles, retried_stages
 from trailmill.llm.jobs import default_tokenizer
-from trailmill.scaling.scratch import shared_folder
+from trailmill.scaling.scratch import leaving_no_tables
 from trailmill.schemas import literal_table
+from trailmill.sources.folders import matching_names
 
 # A credential that is made up for the test.
 SECRET = "9f3c1be07a55d2c48e61b0aa37f4d9c2"
@@ -96,9 +96,9 @@ def test_every_mixed_row_is_packed(after):
 
 
 def test_a_whole_run_equals_its_stages_and_leaves_only_its_result(spark, folder, after):
-    earlier = set(Path(shared_folder(spark).removeprefix("file:")).glob("trailmill-*"))
-    assert Counter(corpus_pipeline.run(spark, str(folder)).collect()) == Counter(after["packing"])
-    assert len(set(Path(shared_folder(spark).removeprefix("file:")).glob("trailmill-*")) - earlier) == 1
+    with leaving_no_tables(spark, "test") as scratch:
+        assert Counter(corpus_pipeline.run(spark, str(folder)).collect()) == Counter(after["packing"])
+        assert len(matching_names(spark, scratch, "*")) == 1
 
 
 def test_a_run_that_keeps_losing_shuffle_output_gives_the_same_rows(spark, folder, after):

@@ -1,17 +1,22 @@
 import math
+import re
 import shutil
 import statistics
 import zlib
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table_rows, texts_table
 from trailmill.llm import jobs
-from trailmill.llm.quality_classifier import Ftrl, score_quality, train_quality_classifier
+from trailmill.llm.quality_classifier import HASH_BITS, Ftrl, score_quality, train_quality_classifier
 from trailmill.llm.sampling import bounded_sample
+from trailmill.llm.texts import HASH_STEP
 from trailmill.schemas import literal_table
 
 LABELS = "doc_id bigint, label int"
@@ -97,3 +102,33 @@ def test_held_out_documents_are_scored_well_without_their_labels(spark, sample_d
     shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
     assert by_id(jobs.quality_scores(spark, str(tmp_path))) == result
+
+
+def plain_score(text, weights):
+    """The dot product, one feature at a time."""
+
+    def weight(*tokens):
+        step = int(HASH_STEP)
+        return weights[reduce(lambda a, b: ((a ^ a >> 29) * step + b) * step % 2**64, tokens) >> 64 - HASH_BITS]
+
+    def kind(byte):
+        return ord("a" if byte > 127 or chr(byte).islower() else re.sub("[A-Z]", "A", re.sub("[0-9]", "0", chr(byte))))
+
+    words = (text or "").encode().split()
+    spellings = [xxhash.xxh3_64_intdigest(word.decode().lower().encode()) for word in words]
+    pairs = list(pairwise(spellings))
+    shapes = [kind(word[0]) << 9 | kind(word[-1]) << 1 | (len(word) < 5) for word in words]
+    repeats = [0, *((pair in pairs[:at]) + 2 * (pair[0] == pair[1]) for at, pair in enumerate(pairs))][: len(words)]
+    margin = sum(weight(length, 0) for length in range(1, int(2 * math.log2(len(words) + 1)) + 2)) / 4
+    for family, grams in enumerate([set(zip(spellings)), set(pairs)], start=1):
+        margin += sum(weight(*gram, family) / math.sqrt(len(grams)) for gram in grams)
+    for family, grams in enumerate([zip(shapes), pairwise(shapes), zip(repeats), pairwise(repeats)], start=3):
+        margin += sum(weight(*gram, family) / len(words) for gram in grams)
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_scores_equal_features_and_dot_products_worked_out_one_by_one(spark):
+    weights = np.random.default_rng(0).normal(0, 0.5, 1 << HASH_BITS)
+    texts = [*ODD_TEXTS[:7], *ODD_TEXTS[8:], *(prose(seed, 150, "bb").title() for seed in range(3))]
+    for row in score_quality(texts_table(spark, texts), weights).collect():
+        assert row.score == pytest.approx(plain_score(row.text, weights))
