@@ -112,3 +112,35 @@ def test_merged_users_keep_their_spelling_and_get_the_delivered_flag(spark, tmp_
     )
     expected = [("010", False, "updated"), ("10", True, "inserted"), ("020", True, "kept"), ("030", False, "updated")]
     assert_gives(spark, "merge_users", folder, [*expected, ("gone", None, "kept")])
+
+
+def test_points_pair_up_by_id_and_not_by_time(spark, tmp_path):
+    data = northward((0, 50), (1, 10), (2, 30))
+    data.add(2, "b", [(5.0, 5.0, at(20))], "bus")
+    folder = data.write(tmp_path)
+    second, third = (0.01, 0.0, 100, at(10)), (0.02, 0.0, 100, at(30))
+    pairs = [(2, 1, 2, *second, 0.0, 0.0, 100, at(50)), (3, 1, 3, *third, *second)]
+    assert_gives(spark, "consecutive_points", folder, pairs)
+    attached = JOBS["points_with_activity"](spark, folder).select("point_id", "user_id", "start_date_time")
+    assert_same_rows(attached.collect(), [(1, "a", at(50)), (2, "a", at(50)), (3, "a", at(50)), (4, "b", at(20))])
+    own = JOBS["user_activities"](spark, folder, user_id="b").select("transportation_mode", "end_date_time")
+    assert_same_rows(own.collect(), [("bus", at(20))])
+
+
+def test_five_minutes_cut_a_recording_and_the_step_belongs_to_neither_part(spark, tmp_path):
+    folder = northward((0, 0), (1, 299), (5, 599), (7, 0)).write(tmp_path)
+    parts = JOBS["split_at_gaps"](spark, folder).select("segment_no", "point_count", "distance_km")
+    assert_same_rows(parts.collect(), [(1, 2, STEP_KM), (2, 2, 2 * STEP_KM)])
+
+
+def test_who_met_who_travelled_together_and_whose_track_is_nearest(spark, tmp_path):
+    data = Recordings()
+    for number, (user, north, minutes) in enumerate([("a", 0, 3), ("b", 0.04, 3), ("c", 0.08, 1), ("d", 1, 3)]):
+        data.add(number, user, [(north / 100, 0.0, at(60 * minute)) for minute in range(minutes)])
+    folder, apart_m = data.write(tmp_path), 40 * STEP_KM
+    met = [("a", "b", 7, at(0), at(120), apart_m), ("b", "c", 2, at(0), at(60), apart_m)]
+    assert_gives(spark, "user_encounters", folder, met)
+    groups = [("a", 1, "a", 2), ("b", 1, "a", 2), ("c", 0, "c", 1), ("d", 0, "d", 1)]
+    assert_gives(spark, "companion_groups", folder, groups)
+    nearest = JOBS["nearest_trajectories"](spark, folder, k=2, probe_id=3).collect()
+    assert_same_rows(nearest, [(3, 2, 0.92 * STEP_KM), (3, 1, 0.96 * STEP_KM)])

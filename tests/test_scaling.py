@@ -18,6 +18,7 @@ from trailmill.functions import arrays
 from trailmill.scaling import crowds, intervals, scratch
 from trailmill.scaling.components import connected_components
 from trailmill.scaling.concurrent import run_together
+from trailmill.scaling.joins import join_salted
 from trailmill.scaling.numbering import with_offset
 from trailmill.scaling.overlaps import longest_overlaps
 from trailmill.scaling.paths import shortest_costs
@@ -184,3 +185,14 @@ def test_scratch_tables_go_when_their_block_ends_and_nothing_else_does(spark):
         raise ConnectionError("made-up crash")
     assert passing_files and not any(folders.exists(spark, path) for path in passing_files)
     assert lasting.count() == 3
+
+
+def test_a_salted_join_loses_no_row_and_spreads_the_largest_group(spark):
+    members = spark.range(9_000).withColumn("key", F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id") % 50))
+    groups = members.filter("key != 7").groupBy("key").count()
+    plain = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, {**plain, "spark.sql.shuffle.partitions": 16}):
+        joined = join_salted(members, groups, "key", "count", "left")
+        rows = joined.select("key", "id", "count", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in rows], members.join(groups, "key", "left").collect())
+    assert len({partition for key, _, _, partition in rows if key == -1}) > 6

@@ -67,13 +67,13 @@ def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def leaving_no_tables(spark: SparkSession, purpose: str) -> Iterator[None]:
+def leaving_no_tables(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Remove all scratch folders that this thread makes in the block, also those of ``stored``, when it ends."""
     with passing_folder(spark, purpose) as folder:
         earlier = spark.sparkContext.getLocalProperty(_ENCLOSING_FOLDER)
         spark.sparkContext.setLocalProperty(_ENCLOSING_FOLDER, folder)
         try:
-            yield
+            yield folder
         finally:
             spark.sparkContext.setLocalProperty(_ENCLOSING_FOLDER, earlier)
 

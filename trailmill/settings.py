@@ -1,6 +1,6 @@
 """Size limits at which a job changes its plan.
 
-Results do not depend on them, except that ``MAX_TASK_EDGES`` can move the borders between regions of movement.
+Results do not depend on them.
 Each is an ordinary Spark setting, for example ``--conf spark.trailmill.maxGroupRows=200000``.
 """
 
