@@ -164,6 +164,7 @@ def test_a_failure_surfaces_after_the_other_actions_have_finished(spark):
 
 def session_stub(master, conf):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    context.getLocalProperty = lambda name: None
     return SimpleNamespace(sparkContext=context, conf=conf)
 
 
