@@ -4,8 +4,8 @@ A classifier gives each block the log-odds of being content. They become its cap
 if negative. Blocks that follow each other or lie close in the element tree are tied by edges, so a block with weak
 evidence takes the label of its surroundings. The cut is the labelling of least total cost.
 
-The classifier is one linear model, in which no sign settles a block alone. The weights of the text's shape are learnt
-from the blocks whose markup leaves no doubt. Those of the markup are given, since it supplies the labels.
+The classifier is one linear model over the text's shape and the markup. The weights of the shape are learnt from
+the blocks whose markup leaves no doubt. Those of the markup are given, since it supplies the labels.
 """
 
 import math
