@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -11,9 +12,34 @@ from trailmill.llm.license_templates import TEMPLATES, Template
 NAMES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
 
 
-def bare_names(text):
+def words_of(text):
     lowered = re.sub("[A-Z]+", lambda capitals: capitals[0].lower(), text or "")
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def plain_matches(words, idf, min_score=0.5):
+    """The score of each ``(template, start)``, from sliding every template's rarest key phrase along the words."""
+    scores = {}
+    for number, template in enumerate(TEMPLATES):
+        own, phrases = template.words, template.key_phrases
+        drift = 0 if len(phrases[0]) == len(own) else 10
+        long_ones = [phrase for phrase in phrases if len(phrase) > 1]
+        rarest = max(long_ones, key=lambda phrase: sum(sorted(idf[own[at]] for at in phrase)[-2:]))
+        for start in range(-rarest.start, len(words)):
+            if words[start + rarest.start : start + rarest.stop] != own[rarest.start : rarest.stop]:
+                continue
+            passage = f" {' '.join(words[max(start - drift, 0) : start + len(own) + drift])} "
+            needed = [own[phrase.start : phrase.stop] for phrase in phrases]
+            present = [phrase for phrase in needed + template.vetoes if f" {' '.join(phrase)} " in passage]
+            near = (words[max(at - drift, 0) : max(at + drift + 1, 0)] for at in range(start, start + len(own)))
+            score = sum(idf[word] for word, others in zip(own, near) if word in others) / sum(map(idf.get, own))
+            if present == needed and score >= min_score:
+                scores[number, max(start, 0)] = score
+    return scores
+
+
+def bare_names(text):
+    words = words_of(text)
     places = {at: name for name, own in NAMES.items() for at in range(len(words)) if words[at : at + len(own)] == own}
     labels = ",".join(sorted(set(places.values())))
     return len(words), len(places), min(places, default=None), max(places, default=None), labels
@@ -62,6 +88,35 @@ def test_a_reworded_notice_matches_only_with_its_key_phrases_in_place(spark):
     assert [[match.score for match in result[doc_id].licenses] for doc_id in range(5)] == [[0.846154], [], [], [], []]
 
 
+def test_scores_of_garbled_notices_equal_a_search_without_an_index(spark):
+    draw, notices = random.Random(1), [template.words for template in TEMPLATES]
+
+    def garbled(words):
+        """A notice that is corrupted for the test, by words that are lost or put in."""
+        return " ".join(draw.choices([word, "", f"{word} {prose(0, 7)}"], [24, 1, 1])[0] for word in words)
+
+    texts = [f"{garbled(notice)} {garbled(draw.choice(notices[:32]))}" for notice in notices]
+    split = [words_of(text) for text in texts]
+    users = {word: sum(word in words for words in split) for notice in notices for word in notice}
+    idf = {word: math.log((len(texts) + 2) / (count + 1)) for word, count in users.items()}
+    result = by_id(scan_licenses(texts_table(spark, texts)))
+    for doc_id, words in enumerate(split):
+        found = {(match.template, match.start): match.score for match in result[doc_id].licenses}
+        assert found == pytest.approx(plain_matches(words, idf), abs=1e-6)
+    assert sum(match.score < 1 for row in result.values() for match in row.licenses) > 10
+
+
+def test_a_licence_that_speaks_of_another_does_not_grant_it(spark):
+    expected = {
+        "a work licensed under version 3 of the GNU Affero General Public License into a single combined work": {"gpl"},
+        "This server is licensed under version 3 of the GNU Affero General Public License.": {"gpl", "agpl"},
+        "so that they refer to the ordinary GNU General Public License, version 2, instead of to this License": {"gpl"},
+        "incorporates the terms and conditions of version 3 of the GNU General Public License": {"gpl"},
+    }
+    rows = scan_licenses(texts_table(spark, list(expected))).collect()
+    assert {row.text: {match.label for match in row.licenses} for row in rows} == expected
+
+
 def test_words_that_many_documents_use_weigh_less(spark):
     idf = license_word_idf(texts_table(spark, ["the the the", "the License", "The MIT license", None]))
     assert 0 < idf["the"] < idf["license"] < idf["mit"] < idf["apache"]

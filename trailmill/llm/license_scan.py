@@ -21,7 +21,8 @@ from trailmill.llm.license_templates import TEMPLATES, WORD, WORD_CHARACTER, Tem
 from trailmill.llm.texts import whole_text, with_fields
 
 _CATALOGUE = """array<struct<
-    label: string, words: array<string>, weights: array<double>, key_phrases: array<string>, drift: int>>"""
+    label: string, words: array<string>, weights: array<double>, key_phrases: array<string>, vetoes: array<string>,
+    drift: int>>"""
 
 
 def license_word_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict[str, float]:
@@ -41,8 +42,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``n_words`` and ``licenses``, the matches ``(template, label, start, score)`` in the whole ``text``.
 
-    A match has all key phrases of its template, which is given by its index. Its score is the share of the
-    template's words, weighted by IDF, that stand within ``drift`` words of their place, and is at least
+    A match has all key phrases and none of the vetoes of its template, which is given by its index. Its score is the
+    share of the template's words, weighted by IDF, that stand within ``drift`` words of their place, and is at least
     ``min_score``. ``start`` is the word, from 0, at which the template would begin. A template that is one key phrase
     matches exactly where that phrase stands. Only A to Z count as capitals. Without ``idf``, one pass over the texts
     measures it; the scan itself has no shuffle.
@@ -121,7 +122,7 @@ def _agreed_places(words: Column, postings: Mapping[str, list[tuple[int, int]]])
 
 
 def _compare(words: Column, place: Column, template: Column) -> Column:
-    """A match at a place; its score is null if a key phrase is missing."""
+    """A match at a place; its score is null if a key phrase is missing or a veto is present."""
 
     def around(first: Column, count: Column) -> Column:
         start = F.greatest(first - template["drift"], F.lit(0))
@@ -133,12 +134,13 @@ def _compare(words: Column, place: Column, template: Column) -> Column:
 
     passage = F.concat_ws(" ", F.lit(""), around(place["start"], F.size(template["words"])), F.lit(""))
     has_key_phrases = F.forall(template["key_phrases"], lambda phrase: passage.contains(phrase))
+    is_vetoed = F.exists(template["vetoes"], lambda phrase: passage.contains(phrase))
     share = F.aggregate(F.transform(template["words"], credit), F.lit(0.0), lambda total, part: total + part)
     return F.struct(
         place["template"].alias("template"),
         template["label"].alias("label"),
         F.greatest(place["start"], F.lit(0)).cast("bigint").alias("start"),
-        F.when(has_key_phrases, F.round(share, 6)).alias("score"),
+        F.when(has_key_phrases & ~is_vetoed, F.round(share, 6)).alias("score"),
     )
 
 
@@ -150,6 +152,7 @@ def _described(template: Template, idf: Mapping[str, float], drift: int) -> dict
         "words": words,
         "weights": [idf[word] / total for word in words],
         "key_phrases": [f" {' '.join(words[at] for at in phrase)} " for phrase in phrases],
+        "vetoes": [f" {' '.join(phrase)} " for phrase in template.vetoes],
         "drift": 0 if len(phrases[0]) == len(words) else drift,
     }
 

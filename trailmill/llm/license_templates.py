@@ -11,10 +11,14 @@ WORD = f"{WORD_CHARACTER}+"
 
 @dataclass(frozen=True)
 class Template:
-    """A notice with its label. The parts in braces are key phrases, which a text must have word for word."""
+    """A notice with its label. The parts in braces are key phrases, which a text must have word for word.
+
+    A passage that has one of the phrases in ``unless`` only mentions the licence, and is no match.
+    """
 
     label: str
     text: str
+    unless: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not any(len(phrase) >= 2 for phrase in self.key_phrases):
@@ -30,6 +34,11 @@ class Template:
         spans = (found.span() for found in re.finditer(r"\{[^{}]*}", self.text))
         return [range(len(_words(self.text[:start])), len(_words(self.text[:end]))) for start, end in spans]
 
+    @property
+    def vetoes(self) -> list[list[str]]:
+        """The words of each phrase in ``unless``."""
+        return [_words(phrase) for phrase in self.unless]
+
 
 def _words(text: str) -> list[str]:
     return re.findall(WORD, text.lower())
@@ -61,7 +70,7 @@ NOTICES = (
     *(
         Template(
             f"gpl-{version}.0",
-            "under the terms of the {GNU General Public License} as published by the Free Software Foundation, "
+            "under the terms of the {GNU General Public License} as {published} by the Free Software Foundation, "
             f"either {{version {version}}} of the License",
         )
         for version in (2, 3)
@@ -69,7 +78,7 @@ NOTICES = (
     Template("lgpl", "{under} the terms of the {GNU Lesser General Public License}"),
     Template("lgpl", "{under} the terms of the {GNU Library General Public License}"),
     Template("gfdl", "under the terms of the {GNU Free Documentation License}"),
-    Template("agpl", "{under} the terms of the {GNU Affero General Public License}"),
+    Template("agpl", "{under} the terms of the {GNU Affero General Public License}", unless=("a single combined work",)),
     Template("mpl-1.1", "subject to the {Mozilla Public License Version 1.1}"),
     Template("mpl-2.0", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
     Template("epl", "under the terms of the {Eclipse Public License}"),
