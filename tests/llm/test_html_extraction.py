@@ -143,6 +143,26 @@ def test_generated_layouts_give_the_whole_article_and_nothing_else(spark, sample
         assert [page for page, text in texts.items() if text != expected[page]] == []
 
 
+def test_a_long_lead_in_the_headlines_box_does_not_hide_the_text_after_it(spark):
+    texts = [" ".join(prose(seed, 40).split()) + "." for seed in range(9)]
+
+    def box(opening, inner, paragraphs):
+        return f"<{opening}>{inner}{''.join(f'<p>{text}</p>' for text in paragraphs)}</{opening.split()[0]}>"
+
+    frames = ["{}", "<main>{}</main>", "<div id=page>{}</div>"]
+    heads = ["div", "div class=intro", "div class=hero", "header", "div class=post-header", "section class=lead"]
+    bodies = ["div", "div class=content", "div id=story", "div class=article-body", "section"]
+    expected = {}
+    for frame, head, leads, body in product(frames, heads, range(4), bodies):
+        story = frame.format(box(head, "<h1>Title</h1>", texts[:leads]) + box(body, "", texts[3:]))
+        page = f"<title>Title</title><div>{MENU}</div>{story}<footer>© 2020</footer>"
+        expected[page] = "\n\n".join(["Title", *texts[:leads], *texts[3:]])
+    for banner in (f"<header><h1>Us</h1>{MENU}</header>", f"<div class=site-header><h1>Us</h1><p>{OTHER}</p></div>"):
+        expected[f"<title>Us</title>{banner}{box('div', '', texts[3:])}"] = "\n\n".join(texts[3:])
+    found = extracted(spark, {page: page for page in expected})
+    assert [page for page, text in found.items() if text != expected[page]] == []
+
+
 def test_references_white_space_and_odd_pages(spark):
     expected = {
         None: "",

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import islice
+from itertools import islice, pairwise
 from os.path import commonprefix
 
 # Elements that start a block, that have no end tag, and whose content a reader does not see as text.
@@ -50,6 +50,8 @@ LAYOUT_WORDS = frozenset(
     "area bar block bottom box btn button buttons col column container form icons inner left links list main media "
     "panel posts right site top wrap wrapper".split()
 )
+# Words that name the box of a headline and its lead.
+OPENING_WORDS = frozenset("abstract head header hero intro lead lede standfirst summary".split())
 # How far a hint marks an element as furniture, where 1 is certainty.
 HINT = 0.15
 ITEM_TAGS = ("dd", "dt", "li", "td", "th")
@@ -82,7 +84,8 @@ class Element:
 
     ``marked`` is how surely, from 0 to 1, its own markup makes it furniture, and ``furniture`` includes its ancestors.
     An element ``intrudes`` if it lies in an advert or notice that stands within a line of its block. It ``is_apart``
-    if an article or a headline suggests that the body text lies elsewhere.
+    if an article or a headline suggests that the body text lies elsewhere. If it ``opens_text``, a headline in it is
+    followed by no more than a lead, and the text goes on outside.
     """
 
     tag: str
@@ -90,12 +93,14 @@ class Element:
     id: str = ""
     marked: float = 0.0
     names_text: bool = False
+    opens_text: bool = False
     intrudes: bool = False
     unseen: bool = False
     in_link: bool = False
     in_article: bool = False
     holds_main: bool = False
     holds_headline: bool = False
+    holds_links: bool = False
     furniture: float = 0.0
     in_body_text: bool = False
     is_apart: bool = False
@@ -104,6 +109,10 @@ class Element:
     article: "Element | None" = None
     box: "Element | None" = None
 
+    @property
+    def exceeds_lead(self) -> bool:
+        return self.passages > 1 and not self.opens_text
+
     def lineage(self) -> Iterator["Element"]:
         """The element and its ancestors, innermost first."""
         element = self
@@ -142,8 +151,10 @@ def page_blocks(html: str) -> list[Block]:
     reader.close()
     reader.end_block()
     headlines, is_certain = _find_headlines(reader.blocks, " ".join(reader.title.split()))
-    _find_furniture(reader.elements, reader.blocks, headlines)
-    _find_body_text(reader.elements, reader.blocks, {headline.parent: 1 + is_certain for headline in headlines})
+    headed = {headline.parent: 1 + is_certain for headline in headlines}
+    _find_furniture(reader.elements, reader.blocks, headlines, is_certain)
+    _find_openings(reader.blocks, headed)
+    _find_body_text(reader.elements, reader.blocks, headed)
     _find_running_text(reader.blocks)
     return reader.blocks
 
@@ -219,6 +230,7 @@ def _child(parent: Element, tag: str, attrs: list[tuple[str, str | None]]) -> El
             names.append({value.lower()})
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             element.unseen = tag not in _WHOLE_PAGE
+    element.opens_text = any(_names_opening(words, parent.in_article) for words in names)
     if parent.in_article and (tag in (*HEADING_TAGS, "thead", "tr", "th") or parent.tag == "section"):
         names = [words - {"header"} for words in names]
     element.names_text = any(len(words) > 1 and words <= TEXT_WORDS for words in names)
@@ -236,6 +248,13 @@ def _mark_of(words: set[str]) -> float:
     return HINT if telling <= SUBJECT_WORDS and not words <= _KNOWN_WORDS else 1.0
 
 
+def _names_opening(words: set[str], in_article: bool) -> bool:
+    """Outside an article, a header is the site's unless its name says otherwise, as "post-header" does."""
+    if words.isdisjoint(OPENING_WORDS):
+        return False
+    return in_article or words.isdisjoint(FURNITURE_WORDS) or not words.isdisjoint(TEXT_WORDS)
+
+
 def _name_words(name: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(name)]
 
@@ -253,10 +272,11 @@ def _find_headlines(blocks: list[Block], title: str) -> tuple[list[Element], boo
     return [heading for heading in headings if heading.tag == "h1"], False
 
 
-def _find_furniture(elements: list[Element], blocks: list[Block], headlines: list[Element]) -> None:
+def _find_furniture(elements: list[Element], blocks: list[Block], headlines: list[Element], is_certain: bool) -> None:
     """Pass marks down the tree, except from wrappers around the article and from the article's own header.
 
-    On a page without a headline, an article that is the only one stands in for it.
+    On a page without a headline, an article that is the only one stands in for it. On a page without an article or a
+    main part, a header without a menu is the text's own if it has a lead or a headline that ``is_certain``.
     """
     articles = [element for element in elements if element.tag == "article"]
     for headline in headlines or [article for article in articles if len(articles) == 1 and not article.marked]:
@@ -264,17 +284,21 @@ def _find_furniture(elements: list[Element], blocks: list[Block], headlines: lis
     for block in blocks:
         block.element.prose += block.prose
         block.element.passages += block.is_passage
+        block.element.holds_links |= block.link_share >= 0.5
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
         element.parent.passages += element.passages
         element.parent.holds_main |= element.holds_main
         element.parent.holds_headline |= element.holds_headline
+        element.parent.holds_links |= element.holds_links
     _mark_by_headings(elements, {block.element: block.text for block in blocks if block.element.tag in HEADING_TAGS})
     for element in elements[1:]:
         element.furniture = element.parent.furniture
         if element.marked and not element.holds_main:
             wraps_page = element.tag not in FURNITURE_TAGS and 2 * element.prose > elements[0].prose
-            heads_article = element.in_article and element.tag in ("article", "header", "div")
+            if element.tag == "header" and not (articles or elements[0].holds_main or element.holds_links):
+                element.opens_text |= is_certain or element.passages > 0
+            heads_article = (element.in_article or element.opens_text) and element.tag in ("article", "header", "div")
             if not (element.holds_headline and (wraps_page or heads_article)):
                 element.furniture = max(element.furniture, element.marked)
 
@@ -302,6 +326,18 @@ def _mark_by_headings(elements: list[Element], headings: dict[Element, str]) ->
         element.marked = 1.0 if element.parent in closed else element.marked
 
 
+def _find_openings(blocks: list[Block], headed: dict[Element, int]) -> None:
+    """A headline's box also opens the text if the run of passages right after it says more. Repeats say nothing."""
+    passages, runs = [block for block in blocks if block.is_passage and block.element.furniture < 1], defaultdict(dict)
+    for block in passages:
+        runs[block.element.parent][block.text] = block.prose
+    said = {holder: sum(run.values()) for holder, run in runs.items() if len(run) > 1}
+    for last, following in pairwise(block.element for block in passages):
+        for box in islice(last.lineage(), 4) if last.parent is not following.parent else ():
+            if box in headed and box.article is following.article:
+                box.opens_text |= said.get(following.parent, 0) > box.prose
+
+
 def _find_body_text(elements: list[Element], blocks: list[Block], headed: dict[Element, int]) -> None:
     """Mark the element in which prose is densest, widened to its article or headline, and the other parts of its text.
 
@@ -321,14 +357,14 @@ def _find_body_text(elements: list[Element], blocks: list[Block], headed: dict[E
         return
 
     def promise(element: Element) -> float:
-        signs = element.in_article + element.names_text + headed.get(element, 0) * (element.passages > 1)
+        signs = element.in_article + element.names_text + headed.get(element, 0) * element.exceeds_lead
         return votes[element] * 3**signs
 
     lineage = list(max(votes, key=promise).lineage())
     article = lineage[0].article
     with_headline = [element for element in lineage[:4] if element.holds_headline and element.tag not in _WHOLE_PAGE]
     mains = [element for element in lineage if element.in_article]
-    bounds = [article] if article else [element for element in with_headline if element.passages > 1] or mains[-1:]
+    bounds = [article] if article else [element for element in with_headline if element.exceeds_lead] or mains[-1:]
     body = (bounds or lineage)[0]
     parts = [body, *_leads(elements, body), *(element for element in elements if element.names_text)]
     if not article:
