@@ -87,6 +87,33 @@ def test_short_passwords_and_those_that_people_choose_are_masked(spark, forest):
     assert_masked(spark, forest, lines)
 
 
+def test_pins_and_passwords_in_commands_are_masked(spark, forest):
+    lines = {
+        "mysqldump -h db1 -u backup -p{} shop > shop.sql": "Harbour77!",
+        "sshpass -p '{}' ssh deploy@host": "r4Tk9wQz",
+        "docker login -u builder -p {} registry": "Winter2021",
+        "curl -s -u admin:{} localhost": "Gr33nTea5",
+        "CREATE USER app IDENTIFIED BY '{}';": "lantern482",
+        "alter role app with password '{}';": "Zx81#kLm",
+        "pin={}": "4829",
+        "your passcode is {}": "730164",
+    }
+    assert_masked(spark, forest, lines)
+
+
+def test_other_options_and_pins_stay(spark, forest):
+    lines = [
+        "mkdir -p build2/cache",
+        "docker run -p 8080:80 web",
+        "mysql -u root -p inventory",
+        "mysql -u root -p$DB_PASSWORD",
+        "mysql --version; ssh -p 2222 host",
+        "LED_PIN = 13",
+        "spin=1024",
+    ]
+    assert [row.redacted for row in scanned(spark, lines, forest)] == lines
+
+
 def test_real_code_that_the_forest_has_not_seen_is_left_alone(spark, forest):
     modules = [path.read_text("utf-8") for path in sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))]
     rows = scanned(spark, modules, forest)
@@ -188,6 +215,7 @@ def test_training_needs_both_kinds(spark, rows):
 def test_odd_texts_stay_as_they_are_and_very_long_ones_are_scanned_whole(spark, forest):
     harmless = [*ODD_TEXTS, "1 " + "a" * 500_000, "1 " + "a/" * 200_000, "=" * 500_000, "://a" * 100_000]
     harmless += [">" * 500_000, "-" * 500_000, "a=" * 200_000, "=a" + "." * 500_000, "PRIVATE KEY-----\na: " * 20_000]
+    harmless += ["mysql -" * 50_000, "curl -u " * 50_000]
     assert [row.redacted for row in scanned(spark, harmless, forest)] == harmless
     long_text = prose(0, 500_000) + " password={} {}"
     (row,) = scanned(spark, [long_text.format(made_up(20), "ghp_" + made_up(36))], forest)

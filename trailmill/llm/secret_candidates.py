@@ -9,14 +9,18 @@ from itertools import pairwise
 
 # Words that announce a credential, one that a person made up, and a harmless string of the same look.
 SECRET_WORDS = tuple(
-    "apikey auth authorization bearer credential credentials key pass passphrase passwd password pwd secret "
-    "token".split()
+    "apikey auth authorization bearer credential credentials key pass passcode passphrase passwd password pin pwd "
+    "secret token".split()
 )
 PASSWORD_WORDS = ("pass", "passphrase", "passwd", "password", "pwd", "secret")
 HARMLESS_WORDS = tuple(
     "build checksum color commit date digest etag file hash host id image integrity md name order path phone ref "
     "revision sha time url user uuid version".split()
 )
+# The secret words that announce a few digits.
+CODE_WORDS = ("passcode", "pin")
+# Commands whose option -p takes a password.
+LOGIN_COMMANDS = ("docker login", "mariadb", "mongo", "mongosh", "mysql", "mysqladmin", "mysqldump", "sshpass")
 # Words in a path that suggest made-up values, generated files and live settings.
 PATH_WORDS = (
     ("doc", "docs", "example", "examples", "fixtures", "mock", "readme", "sample", "test", "tests"),
@@ -40,9 +44,9 @@ PLACEHOLDER_WORDS = frozenset(
 # Words that hold a sentence together, and so tell a message from a passphrase.
 LINKING_WORDS = frozenset("a an and are as at be by for if in is it must no not of on or please that the to".split())
 
-KINDS = ("private_key", "url_password", "named", "assigned", "token")
+KINDS = ("private_key", "argument", "url_password", "named", "assigned", "token")
 # Every candidate has one of these, so a text without any needs no closer look.
-CANDIDATE_SIGN = rf"[:=]|</|--|[\w+/.-]{{16}}|(?i:{'|'.join(SECRET_WORDS)}) (?:is|was) "
+CANDIDATE_SIGN = rf"[:=]|</|--| -[pu]|[\w+/.-]{{16}}|(?i:{'|'.join(SECRET_WORDS)}|identified by) (?:is |was |')"
 # White space in a key block, which is escaped where the block stands in a string.
 _GAP = r"(?:\s|\\[rn])"
 _KEY_LINE = r"[A-Za-z0-9+/]{30,}+=*+"
@@ -84,6 +88,17 @@ _CANDIDATE = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
+# A password that only its place in a command or an SQL statement announces.
+_ARGUMENT = re.compile(
+    rf"""
+    \b(?: (?:{"|".join(map(re.escape, LOGIN_COMMANDS))})(?:\ [^\n|;&]{{0,200}}?)??\ -p(?:\ (?!-))?
+        | curl(?:\ [^\n|;&]{{0,200}}?)??\ (?:-u|--user)\ ["']?[^\s:]{{1,60}}:
+        | (?i:identified\ by|password)\ (?=')
+    )["']?((?<=")[^\n"]++(?=") | (?<=')[^\n']++(?=') | [^\s"'`]++)
+    """,
+    re.VERBOSE | re.ASCII,
+)
+_ARGUMENT_SIGNS = (" -", " '")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _BEFORE_SECRET_ENDING = re.compile(rf"\A.+(?=(?:{'|'.join(word for word in SECRET_WORDS if len(word) > 4)})\Z)")
 # The digits and marks that people add to a word to make a password of it.
@@ -101,19 +116,18 @@ class Candidate:
 
 
 def find_candidates(text: str) -> Iterator[Candidate]:
-    """Key blocks, passwords in addresses, assigned values and long tokens, in order and without overlap.
+    """Key blocks, passwords in addresses and commands, assigned values and long tokens, in order and without overlap.
 
     A value is assigned by a sign, as the content of an element, or as the argument of a command's option.
     After a secret word it is *named*, and may have any length, follow "is", or hold spaces between quotes.
     A long token needs an issuer's prefix, a digit, or a word nearby that announces a credential.
     """
     done = 0
-    for found in _CANDIDATE.finditer(text):
-        start, end = found.span(found.lastgroup)
-        yield from _announced_tokens(text, done, start)
-        yield Candidate(start, end, found.lastgroup)
-        done = end
-    yield from _announced_tokens(text, done, len(text))
+    for found in _ARGUMENT.finditer(text) if any(sign in text for sign in _ARGUMENT_SIGNS) else ():
+        yield from _values(text, done, found.start(1))
+        yield Candidate(*found.span(1), "argument")
+        done = found.end(1)
+    yield from _values(text, done, len(text))
 
 
 def candidate_features(text: str, candidate: Candidate, path: str, dictionary: frozenset[str]) -> list[float]:
@@ -141,13 +155,23 @@ def candidate_features(text: str, candidate: Candidate, path: str, dictionary: f
         steps["aA"] / size,
         sum(0 <= ord(b) - ord(a) <= 1 for a, b in pairwise(value)) / size,
         *(_coverage(value.lower(), words) for words in (dictionary, PLACEHOLDER_WORDS)),
-        _distance(before, PASSWORD_WORDS),
+        *(_distance(before, words) for words in (PASSWORD_WORDS, CODE_WORDS)),
         *(not in_path.isdisjoint(words) for words in PATH_WORDS),
         *(_distance(near, words) for near in (before, after) for words in (SECRET_WORDS, HARMLESS_WORDS)),
     ]
     return [float(feature) for feature in features]
 
 
+def _values(text: str, done: int, stop: int) -> Iterator[Candidate]:
+    """The candidates in a stretch of the text that holds no command's password."""
+    for found in _CANDIDATE.finditer(text, done, stop):
+        start, end = found.span(found.lastgroup)
+        yield from _announced_tokens(text, done, start)
+        yield Candidate(start, end, found.lastgroup)
+        done = end
+    yield from _announced_tokens(text, done, stop)
+
+
 def _announced_tokens(text: str, start: int, end: int) -> Iterator[Candidate]:
     """Long tokens near a secret word. They are sought between other candidates, so that no name hides its value."""
     for found in _LONG_TOKEN.finditer(text, start, end):

@@ -17,9 +17,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmill.llm.secret_candidates import (
+    CODE_WORDS,
     HARMLESS_WORDS,
     ISSUER_PREFIXES,
     LINKING_WORDS,
+    LOGIN_COMMANDS,
     PASSWORD_WORDS,
     PATH_WORDS,
     PLACEHOLDER_WORDS,
@@ -109,17 +111,23 @@ def _harmless_value(draw: random.Random) -> tuple[str, str]:
         return f'{draw.choice(SECRET_WORDS)}: "{value}"', value
     expression = draw.choice(["{}.{}", "{}_{}", "{}({})", "{}[{}]", "self.{}", "${}"]).format(word, draw.choice(_WORDS))
     value = draw.choice([expression, expression, word, word.title(), _spoken(draw), str(draw.randrange(300))])
+    if form > 0.85:
+        value = draw.choice([value, draw.choice(["${}", "<{}>", "{}"]).format(draw.choice(PASSWORD_WORDS).upper())])
+        return _in_command(draw, value), value
     return (f"{draw.choice(SECRET_WORDS)} is {value}" if form < 0.4 else _assigned(draw, SECRET_WORDS, value)), value
 
 
 def _password(draw: random.Random) -> tuple[str, str]:
-    """What a person would choose: words with digits or marks, a few random characters, or a passphrase."""
+    """What a person would choose: words with digits or marks, a few random characters, a passphrase or a PIN."""
     known = draw.choices(common_words() or _WORDS, k=6)
     words = [draw.choice([word, _spoken(draw)[: draw.randint(4, 8)]]) for word in known]
     name, form = draw.choice(PASSWORD_WORDS), draw.random()
     if form < 0.12:
         value = " ".join(words[: draw.randint(3, 6)]) + draw.choice(["", "", f" {draw.randrange(100)}"])
         return draw.choice(['{} = "{}"', "{}: '{}'", '{}="{}"']).format(name, value), value
+    if form > 0.92:
+        value = _chars(draw, string.digits, 4, draw.choice([4, 8]))
+        return draw.choice([_assigned(draw, CODE_WORDS, value), f"{draw.choice(CODE_WORDS)} is {value}"]), value
     if form < 0.35:
         marks = draw.choice(["", "", *"!#$%&*@;^"])
         chars = _chars(draw, _BASE62, 1, 11) + _chars(draw, string.digits, 1, 1) + words[0][:2].title() + marks
@@ -130,7 +138,8 @@ def _password(draw: random.Random) -> tuple[str, str]:
         number = draw.choice([draw.randrange(100), draw.randrange(1_000), draw.randint(1950, 2030), 123, 1234])
         value = f"{stem}{draw.choice([*[''] * 8, '@', '#'])}{number}{draw.choice(['', '', '', '!', '!', '$', '?'])}"
     in_address = f"{draw.choice(['amqp', 'https', 'mysql'])}://{words[5]}:{value}@{words[4]}/{words[3]}"
-    return draw.choices([_assigned(draw, (name,), value), f"{name} is {value}", in_address], [4, 1, 1])[0], value
+    phrases = _assigned(draw, (name,), value), f"{name} is {value}", in_address, _in_command(draw, value)
+    return draw.choices(phrases, [4, 1, 1, 1])[0], value
 
 
 def _secret(draw: random.Random) -> tuple[str, str]:
@@ -203,6 +212,14 @@ def _announced(draw: random.Random, names: tuple[str, ...], value: str) -> str:
     return (_in_prose if draw.random() < 0.2 else _assigned)(draw, names, value)
 
 
+def _in_command(draw: random.Random, value: str) -> str:
+    command, user = draw.choice(LOGIN_COMMANDS), draw.choice(_NEUTRAL_WORDS)
+    option = draw.choice(["-p{}", "-p{}", "-p {}", "-p '{}'"])
+    statement = draw.choice(["IDENTIFIED BY '{}';", "WITH PASSWORD '{}';"])
+    forms = f"{command} {option}", f"{command} -u {user} {option}", f"curl -u {user}:{{}}", f"USER {user} {statement}"
+    return draw.choice(forms).format(value)
+
+
 def _in_prose(draw: random.Random, names: tuple[str, ...], value: str) -> str:
     return f"{draw.choice(names)} {draw.choice(['', '', 'is ', 'is ', 'is now ', 'for it is '])}{value}"
 
