@@ -78,7 +78,7 @@ NOTICES = (
     Template("lgpl", "{under} the terms of the {GNU Lesser General Public License}"),
     Template("lgpl", "{under} the terms of the {GNU Library General Public License}"),
     Template("gfdl", "under the terms of the {GNU Free Documentation License}"),
-    Template("agpl", "{under} the terms of the {GNU Affero General Public License}", unless=("a single combined work",)),
+    Template("agpl", "{under} the terms of the {GNU Affero General Public License}", unless=("single combined",)),
     Template("mpl-1.1", "subject to the {Mozilla Public License Version 1.1}"),
     Template("mpl-2.0", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
     Template("epl", "under the terms of the {Eclipse Public License}"),
