@@ -5,6 +5,7 @@ import re
 import statistics
 import string
 import sysconfig
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table_rows, texts_table
 from trailmill.llm import jobs
+from trailmill.llm.secret_candidates import CANDIDATE_SIGN, find_candidates
 from trailmill.llm.secret_examples import FINDINGS, starter_findings
 from trailmill.llm.secret_scan import forest_of, scan_secrets, train_secret_forest
 from trailmill.schemas import literal_table
@@ -87,7 +89,7 @@ def test_short_passwords_and_those_that_people_choose_are_masked(spark, forest):
     assert_masked(spark, forest, lines)
 
 
-def test_pins_and_passwords_in_commands_are_masked(spark, forest):
+def test_pins_and_passwords_in_commands_and_calls_are_masked(spark, forest):
     lines = {
         "mysqldump -h db1 -u backup -p{} shop > shop.sql": "Harbour77!",
         "sshpass -p '{}' ssh deploy@host": "r4Tk9wQz",
@@ -95,6 +97,8 @@ def test_pins_and_passwords_in_commands_are_masked(spark, forest):
         "curl -s -u admin:{} localhost": "Gr33nTea5",
         "CREATE USER app IDENTIFIED BY '{}';": "lantern482",
         "alter role app with password '{}';": "Zx81#kLm",
+        'account.setPassword("{}");': "Falcon2018",
+        "define('DB_PASSWORD', '{}');": "Kx7pQ2vR9m",
         "pin={}": "4829",
         "your passcode is {}": "730164",
     }
@@ -110,10 +114,18 @@ def test_other_options_and_pins_stay(spark, forest):
         "mysql --version; ssh -p 2222 host",
         "LED_PIN = 13",
         "spin=1024",
+        "max_token=4096",
+        "columns = ['key', 'value']",
     ]
     assert [row.redacted for row in scanned(spark, lines, forest)] == lines
 
 
+def test_the_first_look_passes_over_no_text_with_a_candidate():
+    parts = ["pin", "PASSWORD", "mysql", "identified by", " ", " is ", " -p", "(", "'", '"', ", '", "a1'", 'a1"', "="]
+    texts = ["".join(own) for own in product(parts, repeat=4)]
+    assert [text for text in texts if any(find_candidates(text)) and not re.search(CANDIDATE_SIGN, text)] == []
+
+
 def test_real_code_that_the_forest_has_not_seen_is_left_alone(spark, forest):
     modules = [path.read_text("utf-8") for path in sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))]
     rows = scanned(spark, modules, forest)

@@ -46,7 +46,10 @@ LINKING_WORDS = frozenset("a an and are as at be by for if in is it must no not
 
 KINDS = ("private_key", "argument", "url_password", "named", "assigned", "token")
 # Every candidate has one of these, so a text without any needs no closer look.
-CANDIDATE_SIGN = rf"[:=]|</|--| -[pu]|[\w+/.-]{{16}}|(?i:{'|'.join(SECRET_WORDS)}|identified by) (?:is |was |')"
+CANDIDATE_SIGN = (
+    r"[:=]|</|--| -[pu]|[\w+/.-]{16}"
+    rf"""|(?i:{"|".join(SECRET_WORDS)}|identified by)(?: is | was |[ (]?["'])"""
+)
 # White space in a key block, which is escaped where the block stands in a string.
 _GAP = r"(?:\s|\\[rn])"
 _KEY_LINE = r"[A-Za-z0-9+/]{30,}+=*+"
@@ -55,7 +58,7 @@ _SAME_FIELD = r"(?![?&;](?:amp;)?[A-Za-z_][\w-]{0,40}=|</)"
 # An address, a further assignment or a key block is no value, for it would hide the candidates inside it.
 _NOT_NESTED = r"""(?![\w+:]{1,30}://|[A-Za-z_.-]{1,40}=["']?\w|-----)"""
 _AFTER_SECRET_WORD = f"(?i:{'|'.join(f'(?<={word})' for word in SECRET_WORDS)})"
-_NAMING = rf"""(?:["']?[ \t]{{0,20}}(?:=>|:=|[:=](?!=|//))[ \t]*+
+_NAMING = rf"""(?:["']?[ \t]{{0,20}}(?:=>|:=|[:=](?!=|//))[ \t]*+ | (?:\(|["'],\ ?)(?=["'])
     | \ (?:is|was)(?:\ now)?+:?\ (?!(?:{"|".join(sorted(LINKING_WORDS))})\s) | (?<=--password)\ )"""
 _ISSUED = "|".join(ISSUER_PREFIXES)
 # A token runs through slashes, as base64 does, except that an issued key in a path is a token of its own.
@@ -119,7 +122,8 @@ def find_candidates(text: str) -> Iterator[Candidate]:
     """Key blocks, passwords in addresses and commands, assigned values and long tokens, in order and without overlap.
 
     A value is assigned by a sign, as the content of an element, or as the argument of a command's option.
-    After a secret word it is *named*, and may have any length, follow "is", or hold spaces between quotes.
+    After a secret word it is *named*, and may have any length, follow "is", hold spaces between quotes, or be the
+    quoted argument of a call.
     A long token needs an issuer's prefix, a digit, or a word nearby that announces a credential.
     """
     done = 0

@@ -51,6 +51,8 @@ _ASSIGNMENTS = (
     "/list?user=me&{}={}&page=2",
     "Host=db;{}={};User=me",
     "connect({}='{}', port=80)",
+    'set_{}("{}")',
+    "define('{}', '{}');",
 )
 _WORDS = sorted(PLACEHOLDER_WORDS)
 _NEUTRAL_WORDS = sorted(PLACEHOLDER_WORDS.difference(SECRET_WORDS, HARMLESS_WORDS))
@@ -103,7 +105,7 @@ def _real_text(draw: random.Random) -> tuple[str, str]:
 
 
 def _harmless_value(draw: random.Random) -> tuple[str, str]:
-    """An expression, a word, a small number or a message where a secret might stand."""
+    """An expression, a word, a number or a message where a secret might stand."""
     word, form = draw.choice(common_words() or _WORDS), draw.random()
     if form < 0.2:
         words = [word, *draw.choices(_WORDS, k=2), *draw.sample(sorted(LINKING_WORDS), draw.randint(1, 2))]
@@ -111,6 +113,9 @@ def _harmless_value(draw: random.Random) -> tuple[str, str]:
         return f'{draw.choice(SECRET_WORDS)}: "{value}"', value
     expression = draw.choice(["{}.{}", "{}_{}", "{}({})", "{}[{}]", "self.{}", "${}"]).format(word, draw.choice(_WORDS))
     value = draw.choice([expression, expression, word, word.title(), _spoken(draw), str(draw.randrange(300))])
+    if 0.7 < form <= 0.85:
+        value = str(draw.choice([2 ** draw.randint(9, 16), draw.randrange(100_000)]))
+        return _assigned(draw, ("auth", "key", "token"), value), value
     if form > 0.85:
         value = draw.choice([value, draw.choice(["${}", "<{}>", "{}"]).format(draw.choice(PASSWORD_WORDS).upper())])
         return _in_command(draw, value), value
