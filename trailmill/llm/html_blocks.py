@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import islice, pairwise
 from os.path import commonprefix
@@ -218,29 +219,38 @@ def _child(parent: Element, tag: str, attrs: list[tuple[str, str | None]]) -> El
     element.box = element if tag in BLOCK_TAGS else parent.box
     element.in_link, element.holds_main = parent.in_link, tag == "main"
     element.article = parent.article or (element if tag == "article" else None)
-    names = [set(tag.split("-"))]
+    names = []
     for name, value in attrs:
         if name == "href":
             element.in_link = not (parent.box.tag in HEADING_TAGS and (value or "").startswith("#"))
         elif name in ("class", "id", "itemprop", "role") and value and tag not in _WHOLE_PAGE:
-            names += (set(_name_words(own)) for own in _MODIFIER.sub("", value).split())
+            names.append(value)
             element.holds_main |= (name, value) == ("role", "main")
             element.id = value if name == "id" else element.id
         elif name == "aria-label" and (value or "").lower() in INTRUSION_WORDS:
-            names.append({value.lower()})
+            names.append(value.lower())
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             element.unseen = tag not in _WHOLE_PAGE
-    element.opens_text = any(_names_opening(words, parent.in_article) for words in names)
-    if parent.in_article and (tag in (*HEADING_TAGS, "thead", "tr", "th") or parent.tag == "section"):
-        names = [words - {"header"} for words in names]
-    element.names_text = any(len(words) > 1 and words <= TEXT_WORDS for words in names)
-    element.marked = 1.0 if tag == "form" else max(map(_mark_of, names)) * (HINT if element.names_text else 1)
+    signs = _signs(tag, tuple(names), parent.in_article, parent.tag == "section")
+    element.marked, element.names_text, element.opens_text, names_intrusion = signs
     if element.box is not element and element.box.tag not in HEADING_TAGS:
-        element.intrudes = parent.intrudes or any(words & INTRUSION_WORDS for words in names)
+        element.intrudes = parent.intrudes or names_intrusion
     element.in_article = parent.in_article or tag == "article" or element.holds_main
     return element
 
 
+@lru_cache(maxsize=1_024)
+def _signs(tag: str, values: tuple[str, ...], in_article: bool, in_section: bool) -> tuple[float, bool, bool, bool]:
+    """How surely an element's names make it furniture, and whether they name text, an opening and an intrusion."""
+    names = [set(tag.split("-")), *(set(_name_words(own)) for own in _MODIFIER.sub("", " ".join(values)).split())]
+    opens_text = any(_names_opening(words, in_article) for words in names)
+    if in_article and (tag in (*HEADING_TAGS, "thead", "tr", "th") or in_section):
+        names = [words - {"header"} for words in names]
+    names_text = any(len(words) > 1 and words <= TEXT_WORDS for words in names)
+    marked = 1.0 if tag == "form" else max(map(_mark_of, names)) * (HINT if names_text else 1)
+    return marked, names_text, opens_text, any(words & INTRUSION_WORDS for words in names)
+
+
 def _mark_of(words: set[str]) -> float:
     """How surely one name makes an element furniture."""
     if not (telling := words & FURNITURE_WORDS):
