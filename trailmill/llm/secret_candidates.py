@@ -101,7 +101,7 @@ _ARGUMENT = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
-_ARGUMENT_SIGNS = (" -", " '")
+_ARGUMENT_SIGNS = (*LOGIN_COMMANDS, "curl", " '")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _BEFORE_SECRET_ENDING = re.compile(rf"\A.+(?=(?:{'|'.join(word for word in SECRET_WORDS if len(word) > 4)})\Z)")
 # The digits and marks that people add to a word to make a password of it.
