@@ -1,13 +1,13 @@
-"""A page as blocks of visible text, each with its place in the element tree and what the markup says about it."""
+"""A page as blocks of visible text, each with its place in the element tree."""
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import islice, pairwise
-from os.path import commonprefix
+from typing import NamedTuple
+
+from trailmill.llm.html_names import HEADING_TAGS, NAMING_ATTRIBUTES, WHOLE_PAGE, Signs, signs_of
 
 # Elements that start a block, that have no end tag, and whose content a reader does not see as text.
 BLOCK_TAGS = frozenset(
@@ -28,77 +28,38 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Elements, and words in a class, id or role, that mark the furniture around an article.
-FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-# Those for adverts and consent notices leave so little doubt that they also count in a label or within a line.
-INTRUSION_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts consent cookie cookies gdpr promo sponsored".split()
-)
-FURNITURE_WORDS = INTRUSION_WORDS | frozenset(
-    "adv alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary contentinfo copyright "
-    "dialog disclaimer discussion disqus foot footer header legal login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popular popup recommended related replies reply respond responses search "
-    "share sharing side sidebar signup social sponsor subscribe tags toolbar topbar trending widget".split()
-)
-# Those that name subjects too. Beside an unknown word, as in "social-science", they are a mere hint.
-SUBJECT_WORDS = frozenset(
-    "alert copyright dialog discussion foot legal popular recommended replies reply respond responses search share "
-    "sharing side social sponsor tags trending".split()
-)
-# Words that name the box of an article's text, as in "entry-content", and words that may name any box.
-TEXT_WORDS = frozenset("article body content entry post story text".split())
-LAYOUT_WORDS = frozenset(
-    "area bar block bottom box btn button buttons col column container form icons inner left links list main media "
-    "panel posts right site top wrap wrapper".split()
-)
-# Words that name the box of a headline and its lead.
-OPENING_WORDS = frozenset("abstract head header hero intro lead lede standfirst summary".split())
-# How far a hint marks an element as furniture, where 1 is certainty.
-HINT = 0.15
-ITEM_TAGS = ("dd", "dt", "li", "td", "th")
-HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-# What the heading above readers' comments says, and that of any box of furniture.
-_COMMENTS = r"(?:reader |user )?comments?|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
-_COMMENTS_HEADING = re.compile(rf"[\d\s]*(?:{_COMMENTS})[\d\s():]*", re.IGNORECASE)
-_FURNITURE_HEADING = re.compile(
-    rf"[\d\s]*(?:{_COMMENTS}|responses?|replies|most read|read (?:more|next)|newsletter|advertisement|sponsored"
-    r"|(?:related|(?:most )?popular)(?: (?:articles|content|links|news|pages|posts|stories|topics))?)[\d\s():]*",
-    re.IGNORECASE,
-)
-
-# Those of the latter that an article's own section may bear.
-_PLAIN_HEADINGS = ("popular", "related", "replies", "response", "responses")
-
-_KNOWN_WORDS = FURNITURE_WORDS | TEXT_WORDS | LAYOUT_WORDS
-_WHOLE_PAGE = ("", "html", "body")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class such as "has-sidebar" or "category-social" says what an element has or is about, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
+# The marks that end a sentence, and those that may follow them.
+SENTENCE_ENDS, CLOSING_MARKS = tuple(".!?…。！？؟।"), "\"')»’“”」"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits, and no character has such a number.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """A node of the tree. ``box`` is the nearest block around its text, and ``article`` the outermost article.
 
-    ``marked`` is how surely, from 0 to 1, its own markup makes it furniture, and ``furniture`` includes its ancestors.
-    An element ``intrudes`` if it lies in an advert or notice that stands within a line of its block. It ``is_apart``
-    if an article or a headline suggests that the body text lies elsewhere. If it ``opens_text``, a headline in it is
-    followed by no more than a lead, and the text goes on outside.
+    An element ``intrudes`` if it lies in an advert or notice that stands within a line of its block.
+
+    The fields from ``marked`` on are completed by ``html_layout``. ``marked`` is how surely, from 0 to 1, the element
+    itself is furniture, and ``furniture`` includes its ancestors. It ``is_apart`` if an article or a headline suggests
+    that the body text lies elsewhere. If it ``opens_text``, a headline in it is followed by no more than a lead, and
+    the text goes on outside.
     """
 
     tag: str
     parent: "Element | None"
     id: str = ""
-    marked: float = 0.0
-    names_text: bool = False
-    opens_text: bool = False
+    names: tuple[str, ...] = ()
+    signs: Signs = Signs()
     intrudes: bool = False
     unseen: bool = False
     in_link: bool = False
     in_article: bool = False
+    article: "Element | None" = None
+    box: "Element | None" = None
+    marked: float = 0.0
+    opens_text: bool = False
     holds_main: bool = False
     holds_headline: bool = False
     holds_links: bool = False
@@ -107,8 +68,6 @@ class Element:
     is_apart: bool = False
     prose: int = 0
     passages: int = 0
-    article: "Element | None" = None
-    box: "Element | None" = None
 
     @property
     def exceeds_lead(self) -> bool:
@@ -122,42 +81,46 @@ class Element:
             element = element.parent
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
-    """A block ``is_woven_in`` if it is part of running text, where a link is no sign of a menu."""
+    """``prose`` counts a block's characters outside links. A passage is prose that ends a sentence.
+
+    A block ``is_woven_in`` if it is part of running text, where a link is no sign of a menu. It ``is_stray`` if its
+    own words give it away as furniture, or if it heads nothing but furniture.
+    """
 
     text: str
     link_share: float
     element: Element
     is_woven_in: bool = False
+    is_stray: bool = False
+    prose: int = field(init=False)
+    ends_sentence: bool = field(init=False)
+    is_heading: bool = field(init=False)
+    is_passage: bool = field(init=False)
 
-    @property
-    def is_passage(self) -> bool:
-        return self.ends_sentence and self.link_share < 0.5 and self.element.tag not in HEADING_TAGS
+    def __post_init__(self) -> None:
+        self.prose = round(len(self.text) * (1 - self.link_share))
+        self.ends_sentence = self.text.rstrip(CLOSING_MARKS).endswith(SENTENCE_ENDS)
+        self.is_heading = self.element.tag in HEADING_TAGS
+        self.is_passage = self.ends_sentence and self.link_share < 0.5 and not self.is_heading
 
-    @property
-    def prose(self) -> int:
-        """The characters outside links."""
-        return round(len(self.text) * (1 - self.link_share))
 
-    @property
-    def ends_sentence(self) -> bool:
-        return self.text[-1] in ".!?\N{IDEOGRAPHIC FULL STOP}"
+class Page(NamedTuple):
+    """The elements, from the root on, and the blocks, both in page order."""
 
+    title: str
+    elements: list[Element]
+    blocks: list[Block]
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with references decoded and white space collapsed. Broken markup is tolerated."""
+
+def read_page(html: str) -> Page:
+    """References are decoded and white space is collapsed. Broken markup is tolerated."""
     reader = _BlockReader()
     reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_block()
-    headlines, is_certain = _find_headlines(reader.blocks, " ".join(reader.title.split()))
-    headed = {headline.parent: 1 + is_certain for headline in headlines}
-    _find_furniture(reader.elements, reader.blocks, headlines, is_certain)
-    _find_openings(reader.blocks, headed)
-    _find_body_text(reader.elements, reader.blocks, headed)
-    _find_running_text(reader.blocks)
-    return reader.blocks
+    return Page(" ".join(reader.title.split()), reader.elements, reader.blocks)
 
 
 class _BlockReader(HTMLParser):
@@ -219,227 +182,21 @@ def _child(parent: Element, tag: str, attrs: list[tuple[str, str | None]]) -> El
     element.box = element if tag in BLOCK_TAGS else parent.box
     element.in_link, element.holds_main = parent.in_link, tag == "main"
     element.article = parent.article or (element if tag == "article" else None)
-    names = []
+    label = ""
     for name, value in attrs:
         if name == "href":
             element.in_link = not (parent.box.tag in HEADING_TAGS and (value or "").startswith("#"))
-        elif name in ("class", "id", "itemprop", "role") and value and tag not in _WHOLE_PAGE:
-            names.append(value)
+        elif name in NAMING_ATTRIBUTES and value and tag not in WHOLE_PAGE:
+            element.names += (value,)
             element.holds_main |= (name, value) == ("role", "main")
             element.id = value if name == "id" else element.id
-        elif name == "aria-label" and (value or "").lower() in INTRUSION_WORDS:
-            names.append(value.lower())
+        elif name == "aria-label":
+            label = value or ""
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
-            element.unseen = tag not in _WHOLE_PAGE
-    signs = _signs(tag, tuple(names), parent.in_article, parent.tag == "section")
-    element.marked, element.names_text, element.opens_text, names_intrusion = signs
+            element.unseen = tag not in WHOLE_PAGE
+    element.signs = signs = signs_of(tag, element.names, label, parent.tag, parent.in_article)
+    element.marked, element.opens_text = signs.mark, signs.names_opening
     if element.box is not element and element.box.tag not in HEADING_TAGS:
-        element.intrudes = parent.intrudes or names_intrusion
+        element.intrudes = parent.intrudes or signs.names_intrusion
     element.in_article = parent.in_article or tag == "article" or element.holds_main
     return element
-
-
-@lru_cache(maxsize=1_024)
-def _signs(tag: str, values: tuple[str, ...], in_article: bool, in_section: bool) -> tuple[float, bool, bool, bool]:
-    """How surely an element's names make it furniture, and whether they name text, an opening and an intrusion."""
-    names = [set(tag.split("-")), *(set(_name_words(own)) for own in _MODIFIER.sub("", " ".join(values)).split())]
-    opens_text = any(_names_opening(words, in_article) for words in names)
-    if in_article and (tag in (*HEADING_TAGS, "thead", "tr", "th") or in_section):
-        names = [words - {"header"} for words in names]
-    names_text = any(len(words) > 1 and words <= TEXT_WORDS for words in names)
-    marked = 1.0 if tag == "form" else max(map(_mark_of, names)) * (HINT if names_text else 1)
-    return marked, names_text, opens_text, any(words & INTRUSION_WORDS for words in names)
-
-
-def _mark_of(words: set[str]) -> float:
-    """How surely one name makes an element furniture."""
-    if not (telling := words & FURNITURE_WORDS):
-        return 0.0
-    return HINT if telling <= SUBJECT_WORDS and not words <= _KNOWN_WORDS else 1.0
-
-
-def _names_opening(words: set[str], in_article: bool) -> bool:
-    """Outside an article, a header is the site's unless its name says otherwise, as "post-header" does."""
-    if words.isdisjoint(OPENING_WORDS):
-        return False
-    return in_article or words.isdisjoint(FURNITURE_WORDS) or not words.isdisjoint(TEXT_WORDS)
-
-
-def _name_words(name: str) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(name)]
-
-
-def _find_headlines(blocks: list[Block], title: str) -> tuple[list[Element], bool]:
-    """The headings that most resemble the page's title, and true; or without any, those of the first rank."""
-
-    def likeness(block: Block) -> int:
-        return len(block.text) if block.text in title else len(commonprefix([block.text, title]))
-
-    headings = {block.element: likeness(block) for block in blocks if block.element.tag in HEADING_TAGS}
-    best = max(headings.values(), default=0)
-    if 2 * best > len(title):
-        return [heading for heading, own in headings.items() if own == best], True
-    return [heading for heading in headings if heading.tag == "h1"], False
-
-
-def _find_furniture(elements: list[Element], blocks: list[Block], headlines: list[Element], is_certain: bool) -> None:
-    """Pass marks down the tree, except from wrappers around the article and from the article's own header.
-
-    On a page without a headline, an article that is the only one stands in for it. On a page without an article or a
-    main part, a header without a menu is the text's own if it has a lead or a headline that ``is_certain``.
-    """
-    articles = [element for element in elements if element.tag == "article"]
-    for headline in headlines or [article for article in articles if len(articles) == 1 and not article.marked]:
-        headline.holds_headline = True
-    for block in blocks:
-        block.element.prose += block.prose
-        block.element.passages += block.is_passage
-        block.element.holds_links |= block.link_share >= 0.5
-    for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
-        element.parent.passages += element.passages
-        element.parent.holds_main |= element.holds_main
-        element.parent.holds_headline |= element.holds_headline
-        element.parent.holds_links |= element.holds_links
-    _mark_by_headings(elements, {block.element: block.text for block in blocks if block.element.tag in HEADING_TAGS})
-    for element in elements[1:]:
-        element.furniture = element.parent.furniture
-        if element.marked and not element.holds_main:
-            wraps_page = element.tag not in FURNITURE_TAGS and 2 * element.prose > elements[0].prose
-            if element.tag == "header" and not (articles or elements[0].holds_main or element.holds_links):
-                element.opens_text |= is_certain or element.passages > 0
-            heads_article = (element.in_article or element.opens_text) and element.tag in ("article", "header", "div")
-            if not (element.holds_headline and (wraps_page or heads_article)):
-                element.furniture = max(element.furniture, element.marked)
-
-
-def _mark_by_headings(elements: list[Element], headings: dict[Element, str]) -> None:
-    """Mark the boxes that are headed as furniture, and comments that close an article without a box of their own.
-
-    An article's section loses its mark if its id only spells its heading, as "binary-search" does.
-    """
-    last_heading = {}
-    for heading, text in headings.items():
-        box = heading.parent
-        last_heading[box] = heading
-        if _FURNITURE_HEADING.fullmatch(text):
-            if not box.holds_headline and box.tag not in ("article", *_WHOLE_PAGE):
-                box.marked = max(box.marked, HINT if text.lower() in _PLAIN_HEADINGS and box.passages else 1.0)
-        elif heading.in_article and not FURNITURE_WORDS.issuperset(words := _name_words(text)):
-            for named in (heading, box) if box.tag == "section" else (heading,):
-                named.marked *= _name_words(named.id) != words
-    closed = set()
-    for element in elements[1:]:
-        if last_heading.get(element.parent) is element and not element.holds_headline:
-            if _COMMENTS_HEADING.fullmatch(headings[element]):
-                closed.add(element.parent)
-        element.marked = 1.0 if element.parent in closed else element.marked
-
-
-def _find_openings(blocks: list[Block], headed: dict[Element, int]) -> None:
-    """A headline's box also opens the text if the run of passages right after it says more. Repeats say nothing."""
-    passages, runs = [block for block in blocks if block.is_passage and block.element.furniture < 1], defaultdict(dict)
-    for block in passages:
-        runs[block.element.parent][block.text] = block.prose
-    said = {holder: sum(run.values()) for holder, run in runs.items() if len(run) > 1}
-    for last, following in pairwise(block.element for block in passages):
-        for box in islice(last.lineage(), 4) if last.parent is not following.parent else ():
-            if box in headed and box.article is following.article:
-                box.opens_text |= said.get(following.parent, 0) > box.prose
-
-
-def _find_body_text(elements: list[Element], blocks: list[Block], headed: dict[Element, int]) -> None:
-    """Mark the element in which prose is densest, widened to its article or headline, and the other parts of its text.
-
-    Prose counts several times over in an article, in a box that is named as text, and in one that is ``headed`` by the
-    headline and has more than a lead. Where no article or headline bounds the text, nothing is set apart from it.
-    """
-    votes = Counter()
-    for block in blocks:
-        if block.element.furniture < 1:
-            holder = block.element.parent or block.element
-            if block.element.tag in ("article", "main") or block.element.prose > block.prose:
-                holder = block.element
-            weight = 0.01 if block.element.tag in HEADING_TAGS else block.prose + 1
-            for height, ancestor in enumerate(islice(holder.lineage(), 2), start=1):
-                votes[ancestor] += weight / height
-    if not votes:
-        return
-
-    def promise(element: Element) -> float:
-        signs = element.in_article + element.names_text + headed.get(element, 0) * element.exceeds_lead
-        return votes[element] * 3**signs
-
-    lineage = list(max(votes, key=promise).lineage())
-    article = lineage[0].article
-    with_headline = [element for element in lineage[:4] if element.holds_headline and element.tag not in _WHOLE_PAGE]
-    mains = [element for element in lineage if element.in_article]
-    bounds = [article] if article else [element for element in with_headline if element.exceeds_lead] or mains[-1:]
-    body = (bounds or lineage)[0]
-    parts = [body, *_leads(elements, body), *(element for element in elements if element.names_text)]
-    if not article:
-        parts += _sections_of_text(elements, body)
-    if not bounds:
-        parts += _comparable_branches(elements, body)
-    if not (bounds and body.holds_headline):
-        parts += [element for element in elements if element.holds_headline and element.tag in HEADING_TAGS]
-    for part in parts:
-        part.in_body_text = True
-
-    def is_teaser(other: Element | None) -> bool:
-        if other in (None, article) or other.holds_headline:
-            return False
-        return not other.parent.in_body_text or 3 * other.prose < votes[lineage[0]]
-
-    for element in elements[1:]:
-        element.in_body_text = (element.in_body_text or element.parent.in_body_text) and not is_teaser(element.article)
-        element.is_apart = is_teaser(element.article) or (bool(bounds) and not element.in_body_text)
-
-
-def _leads(elements: list[Element], body: Element) -> list[Element]:
-    """The passages between a headline that stands outside the body and that body."""
-    leads = []
-    for element in reversed(elements[: 0 if body.holds_headline else elements.index(body)]):
-        if element.holds_headline and element.tag in HEADING_TAGS:
-            return leads
-        if element.passages and element.tag == "p":
-            leads.append(element)
-    return []
-
-
-def _find_running_text(blocks: list[Block]) -> None:
-    """Mark what stands between passages of the body text, heads one, or is an item beside others that are no links."""
-    own = [block for block in blocks if block.element.in_body_text and block.element.furniture < 1]
-    headline = next((number for number, block in enumerate(own) if block.element.holds_headline), 0)
-    passages = [number for number, block in enumerate(own) if block.is_passage and number >= headline] or [0]
-    mixed = {block.element.parent for block in own if block.link_share < 0.5 and block.element.tag in ITEM_TAGS}
-    for number, (block, following) in enumerate(zip(own, own[1:] + own[-1:])):
-        element = block.element
-        block.is_woven_in = (
-            passages[0] < number < passages[-1]
-            or (element.tag in HEADING_TAGS and (element.holds_headline or following.link_share < 0.5))
-            or (element.tag in ITEM_TAGS and element.parent in mixed)
-            or (element.tag == "p" and block.ends_sentence)
-        )
-
-
-def _sections_of_text(elements: list[Element], body: Element) -> Iterator[Element]:
-    """Sibling sections of which one holds ``body``, or which together have more prose than it."""
-    siblings, lineage = defaultdict(list), set(body.lineage())
-    for element in elements:
-        if element.tag == "section" and element.furniture < 1 and element.in_article == body.in_article:
-            siblings[element.parent].append(element)
-    for sections in siblings.values():
-        outweigh = len(sections) > 1 and sum(section.prose for section in sections) > body.prose
-        if outweigh or not lineage.isdisjoint(sections):
-            yield from sections
-
-
-def _comparable_branches(elements: list[Element], body: Element) -> Iterator[Element]:
-    """At any height above ``body``, its branch and the siblings of the same tag with at least a third of its prose."""
-    branches = {element.parent: element for element in body.lineage()}
-    for element in elements:
-        branch = branches.get(element.parent, element)
-        if branch is not element and branch.tag == element.tag and element.furniture < 1:
-            if 3 * element.prose >= branch.prose:
-                yield from (branch, element)

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmill.llm.html_blocks import HEADING_TAGS, Block, Element, page_blocks
+from trailmill.llm.html_blocks import Block, Element
+from trailmill.llm.html_layout import page_blocks
 from trailmill.llm.min_cut import source_side
 from trailmill.llm.sampling import bounded_sample
 from trailmill.llm.texts import whole_text, with_measures
@@ -27,9 +28,9 @@ from trailmill.llm.texts import whole_text, with_measures
 # Weights before training, for: a constant, doublings of the word count, quarters of link text, a closing
 # sentence mark, and being a heading.
 PRIOR_WEIGHTS = (-1.5, 0.4, -1.0, 0.7, 1.0)
-# Weights for: a constant, being furniture, the share of links outside running text, and lying in the body text, in
-# its article, or apart from it.
-MARKUP_WEIGHTS = (-1.0, -12.0, -4.0, 3.0, 2.0, -2.5)
+# Weights for: a constant, being furniture, being a stray, the share of links outside running text, and lying in the
+# body text, in its article, or apart from it.
+MARKUP_WEIGHTS = (-1.0, -12.0, -8.0, -4.0, 3.0, 2.0, -2.5)
 # The cost of parting two blocks that follow each other, and what being siblings in the tree adds to it.
 _ADJACENCY, _PROXIMITY = 0.25, 1.0
 _CAPACITY_PER_NAT = 1_000
@@ -95,13 +96,13 @@ def _count_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _shape(block: Block) -> tuple[int, ...]:
     doublings = min((block.text.count(" ") + 1).bit_length(), 8)
-    return 1, doublings, round(4 * _menu_share(block)), int(block.ends_sentence), int(block.element.tag in HEADING_TAGS)
+    return 1, doublings, round(4 * _menu_share(block)), int(block.ends_sentence), int(block.is_heading)
 
 
 def _markup(block: Block) -> tuple[float, ...]:
     element = block.element
-    in_own_article = element.in_body_text and element.in_article
-    return 1, element.furniture, _menu_share(block), element.in_body_text, in_own_article, element.is_apart
+    place = element.in_body_text, element.in_body_text and element.in_article, element.is_apart
+    return 1, element.furniture, block.is_stray, _menu_share(block), *place
 
 
 def _menu_share(block: Block) -> float:
