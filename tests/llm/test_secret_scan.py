@@ -105,6 +105,35 @@ def test_pins_and_passwords_in_commands_and_calls_are_masked(spark, forest):
     assert_masked(spark, forest, lines)
 
 
+def test_passwords_in_settings_logins_and_sentences_are_masked(spark, forest):
+    lines = {
+        "machine api.example.com login deploy password {}": "Tr0ub4dor3",
+        "requirepass {}": "R3disPw2021x",
+        '#define WIFI_PASSWORD "{}"': "HomeNet2019",
+        '<property name="password" value="{}"/>': "Orchard2016",
+        'String pw = "{}";': "Blue42sky!",
+        'server.login("me@example.com", "{}")': "Sunny2020!",
+        "get(url, auth=('admin', '{}'))": "Qw3rty99x",
+        "my password for the router is {}": "Zebra1988!",
+        "password: `{}`": "Olive2291",
+        "https://hooks.slack.com/services/{}": f"T0{made_up(7, string.ascii_uppercase)}/B0EXAMPLE/{made_up(24)}",
+    }
+    assert_masked(spark, forest, lines)
+
+
+def test_a_plain_word_is_masked_only_where_it_must_be_a_literal(spark, forest):
+    literals = {'password = "{}"': "swordfish", "db_password: '{}'": "butterfly", "ROOT_PASSWORD: {}": "sunflower"}
+    assert_masked(spark, forest, literals)
+    others = ["password = swordfish", "the secret is patience", 'password: "Invalid"', "key = 'butterfly'"]
+    assert [row.redacted for row in scanned(spark, others, forest)] == others
+
+
+def test_standards_constants_and_files_after_a_secret_word_stay(spark, forest):
+    lines = ["pin = board.D18", "the key is F5", "key: AES256", "ssh_key = ~/.ssh/id_ed25519", "token = 0x7fffffff"]
+    lines += ["secretName: tls-cert-2024", "password must contain 8 characters"]
+    assert [row.redacted for row in scanned(spark, lines, forest)] == lines
+
+
 def test_other_options_and_pins_stay(spark, forest):
     lines = [
         "mkdir -p build2/cache",
@@ -122,6 +151,7 @@ def test_other_options_and_pins_stay(spark, forest):
 
 def test_the_first_look_passes_over_no_text_with_a_candidate():
     parts = ["pin", "PASSWORD", "mysql", "identified by", " ", " is ", " -p", "(", "'", '"', ", '", "a1'", 'a1"', "="]
+    parts += ["\t", "login(a", "Auth(a", " for it"]
     texts = ["".join(own) for own in product(parts, repeat=4)]
     assert [text for text in texts if any(find_candidates(text)) and not re.search(CANDIDATE_SIGN, text)] == []
 
@@ -227,7 +257,7 @@ def test_training_needs_both_kinds(spark, rows):
 def test_odd_texts_stay_as_they_are_and_very_long_ones_are_scanned_whole(spark, forest):
     harmless = [*ODD_TEXTS, "1 " + "a" * 500_000, "1 " + "a/" * 200_000, "=" * 500_000, "://a" * 100_000]
     harmless += [">" * 500_000, "-" * 500_000, "a=" * 200_000, "=a" + "." * 500_000, "PRIVATE KEY-----\na: " * 20_000]
-    harmless += ["mysql -" * 50_000, "curl -u " * 50_000]
+    harmless += ["mysql -" * 50_000, "curl -u " * 50_000, "password for " * 30_000, "login(" * 50_000]
     assert [row.redacted for row in scanned(spark, harmless, forest)] == harmless
     long_text = prose(0, 500_000) + " password={} {}"
     (row,) = scanned(spark, [long_text.format(made_up(20), "ghp_" + made_up(36))], forest)

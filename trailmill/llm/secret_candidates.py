@@ -9,16 +9,20 @@ from itertools import pairwise
 
 # Words that announce a credential, one that a person made up, and a harmless string of the same look.
 SECRET_WORDS = tuple(
-    "apikey auth authorization bearer credential credentials key pass passcode passphrase passwd password pin pwd "
-    "secret token".split()
+    "apikey auth authorization bearer credential credentials kennwort key pass passcode passphrase passwd password "
+    "passwort pin psk pw pwd requirepass secret token".split()
 )
-PASSWORD_WORDS = ("pass", "passphrase", "passwd", "password", "pwd", "secret")
+PASSWORD_WORDS = tuple("kennwort pass passphrase passwd password passwort psk pw pwd requirepass secret".split())
 HARMLESS_WORDS = tuple(
     "build checksum color commit date digest etag file hash host id image integrity md name order path phone ref "
     "revision sha time url user uuid version".split()
 )
 # The secret words that announce a few digits.
 CODE_WORDS = ("passcode", "pin")
+# The secret words that settings files part from their value by white space alone.
+SETTING_WORDS = ("passwd", "password", "requirepass", "secret")
+# The beginnings of addresses whose remainder is a credential.
+HOOK_ADDRESSES = ("discord.com/api/webhooks/", "hooks.slack.com/services/")
 # Commands whose option -p takes a password.
 LOGIN_COMMANDS = ("docker login", "mariadb", "mongo", "mongosh", "mysql", "mysqladmin", "mysqldump", "sshpass")
 # Words in a path that suggest made-up values, generated files and live settings.
@@ -29,7 +33,8 @@ PATH_WORDS = (
 )
 # The openings by which providers mark the credentials that they issue.
 ISSUER_PREFIXES = tuple(
-    "AKIA ASIA AIza eyJ ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp-".split()
+    "AKIA ASIA AIza SG. dop_v1_ eyJ ghp_ gho_ ghs_ ghu_ github_pat_ glpat- hf_ npm_ pypi- rk_live_ shpat_ sk- sk_live_ "
+    "whsec_ xapp- xoxb- xoxp- ya29.".split()
 )
 # Common words of placeholders, identifiers and prose about accounts.
 PLACEHOLDER_WORDS = frozenset(
@@ -49,6 +54,7 @@ KINDS = ("private_key", "argument", "url_password", "named", "assigned", "token"
 CANDIDATE_SIGN = (
     r"[:=]|</|--| -[pu]|[\w+/.-]{16}"
     rf"""|(?i:{"|".join(SECRET_WORDS)}|identified by)(?: is | was |[ (]?["'])"""
+    rf"|(?i:{'|'.join(SETTING_WORDS)})[ \t]|login\(|uth\("
 )
 # White space in a key block, which is escaped where the block stands in a string.
 _GAP = r"(?:\s|\\[rn])"
@@ -57,10 +63,16 @@ _KEY_LINE = r"[A-Za-z0-9+/]{30,}+=*+"
 _SAME_FIELD = r"(?![?&;](?:amp;)?[A-Za-z_][\w-]{0,40}=|</)"
 # An address, a further assignment or a key block is no value, for it would hide the candidates inside it.
 _NOT_NESTED = r"""(?![\w+:]{1,30}://|[A-Za-z_.-]{1,40}=["']?\w|-----)"""
-_AFTER_SECRET_WORD = f"(?i:{'|'.join(f'(?<={word})' for word in SECRET_WORDS)})"
+_AFTER_SECRET_WORD, _AFTER_SETTING_WORD = (
+    f"(?i:{'|'.join(f'(?<={word})' for word in words)})" for words in (SECRET_WORDS, SETTING_WORDS)
+)
 _NAMING = rf"""(?:["']?[ \t]{{0,20}}(?:=>|:=|[:=](?!=|//))[ \t]*+ | (?:\(|["'],\ ?)(?=["'])
-    | \ (?:is|was)(?:\ now)?+:?\ (?!(?:{"|".join(sorted(LINKING_WORDS))})\s) | (?<=--password)\ )"""
-_ISSUED = "|".join(ISSUER_PREFIXES)
+    | \ (?:(?<=assword\ )(?:for|of|to)\ (?:[\w.@'-]{{1,40}}\ ){{1,3}}?)?
+      (?:is|was)(?:\ now)?+:?\ (?!(?:{"|".join(sorted(LINKING_WORDS))})\s)
+    | (?<=--password)[ ]
+    | (?=[ \t]){_AFTER_SETTING_WORD}[ \t]{{1,20}}+
+      (?="\w|[A-Za-z][^\s\d=:]{{0,40}}\d|\d{{1,8}}[A-Za-z]))"""
+_ISSUED = "|".join(map(re.escape, ISSUER_PREFIXES))
 # A token runs through slashes, as base64 does, except that an issued key in a path is a token of its own.
 _SLASH = rf"/(?!(?={_ISSUED})[\w+/.-]{{16}})"
 _TOKEN = rf"""(?![.-])(?:[\w+.-]|{_SLASH}){{15,}}(?:[\w+]|{_SLASH})(?:={{1,2}}+(?!["']?\w))?"""
@@ -73,7 +85,7 @@ _CANDIDATE = re.compile(
           (?:(?:{_GAP}++[A-Za-z0-9+/=]++){{1,2}}(?={_GAP}*+-----END))?
       )
     | ://[^\s:/@]*:(?P<url_password>[^\s/]+)@
-    | (?={_NAMING}){_AFTER_SECRET_WORD}{_NAMING}["']?(?:(?:Bearer|Basic)\ )?{_NOT_NESTED}
+    | (?={_NAMING}){_AFTER_SECRET_WORD}{_NAMING}["'`]?(?:(?:Bearer|Basic)\ )?{_NOT_NESTED}
       (?P<named>
           (?<=")(?:{_SAME_FIELD}[^\n"])++(?=")
         | (?<=')(?:{_SAME_FIELD}[^\n'])++(?=')
@@ -91,21 +103,25 @@ _CANDIDATE = re.compile(
     """,
     re.VERBOSE | re.ASCII,
 )
-# A password that only its place in a command or an SQL statement announces.
+# A credential that only its place in a command, an SQL statement, a call that logs in or an address announces.
 _ARGUMENT = re.compile(
     rf"""
     \b(?: (?:{"|".join(map(re.escape, LOGIN_COMMANDS))})(?:\ [^\n|;&]{{0,200}}?)??\ -p(?:\ (?!-))?
         | curl(?:\ [^\n|;&]{{0,200}}?)??\ (?:-u|--user)\ ["']?[^\s:]{{1,60}}:
         | (?i:identified\ by|password)\ (?=')
+        | (?:(?<=login)|(?<=[Aa]uth)=?)\([^\n(),]{{1,80}},\ ?(?=["'])
+        | {"|".join(map(re.escape, HOOK_ADDRESSES))}
     )["']?((?<=")[^\n"]++(?=") | (?<=')[^\n']++(?=') | [^\s"'`]++)
     """,
     re.VERBOSE | re.ASCII,
 )
-_ARGUMENT_SIGNS = (*LOGIN_COMMANDS, "curl", " '")
+_ARGUMENT_SIGNS = (*LOGIN_COMMANDS, *HOOK_ADDRESSES, "curl", " '", "login(", "uth(", "uth=(")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _BEFORE_SECRET_ENDING = re.compile(rf"\A.+(?=(?:{'|'.join(word for word in SECRET_WORDS if len(word) > 4)})\Z)")
 # The digits and marks that people add to a word to make a password of it.
 _ENDING = re.compile(r"[0-9!?#$*@]*\Z")
+# An environment variable, whose value is a literal even without quotes.
+_VARIABLE = re.compile(r"[A-Z](?:=|: )\Z")
 _CONTEXT_CHARS, _CONTEXT_WORDS = 60, 4
 
 
@@ -123,7 +139,7 @@ def find_candidates(text: str) -> Iterator[Candidate]:
 
     A value is assigned by a sign, as the content of an element, or as the argument of a command's option.
     After a secret word it is *named*, and may have any length, follow "is", hold spaces between quotes, or be the
-    quoted argument of a call.
+    quoted argument of a call. After a setting's word, white space suffices if it is quoted or mixes letters and digits.
     A long token needs an issuer's prefix, a digit, or a word nearby that announces a credential.
     """
     done = 0
@@ -146,6 +162,7 @@ def candidate_features(text: str, candidate: Candidate, path: str, dictionary: f
         size,
         KINDS.index(candidate.kind),
         value.startswith(ISSUER_PREFIXES),
+        candidate.kind not in ("assigned", "token") or any(word in SECRET_WORDS for word in before),
         -sum(count / size * math.log2(count / size) for count in Counter(value).values()),
         *(classes.count(kind) / size for kind in "9Aa."),
         *(sum(map(value.count, marks)) for marks in (".", "-", "/", "<{[(", "_", " ", "\\%:")),
@@ -154,10 +171,12 @@ def candidate_features(text: str, candidate: Candidate, path: str, dictionary: f
         len(_ENDING.search(value[-8:])[0]),
         sum(word in LINKING_WORDS or word in SECRET_WORDS for word in value.lower().split()),
         *(mark in text[max(candidate.start - 1, 0) : candidate.start].replace("'", '"') for mark in '" '),
+        _VARIABLE.search(text[max(candidate.start - 3, 0) : candidate.start]) is not None,
         sum(count for (a, b), count in steps.items() if a != b) / size,
         (steps["9a"] + steps["a9"] + steps["9A"] + steps["A9"]) / size,
         steps["aA"] / size,
         sum(0 <= ord(b) - ord(a) <= 1 for a, b in pairwise(value)) / size,
+        value.lower() in dictionary,
         *(_coverage(value.lower(), words) for words in (dictionary, PLACEHOLDER_WORDS)),
         *(_distance(before, words) for words in (PASSWORD_WORDS, CODE_WORDS)),
         *(not in_path.isdisjoint(words) for words in PATH_WORDS),

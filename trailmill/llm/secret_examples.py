@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailmill.llm.secret_candidates import (
     CODE_WORDS,
     HARMLESS_WORDS,
+    HOOK_ADDRESSES,
     ISSUER_PREFIXES,
     LINKING_WORDS,
     LOGIN_COMMANDS,
@@ -26,6 +27,7 @@ from trailmill.llm.secret_candidates import (
     PATH_WORDS,
     PLACEHOLDER_WORDS,
     SECRET_WORDS,
+    SETTING_WORDS,
     find_candidates,
 )
 from trailmill.schemas import literal_table
@@ -39,6 +41,7 @@ _HEX = "0123456789abcdef"
 _CAPITALS = string.ascii_uppercase + string.digits
 _BASE62 = string.ascii_letters + string.digits
 _ALPHABETS = (string.digits, _HEX, _HEX, _HEX.upper(), _CAPITALS, _BASE62, _BASE62 + "+/", _BASE62 + "-_")
+_CAPITAL_PREFIXES = tuple(prefix for prefix in ISSUER_PREFIXES if prefix.isalpha() and prefix.isupper())
 _ASSIGNMENTS = (
     "{}={}",
     '{} = "{}"',
@@ -47,6 +50,7 @@ _ASSIGNMENTS = (
     "export {}='{}'",
     "'{}' => '{}'",
     "<{0}>{1}</{0}>",
+    '<add name="{}" value="{}"/>',
     "--{} {}",
     "/list?user=me&{}={}&page=2",
     "Host=db;{}={};User=me",
@@ -56,16 +60,20 @@ _ASSIGNMENTS = (
 )
 _WORDS = sorted(PLACEHOLDER_WORDS)
 _NEUTRAL_WORDS = sorted(PLACEHOLDER_WORDS.difference(SECRET_WORDS, HARMLESS_WORDS))
+# The secret words that programs also use for much else.
+_LOOSE_WORDS = ("auth", "key", "token")
 
 
 def starter_findings(spark: SparkSession, count: int = 9_000, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``FINDINGS``, two in five of them secrets; ``text`` is a passage that holds the ``value``."""
+    """``count`` rows of ``FINDINGS``, over a third of them secrets; ``text`` is a passage around the ``value``."""
     draw = random.Random(seed)
-    makers = (_secret, _secret, _password) * 2 + (_look_alike,) * 3 + (_harmless_value, *(_real_text,) * 5)
+    secrets = (_secret,) * 4 + (_password,) * 3 + (_plain_password,)
+    drawn = (_look_alike,) * 3 + (_harmless_value, _technical_value) * 2 + (_plain_name, _nickname)
+    makers = secrets + drawn + (_real_text,) * 5
     rows = []
     for number in range(count):
         maker = makers[number % len(makers)]
-        (phrase, value), is_secret = maker(draw), maker in (_secret, _password)
+        (phrase, value), is_secret = maker(draw), maker in secrets
         folders = draw.choices([*PATH_WORDS, _NEUTRAL_WORDS], [1, 0.2, 3, 8] if is_secret else [2, 1, 1, 8])[0]
         before, after = (" ".join(draw.choices(_NEUTRAL_WORDS, k=draw.randrange(4))) for _ in range(2))
         rows.append(("/".join(draw.choices(folders, k=2)), f"{before} {phrase} {after}".strip(), value, is_secret))
@@ -112,14 +120,58 @@ def _harmless_value(draw: random.Random) -> tuple[str, str]:
         value = " ".join(draw.sample(words, len(words))).capitalize() + draw.choice(["", ".", ":"])
         return f'{draw.choice(SECRET_WORDS)}: "{value}"', value
     expression = draw.choice(["{}.{}", "{}_{}", "{}({})", "{}[{}]", "self.{}", "${}"]).format(word, draw.choice(_WORDS))
-    value = draw.choice([expression, expression, word, word.title(), _spoken(draw), str(draw.randrange(300))])
+    value = draw.choice([expression, expression, word, word, word.title(), str(draw.randrange(300))])
     if 0.7 < form <= 0.85:
         value = str(draw.choice([2 ** draw.randint(9, 16), draw.randrange(100_000)]))
-        return _assigned(draw, ("auth", "key", "token"), value), value
+        return _assigned(draw, _LOOSE_WORDS, value), value
     if form > 0.85:
-        value = draw.choice([value, draw.choice(["${}", "<{}>", "{}"]).format(draw.choice(PASSWORD_WORDS).upper())])
+        placeholder = draw.choice(["${}", "<{}>", "{}"]).format(draw.choice(PASSWORD_WORDS).upper())
+        value = draw.choice([value, placeholder, _rare_word(draw)])
         return _in_command(draw, value), value
-    return (f"{draw.choice(SECRET_WORDS)} is {value}" if form < 0.4 else _assigned(draw, SECRET_WORDS, value)), value
+    return (_told if form < 0.4 else _assigned)(draw, SECRET_WORDS, value), value
+
+
+def _technical_value(draw: random.Random) -> tuple[str, str]:
+    """The name of a standard, a resource or a file, a constant or a rank: harmless, although it has digits."""
+    first, second = draw.choices(common_words() or _WORDS, k=2)
+    number = draw.choice([draw.randrange(20), 2 ** draw.randint(3, 12), draw.randint(1990, 2030)])
+    standard = f"{_chars(draw, string.ascii_uppercase, 1, 4)}{number % 1_000}"
+    rank = f"{draw.randrange(30)}{draw.choice(['st', 'nd', 'rd', 'th'])}"
+    if draw.random() < 0.35:
+        value = draw.choice([standard, standard.lower(), f"{first}{number}", f"{first}_{second}{number}"])
+        return draw.choice([_assigned, _assigned, _told])(draw, _LOOSE_WORDS + CODE_WORDS, value), value
+    value = draw.choice(
+        [
+            f"{first}-{second}-{number}{draw.choice(['', '', 'a', 'b'])}",
+            f"{first}.{draw.choice([standard, second + str(number)])}",
+            f"{draw.choice(['~/.', '/', './', '/etc/'])}{first}/{second}{number}{draw.choice(['', '.pem', '.json'])}",
+            "0x" + _chars(draw, draw.choice([_HEX, "0178f"]), 2, 8),
+            rank,
+        ]
+    )
+    return draw.choices([_assigned(draw, SECRET_WORDS, value), _as_setting(draw, value)], [6, 1])[0], value
+
+
+def _nickname(draw: random.Random) -> tuple[str, str]:
+    """What would be a password, under a name that announces none."""
+    _, value = _password(draw)
+    return _assigned(draw, (*HARMLESS_WORDS, *_NEUTRAL_WORDS), value), value
+
+
+def _plain_name(draw: random.Random) -> tuple[str, str]:
+    """A word without a digit, where it is a variable, a part of a sentence or the name of an entry."""
+    value = _rare_word(draw)
+    bare = draw.choice(["{}={}", "{} = {}", "{}: {}"]).format(draw.choice(SECRET_WORDS + PASSWORD_WORDS), value)
+    phrases = bare, _told(draw, SECRET_WORDS, value), _assigned(draw, _LOOSE_WORDS + CODE_WORDS, value)
+    return draw.choices(phrases, [3, 1, 1])[0], value
+
+
+def _plain_password(draw: random.Random) -> tuple[str, str]:
+    """A word without a digit, where only a literal can stand: between quotes, or in an environment variable."""
+    name, value = draw.choice(["", draw.choice(_WORDS) + "_"]) + draw.choice(PASSWORD_WORDS), _rare_word(draw)
+    if draw.random() < 0.4:
+        return draw.choice(["{}={}", "{}: {}"]).format(name.upper(), value), value
+    return draw.choice([form for form in _ASSIGNMENTS if "'{}'" in form or '"{}"' in form]).format(name, value), value
 
 
 def _password(draw: random.Random) -> tuple[str, str]:
@@ -143,26 +195,30 @@ def _password(draw: random.Random) -> tuple[str, str]:
         number = draw.choice([draw.randrange(100), draw.randrange(1_000), draw.randint(1950, 2030), 123, 1234])
         value = f"{stem}{draw.choice([*[''] * 8, '@', '#'])}{number}{draw.choice(['', '', '', '!', '!', '$', '?'])}"
     in_address = f"{draw.choice(['amqp', 'https', 'mysql'])}://{words[5]}:{value}@{words[4]}/{words[3]}"
-    phrases = _assigned(draw, (name,), value), f"{name} is {value}", in_address, _in_command(draw, value)
-    return draw.choices(phrases, [4, 1, 1, 1])[0], value
+    named = _assigned(draw, (name,), value), _told(draw, (name, "password"), value), _as_setting(draw, value)
+    return draw.choices([*named, in_address, _in_command(draw, value)], [4, 1, 1, 1, 1.5])[0], value
 
 
 def _secret(draw: random.Random) -> tuple[str, str]:
     form = draw.random()
     if form < 0.3:
-        prefix = draw.choice(ISSUER_PREFIXES)
-        alphabet, lengths = (_CAPITALS, (16, 16)) if prefix.isupper() else (_BASE62, (20, 60))
+        prefix = draw.choice(draw.choices([ISSUER_PREFIXES, _CAPITAL_PREFIXES], [5, 1])[0])
+        alphabet, lengths = (_CAPITALS, (16, 16)) if prefix in _CAPITAL_PREFIXES else ("._-" + _BASE62, (20, 70))
         # Keys that happen to have no digit are too rare to be learnt unless they are drawn on purpose.
         value = prefix + _chars(draw, alphabet.rstrip(string.digits) if draw.random() < 0.3 else alphabet, *lengths)
         return (value if draw.random() < 0.7 else _assigned(draw, SECRET_WORDS + HARMLESS_WORDS, value)), value
     if form < 0.35:
         value = "\n".join(_chars(draw, _BASE62 + "+/", 64, 64) for _ in range(draw.randint(1, 8)))
         return f"-----BEGIN PRIVATE KEY-----\n{value}\n-----END PRIVATE KEY-----", value
+    if form < 0.37:
+        value = "/".join([*(_chars(draw, _CAPITALS, 9, 18) for _ in range(draw.randint(1, 2))), _random_string(draw)])
+        return f"https://{draw.choice(HOOK_ADDRESSES)}{value}", value
     if form < 0.42:
         value = _chars(draw, _BASE62, 8, 24)
         return f"postgres://{draw.choice(_WORDS)}:{value}@db.example.com", value
     if form < 0.55:
-        value = _chars(draw, _BASE62 + "!#$%&*@", 8, 20)
+        marks, lengths = draw.choices([("!#$%&*@", (8, 20)), ("!#$%^*@(-_+", (24, 70))], [2, 1])[0]
+        value = _chars(draw, draw.choice([_BASE62, _BASE62, _CAPITALS.lower()]) + marks, *lengths)
         return _assigned(draw, SECRET_WORDS, value), value
     if form < 0.67:
         value = _chars(draw, draw.choice([string.ascii_letters, _BASE62 + "+/"]), 16, draw.choice([24, 64]))
@@ -189,7 +245,7 @@ def _look_alike(draw: random.Random) -> tuple[str, str]:
                 draw.choice(["{}", "<{}>", "${{{}}}"]).format("_".join(words).upper()),
                 draw.choice(["", *ISSUER_PREFIXES]) + draw.choice("xX*0") * draw.randint(8, 36),
                 draw.choice([string.ascii_lowercase, string.digits * 3, _HEX * 2])[: draw.randint(8, 26)],
-                "".join(draw.choice("bcdfghlmnprst") + draw.choice("aeiou") for _ in range(draw.randint(3, 6))),
+                words[0] + draw.choice(["me", "it", "here"]),
             ]
         )
         in_address = f"postgres://user:{value}@localhost"
@@ -222,7 +278,17 @@ def _in_command(draw: random.Random, value: str) -> str:
     option = draw.choice(["-p{}", "-p{}", "-p {}", "-p '{}'"])
     statement = draw.choice(["IDENTIFIED BY '{}';", "WITH PASSWORD '{}';"])
     forms = f"{command} {option}", f"{command} -u {user} {option}", f"curl -u {user}:{{}}", f"USER {user} {statement}"
-    return draw.choice(forms).format(value)
+    call = draw.choice(['{}.login("{}", "{{}}")', "{}(auth=('{}', '{{}}'))", "{}Auth({}, '{{}}')"])
+    return draw.choice([*forms, call.format(draw.choice(_NEUTRAL_WORDS), user)]).format(value)
+
+
+def _as_setting(draw: random.Random, value: str) -> str:
+    return draw.choice(["{} {}", "{} {}", '{} "{}"']).format(draw.choice(SETTING_WORDS), value)
+
+
+def _told(draw: random.Random, names: tuple[str, ...], value: str) -> str:
+    name, purpose = draw.choice(names), " ".join(["for", *draw.choices(_NEUTRAL_WORDS, k=draw.randint(1, 3))])
+    return f"{name} {purpose} is {value}" if name == "password" and draw.random() < 0.5 else f"{name} is {value}"
 
 
 def _in_prose(draw: random.Random, names: tuple[str, ...], value: str) -> str:
@@ -238,6 +304,12 @@ def _random_string(draw: random.Random) -> str:
     return _chars(draw, draw.choice(_ALPHABETS), 12, draw.choice([24, 64]))
 
 
+def _rare_word(draw: random.Random) -> str:
+    """A word that the dictionary lacks, though it may hold one that it has."""
+    parts = [_spoken(draw)[: draw.randint(3, 7)], draw.choice([draw.choice(common_words() or _WORDS), _spoken(draw)])]
+    return "".join(part[:7] for part in draw.sample(parts, 2))
+
+
 def _spoken(draw: random.Random) -> str:
     return "".join(_chars(draw, "bcdfghlmnprst", 1, 2) + draw.choice("aeiou") for _ in range(draw.randint(2, 4)))
 
