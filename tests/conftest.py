@@ -53,6 +53,24 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def checkpoint_plans(monkeypatch):
+    """Given a module, a list that receives the executed plan of everything that it materializes."""
+
+    def watch(module):
+        plans, materialize = [], module.materialize
+
+        def watched(rows):
+            result = materialize(rows)
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return result
+
+        monkeypatch.setattr(module, "materialize", watched)
+        return plans
+
+    return watch
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Limits so low that small tables take the plans that are meant for very large ones."""
