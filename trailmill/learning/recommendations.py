@@ -3,15 +3,18 @@
 A place scores, for each place that the user knows, the share of that one's visitors who also went to it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmill.learning.forests import is_held_out
 from trailmill.operators.places import place_circles, usable_places
 from trailmill.operators.steps import located, owners
-from trailmill.scaling.joins import splittable
 from trailmill.scaling.numbering import with_offset
 from trailmill.scaling.scratch import materialize
+from trailmill.session import working_partitions
+from trailmill.settings import MAX_BROADCAST_ROWS, MAX_TASK_SCORES
 
 RECOMMENDATIONS = 10
 _PAIR = ["user_id", "place_id"]
@@ -33,21 +36,18 @@ def recommend(
     together = together.join(popularity.select(F.col("place_id").alias("anchor"), "count"), "anchor")
     # Whole millionths add up the same in any order.
     shares = together.select("anchor", "place_id", F.expr("1000000 * both div (count + 1)").alias("score"))
-    related = anchors.join(splittable(shares), "anchor").select(*_PAIR, "score")
+    related = _best_related(anchors, shares.join(popularity.drop("count"), "place_id"), n)
     # However many of them a user knows, the first n + that many places by popularity hold n new ones.
     first_places = F.explode(F.sequence(F.lit(0), F.col("count") + n - 1)).alias("popularity")
     popular = known.groupBy("user_id").count().select("user_id", first_places).join(popularity, "popularity")
     scores = related.union(popular.select(*_PAIR, F.lit(0))).groupBy(*_PAIR).agg(F.sum("score").alias("score"))
 
-    def rank(*order: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy("user_id").orderBy(*order))
-
     ranked = materialize(
         scores.join(visits, _PAIR, "left")
         .filter("is_hit IS NOT FALSE")
         .fillna({"is_hit": False})
         .join(popularity, "place_id")
-        .withColumns({"place_rank": rank(F.desc("score"), "popularity"), "baseline_rank": rank("popularity")})
+        .withColumns({"place_rank": _rank(F.desc("score"), "popularity"), "baseline_rank": _rank("popularity")})
         .filter(F.least("place_rank", "baseline_rank") <= n)
     )
     hits = ranked.agg(
@@ -55,3 +55,30 @@ def recommend(
         F.count_if(F.col("is_hit") & (F.col("baseline_rank") <= n)).alias("baseline_hits"),
     )
     return ranked.filter(F.col("place_rank") <= n).select("user_id", "place_rank", "place_id", "is_hit"), hits
+
+
+def _best_related(anchors: DataFrame, shares: DataFrame, n: int) -> DataFrame:
+    """The ``n`` places with the highest total score for each user, among those that are not their anchors.
+
+    A few visits give very many scores, which Spark cannot foresee. So the scores are counted first, and users are dealt
+    to as many tasks as that takes. Each task adds up and ranks the scores of its users, and passes on only the best.
+    """
+    spark, shares = anchors.sparkSession, materialize(shares)
+    (total,) = anchors.join(shares.groupBy("anchor").count(), "anchor").agg(F.sum("count")).first()
+    tasks = max(math.ceil((total or 0) / MAX_TASK_SCORES.of(spark)), working_partitions(spark))
+    if shares.count() <= MAX_BROADCAST_ROWS.of(spark):
+        offers = anchors.repartition(tasks, "user_id").join(F.broadcast(shares), "anchor")
+    else:
+        offers = anchors.join(shares, "anchor").repartition(tasks, "user_id")
+    return (
+        offers.groupBy(*_PAIR, "popularity")
+        .agg(F.sum("score").alias("score"), F.bool_or(F.col("anchor") == F.col("place_id")).alias("is_known"))
+        .filter("NOT is_known")
+        .withColumn("place_rank", _rank(F.desc("score"), "popularity"))
+        .filter(F.col("place_rank") <= n)
+        .select(*_PAIR, "score")
+    )
+
+
+def _rank(*order: Column | str) -> Column:
+    return F.row_number().over(Window.partitionBy("user_id").orderBy(*order))
