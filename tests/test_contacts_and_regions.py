@@ -9,6 +9,7 @@ import pytest
 from tests import brute_force
 from tests.building import Recordings, at
 from tests.comparing import assert_same_rows, rows_of
+from trailmill.operators import contacts
 from trailmill.plans import geography, relations
 from trailmill.plans.shared_sql import OWNED, cell
 from trailmill.session import session_settings
@@ -48,6 +49,16 @@ def test_a_longer_chain_wins_if_it_is_earlier_and_nothing_passes_within_a_minute
     ]
 
 
+def test_no_pass_sends_rows_through_a_broadcast(spark, tmp_path, checkpoint_plans):
+    data, plans = Recordings(), checkpoint_plans(contacts)
+    for minute, users in enumerate(["sa", "ab", "bc", "sb", "bd"]):
+        for user in users:
+            data.add(len(data.activities), user, [(0.0, 0.0, at(60 * minute))])
+    folder = data.write(tmp_path)
+    assert_same_rows(relations.trace_contacts(spark, folder, source="s").collect(), swept_contacts(folder, "s"))
+    assert len(plans) > 3 and not [plan for plan in plans if "BroadcastExchange" in plan]
+
+
 def moves_in(folder):
     tracks = ([brute_force.cell(point, 100) for point in track] for track in brute_force.recordings(folder).values())
     return [(a, b) for track in tracks for a, b in itertools.pairwise(track) if a != b]

@@ -1,5 +1,7 @@
 """Whom something that is passed on at meetings can reach, forward in time."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +10,17 @@ from trailmill.functions.columns import floor_div
 from trailmill.functions.grid import position_key
 from trailmill.operators.cells import BLOCK_DIGITS
 from trailmill.operators.steps import owners, timed
-from trailmill.scaling.joins import broadcast_if_few, splittable
-from trailmill.scaling.scratch import materialize, scratch_tables
+from trailmill.scaling.joins import splittable
+from trailmill.scaling.scratch import cached, materialize, scratch_tables
 from trailmill.schemas import literal_table
 
 SOURCE_USER = "112"
 _MEETING = ["cell", "minute"]
-_BEFORE_ALL = -(2**62)
-_REACHED = "user_id string, since bigint, via string, is_new boolean"
+_BEFORE_ALL, _AFTER_ALL = -(2**62), 2**62
+_REACHED = "user_id string, since bigint, via string, until bigint"
+_ROWS_PER_TASK = 500_000
+# The meetings of one user are dealt to so many tasks at most.
+_USER_SHARES = 16
 
 
 def trace(activities: DataFrame, points: DataFrame, source: str = SOURCE_USER) -> DataFrame:
@@ -30,31 +35,46 @@ def trace(activities: DataFrame, points: DataFrame, source: str = SOURCE_USER) -
     with scratch_tables(spark, "contacts") as keep:
         present = keep(fixes.distinct().join(owners(activities), "activity_id").drop("activity_id").distinct())
         meetings = present.groupBy(*_MEETING).count().filter("count > 1")
-        present = keep(present.join(splittable(meetings), _MEETING, "left_semi"))
-
-        reached = literal_table(spark, [(source, _BEFORE_ALL, None, True)], _REACHED)
-        while newly_reached := reached.filter("is_new").count():
-            carriers = broadcast_if_few(reached.filter("is_new").select("user_id", "since"), newly_reached)
-            exposed = present.join(carriers, "user_id").filter("minute > since").groupBy(*_MEETING)
-            exposed = splittable(exposed.agg(F.min("user_id").alias("via")))
-            offers = present.join(exposed, _MEETING).select("user_id", "minute", "via", F.lit(True))
-            choices = reached.withColumn("is_new", F.lit(False)).union(offers).groupBy("user_id")
-            reached = materialize(
-                choices.agg(
-                    F.min("since").alias("since"),
-                    *(F.min(F.struct("since", name))[name].alias(name) for name in ("via", "is_new")),
-                )
-            )
+        reached = _spread(keep(present.join(splittable(meetings).hint("merge"), _MEETING, "left_semi")), source)
     reached_at = from_epoch_seconds(F.when(F.col("via").isNotNull(), F.col("since")) * 60)
-    with_hops = reached.join(_depths(reached), "user_id")
+    with_hops = reached.join(_depths(reached).hint("merge"), "user_id")
     return with_hops.select("user_id", reached_at.alias("reached_at"), F.col("via").alias("via_user_id"), "hops")
 
 
+def _spread(present: DataFrame, source: str) -> DataFrame:
+    """Each user whom the source reaches, ``since`` which minute and ``via`` whom.
+
+    The meetings stay where they are, laid out once by user and once by meeting, and each pass sends its news to them.
+    Every join names its method, since Spark would otherwise broadcast a side through the driver in pass after pass.
+    """
+    spark, tasks = present.sparkSession, max(math.ceil(present.count() / _ROWS_PER_TASK), 2)
+    shares, own = min(tasks, _USER_SHARES), ["user_id", "share"]
+    with (
+        cached(present.withColumn("share", F.pmod(F.hash("minute"), shares)).repartition(tasks, *own)) as by_user,
+        cached(present.repartition(tasks, *_MEETING)) as by_meeting,
+    ):
+        # Spark knows how cached rows are laid out only once they have been computed.
+        by_user.count()
+        by_meeting.count()
+        reached = literal_table(spark, [(source, _BEFORE_ALL, None, _AFTER_ALL)], _REACHED)
+        # A user's meetings after the minute ``until`` were followed in earlier passes.
+        while not (carriers := reached.filter("since < until")).isEmpty():
+            carriers = carriers.withColumn("share", F.explode(F.lit(list(range(shares))))).repartition(tasks, *own)
+            exposed = by_user.join(carriers.hint("shuffle_hash"), own).filter("minute > since AND minute <= until")
+            exposed = exposed.repartition(tasks, *_MEETING).groupBy(*_MEETING).agg(F.min("user_id").alias("via"))
+            offers = by_meeting.join(exposed.hint("shuffle_hash"), _MEETING)
+            offers = offers.select("user_id", "minute", "via", F.lit(_AFTER_ALL))
+            choices = reached.withColumn("until", F.col("since")).union(offers).groupBy("user_id")
+            earliest = choices.agg(F.min(F.struct("since", "via")).alias("first"), F.min("until").alias("until"))
+            reached = materialize(earliest.select("user_id", "first.*", "until"))
+    return reached
+
+
 def _depths(tree: DataFrame) -> DataFrame:
     """``(user_id, hops)``, by doubling the distance that each user looks up the tree."""
     paths = tree.select("user_id", "via", F.col("via").isNotNull().cast("int").alias("hops"))
     while not paths.filter("via IS NOT NULL").isEmpty():
-        longer = paths.join(paths.toDF("via", "further", "more"), "via")
+        longer = paths.join(paths.toDF("via", "further", "more").hint("merge"), "via")
         longer = longer.select("user_id", "further", F.col("hops") + F.col("more"))
         paths = materialize(paths.filter("via IS NULL").union(longer))
     return paths.drop("via")
