@@ -169,3 +169,12 @@ def test_an_account_is_flagged_by_the_uploads_of_others_and_cleared_by_its_own(s
     assert silent_after("first", ("a", 0), ("b", 100)) == set()
     assert silent_after("second", ("b", 101), ("overdue", -500)) == {"a", "overdue"}
     assert silent_after("third", ("a", 150)) == {"overdue"}
+
+
+def test_the_stores_of_the_meetings_reserve_no_disk(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", []
+    monkeypatch.setattr(StreamRun, "drain", lambda run, *_, **options: seen.append(spark.conf.get(setting, None)))
+    upload(tmp_path, "first", [point(1, 0)])
+    watch.stream_meetings(spark, str(tmp_path))
+    assert seen == ["false"]
+    assert spark.conf.get(setting, None) is None
