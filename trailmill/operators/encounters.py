@@ -5,8 +5,6 @@ appear in the slot of their midpoint, and are counted only there.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from trailmill.functions import geo
 from trailmill.functions.clock import epoch_seconds, from_epoch_seconds
 from trailmill.functions.columns import set_digest
-from trailmill.functions.grid import CUBE, slots_within, with_cubes_within
+from trailmill.functions.grid import CUBE, cube_id, packed_cube, slots_within, with_cubes_within
 from trailmill.operators.steps import owners, timed
 from trailmill.scaling import crowds
 from trailmill.scaling.scratch import materialize
@@ -23,7 +21,7 @@ ENCOUNTER_METERS = 50.0
 ENCOUNTER_SECONDS = 60
 # Slots are this many times as wide as the reach. Wider ones copy fewer points but compare more.
 _SLOT_WIDTHS = 4
-_SLOT = [*CUBE, "time_slot"]
+_SLOT = ["cube", "time_slot"]
 _FIX = [*_SLOT, "second", "lat", "lon"]
 
 
@@ -34,7 +32,8 @@ class _Reach:
 
     @property
     def slot_meters(self) -> float:
-        return _SLOT_WIDTHS * max(self.meters, 1.0)
+        """Never too narrow for a ``packed_cube``."""
+        return _SLOT_WIDTHS * max(self.meters, 2.0)
 
     @property
     def slot_seconds(self) -> int:
@@ -43,13 +42,17 @@ class _Reach:
     def slotted(self, fixes: DataFrame) -> DataFrame:
         """Each fix ``(lat, lon, second, ...)`` in every slot within half the reach."""
         in_cubes = with_cubes_within(fixes.withColumns(geo.cartesian()), self.meters / 2, self.slot_meters)
-        return in_cubes.withColumn("time_slot", F.explode(slots_within("second", self.seconds / 2, self.slot_seconds)))
+        time_slots = slots_within("second", self.seconds / 2, self.slot_seconds)
+        return in_cubes.withColumn("cube", packed_cube(CUBE)).withColumn("time_slot", F.explode(time_slots))
 
     def counts_here(self) -> Column:
         """Whether the fixes ``p`` and ``q`` are close in time, and have their midpoint in the row's slot."""
-        widths = zip(_SLOT, [*geo.AXES, "second"], [self.slot_meters] * 3 + [self.slot_seconds])
-        in_slot = (F.floor((F.col(f"p.{v}") + F.col(f"q.{v}")) / 2 / width) == F.col(key) for key, v, width in widths)
-        return (F.abs(F.col("p.second") - F.col("q.second")) <= self.seconds) & reduce(and_, in_slot)
+        *position, second = ((F.col(f"p.{name}") + F.col(f"q.{name}")) / 2 for name in (*geo.AXES, "second"))
+        return (
+            (F.abs(F.col("p.second") - F.col("q.second")) <= self.seconds)
+            & (F.floor(second / self.slot_seconds) == F.col("time_slot"))
+            & (cube_id(position, self.slot_meters) == F.col("cube"))
+        )
 
 
 def user_encounters(
@@ -83,19 +86,26 @@ def live_contacts(points: DataFrame, meters: float, seconds: int, shards: int) -
     dealt into ``shards``, and each two shards meet under a key of their own.
     """
     reach, key = _Reach(meters, seconds), [*_SLOT, "p_shard", "q_shard"]
+    values = ["user_id", "second", "lat", "lon"]
     slotted = reach.slotted(points.withColumn("second", epoch_seconds("date_time")))
 
     def side(own: str, other: str) -> DataFrame:
         return slotted.select(
             *_SLOT,
-            F.struct("user_id", "second", "lat", "lon", *geo.AXES).alias(own),
             F.pmod(F.hash("point_id"), F.lit(shards)).alias(f"{own}_shard"),
             F.explode(F.lit(list(range(shards)))).alias(f"{other}_shard"),
-        )
+            *values,
+        ).alias(own)
+
+    def fix(name: str) -> Column:
+        """A side's point with its ``x``, ``y`` and ``z``, which are cheaper to work out again than to move and keep."""
+        axes = (value.alias(axis) for axis, value in geo.cartesian(f"{name}.lat", f"{name}.lon").items())
+        return F.struct(*(f"{name}.{value}" for value in values), *axes).alias(name)
 
     return (
         side("p", "q")
         .join(side("q", "p"), key)
+        .select(*key, fix("p"), fix("q"))
         .filter((F.col("p.user_id") < F.col("q.user_id")) & reach.counts_here())
         .filter(geo.distance_m("p.lat", "p.lon", "q.lat", "q.lon") <= meters)
         .select("p.user_id", "q.user_id", from_epoch_seconds(F.greatest("p.second", "q.second")))
