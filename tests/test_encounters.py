@@ -1,10 +1,13 @@
 """Close points are all found and counted once, and finding them moves little data."""
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import Recordings, at, offset, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, stated_sql
+from trailmill.functions.clock import epoch_seconds
 from trailmill.jobs import JOBS
 from trailmill.operators import encounters
 from trailmill.session import session_settings
@@ -27,6 +30,21 @@ def exchanges(spark, rows):
     return found
 
 
+def rows_written(shuffles):
+    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
+
+
+@pytest.mark.parametrize("shards", [1, 2, 3])
+def test_each_two_shards_of_a_live_crowd_meet_once(spark, tmp_path, shards):
+    crowd = [(number, f"u{number % 7}", None, 40.0, 116.0, 0, at(100 + number), at(0)) for number in range(30)]
+    feed = Store(spark, write_tables(tmp_path, point_feed=crowd)).feed
+    contacts = encounters.live_contacts(feed, 50.0, 60, shards)
+    copies = encounters._Reach(50.0, 60).slotted(feed.withColumn("second", epoch_seconds("date_time"))).count()
+    assert rows_written(exchanges(spark, contacts)) == (shards + 1) * copies
+    pairs = [(p, q) for p, q in itertools.permutations(crowd, 2) if p[1] < q[1]]
+    assert_same_rows(contacts.collect(), [(p[1], q[1], max(p[6], q[6])) for p, q in pairs])
+
+
 def test_live_points_are_shuffled_without_what_can_be_worked_out_again(spark, tmp_path):
     feed = Store(spark, write_tables(tmp_path, point_feed=[upload(1, "a", 0, 0), upload(2, "b", 9, 5)])).feed
     shuffles = exchanges(spark, encounters.live_contacts(feed, 50.0, 60, 2))

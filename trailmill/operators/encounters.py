@@ -83,32 +83,33 @@ def live_contacts(points: DataFrame, meters: float, seconds: int, shards: int) -
     """``(user_a, user_b, date_time)`` for each two close points ``(point_id, user_id, lat, lon, date_time)``.
 
     The time is the later one. Nothing is counted first, so the points may be a stream. Instead every slot's points are
-    dealt into ``shards``, and each two shards meet under a key of their own.
+    dealt into ``shards``, and each two shards meet once, under a key of their own, with the lower one as ``p``.
     """
     reach, key = _Reach(meters, seconds), [*_SLOT, "p_shard", "q_shard"]
     values = ["user_id", "second", "lat", "lon"]
     slotted = reach.slotted(points.withColumn("second", epoch_seconds("date_time")))
+    shard = F.pmod(F.hash("point_id"), F.lit(shards))
 
-    def side(own: str, other: str) -> DataFrame:
-        return slotted.select(
-            *_SLOT,
-            F.pmod(F.hash("point_id"), F.lit(shards)).alias(f"{own}_shard"),
-            F.explode(F.lit(list(range(shards)))).alias(f"{other}_shard"),
-            *values,
-        ).alias(own)
+    def side(own: str, other: str, other_shards: Column) -> DataFrame:
+        dealt = shard.alias(f"{own}_shard"), F.explode(other_shards).alias(f"{other}_shard")
+        return slotted.select(*_SLOT, *dealt, *values).alias(own)
 
     def fix(name: str) -> Column:
         """A side's point with its ``x``, ``y`` and ``z``, which are cheaper to work out again than to move and keep."""
         axes = (value.alias(axis) for axis, value in geo.cartesian(f"{name}.lat", f"{name}.lon").items())
         return F.struct(*(f"{name}.{value}" for value in values), *axes).alias(name)
 
+    p_user, q_user = F.col("p.user_id"), F.col("q.user_id")
+    # Only two points of the same shard meet both ways round.
+    is_pair = F.when(F.col("p_shard") == F.col("q_shard"), p_user < q_user).otherwise(p_user != q_user)
+    later = from_epoch_seconds(F.greatest("p.second", "q.second"))
     return (
-        side("p", "q")
-        .join(side("q", "p"), key)
+        side("p", "q", F.sequence(shard, F.lit(shards - 1)))
+        .join(side("q", "p", F.sequence(F.lit(0), shard)), key)
         .select(*key, fix("p"), fix("q"))
-        .filter((F.col("p.user_id") < F.col("q.user_id")) & reach.counts_here())
+        .filter(is_pair & reach.counts_here())
         .filter(geo.distance_m("p.lat", "p.lon", "q.lat", "q.lon") <= meters)
-        .select("p.user_id", "q.user_id", from_epoch_seconds(F.greatest("p.second", "q.second")))
+        .select(F.least(p_user, q_user), F.greatest(p_user, q_user), later)
         .toDF("user_a", "user_b", "date_time")
     )
 
