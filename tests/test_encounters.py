@@ -1,6 +1,7 @@
 """Close points are all found and counted once, and finding them moves little data."""
 
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from trailmill.functions.clock import epoch_seconds
 from trailmill.jobs import JOBS
 from trailmill.operators import encounters
 from trailmill.session import session_settings
+from trailmill.settings import MAX_CROWD_ROWS
 from trailmill.sources.store import Store
 
 
@@ -18,10 +20,16 @@ def upload(point_id, user, east_m, seconds):
     return point_id, user, None, *offset(0, east_m), 0, at(seconds), at(0)
 
 
-def exchanges(spark, rows):
-    """Compute rows with no table small enough to broadcast, and give the shuffles that were written for them."""
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans that are settled before they run, and find no table small enough to broadcast."""
     with session_settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        rows.collect()
+        yield
+
+
+def exchanges(rows):
+    """Compute rows, and give the shuffles that were written for them."""
+    rows.collect()
     found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
@@ -35,19 +43,19 @@ def rows_written(shuffles):
 
 
 @pytest.mark.parametrize("shards", [1, 2, 3])
-def test_each_two_shards_of_a_live_crowd_meet_once(spark, tmp_path, shards):
+def test_each_two_shards_of_a_live_crowd_meet_once(spark, tmp_path, fixed_plans, shards):
     crowd = [(number, f"u{number % 7}", None, 40.0, 116.0, 0, at(100 + number), at(0)) for number in range(30)]
     feed = Store(spark, write_tables(tmp_path, point_feed=crowd)).feed
     contacts = encounters.live_contacts(feed, 50.0, 60, shards)
     copies = encounters._Reach(50.0, 60).slotted(feed.withColumn("second", epoch_seconds("date_time"))).count()
-    assert rows_written(exchanges(spark, contacts)) == (shards + 1) * copies
+    assert rows_written(exchanges(contacts)) == (shards + 1) * copies
     pairs = [(p, q) for p, q in itertools.permutations(crowd, 2) if p[1] < q[1]]
     assert_same_rows(contacts.collect(), [(p[1], q[1], max(p[6], q[6])) for p, q in pairs])
 
 
-def test_live_points_are_shuffled_without_what_can_be_worked_out_again(spark, tmp_path):
+def test_live_points_are_shuffled_without_what_can_be_worked_out_again(spark, tmp_path, fixed_plans):
     feed = Store(spark, write_tables(tmp_path, point_feed=[upload(1, "a", 0, 0), upload(2, "b", 9, 5)])).feed
-    shuffles = exchanges(spark, encounters.live_contacts(feed, 50.0, 60, 2))
+    shuffles = exchanges(encounters.live_contacts(feed, 50.0, 60, 2))
     assert [set(shuffle.schema().fieldNames()) for shuffle in shuffles] == 2 * [
         {"cube", "time_slot", "p_shard", "q_shard", "user_id", "second", "lat", "lon"}
     ]
@@ -79,3 +87,29 @@ def test_repeated_and_incomplete_uploads_add_no_contacts(spark, tmp_path):
     expected = [("", "a", at(60), at(61), 2), ("", "b", at(30), at(30), 1), ("a", "b", at(60), at(60), 1)]
     assert_same_rows(meetings.collect(), expected)
     assert_matches_sql(meetings, folder, stated_sql("stream_meetings"))
+
+
+def test_quiet_slots_are_paired_after_one_narrow_shuffle(spark, tmp_path):
+    data = Recordings()
+    for number, user in enumerate("abc"):
+        data.add(number, user, [(*offset(10 * number, 40 * step), at(30 * step)) for step in range(20)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        met = JOBS["user_encounters"](spark, data.write(tmp_path))
+        assert len(met.collect()) == 3
+    plan = re.sub(r"#\w+", "", met._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0])
+    assert "ReusedExchange [cube, time_slot, second, lat, lon, holder]" in plan
+
+
+@pytest.mark.parametrize("crowd_rows", [1, 4, 256])
+def test_repeated_and_incomplete_rows_count_alike_in_quiet_and_crowded_slots(spark, tmp_path, crowd_rows):
+    here, there = (*offset(0, 0), at(100)), (*offset(0, 5000), at(9000))
+    data = Recordings()
+    data.add(1, "a", [here, here, here, there, (None, here[1], at(100)), (*here[:2], None), (91.0, 0.0, at(100))])
+    data.add(2, "b", [here, here, there, (91.0, 0.0, at(100))])
+    data.add(3, None, [here, there])
+    data.add(4, "a", [here])
+    data.activities.append(data.activities[1])
+    data.points += [data.points[0], (98, None, *here[:2], 0, None, at(100)), (99, 77, *here[:2], 0, None, at(100))]
+    with session_settings(spark, {MAX_CROWD_ROWS.key: crowd_rows}):
+        met = JOBS["user_encounters"](spark, data.write(tmp_path)).collect()
+    assert_same_rows(met, [("a", "b", 5 * 4 + 1 * 2, at(100), at(9000), 0.0)])

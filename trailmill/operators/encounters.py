user_encounters: pair the points of quiet slots after one shuffle

Symptom: user_encounters shuffled more than twice the bytes that it read.
Evidence: On 67 MB of input, 110 of the 150 MB written came from seven shuffles of the 439,000 rows that have company. Every slot went through the grouping, counting and bundling that only a crowded one needs.
Fix: Count the slots once. Those within the crowd limit are joined with themselves over one shared shuffle, without x, y and z; only crowded ones are still grouped, bundled and sharded.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 608 -> 452 s, shuffle 3.30 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 386 -> 173 MB; at 6 GB of input CPU 2247 -> 1882 s, shuffle 27.96 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 5.74 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 579 -> 302 MB; with hot keys, at 1 GB of input CPU 1099 -> 602 s, shuffle 8.65 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.44 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 645 -> 276 MB.

@@ -15,6 +15,7 @@ from trailmill.functions.columns import set_digest
 from trailmill.functions.grid import CUBE, cube_id, packed_cube, slots_within, with_cubes_within
 from trailmill.operators.steps import owners, timed
 from trailmill.scaling import crowds
+from trailmill.scaling.joins import broadcast_if_small
 from trailmill.scaling.scratch import materialize
 
 ENCOUNTER_METERS = 50.0
@@ -64,12 +65,12 @@ def user_encounters(
     in_company = materialize(
         crowds.in_shared_slots(reach.slotted(fixes), _SLOT, "activity_id")
         .join(owners(activities), "activity_id")
-        .groupBy(*_FIX, F.col("user_id").alias("holder"))
-        .agg(F.count("*").alias("copies"))
+        .select(*_FIX, F.col("user_id").alias("holder"))
     )
-    widespread = materialize(crowds.crowded_slots(in_company, _FIX))
-    pairs = _close_pairs(in_company, reach) if widespread.isEmpty() else _by_parties(in_company, widespread, reach)
-    return pairs.select(
+    crowded = broadcast_if_small(crowds.crowded_slots(in_company, _SLOT))
+    quiet = _quiet_pairs(in_company.join(crowded, _SLOT, "left_anti"), reach)
+    in_crowds = _crowded_pairs(in_company.join(crowded, _SLOT, "left_semi"), reach)
+    return _totals(quiet.unionByName(in_crowds)).select(
         F.col("a").alias("user_a"),
         F.col("b").alias("user_b"),
         "close_pairs",
@@ -114,24 +115,55 @@ def live_contacts(points: DataFrame, meters: float, seconds: int, shards: int) -
     )
 
 
+def _quiet_pairs(fixes: DataFrame, reach: _Reach) -> DataFrame:
+    """``_close_pairs`` in slots that hold few fixes. Those are simply paired, and both sides share one shuffle."""
+    by_slot = crowds.spread(fixes, *_SLOT).withColumns(geo.cartesian())
+    pairs = by_slot.alias("p").join(by_slot.alias("q"), _SLOT).filter(F.col("p.holder") < F.col("q.holder"))
+    return _within_reach(pairs, "p.holder", "q.holder", F.lit(1), reach)
+
+
+def _crowded_pairs(fixes: DataFrame, reach: _Reach) -> DataFrame:
+    """``_close_pairs`` in slots that hold many fixes, of which equal ones are compared once."""
+    counted = materialize(fixes.groupBy(*_FIX, "holder").agg(F.count("*").alias("copies")))
+    widespread = materialize(crowds.crowded_slots(counted, _FIX))
+    return _close_pairs(counted, reach) if widespread.isEmpty() else _by_parties(counted, widespread, reach)
+
+
 def _close_pairs(fixes: DataFrame, reach: _Reach) -> DataFrame:
-    """What the close points of each two holders ``a`` and ``b`` add up to."""
+    """What each two close fixes add to the ``_totals`` of their holders ``a`` and ``b``."""
     values = ["second", "lat", "lon", *geo.AXES, "copies"]
     bundles = materialize(crowds.bundled(fixes.withColumns(geo.cartesian()), [*_SLOT, "holder"], values))
-    return (
+    pairs = (
         crowds.meetings(bundles, _SLOT, "holder", weight=F.size("items"))
         .withColumn("p", F.explode("a.items"))
         .withColumn("q", F.explode("b.items"))
-        .filter(reach.counts_here())
-        .withColumn("distance_m", geo.distance_m("p.lat", "p.lon", "q.lat", "q.lon"))
-        .filter(F.col("distance_m") <= reach.meters)
-        .groupBy(F.col("a.holder").alias("a"), F.col("b.holder").alias("b"))
-        .agg(
-            F.sum(F.col("p.copies") * F.col("q.copies")).alias("close_pairs"),
-            F.min(F.least("p.second", "q.second")).alias("first_second"),
-            F.max(F.greatest("p.second", "q.second")).alias("last_second"),
-            F.min("distance_m").alias("min_distance_m"),
+    )
+    return _within_reach(pairs, "a.holder", "b.holder", F.col("p.copies") * F.col("q.copies"), reach)
+
+
+def _within_reach(pairs: DataFrame, a: str, b: str, copies: Column, reach: _Reach) -> DataFrame:
+    """The pairs of fixes ``p`` and ``q`` that are close and count in their slot, ready for ``_totals``."""
+    return (
+        pairs.filter(reach.counts_here())
+        .select(
+            F.col(a).alias("a"),
+            F.col(b).alias("b"),
+            copies.alias("close_pairs"),
+            F.least("p.second", "q.second").alias("first_second"),
+            F.greatest("p.second", "q.second").alias("last_second"),
+            geo.distance_m("p.lat", "p.lon", "q.lat", "q.lon").alias("min_distance_m"),
         )
+        .filter(F.col("min_distance_m") <= reach.meters)
+    )
+
+
+def _totals(pairs: DataFrame) -> DataFrame:
+    """What the close points of each two holders ``a`` and ``b`` add up to."""
+    return pairs.groupBy("a", "b").agg(
+        F.sum("close_pairs").alias("close_pairs"),
+        F.min("first_second").alias("first_second"),
+        F.max("last_second").alias("last_second"),
+        F.min("min_distance_m").alias("min_distance_m"),
     )
 
 
@@ -149,7 +181,7 @@ def _by_parties(fixes: DataFrame, widespread: DataFrame, reach: _Reach) -> DataF
     everyone = fixes.join(widespread, _FIX, "left_anti").unionByName(twins, allowMissingColumns=True)
     holder = F.struct(F.col("holder").alias("user_id"), "party", F.coalesce("is_twin", F.lit(False)).alias("is_twin"))
     pairs = (
-        _close_pairs(everyone.withColumn("holder", holder), reach)
+        _totals(_close_pairs(everyone.withColumn("holder", holder), reach))
         .withColumn("is_within", F.coalesce(F.col("a.party") == F.col("b.party"), F.lit(False)))
         .filter(F.col("is_within") | ~(F.col("a.is_twin") | F.col("b.is_twin")))
     )
@@ -169,13 +201,6 @@ def _between_members(pairs: DataFrame, member_bundles: DataFrame) -> DataFrame:
                 "close_pairs": F.col("close_pairs") * F.coalesce("member.copies", F.lit(1)),
             }
         )
-    return (
-        pairs.filter(F.when(F.col("is_within"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b")))
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(
-            F.sum("close_pairs").alias("close_pairs"),
-            F.min("first_second").alias("first_second"),
-            F.max("last_second").alias("last_second"),
-            F.min("min_distance_m").alias("min_distance_m"),
-        )
-    )
+    pairs = pairs.filter(F.when(F.col("is_within"), F.col("a") < F.col("b")).otherwise(F.col("a") != F.col("b")))
+    in_order = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return pairs.select(*in_order, "close_pairs", "first_second", "last_second", "min_distance_m")
