@@ -1,6 +1,7 @@
 """Close points are all found and counted once, and finding them moves little data."""
 
 import itertools
+import random
 import re
 
 import pytest
@@ -11,8 +12,9 @@ from tests.comparing import assert_matches_sql, assert_same_rows, stated_sql
 from trailmill.functions.clock import epoch_seconds
 from trailmill.jobs import JOBS
 from trailmill.operators import encounters
+from trailmill.scaling import crowds
 from trailmill.session import session_settings
-from trailmill.settings import MAX_CROWD_ROWS
+from trailmill.settings import MAX_BROADCAST_ROWS, MAX_CROWD_ROWS
 from trailmill.sources.store import Store
 
 
@@ -100,16 +102,37 @@ def test_quiet_slots_are_paired_after_one_narrow_shuffle(spark, tmp_path):
     assert "ReusedExchange [cube, time_slot, second, lat, lon, holder]" in plan
 
 
-@pytest.mark.parametrize("crowd_rows", [1, 4, 256])
-def test_repeated_and_incomplete_rows_count_alike_in_quiet_and_crowded_slots(spark, tmp_path, crowd_rows):
+@pytest.mark.parametrize("crowd_rows, lone_points", [(1, 0), (4, 0), (4, 200), (256, 0), (256, 200)])
+def test_repeated_and_incomplete_rows_count_alike_in_quiet_and_crowded_slots(spark, tmp_path, crowd_rows, lone_points):
     here, there = (*offset(0, 0), at(100)), (*offset(0, 5000), at(9000))
     data = Recordings()
     data.add(1, "a", [here, here, here, there, (None, here[1], at(100)), (*here[:2], None), (91.0, 0.0, at(100))])
     data.add(2, "b", [here, here, there, (91.0, 0.0, at(100))])
     data.add(3, None, [here, there])
     data.add(4, "a", [here])
+    data.add(5, "c", [(10.0, 20.0, at(second)) for second in range(1 + lone_points)])
     data.activities.append(data.activities[1])
     data.points += [data.points[0], (98, None, *here[:2], 0, None, at(100)), (99, 77, *here[:2], 0, None, at(100))]
     with session_settings(spark, {MAX_CROWD_ROWS.key: crowd_rows}):
         met = JOBS["user_encounters"](spark, data.write(tmp_path)).collect()
     assert_same_rows(met, [("a", "b", 5 * 4 + 1 * 2, at(100), at(9000), 0.0)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_lone_recordings_are_dropped_before_slots_are_searched(spark, tmp_path, monkeypatch, broadcast_rows):
+    rng, data, searched, in_shared_slots = random.Random(1), Recordings(), [], crowds.in_shared_slots
+    for number, user in enumerate("abca"):
+        # Around the equator, longitude 180 and the start of Unix time, where zones meet.
+        spots = [offset(rng.uniform(-90, 90), rng.uniform(-90, 90)) for _ in range(60)]
+        data.add(number, user, [(*spot, at(rng.randint(-120, 120), "1970-01-01")) for spot in spots])
+    data.add(9, "lone", [(*offset(9000 + step, 0), at(step)) for step in range(2000)])
+    folder = data.write(tmp_path)
+
+    def watched(rows, slot, member):
+        searched.extend(row.activity_id for row in rows.select("activity_id").distinct().collect())
+        return in_shared_slots(rows, slot, member)
+
+    monkeypatch.setattr(crowds, "in_shared_slots", watched)
+    with session_settings(spark, {MAX_BROADCAST_ROWS.key: broadcast_rows}):
+        assert_matches_sql(JOBS["user_encounters"](spark, folder), folder, stated_sql("user_encounters"))
+    assert sorted(searched) == [0, 1, 2, 3]

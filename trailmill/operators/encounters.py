user_encounters: drop lone stretches by zone before slots are searched

Symptom: Most of what user_encounters still shuffled only showed that a recording was alone.
Evidence: 32 of the 52 MB written were the search for shared slots, which sent 2.06 million rows for 2.16 million points and kept 439,000.
Fix: Search zones four slots wide first, and copy only the points of shared zones to their slots. Where shared zones hold half of the points or more, all points go on as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 608 -> 452 s, shuffle 3.30 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 386 -> 173 MB; at 6 GB of input CPU 2247 -> 1882 s, shuffle 27.96 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 5.74 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 579 -> 302 MB; with hot keys, at 1 GB of input CPU 1099 -> 602 s, shuffle 8.65 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.44 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 645 -> 276 MB.

@@ -4,18 +4,18 @@ A point is copied to the slots of space and time within half the reach. Two clos
 appear in the slot of their midpoint, and are counted only there.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmill.functions import geo
 from trailmill.functions.clock import epoch_seconds, from_epoch_seconds
-from trailmill.functions.columns import set_digest
+from trailmill.functions.columns import floor_div, set_digest
 from trailmill.functions.grid import CUBE, cube_id, packed_cube, slots_within, with_cubes_within
 from trailmill.operators.steps import owners, timed
 from trailmill.scaling import crowds
-from trailmill.scaling.joins import broadcast_if_small
+from trailmill.scaling.joins import broadcast_if_few, broadcast_if_small
 from trailmill.scaling.scratch import materialize
 
 ENCOUNTER_METERS = 50.0
@@ -24,21 +24,25 @@ ENCOUNTER_SECONDS = 60
 _SLOT_WIDTHS = 4
 _SLOT = ["cube", "time_slot"]
 _FIX = [*_SLOT, "second", "lat", "lon"]
+# Zones are this many slots wide. With a power of two, rounding cannot set their borders off from those of the slots.
+_ZONE_SLOTS = 4
+_ZONE = ["zone_cube", "zone_time"]
 
 
 @dataclass(frozen=True)
 class _Reach:
     meters: float
     seconds: int
+    widths: int = _SLOT_WIDTHS
 
     @property
     def slot_meters(self) -> float:
         """Never too narrow for a ``packed_cube``."""
-        return _SLOT_WIDTHS * max(self.meters, 2.0)
+        return self.widths * max(self.meters, 2.0)
 
     @property
     def slot_seconds(self) -> int:
-        return _SLOT_WIDTHS * max(self.seconds, 1)
+        return self.widths * max(self.seconds, 1)
 
     def slotted(self, fixes: DataFrame) -> DataFrame:
         """Each fix ``(lat, lon, second, ...)`` in every slot within half the reach."""
@@ -63,7 +67,7 @@ def user_encounters(
     reach = _Reach(meters, seconds)
     fixes = timed(points).select("activity_id", "lat", "lon", epoch_seconds("date_time").alias("second"))
     in_company = materialize(
-        crowds.in_shared_slots(reach.slotted(fixes), _SLOT, "activity_id")
+        crowds.in_shared_slots(_slotted_near_others(fixes, reach), _SLOT, "activity_id")
         .join(owners(activities), "activity_id")
         .select(*_FIX, F.col("user_id").alias("holder"))
     )
@@ -115,6 +119,25 @@ def live_contacts(points: DataFrame, meters: float, seconds: int, shards: int) -
     )
 
 
+def _slotted_near_others(fixes: DataFrame, reach: _Reach) -> DataFrame:
+    """``reach.slotted(fixes)``, less the zones that one recording has to itself if those hold most of the fixes.
+
+    A recording passes through far fewer zones than slots, so finding it alone there takes a far smaller shuffle.
+    """
+    wide = replace(reach, widths=_ZONE_SLOTS * reach.widths)
+    zoned = wide.slotted(fixes).withColumnsRenamed(dict(zip(_SLOT, _ZONE))).select(*_ZONE, *fixes.columns)
+    is_shared = F.min("activity_id") < F.max("activity_id")
+    zones = materialize(zoned.groupBy(*_ZONE).agg(is_shared.alias("is_shared"), F.count("*").alias("fixes")))
+    sizes = dict(zones.groupBy("is_shared").sum("fixes").collect())
+    if sizes.get(True, 0) >= sizes.get(False, 0):
+        return reach.slotted(fixes)
+
+    near = materialize(zoned.join(broadcast_if_few(zones.filter("is_shared").select(*_ZONE)), _ZONE, "left_semi"))
+    *cube, time = (floor_div(index, _ZONE_SLOTS) for index in (*CUBE, "time_slot"))
+    # A fix that lies in several zones gives each of them its own slots only.
+    return reach.slotted(near).filter((packed_cube(cube) == F.col("zone_cube")) & (time == F.col("zone_time")))
+
+
 def _quiet_pairs(fixes: DataFrame, reach: _Reach) -> DataFrame:
     """``_close_pairs`` in slots that hold few fixes. Those are simply paired, and both sides share one shuffle."""
     by_slot = crowds.spread(fixes, *_SLOT).withColumns(geo.cartesian())
